@@ -1,0 +1,165 @@
+"""What is looked at in the same session: sets of pages, and each product's companions."""
+
+import math
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from tidewell.analytics.navigation import page_lists
+from tidewell.analytics.products import product_lists
+from tidewell.functions.expressions import exprs
+from tidewell.operators.frames import stack
+from tidewell.operators.versions import top_rows
+from tidewell.storage.scratch import materialize, materialize_measured
+
+# Products are paired directly only in sessions with at most this many, which bounds the rows that
+# one view can cause. Longer sessions count just the same, by way of `_with_long_sessions`.
+SHORT_SESSION = 256
+
+
+def frequent_page_sets(
+    sessions: DataFrame, min_support: Fraction = Fraction(1, 100), max_size: int = 4
+) -> DataFrame:
+    """The sets of 2 to `max_size` pages found in `min_support` of the sessions, and at least two.
+
+    Sets grow one page at a time, as in Apriori. A session extends only the frequent sets that it
+    holds, and only by pages that extended the same set a step earlier, so even a very long session
+    costs no more than the frequent sets do.
+    """
+    baskets, total = materialize_measured(
+        page_lists(sessions).selectExpr("session_id", "array_distinct(pages) AS pages")
+    )
+    is_frequent = f"sessions >= {max(2, math.ceil(total * min_support))}"
+    support = f"sessions / {max(total, 1)}"
+    visits = baskets.selectExpr("session_id", "explode(pages) AS page")
+    singles = materialize(
+        visits.groupBy("page").agg(*exprs("count(*) AS sessions")).where(is_frequent)
+        .selectExpr("page", f"{support} AS page_support")
+    )
+    # Sessions with the same frequent pages are handled as one, with a weight.
+    holders = materialize(
+        visits.join(singles, "page", "left_semi")
+        .groupBy("session_id")
+        .agg(*exprs("sort_array(collect_list(page)) AS later"))
+        .where("size(later) > 1")
+        .groupBy("later")
+        .agg(*exprs("count(*) AS weight"))
+    ).selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "later", "weight")
+
+    sets = singles.selectExpr("array(page) AS pages", "page_support AS expected")
+    found = []
+    for _ in range(2, max_size + 1):
+        holders = holders.selectExpr("*", "posexplode(later) AS (position, page)").selectExpr(
+            "array_append(prefix, page) AS prefix",
+            "slice(later, position + 2, size(later)) AS later",
+            "weight",
+        )
+        sets = materialize(
+            holders.selectExpr("prefix", "weight", "explode(later) AS page")
+            .groupBy("prefix", "page")
+            .agg(*exprs("sum(weight) AS sessions"))
+            .where(is_frequent)
+            .join(singles, "page")
+            .join(sets.selectExpr("pages AS prefix", "expected"), "prefix")
+            .selectExpr(
+                "prefix",
+                "page",
+                "array_append(prefix, page) AS pages",
+                "sessions",
+                "expected * page_support AS expected",
+            )
+        )
+        found.append(sets)
+        extensions = sets.groupBy("prefix").agg(*exprs("collect_list(page) AS frequent"))
+        holders = holders.join(extensions, "prefix").selectExpr(
+            "prefix", "array_intersect(later, frequent) AS later", "weight"
+        )
+    return stack(found).selectExpr(
+        "pages", "sessions", f"{support} AS support", f"{support} / expected AS lift"
+    )
+
+
+def viewed_together(sessions: DataFrame, limit: int = 5, short_session: int = SHORT_SESSION) -> DataFrame:
+    """For each product, the `limit` others that share the most sessions with it, exactly.
+
+    Ties go to the smaller id. `cosine` relates the shared sessions to those of the two products.
+    """
+    baskets, longest = materialize_measured(
+        product_lists(sessions)
+        .groupBy(*exprs("sort_array(products) AS products"))
+        .agg(*exprs("min(session_id) AS basket", "count(*) AS weight")),
+        "coalesce(max(size(products)), 0)",
+    )
+    shared = (
+        baskets.where(f"size(products) BETWEEN 2 AND {short_session}")
+        .selectExpr("*", "posexplode(products) AS (position, a)")
+        .selectExpr("a", "weight", "explode(slice(products, position + 2, size(products))) AS b")
+        .groupBy("a", "b")
+        .agg(*exprs("sum(weight) AS shared_sessions"))
+        .selectExpr("stack(2, a, b, b, a) AS (product_id, other_product_id)", "shared_sessions")
+    )
+    if longest > short_session:
+        shared = _with_long_sessions(shared, baskets.where(f"size(products) > {short_session}"), limit)
+    totals = materialize(
+        baskets.selectExpr("weight", "explode(products) AS product").groupBy("product").sum("weight")
+    )
+    return (
+        top_rows(shared, ["product_id"], ["shared_sessions DESC", "other_product_id"], limit)
+        .join(totals.toDF("product_id", "own"), "product_id")
+        .join(totals.toDF("other_product_id", "other"), "other_product_id")
+        .selectExpr(
+            "product_id",
+            "rank_no",
+            "other_product_id",
+            "shared_sessions",
+            "shared_sessions / sqrt(CAST(own AS DOUBLE) * other) AS cosine",
+        )
+    )
+
+
+def _with_long_sessions(shared: DataFrame, baskets: DataFrame, limit: int) -> DataFrame:
+    """Add long sessions to the pair counts of the short ones, without pairing their products.
+
+    Products that are in exactly the same long sessions form a family, and sessions are counted
+    between families. That completes the pairs known from short sessions. Any other companion
+    owes its rank to long sessions alone, so it is among the first few members of its family.
+    """
+    views = baskets.selectExpr("basket", "weight", "explode(products) AS product_id")
+    digest = ", ".join(f"bit_xor(xxhash64({seed}, basket)) AS digest_{seed}" for seed in range(3))
+    families = materialize(views.groupBy("product_id").agg(*exprs(f"struct({digest}) AS family")))
+    eldest = materialize(top_rows(families, ["family"], ["product_id"], limit + 1))
+    # A family list is no longer than one session. Its rows are dealt out before they are expanded.
+    between = materialize(
+        views.join(eldest.where("rank_no = 1"), "product_id")
+        .groupBy("basket", "weight")
+        .agg(*exprs("collect_list(family) AS present"))
+        .selectExpr("*", f"explode(sequence(1, size(present), {SHORT_SESSION})) AS start")
+        .repartition("basket", "start")
+        .selectExpr("weight", "present", f"explode(slice(present, start, {SHORT_SESSION})) AS family")
+        .selectExpr("weight", "family", "explode(present) AS other_family")
+        .groupBy("family", "other_family")
+        .agg(*exprs("sum(weight) AS long_sessions"))
+    )
+    completed = (
+        shared.join(families, "product_id", "left")
+        .join(families.toDF("other_product_id", "other_family"), "other_product_id", "left")
+        .join(between, ["family", "other_family"], "left")
+        .selectExpr(
+            "product_id", "other_product_id", "shared_sessions + coalesce(long_sessions, 0) AS shared_sessions"
+        )
+    )
+    offered = between.join(
+        eldest.selectExpr("product_id AS other_product_id", "family AS other_family"), "other_family"
+    )
+    long_only = (
+        families.join(
+            top_rows(offered, ["family"], ["long_sessions DESC", "other_product_id"], limit + 1), "family"
+        )
+        .where("product_id <> other_product_id")
+        .selectExpr("product_id", "other_product_id", "long_sessions AS shared_sessions")
+    )
+    return (
+        stack([completed, long_only])
+        .groupBy("product_id", "other_product_id")
+        .agg(*exprs("max(shared_sessions) AS shared_sessions"))
+    )

@@ -1,0 +1,14 @@
+"""The plain SQL definitions that the jobs are tested against."""
+
+import sys
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_definition(job: Callable) -> str | None:
+    """DuckDB SQL over the raw tables that states what a job returns, where SQL can state it.
+
+    It lies in the `sql` folder of the job's package and is written to be obvious, not to scale.
+    """
+    path = files(sys.modules[job.__module__].__package__) / "sql" / f"{job.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.is_file() else None

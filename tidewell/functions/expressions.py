@@ -1,0 +1,31 @@
+"""Glue between expression text and the DataFrame API."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Columns for the methods that do not take expression text, such as `agg`."""
+    return [F.expr(text) for text in texts]
+
+
+def listed(texts: Iterable[str]) -> str:
+    """Expressions separated by commas."""
+    return ", ".join(texts)
+
+
+def string(value: str) -> str:
+    """A string literal that holds exactly `value`."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def evaluated_once(expression: str) -> str:
+    """Keep a costly expression from being copied into the filters that follow it.
+
+    Filters are pushed through a projection by inlining its expressions, but never through a
+    generator.
+    """
+    return f"explode(array({expression}))"
