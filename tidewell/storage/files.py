@@ -16,6 +16,10 @@ class Location:
         """Whether anything is there."""
         return self._system.exists(self._path)
 
+    def is_local(self) -> bool:
+        """Whether this is on the machine's own disk."""
+        return self._system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of all files at or below this place."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,12 +1,14 @@
 """Running streams on durable checkpoints, so that a restart neither loses nor doubles anything."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewell.replication.load import ROWS
 from tidewell.session import temporary_defaults
+from tidewell.storage.files import Location
 from tidewell.storage.store import Store
 
 STREAM_DEFAULTS = {
@@ -15,17 +17,44 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps its state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No result here waits for a watermark, and the next batch with data evicts old state.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark's default checkpoint handling starts several processes per file on a local disk, which
+# has atomic renames and checksums of its own.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+@dataclass(frozen=True)
+class Sink:
+    """A stream that is ready to start, and the folder in which it records its progress."""
+
+    writer: DataStreamWriter
+    checkpoint: str
+
+    def start(self, spark: SparkSession) -> StreamingQuery:
+        """Start processing what is there now."""
+        is_local = Location(spark, self.checkpoint).is_local()
+        writer = self.writer.trigger(availableNow=True)
+        with temporary_defaults(spark, STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})):
+            return writer.start(checkpointLocation=self.checkpoint)
+
 
-def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, *sinks: Sink) -> None:
     """Run streams side by side until each has processed what was there at its start."""
     queries = []
     try:
-        with temporary_defaults(spark, STREAM_DEFAULTS):
-            queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        for sink in sinks:
+            queries.append(sink.start(spark))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -33,9 +62,9 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def to_files(rows: DataFrame, path: str, checkpoint: str, file_format: str = "parquet") -> DataStreamWriter:
+def to_files(rows: DataFrame, path: str, checkpoint: str, file_format: str = "parquet") -> Sink:
     """Append a stream to files. Spark's file log hides those of failed or repeated batches."""
-    return rows.writeStream.format(file_format).options(path=path, checkpointLocation=checkpoint)
+    return Sink(rows.writeStream.format(file_format).option("path", path), checkpoint)
 
 
 def append_available(rows: DataFrame, path: str) -> DataFrame:
@@ -47,7 +76,7 @@ def append_available(rows: DataFrame, path: str) -> DataFrame:
 
 def to_store(
     rows: DataFrame, path: str, write: Callable[[DataFrame, Store], object], mode: str = "append"
-) -> DataStreamWriter:
+) -> Sink:
     """Let `write` apply each batch to the store at `path`, and publish the batch exactly once.
 
     The batch's number is published with its data. The checkpoint lies inside the store, as these
@@ -64,11 +93,10 @@ def to_store(
         store.state["batch_no"] = batch_no
         store.publish()
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(publish)
-    return writer.option("checkpointLocation", f"{path}/checkpoint")
+    return Sink(rows.writeStream.outputMode(mode).foreachBatch(publish), f"{path}/checkpoint")
 
 
-def to_keyed_table(aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
+def to_keyed_table(aggregate: DataFrame, path: str, keys: Sequence[str]) -> Sink:
     """Keep a streaming aggregate in a table, writing only the groups that each batch changes."""
     table = Store(aggregate.sparkSession, path)
     if ROWS not in table:
