@@ -38,7 +38,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()

@@ -1,6 +1,7 @@
 -- Three strict cycles, walked step by step with each table's mark and keys.
 WITH RECURSIVE docs AS (
-    SELECT 'session_docs' AS source_table, lower(session_id) AS key, last_modified, stored_at,
+    SELECT 'session_docs' AS source_table, lower(session_id) AS key,
+           doc_id, last_modified, stored_at,
            (start_time IS NOT NULL
             AND end_time IS NOT NULL) IS TRUE AS shaped,
            (regexp_full_match(session_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -10,7 +11,8 @@ WITH RECURSIVE docs AS (
             AND actions IS NOT NULL) IS TRUE AS allowed
     FROM session_docs
     UNION ALL
-    SELECT 'price_docs' AS source_table, lower(product_id) AS key, last_modified, stored_at,
+    SELECT 'price_docs' AS source_table, lower(product_id) AS key,
+           doc_id, last_modified, stored_at,
            (current_price IS NOT NULL
             AND len(list_filter(price_changes, lambda c: c.price_date IS NULL OR c.price IS NULL)) = 0) IS TRUE AS shaped,
            (regexp_full_match(product_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -18,14 +20,16 @@ WITH RECURSIVE docs AS (
             AND length(currency) <= 3) IS TRUE AS allowed
     FROM price_docs
     UNION ALL
-    SELECT 'event_docs' AS source_table, lower(event_id) AS key, last_modified, stored_at,
+    SELECT 'event_docs' AS source_table, lower(event_id) AS key,
+           doc_id, last_modified, stored_at,
            (event_time IS NOT NULL
             AND json_valid(coalesce(details, 'null'))) IS TRUE AS shaped,
            (regexp_full_match(event_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
             AND length(event_type) <= 50) IS TRUE AS allowed
     FROM event_docs
     UNION ALL
-    SELECT 'ticket_docs' AS source_table, lower(ticket_id) AS key, last_modified, stored_at,
+    SELECT 'ticket_docs' AS source_table, lower(ticket_id) AS key,
+           doc_id, last_modified, stored_at,
            (created_at IS NOT NULL
             AND updated_at IS NOT NULL) IS TRUE AS shaped,
            (regexp_full_match(ticket_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -35,13 +39,15 @@ WITH RECURSIVE docs AS (
             AND messages IS NOT NULL) IS TRUE AS allowed
     FROM ticket_docs
     UNION ALL
-    SELECT 'recommendation_docs' AS source_table, lower(user_id) AS key, last_modified, stored_at,
+    SELECT 'recommendation_docs' AS source_table, lower(user_id) AS key,
+           doc_id, last_modified, stored_at,
            (last_updated IS NOT NULL) IS TRUE AS shaped,
            (regexp_full_match(user_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
             AND recommended_products IS NOT NULL) IS TRUE AS allowed
     FROM recommendation_docs
     UNION ALL
-    SELECT 'review_docs' AS source_table, lower(review_id) AS key, last_modified, stored_at,
+    SELECT 'review_docs' AS source_table, lower(review_id) AS key,
+           doc_id, last_modified, stored_at,
            (submitted_at IS NOT NULL) IS TRUE AS shaped,
            (regexp_full_match(review_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
             AND regexp_full_match(user_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -52,7 +58,8 @@ WITH RECURSIVE docs AS (
             AND length(moderation_status) <= 20) IS TRUE AS allowed
     FROM review_docs
     UNION ALL
-    SELECT 'search_docs' AS source_table, lower(query_id) AS key, last_modified, stored_at,
+    SELECT 'search_docs' AS source_table, lower(query_id) AS key,
+           doc_id, last_modified, stored_at,
            (searched_at IS NOT NULL
             AND json_valid(coalesce(filters, 'null'))) IS TRUE AS shaped,
            (regexp_full_match(query_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -66,50 +73,56 @@ runs AS (
                  (3, TIMESTAMP 'infinity')) r(run_no, cutoff)
 ),
 steps AS (
-    SELECT (run_no - 1) * 8 + place AS no, run_no, cutoff, place, step
-    FROM runs, unnest(['session_docs', 'price_docs', 'event_docs', 'ticket_docs',
-                       'recommendation_docs', 'review_docs', 'search_docs', 'views'])
+    FROM unnest(['session_docs', 'price_docs', 'event_docs', 'ticket_docs',
+                 'recommendation_docs', 'review_docs', 'search_docs', 'views'])
          WITH ORDINALITY names(step, place)
 ),
 walk AS (
-    SELECT 0::BIGINT AS no, 'done' AS outcome,
-           []::STRUCT(step VARCHAR, key VARCHAR, changed TIMESTAMP)[] AS loaded
+    SELECT 0 AS run_no, place, step, 'done' AS outcome,
+           TIMESTAMP '-infinity' AS old_mark, TIMESTAMP '-infinity' AS mark
+    FROM steps
     UNION ALL
-    SELECT no, outcome, if(outcome = 'done', list_concat(loaded, arrived), loaded)
+    SELECT run_no, place, step, outcome, old_mark,
+           if(outcome = 'done', greatest(newest, old_mark), old_mark)
     FROM (
-        SELECT s.no, any_value(loaded) AS loaded,
-               CASE WHEN any_value(is_blocked) THEN 'blocked'
-                    WHEN bool_or(NOT allowed) THEN 'failed' ELSE 'done' END AS outcome,
-               list({step: step, key: key, changed: last_modified}) FILTER (allowed) AS arrived
+        SELECT *, CASE WHEN place > min(if(violated, place, NULL)) OVER () THEN 'blocked'
+                       WHEN violated THEN 'failed' ELSE 'done' END AS outcome
         FROM (
-            SELECT steps.*, loaded, place > 1 AND outcome <> 'done' AS is_blocked,
-                   list_max([r.changed FOR r IN loaded IF r.step = steps.step]) AS mark
-            FROM walk JOIN steps ON steps.no = walk.no + 1
-        ) s
-        LEFT JOIN docs ON source_table = step AND shaped AND stored_at < cutoff
-                      AND last_modified > coalesce(mark, '-infinity')
-        GROUP BY s.no
+            SELECT runs.run_no, place, step, mark AS old_mark,
+                   bool_or(NOT allowed) AS violated, max(last_modified) AS newest
+            FROM walk
+            JOIN runs ON runs.run_no = walk.run_no + 1
+            LEFT JOIN docs ON source_table = step AND shaped
+                          AND stored_at < cutoff AND last_modified > mark
+            GROUP BY ALL
+        )
     )
 ),
-users AS (
+loaded AS (
+    SELECT run_no, docs.*
+    FROM walk
+    JOIN runs USING (run_no)
+    JOIN docs ON source_table = step AND shaped AND stored_at < cutoff AND last_modified > old_mark
+    WHERE outcome = 'done'
+),
+refreshes AS (
     -- The views are rebuilt from the sessions that had been loaded by then.
-    SELECT no, count(DISTINCT user_id) AS view_rows
+    SELECT run_no, count(DISTINCT user_id) AS view_rows
     FROM (
-        SELECT no, lower(user_id) AS user_id
-        FROM (SELECT no, cutoff, unnest(loaded) AS r FROM walk JOIN steps USING (no)
-              WHERE step = 'views' AND outcome = 'done')
-        JOIN session_docs ON r.step = 'session_docs' AND r.key = lower(session_id)
-                         AND r.changed = last_modified AND stored_at < cutoff
-        WHERE start_time IS NOT NULL AND end_time IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY no, r.key
-            ORDER BY last_modified DESC, (SELECT min(run_no) FROM runs WHERE stored_at < runs.cutoff),
-                     doc_id DESC) = 1
+        SELECT walk.run_no, arg_max(lower(user_id), (loaded.last_modified, doc_id)) AS user_id
+        FROM walk
+        JOIN loaded ON source_table = 'session_docs' AND loaded.run_no <= walk.run_no
+        JOIN session_docs USING (doc_id)
+        WHERE step = 'views' AND outcome = 'done'
+        GROUP BY walk.run_no, key
     )
-    GROUP BY no
+    GROUP BY run_no
 )
 SELECT run_no, step, outcome,
        if(step = 'views',
-          (SELECT coalesce(arg_max(view_rows, users.no), 0) FROM users WHERE users.no <= walk.no),
-          len(list_distinct([r.key FOR r IN loaded IF r.step = steps.step]))) AS target_rows
-FROM walk JOIN steps ON steps.no = walk.no
+          (SELECT coalesce(arg_max(view_rows, r.run_no), 0) FROM refreshes r
+           WHERE r.run_no <= walk.run_no),
+          (SELECT count(DISTINCT key) FROM loaded
+           WHERE source_table = step AND loaded.run_no <= walk.run_no)) AS target_rows
+FROM walk
+WHERE run_no > 0
