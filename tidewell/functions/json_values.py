@@ -3,13 +3,19 @@
 In a variant an explicit JSON null is a value, while an absent member is SQL null.
 """
 
-from tidewell.functions.expressions import string
+from collections.abc import Mapping
+
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
+
+from tidewell.functions.expressions import listed, string
 from tidewell.functions.text import parse_decimal
+from tidewell.functions.times import iso_text
 
 # The document store exports a time as {"$date": "2025-01-31T08:15:00.250Z"}.
 DATE_MEMBER = "$date"
 UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
+# A string, a number, or a run of anything else.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 
 
@@ -81,6 +87,23 @@ def as_strings(value: str) -> str:
     return f"IF({fits}, CAST({value} AS ARRAY<STRING>), NULL)"
 
 
+def json_ready(value: str, data_type: DataType, names: Mapping[str, str]) -> str:
+    """A typed value with its times, at any depth, as ISO text and its fields renamed by `names`."""
+    match data_type:
+        case TimestampNTZType():
+            return iso_text(value)
+        case ArrayType(elementType=element_type):
+            return f"transform({value}, element -> {json_ready('element', element_type, names)})"
+        case StructType():
+            fields = (
+                json_ready(f"{value}.`{field.name}`", field.dataType, names)
+                + f" AS `{names.get(field.name, field.name)}`"
+                for field in data_type
+            )
+            return f"IF({value} IS NULL, NULL, struct({listed(fields)}))"
+    return value
+
+
 def normal_form(text: str) -> str:
     """Valid JSON text with sorted members, plain escapes and no spacing.
 

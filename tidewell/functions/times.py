@@ -1,6 +1,6 @@
 """Arithmetic on zone-less timestamps that ignores the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tidewell.functions.expressions import string
 
@@ -17,6 +17,11 @@ def day(value: date) -> str:
     return f"DATE'{value.isoformat()}'"
 
 
+def interval(length: timedelta) -> str:
+    """An interval literal."""
+    return f"INTERVAL {length.total_seconds():f} SECONDS"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Fractional seconds as a decimal, so that sums are exact and do not depend on row order."""
     return f"CAST({end} - {start} AS DECIMAL(18, 6))"
@@ -52,5 +57,5 @@ def iso_text(time: str) -> str:
 
     `date_format` would pass through the session's zone and shift times in a daylight-saving gap.
     """
-    pattern = string("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return f"replace(to_csv(struct({time}), map('timestampNTZFormat', {pattern})), '.000000', '')"
+    text = f"replace(CAST({time} AS STRING), ' ', 'T')"
+    return f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every iteration ends in a written table, so none is ever repeated."""
+"""Iterative graph algorithms. They write their progress, so a lost executor costs little."""
 
 from itertools import count
 
@@ -54,21 +54,24 @@ def _leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     """Each node's `leader`: the node of lowest rank that some chunk of edges connects it to."""
 
     # Local functions are shipped by value, so executors need not have this package installed.
+    def lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
+        """For nodes numbered from 0: hook the higher root of each pair onto the lower, repeat."""
+        root = np.arange(size)
+        while not np.array_equal(*root[pairs]):
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return root
+
     def merge_chunk(chunk: pa.Table) -> pa.RecordBatch:
-        ends = pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks).combine_chunks()
-        encoded = ends.dictionary_encode()
-        indices = encoded.indices.to_numpy()
-        ranks = np.empty(len(encoded.dictionary), np.int64)
+        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        indices = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[indices] = np.concatenate([chunk["a_rank"], chunk["b_rank"]])
         by_rank = np.argsort(ranks)
-        pairs = np.argsort(by_rank)[indices].reshape(2, -1)
-        parent = np.arange(len(ranks))
-        while ((roots := parent[pairs])[0] != roots[1]).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        nodes = encoded.dictionary.take(by_rank)
-        columns = {"node": nodes, "leader": nodes.take(parent), "rank": ranks[by_rank][parent]}
+        nodes, numbers = ends.dictionary.take(by_rank), np.argsort(by_rank)
+        root = lowest_connected(numbers[indices].reshape(2, -1), len(nodes))
+        columns = {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
         return pa.record_batch(columns)
 
     def merge_chunks(batches):
@@ -97,16 +100,20 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     `links` has the columns `link` and `node`; all nodes of a link are one step apart, and their
     pairs are never listed.
     """
-    frontier, size = materialize_measured(sources.select("node"))
+    frontier, size = materialize_measured(sources.selectExpr("node", "0 AS distance"))
     levels = [frontier]
     while size:
-        crossed = links.join(frontier, "node", "left_semi").select("link")
-        neighbours = links.join(crossed, "link", "left_semi").select("node")
+        crossed = links.join(frontier, "node", "left_semi").selectExpr("link")
+        neighbours = links.join(crossed, "link", "left_semi")
         # A neighbour that was seen before can only be in this level or the one before it.
-        unseen = neighbours.join(stack(levels[-2:]), "node", "left_anti").distinct()
-        frontier, size = materialize_measured(unseen)
+        frontier, size = materialize_measured(
+            stack([neighbours.selectExpr("node", f"{len(levels)} AS distance"), *levels[-2:]])
+            .groupBy("node")
+            .agg(*exprs("min(distance) AS distance"))
+            .where(f"distance = {len(levels)}")
+        )
         levels.append(frontier)
-    return stack(level.selectExpr("node", f"{no} AS distance") for no, level in enumerate(levels))
+    return stack(levels)
 
 
 def propagate(
@@ -119,33 +126,37 @@ def propagate(
     into shards, and its value is sent to each of them.
     """
     # A node's base rides on an edge to itself, so that an iteration is one join and one sum.
-    terms = materialize(
-        stack(
-            [
-                edges.selectExpr("source", "target", "weight", "0D AS base"),
-                nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "value"),
-            ]
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "value")
+    links = edges.selectExpr("source", "target", "weight", "0D AS base")
+    terms, size = materialize_measured(stack([links, loops]))
+    values = terms.where("value IS NOT NULL").selectExpr("source", "value")
+    terms, keys = terms.drop("value"), ["source"]
+
+    is_salted = size > shard_size
+    if is_salted:
+        hot_sources = materialize(
+            terms.groupBy("source")
+            .agg(*exprs(f"ceil(count(*) / {shard_size}) AS shards"))
+            .where("shards > 1")
         )
-    )
-    values = materialize(
-        terms.groupBy("source")
-        .agg(*exprs(f"ceil(count(*) / {shard_size}) AS shards", "max(value) AS value"))
-        .withColumnRenamed("source", "node")
-    )
-    terms = materialize(
-        terms.join(values.selectExpr("node AS source", "shards"), "source")
-        .selectExpr("source", "pmod(xxhash64(target), shards) AS shard", "target", "weight", "base")
-        .join(values.selectExpr("node AS target", "shards"), "target")
-    )
-    totals = exprs("max(shards) AS shards", "sum(base + weight * value) AS value")
+        terms = materialize(_sharded(terms, hot_sources, "pmod(xxhash64(target), shards)"))
+        keys.append("shard")
+
     for done in range(1, iterations + 1):
-        sent = values.selectExpr("node AS source", "value", "explode(sequence(0, shards - 1)) AS shard")
+        if is_salted:
+            values = _sharded(values, hot_sources, "explode(sequence(0, shards - 1))")
         values = (
-            terms.join(sent.hint("shuffle_hash"), ["source", "shard"])
+            terms.join(values.hint("shuffle_hash"), keys)
             .groupBy("target")
-            .agg(*totals)
-            .withColumnRenamed("target", "node")
+            .agg(*exprs("sum(base + weight * value) AS value"))
+            .withColumnRenamed("target", "source")
         )
         if done % ITERATIONS_PER_WRITE == 0 and done < iterations:
             values = materialize(values)
-    return values.select("node", "value")
+    return values.withColumnRenamed("source", "node")
+
+
+def _sharded(rows: DataFrame, hot_sources: DataFrame, shard: str) -> DataFrame:
+    """Add `shard`, an expression over the number of `shards` that a row's source has."""
+    counted = rows.join(hot_sources, "source", "left").fillna({"shards": 1})
+    return counted.selectExpr(*rows.columns, f"{shard} AS shard")

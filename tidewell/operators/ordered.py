@@ -21,7 +21,15 @@ _POSITION_IF_SET = "IF({value} IS NULL, NULL, {position})"
 
 @dataclass(frozen=True)
 class Running:
-    """A value that a row gets from the other rows of its key. Made by the functions below."""
+    """A value that a row gets from the other rows of its key. Made by the functions below.
+
+    Attributes:
+        value: What each row contributes.
+        window_function: How contributions are gathered, both within a slice and across slices.
+        frame: The rows that `window_function` sees.
+        slice_summary: The aggregate that makes one contribution of a key's rows in a slice.
+        combination: How the `local` result and the one `carried` over from other slices combine.
+    """
 
     value: str
     window_function: str
@@ -74,17 +82,17 @@ def scan_in_order(
     hashed = rows.selectExpr("*", f"xxhash64({listed(keys) or 0}) AS _group")
     ranged = hashed.repartitionByRange("_group", *order)
     # The slice boundaries are sampled. Storing the slices gives every later reader the same ones.
-    sliced, is_cut = materialize_measured(
-        ranged.selectExpr("*", "spark_partition_id() AS _slice"), "min(_slice) < max(_slice)"
+    sliced, slices = materialize_measured(
+        ranged.selectExpr("*", "spark_partition_id() AS _slice"), "coalesce(max(_slice), 0) + 1"
     )
     piece = ["_slice", *keys]
-    if is_cut:
+    if slices > 1:
         carried = F.broadcast(_carried_values(sliced, keys, order, results))
-        sliced = join_null_safe(sliced, carried, piece, "left")
+        sliced = join_null_safe(sliced.repartitionById(slices, "_slice"), carried, piece, "left")
     columns = (
         running.combination.format(
             local=running.over(running.value, piece, order),
-            carried=f"_carried_{name}" if is_cut else "NULL",
+            carried=f"_carried_{name}" if slices > 1 else "NULL",
         )
         + f" AS {name}"
         for name, running in results.items()

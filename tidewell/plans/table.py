@@ -42,7 +42,7 @@ class TablePlan:
         constraints: A document that breaks one would make a row that the table does not allow.
             It is *rejected*, which fails a strict load.
         version: The document columns that order the versions of a key. Together they identify a
-            document.
+            document. The first is the change time, which the high-water mark follows.
     """
 
     name: str
@@ -60,3 +60,8 @@ class TablePlan:
     def columns(self) -> list[str]:
         """The table's columns in order."""
         return list(self.transform)
+
+    @property
+    def changed_at(self) -> str:
+        """The column that says when a document changed."""
+        return self.version[0]

@@ -16,7 +16,7 @@ class ViewPlan:
         name: The view's name.
         table: The table that it summarises.
         groups: The grouping columns.
-        sums: What each table row adds to its group, by name. The sum `members` always exists and
+        sums: What each table row adds to its group, by name. One of them is `members`, which
             counts the rows.
         figures: The view's other columns, as expressions over the sums.
     """
@@ -27,6 +27,11 @@ class ViewPlan:
     sums: Mapping[str, str]
     figures: Sequence[str]
 
+    @property
+    def summands(self) -> list[str]:
+        """The entries of `sums` as named expressions."""
+        return [f"{value} AS {name}" for name, value in self.sums.items()]
+
 
 _MEAN_SECONDS = "try_divide(CAST(seconds AS DOUBLE), members)"
 
@@ -34,7 +39,11 @@ USER_ACTIVITY = ViewPlan(
     name="user_activity",
     table=USER_SESSIONS,
     groups=["user_id"],
-    sums={"seconds": seconds_between("start_time", "end_time"), "pages": "size(pages_visited)"},
+    sums={
+        "members": "1L",
+        "seconds": seconds_between("start_time", "end_time"),
+        "pages": "size(pages_visited)",
+    },
     figures=[
         "members AS total_sessions",
         f"{_MEAN_SECONDS} AS avg_session_duration",
@@ -46,7 +55,7 @@ SUPPORT_EFFICIENCY = ViewPlan(
     name="support_efficiency",
     table=SUPPORT_TICKETS,
     groups=["status", "issue_type"],
-    sums={"seconds": seconds_between("created_at", "updated_at")},
+    sums={"members": "1L", "seconds": seconds_between("created_at", "updated_at")},
     figures=["members AS ticket_count", f"{_MEAN_SECONDS} AS avg_resolution_time"],
 )
 

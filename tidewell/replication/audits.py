@@ -1,19 +1,15 @@
 """Checks on the source collections, before and after a load."""
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import evaluated_once, exprs, listed, string
-from tidewell.functions.times import hour_of, seconds_between, timestamp
+from tidewell.functions.expressions import evaluated_once, exprs, string
 from tidewell.operators.frames import from_rows, stack
 from tidewell.plans.shop import PLANS
 from tidewell.plans.table import broken_rules
 from tidewell.session import in_parallel
 from tidewell.sources.schemas import key_of
-from tidewell.storage.scratch import materialize
 from tidewell.storage.store import Store
 
 Collections = Mapping[str, DataFrame]
@@ -32,39 +28,7 @@ def count_documents(collections: Collections) -> DataFrame:
             "count_if(key IS NULL) AS keyless_documents",
         )
     )
-    return _for_every_collection(collections, counts)
-
-
-def marks_at(collections: Collections, cutoffs: Sequence[datetime]) -> DataFrame:
-    """What the next load would face if each table held everything stored before a cutoff.
-
-    `waiting` documents lie above the mark and will load. `passed_over` ones arrived after the
-    cutoff with a change time at or below it, and never will.
-    """
-    times = _change_times(collections)
-    literals = dict(enumerate(map(timestamp, cutoffs)))
-    marks = times.groupBy("source_table").agg(
-        *exprs(
-            *(
-                f"max(last_modified) FILTER (WHERE stored_at < {cutoff}) AS mark_{no}"
-                for no, cutoff in literals.items()
-            )
-        )
-    )
-    figures = []
-    for no, cutoff in literals.items():
-        figures += [
-            f"max(mark_{no}) AS mark_{no}",
-            f"count_if(mark_{no} IS NULL OR last_modified > mark_{no}) AS waiting_{no}",
-            f"count_if(stored_at >= {cutoff} AND last_modified <= mark_{no}) AS passed_{no}",
-        ]
-    # `marks` has one row per collection.
-    counts = times.join(F.broadcast(marks), "source_table").groupBy("source_table").agg(*exprs(*figures))
-    rows = listed(f"{cutoff}, mark_{no}, waiting_{no}, passed_{no}" for no, cutoff in literals.items())
-    return _for_every_collection(collections, counts).selectExpr(
-        "source_table",
-        f"stack({len(cutoffs)}, {rows}) AS (cutoff, high_water_mark, waiting, passed_over)",
-    )
+    return for_every_collection(collections, counts)
 
 
 def quarantine_unshapeable(collections: Collections, quarantine: Store) -> DataFrame:
@@ -78,7 +42,7 @@ def quarantine_unshapeable(collections: Collections, quarantine: Store) -> DataF
         rules = sorted(PLANS[name].shape_rules, key=lambda rule: rule.column)
         faults = evaluated_once(broken_rules(rules, label="{0.column}"))
         faulty = collections[name].selectExpr("*", f"{faults} AS bad_columns")
-        stored = quarantine.replace(name, faulty.where("bad_columns <> ''"))
+        stored = quarantine.overwrite(name, faulty.where("bad_columns <> ''"))
         return stored.selectExpr(f"{string(name)} AS source_table", "doc_id", "bad_columns")
 
     found = in_parallel(quarantine.spark, set_aside, collections)
@@ -105,68 +69,7 @@ def count_violations(collections: Collections) -> DataFrame:
     ).agg(*exprs("count(*) AS violations", "min(doc_id) AS first_doc_id"))
 
 
-def find_late_documents(collections: Collections) -> DataFrame:
-    """The documents that an hourly load misses, because the mark had passed them when they came."""
-    times = _change_times(collections).selectExpr("*", f"{hour_of('stored_at')} AS hour")
-    # The window runs over one row per hour of history, not over documents.
-    marks = (
-        times.groupBy("source_table", "hour")
-        .agg(*exprs("max(last_modified) AS newest"))
-        .selectExpr(
-            "source_table",
-            "hour",
-            """max(newest) OVER (PARTITION BY source_table ORDER BY hour
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water_mark""",
-        )
-    )
-    behind = seconds_between("last_modified", "high_water_mark")
-    return (
-        times.join(materialize(marks), ["source_table", "hour"])
-        .where("last_modified <= high_water_mark")
-        .selectExpr(
-            "source_table",
-            "doc_id",
-            "last_modified",
-            "high_water_mark",
-            f"CAST({behind} AS DOUBLE) AS behind_seconds",
-        )
-    )
-
-
-def estimate_storage_lag(
-    collections: Collections, per_milles: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of how long after its change a document becomes visible, to choose a lookback by.
-
-    They come from a mergeable sketch whose rank error is `1 / accuracy`.
-    """
-    lag = f"CAST({seconds_between('last_modified', 'stored_at')} AS DOUBLE)"
-    fractions = listed(f"{per_mille / 1000}D" for per_mille in per_milles)
-    return (
-        _change_times(collections)
-        .groupBy("source_table")
-        .agg(
-            *exprs(
-                "count(*) AS documents",
-                f"array({listed(map(str, per_milles))}) AS per_mille",
-                f"percentile_approx({lag}, array({fractions}), {accuracy}) AS lag_seconds",
-            )
-        )
-        .selectExpr("source_table", "documents", "inline(arrays_zip(per_mille, lag_seconds))")
-        .select("source_table", "per_mille", "documents", "lag_seconds")
-    )
-
-
-def _change_times(collections: Collections) -> DataFrame:
-    return stack(
-        documents.where("last_modified IS NOT NULL").selectExpr(
-            f"{string(name)} AS source_table", "doc_id", "last_modified", "stored_at"
-        )
-        for name, documents in collections.items()
-    )
-
-
-def _for_every_collection(collections: Collections, counts: DataFrame) -> DataFrame:
-    """Give empty collections a row of zeros."""
+def for_every_collection(collections: Collections, counts: DataFrame) -> DataFrame:
+    """Give the collections that `counts` lacks, because they are empty, a row of zeros."""
     names = from_rows(counts.sparkSession, [[name] for name in collections], "source_table STRING")
     return names.join(counts, "source_table", "left").fillna(0)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from tidewell.plans.shop import PLANS
 from tidewell.plans.table import TablePlan
 from tidewell.plans.views import VIEWS, ViewPlan
 from tidewell.replication import views
-from tidewell.replication.load import ConstraintViolation, create_table, read_rows, replicate
+from tidewell.replication.load import ConstraintViolationError, create_table, read_rows, replicate
 from tidewell.session import in_parallel
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import TABLES, ddl
@@ -71,7 +71,7 @@ class Database:
             self.table(plan).createOrReplaceTempView(plan.name)
         store = self.views()
         for view in VIEWS:
-            store.read(view.name).createOrReplaceTempView(view.name)
+            store[view.name].read().createOrReplaceTempView(view.name)
 
     def _create_table(self, collection: str) -> None:
         plan = PLANS[collection]
@@ -86,20 +86,22 @@ def run_cycle(
     database: Database,
     *,
     strict: bool = True,
+    lookback: timedelta | None = None,
     as_of: datetime | None = None,
 ) -> list[Step]:
     """Load each collection from its table's own mark, in the fixed order, then refresh the views.
 
     A strict cycle ends at the first constraint violation: that table stays as it was and the later
-    steps are blocked. Otherwise violations are quarantined. `as_of` hides documents stored later.
+    steps are blocked. Otherwise violations are quarantined. `lookback` is passed on to each load,
+    and `as_of` hides the documents that were stored at that time or later.
     """
     database.create()
     steps = []
     for name, plan in PLANS.items():
         documents = visible_at(sources[name].read(database.spark, TABLES[name]), as_of)
         try:
-            replicate(plan, documents, database.table_path(plan), strict=strict)
-        except ConstraintViolation as violation:
+            replicate(plan, documents, database.table_path(plan), strict=strict, lookback=lookback)
+        except ConstraintViolationError as violation:
             log.error("cycle stopped: %s", violation)
             blocked = [*PLANS, VIEWS_STEP][len(steps) + 1 :]
             failed = Step(name, "failed", str(violation))

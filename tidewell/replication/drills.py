@@ -11,15 +11,15 @@ from tidewell.plans.schedule import RUN_TIMES, visible_at
 from tidewell.plans.shop import USER_SESSIONS
 from tidewell.plans.views import SUPPORT_EFFICIENCY, USER_ACTIVITY, ViewPlan
 from tidewell.replication import views
-from tidewell.replication.load import ROWS, replicate, stage_changes
+from tidewell.replication.load import replicate, stage_changes
 from tidewell.sources.tables import read_table
 from tidewell.storage.scratch import new_folder
-from tidewell.storage.store import Store
+from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
 
 
-class Interruption(RuntimeError):
+class DrillError(RuntimeError):
     """The failure that a drill brings about."""
 
 
@@ -35,8 +35,8 @@ def replication_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def look(stage: str) -> DataFrame:
         return (
-            Store(spark, path)
-            .read(ROWS, "size(pages_visited) AS pages")
+            Store(spark, path)[ROWS]
+            .read("size(pages_visited) AS pages")
             .selectExpr(
                 f"{string(stage)} AS stage",
                 "count(*) AS table_rows",
@@ -73,16 +73,18 @@ def refresh_views_together(spark: SparkSession, data_dir: str) -> DataFrame:
     def attempt(number: int, as_of: datetime | None, failing: ViewPlan | None = None) -> DataFrame:
         def build(view: ViewPlan) -> DataFrame:
             if view is failing:
-                raise Interruption(f"interrupted before {view.name}")
+                raise DrillError(f"interrupted before {view.name}")
             return views.from_documents(view, visible_at(documents[view.name], as_of))
 
         try:
             views.refresh(spark, path, build)
-        except Interruption as error:
+        except DrillError as error:
             log.error("refresh %d failed: %s", number, error)
         published = Store(spark, path)
         return stack(
-            published.read(name).selectExpr(
+            published[name]
+            .read()
+            .selectExpr(
                 f"{number} AS attempt_no",
                 f"{string(name)} AS view_name",
                 "count(*) AS view_rows",

@@ -1,85 +1,57 @@
 """Replication jobs over a data folder.
 
 Jobs that store something take an `output` folder, and use a new one in the shared scratch space
-if none is given. Jobs with `run_times` replay history as one run per time.
+if none is given. Jobs that load "run after run" replay history as one load per time in
+`RUN_TIMES`; on a table that is up to date, they change nothing.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.functions.expressions import string
 from tidewell.operators.frames import from_rows, stack
+from tidewell.plans.custom import LATEST_VERDICTS, UNCHECKED_EVENTS, UNCHECKED_SESSIONS
 from tidewell.plans.schedule import RUN_TIMES, RunTimes, visible_at
 from tidewell.plans.shop import PLANS, USER_SESSIONS
-from tidewell.plans.table import TablePlan, not_null
+from tidewell.plans.table import TablePlan
 from tidewell.plans.views import SUPPORT_EFFICIENCY, USER_ACTIVITY, ViewPlan
-from tidewell.replication import audits, changes, reconcile, views
+from tidewell.replication import audits, changes, lateness, reconcile, relational, views
 from tidewell.replication.cycle import VIEWS_STEP, Database, run_cycle
-from tidewell.replication.load import ROWS, RUN, read_rows, read_run_log, replicate, stage_changes
+from tidewell.replication.load import RUN, read_rows, read_run_log, replicate, stage_changes
 from tidewell.session import in_parallel
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.tables import read_collections, read_table, table_endpoint
+from tidewell.sources.tables import collection_endpoints, read_collections, read_table
 from tidewell.storage.scratch import new_folder
-from tidewell.storage.store import Store, save
-
-LATEST_VERDICTS = TablePlan(
-    name="latest_verdicts",
-    keys=["user_id", "product_id"],
-    transform={
-        "user_id": "lower(user_id)",
-        "product_id": "lower(product_id)",
-        "review_id": "lower(review_id)",
-        "rating": "rating",
-        "flag_count": "array_size(flags)",
-        "last_modified": "last_modified",
-    },
-    shape_rules=[not_null("user_id"), not_null("product_id")],
-)
-
-UNCHECKED_EVENTS = TablePlan(
-    name="unchecked_events",
-    keys=["event_id"],
-    transform={
-        "event_id": "lower(event_id)",
-        **{name: name for name in ("doc_id", "event_time", "event_type", "last_modified")},
-    },
-    shape_rules=[not_null("event_id")],
-)
-
-UNCHECKED_SESSIONS = replace(
-    USER_SESSIONS,
-    name="unchecked_sessions",
-    shape_rules=[not_null("session_id"), not_null("last_modified")],
-    constraints=[],
-)
-
-
-def replay(
-    plan: TablePlan, documents: DataFrame, path: str, run_times: RunTimes = RUN_TIMES, **options
-) -> None:
-    """Load a table once per run time; `options` are those of `replicate`."""
-    for run_time in run_times:
-        replicate(plan, visible_at(documents, run_time), path, **options)
+from tidewell.storage.store import ROWS, Store, save
 
 
-def replicate_user_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replicate_user_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replicate sessions into `user_sessions`, run after run, and return the table."""
     return _replicated(spark, data_dir, "session_docs", output)
 
 
-def replicate_product_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replicate price histories into `product_price_history`, with the current price in cents."""
+def replicate_product_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replicate price histories into `product_price_history`, rounding current prices to cents."""
     return _replicated(spark, data_dir, "price_docs", output)
 
 
-def replicate_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replicate_event_logs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replicate log events into `event_logs`, keeping their JSON details whatever they hold."""
     return _replicated(spark, data_dir, "event_docs", output)
 
 
-def replicate_support_tickets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replicate_support_tickets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replicate tickets into `support_tickets`, which holds the latest state of each."""
     return _replicated(spark, data_dir, "ticket_docs", output)
 
@@ -91,12 +63,16 @@ def replicate_user_recommendations(
     return _replicated(spark, data_dir, "recommendation_docs", output)
 
 
-def replicate_moderation_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replicate_moderation_queue(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replicate reviews into `moderation_queue`, which allows ratings from 1 to 5 only."""
     return _replicated(spark, data_dir, "review_docs", output)
 
 
-def replicate_search_queries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replicate_search_queries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replicate searches into `search_queries`, keeping their JSON filters whatever they hold."""
     return _replicated(spark, data_dir, "search_docs", output)
 
@@ -108,7 +84,7 @@ def replicate_custom_collection(
     collection: str = "review_docs",
     plan: TablePlan = LATEST_VERDICTS,
 ) -> DataFrame:
-    """Replicate with a transform and keys of one's own: by default each user's verdict per product."""
+    """Replicate with one's own transform and keys: by default, each user's verdict per product."""
     return _replicated(spark, data_dir, collection, output, plan)
 
 
@@ -124,40 +100,61 @@ def replicate_with_lookback(
     `written_in_run` tells which run last changed each row.
     """
     path = output or new_folder(spark, UNCHECKED_EVENTS.name)
-    replay(UNCHECKED_EVENTS, read_table(spark, data_dir, "event_docs"), path, lookback=overlap)
-    return Store(spark, path).read(ROWS).select(*UNCHECKED_EVENTS.columns, RUN)
+    _replay(UNCHECKED_EVENTS, read_table(spark, data_dir, "event_docs"), path, lookback=overlap)
+    return Store(spark, path)[ROWS].read().selectExpr(*UNCHECKED_EVENTS.columns, RUN)
 
 
 def replication_cycle(
     spark: SparkSession, data_dir: str, output: str | None = None, run_times: RunTimes = RUN_TIMES
 ) -> DataFrame:
-    """Run the strict cycle, and report each step's outcome and the size of its target afterwards."""
+    """Run the strict cycle, and report each step's outcome and the size of its target afterwards.
+
+    A step is done, failed, or blocked by an earlier failure. For the refresh of the views, the
+    size is that of `user_activity`.
+    """
     database = Database(spark, output or new_folder(spark, "database"))
-    sources = {name: table_endpoint(data_dir, name) for name in PLANS}
-    outcomes, targets = [], []
+    outcomes, targets = [], {}
     for run_no, run_time in enumerate(run_times, start=1):
-        for step in run_cycle(sources, database, as_of=run_time):
+        for step in run_cycle(collection_endpoints(data_dir), database, as_of=run_time):
             if step.name == VIEWS_STEP:
-                target = database.views().read(USER_ACTIVITY.name)
+                store, dataset = database.views(), USER_ACTIVITY.name
             else:
-                target = database.table(PLANS[step.name])
-            outcomes.append((run_no, step.name, step.outcome))
-            targets.append(target.selectExpr(f"{run_no} AS run_no", f"{string(step.name)} AS step"))
-    sizes = stack(targets).groupBy("run_no", "step").count()
+                store, dataset = Store(spark, database.table_path(PLANS[step.name])), ROWS
+            # A target that stays the same over several runs is counted once.
+            target = f"{step.name}@{store.commit_no}"
+            targets[target] = store[dataset]
+            outcomes.append((run_no, step.name, step.outcome, target))
+    rows = stack(
+        dataset.read().selectExpr(f"{string(target)} AS target")
+        for target, dataset in targets.items()
+    )
     return (
-        from_rows(spark, outcomes, "run_no INT, step STRING, outcome STRING")
-        .join(sizes, ["run_no", "step"], "left")
+        from_rows(spark, outcomes, "run_no INT, step STRING, outcome STRING, target STRING")
+        .join(rows.groupBy("target").count(), "target", "left")
         .selectExpr("run_no", "step", "outcome", "coalesce(count, 0) AS target_rows")
     )
 
 
+def replicated_table_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run one cycle that quarantines violations, then count every table and view by SQL."""
+    database = Database(spark, output or new_folder(spark, "database"))
+    run_cycle(collection_endpoints(data_dir), database, strict=False)
+    counts = (
+        f"SELECT {string(name)} AS table_name, count(*) AS table_rows FROM {name}"
+        for name in database.register()
+    )
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def load_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all seven tables side by side, and return their stored run logs."""
+    """Load all seven tables side by side, run after run, and return their stored run logs."""
     database = Database(spark, output or new_folder(spark, "database"))
 
     def load(name: str) -> DataFrame:
         path = database.table_path(PLANS[name])
-        replay(PLANS[name], read_table(spark, data_dir, name), path, count_updates=True)
+        _replay(PLANS[name], read_table(spark, data_dir, name), path, count_updates=True)
         return read_run_log(spark, path).selectExpr(
             "run_no",
             f"{string(name)} AS source_table",
@@ -171,16 +168,39 @@ def load_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
     return stack(in_parallel(spark, load, PLANS))
 
 
-def replica_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load sessions incrementally, then list and repair the rows that are missing or stale."""
+def replica_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load sessions run after run, then list and repair the rows that are missing or stale."""
     documents = read_table(spark, data_dir, "session_docs")
     path = output or new_folder(spark, UNCHECKED_SESSIONS.name)
-    replay(UNCHECKED_SESSIONS, documents, path)
+    _replay(UNCHECKED_SESSIONS, documents, path)
     return reconcile.repair(UNCHECKED_SESSIONS, documents, path).selectExpr(
-        "session_id", "problem", "last_modified AS source_modified", "table_modified", "changed_columns"
+        "session_id",
+        "problem",
+        "last_modified AS source_modified",
+        "table_modified",
+        "changed_columns",
     )
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load sessions, mend those with padded ids or absent lists, and return the rows won back."""
+    path = output or new_folder(spark, USER_SESSIONS.name)
+    replicate(USER_SESSIONS, read_table(spark, data_dir, "session_docs"), path)
+    reloaded = reconcile.reload_quarantine(spark, USER_SESSIONS, path, _mend_sessions)
+    return reloaded.rows.read().selectExpr(*USER_SESSIONS.columns)
+
+
+def relational_session_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load sessions, and return them as a relational mirror gets them: with lists as JSON text."""
+    path = output or new_folder(spark, USER_SESSIONS.name)
+    replicate(USER_SESSIONS, read_table(spark, data_dir, "session_docs"), path)
+    return relational.encode(read_rows(spark, USER_SESSIONS, path))
+
+
 def user_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return each user's number of sessions, their mean seconds and the pages viewed."""
     return _stored_view(USER_ACTIVITY, read_table(spark, data_dir, "session_docs"), output)
@@ -218,10 +238,12 @@ def changes_in_apply_order(
     documents = read_table(spark, data_dir, "session_docs")
     target = Endpoint(output or new_folder(spark, "session_changes"))
     numbered = changes.export_changes(documents, mark, target, batch_size)
-    return numbered.select("apply_no", "batch_no", "doc_id", "session_id", "last_modified")
+    return numbered.selectExpr("apply_no", "batch_no", "doc_id", "session_id", "last_modified")
 
 
-def ticket_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ticket_status_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store and return the periods in which each ticket had a status and issue type."""
     documents = read_table(spark, data_dir, "ticket_docs")
     periods = changes.state_periods(documents, "ticket_id", ["status", "issue_type"])
@@ -233,15 +255,6 @@ def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_documents(read_collections(spark, data_dir))
 
 
-def high_water_marks(
-    spark: SparkSession,
-    data_dir: str,
-    cutoffs: tuple[datetime, ...] = (datetime(2025, 1, 1), *RUN_TIMES[:-1]),
-) -> DataFrame:
-    """Give each table's mark at several cutoffs, with the documents waiting or passed over."""
-    return audits.marks_at(read_collections(spark, data_dir), cutoffs)
-
-
 def skipped_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the documents that cannot be shaped into rows, and name the columns at fault."""
     quarantine = Store(spark, output or new_folder(spark, "quarantine"))
@@ -253,25 +266,62 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_violations(read_collections(spark, data_dir))
 
 
+def high_water_marks(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (datetime(2025, 1, 1), *RUN_TIMES[:-1]),
+) -> DataFrame:
+    """Give each table's mark at several cutoffs, with the documents waiting or passed over."""
+    return lateness.marks_at(read_collections(spark, data_dir), cutoffs)
+
+
 def late_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hourly loads miss without notice because they arrive late."""
-    return audits.find_late_documents(read_collections(spark, data_dir))
+    return lateness.find_late_documents(read_collections(spark, data_dir))
+
+
+def lookback_tradeoff(
+    spark: SparkSession, data_dir: str, hours: Sequence[int] = (0, 1, 24, 72, 168, 720)
+) -> DataFrame:
+    """Count the documents that hourly loads would still miss with each of several lookbacks."""
+    return lateness.count_missed(read_collections(spark, data_dir), hours)
+
+
+def runaway_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents dated in the future whose mark makes hourly loads miss others."""
+    return lateness.find_runaway_marks(read_collections(spark, data_dir))
 
 
 def approx_storage_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of how late documents become visible, to choose a lookback by."""
-    return audits.estimate_storage_lag(read_collections(spark, data_dir))
+    return lateness.estimate_storage_lag(read_collections(spark, data_dir))
+
+
+def _replay(plan: TablePlan, documents: DataFrame, path: str, **options) -> None:
+    """Load a table once per run time; `options` are those of `replicate`."""
+    for run_time in RUN_TIMES:
+        replicate(plan, visible_at(documents, run_time), path, **options)
 
 
 def _replicated(
-    spark: SparkSession, data_dir: str, collection: str, output: str | None, plan: TablePlan | None = None
+    spark: SparkSession,
+    data_dir: str,
+    collection: str,
+    output: str | None,
+    plan: TablePlan | None = None,
 ) -> DataFrame:
     plan = plan or PLANS[collection]
     path = output or new_folder(spark, plan.name)
-    replay(plan, read_table(spark, data_dir, collection), path)
+    _replay(plan, read_table(spark, data_dir, collection), path)
     return read_rows(spark, plan, path)
 
 
 def _stored_view(view: ViewPlan, documents: DataFrame, output: str | None) -> DataFrame:
     path = output or new_folder(documents.sparkSession, view.name)
     return save(views.from_documents(view, documents), path, view.name)
+
+
+def _mend_sessions(documents: DataFrame) -> DataFrame:
+    ids = {name: F.trim(name) for name in ("session_id", "user_id")}
+    lists = {name: F.coalesce(name, F.array()) for name in ("pages_visited", "actions")}
+    return documents.withColumns(ids | lists)

@@ -1,36 +1,36 @@
 """One load of one table: check documents, keep the newest per key, upsert, publish.
 
-A load reads its input once, shuffles it once and writes rows and quarantine in the same pass.
+A load reads its input once, shuffles it once and writes rows and quarantine in the same pass. It
+does not read the table that it adds to.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidewell.functions.expressions import exprs, listed, string
-from tidewell.functions.times import timestamp
-from tidewell.operators.frames import join_null_safe, stack
-from tidewell.plans.table import TablePlan, broken_rules
-from tidewell.storage.store import ROUTE, Store
+from tidewell.functions.times import interval, timestamp
+from tidewell.operators.frames import join_null_safe
+from tidewell.plans.table import TablePlan
+from tidewell.replication.shaping import QUARANTINE, sort_out
+from tidewell.storage.store import ROWS, Dataset, Store
 
 log = logging.getLogger(__name__)
 
-ROWS = "rows"
-QUARANTINE = "quarantine"
+# The stored column that says which load wrote a row.
 RUN = "written_in_run"
 
-REPORT_SCHEMA = (
-    "table STRING, run_no INT, docs_read BIGINT, docs_skipped BIGINT, docs_rejected BIGINT, "
-    "rows_written BIGINT, keys_updated BIGINT"
+_REPORT_SCHEMA = (
+    "table STRING, run_no INT, docs_read BIGINT, rows_written BIGINT, docs_skipped BIGINT, "
+    "docs_rejected BIGINT, keys_updated BIGINT"
 )
 
 
-class ConstraintViolation(ValueError):
+class ConstraintViolationError(ValueError):
     """A strict load met documents that its table does not allow, and published nothing."""
 
 
@@ -41,20 +41,27 @@ class LoadReport:
     table: str
     run_no: int
     docs_read: int
-    docs_skipped: int
-    docs_rejected: int
     rows_written: int
+    docs_skipped: int = 0
+    docs_rejected: int = 0
     keys_updated: int | None = None
 
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load whose files are written but not yet published."""
+    """A load whose files are written but not yet published.
+
+    Attributes:
+        report: The load's figures.
+        before: The table's rows as they were before the load.
+        rows: The rows that the load wrote.
+        quarantined: The documents that the load set aside.
+    """
 
     report: LoadReport
-    rows: DataFrame
-    quarantined: DataFrame
-    earlier_parts: list[DataFrame]
+    before: Dataset
+    rows: Dataset
+    quarantined: Dataset
 
 
 def replicate(
@@ -68,194 +75,182 @@ def replicate(
 ) -> LoadReport:
     """Upsert the documents above the high-water mark of the table at `path`.
 
-    The rows, the quarantine, the new mark and the report become visible together. Documents that
-    arrive with a change time at or below the mark are missed, unless they fall within `lookback`.
-    With `strict`, a rejected document raises `ConstraintViolation` and nothing is published.
+    The table is created if it is missing. The rows, the quarantine, the new mark and the report
+    become visible together.
+
+    Args:
+        plan: How documents become rows.
+        documents: The whole collection; the filter on the mark is pushed down to its source.
+        path: The folder of the table.
+        strict: Whether a rejected document fails the load instead of going to the quarantine.
+        lookback: How far behind the mark to read as well. A document that arrives with a change
+            time further back than that is missed.
+        count_updates: Whether to report how many of the written keys the table already had.
+
+    Raises:
+        ConstraintViolationError: The load is strict and a document was rejected.
     """
-    store = Store(documents.sparkSession, path)
-    staged = stage_changes(plan, documents, store, lookback)
+    table = Store(documents.sparkSession, path)
+    staged = stage_changes(plan, documents, table, lookback)
     report = staged.report
     if report.docs_skipped:
         log.warning("%s: skipped %d documents", plan.name, report.docs_skipped)
     if strict and report.docs_rejected:
-        raise ConstraintViolation(_describe_violations(plan, staged))
+        raise ConstraintViolationError(_describe_violations(staged))
     if count_updates:
         report = replace(report, keys_updated=_count_known_keys(plan, staged))
-        store.state["report"] = asdict(report)
-    store.publish()
+        table.state["report"] = asdict(report)
+    table.publish()
     log.info("%s", report)
     return report
 
 
 def stage_changes(
-    plan: TablePlan, documents: DataFrame, store: Store, lookback: timedelta | None = None
+    plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None = None
 ) -> StagedLoad:
     """Stage the documents that changed after the mark, or within `lookback` before it."""
-    mark = high_water_mark(store)
-    changed_at = plan.version[0]
+    mark = high_water_mark(table)
     if mark is None:
-        return stage(plan, documents.where(f"{changed_at} IS NOT NULL"), store)
+        return stage(plan, documents.where(f"{plan.changed_at} IS NOT NULL"), table)
     if not lookback:
-        return stage(plan, documents.where(f"{changed_at} > {timestamp(mark)}"), store)
+        return stage(plan, documents.where(f"{plan.changed_at} > {timestamp(mark)}"), table)
 
-    is_recent = f"{changed_at} > {timestamp(mark)} - INTERVAL {lookback.total_seconds():f} SECONDS"
-    stored = stack(store.parts(ROWS)).where(is_recent)
-    return stage(
-        plan, documents.where(is_recent), store, screen=lambda rows: _newer_than(stored, rows, plan)
-    )
+    # A stored row that outdoes a recent document is recent itself, so older files are skipped.
+    is_recent = f"{plan.changed_at} > {timestamp(mark)} - {interval(lookback)}"
+    recent_rows = table[ROWS].read_unmerged().where(is_recent)
+    return stage(plan, documents.where(is_recent), table, newer_than=recent_rows)
 
 
 def stage(
     plan: TablePlan,
     documents: DataFrame,
-    store: Store,
+    table: Store,
     *,
     in_order: bool = True,
-    screen: Callable[[DataFrame], DataFrame] | None = None,
+    newer_than: DataFrame | None = None,
 ) -> StagedLoad:
     """Write the rows that `documents` make, and set the bad documents aside, without publishing.
 
     With `in_order`, each load replaces the rows of earlier ones. Without it, the greatest version
-    of a key wins whenever it was loaded. The first load settles this for the table. `screen` may
-    hold back some of the rows just before they are written.
+    of a key wins whenever it was loaded. The first load settles this for the table. A row is held
+    back if `newer_than` has its key in the same or a greater version.
     """
-    run_no = store.state.get("report", {}).get("run_no", 0) + 1
-    entries = _entries(plan, documents, run_no)
-    _declare(plan, entries.schema, store, in_order)
-    earlier_parts = store.parts(ROWS)
-    changed_at, mark = plan.version[0], high_water_mark(store)
-    old_mark = f"CAST({string(mark) if mark else 'NULL'} AS {dict(entries.dtypes)[changed_at]})"
+    entries = sort_out(plan, documents)
+    _declare(plan, entries.schema, table, in_order)
+    before = table[ROWS]
+    is_wanted = "true"
+    if newer_than is not None:
+        entries = _with_stored_version(plan, entries, newer_than)
+        is_wanted = f"_fault IS NOT NULL OR ({_version(plan)} <= _stored_version) IS NOT TRUE"
 
     # Measured in the writing stage, where Spark counts a retried task only once.
     observation = Observation()
-    measured = (screen(entries) if screen else entries).observe(
-        observation,
-        *exprs(
-            "coalesce(sum(_documents), 0) AS docs_read",
-            "coalesce(sum(IF(_fault.outcome = 'skipped', _documents, 0)), 0) AS docs_skipped",
-            "coalesce(sum(IF(_fault.outcome = 'rejected', _documents, 0)), 0) AS docs_rejected",
-            "count_if(_fault IS NULL) AS rows_written",
-            f"CAST(greatest(max({changed_at}), {old_mark}) AS STRING) AS mark",
-        ),
+    figures = exprs(
+        "coalesce(sum(_documents), 0) AS docs_read",
+        "coalesce(sum(IF(_fault.outcome = 'skipped', _documents, 0)), 0) AS docs_skipped",
+        "coalesce(sum(IF(_fault.outcome = 'rejected', _documents, 0)), 0) AS docs_rejected",
+        f"count_if(_fault IS NULL AND ({is_wanted})) AS rows_written",
+        _new_mark(plan, table),
     )
-    routed = measured.selectExpr(
-        "* EXCEPT (_documents)", f"IF(_fault IS NULL, '{ROWS}', '{QUARANTINE}') AS {ROUTE}"
+    routed = (
+        entries.observe(observation, *figures)
+        .where(is_wanted)
+        .drop("_documents", "_stored_version")
+        .selectExpr("*", f"{last_run_no(table) + 1} AS {RUN}")
     )
-    written = store.append_routed(routed, [ROWS, QUARANTINE])
+    written = table.append_routed(routed, [ROWS, QUARANTINE])
+    report = _record(plan, table, **observation.get)
+    return StagedLoad(report, before, written[ROWS], written[QUARANTINE])
+
 
-    figures = observation.get
-    store.state["high_water_mark"] = figures.pop("mark")
-    report = LoadReport(plan.name, run_no, **figures)
-    store.state["report"] = asdict(report)
-    return StagedLoad(report, written[ROWS], written[QUARANTINE], earlier_parts)
+def stage_rows(plan: TablePlan, rows: DataFrame, table: Store) -> DataFrame:
+    """Stage finished rows, one per key, as a load of their own, and return them as stored."""
+    numbered = rows.selectExpr("*", f"{last_run_no(table) + 1} AS {RUN}")
+    table.declare(ROWS, numbered.schema, plan.keys)
+    observation = Observation()
+    figures = exprs("count(*) AS docs_read", "count(*) AS rows_written", _new_mark(plan, table))
+    stored = table.append(ROWS, numbered.observe(observation, *figures))
+    _record(plan, table, **observation.get)
+    return stored
 
 
 def create_table(plan: TablePlan, documents: DataFrame, path: str) -> None:
     """Publish an empty table for documents of this shape, unless the table exists."""
-    store = Store(documents.sparkSession, path)
-    if ROWS not in store:
-        _declare(plan, _entries(plan, documents, run_no=0).schema, store, in_order=True)
-        store.publish()
+    table = Store(documents.sparkSession, path)
+    if ROWS not in table:
+        _declare(plan, sort_out(plan, documents).schema, table, in_order=True)
+        table.publish()
 
 
-def high_water_mark(store: Store) -> str | None:
+def high_water_mark(table: Store) -> str | None:
     """The greatest change time in a table. It is published with the rows, so no scan is needed."""
-    return store.state.get("high_water_mark")
+    return table.state.get("high_water_mark")
+
+
+def last_run_no(table: Store) -> int:
+    """How many loads a table has had."""
+    return table.state.get("report", {}).get("run_no", 0)
 
 
 def read_rows(spark: SparkSession, plan: TablePlan, path: str) -> DataFrame:
     """The published table."""
-    return Store(spark, path).read(ROWS).selectExpr(*plan.columns)
+    return Store(spark, path)[ROWS].read().selectExpr(*plan.columns)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """What the loads of a table set aside: `outcome`, `reason`, the whole `document` and the run."""
-    return Store(spark, path).read(QUARANTINE).selectExpr("_fault.*", RUN)
+    """What a table's loads set aside: `outcome`, `reason`, the whole `document` and the run."""
+    return Store(spark, path)[QUARANTINE].read().selectExpr("_fault.*", RUN)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored report of every published load of a table."""
-    history = Store(spark, path).state_history(f"report STRUCT<{REPORT_SCHEMA}>")
+    history = Store(spark, path).state_history(f"report STRUCT<{_REPORT_SCHEMA}>")
     return history.where("report IS NOT NULL").select("report.*")
 
 
-def accepted_rows(plan: TablePlan, documents: DataFrame) -> DataFrame:
-    """The row and version columns of every document that passes all rules, old versions included."""
-    rules = dict.fromkeys([*plan.shape_rules, *plan.constraints])
-    passes = [f"({rule.broken_when}) IS NOT TRUE" for rule in rules]
-    return documents.where(" AND ".join(passes) or "true").select(*_row_columns(plan))
+def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -> None:
+    run = StructField(RUN, IntegerType())
+    row = [entry[name] for name in dict.fromkeys([*plan.columns, *plan.version])]
+    table.declare(ROWS, StructType([*row, run]), plan.keys, () if in_order else plan.version)
+    table.declare(QUARANTINE, StructType([entry["_fault"], run]))
 
 
-def _row_columns(plan: TablePlan) -> list:
-    columns = {**plan.transform, **{name: name for name in plan.version}}
-    return [
-        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
-        for name, value in columns.items()
-    ]
+def _version(plan: TablePlan) -> str:
+    return f"struct({listed(plan.version)})"
 
 
-def _entries(plan: TablePlan, documents: DataFrame, run_no: int) -> DataFrame:
-    """The newest row of each key, and each bad document as `_fault`, with how many it stands for.
+def _with_stored_version(plan: TablePlan, entries: DataFrame, stored: DataFrame) -> DataFrame:
+    greatest = stored.groupBy(*plan.keys).agg(F.expr(f"max({_version(plan)}) AS _stored_version"))
+    return join_null_safe(entries, greatest, plan.keys, "left")
 
-    Aggregation reduces the versions of a hot key before the shuffle. Bad documents are grouped by
-    their own identity, so they spread evenly even if none has a key.
-    """
-    fault = f"""IF(_skipped || _rejected = '', NULL, named_struct(
-        'outcome', IF(_skipped = '', 'rejected', 'skipped'),
-        'reason', IF(_skipped = '', _rejected, _skipped),
-        'document', struct({listed(f"`{name}`" for name in documents.columns)})))"""
-    groups = [
-        *(f"_row.{key} AS _key_{key}" for key in plan.keys),
-        *(f"IF(_fault IS NULL, NULL, {name}) AS _bad_{name}" for name in plan.version),
-    ]
-    return (
-        documents.selectExpr(
-            "*",
-            f"{broken_rules(plan.shape_rules)} AS _skipped",
-            f"{broken_rules(plan.constraints)} AS _rejected",
-        )
-        .selectExpr("*", f"{fault} AS _fault")
-        .withColumn("_row", F.when(F.expr("_fault IS NULL"), F.struct(*_row_columns(plan))))
-        .groupBy(*exprs(*groups))
-        .agg(
-            *exprs(
-                f"max_by(struct(_row, _fault), struct({listed(plan.version)})) AS entry",
-                "count(*) AS _documents",
-            )
-        )
-        .selectExpr("entry._row.*", f"{run_no} AS {RUN}", "entry._fault", "_documents")
-    )
 
+def _new_mark(plan: TablePlan, table: Store) -> str:
+    """The aggregate that gives the table's mark, as text, once some rows have been added."""
+    mark = high_water_mark(table)
+    mark_type = table[ROWS].schema[plan.changed_at].dataType.simpleString()
+    old_mark = f"CAST({string(mark) if mark else 'NULL'} AS {mark_type})"
+    return f"CAST(greatest(max({plan.changed_at}), {old_mark}) AS STRING) AS mark"
 
-def _declare(plan: TablePlan, entry: StructType, store: Store, in_order: bool) -> None:
-    row = StructType([field for field in entry if field.name not in ("_fault", "_documents")])
-    store.declare(ROWS, row, plan.keys, () if in_order else plan.version)
-    store.declare(QUARANTINE, StructType([entry["_fault"], entry[RUN]]))
 
-
-def _newer_than(stored: DataFrame, entries: DataFrame, plan: TablePlan) -> DataFrame:
-    """Drop the rows whose key is already stored in the same or a greater version."""
-    version = f"struct({listed(plan.version)})"
-    known = stored.selectExpr(
-        *(f"{key} AS _stored_{key}" for key in plan.keys), f"{version} AS _stored_version"
-    )
-    same_key = " AND ".join(f"{key} <=> _stored_{key}" for key in plan.keys)
-    outdated = f"{same_key} AND _fault IS NULL AND {version} <= _stored_version"
-    return entries.join(known, F.expr(outdated), "left_anti")
+def _record(plan: TablePlan, table: Store, mark: str | None, **counts: int) -> LoadReport:
+    report = LoadReport(plan.name, last_run_no(table) + 1, **counts)
+    table.state.update(high_water_mark=mark, report=asdict(report))
+    return report
 
 
 def _count_known_keys(plan: TablePlan, staged: StagedLoad) -> int:
-    if staged.report.run_no == 1:
+    if not staged.before.folders:
         return 0
-    known = stack(staged.earlier_parts).select(*plan.keys)
-    return join_null_safe(staged.rows, known, plan.keys, "left_semi").count()
+    known = staged.before.read_unmerged().selectExpr(*plan.keys)
+    return join_null_safe(staged.rows.read(), known, plan.keys, "left_semi").count()
 
 
-def _describe_violations(plan: TablePlan, staged: StagedLoad) -> str:
+def _describe_violations(staged: StagedLoad) -> str:
     broken = (
-        staged.quarantined.where("_fault.outcome = 'rejected'")
+        staged.quarantined.read()
+        .where("_fault.outcome = 'rejected'")
         .selectExpr("explode(split(_fault.reason, ',')) AS rule")
         .agg(F.expr("array_join(array_sort(collect_set(rule)), ', ')"))
         .first()[0]
     )
-    return f"{plan.name}: {staged.report.docs_rejected} documents break {broken}"
+    return f"{staged.report.table}: {staged.report.docs_rejected} documents break {broken}"

@@ -1,15 +1,17 @@
-"""Finding and mending the rows that incremental loads missed."""
+"""Catching up on what the loads left out: missed documents, and quarantined ones once mended."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.functions.expressions import listed, string
 from tidewell.operators.frames import join_null_safe
 from tidewell.operators.versions import newest
 from tidewell.plans.table import TablePlan
-from tidewell.replication.load import ROWS, accepted_rows
-from tidewell.storage.store import Store
+from tidewell.replication.load import StagedLoad, stage, stage_rows
+from tidewell.replication.shaping import QUARANTINE, accepted_rows
+from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +24,8 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
     """
     values = sorted(set(plan.columns) - set(plan.keys))
     source = newest(accepted_rows(plan, documents), plan.keys, plan.version)
-    stored = table.read(ROWS).selectExpr(
-        *plan.keys, f"struct({listed(values)}) AS stored", f"{plan.version[0]} AS table_modified"
-    )
+    stored_row = (f"struct({listed(values)}) AS stored", f"{plan.changed_at} AS table_modified")
+    stored = table[ROWS].read().selectExpr(*plan.keys, *stored_row)
     differing = listed(f"IF({name} <=> stored.{name}, NULL, {string(name)})" for name in values)
     return (
         join_null_safe(source, stored, plan.keys, "left")
@@ -40,12 +41,31 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
 def repair(plan: TablePlan, documents: DataFrame, path: str) -> DataFrame:
     """Upsert whatever `compare` finds, check that nothing is left, and return the findings.
 
-    The high-water mark stays where it is, so the next load may read some of these rows again.
+    `documents` must not change meanwhile, so give a live collection a cutoff on `stored_at`.
     """
     table = Store(documents.sparkSession, path)
-    findings = table.append(ROWS, compare(plan, documents, table))
+    findings = stage_rows(plan, compare(plan, documents, table), table)
     if not compare(plan, documents, table).isEmpty():
         raise RuntimeError(f"{plan.name} still differs from its source, which must have changed")
     table.publish()
     log.info("%s now matches its source", plan.name)
     return findings
+
+
+def reload_quarantine(
+    spark: SparkSession, plan: TablePlan, path: str, mend: Callable[[DataFrame], DataFrame]
+) -> StagedLoad:
+    """Pass a table's quarantined documents through `mend`, and load those that are good now.
+
+    A mended document never replaces a newer version of its key. Afterwards the quarantine holds
+    the documents that are still bad, once each and as `mend` left them.
+    """
+    table = Store(spark, path)
+    mended = mend(table[QUARANTINE].read().selectExpr("_fault.document.*"))
+    keys = accepted_rows(plan, mended).selectExpr(*plan.keys)
+    rivals = join_null_safe(table[ROWS].read_unmerged(), keys, plan.keys, "left_semi")
+    table.drop(QUARANTINE)
+    staged = stage(plan, mended, table, newer_than=rivals)
+    table.publish()
+    log.info("%s", staged.report)
+    return staged

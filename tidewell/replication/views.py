@@ -5,26 +5,30 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.functions.expressions import exprs
+from tidewell.functions.expressions import exprs, listed
 from tidewell.operators.frames import join_null_safe, stack
 from tidewell.operators.versions import newest
 from tidewell.plans.views import VIEWS, ViewPlan
-from tidewell.replication.load import ROWS, StagedLoad, accepted_rows
-from tidewell.storage.store import Store
+from tidewell.replication.load import StagedLoad
+from tidewell.replication.shaping import accepted_rows
+from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
 
 
 def from_documents(view: ViewPlan, documents: DataFrame) -> DataFrame:
-    """The view over the table that one load of all `documents` would give."""
+    """The view over the table that one load of all `documents` would give.
+
+    What a row adds to its group is computed first, so lists and texts are never shuffled.
+    """
     table = view.table
-    rows = accepted_rows(table, documents).selectExpr("*", *_summands(view))
+    rows = accepted_rows(table, documents).selectExpr("*", *view.summands)
     return _figures(view, _sum(view, newest(rows, table.keys, table.version)))
 
 
 def from_table(view: ViewPlan, table: Store) -> DataFrame:
     """The view over a stored table."""
-    return _figures(view, _sum(view, table.read(ROWS, *_summands(view))))
+    return _figures(view, _sum(view, table[ROWS].read(*view.summands)))
 
 
 def refresh(
@@ -33,10 +37,10 @@ def refresh(
     build: Callable[[ViewPlan], DataFrame],
     views: Sequence[ViewPlan] = VIEWS,
 ) -> None:
-    """Rebuild all views and publish them at once. After a failure, readers still see the old ones."""
+    """Rebuild all views and publish them at once. After a failure, readers still see the old."""
     store = Store(spark, path)
     for view in views:
-        store.replace(view.name, build(view))
+        store.overwrite(view.name, build(view))
     store.publish()
     log.info("refreshed %s", ", ".join(view.name for view in views))
 
@@ -47,50 +51,63 @@ def maintain(view: ViewPlan, table: Store, staged: StagedLoad) -> DataFrame:
     Replaced rows are subtracted from their old groups and the new rows added, so only touched
     groups are written, and they are published together with the load. Returns the view rows that
     changed, with `change_kind`: insert, update or delete.
+
+    Raises:
+        RuntimeError: The table has had a load that the view did not see.
     """
-    keys = view.table.keys
-    arrived = staged.rows.selectExpr("*", *_summands(view))
-    touched = [
-        join_null_safe(part.selectExpr("*", *_summands(view)), arrived.select(*keys), keys, "left_semi")
-        for part in staged.earlier_parts
-    ]
-    names = _sum_names(view)
-    retracted = table.merge(ROWS, touched).selectExpr(
-        *view.groups, *(f"-{name} AS {name}" for name in names)
-    )
-    added = table.merge(ROWS, [*touched, arrived]).selectExpr(*view.groups, *names)
-    differences = _sum(view, stack([added, retracted])).where(
-        " OR ".join(f"{name} <> 0" for name in names)
-    )
+    seen = f"{view.name}_run_no"
+    if table.state.get(seen, 0) != staged.report.run_no - 1:
+        raise RuntimeError(f"{view.name} has missed a load of {table.path}")
+    table.state[seen] = staged.report.run_no
 
+    differences = _differences(view, staged)
     table.declare(view.name, differences.schema, keys=view.groups)
-    before = table.read(view.name).selectExpr(*view.groups, *(f"{n} AS old_{n}" for n in names))
+    old_sums = f"struct({listed(view.sums)}) AS old"
+    before = table[view.name].read().selectExpr(*view.groups, old_sums)
     types = dict(differences.dtypes)
     changed = join_null_safe(differences, before, view.groups, "left").selectExpr(
         *view.groups,
-        """CASE WHEN coalesce(old_members, 0) = 0 THEN 'insert'
-                WHEN old_members + members = 0 THEN 'delete'
+        """CASE WHEN coalesce(old.members, 0) = 0 THEN 'insert'
+                WHEN old.members + members = 0 THEN 'delete'
                 ELSE 'update' END AS change_kind""",
-        *(f"CAST(coalesce(old_{n}, 0) + {n} AS {types[n]}) AS {n}" for n in names),
+        *(
+            f"CAST(coalesce(old.{name}, 0) + {name} AS {types[name]}) AS {name}"
+            for name in view.sums
+        ),
     )
     return table.append(view.name, changed).selectExpr(*view.groups, "change_kind", *view.figures)
 
 
 def read_maintained(view: ViewPlan, table: Store) -> DataFrame:
     """A view that `maintain` keeps beside its table."""
-    return _figures(view, table.read(view.name).where("members > 0"))
+    return _figures(view, table[view.name].read().where("members > 0"))
 
 
-def _summands(view: ViewPlan) -> list[str]:
-    return ["1L AS members", *(f"{value} AS {name}" for name, value in view.sums.items())]
-
-
-def _sum_names(view: ViewPlan) -> list[str]:
-    return ["members", *view.sums]
+def _differences(view: ViewPlan, staged: StagedLoad) -> DataFrame:
+    """By how much a load changes the sums of each group that it changes at all."""
+    keys = view.table.keys
+    share = f"struct({listed([*view.groups, *view.summands])}) AS share"
+    version = f"struct({listed(view.table.version)})"
+    arrived = staged.rows.read().selectExpr(*keys, share, f"{version} AS version")
+    stored = staged.before.read_unmerged().selectExpr(
+        *keys, share, f"{version} AS version", f"{version} AS stored_version"
+    )
+    moves = (
+        stack([join_null_safe(stored, arrived.selectExpr(*keys), keys, "left_semi"), arrived])
+        .groupBy(*keys)
+        .agg(*exprs("max_by(share, stored_version) AS old", "max_by(share, version) AS new"))
+        .selectExpr("stack(2, -1, old, 1, new) AS (sign, share)")
+        .where("share IS NOT NULL")
+        .selectExpr(
+            *(f"share.{name}" for name in view.groups),
+            *(f"sign * share.{name} AS {name}" for name in view.sums),
+        )
+    )
+    return _sum(view, moves).where(" OR ".join(f"{name} <> 0" for name in view.sums))
 
 
 def _sum(view: ViewPlan, rows: DataFrame) -> DataFrame:
-    sums = (f"sum({name}) AS {name}" for name in _sum_names(view))
+    sums = (f"sum({name}) AS {name}" for name in view.sums)
     return rows.groupBy(*view.groups).agg(*exprs(*sums))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Threads share a session's settings, so only one at a time may change them temporarily.
+_settings_lock = RLock()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply `DEFAULTS` where the session has made no choice. Every reader calls this."""
@@ -28,18 +32,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, where the session has made no choice."""
-    applied = _set_where_unset(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _settings_lock:
+        applied = _set_where_unset(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit one job per item at the same time, so that small tables fill the gaps of large ones."""
+    """Submit one job per item at once, so that small tables fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]

@@ -1,7 +1,11 @@
 """A source or destination named by the caller."""
 
+import os
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +35,19 @@ class Endpoint:
         """Add rows; `defaults` are writer options that the endpoint's own take precedence over."""
         writer = rows.write.format(self.format).options(**{**defaults, **self.options})
         writer.mode("append").save(self.path)
+
+
+def load_endpoints(path: str) -> dict[str, Endpoint]:
+    """The endpoints of a TOML file that has one table for each, by name.
+
+    In an option, `${NAME}` stands for an environment variable, which keeps credentials out of the
+    file, and `$$` for a dollar sign.
+    """
+    endpoints = {}
+    for name, entry in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
+        options = {
+            key: Template(str(value)).substitute(os.environ)
+            for key, value in entry.pop("options", {}).items()
+        }
+        endpoints[name] = Endpoint(**entry, options=options)
+    return endpoints

@@ -80,6 +80,9 @@ COLLECTIONS = {
 # Text fields that hold open-ended JSON.
 JSON_FIELDS = ("details", "filters")
 
+# The fields that go by another name in JSON text.
+JSON_NAMES = {"event_time": "timestamp", "searched_at": "timestamp", "price_date": "date"}
+
 # Versions of a document are ordered by change time; the store's own id breaks ties.
 DOCUMENT_VERSION = ("last_modified", "doc_id")
 

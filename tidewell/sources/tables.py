@@ -16,6 +16,11 @@ def table_endpoint(data_dir: str, name: str) -> Endpoint:
     return Endpoint(f"{data_dir}/{name}.parquet")
 
 
+def collection_endpoints(data_dir: str) -> dict[str, Endpoint]:
+    """Where each of the seven document collections lies."""
+    return {name: table_endpoint(data_dir, name) for name in COLLECTIONS}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with its declared schema."""
     return table_endpoint(data_dir, name).read(spark, TABLES[name])

@@ -13,6 +13,9 @@ from tidewell.storage.files import Location
 
 KAFKA = "kafka"
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def subscribe(spark: SparkSession, topic: Endpoint) -> DataFrame:
     """The topic as a stream in the `MESSAGE` schema, from its earliest offsets."""
@@ -59,7 +62,7 @@ def publish(values: DataFrame, topic: Endpoint) -> None:
         return
     first_offset = _next_offset(values.sparkSession, topic)
     messages = values.selectExpr(
-        f"{first_offset} + (monotonically_increasing_id() & {2**33 - 1}) AS msg_offset",
+        f"{first_offset} + {_ROW_IN_TASK} AS msg_offset",
         "CAST(spark_partition_id() AS BIGINT) AS partition_no",
         f"{string(topic.path.rstrip('/').rpartition('/')[2])} AS topic",
         "CAST(NULL AS BINARY) AS msg_key",

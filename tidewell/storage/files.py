@@ -42,7 +42,7 @@ class Location:
             stream.close()
 
     def create_atomically(self, text: str, draft: "Location") -> None:
-        """Write a small file at `draft`, then move it here so that it appears whole or not at all."""
+        """Write a small file at `draft`, then move it here: it appears whole or not at all."""
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())

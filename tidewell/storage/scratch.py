@@ -1,6 +1,7 @@
 """Working space in the shared folder named by `spark.checkpoint.dir`.
 
-Everything written here outlives the executors that wrote it.
+Everything written here outlives the executors that wrote it. Each application has a subfolder of
+its own, which can be expired once the application has ended.
 """
 
 import tempfile
@@ -15,11 +16,17 @@ SETTING = "spark.checkpoint.dir"
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_shared_folder(spark)}/tidewell/{label}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/tidewell/{application}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows out and read them back: their lineage is cut and the planner learns their size."""
+    """Write rows out and read them back, so that their lineage is cut and their size is known.
+
+    This is also how a per-key aggregate is made safe to join back onto skewed rows. Spark
+    broadcasts the stored side only if it is small, and otherwise can split a hot key's partition,
+    which it cannot do while the aggregation shares the join's stage.
+    """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,6 @@
 """Parquet datasets that are published together or not at all.
 
-    <path>/data/<random name>/   Parquet files, written once and never changed
+    <path>/data/<random name>/   Parquet files, written once by Spark and never changed
     <path>/commits/<number>.json which folders make up each dataset, and the job's state
 
 Readers follow the newest commit file, so whatever a failed job leaves behind stays invisible.
@@ -9,7 +9,7 @@ An upsert only adds a folder of changed rows: its cost follows the change, not t
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ from tidewell.operators.frames import empty
 from tidewell.operators.versions import overlay
 from tidewell.storage.files import Location
 
+# The name of a table's main dataset.
+ROWS = "rows"
+
 # The column that tells `Store.append_routed` which dataset a row belongs to.
 ROUTE = "_dataset"
 
@@ -26,23 +29,51 @@ ROUTE = "_dataset"
 MAX_FOLDERS = 16
 
 
-class ConcurrentWrite(RuntimeError):
+class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this job is visible, and it can be run again."""
 
 
-@dataclass
-class _Dataset:
-    schema: dict
-    keys: list[str]
-    version: list[str]
-    folders: list[str] = field(default_factory=list)
+@dataclass(frozen=True)
+class Dataset:
+    """A dataset at one moment: the folders that were appended to it, oldest first.
+
+    With `keys`, readers see one row per key: the one with the greatest `version` columns and,
+    among equals, the one appended last. Each folder then holds a key at most once.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    keys: Sequence[str] = ()
+    version: Sequence[str] = ()
+    folders: Sequence[str] = ()
+
+    def read(self, *derived: str) -> DataFrame:
+        """The current rows. `derived` columns are computed before any shuffle."""
+        if self.keys and len(self.folders) > 1:
+            parts = [self._scan([folder], derived) for folder in self.folders]
+            return overlay(parts, self.keys, self.version)
+        return self._scan(self.folders, derived)
+
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows in a plain scan, including some that have been replaced since."""
+        return self._scan(self.folders)
+
+    def _scan(self, folders: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
+        if folders:
+            paths = (f"{self.root}/{folder}" for folder in folders)
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+        else:
+            rows = empty(self.spark, self.schema)
+        return rows.selectExpr("*", *derived) if derived else rows
 
 
 class Store:
     """The datasets under one path, as they were when this object was made.
 
     Writes are visible through this object at once, and to others after `publish`. `state` is a
-    small dictionary, such as a high-water mark, that is published along with the data.
+    small dictionary, such as a high-water mark, that is published along with the data. A path is
+    meant to have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,87 +84,85 @@ class Store:
         self.commit_no: int = commit.get("commit_no", 0)
         self.state: dict = commit.get("state", {})
         self._datasets = {
-            name: _Dataset(**entry) for name, entry in commit.get("datasets", {}).items()
+            name: Dataset(spark, self.path, StructType.fromJson(entry.pop("schema")), **entry)
+            for name, entry in commit.get("datasets", {}).items()
         }
 
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
 
+    def __getitem__(self, name: str) -> Dataset:
+        if name not in self:
+            raise KeyError(f"{self.path} has no dataset called {name}")
+        return self._datasets[name]
+
     def declare(
         self, name: str, schema: StructType, keys: Sequence[str] = (), version: Sequence[str] = ()
     ) -> None:
-        """Add an empty dataset unless it exists.
-
-        With `keys`, readers see one row per key: the one with the greatest `version` columns
-        and, among equals, the one appended last. Each append must then hold a key at most once.
-        """
-        self._datasets.setdefault(name, _Dataset(schema.jsonValue(), list(keys), list(version)))
-
-    def read(self, name: str, *derived: str) -> DataFrame:
-        """The current rows. `derived` columns are computed before any shuffle."""
-        parts = self.parts(name)
-        if derived:
-            parts = [part.selectExpr("*", *derived) for part in parts]
-        return self.merge(name, parts)
-
-    def parts(self, name: str) -> list[DataFrame]:
-        """The rows of each append, oldest first, including rows that were replaced since."""
-        return [self._scan(name, folder) for folder in self._datasets[name].folders or [None]]
-
-    def merge(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
-        """What a reader would see if the dataset were made of `parts`."""
-        dataset = self._datasets[name]
-        return overlay(parts, dataset.keys, dataset.version)
+        """Add an empty dataset unless it exists. `Dataset` explains `keys` and `version`."""
+        self._datasets.setdefault(name, Dataset(self.spark, self.path, schema, keys, version))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, which for a keyed dataset is an upsert, and return them as stored."""
         self.declare(name, rows.schema)
+        self._check_columns(name, rows)
         folder = _new_name()
         rows.write.parquet(f"{self.path}/{folder}")
-        self._datasets[name].folders.append(folder)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        self._set_folders(name, [*self[name].folders, folder])
+        return replace(self[name], schema=rows.schema, folders=[folder]).read()
 
-    def append_routed(self, rows: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+    def append_routed(self, rows: DataFrame, names: Sequence[str]) -> dict[str, Dataset]:
         """Add to several declared datasets in one pass, and return what each received.
 
         A row goes to the dataset named in its `ROUTE` column, which shows its own columns only.
         """
+        for name in names:
+            self._check_columns(name, rows)
         parent = _new_name()
         rows.write.partitionBy(ROUTE).parquet(f"{self.path}/{parent}")
         written = self._at(parent).children()
         received = {}
         for name in names:
-            folder = f"{parent}/{ROUTE}={name}" if f"{ROUTE}={name}" in written else None
-            if folder:
-                self._datasets[name].folders.append(folder)
-            received[name] = self._scan(name, folder)
+            folders = [f"{parent}/{child}" for child in written if child == f"{ROUTE}={name}"]
+            received[name] = replace(self[name], folders=folders)
+            self._set_folders(name, [*self[name].folders, *folders])
         return received
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Put `rows` in the place of a whole dataset, and return them as stored."""
-        self._datasets.pop(name, None)
+        self.drop(name)
         return self.append(name, rows)
 
+    def drop(self, name: str) -> None:
+        """Leave a dataset out from now on. Its files stay for those who are reading them."""
+        self._datasets.pop(name, None)
+
     def new_path(self) -> str:
         """A fresh place for something that is no dataset, such as a model that the state names."""
         return f"{self.path}/files/{uuid4().hex}"
 
     def publish(self) -> None:
         """Make all writes and the state visible in one step."""
-        for name, dataset in self._datasets.items():
+        for name, dataset in list(self._datasets.items()):
             if len(dataset.folders) > MAX_FOLDERS:
-                self._compact(name)
-        commit = {
-            "commit_no": self.commit_no + 1,
-            "state": self.state,
-            "datasets": {name: asdict(dataset) for name, dataset in self._datasets.items()},
+                self._merge_newest_folders(name)
+        datasets = {
+            name: {
+                "schema": dataset.schema.jsonValue(),
+                "keys": dataset.keys,
+                "version": dataset.version,
+                "folders": dataset.folders,
+            }
+            for name, dataset in self._datasets.items()
         }
-        target = self._at(f"commits/{commit['commit_no']:012d}.json")
+        commit_no = self.commit_no + 1
+        commit = json.dumps({"commit_no": commit_no, "state": self.state, "datasets": datasets})
+        target = self._at(f"commits/{commit_no:012d}.json")
         try:
-            target.create_atomically(json.dumps(commit), draft=self._at(_new_name()))
+            target.create_atomically(commit, draft=self._at(_new_name()))
         except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.path} changed while this job was running") from error
-        self.commit_no += 1
+            raise ConcurrentWriteError(f"{self.path} changed while this job ran") from error
+        self.commit_no = commit_no
 
     def state_history(self, schema: str) -> DataFrame:
         """One row per commit with those entries of its state that `schema` names."""
@@ -142,26 +171,29 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """What replaced data and failed jobs left behind. The store itself deletes nothing."""
-        used = {
-            folder.split("/")[1] for dataset in self._datasets.values() for folder in dataset.folders
-        }
-        return [f"{self.path}/data/{name}" for name in sorted({*self._at("data").children()} - used)]
-
-    def _compact(self, name: str) -> None:
-        """Merge the newest folders. An old one is rewritten only once newer ones outweigh it."""
-        dataset = self._datasets[name]
-        sizes = [self._at(folder).size() for folder in dataset.folders]
+        folders = (folder for dataset in self._datasets.values() for folder in dataset.folders)
+        unused = set(self._at("data").children()) - {folder.split("/")[1] for folder in folders}
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
+    def _merge_newest_folders(self, name: str) -> None:
+        """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""
+        folders = self[name].folders
+        sizes = [self._at(folder).size() for folder in folders]
         outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         start = next(outweighed, len(sizes) - 2)
-        merged = self.merge(name, self.parts(name)[start:])
-        del dataset.folders[start:]
+        merged = replace(self[name], folders=folders[start:]).read()
+        self._set_folders(name, folders[:start])
         self.append(name, merged)
 
-    def _scan(self, name: str, folder: str | None) -> DataFrame:
-        schema = StructType.fromJson(self._datasets[name].schema)
-        if folder is None:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        """Refuse files that readers of the dataset would fail on, or take for nulls."""
+        given = dict(rows.dtypes)
+        for field in self[name].schema:
+            if given.get(field.name) != field.dataType.simpleString():
+                raise ValueError(f"{name} under {self.path} needs a column {field.simpleString()}")
+
+    def _set_folders(self, name: str, folders: Sequence[str]) -> None:
+        self._datasets[name] = replace(self[name], folders=folders)
 
     def _at(self, relative: str) -> Location:
         return Location(self.spark, f"{self.path}/{relative}")
@@ -170,7 +202,7 @@ class Store:
 def save(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Publish `rows` as the whole dataset `name` under `path`, and return them as stored."""
     store = Store(rows.sparkSession, path)
-    stored = store.replace(name, rows)
+    stored = store.overwrite(name, rows)
     store.publish()
     return stored
 
