@@ -11,11 +11,10 @@ from tidewell.functions.csv_records import has_fields, is_well_quoted, split_rec
 from tidewell.functions.expressions import evaluated_once, exprs, listed, string
 from tidewell.functions.text import DECIMAL, matches, parse_decimal, parse_integer
 from tidewell.operators.ordered import scan_in_order, sum_before
-from tidewell.operators.versions import overlay
 from tidewell.plans.table import Rule, TablePlan
-from tidewell.replication.load import ROWS, StagedLoad, stage
+from tidewell.replication.load import StagedLoad, stage
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, DOUBLE, LONG, TEXT
-from tidewell.storage.store import Store
+from tidewell.storage.store import ROWS, Store
 
 _PARSERS = {LONG: parse_integer, DOUBLE: parse_decimal, TEXT: str}
 
@@ -98,10 +97,10 @@ def merge(lines: DataFrame, path: str) -> DataFrame:
     """
     staged = load(lines, path)
     row = f"struct({listed(CHARACTER)})"
-    before = overlay(staged.earlier_parts, CHARACTERS.keys).selectExpr("id", f"{row} AS old")
+    before = staged.before.read().selectExpr("id", f"{row} AS old")
     differences = " + ".join(f"IF(old.{name} <=> new.{name}, 0, 1)" for name in CHARACTER)
     return (
-        before.join(staged.rows.selectExpr("id", f"{row} AS new"), "id", "full")
+        before.join(staged.rows.read().selectExpr("id", f"{row} AS new"), "id", "full")
         .withColumn("changed_fields", F.expr(f"IF(old IS NULL OR new IS NULL, 0, {differences})"))
         .selectExpr(
             "coalesce(new, old) AS merged",

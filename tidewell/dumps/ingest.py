@@ -123,4 +123,4 @@ def _land(
     )
     landed = store.append_routed(routed, list(layouts))
     store.publish()
-    return landed
+    return {name: dataset.read() for name, dataset in landed.items()}

@@ -28,7 +28,7 @@ def moderation_classifier(
     store = Store(spark, output or new_folder(spark, "moderation"))
     model = store.new_path()
     reviews = read_table(spark, data_dir, "review_docs")
-    scored = store.replace("risks", classifiers.score_reviews(reviews, split, model))
+    scored = store.overwrite("risks", classifiers.score_reviews(reviews, split, model))
     _publish(store, model=model, area_under_roc=classifiers.area_under_roc(scored))
     return scored
 
@@ -40,7 +40,7 @@ def ticket_issue_classifier(
     store = Store(spark, output or new_folder(spark, "routing"))
     model = store.new_path()
     tickets = read_table(spark, data_dir, "ticket_docs")
-    routed = store.replace("routes", classifiers.route_tickets(tickets, split, model))
+    routed = store.overwrite("routes", classifiers.route_tickets(tickets, split, model))
     _publish(store, model=model, accuracy=classifiers.accuracy(routed))
     return routed
 
@@ -54,8 +54,8 @@ def product_recommender(
     training = sessions.where(f"start_time < {timestamp(split)}")
     seen = materialize(recommender.viewed(training))
     baseline = materialize(recommender.most_viewed(seen))
-    recommended = store.replace("ranked", recommender.recommend(training, seen, baseline))
-    store.replace("user_recommendations", recommender.as_lists(recommended, split))
+    recommended = store.overwrite("ranked", recommender.recommend(training, seen, baseline))
+    store.overwrite("user_recommendations", recommender.as_lists(recommended, split))
     later = recommender.viewed(sessions.where(f"start_time >= {timestamp(split)}"))
     _publish(
         store,
@@ -75,7 +75,7 @@ def event_volume_forecast(
     """Forecast a week of hourly events per type to size the loads, and compare with last week."""
     store = Store(spark, output or new_folder(spark, "forecast"))
     events = read_table(spark, data_dir, "event_docs")
-    forecast = store.replace("forecast", traffic.forecast_volume(events, start, split))
+    forecast = store.overwrite("forecast", traffic.forecast_volume(events, start, split))
     errors = forecast.selectExpr(
         "sum(pow(forecast - actual, 2)) AS squared_error",
         "sum(pow(week_before - actual, 2)) AS baseline_squared_error",

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.analytics.events import with_details
 from tidewell.functions.expressions import exprs
 from tidewell.functions.times import EPOCH, as_instant, as_wall_time, seconds_between
-from tidewell.replication.load import ROWS
-from tidewell.storage.store import Store
+from tidewell.storage.store import ROWS, Store
 from tidewell.streaming.sinks import append_available, run_available, to_files, to_keyed_table
 
 IDLE_MINUTES = 30
@@ -64,8 +63,8 @@ def read_visits(spark: SparkSession, path: str) -> DataFrame:
     by_slot = "OVER (PARTITION BY ip ORDER BY slot)"
     is_new = f"first_time > lag(last_time) {by_slot} + INTERVAL {IDLE_MINUTES} MINUTES"
     return (
-        Store(spark, path)
-        .read(ROWS)
+        Store(spark, path)[ROWS]
+        .read()
         .selectExpr("*", f"{is_new} AS is_new")
         .selectExpr("*", f"count_if(is_new) {by_slot} AS visit_no")
         .groupBy("ip", "visit_no")

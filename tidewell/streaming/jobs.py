@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.plans.schedule import RUN_TIMES, RunTimes, arrivals
 from tidewell.plans.shop import SUPPORT_TICKETS, USER_SESSIONS
 from tidewell.plans.views import SUPPORT_EFFICIENCY
-from tidewell.replication.load import ROWS, read_rows
+from tidewell.replication.load import read_rows
 from tidewell.replication.views import read_maintained
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import TABLES
 from tidewell.sources.tables import read_table, stream_endpoint, stream_table
 from tidewell.storage.scratch import new_folder
-from tidewell.storage.store import Store
+from tidewell.storage.store import ROWS, Store
 from tidewell.streaming import events, messages
 from tidewell.streaming.replicas import replicate_stream
 
@@ -64,7 +64,7 @@ def stream_team_counts(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the count per team as a running total over the topic, instead of an hourly batch."""
     path = output or new_folder(spark, "team_totals")
     messages.count_teams(spark, stream_endpoint(data_dir, "topic_messages"), path)
-    return Store(spark, path).read(ROWS)
+    return Store(spark, path)[ROWS].read()
 
 
 def stream_replicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "event_windows")
     for inbox in _replay(spark, data_dir, "event_docs", path):
         events.count_in_windows(inbox.read_stream(spark, TABLES["event_docs"]), path)
-    return Store(spark, path).read(ROWS)
+    return Store(spark, path)[ROWS].read()
 
 
 def stream_address_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from tidewell.operators.frames import empty
 from tidewell.plans.table import TablePlan
 from tidewell.plans.views import ViewPlan
 from tidewell.replication import views
-from tidewell.replication.load import ROWS, stage
-from tidewell.storage.store import Store
+from tidewell.replication.load import stage
+from tidewell.storage.store import ROWS, Store
 from tidewell.streaming.sinks import run_available, to_store
 
 
