@@ -9,8 +9,8 @@ import random
 from datetime import datetime, timedelta
 
 from tests.support import at, uuid
-from tidewell.dumps.documents import EXPORTED_COLLECTIONS, EXPORTED_FIELDS
-from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
+from tidewell.dumps.documents import EXPORTED_COLLECTIONS
+from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, NATIVE_NAMES
 
 # Run times, ends of report periods, and an hour that New York's clocks skip.
 MOMENTS = [at(text) for text in ("01-01", "02-22", "03-01", "03-09 02:00", "03-17", "03-20", "04-01")]
@@ -175,9 +175,8 @@ class OddTables:
         if isinstance(value, list):
             return [self.exported(element) for element in value]
         if isinstance(value, dict):
-            names = {**EXPORTED_FIELDS, "price_date": "date"}
             kept = [name for name in value if self.random.random() < 0.98]
-            return {names.get(name, name): self.exported(value[name]) for name in kept}
+            return {NATIVE_NAMES.get(name, name): self.exported(value[name]) for name in kept}
         return self.random.choice([*[value] * 60, 1])
 
     def dump_line(self, number: int) -> dict:

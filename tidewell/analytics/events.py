@@ -1,34 +1,26 @@
 """The event log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions import json_values as js
-from tidewell.functions.expressions import evaluated_once, exprs
+from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import current
 
 
-def with_details(events: DataFrame, *names: str) -> DataFrame:
-    """Add a column for each named string member of the JSON `details`, which is parsed once."""
-    return events.selectExpr("*", f"{evaluated_once(js.parse_json('details'))} AS parsed").selectExpr(
-        *events.columns, *(f"{js.as_string(js.member('parsed', name))} AS {name}" for name in names)
-    )
-
-
 def rollup(events: DataFrame) -> DataFrame:
     """Events and distinct addresses by day, type and location, with subtotals.
 
     `detail_level` is the number of those columns that a row is grouped by.
     """
     groups = ["event_date", "event_type", "location"]
+    located = with_members(events, "details", ["ip", "location"])
     return (
-        current(with_details(events, "ip", "location"), "event_id", "CAST(event_time AS DATE) AS event_date")
-        .rollup(*groups)
+        current(located, "event_id", event_date=F.to_date("event_time"))
+        .rollup(groups)
         .agg(
-            *exprs(
-                f"{len(groups)} - bit_count(grouping_id()) AS detail_level",
-                "count(*) AS event_count",
-                "count(DISTINCT ip) AS addresses",
-            )
+            (len(groups) - F.bit_count(F.grouping_id())).alias("detail_level"),
+            F.count("*").alias("event_count"),
+            F.count_distinct("ip").alias("addresses"),
         )
         .select("detail_level", *groups, "event_count", "addresses")
     )

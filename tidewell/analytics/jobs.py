@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.analytics import (
-    baskets,
+    co_views,
     events,
     navigation,
+    page_sets,
     prices,
     products,
     reviews,
@@ -25,7 +26,7 @@ LAST_DAY = date(2025, 3, 31)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch of each day's users, and estimate days, months and all time from them."""
+    """Store a small sketch of each day's users, and estimate days, months and all time by them."""
     sketches = users.daily_sketches(read_table(spark, data_dir, "session_docs"))
     stored = save(sketches, output or new_folder(spark, "user_sketches"), "daily_users")
     return users.estimate_active(stored)
@@ -34,7 +35,7 @@ def approx_active_users(spark: SparkSession, data_dir: str, output: str | None =
 def user_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per user across sessions, tickets, reviews, searches and recommendations."""
     names = ["session_docs", "ticket_docs", "review_docs", "search_docs", "recommendation_docs"]
-    return users.overview(*read_tables(spark, data_dir, names))
+    return users.overview(*read_tables(spark, data_dir, *names))
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,24 +80,24 @@ def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of two to four pages that at least 1% of the sessions visit."""
-    return baskets.frequent_page_sets(read_table(spark, data_dir, "session_docs"))
+    return page_sets.frequent_sets(read_table(spark, data_dir, "session_docs"))
 
 
 def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five products most often viewed with each product, as a base for recommending."""
-    return baskets.viewed_together(read_table(spark, data_dir, "session_docs"))
+    return co_views.viewed_together(read_table(spark, data_dir, "session_docs"))
 
 
 def orphan_product_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that are mentioned but have no price; no foreign key guards this."""
     names = ["price_docs", "review_docs", "recommendation_docs", "session_docs"]
-    return products.orphans(*read_tables(spark, data_dir, names))
+    return products.orphans(*read_tables(spark, data_dir, *names))
 
 
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often a recommended product is viewed within a week, by list position."""
-    names = ["recommendation_docs", "session_docs"]
-    return products.recommendation_uptake(*read_tables(spark, data_dir, names))
+    tables = read_tables(spark, data_dir, "recommendation_docs", "session_docs")
+    return products.recommendation_uptake(*tables)
 
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +119,8 @@ def daily_price_level(
 
 def review_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each review the price that its product had at the time."""
-    names = ["review_docs", "price_docs"]
-    return prices.at_review_time(*read_tables(spark, data_dir, names))
+    tables = read_tables(spark, data_dir, "review_docs", "price_docs")
+    return prices.at_review_time(*tables)
 
 
 def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,8 @@ def review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each search to the session it was made in, and say whether that session bought."""
-    names = ["search_docs", "session_docs"]
-    return searches.attribute_to_sessions(*read_tables(spark, data_dir, names))
+    tables = read_tables(spark, data_dir, "search_docs", "session_docs")
+    return searches.attribute_to_sessions(*tables)
 
 
 def top_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,8 @@ def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the products inside each search's price filter, and give the cheapest."""
-    names = ["search_docs", "price_docs"]
-    return searches.price_coverage(*read_tables(spark, data_dir, names))
+    tables = read_tables(spark, data_dir, "search_docs", "price_docs")
+    return searches.price_coverage(*tables)
 
 
 def ticket_backlog_daily(
@@ -173,8 +174,8 @@ def support_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def sessions_before_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give support the user's sessions in the day before each ticket, and the last page seen."""
-    names = ["ticket_docs", "session_docs"]
-    return tickets.preceding_sessions(*read_tables(spark, data_dir, names))
+    tables = read_tables(spark, data_dir, "ticket_docs", "session_docs")
+    return tickets.preceding_sessions(*tables)
 
 
 def event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

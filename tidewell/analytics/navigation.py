@@ -1,23 +1,32 @@
 """How visitors move through the shop. Pages are compared in lower case; empty ones are ignored."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed, string
 from tidewell.functions.text import lowered_elements
-from tidewell.operators.frames import join_null_safe, stack
+from tidewell.operators.frames import from_rows, join_null_safe, union_all
 from tidewell.operators.graphs import propagate
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize
+from tidewell.storage.scratch import materialize, materialize_measured
 
 # The funnel's actions in order, each with the name of the column that counts it.
-FUNNEL = {"view": "viewed", "add_to_cart": "carted", "checkout": "checked_out", "purchase": "purchased"}
+FUNNEL = {
+    "view": "viewed",
+    "add_to_cart": "carted",
+    "checkout": "checked_out",
+    "purchase": "purchased",
+}
+
+# The extra node in PageRank that holds the total score of the dead ends. No page has this name.
+_POOL = ""
 
 
 def page_lists(sessions: DataFrame) -> DataFrame:
     """The `pages` of each session that has any, in visit order."""
-    listed_pages = current(sessions, "session_id", f"{lowered_elements('pages_visited')} AS pages")
-    return listed_pages.where("size(pages) > 0").select("session_id", "pages")
+    visits = current(sessions, "session_id", pages=lowered_elements("pages_visited"))
+    return visits.where(F.size("pages") > 0).select("session_id", "pages")
 
 
 def transitions(sessions: DataFrame) -> DataFrame:
@@ -30,98 +39,109 @@ def transitions(sessions: DataFrame) -> DataFrame:
         .groupBy("session_id", "from_page", "to_page")
         .count()
         .groupBy("from_page", "to_page")
-        .agg(*exprs("sum(count) AS moves", "count(*) AS sessions"))
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("sessions"))
     )
-    totals = moves.groupBy("from_page").agg(*exprs("sum(moves) AS total"))
-    return join_null_safe(moves, totals, ["from_page"], "inner").selectExpr(
-        *moves.columns, "moves / total AS share"
+    totals = moves.groupBy("from_page").agg(F.sum("moves").alias("total"))
+    return (
+        join_null_safe(moves, totals, ["from_page"], "inner")
+        .withColumn("share", F.col("moves") / F.col("total"))
+        .drop("total")
     )
 
 
 def funnel(sessions: DataFrame) -> DataFrame:
     """Per day, the sessions that took the funnel's actions in order, up to each stage."""
-    awaited = f"get(array({listed(map(string, FUNNEL))}), stage)"
-    reached = f"aggregate(actions, 0, (stage, action) -> IF(lower(action) = {awaited}, stage + 1, stage))"
-    stages = (f"count_if(reached > {no}) AS {name}" for no, name in enumerate(FUNNEL.values()))
+
+    def advance(stage: Column, action: Column) -> Column:
+        awaited = F.get(F.lit(list(FUNNEL)), stage)
+        return F.when(F.lower(action) == awaited, stage + 1).otherwise(stage)
+
+    reached = F.col("reached")
+    stages = (F.count_if(reached > no).alias(name) for no, name in enumerate(FUNNEL.values()))
     return (
-        current(sessions, "session_id", f"{reached} AS reached")
-        .where("start_time IS NOT NULL")
-        .groupBy(*exprs("CAST(start_time AS DATE) AS session_date"))
-        .agg(*exprs("count(*) AS sessions", *stages))
+        current(sessions, "session_id", reached=F.aggregate("actions", F.lit(0), advance))
+        .where(F.isnotnull("start_time"))
+        .groupBy(F.to_date("start_time").alias("session_date"))
+        .agg(F.count("*").alias("sessions"), *stages)
     )
 
 
 def page_rank(sessions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over the moves that visitors make; the scores add up to 1.
 
-    A dead end spreads its score over all pages. That takes no pass of its own here: an extra
-    node, named by the empty string, is wired to always hold the dead ends' total.
+    A dead end spreads its score over all pages. That takes no pass of its own here: whatever
+    flows into a dead end also flows into a pool node, which has an edge to every page.
     """
-    moves = _move_counts(sessions)
-    pages = materialize(
-        moves.groupBy("from_page").agg(*exprs("sum(IF(to_page IS NULL, 0, moves)) AS onward"))
+    moves = _move_counts(sessions).toDF("source", "target", "moves")
+    onward = F.sum(F.when(F.isnotnull("target"), F.col("moves")))
+    pages, (page_count, dead_end_count) = materialize_measured(
+        moves.groupBy("source").agg(onward.alias("onward")),
+        F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.isnull("onward"))),
     )
-    count, dead_ends = pages.selectExpr("greatest(count(*), 1)", "count_if(onward = 0)").first()
-    even, pooled = 1 / count, dead_ends / count
-
-    links = (
-        moves.where("to_page IS NOT NULL")
-        .join(pages, "from_page")
-        .selectExpr("from_page AS source", "to_page AS target", f"{damping}D * moves / onward AS weight")
+    pool = [(_POOL, dead_end_count / page_count)]
+    nodes = (
+        pages.select(F.col("source").alias("node"), F.lit(1 / page_count).alias("value"))
+        .unionByName(from_rows(sessions.sparkSession, pool, "node STRING, value DOUBLE"))
+        .withColumn("base", (1 - damping) * F.col("value"))
     )
-    into_pool = links.join(pages.where("onward = 0").selectExpr("from_page AS target"), "target").selectExpr(
-        "source", "'' AS target", "weight"
-    )
-    shares = stack(
-        [
-            pages.selectExpr("from_page AS node", f"{even}D AS value"),
-            sessions.sparkSession.sql(f"SELECT '' AS node, {pooled}D AS value"),
-        ]
+    links = (
+        moves.where(F.isnotnull("target"))
+        .join(pages, "source")
+        .select("source", "target", (damping * F.col("moves") / F.col("onward")).alias("weight"))
     )
-    out_of_pool = shares.selectExpr("'' AS source", "node AS target", f"{damping}D * value AS weight")
-    nodes = shares.selectExpr("*", f"(1 - {damping}D) * value AS base")
-    scores = propagate(nodes, stack([links, into_pool, out_of_pool]), iterations)
-    return scores.where("node <> ''").toDF("page", "score")
+    dead_ends = pages.where(F.isnull("onward")).select(F.col("source").alias("target"))
+    into_pool = links.join(dead_ends, "target").withColumn("target", F.lit(_POOL))
+    out_of_pool = nodes.select(F.lit(_POOL), "node", damping * F.col("value")).toDF(*links.columns)
+    scores = propagate(nodes, union_all([links, into_pool, out_of_pool]), iterations)
+    return scores.where(F.col("node") != _POOL).toDF("page", "score")
 
 
 def reach_probability(sessions: DataFrame, goal: str = "/checkout", steps: int = 10) -> DataFrame:
-    """The chance that a visitor on each page gets to `goal` within `steps` moves, leaving aside."""
+    """The chance that a visitor on each page gets to `goal` within `steps` moves."""
     moves = _move_counts(sessions)
-    pages = materialize(moves.groupBy("from_page").agg(*exprs("sum(moves) AS visits")))
+    pages = materialize(moves.groupBy("from_page").agg(F.sum("moves").alias("visits")))
+    is_goal = F.col("from_page") == goal
+    # The chance flows backwards, from where a move leads to where it starts.
     links = (
-        moves.where(f"to_page IS NOT NULL AND from_page <> {string(goal)}")
+        moves.where(F.isnotnull("to_page") & ~is_goal)
         .join(pages, "from_page")
-        .selectExpr("to_page AS source", "from_page AS target", "moves / visits AS weight")
+        .select("to_page", "from_page", F.col("moves") / F.col("visits"))
+        .toDF("source", "target", "weight")
     )
-    is_goal = f"CAST(from_page = {string(goal)} AS DOUBLE)"
-    nodes = pages.selectExpr("from_page AS node", f"{is_goal} AS base", f"{is_goal} AS value")
-    return pages.toDF("page", "visits").join(propagate(nodes, links, steps).toDF("page", "probability"), "page")
+    certainty = is_goal.cast("double")
+    nodes = pages.select("from_page", certainty, certainty).toDF("node", "base", "value")
+    chances = propagate(nodes, links, steps).toDF("page", "probability")
+    # Rounding can lift a sum of shares a hair above 1.
+    at_most_one = F.least("probability", F.lit(1.0))
+    return pages.toDF("page", "visits").join(chances, "page").withColumn("probability", at_most_one)
 
 
-def hot_pages(sessions: DataFrame, min_share: float = 0.005) -> DataFrame:
+def hot_pages(sessions: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
     """The pages with at least `min_share` of all views, in memory that does not grow with the site.
 
     A Misra-Gries pass keeps `2 / min_share` counters, among which every such page must be. A
     second pass counts just those candidates.
     """
-    views = materialize(page_lists(sessions).selectExpr("explode(pages) AS viewed"))
-    candidates = views.freqItems(["viewed"], min_share / 2).selectExpr("explode(viewed_freqItems) AS page")
+    views, total = materialize_measured(
+        page_lists(sessions).select(F.explode("pages").alias("page"))
+    )
+    candidates = views.freqItems(["page"], float(min_share / 2)).first()[0]
     return (
-        views.join(F.broadcast(candidates), F.expr("viewed = page"), "left")
+        views.where(F.col("page").isin(candidates))
         .groupBy("page")
-        .agg(*exprs("count(*) AS approx_views"))
-        .selectExpr("collect_list(struct(page, approx_views)) AS pages", "sum(approx_views) AS total_views")
-        .selectExpr("inline(pages)", "total_views")
-        .where(f"page IS NOT NULL AND approx_views >= {min_share}BD * total_views")
+        .agg(F.count("*").alias("approx_views"), F.lit(total).cast("bigint").alias("total_views"))
+        .where(F.col("approx_views") >= min_share * total)
     )
 
 
 def _moves(sessions: DataFrame) -> DataFrame:
-    pairs = "arrays_zip(array_prepend(pages, CAST(NULL AS STRING)), pages)"
-    return page_lists(sessions).selectExpr("session_id", f"inline({pairs}) AS (from_page, to_page)")
+    """Zipping pads the shorter list with null, which makes the exit."""
+    origins = F.array_prepend("pages", F.lit(None).cast("string"))
+    pairs = F.inline(F.arrays_zip(origins, "pages")).alias("from_page", "to_page")
+    return page_lists(sessions).select("session_id", pairs)
 
 
 def _move_counts(sessions: DataFrame) -> DataFrame:
     """How often each page is followed by each other, or by null where the session ends."""
-    onward = _moves(sessions).where("from_page IS NOT NULL")
-    return materialize(onward.groupBy("from_page", "to_page").agg(*exprs("count(*) AS moves")))
+    onward = _moves(sessions).where(F.isnotnull("from_page"))
+    return materialize(onward.groupBy("from_page", "to_page").agg(F.count("*").alias("moves")))

@@ -4,25 +4,22 @@ A change is usable if it has a date and a finite price. Of several on one date,
 list counts. A product's changes come from one document, so a window over them is bounded.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
 from tidewell.functions.text import is_finite
-from tidewell.functions.times import day
 from tidewell.operators.temporal import join_as_of, spread_over_days
 from tidewell.operators.versions import current, newest
 
-_IS_USABLE = f"change.price_date IS NOT NULL AND {is_finite('change.price')}"
-
 
 def price_points(prices: DataFrame) -> DataFrame:
     """One row per usable change: `product_id`, `currency`, `price_date` and `price`."""
     changes = (
         current(prices, "product_id")
-        .selectExpr("product_id", "currency", "posexplode(price_changes) AS (position, change)")
-        .where(_IS_USABLE)
+        .select("product_id", "currency", F.posexplode("price_changes").alias("position", "change"))
+        .where(_is_usable(F.col("change")))
         .select("product_id", "currency", "change.*", "position")
     )
     return newest(changes, ["product_id", "price_date"], ["position"]).drop("position")
@@ -30,18 +27,18 @@ def price_points(prices: DataFrame) -> DataFrame:
 
 def intervals(prices: DataFrame) -> DataFrame:
     """The stretches of time over which each product had one price, and the step to each."""
-    by_date = "OVER (PARTITION BY product_id ORDER BY price_date)"
+    by_date = Window.partitionBy("product_id").orderBy("price_date")
     return (
         price_points(prices)
-        .selectExpr("*", f"lag(price) {by_date} AS previous")
-        .where("price IS DISTINCT FROM previous")
-        .selectExpr(
+        .withColumn("previous", F.lag("price").over(by_date))
+        .where(~F.equal_null("price", "previous"))
+        .select(
             "product_id",
-            "price_date AS valid_from",
-            f"lead(price_date) {by_date} AS valid_to",
+            F.col("price_date").alias("valid_from"),
+            F.lead("price_date").over(by_date).alias("valid_to"),
             "price",
             "currency",
-            "try_divide(price, previous) AS change_ratio",
+            F.try_divide("price", "previous").alias("change_ratio"),
         )
     )
 
@@ -51,66 +48,77 @@ def audit_current(prices: DataFrame) -> DataFrame:
 
     The source copies the list's last element, which gives `out_of_order` for an unsorted list.
     """
-    numbered = "transform(price_changes, (c, position) -> struct(c.price_date, position, c.price))"
-    latest = f"array_max(filter({numbered}, change -> {_IS_USABLE}))"
-    finding = f"""CASE
-        WHEN {is_finite("current_price")} IS NOT TRUE THEN 'no_price'
-        WHEN latest IS NULL THEN 'no_history'
-        WHEN current_price = latest.price THEN NULL
-        WHEN current_price = listed_last THEN 'out_of_order'
-        ELSE 'mismatch' END"""
-    return (
-        current(prices, "product_id", f"{latest} AS latest", "try_element_at(price_changes, -1).price AS listed_last")
-        .selectExpr(
-            "product_id",
-            f"{finding} AS finding",
-            f"IF({is_finite('current_price')}, current_price, NULL) AS current_price",
-            "latest.price AS latest_price",
-            "latest.price_date AS latest_date",
-        )
-        .where("finding IS NOT NULL")
+
+    def by_date_and_position(change: Column, position: Column) -> Column:
+        sortable = F.struct(change["price_date"], position, change.alias("change"))
+        return F.when(_is_usable(change), sortable)
+
+    price = F.col("current_price")
+    products = current(
+        prices,
+        "product_id",
+        current_price=F.when(is_finite(price), price),
+        latest=F.array_max(F.transform("price_changes", by_date_and_position))["change"],
+        listed_last=F.try_element_at("price_changes", F.lit(-1))["price"],
+    )
+    finding = (
+        F.when(price.isNull(), "no_price")
+        .when(F.isnull("latest"), "no_history")
+        .when(price == F.col("latest.price"), None)
+        .when(price == F.col("listed_last"), "out_of_order")
+        .otherwise("mismatch")
     )
+    return products.select(
+        "product_id",
+        finding.alias("finding"),
+        "current_price",
+        F.col("latest.price").alias("latest_price"),
+        F.col("latest.price_date").alias("latest_date"),
+    ).where(F.isnotnull("finding"))
 
 
 def daily_level(prices: DataFrame, first: date, last: date) -> DataFrame:
     """Per day and currency: the mean price in force at midnight, and how many rose or fell."""
     # Everything before the period matters only as the price that the period begins with.
-    points = (
-        price_points(prices)
-        .selectExpr("*", f"greatest(CAST(price_date AS DATE), {day(first)} - 1) AS set_on")
-        .where(f"set_on <= {day(last)}")
-    )
-    by_day = "OVER (PARTITION BY product_id ORDER BY set_on)"
-    spans = newest(points, ["product_id", "set_on"], ["price_date"]).selectExpr(
+    set_on = F.greatest(F.to_date("price_date"), F.lit(first - timedelta(days=1)))
+    points = price_points(prices).withColumn("set_on", set_on).where(F.col("set_on") <= last)
+    by_day = Window.partitionBy("product_id").orderBy("set_on")
+    spans = newest(points, ["product_id", "set_on"], ["price_date"]).select(
         "currency",
         "price",
-        f"lag(price) {by_day} AS previous",
-        f"greatest(set_on, {day(first)}) AS first_day",
-        f"coalesce(lead(set_on) {by_day} - 1, {day(last)}) AS last_day",
+        F.lag("price").over(by_day).alias("previous"),
+        F.greatest("set_on", F.lit(first)).alias("first_day"),
+        F.coalesce(F.date_sub(F.lead("set_on").over(by_day), 1), F.lit(last)).alias("last_day"),
     )
     days = spread_over_days(
         spans,
         ["currency"],
-        "count(*) AS products",
-        "sum(price) AS total",
-        "count_if(price > previous) AS raised",
-        "count_if(price < previous) AS lowered",
+        products=F.count("*"),
+        total=F.sum("price"),
+        raised=F.count_if(F.col("price") > F.col("previous")),
+        lowered=F.count_if(F.col("price") < F.col("previous")),
     )
-    return days.groupBy(*exprs("day AS price_day", "currency")).agg(
-        *exprs(
-            "sum(products) AS products",
-            "sum(total) / sum(products) AS mean_price",
-            "sum(IF(day = first_day, raised, 0)) AS raised",
-            "sum(IF(day = first_day, lowered, 0)) AS lowered",
-        )
+
+    def on_first_day(column: str) -> Column:
+        return F.when(F.col("day") == F.col("first_day"), F.col(column)).otherwise(0)
+
+    return days.groupBy(F.col("day").alias("price_day"), "currency").agg(
+        F.sum("products").alias("products"),
+        (F.sum("total") / F.sum("products")).alias("mean_price"),
+        F.sum(on_first_day("raised")).alias("raised"),
+        F.sum(on_first_day("lowered")).alias("lowered"),
     )
 
 
 def at_review_time(reviews: DataFrame, prices: DataFrame) -> DataFrame:
     """Each review with the price that its product had when the review was submitted, if any."""
-    asked = current(reviews, "review_id").selectExpr(
-        "review_id", "product_id", "rating", "submitted_at AS price_date"
+    asked = current(reviews, "review_id").select(
+        "review_id", "product_id", "rating", F.col("submitted_at").alias("price_date")
     )
     return join_as_of(asked, price_points(prices), ["product_id"], "price_date").select(
         "review_id", "product_id", "rating", "match.price", "match.price_date", "match.currency"
     )
+
+
+def _is_usable(change: Column) -> Column:
+    return change["price_date"].isNotNull() & is_finite(change["price"])

@@ -1,24 +1,29 @@
 """Products as other collections mention them: in page views, recommendations and reviews."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, string
 from tidewell.functions.text import lowered_elements
-from tidewell.operators.frames import stack
+from tidewell.operators.frames import union_labelled
 from tidewell.operators.temporal import join_as_of
-from tidewell.operators.versions import current, newest, with_lower_ids
+from tidewell.operators.versions import current, newest, versions_of
 
 PRODUCT_PAGE = "/product/"
 
 
 def product_lists(sessions: DataFrame) -> DataFrame:
     """Each session that viewed products, with their distinct lower-case ids as `products`."""
-    named = f"""transform(pages_visited, page -> IF(
-        startswith(lower(page), {string(PRODUCT_PAGE)}), substr(lower(page), {len(PRODUCT_PAGE) + 1}), ''))"""
-    products = f"array_distinct(array_remove({named}, '')) AS products"
+
+    def product_on(page: Column) -> Column:
+        rest = F.substr(page, F.lit(len(PRODUCT_PAGE) + 1))
+        return F.when(page.startswith(PRODUCT_PAGE), rest).otherwise("")
+
+    named = F.transform(F.transform("pages_visited", F.lower), product_on)
     return (
-        current(sessions, "session_id", products)
-        .where("size(products) > 0")
+        current(sessions, "session_id", products=F.array_distinct(F.array_remove(named, "")))
+        .where(F.size("products") > 0)
         .select("session_id", "user_id", "start_time", "products")
     )
 
@@ -27,37 +32,46 @@ def orphans(
     prices: DataFrame, reviews: DataFrame, recommendations: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """The products that are mentioned but have no price document, and how many mention them."""
-    recommended = f"array_distinct({lowered_elements('recommended_products')})"
-    mentions = stack(
-        [
-            current(reviews, "review_id").where("product_id <> ''").selectExpr("product_id", "1 AS review"),
-            current(recommendations, "user_id").selectExpr(f"explode({recommended}) AS product_id", "1 AS list"),
-            product_lists(sessions).selectExpr("explode(products) AS product_id", "1 AS session"),
-        ]
-    )
-    counts = mentions.groupBy("product_id").agg(
-        *exprs("count(review) AS reviews", "count(list) AS recommendation_lists", "count(session) AS sessions")
+    recommended = F.array_distinct(lowered_elements("recommended_products"))
+    mentions = {
+        "reviews": current(reviews, "review_id").select("product_id"),
+        "recommendation_lists": current(recommendations, "user_id").select(
+            F.explode(recommended).alias("product_id")
+        ),
+        "sessions": product_lists(sessions).select(F.explode("products").alias("product_id")),
+    }
+    priced = versions_of(prices, "product_id").select("product_id").distinct()
+    return (
+        union_labelled(mentions, "kind")
+        .where(F.col("product_id") != "")
+        .groupBy("product_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in mentions))
+        .join(priced, "product_id", "left_anti")
     )
-    return counts.join(with_lower_ids(prices).select("product_id").distinct(), "product_id", "left_anti")
 
 
-def recommendation_uptake(recommendations: DataFrame, sessions: DataFrame, hours: int = 168) -> DataFrame:
-    """By position in the list, how many recommended products their user viewed within `hours`.
+def recommendation_uptake(
+    recommendations: DataFrame, sessions: DataFrame, within: timedelta = timedelta(weeks=1)
+) -> DataFrame:
+    """By position in the list, how many recommended products their user viewed `within` a time.
 
     Every list that was ever shown counts, not only the newest. An offer is taken if the user's
     next view of the product comes in time, so offers are never paired with all views.
     """
-    shown = with_lower_ids(recommendations.dropna(subset=["user_id", "last_updated"]))
+    showing = ["user_id", "last_updated"]
     offers = (
-        newest(shown, ["user_id", "last_updated"], ["doc_id"])
-        .selectExpr("user_id", "last_updated", "posexplode(recommended_products) AS (position, product)")
-        .where("product <> ''")
-        .selectExpr("user_id", "lower(product) AS product", "last_updated AS time", "position")
+        newest(versions_of(recommendations, *showing), showing, ["doc_id"])
+        .select(*showing, F.posexplode(F.transform("recommended_products", F.lower)))
+        .toDF("user_id", "time", "position", "product")
+        .where(F.col("product") != "")
+    )
+    views = product_lists(sessions).select(
+        "user_id", F.col("start_time").alias("time"), F.explode("products").alias("product")
     )
-    views = product_lists(sessions).selectExpr("user_id", "start_time AS time", "explode(products) AS product")
+    is_taken = F.col("match.time") < F.col("time") + within
     return (
-        join_as_of(offers, views, ["user_id", "product"], "time", forward=True)
-        .groupBy(*exprs("position + 1 AS list_position"))
-        .agg(*exprs("count(*) AS offers", f"count_if(match.time < time + INTERVAL {hours} HOURS) AS taken"))
-        .selectExpr("*", "taken / offers AS uptake")
+        join_as_of(offers, views.distinct(), ["user_id", "product"], "time", forward=True)
+        .groupBy((F.col("position") + 1).alias("list_position"))
+        .agg(F.count("*").alias("offers"), F.count_if(is_taken).alias("taken"))
+        .withColumn("uptake", F.col("taken") / F.col("offers"))
     )

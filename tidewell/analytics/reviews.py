@@ -1,35 +1,48 @@
 """Product reviews and their moderation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
 from tidewell.functions.text import lowered_elements
 from tidewell.functions.times import seconds_between
-from tidewell.operators.frames import stack
+from tidewell.operators.frames import union_all
 from tidewell.operators.graphs import connected_components
-from tidewell.operators.versions import current, with_lower_ids
+from tidewell.operators.versions import current, versions_of
 from tidewell.sources.schemas import DOCUMENT_VERSION
 from tidewell.storage.scratch import materialize
 
-IS_DECIDED = "moderation_status IN ('approved', 'rejected')"
+STARS = range(1, 6)
+
+
+def has_status(*statuses: str) -> Column:
+    """Whether a review's moderation status is exactly one of these."""
+    return F.col("moderation_status").isin(*statuses)
+
+
+def is_decided() -> Column:
+    """Whether a review has been approved or rejected."""
+    return has_status("approved", "rejected")
+
+
+def valid_rating() -> Column:
+    """A review's rating, or null if it is off the scale."""
+    return F.when(F.col("rating").isin(*STARS), F.col("rating"))
 
 
 def rating_summary(reviews: DataFrame) -> DataFrame:
     """Each product's public rating from approved reviews, beside what moderation holds back."""
     statuses = ("approved", "pending", "rejected")
-    public = "IF(moderation_status = 'approved', rating, NULL)"
+    public = F.when(has_status("approved"), F.col("rating"))
     return (
         current(reviews, "review_id")
-        .where("product_id IS NOT NULL AND rating BETWEEN 1 AND 5")
+        .where(F.isnotnull("product_id") & valid_rating().isNotNull())
         .groupBy("product_id")
         .agg(
-            *exprs(
-                "count(*) AS reviews",
-                *(f"count_if(moderation_status = '{status}') AS {status}" for status in statuses),
-                f"avg({public}) AS avg_rating",
-                "avg(rating) AS avg_rating_all",
-                f"array({listed(f'count_if({public} = {stars})' for stars in range(1, 6))}) AS stars",
-            )
+            F.count("*").alias("reviews"),
+            *(F.count_if(has_status(status)).alias(status) for status in statuses),
+            F.avg(public).alias("avg_rating"),
+            F.avg("rating").alias("avg_rating_all"),
+            F.array(*(F.count_if(public == stars) for stars in STARS)).alias("stars"),
         )
     )
 
@@ -39,28 +52,26 @@ def flag_outcomes(reviews: DataFrame) -> DataFrame:
 
     A review waits from its submission to its earliest decided version.
     """
-    flags = f"array_distinct({lowered_elements('flags')}) AS flags"
-    wait = seconds_between("submitted_at", "decided_at")
-    return (
-        with_lower_ids(reviews.where("review_id IS NOT NULL"))
+    flags = F.array_distinct(lowered_elements("flags"))
+    state = F.struct(flags.alias("flags"), "moderation_status", "submitted_at")
+    latest = (
+        versions_of(reviews, "review_id")
         .groupBy("review_id")
         .agg(
-            *exprs(
-                f"""max_by(struct({flags}, moderation_status, submitted_at),
-                    struct({listed(DOCUMENT_VERSION)})) AS review""",
-                f"min(last_modified) FILTER (WHERE {IS_DECIDED}) AS decided_at",
-            )
+            F.max_by(state, F.struct(*DOCUMENT_VERSION)).alias("state"),
+            F.min(F.when(is_decided(), F.col("last_modified"))).alias("decided_at"),
         )
-        .selectExpr("review.*", "decided_at", "explode_outer(review.flags) AS flag")
-        .selectExpr("flag", "moderation_status", f"IF({IS_DECIDED}, {wait}, NULL) AS wait")
+    )
+    decided = F.count_if(is_decided())
+    wait = F.when(is_decided(), seconds_between("submitted_at", "decided_at"))
+    return (
+        latest.select("state.*", "decided_at", F.explode_outer("state.flags").alias("flag"))
         .groupBy("flag")
         .agg(
-            *exprs(
-                "count(*) AS reviews",
-                f"count_if({IS_DECIDED}) AS decided",
-                f"try_divide(count_if(moderation_status = 'rejected'), count_if({IS_DECIDED})) AS rejection_rate",
-                "try_divide(CAST(sum(wait) AS DOUBLE), 3600 * count(wait)) AS avg_wait_hours",
-            )
+            F.count("*").alias("reviews"),
+            decided.alias("decided"),
+            F.try_divide(F.count_if(has_status("rejected")), decided).alias("rejection_rate"),
+            F.try_divide(F.sum(wait).cast("double"), 3600 * F.count(wait)).alias("avg_wait_hours"),
         )
     )
 
@@ -71,18 +82,25 @@ def rings(reviews: DataFrame, min_length: int = 30) -> DataFrame:
     Each poster is linked to the text's first poster only, so a text pasted a million times makes
     a million links. Texts travel as SHA-256 digests. A ring is named by its smallest user id.
     """
-    digest = f"IF(length(review_text) >= {min_length}, unhex(sha2(review_text, 256)), NULL) AS text"
-    posts = materialize(current(reviews, "review_id", digest).select("text", "user_id").dropna().distinct())
-    shared = materialize(
+    digest = F.when(F.length("review_text") >= min_length, F.unhex(F.sha2("review_text", 256)))
+    posts = materialize(
+        current(reviews, "review_id", text=digest).select("text", "user_id").dropna().distinct()
+    )
+    shared_texts = materialize(
         posts.groupBy("text")
-        .agg(*exprs("min(user_id) AS node", "count(*) AS posters"))
-        .where("posters > 1")
+        .agg(F.min("user_id").alias("node"), F.count("*").alias("posters"))
+        .where(F.col("posters") > 1)
     )
-    members = connected_components(posts.join(shared, "text").selectExpr("node AS a", "user_id AS b"))
-    texts = shared.join(members, "node").select("component", "text")
+    links = posts.join(shared_texts, "text").select("node", "user_id")
+    members = connected_components(links.toDF("a", "b"))
+    texts = shared_texts.join(members, "node").select("component", "text")
     sizes = materialize(
-        stack([members, texts])
+        union_all([members, texts])
         .groupBy("component")
-        .agg(*exprs("min(node) AS ring_id", "count(node) AS ring_users", "count(text) AS ring_texts"))
+        .agg(
+            F.min("node").alias("ring_id"),
+            F.count("node").alias("ring_users"),
+            F.count("text").alias("ring_texts"),
+        )
     )
-    return members.join(sizes, "component").selectExpr("node AS user_id", "ring_id", "ring_users", "ring_texts")
+    return members.join(sizes, "component").drop("component").withColumnRenamed("node", "user_id")

@@ -1,76 +1,77 @@
 """What users search for, and what comes of it."""
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions import json_values as js
-from tidewell.functions.expressions import evaluated_once, exprs
+from tidewell.functions.columns import all_present, is_true
+from tidewell.functions.json_values import as_number
 from tidewell.functions.text import is_finite, search_phrase
-from tidewell.functions.times import EPOCH, seconds_between, week_of
-from tidewell.operators.frames import stack
-from tidewell.operators.ordered import first_after, last_before, scan_in_order, sum_before
+from tidewell.functions.times import EPOCH, micros_since, seconds_between, week_of
+from tidewell.operators.frames import union_all
+from tidewell.operators.ordered import first_after, last_before, sum_before, with_running
+from tidewell.operators.parsing import with_members
 from tidewell.operators.temporal import best_covering_interval
 from tidewell.operators.versions import current, top_rows
 from tidewell.storage.scratch import materialize
 
-_PHRASE = f"{search_phrase('query_text')} AS phrase"
-
 
 def attribute_to_sessions(searches: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each search with the session of its user in which it was made, and whether that one bought.
 
     Of overlapping sessions, the one that started last is taken, then the smallest id.
     """
-    asked = materialize(current(searches, "query_id").selectExpr("query_id", "user_id", "searched_at AS time"))
-    purchased = "exists(actions, action -> lower(action) = 'purchase') IS TRUE AS purchased"
-    visits = current(sessions, "session_id", purchased).selectExpr(
+    asked = current(searches, "query_id").withColumnRenamed("searched_at", "time")
+    purchased = is_true(F.exists("actions", lambda action: F.lower(action) == "purchase"))
+    latest_first = (-micros_since(EPOCH, "start_time")).alias("preference")
+    visits = current(sessions, "session_id", purchased=purchased).select(
         "user_id",
-        "start_time AS start",
-        "end_time AS end",
-        f"struct({EPOCH} - start_time AS earliness, session_id, purchased) AS choice",
+        F.col("start_time").alias("start"),
+        F.col("end_time").alias("end"),
+        F.struct(latest_first, "session_id", "start_time", "purchased").alias("choice"),
     )
-    elapsed = seconds_between(f"({EPOCH} - choice.earliness)", "time")
-    matches = best_covering_interval(asked, visits, "user_id", "query_id").selectExpr(
+    return best_covering_interval(asked, visits, "user_id", "query_id").select(
         "query_id",
         "choice.session_id",
-        f"CAST({elapsed} AS DOUBLE) AS seconds_into_session",
+        seconds_between("choice.start_time", "time").cast("double").alias("seconds_into_session"),
         "choice.purchased",
     )
-    return asked.select("query_id").join(matches, "query_id", "left")
 
 
 def top_phrases(searches: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent phrases per week and filter category, and how often they found nothing."""
-    category = js.as_string(js.member("parsed", "category"))
     counts = (
-        _with_filters(current(searches, "query_id", _PHRASE).where("searched_at IS NOT NULL AND phrase <> ''"))
-        .groupBy(*exprs(f"{week_of('searched_at')} AS week_start", f"{category} AS category", "phrase"))
+        _with_phrases(with_members(searches, "filters", ["category"]))
+        .groupBy(week_of("searched_at").alias("week_start"), "category", "phrase")
         .agg(
-            *exprs(
-                "count(*) AS searches",
-                "count(DISTINCT user_id) AS users",
-                "count_if(results_count = 0) / count(*) AS empty_share",
-            )
+            F.count("*").alias("searches"),
+            F.count_distinct("user_id").alias("users"),
+            (F.count_if(F.col("results_count") == 0) / F.count("*")).alias("empty_share"),
         )
     )
-    return top_rows(counts, ["week_start", "category"], ["searches DESC", "phrase"], limit).select(
-        "week_start", "category", "rank_no", "phrase", "searches", "users", "empty_share"
-    )
+    groups = ["week_start", "category"]
+    ranked = top_rows(counts, groups, [F.desc("searches"), "phrase"], limit)
+    return ranked.select(*groups, "rank_no", "phrase", "searches", "users", "empty_share")
 
 
-def reformulations(searches: DataFrame, seconds: int = 300) -> DataFrame:
+def reformulations(searches: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """The phrases that found something right after another found nothing: candidate synonyms."""
+    search = F.struct("phrase", "searched_at", "results_count")
     typed = (
-        current(searches, "query_id", _PHRASE)
-        .where("user_id IS NOT NULL AND searched_at IS NOT NULL AND phrase <> ''")
-        .select("user_id", "searched_at", "query_id", "phrase", "results_count")
+        _with_phrases(searches)
+        .where(F.isnotnull("user_id"))
+        .select("user_id", "searched_at", "query_id", search.alias("next"))
     )
-    failed = last_before("struct(phrase, searched_at, results_count)")
+    pairs = with_running(typed, ["user_id"], ["searched_at", "query_id"], last=last_before("next"))
+    first, second = F.col("last"), F.col("next")
     return (
-        scan_in_order(typed, ["user_id"], ["searched_at", "query_id"], failed=failed)
-        .where("failed.results_count = 0 AND results_count > 0 AND failed.phrase <> phrase")
-        .where(f"searched_at <= failed.searched_at + INTERVAL {seconds} SECONDS")
-        .groupBy(*exprs("failed.phrase AS failed_phrase", "phrase AS next_phrase"))
-        .agg(*exprs("count(*) AS reformulations", "count(DISTINCT user_id) AS users"))
+        pairs.where((first["results_count"] == 0) & (second["results_count"] > 0))
+        .where(first["phrase"] != second["phrase"])
+        .where(second["searched_at"] - first["searched_at"] <= within)
+        .groupBy(first["phrase"].alias("failed_phrase"), second["phrase"].alias("next_phrase"))
+        .agg(F.count("*").alias("reformulations"), F.count_distinct("user_id").alias("users"))
     )
 
 
@@ -80,45 +81,54 @@ def price_coverage(searches: DataFrame, prices: DataFrame) -> DataFrame:
     Prices and bounds are put on one axis with a running count of products. A search then needs
     two lookups, however many products there are. A missing bound is open.
     """
-    bounds = [f"{js.as_number(js.member('parsed', name))} AS {name}" for name in ("price_min", "price_max")]
+    bounds = ["price_min", "price_max"]
     filtered = materialize(
-        _with_filters(current(searches, "query_id"))
-        .selectExpr("query_id", *bounds)
-        .where("price_min IS NOT NULL OR price_max IS NOT NULL")
-    ).selectExpr(
-        "*",
-        "coalesce(price_min, double('-Infinity')) AS low",
-        "coalesce(price_max, double('Infinity')) AS high",
-    )
-    priced = current(prices, "product_id").where(is_finite("current_price"))
-    marks = stack(
-        [
-            priced.selectExpr("current_price AS price", "1 AS products"),
-            filtered.selectExpr("explode(array(low, high)) AS price", "0 AS products"),
-        ]
-    )
-    offered = "IF(products > 0, price, NULL)"
-    axis = materialize(
-        scan_in_order(
-            marks.groupBy("price").agg(*exprs("sum(products) AS products")),
-            [],
-            ["price"],
-            cheaper=sum_before("products"),
-            next_price=first_after(offered),
-        )
+        current(with_members(searches, "filters", bounds, as_number), "query_id")
+        .dropna(how="all", subset=bounds)
+        .select("query_id", *bounds)
+        .withColumn("low", F.coalesce("price_min", F.lit(-math.inf)))
+        .withColumn("high", F.coalesce("price_max", F.lit(math.inf)))
     )
+    axis = _price_axis(prices, filtered.select(F.explode(F.array("low", "high")).alias("price")))
+    at_low = axis.select(F.col("price").alias("low"), "below", "lowest_from_here")
+    at_high = axis.select(F.col("price").alias("high"), "up_to_here")
+    products = F.col("up_to_here") - F.col("below")
     return (
-        filtered.join(axis.selectExpr("price AS low", "cheaper", f"coalesce({offered}, next_price) AS first"), "low")
-        .join(axis.selectExpr("price AS high", "cheaper + products AS affordable"), "high")
-        .selectExpr(
+        filtered.join(at_low, "low")
+        .join(at_high, "high")
+        .select(
             "query_id",
-            "price_min",
-            "price_max",
-            "greatest(affordable - cheaper, 0) AS products",
-            "IF(affordable > cheaper, first, NULL) AS lowest_price",
+            *bounds,
+            F.greatest(products, F.lit(0)).alias("products"),
+            F.when(products > 0, F.col("lowest_from_here")).alias("lowest_price"),
         )
     )
 
 
-def _with_filters(searches: DataFrame) -> DataFrame:
-    return searches.selectExpr("*", f"{evaluated_once(js.parse_json('filters'))} AS parsed")
+def _with_phrases(searches: DataFrame) -> DataFrame:
+    """The searches that have a time and a `phrase`."""
+    phrased = current(searches, "query_id", phrase=search_phrase("query_text"))
+    return phrased.where(all_present("searched_at") & (F.col("phrase") != ""))
+
+
+def _price_axis(prices: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each `price` of a product or probe: the products below and up to it, and the next one."""
+    offers = (
+        current(prices, "product_id")
+        .where(is_finite("current_price"))
+        .select(F.col("current_price").alias("price"), F.col("current_price").alias("offer"))
+    )
+    points = (
+        union_all([offers, probes])
+        .groupBy("price")
+        .agg(F.count("offer").alias("here"), F.min("offer").alias("offer"))
+    )
+    axis = with_running(points, [], ["price"], below=sum_before("here"), next=first_after("offer"))
+    return materialize(
+        axis.select(
+            "price",
+            "below",
+            (F.col("below") + F.col("here")).alias("up_to_here"),
+            F.coalesce("offer", "next").alias("lowest_from_here"),
+        )
+    )

@@ -1,48 +1,54 @@
 """The work of the support team."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
-from tidewell.functions.times import day, seconds_between, timestamp
-from tidewell.operators.frames import join_null_safe, stack
-from tidewell.operators.ordered import last_before, scan_in_order, sum_before
+from tidewell.functions.columns import all_present
+from tidewell.functions.times import month_of, seconds_between, timestamp
+from tidewell.operators.frames import join_null_safe, union_all
+from tidewell.operators.ordered import last_before, sum_before, with_running
 from tidewell.operators.temporal import spread_over_days
-from tidewell.operators.versions import current, newest, with_lower_ids
+from tidewell.operators.versions import current, newest, versions_of
 from tidewell.sources.schemas import DOCUMENT_VERSION
 from tidewell.storage.scratch import materialize
 
 
+def is_unresolved() -> Column:
+    """Whether a ticket is open or pending."""
+    return F.col("status").isin("open", "pending")
+
+
 def daily_backlog(tickets: DataFrame, first: date, last: date) -> DataFrame:
     """Per day and issue type, the tickets that were open or pending at midnight, and their age.
 
     It is rebuilt from all versions: each day's last one holds until the ticket's next change.
     """
     versions = (
-        with_lower_ids(tickets.dropna(subset=["ticket_id", "last_modified"]))
-        .selectExpr("*", f"greatest(CAST(last_modified AS DATE), {day(first)}) AS first_day")
-        .where(f"first_day <= {day(last)}")
+        versions_of(tickets, "ticket_id", "last_modified")
+        .withColumn("first_day", F.greatest(F.to_date("last_modified"), F.lit(first)))
+        .where(F.col("first_day") <= last)
     )
-    origin = timestamp(first.isoformat())
-    next_change = "lead(first_day) OVER (PARTITION BY ticket_id ORDER BY first_day)"
+    next_change = F.lead("first_day").over(Window.partitionBy("ticket_id").orderBy("first_day"))
     spans = (
         newest(versions, ["ticket_id", "first_day"], DOCUMENT_VERSION)
-        .selectExpr(
-            "*",
-            f"coalesce({next_change} - 1, {day(last)}) AS last_day",
-            f"{seconds_between(origin, 'created_at')} AS created",
-        )
-        .where("status IN ('open', 'pending')")
+        .withColumn("last_day", F.coalesce(F.date_sub(next_change, 1), F.lit(last)))
+        .where(is_unresolved())
     )
     days = spread_over_days(
-        spans, ["issue_type"], "count(*) AS tickets", "count(created) AS dated", "sum(created) AS created"
+        spans,
+        ["issue_type"],
+        tickets=F.count("*"),
+        dated=F.count("created_at"),
+        created=F.sum(seconds_between(timestamp(first), "created_at")),
     )
-    midnight = f"86400BD * (datediff(day, {day(first)}) + 1)"
-    age = f"CAST(sum({midnight} * dated - created) AS DOUBLE)"
-    return days.groupBy(*exprs("day AS backlog_date", "issue_type")).agg(
-        *exprs("sum(tickets) AS tickets", f"try_divide({age}, 3600 * sum(dated)) AS avg_age_hours")
+    midnight = seconds_between(timestamp(first), F.date_add("day", 1).cast("timestamp_ntz"))
+    total_age = F.sum(midnight * F.col("dated") - F.col("created")).cast("double")
+    return days.groupBy(F.col("day").alias("backlog_date"), "issue_type").agg(
+        F.sum("tickets").alias("tickets"),
+        F.try_divide(total_age, 3600 * F.sum("dated")).alias("avg_age_hours"),
     )
 
 
@@ -53,81 +59,79 @@ def resolution_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 90
     and each percentile is a weighted sum of the two values next to its position.
     """
     keys = ["created_month", "issue_type"]
+    seconds = seconds_between("created_at", "updated_at").cast("double")
     durations = materialize(
-        current(tickets, "ticket_id")
-        .where("status = 'closed' AND updated_at >= created_at")
-        .groupBy(
-            *exprs(
-                "trunc(CAST(created_at AS DATE), 'MONTH') AS created_month",
-                "issue_type",
-                f"CAST({seconds_between('created_at', 'updated_at')} AS DOUBLE) AS seconds",
-            )
-        )
-        .agg(*exprs("count(*) AS equal"))
+        current(tickets, "ticket_id", created_month=month_of("created_at"), seconds=seconds)
+        .where((F.col("status") == "closed") & (F.col("seconds") >= 0))
+        .groupBy(*keys, "seconds")
+        .count()
     )
-    ranked = scan_in_order(durations, keys, ["seconds"], shorter=sum_before("equal"))
-    sizes = durations.groupBy(*keys).agg(*exprs("sum(equal) AS tickets"))
-
-    def percentile(percent: int) -> str:
-        hundredths = f"{percent} * (tickets - 1)"
-        low, high = (
-            f"max(IF(shorter <= ({hundredths} + {margin}) DIV 100, seconds, NULL))" for margin in (0, 99)
-        )
-        return f"{low} + ({high} - {low}) * ({hundredths} % 100) / 100 AS p{percent}_seconds"
-
+    ranked = with_running(durations, keys, ["seconds"], shorter=sum_before("count"))
+    sizes = durations.groupBy(keys).agg(F.sum("count").alias("tickets"))
+    percentiles = (_percentile(percent).alias(f"p{percent}_seconds") for percent in percents)
     return (
         join_null_safe(ranked, sizes, keys, "inner")
         .groupBy(*keys, "tickets")
-        .agg(*exprs(*map(percentile, percents), "max(seconds) AS max_seconds"))
+        .agg(*percentiles, F.max("seconds").alias("max_seconds"))
     )
 
 
-def preceding_sessions(tickets: DataFrame, sessions: DataFrame, hours: int = 24) -> DataFrame:
-    """For each ticket, its user's sessions in the `hours` before it, and the last page seen.
+def preceding_sessions(
+    tickets: DataFrame, sessions: DataFrame, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """For each ticket, its user's sessions `within` the time before it, and the last page seen.
 
     Each user's sessions are added up along time. A ticket reads these totals at both ends of its
     window and takes the difference, so tickets and sessions are never paired.
     """
-    starts = (
-        current(
-            sessions,
-            "session_id",
-            "array_size(pages_visited) AS pages",
-            "try_element_at(pages_visited, -1) AS last_page",
-        )
-        .dropna(subset=["user_id", "start_time"])
-        .groupBy(*exprs("user_id", "start_time AS time"))
-        .agg(*exprs("0 AS side", "count(*) AS started", "sum(pages) AS pages", "min(struct(session_id, last_page)) AS session"))
-    )
     # At the same instant, the opening end (-1) sorts before sessions (0) and the closing one after.
-    ends = current(tickets, "ticket_id").selectExpr(
-        "ticket_id",
-        "user_id",
-        f"stack(2, created_at - INTERVAL {hours} HOURS, -1, created_at, 1) AS (time, side)",
-    )
-    totals = scan_in_order(
-        stack([starts, ends]),
+    times = {-1: F.col("created_at") - within, 1: F.col("created_at")}
+    ends = [F.struct(at.alias("time"), F.lit(side).alias("side")) for side, at in times.items()]
+    windows = current(tickets, "ticket_id").select("ticket_id", "user_id", F.inline(F.array(ends)))
+    totals = with_running(
+        union_all([windows, _session_starts(sessions).withColumn("side", F.lit(0))]),
         ["user_id"],
         ["time", "side", "ticket_id"],
         sessions_so_far=sum_before("started"),
         pages_so_far=sum_before("pages"),
         latest=last_before("session"),
     )
+    side = F.col("side")
+    session_count = F.sum(side * F.col("sessions_so_far"))
+    latest_at_close = F.max(F.when(side == 1, F.col("latest")))
     return (
-        totals.where("side <> 0")
+        totals.where(side != 0)
         .groupBy("ticket_id")
         .agg(
-            *exprs(
-                "sum(side * sessions_so_far) AS sessions",
-                "sum(side * pages_so_far) AS pages",
-                "max(IF(side = 1, latest, NULL)) AS latest",
-            )
+            session_count.alias("sessions"),
+            F.sum(side * F.col("pages_so_far")).alias("pages"),
+            F.when(session_count > 0, latest_at_close).alias("latest"),
         )
-        .selectExpr(
-            "ticket_id",
-            "sessions",
-            "pages",
-            "IF(sessions > 0, latest.session_id, NULL) AS last_session_id",
-            "IF(sessions > 0, latest.last_page, NULL) AS last_page",
+        .select("ticket_id", "sessions", "pages", "latest.*")
+    )
+
+
+def _percentile(percent: int) -> Column:
+    """The aggregate over a group's distinct `seconds`, given how many tickets were `shorter`."""
+    position = percent * (F.col("tickets") - 1) / 100
+    low, high = (
+        F.max(F.when(F.col("shorter") <= neighbour, F.col("seconds")))
+        for neighbour in (F.floor(position), F.ceil(position))
+    )
+    return low + (high - low) * (position % 1)
+
+
+def _session_starts(sessions: DataFrame) -> DataFrame:
+    """Per user and instant: the sessions that started, their pages, and the first of them by id."""
+    session = F.struct(F.col("session_id").alias("last_session_id"), "last_page")
+    last_page = F.try_element_at("pages_visited", F.lit(-1))
+    return (
+        current(sessions, "session_id", pages=F.array_size("pages_visited"), last_page=last_page)
+        .where(all_present("user_id", "start_time"))
+        .groupBy("user_id", F.col("start_time").alias("time"))
+        .agg(
+            F.count("*").alias("started"),
+            F.sum("pages").alias("pages"),
+            F.min(session).alias("session"),
         )
     )

@@ -1,12 +1,15 @@
 """Who uses the shop, how regularly, and how many at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
-from tidewell.functions.times import hour_of, week_of
-from tidewell.operators.frames import stack
-from tidewell.operators.ordered import scan_in_order, sum_before
-from tidewell.operators.versions import current
+from tidewell.analytics.reviews import valid_rating
+from tidewell.analytics.tickets import is_unresolved
+from tidewell.functions.columns import all_present
+from tidewell.functions.times import hour_of, month_of, week_of
+from tidewell.operators.frames import union_labelled
+from tidewell.operators.ordered import sum_before, with_running
+from tidewell.operators.versions import current, versions_of
 
 ROLLING_DAYS = (1, 7, 28)
 
@@ -22,31 +25,31 @@ def overview(
     recommendations: DataFrame,
 ) -> DataFrame:
     """One row per user across five collections. They are stacked and summed, not joined."""
-    facts = stack(
-        [
-            current(sessions, "session_id").selectExpr("user_id", "1 AS session", "start_time"),
-            current(tickets, "ticket_id").selectExpr("user_id", "1 AS ticket", "status"),
-            current(reviews, "review_id").selectExpr("user_id", "1 AS review", "rating"),
-            current(searches, "query_id").selectExpr("user_id", "1 AS search"),
-            current(recommendations, "user_id", "array_size(recommended_products) AS listed").select(
-                "user_id", "listed"
-            ),
-        ]
-    )
+    lists = current(recommendations, "user_id", listed=F.array_size("recommended_products"))
+    facts = {
+        "sessions": current(sessions, "session_id").select("user_id", "start_time"),
+        "tickets": current(tickets, "ticket_id").select("user_id", "status"),
+        "reviews": current(reviews, "review_id").select("user_id", "rating"),
+        "searches": current(searches, "query_id").select("user_id"),
+        "lists": lists.select("user_id", "listed"),
+    }
+
+    def count_of(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind).alias(kind)
+
     return (
-        facts.where("user_id IS NOT NULL")
+        union_labelled(facts, "kind")
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
-            *exprs(
-                "count(session) AS sessions",
-                "max(start_time) AS last_session_at",
-                "count(ticket) AS tickets",
-                "count_if(status IN ('open', 'pending')) AS unresolved_tickets",
-                "count(review) AS reviews",
-                "avg(IF(rating BETWEEN 1 AND 5, rating, NULL)) AS avg_rating",
-                "count(search) AS searches",
-                "coalesce(max(listed), 0) AS recommended",
-            )
+            count_of("sessions"),
+            F.max("start_time").alias("last_session_at"),
+            count_of("tickets"),
+            F.count_if(is_unresolved()).alias("unresolved_tickets"),
+            count_of("reviews"),
+            F.avg(valid_rating()).alias("avg_rating"),
+            count_of("searches"),
+            F.zeroifnull(F.max("listed")).alias("recommended"),
         )
     )
 
@@ -57,43 +60,45 @@ def rolling_active(sessions: DataFrame) -> DataFrame:
     An active day stands for its user until the user's next one. That counts everyone once per
     date, so the windows are plain sums and need no distinct count.
     """
-    longest = max(ROLLING_DAYS)
-    next_day = "lead(day) OVER (PARTITION BY user_id ORDER BY day)"
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     stretches = (
         _visits(sessions)
-        .groupBy(*exprs("user_id", "CAST(start_time AS DATE) AS day"))
-        .agg(*exprs("count(*) AS sessions"))
-        .selectExpr("day", "sessions", f"least(datediff({next_day}, day), {longest}) AS length")
+        .groupBy("user_id", F.to_date("start_time").alias("day"))
+        .agg(F.count("*").alias("sessions"))
+        .withColumn("length", F.least(F.datediff(next_day, "day"), F.lit(max(ROLLING_DAYS))))
         .groupBy("day", "length")
-        .agg(*exprs("sum(sessions) AS sessions", "count(*) AS users"))
+        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("users"))
     )
+
+    def within(days: int, column: str) -> Column:
+        return F.sum(F.when(F.col("age") < days, F.col(column)))
+
     return (
-        stretches.selectExpr("*", "explode(sequence(0, length - 1)) AS age")
-        .groupBy(*exprs("date_add(day, age) AS activity_date"))
+        stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .groupBy(F.date_add("day", "age").alias("activity_date"))
         .agg(
-            *exprs(
-                "sum(IF(age = 0, sessions, 0)) AS sessions",
-                *(f"sum(IF(age < {days}, users, 0)) AS users_{days}d" for days in ROLLING_DAYS),
-            )
+            within(1, "sessions").alias("sessions"),
+            *(within(days, "users").alias(f"users_{days}d") for days in ROLLING_DAYS),
         )
-        .where("sessions > 0")
+        .where(F.isnotnull("sessions"))
     )
 
 
 def weekly_retention(sessions: DataFrame) -> DataFrame:
     """For the users who first came in each week, the share that came back in each later week."""
-    active = (
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
+    # Every member is active in the cohort's first week, so that week's count is the greatest.
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return (
         _visits(sessions)
-        .selectExpr("user_id", f"{week_of('start_time')} AS week")
+        .select("user_id", week_of("start_time").alias("week"))
         .distinct()
-        .selectExpr("week", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
-        .groupBy(*exprs("cohort_week", "CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_no"))
-        .agg(*exprs("count(*) AS active_users"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", week_no.alias("week_no"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", cohort_users)
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
-    # Every member is active in the cohort's first week, so that week's count is the greatest.
-    return active.selectExpr(
-        "*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_users"
-    ).selectExpr("*", "active_users / cohort_users AS retention")
 
 
 def peak_concurrency(sessions: DataFrame) -> DataFrame:
@@ -102,56 +107,51 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     A session is open from its start up to, but not including, its end.
     """
     # The step of 0 looks at the start of the hour, when earlier sessions may make the peak.
-    steps = f"stack(3, start_time, 1, end_time, -1, {hour_of('start_time')}, 0) AS (time, step)"
+    times = {1: F.col("start_time"), -1: F.col("end_time"), 0: hour_of("start_time")}
+    steps = [F.struct(at.alias("time"), F.lit(step).alias("step")) for step, at in times.items()]
     instants = (
         current(sessions, "session_id")
-        .where("end_time > start_time")
-        .selectExpr(steps)
+        .where(F.col("end_time") > F.col("start_time"))
+        .select(F.inline(F.array(steps)))
         .groupBy("time")
-        .agg(*exprs("sum(step) AS step", "count_if(step = 1) AS started"))
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("started"))
     )
+    open_sessions = F.col("open_before") + F.col("change")
     return (
-        scan_in_order(instants, [], ["time"], open_before=sum_before("step"))
-        .groupBy(*exprs(f"{hour_of('time')} AS hour_start"))
+        with_running(instants, [], ["time"], open_before=sum_before("change"))
+        .groupBy(hour_of("time").alias("hour_start"))
         .agg(
-            *exprs(
-                "sum(started) AS sessions_started",
-                "min(struct(-(open_before + step) AS negated, time)) AS peak",
-            )
+            F.sum("started").alias("sessions_started"),
+            F.max(open_sessions).alias("peak_open"),
+            F.min_by("time", F.struct(-open_sessions, "time")).alias("peak_at"),
         )
-        .where("sessions_started > 0")
-        .selectExpr("hour_start", "sessions_started", "-peak.negated AS peak_open", "peak.time AS peak_at")
+        .where(F.col("sessions_started") > 0)
     )
 
 
 def daily_sketches(sessions: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog sketch of each day's users, over all versions of all sessions."""
+    # The ids are hashed first because a sketch would ignore an empty one.
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
     return (
-        sessions.dropna(subset=["user_id", "start_time"])
-        .groupBy(*exprs("CAST(start_time AS DATE) AS day"))
-        .agg(
-            *exprs(
-                f"hll_sketch_agg(xxhash64(lower(user_id)), {SKETCH_BITS}) AS users",
-                "count(*) AS documents",
-            )
-        )
+        versions_of(sessions, "user_id", "start_time")
+        .groupBy(F.to_date("start_time").alias("day"))
+        .agg(sketch.alias("users"), F.count("*").alias("documents"))
     )
 
 
 def estimate_active(sketches: DataFrame) -> DataFrame:
     """Distinct users per day, per month and overall, from the daily sketches alone."""
-    periods = "stack(3, 'day', day, 'month', trunc(day, 'MONTH'), 'all', NULL) AS (grain, period_start)"
     return (
-        sketches.selectExpr("users", "documents", periods)
+        sketches.withColumns({"month": month_of("day"), "all": F.lit(None).cast("date")})
+        .unpivot(["users", "documents"], ["day", "month", "all"], "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
-            *exprs(
-                "hll_sketch_estimate(hll_union_agg(users)) AS approx_users",
-                "sum(documents) AS documents",
-            )
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            F.sum("documents").alias("documents"),
         )
     )
 
 
 def _visits(sessions: DataFrame) -> DataFrame:
-    return current(sessions, "session_id").dropna(subset=["user_id", "start_time"])
+    return current(sessions, "session_id").where(all_present("user_id", "start_time"))

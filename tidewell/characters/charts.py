@@ -1,8 +1,7 @@
 """The counts behind the catalogue's dashboard. Values are taken whole, and null is one of them."""
 
 from pyspark.sql import DataFrame
-
-from tidewell.functions.expressions import exprs
+from pyspark.sql import functions as F
 
 DIMENSIONS = ["universe", "gender", "marital", "teams"]
 
@@ -13,7 +12,7 @@ def dashboard(characters: DataFrame) -> DataFrame:
         _once_each(characters)
         .unpivot([], DIMENSIONS, "chart", "category")
         .groupBy("chart", "category")
-        .agg(*exprs("count(*) AS character_count"))
+        .agg(F.count("*").alias("character_count"))
     )
 
 
@@ -23,12 +22,13 @@ def cross_filter(characters: DataFrame) -> DataFrame:
     `rolled_up` has a bit for each dimension left out: 8 universe, 4 gender, 2 marital, 1 teams.
     The cube is built from the finest counts, not from sixteen copies of every character.
     """
+    rolled_up = F.grouping_id().cast("int")
     return (
         _once_each(characters)
-        .groupBy(*DIMENSIONS)
+        .groupBy(DIMENSIONS)
         .count()
-        .cube(*DIMENSIONS)
-        .agg(*exprs("CAST(grouping_id() AS INT) AS rolled_up", "sum(count) AS character_count"))
+        .cube(DIMENSIONS)
+        .agg(rolled_up.alias("rolled_up"), F.sum("count").alias("character_count"))
         .select("rolled_up", *DIMENSIONS, "character_count")
     )
 

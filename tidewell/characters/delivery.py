@@ -1,79 +1,56 @@
 """Deliveries: CSV files with a header line, checked and merged into the character table.
 
-A delivery is handled as lines with the columns `line_id` (rising in delivery order), `file_name`,
-`line_no` and `line_text`, so that a bad line can be named and never swallows the next.
+A delivery is handled as numbered lines, as `sources.text_files.read_lines` gives them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.characters.fields import typed_columns
+from tidewell.functions.columns import all_present, evaluated_once
 from tidewell.functions.csv_records import has_fields, is_well_quoted, split_record
-from tidewell.functions.expressions import evaluated_once, exprs, listed, string
 from tidewell.functions.text import DECIMAL, matches, parse_decimal, parse_integer
-from tidewell.operators.ordered import scan_in_order, sum_before
-from tidewell.plans.table import Rule, TablePlan
-from tidewell.replication.load import StagedLoad, stage
-from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, DOUBLE, LONG, TEXT
+from tidewell.plans.rules import Rule, converts, not_null
+from tidewell.plans.table import TablePlan
+from tidewell.replication.load import StagedLoad, stage, stage_rows
+from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
 from tidewell.storage.store import ROWS, Store
 
-_PARSERS = {LONG: parse_integer, DOUBLE: parse_decimal, TEXT: str}
-
-# Each column of the table from a struct `record` of text fields; null where a number is none.
-TYPED_COLUMNS = {
-    column: _PARSERS[kind](f"record.{field}")
-    for (column, kind), field in zip(CHARACTER.items(), CHARACTER_FIELDS, strict=True)
-}
-
-
-def _numeric(column: str, field: str) -> Rule:
-    return Rule(column, "number", f"record.{field} IS NOT NULL AND {TYPED_COLUMNS[column]} IS NULL")
-
-
 CHARACTERS = TablePlan(
     name="characters",
+    columns=list(CHARACTER),
     keys=["id"],
-    transform=TYPED_COLUMNS,
+    transform=typed_columns,
     shape_rules=[
-        Rule("line", "quoting", f"NOT {is_well_quoted('line_text')}"),
-        Rule("line", "field_count", f"NOT {has_fields('line_text', len(CHARACTER))}"),
+        Rule("line_text", "quoting", lambda line: ~is_well_quoted(line)),
+        Rule("line_text", "field_count", lambda line: ~has_fields(line, len(CHARACTER))),
     ],
     constraints=[
-        Rule("id", "not_null", "record.id IS NULL"),
-        _numeric("id", "id"),
-        _numeric("page_id", "PageID"),
-        _numeric("weight", "Weight"),
+        not_null("id"),
+        converts("id", "number", parse_integer),
+        converts("PageID", "number", parse_integer),
+        converts("Weight", "number", parse_decimal),
     ],
     version=["line_id"],
 )
 
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files at `path`, taking the files in the order of their names."""
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-    )
-    in_file = scan_in_order(lines, ["file_name"], ["block", "position"], above=sum_before("1"))
-    return scan_in_order(in_file, [], ["file_name", "above"], earlier=sum_before("1")).selectExpr(
-        "earlier + 1 AS line_id", "file_name", "above + 1 AS line_no", "line_text"
-    )
+# The types that inference chooses from. Each holds every value of those before it.
+_WIDENING_TYPES = ["int", "bigint", "double", "string"]
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """The lines other than headers and blank ones, with their eleven text fields as `record`."""
+    """The lines other than headers and blank ones, with a text column for each of their fields."""
+    is_record = (F.col("line_no") != 1) & (F.trim("line_text") != "")
     record = evaluated_once(split_record("line_text", CHARACTER_FIELDS))
-    filled = lines.where("line_no <> 1 AND trim(line_text) <> ''")
-    return filled.selectExpr("*", f"{record} AS record")
+    return lines.where(is_record).withColumn("record", record).select(*lines.columns, "record.*")
 
 
 def seed_table(characters: DataFrame, path: str) -> None:
     """Start the character table from typed rows, unless it exists. Rows with one id are copies."""
     table = Store(characters.sparkSession, path)
     if ROWS not in table:
-        table.declare(ROWS, characters.schema, CHARACTERS.keys)
-        table.append(ROWS, characters.distinct())
+        no_line = F.lit(None).cast("bigint")
+        stage_rows(CHARACTERS, characters.distinct().withColumn("line_id", no_line), table)
         table.publish()
 
 
@@ -96,40 +73,41 @@ def merge(lines: DataFrame, path: str) -> DataFrame:
     `changed_fields` counts the columns that an update changed.
     """
     staged = load(lines, path)
-    row = f"struct({listed(CHARACTER)})"
-    before = staged.before.read().selectExpr("id", f"{row} AS old")
-    differences = " + ".join(f"IF(old.{name} <=> new.{name}, 0, 1)" for name in CHARACTER)
+    before = staged.before.read().select("id", F.struct(*CHARACTER).alias("old"))
+    delivered = staged.rows.read().select("id", F.struct(*CHARACTER).alias("new"))
+    differs = [~F.equal_null(f"old.{name}", f"new.{name}") for name in CHARACTER]
+    differences = sum(difference.cast("int") for difference in differs)
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "kept")
+        .when(F.col("changed_fields") > 0, "updated")
+        .otherwise("unchanged")
+    )
     return (
-        before.join(staged.rows.read().selectExpr("id", f"{row} AS new"), "id", "full")
-        .withColumn("changed_fields", F.expr(f"IF(old IS NULL OR new IS NULL, 0, {differences})"))
-        .selectExpr(
-            "coalesce(new, old) AS merged",
-            """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                WHEN changed_fields > 0 THEN 'updated' ELSE 'unchanged' END AS merge_action""",
-            "changed_fields",
-        )
-        .select("merged.*", "merge_action", "changed_fields")
+        before.join(delivered, "id", "full")
+        .withColumn("changed_fields", F.when(all_present("old", "new"), differences).otherwise(0))
+        .withColumn("merged", F.coalesce("new", "old"))
+        .select("merged.*", action.alias("merge_action"), "changed_fields")
     )
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits each column of each file, and how well the column is filled."""
-    types = ("string", "int", "bigint", "double", "string")
-    width = f"""CASE WHEN field IS NULL THEN 0
-        WHEN NOT {matches("field", DECIMAL)} THEN 4
-        WHEN number IS NULL THEN 3
-        WHEN number BETWEEN {-(2**31)} AND {2**31 - 1} THEN 1 ELSE 2 END"""
+    type_no = (
+        F.when(F.col("integer").try_cast("int").isNotNull(), 0)
+        .when(F.isnotnull("integer"), 1)
+        .when(matches("field", DECIMAL), 2)
+        .when(F.isnotnull("field"), 3)
+    )
+    widest = F.get(F.lit(_WIDENING_TYPES), F.max(type_no))
     return (
         records(lines)
-        .select("file_name", "record.*")
         .unpivot("file_name", list(CHARACTER_FIELDS), "column_name", "field")
-        .selectExpr("*", f"{parse_integer('field')} AS number")
+        .withColumn("integer", parse_integer("field"))
         .groupBy("file_name", "column_name")
         .agg(
-            *exprs(
-                f"array({listed(map(string, types))})[max({width})] AS inferred_type",
-                "count(field) AS filled",
-                "count_if(field IS NULL) AS missing",
-            )
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+            F.count("field").alias("filled"),
+            F.count_if(F.isnull("field")).alias("missing"),
         )
     )

@@ -3,33 +3,38 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.characters import charts, delivery, snapshot, teams
-from tidewell.functions.expressions import exprs
 from tidewell.replication.load import read_rows
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.schemas import CHARACTER
+from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
 from tidewell.sources.tables import read_table
-from tidewell.sources.topic import decode, read_messages
+from tidewell.sources.topic import decode, read_messages, subscribe
 from tidewell.storage.scratch import new_folder
 from tidewell.streaming.messages import drain_to_text
 
 SNAPSHOT_DAY = date(2025, 4, 1)
 
 
-def character_csv_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def character_csv_import(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bulk-load a CSV delivery into the typed, keyed character table, and return the table."""
     path = output or new_folder(spark, "characters")
     delivery.load(read_table(spark, data_dir, "character_lines"), path)
     return read_rows(spark, delivery.CHARACTERS, path)
 
 
-def character_delivery_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def character_delivery_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge a CSV delivery into the existing catalogue, and say what happened to each character."""
     path = output or new_folder(spark, "characters")
     delivery.seed_table(read_table(spark, data_dir, "character_rows"), path)
-    merged = delivery.merge(read_table(spark, data_dir, "character_lines"), path)
-    return merged.select("id", "merge_action", "changed_fields", "character_name", "teams", "weight")
+    return delivery.merge(read_table(spark, data_dir, "character_lines"), path).select(
+        "id", "merge_action", "changed_fields", "character_name", "teams", "weight"
+    )
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +46,15 @@ def character_snapshot_export(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Copy the whole catalogue to a dated folder of CSV files, and return it as read back."""
-    characters = read_table(spark, data_dir, "character_rows")
-    folder = snapshot.export(characters, output or new_folder(spark, "snapshots"), day)
-    return snapshot.read_typed(spark, folder)
+    return snapshot.read_typed(spark, _export_catalogue(spark, data_dir, output, day))
+
+
+def character_snapshot_preview(
+    spark: SparkSession, data_dir: str, rows: int = snapshot.PREVIEW_ROWS
+) -> DataFrame:
+    """Show a snapshot's first records by id, as a reader who infers the column types sees them."""
+    folder = _export_catalogue(spark, data_dir, None, SNAPSHOT_DAY)
+    return snapshot.read_records(spark, folder, infer_types=True).orderBy("id").limit(rows)
 
 
 def team_counts_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,19 +72,18 @@ def character_topic_publish(
     return decode(read_messages(spark, topic)).select("value")
 
 
-def character_topic_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def character_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the catalogue through CSV, a topic and text files, to show that it arrives intact.
 
     The result has each character as received, with the number of `copies` that came.
     """
-    root = output or new_folder(spark, "catalogue_transfer")
+    root = new_folder(spark, "catalogue_transfer")
     topic = Endpoint(f"{root}/topics/characters")
-    characters = read_table(spark, data_dir, "character_rows")
-    folder = snapshot.export(characters, f"{root}/snapshots", SNAPSHOT_DAY)
+    folder = _export_catalogue(spark, data_dir, f"{root}/snapshots", SNAPSHOT_DAY)
     snapshot.publish(snapshot.read_records(spark, folder), topic)
-    drain_to_text(spark, topic, f"{root}/received", f"{root}/checkpoint")
+    drain_to_text(subscribe(spark, topic), f"{root}/received", f"{root}/checkpoint")
     received = snapshot.read_published(spark, f"{root}/received")
-    return received.groupBy(*CHARACTER).agg(*exprs("count(*) AS copies"))
+    return received.groupBy(*CHARACTER).agg(F.count("*").alias("copies"))
 
 
 def character_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +111,14 @@ def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.separation(read_table(spark, data_dir, "character_rows"))
 
 
+def _export_catalogue(spark: SparkSession, data_dir: str, root: str | None, day: date) -> str:
+    characters = read_table(spark, data_dir, "character_rows")
+    return snapshot.export(characters, root or new_folder(spark, "snapshots"), day)
+
+
 def _delivery_as_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records by way of a headerless snapshot, which is what the batch jobs read."""
-    fields = delivery.records(read_table(spark, data_dir, "character_lines")).select("record.*")
-    folder = snapshot.export(fields, new_folder(spark, "snapshots"), SNAPSHOT_DAY)
+    records = delivery.records(read_table(spark, data_dir, "character_lines"))
+    root = new_folder(spark, "snapshots")
+    folder = snapshot.export(records.select(*CHARACTER_FIELDS), root, SNAPSHOT_DAY)
     return snapshot.read_records(spark, folder)

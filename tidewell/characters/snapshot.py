@@ -4,9 +4,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.functions.csv_records import DIALECT
-from tidewell.functions.expressions import listed
 from tidewell.sources import topic
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, TEXT, ddl
@@ -18,6 +18,8 @@ RECORD_SCHEMA = ddl(dict.fromkeys(CHARACTER_FIELDS, TEXT))
 # A quoted field may hold line breaks, so a file is read by one task and must stay small.
 RECORDS_PER_FILE = 1_000_000
 
+PREVIEW_ROWS = 5
+
 _WRITE_OPTIONS = {
     **DIALECT,
     "lineSep": "\n",
@@ -40,7 +42,7 @@ def export(rows: DataFrame, root: str, day: date) -> str:
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """A snapshot with the table's column names and types. A record that does not fit is an error."""
+    """A snapshot with the table's column names and types. A record that does not fit fails it."""
     return spark.read.options(**_READ_OPTIONS).csv(path, ddl(CHARACTER), mode="FAILFAST")
 
 
@@ -50,29 +52,30 @@ def read_records(spark: SparkSession, path: str, *, infer_types: bool = False) -
     `infer_types` costs a second pass over the files, and fails unless they have eleven columns.
     """
     reader = spark.read.options(**_READ_OPTIONS)
-    if infer_types:
-        return reader.csv(path, inferSchema=True).toDF(*CHARACTER_FIELDS)
+    if infer_types and (inferred := reader.csv(path, inferSchema=True)).columns:
+        return inferred.toDF(*CHARACTER_FIELDS)
     return reader.csv(path, RECORD_SCHEMA)
 
 
 def count_teams(records: DataFrame, path: str, table: str = "groupteams") -> DataFrame:
     """Overwrite an external catalog table with the number of records per whole `Teams` value."""
-    log.info("schema:\n%s", records.schema.treeString())
     if log.isEnabledFor(logging.INFO):
-        log.info("first records:\n%s", "\n".join(map(str, records.head(5))))
-    counts = records.selectExpr("Teams AS teams").groupBy("teams").count()
+        log.info("schema:\n%s", records.schema.treeString())
+        log.info("first records:\n%s", "\n".join(map(str, records.head(PREVIEW_ROWS))))
+    counts = records.groupBy(F.col("Teams").alias("teams")).count()
     counts.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return records.sparkSession.table(table)
 
 
 def publish(records: DataFrame, destination: Endpoint) -> None:
     """Send each record to a topic as one JSON object, without its null fields."""
-    topic.publish(records.selectExpr(f"to_json(struct({listed(CHARACTER_FIELDS)})) AS value"), destination)
+    message = F.to_json(F.struct(*CHARACTER_FIELDS), {"ignoreNullFields": "true"})
+    topic.publish(records.select(message.alias("value")), destination)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Text files of published messages, back in the table's columns and types."""
     columns = zip(CHARACTER_FIELDS, CHARACTER.items(), strict=True)
-    return spark.read.json(path, RECORD_SCHEMA, mode="FAILFAST").selectExpr(
-        *(f"CAST({field} AS {kind}) AS {name}" for field, (name, kind) in columns)
+    return spark.read.json(path, RECORD_SCHEMA, mode="FAILFAST").select(
+        *(F.col(field).cast(kind).alias(name) for field, (name, kind) in columns)
     )

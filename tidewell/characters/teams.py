@@ -4,10 +4,11 @@ The graphs here have teams as nodes. Only characters in several teams connect an
 members of a huge team cost one lookup each and are never paired.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
 from tidewell.functions.text import is_finite, split_names
+from tidewell.operators.frames import union_all
 from tidewell.operators.graphs import connected_components, distances
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize
@@ -16,26 +17,24 @@ from tidewell.storage.scratch import materialize
 def rosters(characters: DataFrame) -> DataFrame:
     """Each team's size, number of universes, mean weight and most frequent creator."""
     members = (
-        characters.where("teams IS NOT NULL")
+        characters.where(F.isnotnull("teams"))
         .select("id", "teams", "universe", "weight", "creators")
         .distinct()
-        .selectExpr("*", f"explode({split_names('teams')}) AS team")
+        .withColumn("team", F.explode(split_names("teams")))
     )
     sizes = members.groupBy("team").agg(
-        *exprs(
-            "count(*) AS members",
-            "count(DISTINCT universe) AS universes",
-            f"avg(IF({is_finite('weight')}, weight, NULL)) AS avg_weight",
-        )
+        F.count("*").alias("members"),
+        F.count_distinct("universe").alias("universes"),
+        F.avg(F.when(is_finite("weight"), F.col("weight"))).alias("avg_weight"),
     )
     creators = (
-        members.selectExpr("team", f"explode({split_names('creators')}) AS top_creator")
+        members.select("team", F.explode(split_names("creators")).alias("top_creator"))
         .groupBy("team", "top_creator")
         .count()
     )
-    leading = top_rows(creators, ["team"], ["count DESC", "top_creator"], 1)
-    return sizes.join(leading, "team", "left").selectExpr(
-        *sizes.columns, "top_creator", "coalesce(count, 0) AS top_creator_members"
+    leading = top_rows(creators, ["team"], [F.desc("count"), "top_creator"], 1)
+    return sizes.join(leading, "team", "left").select(
+        *sizes.columns, "top_creator", F.zeroifnull("count").alias("top_creator_members")
     )
 
 
@@ -44,22 +43,25 @@ def networks(characters: DataFrame) -> DataFrame:
 
     A network is named by its smallest id. A character without teams is one on their own.
     """
-    members = _team_lists(characters)
-    bridges = members.selectExpr("array_min(teams) AS a", "explode(teams) AS b").distinct()
-    components = connected_components(bridges)
-    placed = materialize(
-        members.where("size(teams) > 0")
-        .selectExpr("id", "teams[0] AS node")
-        .join(components, "node")
-        .drop("node")
-    )
+    everyone = _team_lists(characters).withColumn("node", F.get("teams", 0))
+    members = everyone.where(F.isnotnull("node"))
+    bridges = members.select("node", F.explode("teams")).toDF("a", "b").distinct()
+    team_components = connected_components(bridges)
+    placed = materialize(members.join(team_components, "node").select("id", "component"))
     sizes = materialize(
-        placed.unionByName(components, allowMissingColumns=True)
+        union_all([placed, team_components])
         .groupBy("component")
-        .agg(*exprs("min(id) AS network_id", "count(id) AS network_size", "count(node) AS network_teams"))
+        .agg(
+            F.min("id").alias("network_id"),
+            F.count("id").alias("network_size"),
+            F.count("node").alias("network_teams"),
+        )
     )
-    loners = members.where("size(teams) = 0").selectExpr(
-        "id", "id AS network_id", "1L AS network_size", "0L AS network_teams"
+    loners = everyone.where(F.isnull("node")).select(
+        "id",
+        F.col("id").alias("network_id"),
+        F.lit(1).alias("network_size"),
+        F.lit(0).alias("network_teams"),
     )
     return placed.join(sizes, "component").drop("component").unionByName(loners)
 
@@ -70,29 +72,32 @@ def separation(characters: DataFrame) -> DataFrame:
     `via_id` is the smallest id among the teammates who are one step closer. Both are null for
     those who cannot be reached.
     """
-    members = _team_lists(characters)
-    memberships = members.selectExpr("id", "explode(teams) AS node")
-    home = memberships.groupBy("node").count().orderBy(["count", "node"], ascending=[False, True]).limit(1)
+    everyone = _team_lists(characters)
+    memberships = everyone.select("id", F.explode("teams").alias("node"))
+    home = memberships.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     links = materialize(
-        members.where("size(teams) > 1")
+        everyone.where(F.size("teams") > 1)
         .groupBy("teams")
-        .agg(*exprs("min(id) AS link"))
-        .selectExpr("link", "explode(teams) AS node")
+        .agg(F.min("id").alias("link"))
+        .select("link", F.explode("teams").alias("node"))
     )
     reached = materialize(memberships.join(distances(links, home), "node"))
-    nearest = reached.selectExpr("*", "min(distance) OVER (PARTITION BY id) AS own_distance")
     # A team's distance is that of its farthest members; any others are one step closer.
-    guides = (
-        nearest.where("own_distance < distance").groupBy("node").agg(*exprs("min(id) AS guide"))
+    guides = materialize(
+        reached.withColumn("own_distance", F.min("distance").over(Window.partitionBy("id")))
+        .where(F.col("own_distance") < F.col("distance"))
+        .groupBy("node")
+        .agg(F.min("id").alias("via_id"))
     )
-    routes = (
-        reached.join(materialize(guides), "node", "left")
+    return (
+        union_all([reached.join(guides, "node", "left"), everyone.select("id")])
         .groupBy("id")
-        .agg(*exprs("min(struct(distance, guide)) AS route"))
+        .agg(F.min(F.when(F.isnotnull("node"), F.struct("distance", "via_id"))).alias("route"))
+        .select("id", "route.*")
     )
-    return members.join(routes, "id", "left").selectExpr("id", "route.distance", "route.guide AS via_id")
 
 
 def _team_lists(characters: DataFrame) -> DataFrame:
-    teams = f"coalesce(sort_array({split_names('teams')}), array())"
-    return materialize(characters.select("id", "teams").distinct().selectExpr("id", f"{teams} AS teams"))
+    """One row per character, with the sorted list of its `teams` or null."""
+    once_each = characters.select("id", "teams").distinct()
+    return materialize(once_each.withColumn("teams", F.sort_array(split_names("teams"))))

@@ -3,11 +3,16 @@
 Lines have the columns `line_id`, `collection_name` and `line_text`.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.functions import json_values as js
-from tidewell.functions.expressions import evaluated_once, listed, string
+from tidewell.functions.columns import all_present, evaluated_once
 from tidewell.sources import schemas
+from tidewell.sources.schemas import COLLECTIONS, JSON_FIELDS, NATIVE_NAMES
+from tidewell.sources.text_files import read_lines
 
 # What an export calls each collection.
 EXPORTED_COLLECTIONS = {
@@ -20,56 +25,57 @@ EXPORTED_COLLECTIONS = {
     "SearchQueries": "search_docs",
 }
 
-# The columns that go by another name in an export.
-EXPORTED_FIELDS = {"event_time": "timestamp", "searched_at": "timestamp"}
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON-lines files whose names begin with their collection's: `EventLogs.json`."""
+    collection = F.regexp_extract("file_name", r"/(\p{Alpha}*)[^/]*\z", 1)
+    lines = read_lines(spark, path)
+    return lines.select("line_id", collection.alias("collection_name"), "line_text")
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Add the variant `document`, which is null unless the line is exactly one JSON value."""
-    return lines.selectExpr("*", f"{evaluated_once(js.parse_json('line_text'))} AS document")
+def parse(lines: DataFrame, collections: Iterable[str] = ()) -> DataFrame:
+    """Add the variant `document`, and a typed column for each field of the collections.
 
+    The document is null unless the line is exactly one JSON value. A field is null if its member
+    is absent or has another type.
+    """
+    fields = {name: kind for each in collections for name, kind in COLLECTIONS[each].items()}
+    parsed = lines.withColumn("document", evaluated_once(js.parse_json("line_text")))
+    return parsed.withColumns({name: _typed(name, kind) for name, kind in fields.items()})
 
-def parse_collection(lines: DataFrame, exported_name: str) -> DataFrame:
-    """The lines of one collection, with a typed column for each of its fields."""
-    fields = schemas.COLLECTIONS[EXPORTED_COLLECTIONS[exported_name]]
-    return parse(lines.where(f"collection_name = {string(exported_name)}")).selectExpr(
-        "*", *(f"{typed(column, kind)} AS {column}" for column, kind in fields.items())
-    )
 
+def lacks_field(collection: str) -> Column:
+    """Whether a parsed line lacks a field of the collection. An explicit null is present."""
+    return ~all_present(*map(_member_for, COLLECTIONS[collection]))
 
-def raw(column: str) -> str:
-    """The member of `document` that feeds a column."""
-    return js.member("document", EXPORTED_FIELDS.get(column, column))
 
+def lacks_time(collection: str) -> Column:
+    """Whether one of the collection's time fields is no date in a parsed line."""
+    fields = COLLECTIONS[collection]
+    return ~all_present(*(name for name in fields if fields[name] == schemas.TIME))
 
-def typed(column: str, sql_type: str) -> str:
-    """A column's value from `document`; null if the member is absent or has another type."""
-    if column in schemas.JSON_FIELDS:
-        return f"to_json({raw(column)})"
-    return _CONVERSIONS[sql_type](raw(column))
 
+def _member_for(field: str) -> Column:
+    return js.member("document", NATIVE_NAMES.get(field, field))
 
-def lacks_field(collection: str) -> str:
-    """Whether `document` lacks a field of the collection. An explicit null is present."""
-    return " OR ".join(f"{raw(column)} IS NULL" for column in schemas.COLLECTIONS[collection])
 
+def _typed(field: str, sql_type: str) -> Column:
+    convert = F.to_json if field in JSON_FIELDS else _CONVERSIONS[sql_type]
+    return convert(_member_for(field))
 
-def lacks_time(collection: str) -> str:
-    """Whether one of the collection's typed time columns is null."""
-    fields = schemas.COLLECTIONS[collection].items()
-    return " OR ".join(f"{column} IS NULL" for column, kind in fields if kind == schemas.TIME)
 
+def _as_integer(value: Column) -> Column:
+    return F.round(js.as_lenient_number(value)).try_cast("int")
 
-def _as_integer(value: str) -> str:
-    return f"try_cast(round({js.as_price(value)}) AS INT)"
 
+def _as_price_list(value: Column) -> Column:
+    def as_change(change: Column) -> Column:
+        return F.struct(
+            js.as_time(js.member(change, "date")).alias("price_date"),
+            js.as_lenient_number(js.member(change, "price")).alias("price"),
+        )
 
-def _as_price_list(value: str) -> str:
-    fields = [
-        f"{js.as_time(js.member('change', 'date'))} AS price_date",
-        f"{js.as_price(js.member('change', 'price'))} AS price",
-    ]
-    return f"transform({js.elements(value)}, change -> struct({listed(fields)}))"
+    return F.transform(js.elements(value), as_change)
 
 
 _CONVERSIONS = {
@@ -77,6 +83,6 @@ _CONVERSIONS = {
     schemas.TEXTS: js.as_strings,
     schemas.TIME: js.as_time,
     schemas.INT: _as_integer,
-    schemas.DOUBLE: js.as_price,
+    schemas.DOUBLE: js.as_lenient_number,
     schemas.PRICE_LIST: _as_price_list,
 }

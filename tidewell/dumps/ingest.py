@@ -1,61 +1,76 @@
 """Landing an export in typed tables. Each line is parsed once, and none is dropped unrecorded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewell.dumps import documents
 from tidewell.dumps.documents import EXPORTED_COLLECTIONS
-from tidewell.functions.expressions import exprs, string
+from tidewell.functions.columns import all_present
 from tidewell.functions.json_values import is_object
-from tidewell.operators.frames import stack
+from tidewell.operators.frames import union_all
+from tidewell.operators.versions import lower_ids
+from tidewell.plans.rules import breaks_any
 from tidewell.plans.shop import PRODUCT_PRICE_HISTORY, USER_SESSIONS
-from tidewell.plans.table import broken_rules
+from tidewell.replication.cycle import Database, run_cycle
+from tidewell.replication.shaping import QUARANTINE, REJECTED, SKIPPED
 from tidewell.sources.schemas import COLLECTIONS
 from tidewell.storage.store import ROUTE, Store
 
-QUARANTINE = "quarantine"
+MALFORMED = "malformed"
+STAGED = "staged"
+LOADED = "loaded"
 
+# The lines that one call wrote, by collection, and those that it put in the `QUARANTINE`.
+Landed = dict[str, DataFrame]
 
-def stage_collections(lines: DataFrame, store: Store) -> DataFrame:
-    """Sort a mixed export into one typed table per collection, and count each outcome.
+_LINE_COLUMNS = ("line_id", "collection_name", "outcome")
+
+
+def stage_collections(lines: DataFrame, store: Store) -> Landed:
+    """Sort a mixed export into one typed table per collection.
 
     A line is `malformed` unless it is one JSON object, has a `missing_field` or a `bad_date` by
     its collection's schema, or else is `staged`. Values of the wrong type land as null, for the
-    table's constraints to judge. Lines of unknown collections are kept as text.
+    table's constraints to judge. Lines of unknown collections are kept as text in the quarantine.
     """
-    columns = {name: kind for fields in COLLECTIONS.values() for name, kind in fields.items()}
-    checks = " ".join(
-        f"""WHEN collection_name = {string(exported)} THEN CASE
-            WHEN {documents.lacks_field(collection)} THEN 'missing_field'
-            WHEN {documents.lacks_time(collection)} THEN 'bad_date' ELSE 'staged' END"""
-        for exported, collection in EXPORTED_COLLECTIONS.items()
-    )
-    routes = " ".join(f"WHEN {string(a)} THEN {string(b)}" for a, b in EXPORTED_COLLECTIONS.items())
-    shaped = (
-        documents.parse(lines)
-        .selectExpr("*", *(f"{documents.typed(name, kind)} AS {name}" for name, kind in columns.items()))
-        .selectExpr(
-            "*",
-            f"CASE WHEN NOT {is_object('document')} THEN 'malformed' {checks} ELSE 'staged' END AS outcome",
-        )
-    )
-    table = f"IF(outcome = 'staged', CASE collection_name {routes} END, NULL)"
-    landed = _land(shaped, table, COLLECTIONS, store)
-    staged = [
-        landed[collection].selectExpr(
-            f"{string(exported)} AS collection_name", "'staged' AS outcome", "line_id"
+    outcome = F.when(~is_object("document"), MALFORMED)
+    for exported_name, collection in EXPORTED_COLLECTIONS.items():
+        outcome = outcome.when(
+            F.col("collection_name") == exported_name,
+            F.when(documents.lacks_field(collection), "missing_field")
+            .when(documents.lacks_time(collection), "bad_date")
+            .otherwise(STAGED),
         )
-        for exported, collection in EXPORTED_COLLECTIONS.items()
-    ]
+    parsed = documents.parse(lines, COLLECTIONS).withColumn("outcome", outcome.otherwise(STAGED))
+    return _land(parsed, F.col("outcome") == STAGED, EXPORTED_COLLECTIONS, store)
+
+
+def count_outcomes(landed: Landed) -> DataFrame:
+    """Per collection and outcome, the number of lines and the first of them."""
     return (
-        stack([*staged, landed[QUARANTINE]])
+        union_all(lines.select(*_LINE_COLUMNS) for lines in landed.values())
         .groupBy("collection_name", "outcome")
-        .agg(*exprs("count(*) AS line_count", "min(line_id) AS first_line_id"))
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
 
 
+def restore(lines: DataFrame, database: Database) -> None:
+    """Stage an export inside a database's folder, load its tables and refresh its views.
+
+    Of a key's versions with one change time, the later line wins.
+    """
+    landed = stage_collections(lines, Store(database.spark, f"{database.path}/staging"))
+    doc_id, stored_at = F.col("line_id").alias("doc_id"), F.col("last_modified").alias("stored_at")
+    collections = {
+        name: landed[name].select(doc_id, *fields, stored_at)
+        for name, fields in COLLECTIONS.items()
+    }
+    run_cycle(collections, database, strict=False)
+
+
 def load_sessions(lines: DataFrame, store: Store) -> DataFrame:
     """Shape exported sessions into rows, and give every line its outcome.
 
@@ -63,22 +78,10 @@ def load_sessions(lines: DataFrame, store: Store) -> DataFrame:
     gets the line `skipped`, like a bad date, while the second breaks a constraint and gets it
     `rejected`. Only `loaded` lines have values.
     """
-    plan = USER_SESSIONS
-    outcome = f"""CASE
-        WHEN NOT {is_object("document")} THEN 'malformed'
-        WHEN {documents.lacks_field("session_docs")} THEN 'skipped'
-        WHEN {broken_rules(plan.shape_rules)} <> '' THEN 'skipped'
-        WHEN {broken_rules(plan.constraints)} <> '' THEN 'rejected'
-        ELSE 'loaded' END"""
-    shaped = documents.parse_collection(lines, "UserSessions").selectExpr(
-        *lines.columns,
-        f"{outcome} AS outcome",
-        *(f"{value} AS {name}" for name, value in plan.transform.items()),
-    )
-    table = f"IF(outcome = 'loaded', {string(plan.name)}, NULL)"
-    landed = _land(shaped, table, {plan.name: plan.columns}, store)
-    loaded = landed[plan.name].selectExpr("line_id", "'loaded' AS outcome", *plan.columns)
-    return stack([loaded, landed[QUARANTINE].select("line_id", "outcome")])
+    is_skipped = documents.lacks_field("session_docs") | breaks_any(USER_SESSIONS.shape_rules)
+    fault = F.when(is_skipped, SKIPPED).when(breaks_any(USER_SESSIONS.constraints), REJECTED)
+    loaded, quarantined = _load(lines, "UserSessions", fault, store)
+    return union_all([loaded.drop("collection_name"), quarantined.select("line_id", "outcome")])
 
 
 def load_prices(lines: DataFrame, store: Store) -> DataFrame:
@@ -87,40 +90,48 @@ def load_prices(lines: DataFrame, store: Store) -> DataFrame:
     Prices may be numbers or text. A line with any field or element that cannot be converted is
     skipped as a whole.
     """
-    plan = PRODUCT_PRICE_HISTORY
-    outcome = f"""CASE
-        WHEN NOT {is_object("document")} THEN 'malformed'
-        WHEN product_id IS NULL OR currency IS NULL THEN 'skipped'
-        WHEN {broken_rules(plan.shape_rules)} <> '' THEN 'skipped'
-        ELSE 'loaded' END"""
-    shaped = documents.parse_collection(lines, "ProductPriceHistory").selectExpr(
-        "* EXCEPT (product_id)", "lower(product_id) AS product_id", f"{outcome} AS outcome"
-    )
-    table = f"IF(outcome = 'loaded', {string(plan.name)}, NULL)"
-    return (
-        _land(shaped, table, {plan.name: plan.columns}, store)[plan.name]
-        .selectExpr("*", "posexplode(price_changes) AS (position, change)")
-        .selectExpr(
-            "line_id", "position + 1 AS element_no", "product_id", "currency", "change.*", "current_price"
-        )
+    is_unshapeable = breaks_any(PRODUCT_PRICE_HISTORY.shape_rules)
+    fault = F.when(is_unshapeable | ~all_present("product_id", "currency"), SKIPPED)
+    loaded, _ = _load(lines, "ProductPriceHistory", fault, store)
+    return loaded.select("*", F.posexplode("price_changes").alias("position", "change")).select(
+        "line_id",
+        (F.col("position") + 1).alias("element_no"),
+        "product_id",
+        "currency",
+        "change.*",
+        "current_price",
     )
 
 
-def _land(
-    shaped: DataFrame, table: str, tables: Mapping[str, Sequence[str]], store: Store
-) -> dict[str, DataFrame]:
-    """Publish each line to the table that the expression `table` names, or else to the quarantine."""
-    layouts = {
-        **{name: ["line_id", *columns] for name, columns in tables.items()},
-        QUARANTINE: ["line_id", "collection_name", "outcome", "line_text"],
-    }
+def _load(
+    lines: DataFrame, exported_name: str, fault: Column, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """One collection's loaded and quarantined lines. `fault` is the outcome of a bad object."""
+    collection = EXPORTED_COLLECTIONS[exported_name]
+    parsed = documents.parse(lines.where(F.col("collection_name") == exported_name), [collection])
+    outcome = F.when(is_object("document"), F.coalesce(fault, F.lit(LOADED))).otherwise(MALFORMED)
+    shaped = parsed.withColumns({"outcome": outcome, **lower_ids(parsed)})
+    landed = _land(shaped, F.col("outcome") == LOADED, [exported_name], store)
+    return landed[collection], landed[QUARANTINE]
+
+
+def _land(parsed: DataFrame, is_good: Column, exported: Iterable[str], store: Store) -> Landed:
+    """Publish the good lines of the `exported` collections, and quarantine all other lines."""
+    route = F.when(~is_good, QUARANTINE)
+    layouts = {QUARANTINE: ["line_text"]}
+    for exported_name in exported:
+        collection = EXPORTED_COLLECTIONS[exported_name]
+        route = route.when(F.col("collection_name") == exported_name, collection)
+        layouts[collection] = list(COLLECTIONS[collection])
     for name, columns in layouts.items():
-        store.declare(name, StructType([shaped.schema[column] for column in columns]))
-    routed = shaped.drop("document").selectExpr(
-        "* EXCEPT (line_text)",
-        f"IF({table} IS NULL, line_text, NULL) AS line_text",
-        f"coalesce({table}, {string(QUARANTINE)}) AS {ROUTE}",
+        fields = [parsed.schema[column] for column in (*_LINE_COLUMNS, *columns)]
+        store.declare(name, StructType(fields))
+
+    routed = (
+        parsed.drop("document")
+        .withColumn(ROUTE, route.otherwise(QUARANTINE))
+        .withColumn("line_text", F.when(F.col(ROUTE) == QUARANTINE, F.col("line_text")))
     )
-    landed = store.append_routed(routed, list(layouts))
+    received = store.append_routed(routed, list(layouts))
     store.publish()
-    return {name: dataset.read() for name, dataset in landed.items()}
+    return {name: dataset.read() for name, dataset in received.items()}

@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.dumps import ingest, json_columns
+from tidewell.replication.cycle import Database
 from tidewell.sources.tables import read_table
 from tidewell.storage.scratch import new_folder
 from tidewell.storage.store import Store
 
 
-def dump_ingest_collections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dump_ingest_collections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land a mixed export in seven staging tables, and count the lines that were staged or lost."""
     store = Store(spark, output or new_folder(spark, "staging"))
-    return ingest.stage_collections(read_table(spark, data_dir, "dump_lines"), store)
+    landed = ingest.stage_collections(read_table(spark, data_dir, "dump_lines"), store)
+    return ingest.count_outcomes(landed)
+
+
+def dump_restore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the seven keyed tables and both views from an export, and count their rows."""
+    database = Database(spark, output or new_folder(spark, "database"))
+    ingest.restore(read_table(spark, data_dir, "dump_lines"), database)
+    return database.row_counts()
 
 
 def dump_load_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,7 +38,7 @@ def dump_load_prices(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields and JSON types that each collection really holds, before they break a load."""
+    """Find the fields and JSON types that each collection really holds, before they break loads."""
     return json_columns.profile_fields(read_table(spark, data_dir, "dump_lines"))
 
 
@@ -36,7 +47,9 @@ def canonical_search_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_columns.group_equal_json(read_table(spark, data_dir, "search_docs"), "filters")
 
 
-def price_history_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_history_json_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export price histories as JSON for a database's JSON column, and return them as read back."""
     path = output or new_folder(spark, "price_histories")
     json_columns.write_price_histories(read_table(spark, data_dir, "price_docs"), path)

@@ -1,38 +1,37 @@
 """Nested values as JSON text: profiling, normalising and exporting them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.dumps import documents
 from tidewell.functions import json_values as js
-from tidewell.functions.expressions import exprs
+from tidewell.functions.json_text import equality_key, normal_form, to_iso_json
 from tidewell.functions.text import is_finite
-from tidewell.functions.times import iso_text
 from tidewell.operators.versions import current
+from tidewell.sources.schemas import NATIVE_NAMES
 from tidewell.storage.scratch import materialize
 
-_PRICE_EXPORT = "product_id STRING, price_changes ARRAY<STRUCT<date: STRING, price: DOUBLE>>"
-
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """Which top-level fields the objects of each collection have, with which types and how often."""
-    json_type = f"IF({js.member('value', js.DATE_MEMBER)} IS NULL, {js.type_name('value')}, 'date')"
+    """Which top-level fields each collection's objects have, with which types and how often."""
+    is_date = js.member("value", js.DATE_MEMBER).isNotNull()
+    json_type = F.when(is_date, "date").otherwise(js.type_name("value"))
+    members = F.posexplode_outer(js.members("document")).alias("position", "field_name", "value")
     # An object is counted at its first member, or at the null row that stands for an empty one.
-    counts = (
+    objects = F.count_if(F.zeroifnull("position") == 0)
+    counts = materialize(
         documents.parse(lines)
         .where(js.is_object("document"))
-        .selectExpr(
-            "collection_name",
-            f"posexplode_outer({js.members('document')}) AS (position, field_name, value)",
-        )
-        .groupBy(*exprs("collection_name", "field_name", f"{json_type} AS json_type"))
-        .agg(*exprs("count(*) AS line_count", "count_if(coalesce(position, 0) = 0) AS objects"))
+        .select("collection_name", members)
+        .groupBy("collection_name", "field_name", json_type.alias("json_type"))
+        .agg(F.count("*").alias("line_count"), objects.alias("objects"))
     )
-    counts = materialize(counts)
-    totals = counts.groupBy("collection_name").agg(*exprs("sum(objects) AS total"))
+    totals = counts.groupBy("collection_name").agg(F.sum("objects").alias("total"))
     return (
-        counts.where("field_name IS NOT NULL")
+        counts.where(F.isnotnull("field_name"))
         .join(totals, "collection_name")
-        .selectExpr("collection_name", "field_name", "json_type", "line_count", "line_count / total AS share")
+        .withColumn("share", F.col("line_count") / F.col("total"))
+        .drop("objects", "total")
     )
 
 
@@ -42,56 +41,51 @@ def group_equal_json(rows: DataFrame, column: str) -> DataFrame:
     Each distinct spelling is parsed once. Null counts as the JSON null, and invalid JSON is left
     out.
     """
-    spellings = rows.groupBy(*exprs(f"coalesce({column}, 'null') AS text")).agg(
-        *exprs("min(doc_id) AS first_doc_id", "count(*) AS documents")
+    spellings = rows.groupBy(F.coalesce(column, F.lit("null")).alias("text")).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    key = f"IF({js.parse_json('text')} IS NULL, NULL, array({js.equality_key('text')}))"
+    key_if_valid = F.when(js.parse_json("text").isNotNull(), F.array(equality_key(F.col("text"))))
     return (
-        spellings.selectExpr("*", f"explode({key}) AS value")
+        spellings.withColumn("value", F.explode(key_if_valid))
         .groupBy("value")
         .agg(
-            *exprs(
-                "min(first_doc_id) AS first_doc_id",
-                "sum(documents) AS documents",
-                "count(*) AS spellings",
-                "min_by(text, first_doc_id) AS text",
-            )
+            F.min("doc_id").alias("first_doc_id"),
+            F.sum("copies").alias("documents"),
+            F.count("*").alias("spellings"),
+            normal_form(F.min_by("text", "doc_id")).alias("canonical"),
         )
-        .selectExpr("first_doc_id", "documents", "spellings", f"{js.normal_form('text')} AS canonical")
+        .drop("value")
     )
 
 
 def write_price_histories(price_docs: DataFrame, path: str) -> None:
-    """Write each product's current price list as one JSON line with ISO dates.
+    """Write one JSON line per product, whose `price_changes` is the text for a JSON column.
 
-    A list with a gap or a price that JSON cannot hold is left out as a whole.
+    Dates are in ISO form. A list with a gap or a price that JSON cannot hold is left out as a
+    whole.
     """
-    is_whole = f"change.price_date IS NOT NULL AND {is_finite('change.price')}"
-    element = f"struct({iso_text('change.price_date')} AS date, change.price AS price)"
-    (
-        current(price_docs, "product_id")
-        .where(f"forall(price_changes, change -> {is_whole})")
-        .selectExpr("product_id", f"transform(price_changes, change -> {element}) AS price_changes")
-        .write.json(path)
+    is_whole = F.forall(
+        "price_changes", lambda item: item["price_date"].isNotNull() & is_finite(item["price"])
     )
+    list_type = price_docs.schema["price_changes"].dataType
+    as_json = to_iso_json(F.col("price_changes"), list_type, NATIVE_NAMES)
+    whole = current(price_docs, "product_id").where(is_whole)
+    whole.select("product_id", as_json.alias("price_changes")).write.json(path)
 
 
 def read_price_histories(spark: SparkSession, path: str) -> DataFrame:
     """One row per price change in files written by `write_price_histories`."""
+    changes = F.from_json("price_changes", "ARRAY<STRUCT<date: STRING, price: DOUBLE>>")
     return (
-        spark.read.schema(_PRICE_EXPORT)
-        .json(path, mode="FAILFAST")
-        .selectExpr(
-            "product_id",
-            "size(price_changes) AS array_length",
-            "posexplode(price_changes) AS (position, change)",
-        )
-        .selectExpr(
+        spark.read.json(path, "product_id STRING, price_changes STRING", mode="FAILFAST")
+        .withColumn("array_length", F.json_array_length("price_changes"))
+        .select("product_id", "array_length", F.posexplode(changes).alias("position", "change"))
+        .select(
             "product_id",
-            "position + 1 AS element_no",
+            (F.col("position") + 1).alias("element_no"),
             "array_length",
-            "change.date AS date_text",
-            "CAST(change.date AS TIMESTAMP_NTZ) AS price_date",
+            F.col("change.date").alias("date_text"),
+            F.col("change.date").cast("timestamp_ntz").alias("price_date"),
             "change.price",
         )
     )

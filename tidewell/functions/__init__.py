@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each helper takes and returns Spark SQL expression text. Text can be declared before a session
-exists, as the rules of a table plan are, and reaches the JVM in one call however large it is.
-"""
+"""Column functions. Like Spark's own, they take columns or column names and run in the JVM."""

@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from tidewell.functions.expressions import listed, string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidewell.functions.columns import ColumnOrName
 from tidewell.functions.text import matches
 
 # Left at its default, the second option makes Spark drop NUL characters from quoted fields.
@@ -13,24 +16,22 @@ _STRICT_FIELD = rf'(?:{_OPEN_QUOTED}"|[^",]*+)'
 _LENIENT_FIELD = rf'(?:{_OPEN_QUOTED}"|(?!"))[^,]*+'
 
 
-def split_record(line: str, names: Sequence[str]) -> str:
+def split_record(line: ColumnOrName, names: Sequence[str]) -> Column:
     """A line as a struct of text fields, named by position.
 
     Empty and missing fields are null, extra ones are dropped, and a quote that is never closed
     runs to the end of the line.
     """
     is_cut_off = matches(line, f"(?:{_LENIENT_FIELD},)*+{_OPEN_QUOTED}")
-    closed = f"""IF({is_cut_off}, {line} || '"', {line})"""
-    schema = listed(f"`{name}` STRING" for name in names)
-    options = listed(string(text) for option in DIALECT.items() for text in option)
-    return f"from_csv({closed}, {string(schema)}, map({options}))"
+    closed = F.concat(line, F.when(is_cut_off, '"').otherwise(""))
+    return F.from_csv(closed, ", ".join(f"`{name}` STRING" for name in names), DIALECT)
 
 
-def is_well_quoted(line: str) -> str:
+def is_well_quoted(line: ColumnOrName) -> Column:
     """Whether quotes stand only around whole fields, or doubled inside them."""
     return matches(line, f"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+")
 
 
-def has_fields(line: str, count: int) -> str:
+def has_fields(line: ColumnOrName, count: int) -> Column:
     """Whether a line is well quoted and has exactly `count` fields."""
     return matches(line, f"{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{count - 1}}}")

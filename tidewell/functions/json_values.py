@@ -3,136 +3,85 @@
 In a variant an explicit JSON null is a value, while an absent member is SQL null.
 """
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
-
-from tidewell.functions.expressions import listed, string
+from tidewell.functions.columns import ColumnOrName, as_column
 from tidewell.functions.text import parse_decimal
-from tidewell.functions.times import iso_text
 
 # The document store exports a time as {"$date": "2025-01-31T08:15:00.250Z"}.
 DATE_MEMBER = "$date"
 UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
-# A string, a number, or a run of anything else.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
-
 
-def parse_json(text: str) -> str:
+def parse_json(text: ColumnOrName) -> Column:
     """The variant of a text that is exactly one JSON value, otherwise null.
 
     Spark's parser stops after the first value and ignores what follows. Only white space can
     follow a value both inside an object and inside a one-element array, so the text is tried in
     both places.
     """
-    is_single = f"json_array_length(concat('[', {text}, ']')) = 1"
-    framed = f"""try_parse_json(concat('{{"value":', {text}, '}}'))"""
-    return f"IF({is_single}, {member(framed, 'value')}, NULL)"
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(is_single, member(framed, "value"))
 
 
-def member(value: str, name: str) -> str:
+def member(value: ColumnOrName, name: str) -> Column:
     """A top-level member as a variant; null if it is absent or `value` is no object."""
-    path = f'$["{name}"]'
-    return f"try_variant_get({value}, {string(path)}, 'variant')"
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def members(value: str) -> str:
+def members(value: ColumnOrName) -> Column:
     """All top-level members as a map of variants; null if `value` is no object."""
-    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
+    return as_column(value).try_cast("map<string, variant>")
 
 
-def elements(value: str) -> str:
+def elements(value: ColumnOrName) -> Column:
     """The elements as a list of variants; null if `value` is no array."""
-    return f"try_cast({value} AS ARRAY<VARIANT>)"
+    return as_column(value).try_cast("array<variant>")
 
 
-def is_object(value: str) -> str:
+def is_object(value: ColumnOrName) -> Column:
     """Whether the variant is a JSON object; false for SQL null."""
-    return f"(try_cast({value} AS STRUCT<>) IS NOT NULL)"
+    return as_column(value).try_cast("struct<>").isNotNull()
 
 
-def type_name(value: str) -> str:
+def type_name(value: ColumnOrName) -> Column:
     """One of null, boolean, string, array, object and number."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'STRI' THEN 'string'
-        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
-        ELSE IF({value} IS NULL, NULL, 'number') END"""
+    schema = F.schema_of_variant(value)
+    return (
+        F.when(schema == "STRING", "string")
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
+        .when(schema.isNotNull(), "number")
+    )
+
+
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for every other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_string(value: str) -> str:
-    """The text of a JSON string; null for every other type."""
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+def as_strings(value: Column) -> Column:
+    """A JSON array of strings and nulls as a list; null for anything else."""
+    fits = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(fits, value.cast("array<string>"))
 
 
-def as_number(value: str) -> str:
+def as_number(value: Column) -> Column:
     """A JSON number as a double; null for every other type, quoted numbers included."""
-    return f"IF({type_name(value)} = 'number', CAST({value} AS DOUBLE), NULL)"
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.cast("double"))
 
 
-def as_price(value: str) -> str:
+def as_lenient_number(value: Column) -> Column:
     """A JSON number, or a string that holds one between optional spaces."""
-    return f"coalesce({as_number(value)}, {parse_decimal(f'trim({as_string(value)})')})"
+    return F.coalesce(as_number(value), parse_decimal(F.trim(as_string(value))))
 
 
-def as_time(value: str) -> str:
+def as_time(value: Column) -> Column:
     """The UTC time of an exported date object; null unless it names a real instant."""
-    text = f"CAST({member(value, DATE_MEMBER)} AS STRING)"
-    return f"try_cast(regexp_extract({text}, {string(UTC_INSTANT)}, 1) AS TIMESTAMP_NTZ)"
-
-
-def as_strings(value: str) -> str:
-    """A JSON array of strings and nulls as a list; null for anything else."""
-    fits = f"schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-    return f"IF({fits}, CAST({value} AS ARRAY<STRING>), NULL)"
-
-
-def json_ready(value: str, data_type: DataType, names: Mapping[str, str]) -> str:
-    """A typed value with its times, at any depth, as ISO text and its fields renamed by `names`."""
-    match data_type:
-        case TimestampNTZType():
-            return iso_text(value)
-        case ArrayType(elementType=element_type):
-            return f"transform({value}, element -> {json_ready('element', element_type, names)})"
-        case StructType():
-            fields = (
-                json_ready(f"{value}.`{field.name}`", field.dataType, names)
-                + f" AS `{names.get(field.name, field.name)}`"
-                for field in data_type
-            )
-            return f"IF({value} IS NULL, NULL, struct({listed(fields)}))"
-    return value
-
-
-def normal_form(text: str) -> str:
-    """Valid JSON text with sorted members, plain escapes and no spacing.
-
-    A text with a number that a variant could hold only approximately is left as it is.
-    """
-    inexact = string(r"[:,\[]\s*+-?(?:[\d.]++[eE]|[\d.]{38})")
-    return f"IF(',' || {text} RLIKE {inexact}, {text}, to_json(try_parse_json({text})))"
-
-
-def equality_key(text: str) -> str:
-    """A string that two valid JSON texts share exactly when they hold the same value.
-
-    A variant settles member order, spacing and escapes, but tells `500` from `5e2` and rounds
-    long numbers. So numbers are first turned into strings of their exact value, and every string
-    is tagged with whether it was one before.
-    """
-    tagged = f"""transform(regexp_extract_all({text}, {string(_TOKEN)}, 0), token -> CASE
-        WHEN startswith(token, '"') THEN '"s' || substr(token, 2)
-        WHEN contains('-0123456789', left(token, 1)) THEN '"n' || {_exact_number("token")} || '"'
-        ELSE token END)"""
-    return f"to_json(try_parse_json(array_join({tagged}, '')))"
-
-
-def _exact_number(token: str) -> str:
-    """A number token as sign, significant digits and the power of ten of the first of them."""
-    digits = f"ltrim('0', replace(regexp_extract({token}, '[0-9.]+', 0), '.', ''))"
-    fraction = f"regexp_extract({token}, '[.]([0-9]+)', 1)"
-    exponent = f"regexp_extract({token} || 'e0', '[eE]([+-]?[0-9]+)', 1)"
-    power = f"try_cast({exponent} AS DECIMAL(30, 0)) + length({digits}) - length({fraction})"
-    sign = f"IF(startswith({token}, '-'), '-', '')"
-    exact = f"concat({sign}, rtrim('0', {digits}), 'e', CAST({power} AS STRING))"
-    return f"IF({digits} = '', '0', coalesce({exact}, {token}))"
+    text = member(value, DATE_MEMBER).cast("string")
+    return F.regexp_extract(text, UTC_INSTANT, 1).try_cast("timestamp_ntz")

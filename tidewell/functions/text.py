@@ -1,58 +1,64 @@
 """Strict parsing and normalising of text."""
 
-from tidewell.functions.expressions import string
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidewell.functions.columns import ColumnOrName, as_column
 
 UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 INTEGER = r"[+-]?\d++"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the whole text matches; a trailing line break is not overlooked."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {string(anchored)})"
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike `$`, this does not overlook a final line break."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def is_uuid(text: str) -> str:
+def is_uuid(text: ColumnOrName) -> Column:
     """Whether the text is a hyphenated UUID, in any case and with nothing around it."""
     return matches(text, UUID)
 
 
-def parse_integer(text: str, sql_type: str = "BIGINT") -> str:
-    """The number written as sign and digits, or null if it is anything else or does not fit."""
-    return f"IF({matches(text, INTEGER)}, try_cast({text} AS {sql_type}), NULL)"
+def parse_integer(text: ColumnOrName) -> Column:
+    """The 64-bit integer written as sign and digits; null for any other text."""
+    return F.when(matches(text, INTEGER), as_column(text).try_cast("bigint"))
 
 
-def parse_decimal(text: str) -> str:
+def parse_decimal(text: ColumnOrName) -> Column:
     """The number written in decimal notation, or null. A plain cast would accept `NaN` or `1f`."""
-    return f"IF({matches(text, DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
+    return F.when(matches(text, DECIMAL), as_column(text).try_cast("double"))
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: ColumnOrName) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return f"(abs({number}) < double('Infinity'))"
+    return F.abs(number) < math.inf
 
 
-def decode_utf8(data: str) -> str:
+def decode_utf8(data: ColumnOrName) -> Column:
     """Bytes as text, with U+FFFD in place of invalid sequences."""
-    return f"make_valid_utf8(CAST({data} AS STRING))"
+    return F.make_valid_utf8(as_column(data).cast("string"))
 
 
-def search_phrase(text: str) -> str:
+def search_phrase(text: ColumnOrName) -> Column:
     """Lower-case text whose words are separated by single spaces."""
-    return rf"trim(regexp_replace(lower({text}), r'\s+', ' '))"
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def lowered_elements(texts: str) -> str:
-    """The elements of a list that hold something, in lower case and in their order."""
-    return f"transform(filter({texts}, element -> element <> ''), element -> lower(element))"
+def lowered_elements(texts: ColumnOrName) -> Column:
+    """The elements of a list that are neither null nor empty, in lower case and in their order."""
+    return F.transform(F.filter(texts, lambda text: text != ""), F.lower)
 
 
-def split_names(text: str) -> str:
+def split_names(text: ColumnOrName) -> Column:
     """The distinct names in a comma-separated list, without the spaces around them."""
-    return f"array_distinct(array_remove(transform(split({text}, ','), name -> trim(name)), ''))"
+    names = F.transform(F.split(text, ","), lambda name: F.trim(name))
+    return F.array_distinct(F.array_remove(names, ""))
 
 
-def words(text: str) -> str:
+def words(text: ColumnOrName) -> Column:
     """The runs of letters and digits in a text, in lower case; none for null."""
-    return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)

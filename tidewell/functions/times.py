@@ -1,61 +1,59 @@
-"""Arithmetic on zone-less timestamps that ignores the session's time zone."""
+"""Arithmetic on zone-less timestamps. No result depends on the session's time zone."""
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
-from tidewell.functions.expressions import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+from tidewell.functions.columns import ColumnOrName, as_column
 
+EPOCH = date(1970, 1, 1)
 
-def timestamp(value: datetime | str) -> str:
-    """A zone-less timestamp literal."""
-    return f"TIMESTAMP_NTZ{string(str(value))}"
 
+def timestamp(value: date) -> Column:
+    """A date or datetime as a zone-less literal. `lit` would place it in the local zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
 
-def day(value: date) -> str:
-    """A date literal."""
-    return f"DATE'{value.isoformat()}'"
 
-
-def interval(length: timedelta) -> str:
-    """An interval literal."""
-    return f"INTERVAL {length.total_seconds():f} SECONDS"
-
-
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds as a decimal, so that sums are exact and do not depend on row order."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_since(origin: date, time: ColumnOrName) -> Column:
     """Whole microseconds as a 64-bit integer."""
-    return f"CAST({seconds_between(start, end)} * 1000000 AS BIGINT)"
+    return (seconds_between(timestamp(origin), time) * 1_000_000).cast("bigint")
 
 
-def hour_of(time: str) -> str:
-    """The start of the clock hour."""
-    return f"(CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
+def hour_of(time: ColumnOrName) -> Column:
+    """The start of the clock hour. `date_trunc` would pass through the session's zone."""
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def week_of(time: str) -> str:
+def week_of(time: ColumnOrName) -> Column:
     """The Monday of the week."""
-    return f"trunc(CAST({time} AS DATE), 'WEEK')"
+    return F.trunc(F.to_date(time), "week")
+
+
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of the month."""
+    return F.trunc(F.to_date(time), "month")
 
 
-def as_instant(time: str) -> str:
+def as_instant(time: ColumnOrName) -> Column:
     """A UTC wall time as the zoned timestamp type that watermarks require."""
-    return f"timestamp_micros({micros_between(EPOCH, time)})"
+    return F.timestamp_micros(micros_since(EPOCH, time))
 
 
-def as_wall_time(instant: str) -> str:
+def as_wall_time(instant: ColumnOrName) -> Column:
     """The inverse of `as_instant`."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {EPOCH})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(EPOCH))
 
 
-def iso_text(time: str) -> str:
+def iso_text(time: ColumnOrName) -> Column:
     """ISO 8601 text with six fraction digits, or none when the fraction is zero.
 
     `date_format` would pass through the session's zone and shift times in a daylight-saving gap.
     """
-    text = f"replace(CAST({time} AS STRING), ' ', 'T')"
-    return f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
+    text = F.translate(as_column(time).cast("string"), " ", "T")
+    return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)

@@ -1 +1 @@
-"""Models learned from the shop's data. Those that predict are judged on a later, held-out period."""
+"""Models learned from the shop's data. Those that predict are tested on a later period."""

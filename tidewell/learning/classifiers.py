@@ -8,12 +8,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.analytics.reviews import IS_DECIDED
-from tidewell.functions.expressions import exprs, listed, string
+from tidewell.analytics.reviews import has_status, is_decided
+from tidewell.functions.columns import is_true
 from tidewell.functions.text import lowered_elements, words
 from tidewell.functions.times import timestamp
-from tidewell.operators.ordered import scan_in_order, sum_before
+from tidewell.operators.ordered import sum_before, with_running
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize
 
@@ -28,20 +29,25 @@ def score_reviews(reviews: DataFrame, split: datetime, model_path: str) -> DataF
 
     The model sees a review's words, rating and flags. `rejected` is the real decision, if any.
     """
-    flags = f"transform({lowered_elements('coalesce(flags, array())')}, flag -> 'flag:' || flag)"
-    tokens = f"concat({words('review_text')}, {flags}, array_compact(array('rating:' || rating)))"
+    flags = lowered_elements(F.coalesce("flags", F.array()))
+    tokens = F.concat(
+        words("review_text"),
+        F.transform(flags, lambda flag: F.concat(F.lit("flag:"), flag)),
+        F.array_compact(F.array(F.concat(F.lit("rating:"), "rating"))),
+    )
+    is_training = is_true(is_decided() & (F.col("submitted_at") < timestamp(split)))
     examples = materialize(
-        current(reviews, "review_id").selectExpr(
+        current(reviews, "review_id").select(
             "review_id",
-            f"array_distinct({tokens}) AS tokens",
-            f"IF({IS_DECIDED}, moderation_status = 'rejected', NULL) AS rejected",
-            f"({IS_DECIDED} AND submitted_at < {timestamp(split)}) IS TRUE AS is_training",
+            F.array_distinct(tokens).alias("tokens"),
+            F.when(is_decided(), has_status("rejected")).alias("rejected"),
+            is_training.alias("is_training"),
         )
     )
-    train(examples.where("is_training").selectExpr("tokens", "INT(rejected) AS label"), 2, model_path)
-    return predict(examples.where("NOT is_training"), model_path).selectExpr(
-        "review_id", "rejected", "probabilities[1] AS risk"
-    )
+    label = F.col("rejected").cast("bigint")
+    train(examples.where("is_training").select("tokens", label.alias("label")), 2, model_path)
+    scored = predict(examples.where(~F.col("is_training")), model_path)
+    return scored.select("review_id", "rejected", F.col("probabilities")[1].alias("risk"))
 
 
 def route_tickets(
@@ -51,18 +57,21 @@ def route_tickets(
 
     The model sees only the first message, which is all there is when a ticket must be routed.
     """
-    names = f"array({listed(map(string, classes))})"
-    tokens = f"array_distinct({words('get(messages, 0)')}) AS tokens"
+    names = F.lit(list(classes))
+    tokens = F.array_distinct(words(F.get("messages", 0)))
     examples = materialize(
-        current(tickets, "ticket_id", tokens).select("ticket_id", "issue_type", "created_at", "tokens")
+        current(tickets, "ticket_id", tokens=tokens)
+        .select("ticket_id", "issue_type", "created_at", "tokens")
+        .withColumn("label", F.array_position(names, F.col("issue_type")) - 1)
     )
-    known = examples.where(f"created_at < {timestamp(split)} AND array_contains({names}, issue_type)")
-    train(known.selectExpr("tokens", f"array_position({names}, issue_type) - 1 AS label"), len(classes), model_path)
-    return predict(examples.where(f"created_at >= {timestamp(split)}"), model_path).selectExpr(
+    is_early = F.col("created_at") < timestamp(split)
+    known = examples.where(is_early & (F.col("label") >= 0))
+    train(known.select("tokens", "label"), len(classes), model_path)
+    return predict(examples.where(~is_early), model_path).select(
         "ticket_id",
         "issue_type",
-        f"{names}[INT(prediction)] AS predicted_type",
-        "array_max(probabilities) AS confidence",
+        F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
+        F.array_max("probabilities").alias("confidence"),
     )
 
 
@@ -72,27 +81,34 @@ def train(examples: DataFrame, classes: int, path: str) -> None:
     Each class gets one example without tokens. That smooths the priors, and keeps a class that the
     data lacks in its place.
     """
-    priors = examples.sparkSession.range(0, classes, numPartitions=1).selectExpr(
-        "CAST(array() AS ARRAY<STRING>) AS tokens", "id AS label"
+    priors = examples.sparkSession.range(0, classes, numPartitions=1).select(
+        F.array().cast("array<string>").alias("tokens"), F.col("id").alias("label")
     )
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-    Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)]).fit(examples.unionByName(priors)).save(path)
+    pipeline = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)])
+    pipeline.fit(examples.unionByName(priors)).save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add the `prediction` and the class `probabilities` of the saved model to rows with `tokens`."""
+    """Add the saved model's `prediction` and class `probabilities` to rows with `tokens`."""
     scored = PipelineModel.load(path).transform(rows)
-    return scored.select(*rows.columns, "prediction", vector_to_array("probability").alias("probabilities"))
+    probabilities = vector_to_array(F.col("probability"))
+    return scored.select(*rows.columns, "prediction", probabilities.alias("probabilities"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a rejected review has a higher risk than an approved one; ties count half."""
-    steps = scored.groupBy("risk").agg(*exprs("count_if(rejected) AS bad", "count_if(NOT rejected) AS good"))
-    area = "try_divide(sum(bad * (good_below + good / 2)), DOUBLE(sum(bad)) * sum(good))"
-    return scan_in_order(steps, [], ["risk"], good_below=sum_before("good")).selectExpr(area).first()[0]
+    steps = scored.groupBy("risk").agg(
+        F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")
+    )
+    wins = F.sum(F.col("bad") * (F.col("good_below") + F.col("good") / 2))
+    comparisons = F.sum("bad").cast("double") * F.sum("good")
+    ranked = with_running(steps, [], ["risk"], good_below=sum_before("good"))
+    return ranked.agg(F.try_divide(wins, comparisons)).first()[0]
 
 
 def accuracy(routed: DataFrame, classes: Sequence[str] = ISSUE_TYPES) -> float | None:
     """The share of correct predictions among the tickets whose issue type is a class."""
-    known = routed.where(f"issue_type IN ({listed(map(string, classes))})")
-    return known.selectExpr("avg(DOUBLE(issue_type = predicted_type))").first()[0]
+    is_right = F.col("issue_type") == F.col("predicted_type")
+    known = routed.where(F.col("issue_type").isin(*classes))
+    return known.agg(F.avg(is_right.cast("double"))).first()[0]

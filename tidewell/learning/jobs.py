@@ -8,6 +8,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.analytics.products import product_lists
 from tidewell.functions.times import timestamp
@@ -51,12 +52,13 @@ def product_recommender(
     """Learn ten products to recommend to each user, and compare them with the most viewed ones."""
     store = Store(spark, output or new_folder(spark, "recommender"))
     sessions = materialize(product_lists(read_table(spark, data_dir, "session_docs")).dropna())
-    training = sessions.where(f"start_time < {timestamp(split)}")
+    is_early = F.col("start_time") < timestamp(split)
+    training = sessions.where(is_early)
     seen = materialize(recommender.viewed(training))
     baseline = materialize(recommender.most_viewed(seen))
     recommended = store.overwrite("ranked", recommender.recommend(training, seen, baseline))
     store.overwrite("user_recommendations", recommender.as_lists(recommended, split))
-    later = recommender.viewed(sessions.where(f"start_time >= {timestamp(split)}"))
+    later = recommender.viewed(sessions.where(~is_early))
     _publish(
         store,
         hits=recommender.count_hits(recommended, later),
@@ -76,11 +78,7 @@ def event_volume_forecast(
     store = Store(spark, output or new_folder(spark, "forecast"))
     events = read_table(spark, data_dir, "event_docs")
     forecast = store.overwrite("forecast", traffic.forecast_volume(events, start, split))
-    errors = forecast.selectExpr(
-        "sum(pow(forecast - actual, 2)) AS squared_error",
-        "sum(pow(week_before - actual, 2)) AS baseline_squared_error",
-    )
-    _publish(store, **errors.first().asDict())
+    _publish(store, **traffic.squared_errors(forecast))
     return forecast.drop("week_before")
 
 
@@ -93,13 +91,18 @@ def user_segments(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each address's hours by how unusual they are for it, to find such things as login surges."""
+    """Rank each address's hours by how unusual they are for it, to find login surges and such."""
     return traffic.rank_anomalies(read_table(spark, data_dir, "event_docs"))
 
 
-def ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Discover themes that are finer than the three issue types, and give each ticket its mix."""
-    return topics.discover(read_table(spark, data_dir, "ticket_docs"))
+    store = Store(spark, output or new_folder(spark, "ticket_topics"))
+    model = store.new_path()
+    tickets = read_table(spark, data_dir, "ticket_docs")
+    mixes = store.overwrite("mixes", topics.discover(tickets, model))
+    _publish(store, model=model)
+    return mixes
 
 
 def _publish(store: Store, **figures) -> None:

@@ -7,89 +7,87 @@ product: the work grows with the number of views.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
 from tidewell.functions.times import timestamp
-from tidewell.operators.frames import stack
-from tidewell.operators.ordered import scan_in_order, sum_before
+from tidewell.operators.frames import union_all
+from tidewell.operators.ordered import with_row_number
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize
 
 LIST_LENGTH = 10
 
-# The model: how many views apart two products still count as close, and how many of its closest
-# products describe each one.
+# The model: how many views apart two products still count as close, how many of its closest
+# products describe each one, and how strongly the neighbours of rarely seen products are doubted.
 CONTEXT = 3
 NEIGHBOURS = 20
+SHRINKAGE = 10
 
-_RANKS_PER_BLOCK = 1000
+_VIEW = ["user_id", "product_id"]
+_PLACES_PER_BLOCK = 1000
 
 
 def viewed(sessions: DataFrame) -> DataFrame:
     """The distinct (`user_id`, `product_id`) of sessions that list their `products`."""
-    return sessions.selectExpr("user_id", "explode(products) AS product_id").distinct()
+    return sessions.select("user_id", F.explode("products").alias("product_id")).distinct()
 
 
 def most_viewed(seen: DataFrame) -> DataFrame:
     """For each user, the products with the most viewers among those that the user has not seen.
 
-    Someone who has seen n products finds them among the top n + `LIST_LENGTH`.
+    Someone who has seen n products finds them among the top n + `LIST_LENGTH`. These places are
+    listed block by block, as they would not fit in one array for a user who has seen very many.
     """
-    viewers = seen.groupBy("product_id").agg(*exprs("-count(*) AS negated_viewers"))
-    chart = materialize(
-        scan_in_order(viewers, [], ["negated_viewers", "product_id"], place=sum_before("1"))
-    )
+    viewers = seen.groupBy("product_id").agg((-F.count("*")).alias("most_first"))
+    chart = materialize(with_row_number(viewers, ["most_first", "product_id"], "place"))
+    block_end = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, "last")
     places = (
         seen.groupBy("user_id")
-        .agg(*exprs(f"count(*) + {LIST_LENGTH - 1} AS last"))
-        .selectExpr("*", f"explode(sequence(0, last, {_RANKS_PER_BLOCK})) AS block")
-        .selectExpr("user_id", f"explode(sequence(block, least(block + {_RANKS_PER_BLOCK - 1}, last))) AS place")
+        .agg((F.count("*") + LIST_LENGTH).alias("last"))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_BLOCK))))
+        .select("user_id", F.explode(F.sequence("block", block_end)).alias("place"))
     )
-    unseen = places.join(chart, "place").join(seen, ["user_id", "product_id"], "left_anti")
-    return top_rows(unseen, ["user_id"], ["place"], LIST_LENGTH).select("user_id", "rank_no", "product_id")
+    unseen = places.join(chart, "place").join(seen, _VIEW, "left_anti")
+    return top_rows(unseen, ["user_id"], ["place"], LIST_LENGTH).select(*_VIEW, "rank_no")
 
 
 def recommend(sessions: DataFrame, seen: DataFrame, fallback: DataFrame) -> DataFrame:
     """Each user's best unseen products by `score`, filled up from `fallback` with a score of 0."""
     offers = seen.withColumnRenamed("product_id", "source").join(_neighbours(sessions), "source")
+    evidence = [
+        offers.drop("source"),
+        fallback.withColumnRenamed("rank_no", "fallback_rank"),
+        seen.withColumn("is_seen", F.lit(True)),
+    ]
     candidates = (
-        stack(
-            [
-                offers.select("user_id", "product_id", "affinity"),
-                fallback.withColumnRenamed("rank_no", "fallback_rank"),
-                seen.selectExpr("*", "true AS is_seen"),
-            ]
-        )
-        .groupBy("user_id", "product_id")
+        union_all(evidence)
+        .groupBy(_VIEW)
         .agg(
-            *exprs(
-                "DOUBLE(coalesce(sum(affinity), 0)) AS score",
-                "min(fallback_rank) AS fallback_rank",
-                "count(is_seen) AS views",
-            )
+            F.zeroifnull(F.sum("affinity")).cast("double").alias("score"),
+            F.min("fallback_rank").alias("fallback_rank"),
+            F.count("is_seen").alias("views"),
         )
-        .where("views = 0")
+        .where(F.col("views") == 0)
     )
-    order = ["score DESC", "fallback_rank NULLS LAST", "product_id"]
-    return top_rows(candidates, ["user_id"], order, LIST_LENGTH).select("user_id", "rank_no", "product_id", "score")
+    order = [F.desc("score"), F.asc_nulls_last("fallback_rank"), "product_id"]
+    best = top_rows(candidates, ["user_id"], order, LIST_LENGTH)
+    return best.select("user_id", "rank_no", "product_id", "score")
 
 
 def as_lists(recommended: DataFrame, made_at: datetime) -> DataFrame:
     """One ordered list per user, in the shape of the `user_recommendations` table."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank_no", "product_id")))
     return recommended.groupBy("user_id").agg(
-        *exprs(
-            "sort_array(collect_list(struct(rank_no, product_id))).product_id AS recommended_products",
-            f"{timestamp(made_at)} AS last_updated",
-            f"{timestamp(made_at)} AS last_modified",
-        )
+        ranked["product_id"].alias("recommended_products"),
+        timestamp(made_at).alias("last_updated"),
+        timestamp(made_at).alias("last_modified"),
     )
 
 
 def count_hits(recommended: DataFrame, viewed_later: DataFrame) -> int:
     """The number of users who went on to view something that was recommended to them."""
-    taken = recommended.join(viewed_later, ["user_id", "product_id"], "left_semi")
-    return taken.select("user_id").distinct().count()
+    return recommended.join(viewed_later, _VIEW, "left_semi").select("user_id").distinct().count()
 
 
 def _neighbours(sessions: DataFrame) -> DataFrame:
@@ -98,12 +96,13 @@ def _neighbours(sessions: DataFrame) -> DataFrame:
     Shares are decimals, so that scores, and ties between them, do not depend on row order.
     """
     closeness = (
-        sessions.selectExpr("products", "posexplode(products) AS (position, a)")
-        .selectExpr("a", f"explode(slice(products, position + 2, {CONTEXT})) AS b")
-        .selectExpr("stack(2, a, b, b, a) AS (source, product_id)")
+        sessions.select("products", F.posexplode("products").alias("position", "a"))
+        .select("a", F.explode(F.slice("products", F.col("position") + 2, CONTEXT)).alias("b"))
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "product_id"))
         .groupBy("source", "product_id")
         .count()
     )
-    share = "CAST(count / (sum(count) OVER (PARTITION BY source) + 10) AS DECIMAL(8, 7))"
-    closest = top_rows(closeness, ["source"], ["count DESC", "product_id"], NEIGHBOURS)
-    return materialize(closest.selectExpr("source", "product_id", f"{share} AS affinity"))
+    total = F.sum("count").over(Window.partitionBy("source"))
+    affinity = (F.col("count") / (total + SHRINKAGE)).cast("decimal(8, 7)")
+    closest = top_rows(closeness, ["source"], [F.desc("count"), "product_id"], NEIGHBOURS)
+    return materialize(closest.select("source", "product_id", affinity.alias("affinity")))

@@ -2,9 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
+from tidewell.functions.columns import all_present
 from tidewell.functions.times import seconds_between
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize
@@ -12,36 +13,35 @@ from tidewell.storage.store import Store
 
 FEATURES = ("frequency", "duration", "depth")
 
+# The mean and the deviation of each feature.
+Scaling = dict[str, list[float]]
+
 
 def user_features(sessions: DataFrame) -> DataFrame:
     """Each user's session count, and the logarithms of it, of mean seconds and of mean pages."""
+    seconds = seconds_between("start_time", "end_time")
     return materialize(
-        current(sessions, "session_id", "array_size(pages_visited) AS pages")
-        .where("user_id IS NOT NULL AND pages IS NOT NULL AND end_time >= start_time")
+        current(sessions, "session_id", pages=F.array_size("pages_visited"), seconds=seconds)
+        .where(all_present("user_id", "pages") & (F.col("seconds") >= 0))
         .groupBy("user_id")
         .agg(
-            *exprs(
-                "count(*) AS sessions",
-                "log1p(count(*)) AS frequency",
-                f"log1p(DOUBLE(sum({seconds_between('start_time', 'end_time')})) / count(*)) AS duration",
-                "log1p(avg(pages)) AS depth",
-            )
+            F.count("*").alias("sessions"),
+            F.log1p(F.count("*")).alias("frequency"),
+            F.log1p(F.avg("seconds")).alias("duration"),
+            F.log1p(F.avg("pages")).alias("depth"),
         )
     )
 
 
 def learn(users: DataFrame, path: str, segments: int = 5) -> None:
     """Standardise the features, cluster them with k-means, and publish scaling and centres."""
-    spread = "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"
-    count, *moments = users.selectExpr(
-        "count(*)", *(f"array(avg({name}), {spread.format(name)})" for name in FEATURES)
-    ).first()
-    scaling = {name: moment if count else [0.0, 0.0] for name, moment in zip(FEATURES, moments, strict=True)}
+    count, *moments = users.agg(F.count("*"), *map(_mean_and_deviation, FEATURES)).first()
+    scaling = dict(zip(FEATURES, moments, strict=True))
     centres = [[0.0] * len(FEATURES)]
     if count:
-        points = users.selectExpr(f"{_standardised(scaling)} AS point")
-        means = KMeans(k=segments, seed=1, tol=0.02).fit(points.select(array_to_vector("point").alias("features")))
-        centres = sorted(centre.tolist() for centre in means.clusterCenters())
+        points = users.select(array_to_vector(F.array(_standardised(scaling))).alias("features"))
+        fitted = KMeans(k=segments, seed=1, tol=0.02).fit(points)
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     model = Store(users.sparkSession, path)
     model.state = {"scaling": scaling, "centres": centres}
     model.publish()
@@ -50,21 +50,24 @@ def learn(users: DataFrame, path: str, segments: int = 5) -> None:
 def assign(users: DataFrame, path: str) -> DataFrame:
     """Each user's nearest centre of the stored model, and the distance to it."""
     model = Store(users.sparkSession, path).state
-    distances = (
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in model["centres"]
-    )
-    options = listed(f"struct(sqrt({squared}) AS distance, {no} AS segment)" for no, squared in enumerate(distances))
-    return (
-        users.selectExpr("*", f"{_standardised(model['scaling'])} AS point")
-        .selectExpr("*", f"array_min(array({options})) AS nearest")
-        .select("user_id", "sessions", "nearest.segment", "nearest.distance")
-    )
+    point = _standardised(model["scaling"])
+    options = []
+    for segment, centre in enumerate(model["centres"]):
+        squares = [(value - middle) ** 2 for value, middle in zip(point, centre, strict=True)]
+        distance = F.sqrt(sum(squares))
+        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    placed = users.withColumn("nearest", F.array_min(F.array(options)))
+    return placed.select("user_id", "sessions", "nearest.segment", "nearest.distance")
 
 
-def _standardised(scaling: dict[str, list[float]]) -> str:
-    scaled = (
-        f"({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for name, (mean, deviation) in scaling.items()
-    )
-    return f"array({listed(scaled)})"
+def _mean_and_deviation(feature: str) -> Column:
+    # Rounding must not give a constant feature a tiny deviation.
+    deviation = F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))
+    return F.array(F.zeroifnull(F.avg(feature)), F.zeroifnull(deviation))
+
+
+def _standardised(scaling: Scaling) -> list[Column]:
+    return [
+        (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)
+        for feature, (mean, deviation) in scaling.items()
+    ]

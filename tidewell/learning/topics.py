@@ -1,59 +1,73 @@
 """Recurring themes in support tickets."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import listed, string
+from tidewell.functions.columns import evaluated_once
 from tidewell.functions.text import words
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize
 
+# The size of the model. Every word of every ticket is counted to choose the vocabulary.
 VOCABULARY_SIZE = 10_000
+
 TERMS_SHOWN = 6
 
 
-def discover(tickets: DataFrame, topics: int = 8, passes: int = 12) -> DataFrame:
+def discover(tickets: DataFrame, model_path: str, topics: int = 8, passes: int = 12) -> DataFrame:
     """Fit latent Dirichlet allocation to all messages, and give each ticket its `mix` of topics.
 
     `topic` is the strongest one, with its `topic_share` and its most typical words as
-    `topic_terms`. All four are null for a ticket without any word of the model's vocabulary.
+    `topic_terms`. All four are null for a ticket without any word of the model's vocabulary. The
+    model is saved at `model_path`, unless there are no words to learn from.
     """
-    stop_words = f"array({listed(map(string, StopWordsRemover.loadDefaultStopWords('english')))})"
-    text = "array_join(messages, ' ')"
+    text = F.array_join("messages", " ")
     texts = materialize(
-        current(tickets, "ticket_id").selectExpr("ticket_id", "issue_type", f"{words(text)} AS words")
+        current(tickets, "ticket_id").select("ticket_id", "issue_type", words(text).alias("words"))
     )
+    vocabulary = _vocabulary(texts)
+    if not vocabulary:
+        return _describe(texts, F.lit([0.0]), [[""]])
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    fitted = lda.fit(counter.transform(texts))
+    model = PipelineModel([counter, fitted])
+    model.save(model_path)
+    typical = sorted(fitted.describeTopics(TERMS_SHOWN).head(topics))
+    terms = [[vocabulary[index] for index in topic.termIndices] for topic in typical]
+    return _describe(model.transform(texts), vector_to_array(F.col("topicDistribution")), terms)
+
+
+def _vocabulary(texts: DataFrame) -> list[str]:
+    """The words that occur in the most tickets, stop words aside."""
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     commonest = (
-        texts.selectExpr(f"explode(array_except(words, {stop_words})) AS word")
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .count()
-        .orderBy(["count", "word"], ascending=[False, True])
+        .orderBy(F.desc("count"), "word")
+        .head(VOCABULARY_SIZE)
     )
-    vocabulary = [row.word for row in commonest.head(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return _describe(texts.selectExpr("*", "array(0D) AS mix"), [[""]])
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    model = lda.fit(counted)
-    typical = sorted(model.describeTopics(TERMS_SHOWN).head(topics))
-    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return _describe(mixed, [[vocabulary[index] for index in row.termIndices] for row in typical])
+    return [row.word for row in commonest if row.word not in stop_words]
 
 
-def _describe(mixed: DataFrame, terms: list[list[str]]) -> DataFrame:
-    term_lists = listed(f"array({listed(map(string, topic))})" for topic in terms)
+def _describe(tickets: DataFrame, mix: Column, terms: list[list[str]]) -> DataFrame:
+    share = F.array_max("mix")
     return (
-        mixed.selectExpr("ticket_id", "issue_type", "IF(array_max(mix) > 0, mix, NULL) AS mix")
-        .selectExpr("*", "INT(array_position(mix, array_max(mix))) - 1 AS topic")
-        .selectExpr(
+        tickets.withColumn("mix", evaluated_once(mix))
+        .withColumn("mix", F.when(share > 0, F.col("mix")))
+        .withColumn("topic", F.array_position("mix", share).cast("int") - 1)
+        .select(
             "ticket_id",
             "issue_type",
             "topic",
-            "mix[topic] AS topic_share",
-            f"array({term_lists})[topic] AS topic_terms",
+            share.alias("topic_share"),
+            F.get(F.lit(terms), "topic").alias("topic_terms"),
             "mix",
         )
     )

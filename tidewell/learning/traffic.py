@@ -1,20 +1,24 @@
 """What the event log normally looks like: to forecast it, and to notice when it does not."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.analytics.events import with_details
-from tidewell.functions.expressions import exprs, listed, string
+from tidewell.functions.columns import all_present
 from tidewell.functions.times import hour_of, timestamp
-from tidewell.operators.ordered import scan_in_order, sum_before
+from tidewell.operators.frames import from_rows
+from tidewell.operators.ordered import with_row_number
+from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize, materialize_measured
+from tidewell.storage.scratch import materialize_measured
 
 EVENT_TYPES = ("login", "view", "purchase", "logout")
 
+HOURS_PER_WEEK = 168
+
 # The level of a forecast follows this much recent history; its shape comes from all of it.
 LEVEL_PERIOD = timedelta(weeks=4)
 
@@ -23,51 +27,40 @@ FALSE_ALARM_RATE = 0.01
 
 
 def forecast_volume(
-    events: DataFrame, start: datetime, split: datetime, hours: int = 168, types: Sequence[str] = EVENT_TYPES
+    events: DataFrame, start: datetime, split: datetime, types: Sequence[str] = EVENT_TYPES
 ) -> DataFrame:
-    """Events per type for each of the `hours` from `split`, learned from `start` up to then.
+    """Events per type for each hour of the week from `split`, learned from `start` up to then.
 
     A forecast is the type's recent level times factors for the hour of day and the weekday. All
     types share the factors, which keeps them steady for rare ones. `actual` and the count of
     the `week_before` are there to compare with.
     """
-    last = split + timedelta(hours=hours - 1)
-    counts = (
-        current(events, "event_id")
-        .groupBy(*exprs("event_type", f"{hour_of('event_time')} AS hour_start"))
-        .count()
-    )
-    calendar = events.sparkSession.sql(
-        f"SELECT explode(sequence({timestamp(start)}, {timestamp(last)}, INTERVAL 1 HOUR)) AS hour_start"
-    ).selectExpr(f"explode(array({listed(map(string, types))})) AS event_type", "hour_start")
-    # From here on there is one row per type and calendar hour, whatever the size of the log.
-    per_type = "OVER (PARTITION BY event_type)"
+    counts = _hourly_counts(events, types, start, split + timedelta(hours=HOURS_PER_WEEK - 1))
+    hour, known = F.col("hour_start"), F.col("known")
+    # There is one row per type and calendar hour, so these windows do not grow with the log.
+    per_type = Window.partitionBy("event_type")
+    recent = F.when(hour >= timestamp(split - LEVEL_PERIOD), known)
+    overall = F.avg(F.when(known.isNotNull(), F.col("at_hour"))).over(per_type)
+    shape = F.try_divide(F.col("at_hour") * F.col("on_weekday"), overall * overall)
     return (
-        calendar.join(counts, ["event_type", "hour_start"], "left")
-        .selectExpr("event_type", "hour_start", "coalesce(count, 0) AS actual")
-        .selectExpr("*", f"IF(hour_start < {timestamp(split)}, actual, NULL) AS known")
-        .selectExpr(
-            "*",
-            "avg(known) OVER (PARTITION BY hour(hour_start)) AS at_hour",
-            "avg(known) OVER (PARTITION BY weekday(hour_start)) AS on_weekday",
-        )
-        .selectExpr(
-            "*",
-            f"avg(IF(hour_start >= {timestamp(split - LEVEL_PERIOD)}, known, NULL)) {per_type} AS level",
-            f"avg(IF(known IS NULL, NULL, at_hour)) {per_type} AS overall",
-            "lag(known, 168) OVER (PARTITION BY event_type ORDER BY hour_start) AS week_before",
-        )
-        .where("known IS NULL")
-        .selectExpr(
-            "event_type",
-            "hour_start",
-            "actual",
-            "coalesce(level * try_divide(at_hour * on_weekday, overall * overall), level, 0) AS forecast",
-            "week_before",
-        )
+        counts.withColumn("known", F.when(hour < timestamp(split), F.col("actual")))
+        .withColumn("at_hour", F.avg(known).over(Window.partitionBy(F.hour(hour))))
+        .withColumn("on_weekday", F.avg(known).over(Window.partitionBy(F.weekday(hour))))
+        .withColumn("level", F.zeroifnull(F.avg(recent).over(per_type)))
+        .withColumn("forecast", F.col("level") * F.coalesce(shape, F.lit(1)))
+        .withColumn("week_before", F.lag(known, HOURS_PER_WEEK).over(per_type.orderBy(hour)))
+        .where(known.isNull())
+        .select(*counts.columns, "forecast", "week_before")
     )
 
 
+def squared_errors(forecast: DataFrame) -> dict[str, float]:
+    """The summed squared error of a forecast, and that of repeating the week before."""
+    models = {"squared_error": "forecast", "baseline_squared_error": "week_before"}
+    errors = (F.sum((F.col(models[name]) - F.col("actual")) ** 2).alias(name) for name in models)
+    return forecast.agg(*errors).first().asDict()
+
+
 def rank_anomalies(events: DataFrame) -> DataFrame:
     """Every hour in which an address caused events of a type, from most to least surprising.
 
@@ -75,33 +68,46 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
     `score` is the Poisson log-likelihood ratio of the excess, so `exp(-score)` bounds the chance
     of so many events. `is_anomaly` allows for the number of hours that were looked at.
     """
-    cells, days = materialize_measured(
-        current(with_details(events, "ip"), "event_id")
-        .dropna(subset=["ip", "event_type", "event_time"])
-        .groupBy(*exprs("ip", "event_type", f"{hour_of('event_time')} AS hour_start"))
-        .agg(*exprs("count(*) AS events")),
-        "greatest(size(collect_set(CAST(hour_start AS DATE))), 1)",
+    cells, (days, total) = materialize_measured(
+        current(with_members(events, "details", ["ip"]), "event_id")
+        .where(all_present("ip", "event_type", "event_time"))
+        .groupBy("ip", "event_type", hour_of("event_time").alias("hour_start"))
+        .agg(F.count("*").alias("events")),
+        F.array(F.size(F.collect_set(F.to_date("hour_start"))), F.sum("events")),
     )
-    habits, habit_count = materialize_measured(cells.groupBy("ip", "event_type").agg(*exprs("sum(events) AS total")))
-    rhythm = (
-        cells.groupBy(*exprs("hour(hour_start) AS hour"))
-        .agg(*exprs("sum(events) AS at_hour"))
-        .selectExpr("collect_list(struct(hour, at_hour)) AS hours", "sum(at_hour) AS overall")
-        .selectExpr("inline(hours)", "overall")
+    habits, habit_count = materialize_measured(
+        cells.groupBy("ip", "event_type").agg(F.sum("events").alias("all_hours"))
     )
+    hour = F.hour("hour_start").alias("hour")
+    one_row_per_hour = cells.groupBy(hour).agg((F.sum("events") / total).alias("share_of_day"))
+
+    seen, expected = F.col("events"), F.col("expected")
     # One more event than was seen elsewhere gives a new address a small rate instead of none.
+    daily_rate = F.try_divide(F.col("all_hours") - seen + 1, F.lit(days))
+    excess = seen * F.ln(seen / expected) - seen + expected
     scored = (
-        cells.join(habits, ["ip", "event_type"])
-        .join(F.broadcast(rhythm), F.expr("hour = hour(hour_start)"))
-        .selectExpr(*cells.columns, f"(total - events + 1) * (at_hour / overall) / {days} AS expected")
-        .selectExpr("*", "IF(events > expected, events * ln(events / expected) - events + expected, 0) AS score")
-        .selectExpr("*", "-score AS negated")
+        cells.select("*", hour)
+        .join(habits, ["ip", "event_type"])
+        .join(F.broadcast(one_row_per_hour), "hour")
+        .select(*cells.columns, (daily_rate * F.col("share_of_day")).alias("expected"))
+        .withColumn("score", F.when(seen > expected, excess).otherwise(0.0))
+        .withColumn("highest_first", -F.col("score"))
     )
-    order = ["negated", "ip", "event_type", "hour_start"]
-    return scan_in_order(scored, [], order, above=sum_before("1")).selectExpr(
-        "above + 1 AS rank_no",
-        *cells.columns,
-        "expected",
-        "score",
-        f"score > ln({24 * days * habit_count / FALSE_ALARM_RATE}D) AS is_anomaly",
+    threshold = math.log(max(24 * days * habit_count, 1) / FALSE_ALARM_RATE)
+    ranked = with_row_number(scored, ["highest_first", "ip", "event_type", "hour_start"], "rank_no")
+    return ranked.drop("highest_first").withColumn("is_anomaly", F.col("score") > threshold)
+
+
+def _hourly_counts(
+    events: DataFrame, types: Sequence[str], first: datetime, last: datetime
+) -> DataFrame:
+    """The `actual` number of events for every type and hour, those without events included."""
+    hours = F.sequence(timestamp(first), timestamp(last), F.lit(timedelta(hours=1)))
+    names = from_rows(events.sparkSession, [[name] for name in types], "event_type STRING")
+    calendar = names.withColumn("hour_start", F.explode(hours))
+    counts = (
+        current(events, "event_id")
+        .groupBy("event_type", hour_of("event_time").alias("hour_start"))
+        .agg(F.count("*").alias("actual"))
     )
+    return calendar.join(counts, calendar.columns, "left").fillna(0, "actual")

@@ -1,6 +1,6 @@
 """Small helpers for building, stacking and joining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,28 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewell.functions.columns import all_of
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
-    fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{fields}>) AS row) LIMIT 0")
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(1).limit(0).select(F.lit(None).cast(struct).alias("row")).select("row.*")
+
+
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few report rows as a DataFrame. Going through Arrow avoids starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def union_labelled(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The rows of all frames, with a first `column` that holds the name of each row's frame."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The result has the key columns of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
-def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few report rows as a DataFrame. Going through Arrow avoids starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    condition = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

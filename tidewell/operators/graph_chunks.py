@@ -1,0 +1,68 @@
+"""What a task does with its share of a graph in one iteration, a bounded chunk at a time."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+_UNREACHED = 2**31 - 1
+
+
+def in_chunks(
+    process: Callable[[pa.Table], pa.RecordBatch], size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Gather batches into chunks of about `size` rows, and process each chunk on its own."""
+    chunk, rows = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield process(pa.Table.from_batches(chunk))
+            chunk, rows = [], 0
+    if rows:
+        yield process(pa.Table.from_batches(chunk))
+
+
+def find_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """For each node of the edges (`a`, `b`), the connected node of lowest rank, and that rank."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    indices = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[indices] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+    by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
+    pairs = np.argsort(by_rank)[indices].reshape(2, -1)
+
+    # Hook the higher root of each pair onto the lower and flatten the trees, until all agree.
+    root = np.arange(len(nodes))
+    while not np.array_equal(*root[pairs]):
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return pa.record_batch(
+        {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
+    )
+
+
+def shorten_distances(links: pa.Table) -> pa.RecordBatch:
+    """The nodes that these links bring closer than was known, with their new distances.
+
+    A link lists its `members`: each a node and its known distance, or null for none.
+    """
+    members = links["members"].combine_chunks()
+    names, known = members.flatten().flatten()
+    names = names.dictionary_encode()
+    node, link = names.indices.to_numpy(), members.value_parent_indices().to_numpy()
+    link_starts = np.flatnonzero(np.diff(link, prepend=-1))
+    before = np.empty(len(names.dictionary), np.int64)
+    before[node] = known.fill_null(_UNREACHED)
+
+    distance = before.copy()
+    while True:
+        offered = np.minimum.reduceat(distance[node], link_starts)[link] + 1
+        is_shorter = offered < distance[node]
+        if not is_shorter.any():
+            break
+        np.minimum.at(distance, node[is_shorter], offered[is_shorter])
+    reached = pa.record_batch({"node": names.dictionary, "distance": distance.astype(np.int32)})
+    return reached.filter(distance < before)

@@ -1,26 +1,30 @@
 """Iterative graph algorithms. They write their progress, so a lost executor costs little."""
 
+from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs
-from tidewell.operators.frames import stack
+from tidewell.operators import graph_chunks
+from tidewell.operators.frames import union_all
 from tidewell.storage.scratch import materialize, materialize_measured
 
-# The most edges that a task holds in memory at a time.
-EDGES_PER_CHUNK = 1_000_000
+# Tasks get this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(graph_chunks)
+
+# The most edges or links that a task holds in memory at a time.
+CHUNK_SIZE = 500_000
 
 # The edges that leave one node are joined in shards of about this size.
-EDGES_PER_SHARD = 200_000
+SHARD_SIZE = 200_000
 
 # Iterations planned as one query: more saves writes, fewer keeps plans small.
 ITERATIONS_PER_WRITE = 5
 
 
-def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `component`: an arbitrary node connected to it.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of
@@ -34,90 +38,58 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
         edges, remaining = materialize_measured(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            .where(F.col("new_a") != F.col("new_b"))
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
         if not remaining:
             break
     components = merges.pop()
     for leaders in reversed(merges):
-        components = materialize(
-            leaders.join(components.toDF("leader", "final"), "leader", "left").selectExpr(
-                "node", "coalesce(final, leader) AS leader"
-            )
-        )
+        followed = leaders.join(components.toDF("leader", "final"), "leader", "left")
+        components = materialize(followed.select("node", F.coalesce("final", "leader").alias("to")))
     return components.toDF("node", "component")
 
 
-def _leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
-    """Each node's `leader`: the node of lowest rank that some chunk of edges connects it to."""
-
-    # Local functions are shipped by value, so executors need not have this package installed.
-    def lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
-        """For nodes numbered from 0: hook the higher root of each pair onto the lower, repeat."""
-        root = np.arange(size)
-        while not np.array_equal(*root[pairs]):
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        return root
-
-    def merge_chunk(chunk: pa.Table) -> pa.RecordBatch:
-        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
-        indices = ends.indices.to_numpy()
-        ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[indices] = np.concatenate([chunk["a_rank"], chunk["b_rank"]])
-        by_rank = np.argsort(ranks)
-        nodes, numbers = ends.dictionary.take(by_rank), np.argsort(by_rank)
-        root = lowest_connected(numbers[indices].reshape(2, -1), len(nodes))
-        columns = {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
-        return pa.record_batch(columns)
-
-    def merge_chunks(batches):
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= chunk_size:
-                yield merge_chunk(pa.Table.from_batches(chunk))
-                chunk, size = [], 0
-        if size:
-            yield merge_chunk(pa.Table.from_batches(chunk))
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in "ab"))
-        .mapInArrow(merge_chunks, f"node {node_type}, leader {node_type}, rank BIGINT")
-        .groupBy("node")
-        .agg(*exprs("min(struct(rank, leader)).leader AS leader"))
-    )
-
-
-def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
+def distances(links: DataFrame, sources: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The `distance` of each reachable `node` from the nodes in `sources`, without a depth limit.
 
-    `links` has the columns `link` and `node`; all nodes of a link are one step apart, and their
-    pairs are never listed.
+    `links` has the columns `link` and `node`. The nodes of a link, which come from one input row,
+    are one step apart, and their pairs are never listed. In an iteration each task follows its
+    links as far as they lead, so a long chain need not take an iteration per step.
     """
-    frontier, size = materialize_measured(sources.selectExpr("node", "0 AS distance"))
-    levels = [frontier]
-    while size:
-        crossed = links.join(frontier, "node", "left_semi").selectExpr("link")
-        neighbours = links.join(crossed, "link", "left_semi")
-        # A neighbour that was seen before can only be in this level or the one before it.
-        frontier, size = materialize_measured(
-            stack([neighbours.selectExpr("node", f"{len(levels)} AS distance"), *levels[-2:]])
+    known = materialize(sources.select("node", F.lit(0).alias("distance")))
+    shorten = partial(graph_chunks.in_chunks, graph_chunks.shorten_distances, chunk_size)
+    for step in count(1):
+        # Distances up to `step` are final, so a link that has no others has nothing to add.
+        is_open = F.bool_or(F.isnull("distance") | (F.col("distance") > step))
+        open_links = (
+            links.join(known, "node", "left")
+            .groupBy("link")
+            .agg(
+                F.collect_list(F.struct("node", "distance")).alias("members"),
+                is_open.alias("is_open"),
+            )
+            .where("is_open")
+        )
+        if step % ITERATIONS_PER_WRITE == 0:
+            open_links = materialize(open_links)
+            links = open_links.select("link", F.explode("members.node").alias("node"))
+        shorter = open_links.select("members").mapInArrow(shorten, known.schema)
+        merged, changes = materialize_measured(
+            union_all([known, shorter.withColumn("is_new", F.lit(True))])
             .groupBy("node")
-            .agg(*exprs("min(distance) AS distance"))
-            .where(f"distance = {len(levels)}")
+            .agg(F.min("distance").alias("distance"), F.bool_or("is_new").alias("is_new")),
+            F.count("is_new"),
         )
-        levels.append(frontier)
-    return stack(levels)
+        known = merged.drop("is_new")
+        if not changes:
+            break
+    return known
 
 
 def propagate(
-    nodes: DataFrame, edges: DataFrame, iterations: int, shard_size: int = EDGES_PER_SHARD
+    nodes: DataFrame, edges: DataFrame, iterations: int, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Repeat `value = base + sum(weight * value of source)` for all nodes at once.
 
@@ -126,37 +98,51 @@ def propagate(
     into shards, and its value is sent to each of them.
     """
     # A node's base rides on an edge to itself, so that an iteration is one join and one sum.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "value")
-    links = edges.selectExpr("source", "target", "weight", "0D AS base")
-    terms, size = materialize_measured(stack([links, loops]))
-    values = terms.where("value IS NOT NULL").selectExpr("source", "value")
+    loops = nodes.select("node", "node", "base", "value").toDF("source", "target", "base", "value")
+    terms, size = materialize_measured(union_all([edges, loops]).fillna(0.0, ["weight", "base"]))
+    values = terms.where(F.isnotnull("value")).select("source", "value")
     terms, keys = terms.drop("value"), ["source"]
 
-    is_salted = size > shard_size
-    if is_salted:
-        hot_sources = materialize(
-            terms.groupBy("source")
-            .agg(*exprs(f"ceil(count(*) / {shard_size}) AS shards"))
-            .where("shards > 1")
-        )
-        terms = materialize(_sharded(terms, hot_sources, "pmod(xxhash64(target), shards)"))
+    hot_sources = _hot_sources(terms, shard_size) if size > shard_size else None
+    if hot_sources is not None:
+        terms = materialize(_sharded(terms, hot_sources, F.pmod(F.xxhash64("target"), "shards")))
         keys.append("shard")
 
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    new_value = F.sum(F.col("base") + F.col("weight") * F.col("value")).alias("value")
     for done in range(1, iterations + 1):
-        if is_salted:
-            values = _sharded(values, hot_sources, "explode(sequence(0, shards - 1))")
-        values = (
-            terms.join(values.hint("shuffle_hash"), keys)
-            .groupBy("target")
-            .agg(*exprs("sum(base + weight * value) AS value"))
-            .withColumnRenamed("target", "source")
-        )
+        if hot_sources is not None:
+            values = _sharded(values, hot_sources, every_shard)
+        # A hash join lets the iterations of one query share the shuffled edges without sorting.
+        flows = terms.join(values.hint("shuffle_hash"), keys)
+        values = flows.groupBy("target").agg(new_value).toDF("source", "value")
         if done % ITERATIONS_PER_WRITE == 0 and done < iterations:
             values = materialize(values)
-    return values.withColumnRenamed("source", "node")
+    return values.toDF("node", "value")
+
+
+def _leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """Each node's `leader`: the node of lowest rank that some chunk of edges connects it to."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInArrow(
+            partial(graph_chunks.in_chunks, graph_chunks.find_leaders, chunk_size),
+            f"node {node_type}, leader {node_type}, rank BIGINT",
+        )
+        .groupBy("node")
+        .agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))
+    )
+
+
+def _hot_sources(edges: DataFrame, shard_size: int) -> DataFrame | None:
+    """The sources whose edges need several `shards`, if there are any."""
+    shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    hot, found = materialize_measured(shards.where(F.col("shards") > 1))
+    return hot if found else None
 
 
-def _sharded(rows: DataFrame, hot_sources: DataFrame, shard: str) -> DataFrame:
-    """Add `shard`, an expression over the number of `shards` that a row's source has."""
+def _sharded(rows: DataFrame, hot_sources: DataFrame, shard: Column) -> DataFrame:
+    """Add `shard`, a column over the number of `shards` that a row's source has."""
     counted = rows.join(hot_sources, "source", "left").fillna({"shards": 1})
-    return counted.selectExpr(*rows.columns, f"{shard} AS shard")
+    return counted.withColumn("shard", shard).drop("shards")

@@ -5,73 +5,59 @@ size. The window runs within each slice, and a key that spans several slices is
 from one summary row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
 from tidewell.operators.frames import join_null_safe
 from tidewell.storage.scratch import materialize_measured
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_POSITION_IF_SET = "IF({value} IS NULL, NULL, {position})"
-
 
 @dataclass(frozen=True)
 class Running:
     """A value that a row gets from the other rows of its key. Made by the functions below.
 
     Attributes:
-        value: What each row contributes.
-        window_function: How contributions are gathered, both within a slice and across slices.
-        frame: The rows that `window_function` sees.
-        slice_summary: The aggregate that makes one contribution of a key's rows in a slice.
-        combination: How the `local` result and the one `carried` over from other slices combine.
+        column: What each row contributes.
+        gather: The window function that gathers a column, both within a slice and across slices.
+        summarise: The aggregate that stands for a key's rows in one slice, given their positions.
+        combine: How the result within a slice and the one from other slices make the value.
     """
 
-    value: str
-    window_function: str
-    frame: str
-    slice_summary: str
-    combination: str
-
-    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
-        """The window expression for `value`."""
-        window = f"PARTITION BY {listed(partition)} ORDER BY {listed(order)} {self.frame}"
-        return f"{self.window_function.format(value=value)} OVER ({window})"
+    column: str
+    gather: Callable[[str, WindowSpec], Column]
+    summarise: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def sum_before(value: str) -> Running:
+def sum_before(column: str) -> Running:
     """The sum over all earlier rows; 0 if there are none."""
-    combination = "coalesce({local}, 0) + coalesce({carried}, 0)"
-    return Running(value, "sum({value})", _EARLIER, "sum({value})", combination)
+    return _before(column, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
 
 
-def max_before(value: str) -> Running:
+def max_before(column: str) -> Running:
     """The greatest value of all earlier rows."""
-    return Running(value, "max({value})", _EARLIER, "max({value})", "greatest({local}, {carried})")
+    return _before(column, F.max, F.greatest)
 
 
-def min_before(value: str) -> Running:
+def min_before(column: str) -> Running:
     """The least value of all earlier rows."""
-    return Running(value, "min({value})", _EARLIER, "min({value})", "least({local}, {carried})")
+    return _before(column, F.min, F.least)
 
 
-def last_before(value: str) -> Running:
+def last_before(column: str) -> Running:
     """The value of the nearest earlier row where it is not null."""
-    summary = f"max_by({{value}}, {_POSITION_IF_SET})"
-    return Running(value, "lag({value}) IGNORE NULLS", "", summary, "coalesce({local}, {carried})")
+    return _nearest(column, "lag", F.max_by)
 
 
-def first_after(value: str) -> Running:
+def first_after(column: str) -> Running:
     """The value of the nearest later row where it is not null."""
-    summary = f"min_by({{value}}, {_POSITION_IF_SET})"
-    return Running(value, "lead({value}) IGNORE NULLS", "", summary, "coalesce({local}, {carried})")
+    return _nearest(column, "lead", F.min_by)
 
 
-def scan_in_order(
+def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **results: Running
 ) -> DataFrame:
     """Add one column per entry of `results`, computed within `keys` along ascending `order`.
@@ -79,25 +65,50 @@ def scan_in_order(
     Without keys, the whole input is one sequence. Rows that tie on `order` come in any order and
     are never parted, so end `order` with a column that tells them apart.
     """
-    hashed = rows.selectExpr("*", f"xxhash64({listed(keys) or 0}) AS _group")
-    ranged = hashed.repartitionByRange("_group", *order)
-    # The slice boundaries are sampled. Storing the slices gives every later reader the same ones.
-    sliced, slices = materialize_measured(
-        ranged.selectExpr("*", "spark_partition_id() AS _slice"), "coalesce(max(_slice), 0) + 1"
+    ranged = (
+        rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+        .repartitionByRange("_group", *order)
+        .withColumn("_slice", F.spark_partition_id())
     )
+    # The slice boundaries are sampled. Storing the slices gives every later reader the same ones.
+    sliced, last_slice = materialize_measured(ranged, F.max("_slice"))
     piece = ["_slice", *keys]
-    if slices > 1:
+    if last_slice:
         carried = F.broadcast(_carried_values(sliced, keys, order, results))
-        sliced = join_null_safe(sliced.repartitionById(slices, "_slice"), carried, piece, "left")
-    columns = (
-        running.combination.format(
-            local=running.over(running.value, piece, order),
-            carried=f"_carried_{name}" if slices > 1 else "NULL",
-        )
-        + f" AS {name}"
-        for name, running in results.items()
-    )
-    return sliced.selectExpr(*rows.columns, *columns)
+        one_task_per_slice = sliced.repartitionById(last_slice + 1, "_slice")
+        sliced = join_null_safe(one_task_per_slice, carried, piece, "left")
+
+    window = Window.partitionBy(*piece).orderBy(*order)
+    columns = []
+    for name, running in results.items():
+        from_other_slices = F.col(f"_carried_{name}") if last_slice else F.lit(None)
+        value = running.combine(running.gather(running.column, window), from_other_slices)
+        columns.append(value.alias(name))
+    return sliced.select(*rows.columns, *columns)
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 along ascending `order`, without gathering them in one task."""
+    counted = with_running(rows.withColumn("_one", F.lit(1)), [], order, _above=sum_before("_one"))
+    return counted.select((F.col("_above") + 1).alias(name), *rows.columns)
+
+
+def _before(column: str, aggregate: Callable, combine: Callable) -> Running:
+    def gather(name: str, window: WindowSpec) -> Column:
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Running(column, gather, lambda _: aggregate(column), combine)
+
+
+def _nearest(column: str, offset_function: str, pick: Callable) -> Running:
+    def gather(name: str, window: WindowSpec) -> Column:
+        # PySpark's `lag` and `lead` cannot skip nulls, but those of Spark SQL can.
+        return F.expr(f"{offset_function}(`{name}`) IGNORE NULLS").over(window)
+
+    def summarise(position: Column) -> Column:
+        return pick(column, F.when(F.isnotnull(column), position))
+
+    return Running(column, gather, summarise, F.coalesce)
 
 
 def _carried_values(
@@ -108,20 +119,17 @@ def _carried_values(
     Only the first and the last key of a slice can continue elsewhere, so there are two rows per
     slice at most, whatever the size of the data.
     """
-    edges = sliced.groupBy("_slice").agg(*exprs("min(_group) AS _first", "max(_group) AS _last"))
-    position = f"struct({listed(order)})"
-    summaries = (
-        f"{running.slice_summary.format(value=running.value, position=position)} AS {name}"
-        for name, running in results.items()
-    )
-    carried = (
-        f"{running.over(name, ['_group', *keys], ['_slice'])} AS _carried_{name}"
-        for name, running in results.items()
-    )
+    edges = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_edges"))
+    position = F.struct(*order)
+    window = Window.partitionBy("_group", *keys).orderBy("_slice")
+    summaries, carried = [], []
+    for name, running in results.items():
+        summaries.append(running.summarise(position).alias(name))
+        carried.append(running.gather(name, window).alias(f"_carried_{name}"))
     return (
         sliced.join(F.broadcast(edges), "_slice")
-        .where("_group IN (_first, _last)")
+        .where(F.array_contains("_edges", F.col("_group")))
         .groupBy("_slice", "_group", *keys)
-        .agg(*exprs(*summaries))
-        .selectExpr("_slice", *keys, *carried)
+        .agg(*summaries)
+        .select("_slice", *keys, *carried)
     )

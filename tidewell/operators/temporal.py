@@ -1,17 +1,17 @@
 """Joins along time whose work grows with the inputs, not with the pairs that share a key."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
-from tidewell.functions.times import micros_between, timestamp
-from tidewell.operators.frames import stack
-from tidewell.operators.ordered import first_after, last_before, min_before, scan_in_order
+from tidewell.functions.columns import named
+from tidewell.functions.times import micros_since
+from tidewell.operators.frames import union_all
+from tidewell.operators.ordered import first_after, last_before, min_before, with_running
 from tidewell.storage.scratch import materialize
 
-_START_OF_TIME = timestamp("0001-01-01")
-
 
 def join_as_of(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
@@ -21,20 +21,20 @@ def join_as_of(
     With `forward`, it is the earliest fact at or after that time. Both sides have the columns
     `keys` and `time`, which should identify a fact. Null keys and times match nothing.
     """
-    payload = [column for column in facts.columns if column not in keys]
-    known = facts.dropna(subset=[*keys, time]).selectExpr(
-        *keys, time, f"{forward} AS _is_second", f"struct({listed(payload)}) AS _fact"
-    )
-    asked = probes.selectExpr("*", f"{not forward} AS _is_second", "xxhash64(*) AS _spread")
-    scanned = scan_in_order(
-        stack([asked, known]),
+    payload = F.struct(*(name for name in facts.columns if name not in keys))
+    known = facts.dropna(subset=[*keys, time]).select(*keys, time, payload.alias("_fact"))
+    # At equal times, a fact must lie on the side of the probe that is searched. `_spread` lets a
+    # flood of probes with one key and time be cut into several slices.
+    is_second = F.isnotnull("_fact") if forward else F.isnull("_fact")
+    timeline = union_all([probes.withColumn("_spread", F.xxhash64(*probes.columns)), known])
+    matched = with_running(
+        timeline.withColumn("_is_second", is_second),
         keys,
         [time, "_is_second", "_spread"],
         _nearest=first_after("_fact") if forward else last_before("_fact"),
     )
-    return scanned.where("_fact IS NULL").selectExpr(
-        *probes.columns, f"IF({time} IS NULL, NULL, _nearest) AS match"
-    )
+    match = F.when(F.isnotnull(time), F.col("_nearest"))
+    return matched.where(F.isnull("_fact")).select(*probes.columns, match.alias("match"))
 
 
 def best_covering_interval(
@@ -43,55 +43,58 @@ def best_covering_interval(
     """For each point, the least `choice` among the intervals of its key that contain it.
 
     `points` has `key`, `point_id` and `time`; `intervals` has `key`, `start` and `end` (both
-    inclusive) and `choice`. The result has `point_id`, `time` and `choice` for covered points.
+    inclusive) and `choice`. The result has `point_id`, `time` and `choice`, which is null for a
+    point that nothing covers.
 
     This is a centred interval tree laid flat. Halving the time axis again and again, each
     interval belongs to the level that first parts its two ends. There it covers the tail of one
     block and the head of the next, so the intervals around a point are found by a running
     minimum towards the cut, in one block for each level that the key uses.
     """
+    highest_differing_bit = F.length(F.bin(F.col("start").bitwiseXOR(F.col("end")))) - 1
     levelled = materialize(
-        intervals.where(f"{key} IS NOT NULL AND start <= end")
-        .selectExpr(key, "choice", f"{_tick('start')} AS start", f"{_tick('end')} AS end")
-        .selectExpr("*", "length(bin(start ^ end)) - 1 AS level")
+        intervals.where(F.isnotnull(key) & (F.col("start") <= F.col("end")))
+        .select(key, "choice", _tick("start").alias("start"), _tick("end").alias("end"))
+        .withColumn("level", highest_differing_bit)
     )
-    levels = materialize(levelled.groupBy(key).agg(*exprs("collect_set(level) AS levels")))
-    ends = levelled.selectExpr(key, "level", "choice", "explode(array(start, end)) AS tick")
+    # A key has 64 levels at most.
+    levels = materialize(levelled.groupBy(key).agg(F.collect_set("level").alias("levels")))
+    ends = levelled.select(key, "level", "choice", F.explode(F.array("start", "end")).alias("tick"))
     probes = (
-        points.where("time IS NOT NULL")
-        .selectExpr(key, point_id, "time", f"{_tick('time')} AS tick")
-        .join(levels, key)
-        .selectExpr(key, point_id, "time", "tick", "explode(levels) AS level")
+        points.select(key, point_id, "time", _tick("time").alias("tick"))
+        .join(levels, key, "left")
+        .withColumn("level", F.explode_outer("levels"))
+        .drop("levels")
     )
+    towards_cut = F.when(F.col("block") % 2 == 0, F.col("tick")).otherwise(-F.col("tick"))
     placed = (
-        stack([ends, probes])
-        .selectExpr("*", "shiftright(tick, level) AS block")
-        .selectExpr("* EXCEPT (tick)", "IF(block % 2 = 0, tick, -tick) AS position")
-    )
-    # An interval's end has no point id, so it sorts before the points at the same position.
-    scanned = scan_in_order(
-        placed, [key, "level", "block"], ["position", point_id], best=min_before("choice")
+        union_all([ends, probes])
+        .withColumn("block", F.call_function("shiftright", "tick", "level"))
+        .withColumn("tick", towards_cut)
     )
+    # An interval's end has no point id, so it sorts before the points at the same tick.
     return (
-        scanned.where(f"{point_id} IS NOT NULL AND best IS NOT NULL")
+        with_running(placed, [key, "level", "block"], ["tick", point_id], best=min_before("choice"))
+        .where(F.isnotnull(point_id))
         .groupBy(point_id, "time")
-        .agg(*exprs("min(best) AS choice"))
+        .agg(F.min("best").alias("choice"))
     )
 
 
-def spread_over_days(spans: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
+def spread_over_days(spans: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat the `totals` of spans for each `day` from their `first_day` to their `last_day`.
 
     Spans with the same keys and ends are added up first, so the number of rows that are repeated
     is bounded by the calendar.
     """
     return (
-        spans.where("first_day <= last_day")
+        spans.where(F.col("first_day") <= F.col("last_day"))
         .groupBy(*keys, "first_day", "last_day")
-        .agg(*exprs(*totals))
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+        .agg(*named(totals))
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     )
 
 
-def _tick(time: str) -> str:
-    return micros_between(_START_OF_TIME, time)
+def _tick(time: str) -> Column:
+    """A time as an integer that is never negative."""
+    return micros_since(date.min, time)

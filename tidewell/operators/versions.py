@@ -2,62 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import listed
-from tidewell.operators.frames import join_null_safe, stack
+from tidewell.functions.columns import ColumnOrName, all_present
+from tidewell.operators.frames import join_null_safe, union_all
 from tidewell.sources.schemas import DOCUMENT_VERSION
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int
+) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in `rank_no`.
 
     Spark applies a rank filter on both sides of the shuffle, so each task sends at most `limit`
     rows of a hot key.
     """
-    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)})"
-    return rows.selectExpr("*", f"{rank} AS rank_no").where(f"rank_no <= {limit}")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `version` columns, where null is the lowest."""
-    order = [f"{column} DESC NULLS LAST" for column in version]
-    return top_rows(rows, keys, order, 1).drop("rank_no")
+    return top_rows(rows, keys, [F.desc_nulls_last(name) for name in version], 1).drop("rank_no")
+
+
+def lower_ids(documents: DataFrame) -> dict[str, Column]:
+    """The text id columns in lower case, because writers spell the same UUID both ways."""
+    return {
+        name: F.lower(name)
+        for name, kind in documents.dtypes
+        if name.endswith("_id") and kind == "string"
+    }
 
 
-def with_lower_ids(documents: DataFrame) -> DataFrame:
-    """Text ids in lower case, because writers spell the same UUID both ways."""
-    return documents.selectExpr(
-        *(
-            f"lower({name}) AS {name}" if name.endswith("_id") and kind == "string" else f"`{name}`"
-            for name, kind in documents.dtypes
-        )
-    )
+def versions_of(documents: DataFrame, *required: str) -> DataFrame:
+    """All stored versions that have values in the `required` columns, with ids in lower case."""
+    return documents.where(all_present(*required)).withColumns(lower_ids(documents))
 
 
-def current(documents: DataFrame, key: str, *derived: str) -> DataFrame:
+def current(documents: DataFrame, key: str, **derived: Column) -> DataFrame:
     """The newest version of every document that has a key, with ids in lower case.
 
     `derived` columns are computed first, so that a list or text that is needed only for them is
     not shuffled.
     """
-    keyed = with_lower_ids(documents.where(f"{key} IS NOT NULL"))
-    return newest(keyed.selectExpr("*", *derived) if derived else keyed, [key], DOCUMENT_VERSION)
+    return newest(versions_of(documents, key).withColumns(derived), [key], DOCUMENT_VERSION)
 
 
-def overlay(
+def apply_upserts(
     parts: Sequence[DataFrame], keys: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply batches of upserts to the first part. No part holds a key twice.
+    """Apply one or more batches of upserts to the first part. No part holds a key twice.
 
-    The greatest `version` wins, then the later part. Only rows whose key was touched are
-    ranked; the bulk of the first part just passes an anti join.
+    The greatest `version` wins, then the later part. Only rows whose key was touched are ranked;
+    the bulk of the first part just passes an anti join.
     """
-    if not keys or len(parts) == 1:
-        return stack(parts)
-    base, *changes = [part.selectExpr("*", f"{no} AS _part") for no, part in enumerate(parts)]
-    touched = stack(changes).select(*keys)
+    base, *changes = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts))
+    touched = union_all(changes).select(*keys)
     if version:
         changes.append(join_null_safe(base, touched, keys, "left_semi"))
-    winners = newest(stack(changes), keys, [*version, "_part"]) if changes[1:] else changes[0]
+    winners = union_all(changes)
+    if len(changes) > 1:
+        winners = newest(winners, keys, [*version, "_part"])
     return join_null_safe(base, touched, keys, "left_anti").unionByName(winners).drop("_part")

@@ -2,35 +2,28 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
+from tidewell.operators.versions import lower_ids
+from tidewell.plans.rules import not_null
 from tidewell.plans.shop import USER_SESSIONS
-from tidewell.plans.table import TablePlan, not_null
+from tidewell.plans.table import TablePlan
 
-# Each user's latest review of each product: a key of two columns, and a derived column.
+# Each user's latest review of each product: a key of two columns, and a computed column.
 LATEST_VERDICTS = TablePlan(
     name="latest_verdicts",
+    columns=["user_id", "product_id", "review_id", "rating", "flag_count", "last_modified"],
     keys=["user_id", "product_id"],
-    transform={
-        "user_id": "lower(user_id)",
-        "product_id": "lower(product_id)",
-        "review_id": "lower(review_id)",
-        "rating": "rating",
-        "flag_count": "array_size(flags)",
-        "last_modified": "last_modified",
-    },
+    transform=lambda reviews: {**lower_ids(reviews), "flag_count": F.array_size("flags")},
     shape_rules=[not_null("user_id"), not_null("product_id")],
 )
 
 # Every event that has an id, with the stored document that its row came from.
 UNCHECKED_EVENTS = TablePlan(
     name="unchecked_events",
+    columns=["event_id", "doc_id", "event_time", "event_type", "last_modified"],
     keys=["event_id"],
-    transform={
-        "event_id": "lower(event_id)",
-        "doc_id": "doc_id",
-        "event_time": "event_time",
-        "event_type": "event_type",
-        "last_modified": "last_modified",
-    },
+    transform=lower_ids,
     shape_rules=[not_null("event_id")],
 )
 

@@ -1,25 +1,23 @@
 """The seven replicated tables of the web shop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from tidewell.functions.json_values import parse_json
-from tidewell.functions.text import is_uuid
-from tidewell.plans.table import Rule, TablePlan, not_null
-from tidewell.sources.schemas import COLLECTIONS, JSON_FIELDS, TIME, key_of
-
-MONEY = "DECIMAL(10, 2)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-
-def _at_most(characters: int, column: str) -> Rule:
-    return Rule(column, "length", f"length({column}) > {characters}")
+from tidewell.plans import rules
+from tidewell.plans.rules import Rule
+from tidewell.plans.table import TablePlan
+from tidewell.sources.schemas import COLLECTIONS, JSON_FIELDS, TIME, key_of
 
 
 def _table(
     name: str,
     collection: str,
-    constraints: Sequence[Rule] = (),
+    *,
     shape_rules: Sequence[Rule] = (),
-    **transform: str,
+    constraints: Sequence[Rule] = (),
+    **conversions: Callable[[Column], Column],
 ) -> TablePlan:
     """A plan with what all seven tables share, plus the table's own rules and conversions.
 
@@ -28,58 +26,57 @@ def _table(
     """
     fields = COLLECTIONS[collection]
     ids = [field for field in fields if field.endswith("_id")]
+    times = [field for field in fields if fields[field] == TIME]
     nested = [field for field in fields if field in JSON_FIELDS]
+    required = [field for field in fields if field not in nested]
+    conversions |= dict.fromkeys(ids, F.lower) | dict.fromkeys(nested, _or_json_null)
     return TablePlan(
         name=name,
+        columns=list(fields),
         keys=[key_of(collection)],
-        transform={
-            **{field: field for field in fields},
-            **{field: f"lower({field})" for field in ids},
-            **{field: f"coalesce({field}, 'null')" for field in nested},
-            **transform,
-        },
-        shape_rules=[
-            *(not_null(field) for field, kind in fields.items() if kind == TIME),
-            *(
-                Rule(field, "json", f"{field} IS NOT NULL AND {parse_json(field)} IS NULL")
-                for field in nested
-            ),
-            *shape_rules,
-        ],
-        constraints=[
-            *(not_null(field) for field in fields if field not in nested),
-            *(Rule(field, "uuid", f"NOT {is_uuid(field)}") for field in ids),
-            *constraints,
-        ],
+        transform=lambda _: {field: to(F.col(field)) for field, to in conversions.items()},
+        shape_rules=[*map(rules.not_null, times), *map(rules.valid_json, nested), *shape_rules],
+        constraints=[*map(rules.not_null, required), *map(rules.valid_uuid, ids), *constraints],
     )
 
 
-_ROUNDED_PRICE = f"try_cast(current_price AS {MONEY})"
-_HAS_GAPS = "exists(price_changes, change -> change.price_date IS NULL OR change.price IS NULL)"
+def _or_json_null(text: Column) -> Column:
+    return F.coalesce(text, F.lit("null"))
+
+
+def _to_money(price: Column) -> Column:
+    """Rounded half away from zero; null if that is not finite or does not fit."""
+    return price.try_cast("decimal(10, 2)")
+
+
+def _has_gaps(changes: Column) -> Column:
+    return changes.isNull() | F.exists(
+        changes, lambda change: change["price_date"].isNull() | change["price"].isNull()
+    )
+
 
 USER_SESSIONS = _table("user_sessions", "session_docs")
 PRODUCT_PRICE_HISTORY = _table(
     "product_price_history",
     "price_docs",
+    shape_rules=[rules.not_null("current_price"), Rule("price_changes", "complete", _has_gaps)],
     constraints=[
-        _at_most(3, "currency"),
-        Rule("current_price", "range", f"current_price IS NOT NULL AND {_ROUNDED_PRICE} IS NULL"),
-    ],
-    shape_rules=[
-        not_null("current_price"),
-        Rule("price_changes", "complete", f"price_changes IS NULL OR {_HAS_GAPS}"),
+        rules.max_length("currency", 3),
+        rules.converts("current_price", "range", _to_money),
     ],
-    current_price=_ROUNDED_PRICE,
+    current_price=_to_money,
 )
-EVENT_LOGS = _table("event_logs", "event_docs", [_at_most(50, "event_type")])
+EVENT_LOGS = _table("event_logs", "event_docs", constraints=[rules.max_length("event_type", 50)])
 SUPPORT_TICKETS = _table(
-    "support_tickets", "ticket_docs", [_at_most(20, "status"), _at_most(20, "issue_type")]
+    "support_tickets",
+    "ticket_docs",
+    constraints=[rules.max_length("status", 20), rules.max_length("issue_type", 20)],
 )
 USER_RECOMMENDATIONS = _table("user_recommendations", "recommendation_docs")
 MODERATION_QUEUE = _table(
     "moderation_queue",
     "review_docs",
-    [Rule("rating", "range", "rating NOT BETWEEN 1 AND 5"), _at_most(20, "moderation_status")],
+    constraints=[rules.in_range("rating", 1, 5), rules.max_length("moderation_status", 20)],
 )
 SEARCH_QUERIES = _table("search_queries", "search_docs")
 

@@ -1,32 +1,14 @@
 """How documents become the rows of a keyed table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
-from tidewell.functions.expressions import listed, string
+from tidewell.plans.rules import Rule
 from tidewell.sources.schemas import DOCUMENT_VERSION
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A check of one column. `broken_when` is a SQL predicate on a document; null passes."""
-
-    column: str
-    name: str
-    broken_when: str
-
-
-def not_null(column: str) -> Rule:
-    """The rule that a column has a value."""
-    return Rule(column, "not_null", f"{column} IS NULL")
-
-
-def broken_rules(rules: Sequence[Rule], label: str = "{0.column}:{0.name}") -> str:
-    """An expression for the labels of the rules that a document breaks, joined by commas."""
-    labels = [f"IF({rule.broken_when}, {string(label.format(rule))}, NULL)" for rule in rules]
-    return f"concat_ws({listed([string(','), *labels])})"
+Transform = Callable[[DataFrame], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -35,9 +17,10 @@ class TablePlan:
 
     Attributes:
         name: The table's name.
+        columns: The table's columns in order.
         keys: The columns that identify a row.
-        transform: Each column of the table, as SQL text or a Column over the document. It is
-            evaluated only for documents that pass all rules.
+        transform: Given the documents, the columns that are computed, by name. All others are
+            copied. They are evaluated only for documents that pass all rules.
         shape_rules: A document that breaks one cannot be made into a row. It is *skipped*.
         constraints: A document that breaks one would make a row that the table does not allow.
             It is *rejected*, which fails a strict load.
@@ -46,21 +29,17 @@ class TablePlan:
     """
 
     name: str
+    columns: Sequence[str]
     keys: Sequence[str]
-    transform: Mapping[str, str | Column]
+    transform: Transform | None = None
     shape_rules: Sequence[Rule] = ()
     constraints: Sequence[Rule] = ()
     version: Sequence[str] = DOCUMENT_VERSION
 
     def __post_init__(self):
-        if not self.keys or not set(self.keys) <= set(self.transform):
+        if not self.keys or not set(self.keys) <= set(self.columns):
             raise ValueError(f"The keys of {self.name} must be among its columns")
 
-    @property
-    def columns(self) -> list[str]:
-        """The table's columns in order."""
-        return list(self.transform)
-
     @property
     def changed_at(self) -> str:
         """The column that says when a document changed."""

@@ -1,12 +1,18 @@
 """The two aggregate views over the replicated tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tidewell.functions.times import seconds_between
 from tidewell.plans.shop import SUPPORT_TICKETS, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 
+# The sum that every view has: the number of table rows in a group.
+MEMBERS = "members"
+
 
 @dataclass(frozen=True)
 class ViewPlan:
@@ -16,47 +22,43 @@ class ViewPlan:
         name: The view's name.
         table: The table that it summarises.
         groups: The grouping columns.
-        sums: What each table row adds to its group, by name. One of them is `members`, which
-            counts the rows.
-        figures: The view's other columns, as expressions over the sums.
+        summands: What each table row adds to the sums of its group, by name, `MEMBERS` included.
+        figures: The view's other columns, computed from those sums.
     """
 
     name: str
     table: TablePlan
     groups: Sequence[str]
-    sums: Mapping[str, str]
-    figures: Sequence[str]
+    summands: Callable[[], dict[str, Column]]
+    figures: Callable[[], dict[str, Column]]
 
-    @property
-    def summands(self) -> list[str]:
-        """The entries of `sums` as named expressions."""
-        return [f"{value} AS {name}" for name, value in self.sums.items()]
 
+def _mean(total: str) -> Column:
+    return F.try_divide(F.col(total).cast("double"), MEMBERS)
 
-_MEAN_SECONDS = "try_divide(CAST(seconds AS DOUBLE), members)"
 
 USER_ACTIVITY = ViewPlan(
     name="user_activity",
     table=USER_SESSIONS,
     groups=["user_id"],
-    sums={
-        "members": "1L",
+    summands=lambda: {
+        MEMBERS: F.lit(1),
         "seconds": seconds_between("start_time", "end_time"),
-        "pages": "size(pages_visited)",
+        "pages": F.array_size("pages_visited"),
+    },
+    figures=lambda: {
+        "total_sessions": F.col(MEMBERS),
+        "avg_session_duration": _mean("seconds"),
+        "total_pages_viewed": F.col("pages"),
     },
-    figures=[
-        "members AS total_sessions",
-        f"{_MEAN_SECONDS} AS avg_session_duration",
-        "pages AS total_pages_viewed",
-    ],
 )
 
 SUPPORT_EFFICIENCY = ViewPlan(
     name="support_efficiency",
     table=SUPPORT_TICKETS,
     groups=["status", "issue_type"],
-    sums={"members": "1L", "seconds": seconds_between("created_at", "updated_at")},
-    figures=["members AS ticket_count", f"{_MEAN_SECONDS} AS avg_resolution_time"],
+    summands=lambda: {MEMBERS: F.lit(1), "seconds": seconds_between("created_at", "updated_at")},
+    figures=lambda: {"ticket_count": F.col(MEMBERS), "avg_resolution_time": _mean("seconds")},
 )
 
 VIEWS = (USER_ACTIVITY, SUPPORT_EFFICIENCY)

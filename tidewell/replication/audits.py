@@ -1,31 +1,30 @@
 """Checks on the source collections, before and after a load."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import evaluated_once, exprs, string
-from tidewell.operators.frames import from_rows, stack
+from tidewell.operators.frames import from_rows, union_labelled
+from tidewell.plans.rules import breaks_any, broken_rules
 from tidewell.plans.shop import PLANS
-from tidewell.plans.table import broken_rules
 from tidewell.session import in_parallel
+from tidewell.sources.document_store import Collections
 from tidewell.sources.schemas import key_of
 from tidewell.storage.store import Store
 
-Collections = Mapping[str, DataFrame]
-
 
 def count_documents(collections: Collections) -> DataFrame:
-    """Per collection: its rows, its distinct keys whatever their case, and its rows without a key."""
-    keys = stack(
-        documents.selectExpr(f"{string(name)} AS source_table", f"lower({key_of(name)}) AS key")
+    """Per collection: its rows, its distinct keys whatever their case, and its keyless rows."""
+    keys = {
+        name: documents.select(F.lower(key_of(name)).alias("key"))
         for name, documents in collections.items()
-    )
-    counts = keys.groupBy("source_table").agg(
-        *exprs(
-            "count(*) AS documents",
-            "count(DISTINCT key) AS distinct_keys",
-            "count_if(key IS NULL) AS keyless_documents",
+    }
+    counts = (
+        union_labelled(keys, "source_table")
+        .groupBy("source_table")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_distinct("key").alias("distinct_keys"),
+            F.count_if(F.isnull("key")).alias("keyless_documents"),
         )
     )
     return for_every_collection(collections, counts)
@@ -40,33 +39,31 @@ def quarantine_unshapeable(collections: Collections, quarantine: Store) -> DataF
 
     def set_aside(name: str) -> DataFrame:
         rules = sorted(PLANS[name].shape_rules, key=lambda rule: rule.column)
-        faults = evaluated_once(broken_rules(rules, label="{0.column}"))
-        faulty = collections[name].selectExpr("*", f"{faults} AS bad_columns")
-        stored = quarantine.overwrite(name, faulty.where("bad_columns <> ''"))
-        return stored.selectExpr(f"{string(name)} AS source_table", "doc_id", "bad_columns")
+        bad_columns = F.concat_ws(",", *(F.when(rule.is_broken(), rule.column) for rule in rules))
+        faulty = collections[name].where(breaks_any(rules)).withColumn("bad_columns", bad_columns)
+        return quarantine.overwrite(name, faulty).select("doc_id", "bad_columns")
 
     found = in_parallel(quarantine.spark, set_aside, collections)
     quarantine.publish()
-    return stack(found)
+    return union_labelled(dict(zip(collections, found, strict=True)), "source_table")
 
 
 def count_violations(collections: Collections) -> DataFrame:
     """How many documents break each constraint of their table, with the first as an example."""
-    broken = stack(
-        documents.selectExpr(
-            f"{string(name)} AS source_table",
-            "doc_id",
-            f"explode(split(nullif({broken_rules(PLANS[name].constraints)}, ''), ',')) AS rule",
-        )
+    checked = {
+        name: documents.select("doc_id", broken_rules(PLANS[name].constraints).alias("broken"))
         for name, documents in collections.items()
+    }
+    labels = F.split(F.col("label"), ":")
+    # Documents that break the same rules are counted together before the rules are taken apart.
+    return (
+        union_labelled(checked, "source_table")
+        .groupBy("source_table", "broken")
+        .agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
+        .withColumn("label", F.explode(F.array_remove(F.split("broken", ","), "")))
+        .groupBy("source_table", labels[0].alias("column_name"), labels[1].alias("rule_name"))
+        .agg(F.sum("documents").alias("violations"), F.min("doc_id").alias("first_doc_id"))
     )
-    return broken.groupBy(
-        *exprs(
-            "source_table",
-            "split_part(rule, ':', 1) AS column_name",
-            "split_part(rule, ':', 2) AS rule_name",
-        )
-    ).agg(*exprs("count(*) AS violations", "min(doc_id) AS first_doc_id"))
 
 
 def for_every_collection(collections: Collections, counts: DataFrame) -> DataFrame:

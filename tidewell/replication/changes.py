@@ -4,11 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import listed
 from tidewell.functions.times import timestamp
-from tidewell.operators.ordered import first_after, last_before, scan_in_order, sum_before
-from tidewell.operators.versions import newest, with_lower_ids
+from tidewell.operators.ordered import (
+    first_after,
+    last_before,
+    sum_before,
+    with_row_number,
+    with_running,
+)
+from tidewell.operators.versions import newest, versions_of
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import DOCUMENT_VERSION
 
@@ -23,9 +29,9 @@ def export_changes(
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    changes = documents.where(f"last_modified > {timestamp(mark)}")
-    numbered = scan_in_order(changes, [], DOCUMENT_VERSION, earlier=sum_before("1")).selectExpr(
-        "earlier + 1 AS apply_no", f"earlier DIV {batch_size} + 1 AS batch_no", *changes.columns
+    changes = documents.where(F.col("last_modified") > timestamp(mark))
+    numbered = with_row_number(changes, DOCUMENT_VERSION, "apply_no").select(
+        "apply_no", F.ceil(F.col("apply_no") / batch_size).alias("batch_no"), *changes.columns
     )
     target.append(numbered.drop("doc_id"), batchsize=str(batch_size))
     return numbered
@@ -37,15 +43,17 @@ def state_periods(documents: DataFrame, key: str, tracked: Sequence[str]) -> Dat
     Periods are numbered from 1 and follow each other without gaps; the last has no `valid_to`.
     Of versions with one change time, the one with the greatest `doc_id` counts.
     """
-    versions = with_lower_ids(documents.dropna(subset=[key, "last_modified"]))
-    states = newest(versions, [key, "last_modified"], ["doc_id"]).selectExpr(
-        key, "last_modified AS valid_from", f"struct({listed(tracked)}) AS state"
+    versions = versions_of(documents, key, "last_modified")
+    states = newest(versions, [key, "last_modified"], ["doc_id"]).select(
+        key, F.col("last_modified").alias("valid_from"), F.struct(*tracked).alias("state")
     )
     turns = (
-        scan_in_order(states, [key], ["valid_from"], previous=last_before("state"))
-        .where("NOT (state <=> previous)")
-        .drop("previous")
+        with_running(states, [key], ["valid_from"], previous=last_before("state"))
+        .where(~F.equal_null("state", "previous"))
+        .select(*states.columns, F.lit(1).alias("turn"))
     )
-    return scan_in_order(
-        turns, [key], ["valid_from"], earlier=sum_before("1"), valid_to=first_after("valid_from")
-    ).selectExpr(key, "CAST(earlier + 1 AS INT) AS period_no", "state.*", "valid_from", "valid_to")
+    periods = with_running(
+        turns, [key], ["valid_from"], earlier=sum_before("turn"), valid_to=first_after("valid_from")
+    )
+    period_no = (F.col("earlier") + 1).cast("int")
+    return periods.select(key, period_no.alias("period_no"), "state.*", "valid_from", "valid_to")

@@ -1,27 +1,27 @@
 """The scheduled cycle: load the seven tables, then refresh the views."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.operators.frames import empty
-from tidewell.plans.schedule import visible_at
+from tidewell.operators.frames import empty, union_labelled
 from tidewell.plans.shop import PLANS
 from tidewell.plans.table import TablePlan
 from tidewell.plans.views import VIEWS, ViewPlan
 from tidewell.replication import views
 from tidewell.replication.load import ConstraintViolationError, create_table, read_rows, replicate
 from tidewell.session import in_parallel
-from tidewell.sources.endpoint import Endpoint
+from tidewell.sources.document_store import Collections
 from tidewell.sources.schemas import TABLES, ddl
 from tidewell.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 VIEWS_STEP = "views"
+STEPS = (*PLANS, VIEWS_STEP)
 
 
 @dataclass(frozen=True)
@@ -61,17 +61,26 @@ class Database:
         """Both views as of one and the same refresh."""
         return Store(self.spark, f"{self.path}/views")
 
-    def refresh_views(self) -> None:
-        """Rebuild both views from the tables."""
-        views.refresh(self.spark, f"{self.path}/views", self._build)
+    def relations(self) -> dict[str, DataFrame]:
+        """All published tables and views by name."""
+        store = self.views()
+        tables = {plan.name: self.table(plan) for plan in PLANS.values()}
+        return tables | {view.name: store[view.name].read() for view in VIEWS}
+
+    def row_counts(self) -> DataFrame:
+        """The number of rows of every table and view."""
+        count = F.count("*").alias("table_rows")
+        counts = {name: rows.agg(count) for name, rows in self.relations().items()}
+        return union_labelled(counts, "table_name")
 
     def register(self) -> None:
         """Make the published tables and views available to `spark.sql` under their names."""
-        for plan in PLANS.values():
-            self.table(plan).createOrReplaceTempView(plan.name)
-        store = self.views()
-        for view in VIEWS:
-            store[view.name].read().createOrReplaceTempView(view.name)
+        for name, rows in self.relations().items():
+            rows.createOrReplaceTempView(name)
+
+    def refresh_views(self) -> None:
+        """Rebuild both views from the tables."""
+        views.refresh(self.spark, f"{self.path}/views", self._build)
 
     def _create_table(self, collection: str) -> None:
         plan = PLANS[collection]
@@ -82,30 +91,33 @@ class Database:
 
 
 def run_cycle(
-    sources: Mapping[str, Endpoint],
+    collections: Collections,
     database: Database,
     *,
     strict: bool = True,
     lookback: timedelta | None = None,
-    as_of: datetime | None = None,
 ) -> list[Step]:
-    """Load each collection from its table's own mark, in the fixed order, then refresh the views.
+    """Load each collection from its table's own mark, then refresh the views.
 
-    A strict cycle ends at the first constraint violation: that table stays as it was and the later
-    steps are blocked. Otherwise violations are quarantined. `lookback` is passed on to each load,
-    and `as_of` hides the documents that were stored at that time or later.
+    A strict cycle loads in the fixed order and ends at the first constraint violation: that table
+    stays as it was and the later steps are blocked. Otherwise violations are quarantined, and the
+    tables load side by side. `lookback` is passed on to each load.
     """
-    database.create()
-    steps = []
-    for name, plan in PLANS.items():
-        documents = visible_at(sources[name].read(database.spark, TABLES[name]), as_of)
+
+    def load(name: str) -> Step:
+        path = database.table_path(PLANS[name])
         try:
-            replicate(plan, documents, database.table_path(plan), strict=strict, lookback=lookback)
+            replicate(PLANS[name], collections[name], path, strict=strict, lookback=lookback)
         except ConstraintViolationError as violation:
             log.error("cycle stopped: %s", violation)
-            blocked = [*PLANS, VIEWS_STEP][len(steps) + 1 :]
-            failed = Step(name, "failed", str(violation))
-            return [*steps, failed, *(Step(later, "blocked") for later in blocked)]
-        steps.append(Step(name, "done"))
+            return Step(name, "failed", str(violation))
+        return Step(name, "done")
+
+    database.create()
+    steps = []
+    for step in map(load, PLANS) if strict else in_parallel(database.spark, load, PLANS):
+        steps.append(step)
+        if step.error:
+            return steps + [Step(name, "blocked") for name in STEPS[len(steps) :]]
     database.refresh_views()
     return [*steps, Step(VIEWS_STEP, "done")]

@@ -4,9 +4,9 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import string
-from tidewell.operators.frames import stack
+from tidewell.operators.frames import union_all, union_labelled
 from tidewell.plans.schedule import RUN_TIMES, visible_at
 from tidewell.plans.shop import USER_SESSIONS
 from tidewell.plans.views import SUPPORT_EFFICIENCY, USER_ACTIVITY, ViewPlan
@@ -18,6 +18,9 @@ from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
 
+# The column of each view that counts the table's rows.
+_ROW_COUNTS = {USER_ACTIVITY.name: "total_sessions", SUPPORT_EFFICIENCY.name: "ticket_count"}
+
 
 class DrillError(RuntimeError):
     """The failure that a drill brings about."""
@@ -33,27 +36,17 @@ def replication_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "session_docs")
     path = new_folder(spark, "restart_drill")
 
-    def look(stage: str) -> DataFrame:
-        return (
-            Store(spark, path)[ROWS]
-            .read("size(pages_visited) AS pages")
-            .selectExpr(
-                f"{string(stage)} AS stage",
-                "count(*) AS table_rows",
-                "coalesce(sum(pages), 0) AS total_pages",
-                "max(last_modified) AS high_water_mark",
-            )
-        )
-
     replicate(USER_SESSIONS, visible_at(documents, RUN_TIMES[0]), path)
-    seen = [look("first")]
+    seen = {"first": _table_figures(Store(spark, path))}
+
     abandoned = stage_changes(USER_SESSIONS, documents, Store(spark, path))
     log.warning("stopped a load that had written %d rows", abandoned.report.rows_written)
-    seen.append(look("stopped"))
+    seen["stopped"] = _table_figures(Store(spark, path))
+
     for stage in ("retried", "repeated"):
         replicate(USER_SESSIONS, documents, path)
-        seen.append(look(stage))
-    return stack(seen)
+        seen[stage] = _table_figures(Store(spark, path))
+    return union_labelled(seen, "stage")
 
 
 def refresh_views_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +60,6 @@ def refresh_views_together(spark: SparkSession, data_dir: str) -> DataFrame:
         USER_ACTIVITY.name: read_table(spark, data_dir, "session_docs"),
         SUPPORT_EFFICIENCY.name: read_table(spark, data_dir, "ticket_docs"),
     }
-    row_counts = {USER_ACTIVITY.name: "total_sessions", SUPPORT_EFFICIENCY.name: "ticket_count"}
     path = new_folder(spark, "refresh_drill")
 
     def attempt(number: int, as_of: datetime | None, failing: ViewPlan | None = None) -> DataFrame:
@@ -80,17 +72,24 @@ def refresh_views_together(spark: SparkSession, data_dir: str) -> DataFrame:
             views.refresh(spark, path, build)
         except DrillError as error:
             log.error("refresh %d failed: %s", number, error)
-        published = Store(spark, path)
-        return stack(
-            published[name]
-            .read()
-            .selectExpr(
-                f"{number} AS attempt_no",
-                f"{string(name)} AS view_name",
-                "count(*) AS view_rows",
-                f"coalesce(sum({row_count}), 0) AS rows_covered",
-            )
-            for name, row_count in row_counts.items()
-        )
-
-    return stack([attempt(1, RUN_TIMES[0]), attempt(2, None, SUPPORT_EFFICIENCY), attempt(3, None)])
+        return _view_figures(Store(spark, path)).select(F.lit(number).alias("attempt_no"), "*")
+
+    attempts = [attempt(1, RUN_TIMES[0]), attempt(2, None, SUPPORT_EFFICIENCY), attempt(3, None)]
+    return union_all(attempts)
+
+
+def _table_figures(sessions: Store) -> DataFrame:
+    rows = sessions[ROWS].read(pages=F.array_size("pages_visited"))
+    return rows.agg(
+        F.count("*").alias("table_rows"),
+        F.zeroifnull(F.sum("pages")).alias("total_pages"),
+        F.max("last_modified").alias("high_water_mark"),
+    )
+
+
+def _view_figures(published: Store) -> DataFrame:
+    figures = {}
+    for name, row_count in _ROW_COUNTS.items():
+        covered = F.zeroifnull(F.sum(row_count)).alias("rows_covered")
+        figures[name] = published[name].read().agg(F.count("*").alias("view_rows"), covered)
+    return union_labelled(figures, "view_name")

@@ -11,11 +11,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import string
-from tidewell.operators.frames import from_rows, stack
+from tidewell.operators.frames import from_rows, union_all
 from tidewell.plans.custom import LATEST_VERDICTS, UNCHECKED_EVENTS, UNCHECKED_SESSIONS
 from tidewell.plans.schedule import RUN_TIMES, RunTimes, visible_at
-from tidewell.plans.shop import PLANS, USER_SESSIONS
+from tidewell.plans.shop import PLANS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 from tidewell.plans.views import SUPPORT_EFFICIENCY, USER_ACTIVITY, ViewPlan
 from tidewell.replication import audits, changes, lateness, reconcile, relational, views
@@ -23,9 +22,9 @@ from tidewell.replication.cycle import VIEWS_STEP, Database, run_cycle
 from tidewell.replication.load import RUN, read_rows, read_run_log, replicate, stage_changes
 from tidewell.session import in_parallel
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.tables import collection_endpoints, read_collections, read_table
+from tidewell.sources.tables import read_collections, read_table
 from tidewell.storage.scratch import new_folder
-from tidewell.storage.store import ROWS, Store, save
+from tidewell.storage.store import ROWS, Dataset, Store, save
 
 
 def replicate_user_sessions(
@@ -101,7 +100,7 @@ def replicate_with_lookback(
     """
     path = output or new_folder(spark, UNCHECKED_EVENTS.name)
     _replay(UNCHECKED_EVENTS, read_table(spark, data_dir, "event_docs"), path, lookback=overlap)
-    return Store(spark, path)[ROWS].read().selectExpr(*UNCHECKED_EVENTS.columns, RUN)
+    return Store(spark, path)[ROWS].read().select(*UNCHECKED_EVENTS.columns, RUN)
 
 
 def replication_cycle(
@@ -113,39 +112,24 @@ def replication_cycle(
     size is that of `user_activity`.
     """
     database = Database(spark, output or new_folder(spark, "database"))
-    outcomes, targets = [], {}
+    collections = read_collections(spark, data_dir)
+    outcomes, sizes = [], {}
     for run_no, run_time in enumerate(run_times, start=1):
-        for step in run_cycle(collection_endpoints(data_dir), database, as_of=run_time):
-            if step.name == VIEWS_STEP:
-                store, dataset = database.views(), USER_ACTIVITY.name
-            else:
-                store, dataset = Store(spark, database.table_path(PLANS[step.name])), ROWS
-            # A target that stays the same over several runs is counted once.
-            target = f"{step.name}@{store.commit_no}"
-            targets[target] = store[dataset]
-            outcomes.append((run_no, step.name, step.outcome, target))
-    rows = stack(
-        dataset.read().selectExpr(f"{string(target)} AS target")
-        for target, dataset in targets.items()
-    )
-    return (
-        from_rows(spark, outcomes, "run_no INT, step STRING, outcome STRING, target STRING")
-        .join(rows.groupBy("target").count(), "target", "left")
-        .selectExpr("run_no", "step", "outcome", "coalesce(count, 0) AS target_rows")
-    )
+        visible = {name: visible_at(documents, run_time) for name, documents in collections.items()}
+        for step in run_cycle(visible, database):
+            if step.outcome == "done" or step.name not in sizes:
+                sizes[step.name] = _target_of(step.name, database).count()
+            outcomes.append((run_no, step.name, step.outcome, sizes[step.name]))
+    return from_rows(spark, outcomes, "run_no INT, step STRING, outcome STRING, target_rows BIGINT")
 
 
 def replicated_table_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run one cycle that quarantines violations, then count every table and view by SQL."""
+    """Run one cycle that quarantines violations, then count the rows of every table and view."""
     database = Database(spark, output or new_folder(spark, "database"))
-    run_cycle(collection_endpoints(data_dir), database, strict=False)
-    counts = (
-        f"SELECT {string(name)} AS table_name, count(*) AS table_rows FROM {name}"
-        for name in database.register()
-    )
-    return spark.sql(" UNION ALL ".join(counts))
+    run_cycle(read_collections(spark, data_dir), database, strict=False)
+    return database.row_counts()
 
 
 def load_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -155,17 +139,17 @@ def load_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
     def load(name: str) -> DataFrame:
         path = database.table_path(PLANS[name])
         _replay(PLANS[name], read_table(spark, data_dir, name), path, count_updates=True)
-        return read_run_log(spark, path).selectExpr(
+        return read_run_log(spark, path).select(
             "run_no",
-            f"{string(name)} AS source_table",
+            F.lit(name).alias("source_table"),
             "docs_read",
             "docs_skipped",
             "docs_rejected",
-            "rows_written - keys_updated AS keys_inserted",
+            (F.col("rows_written") - F.col("keys_updated")).alias("keys_inserted"),
             "keys_updated",
         )
 
-    return stack(in_parallel(spark, load, PLANS))
+    return union_all(in_parallel(spark, load, PLANS))
 
 
 def replica_reconciliation(
@@ -175,10 +159,10 @@ def replica_reconciliation(
     documents = read_table(spark, data_dir, "session_docs")
     path = output or new_folder(spark, UNCHECKED_SESSIONS.name)
     _replay(UNCHECKED_SESSIONS, documents, path)
-    return reconcile.repair(UNCHECKED_SESSIONS, documents, path).selectExpr(
+    return reconcile.repair(UNCHECKED_SESSIONS, documents, path).select(
         "session_id",
         "problem",
-        "last_modified AS source_modified",
+        F.col("last_modified").alias("source_modified"),
         "table_modified",
         "changed_columns",
     )
@@ -189,16 +173,16 @@ def quarantine_reload(spark: SparkSession, data_dir: str, output: str | None = N
     path = output or new_folder(spark, USER_SESSIONS.name)
     replicate(USER_SESSIONS, read_table(spark, data_dir, "session_docs"), path)
     reloaded = reconcile.reload_quarantine(spark, USER_SESSIONS, path, _mend_sessions)
-    return reloaded.rows.read().selectExpr(*USER_SESSIONS.columns)
+    return reloaded.rows.read().select(*USER_SESSIONS.columns)
 
 
-def relational_session_rows(
+def relational_price_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load sessions, and return them as a relational mirror gets them: with lists as JSON text."""
-    path = output or new_folder(spark, USER_SESSIONS.name)
-    replicate(USER_SESSIONS, read_table(spark, data_dir, "session_docs"), path)
-    return relational.encode(read_rows(spark, USER_SESSIONS, path))
+    """Load price histories, and return them as a relational mirror gets them: lists as JSON."""
+    path = output or new_folder(spark, PRODUCT_PRICE_HISTORY.name)
+    replicate(PRODUCT_PRICE_HISTORY, read_table(spark, data_dir, "price_docs"), path)
+    return relational.encode(read_rows(spark, PRODUCT_PRICE_HISTORY, path))
 
 
 def user_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -223,8 +207,8 @@ def user_activity_incremental(
         staged = stage_changes(USER_SESSIONS, visible_at(documents, run_time), table)
         rows = views.maintain(USER_ACTIVITY, table, staged)
         table.publish()
-        changed.append(rows.selectExpr(f"{staged.report.run_no} AS run_no", "*"))
-    return stack(changed)
+        changed.append(rows.select(F.lit(staged.report.run_no).alias("run_no"), "*"))
+    return union_all(changed)
 
 
 def changes_in_apply_order(
@@ -238,7 +222,7 @@ def changes_in_apply_order(
     documents = read_table(spark, data_dir, "session_docs")
     target = Endpoint(output or new_folder(spark, "session_changes"))
     numbered = changes.export_changes(documents, mark, target, batch_size)
-    return numbered.selectExpr("apply_no", "batch_no", "doc_id", "session_id", "last_modified")
+    return numbered.select("apply_no", "batch_no", "doc_id", "session_id", "last_modified")
 
 
 def ticket_status_history(
@@ -316,6 +300,12 @@ def _replicated(
     return read_rows(spark, plan, path)
 
 
+def _target_of(step: str, database: Database) -> Dataset:
+    if step == VIEWS_STEP:
+        return database.views()[USER_ACTIVITY.name]
+    return Store(database.spark, database.table_path(PLANS[step]))[ROWS]
+
+
 def _stored_view(view: ViewPlan, documents: DataFrame, output: str | None) -> DataFrame:
     path = output or new_folder(documents.sparkSession, view.name)
     return save(views.from_documents(view, documents), path, view.name)

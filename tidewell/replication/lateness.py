@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed, string
 from tidewell.functions.times import hour_of, seconds_between, timestamp
-from tidewell.operators.frames import stack
-from tidewell.replication.audits import Collections, for_every_collection
+from tidewell.operators.frames import union_labelled
+from tidewell.replication.audits import for_every_collection
+from tidewell.sources.document_store import Collections
 from tidewell.storage.scratch import materialize
 
 
@@ -19,56 +19,51 @@ def marks_at(collections: Collections, cutoffs: Sequence[datetime]) -> DataFrame
     `waiting` documents lie above the mark and will load. `passed_over` ones arrived after the
     cutoff with a change time at or below it, and never will. Two scans serve all cutoffs.
     """
-    marks, figures, rows = [], [], []
+    changed_at = F.col("last_modified")
+    marks, counts, rows = [], [], []
     for no, cutoff in enumerate(map(timestamp, cutoffs)):
-        marks.append(f"max(last_modified) FILTER (WHERE stored_at < {cutoff}) AS mark_{no}")
-        figures += [
-            f"max(mark_{no}) AS mark_{no}",
-            f"count_if(mark_{no} IS NULL OR last_modified > mark_{no}) AS waiting_{no}",
-            f"count_if(stored_at >= {cutoff} AND last_modified <= mark_{no}) AS passed_{no}",
-        ]
-        rows.append(f"{cutoff}, mark_{no}, waiting_{no}, passed_{no}")
+        is_loaded, mark = F.col("stored_at") < cutoff, F.col(f"mark_{no}")
+        marks.append(F.max(F.when(is_loaded, changed_at)).alias(f"mark_{no}"))
+        counts.append(F.count_if(mark.isNull() | (changed_at > mark)).alias(f"waiting_{no}"))
+        counts.append(F.count_if(~is_loaded & (changed_at <= mark)).alias(f"passed_over_{no}"))
+        rows += [cutoff, mark, f"waiting_{no}", f"passed_over_{no}"]
 
     times = _change_times(collections)
-    one_row_per_collection = times.groupBy("source_table").agg(*exprs(*marks))
-    counts = (
+    one_row_per_collection = times.groupBy("source_table").agg(*marks)
+    figures = (
         times.join(F.broadcast(one_row_per_collection), "source_table")
-        .groupBy("source_table")
-        .agg(*exprs(*figures))
+        .groupBy(one_row_per_collection.columns)
+        .agg(*counts)
     )
-    return for_every_collection(collections, counts).selectExpr(
-        "source_table",
-        f"stack({len(rows)}, {listed(rows)}) AS (cutoff, high_water_mark, waiting, passed_over)",
+    per_cutoff = F.stack(F.lit(len(cutoffs)), *rows)
+    return for_every_collection(collections, figures).select(
+        "source_table", per_cutoff.alias("cutoff", "high_water_mark", "waiting", "passed_over")
     )
 
 
 def find_late_documents(collections: Collections) -> DataFrame:
     """The documents that hourly loads miss, because the mark had passed them when they came."""
-    return (
-        _with_hourly_marks(collections)
-        .where("behind_seconds >= 0")
-        .selectExpr(
-            "source_table",
-            "doc_id",
-            "last_modified",
-            "high_water_mark",
-            "CAST(behind_seconds AS DOUBLE) AS behind_seconds",
-        )
+    behind = F.col("behind_seconds")
+    late = _with_hourly_marks(collections).where(behind >= 0)
+    return late.select(
+        "source_table", "doc_id", "last_modified", "high_water_mark", behind.cast("double")
     )
 
 
 def count_missed(collections: Collections, lookback_hours: Sequence[int]) -> DataFrame:
     """Per collection and lookback, how many documents hourly loads would miss in spite of it."""
-    outcomes = listed(
-        f"struct({hours} AS lookback_hours, count_if(behind_seconds >= {3600 * hours}) AS missed)"
-        for hours in lookback_hours
-    )
+
+    def outcome(hours: int) -> Column:
+        missed = F.count_if(F.col("behind_seconds") >= 3600 * hours)
+        return F.struct(F.lit(hours).alias("lookback_hours"), missed.alias("missed"))
+
+    outcomes = F.array(*map(outcome, lookback_hours))
     return (
         _with_hourly_marks(collections)
         .groupBy("source_table")
-        .agg(*exprs("count(*) AS documents", f"array({outcomes}) AS outcomes"))
-        .selectExpr("source_table", "inline(outcomes)", "documents")
-        .selectExpr("*", "missed / documents AS missed_share")
+        .agg(F.count("*").alias("documents"), outcomes.alias("outcomes"))
+        .select("source_table", F.inline("outcomes"), "documents")
+        .withColumn("missed_share", F.col("missed") / F.col("documents"))
     )
 
 
@@ -79,22 +74,20 @@ def find_runaway_marks(collections: Collections) -> DataFrame:
     """
     runaways = materialize(
         _with_hourly_marks(collections)
-        .where("behind_seconds >= 0 AND high_water_mark > stored_at")
+        .where((F.col("behind_seconds") >= 0) & (F.col("high_water_mark") > F.col("stored_at")))
         .groupBy("source_table", "high_water_mark")
         .agg(
-            *exprs(
-                "count(*) AS missed",
-                "min(stored_at) AS first_missed_at",
-                "max(stored_at) AS last_missed_at",
-            )
+            F.count("*").alias("missed"),
+            F.min("stored_at").alias("first_missed_at"),
+            F.max("stored_at").alias("last_missed_at"),
         )
     )
     return (
         _change_times(collections)
         .withColumnRenamed("last_modified", "high_water_mark")
         .join(runaways, ["source_table", "high_water_mark"])
-        .groupBy(*runaways.columns)
-        .agg(*exprs("min_by(doc_id, struct(stored_at, doc_id)) AS set_by_doc_id"))
+        .groupBy(runaways.columns)
+        .agg(F.min_by("doc_id", F.struct("stored_at", "doc_id")).alias("set_by_doc_id"))
     )
 
 
@@ -107,46 +100,37 @@ def estimate_storage_lag(
 
     They come from a mergeable sketch whose rank error is `1 / accuracy`.
     """
-    lag = f"CAST({seconds_between('last_modified', 'stored_at')} AS DOUBLE)"
-    fractions = listed(f"{per_mille / 1000}D" for per_mille in per_milles)
+    lag = seconds_between("last_modified", "stored_at").cast("double")
+    quantiles = F.percentile_approx(lag, [per_mille / 1000 for per_mille in per_milles], accuracy)
     return (
         _change_times(collections)
         .groupBy("source_table")
-        .agg(
-            *exprs(
-                "count(*) AS documents",
-                f"array({listed(map(str, per_milles))}) AS per_mille",
-                f"percentile_approx({lag}, array({fractions}), {accuracy}) AS lag_seconds",
-            )
-        )
-        .selectExpr("source_table", "documents", "inline(arrays_zip(per_mille, lag_seconds))")
+        .agg(F.count("*").alias("documents"), quantiles.alias("lag_seconds"))
+        .withColumn("per_mille", F.lit(list(per_milles)))
+        .select("source_table", "documents", F.inline(F.arrays_zip("per_mille", "lag_seconds")))
         .select("source_table", "per_mille", "documents", "lag_seconds")
     )
 
 
 def _change_times(collections: Collections) -> DataFrame:
-    return stack(
-        documents.where("last_modified IS NOT NULL").selectExpr(
-            f"{string(name)} AS source_table", "doc_id", "last_modified", "stored_at"
-        )
+    times = {
+        name: documents.select("doc_id", "last_modified", "stored_at")
         for name, documents in collections.items()
-    )
+    }
+    return union_labelled(times, "source_table").where(F.isnotnull("last_modified"))
 
 
 def _with_hourly_marks(collections: Collections) -> DataFrame:
     """Each document with the mark that loads at every full hour had reached when it was stored."""
-    times = _change_times(collections).selectExpr("*", f"{hour_of('stored_at')} AS hour")
+    times = _change_times(collections).withColumn("hour", hour_of("stored_at"))
     # The window runs over one row per hour of history, not over documents.
+    by_hour = Window.partitionBy("source_table").orderBy("hour")
+    mark = F.max("newest").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
     marks = (
         times.groupBy("source_table", "hour")
-        .agg(*exprs("max(last_modified) AS newest"))
-        .selectExpr(
-            "source_table",
-            "hour",
-            """max(newest) OVER (PARTITION BY source_table ORDER BY hour
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water_mark""",
-        )
+        .agg(F.max("last_modified").alias("newest"))
+        .select("source_table", "hour", mark.alias("high_water_mark"))
     )
-    return times.join(materialize(marks), ["source_table", "hour"]).selectExpr(
-        "*", f"{seconds_between('last_modified', 'high_water_mark')} AS behind_seconds"
+    return times.join(materialize(marks), ["source_table", "hour"]).withColumn(
+        "behind_seconds", seconds_between("last_modified", "high_water_mark")
     )

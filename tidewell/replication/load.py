@@ -5,18 +5,18 @@ does not read the table that it adds to.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidewell.functions.expressions import exprs, listed, string
-from tidewell.functions.times import interval, timestamp
+from tidewell.functions.columns import is_true, named
 from tidewell.operators.frames import join_null_safe
 from tidewell.plans.table import TablePlan
-from tidewell.replication.shaping import QUARANTINE, sort_out
+from tidewell.replication.shaping import FAULT, QUARANTINE, REJECTED, SKIPPED, route_documents
 from tidewell.storage.store import ROWS, Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -55,13 +55,13 @@ class StagedLoad:
         report: The load's figures.
         before: The table's rows as they were before the load.
         rows: The rows that the load wrote.
-        quarantined: The documents that the load set aside.
+        violations: The constraints that rejected documents broke, as `column:rule`.
     """
 
     report: LoadReport
     before: Dataset
     rows: Dataset
-    quarantined: Dataset
+    violations: Sequence[str]
 
 
 def replicate(
@@ -96,7 +96,9 @@ def replicate(
     if report.docs_skipped:
         log.warning("%s: skipped %d documents", plan.name, report.docs_skipped)
     if strict and report.docs_rejected:
-        raise ConstraintViolationError(_describe_violations(staged))
+        raise ConstraintViolationError(
+            f"{plan.name}: {report.docs_rejected} documents break {', '.join(staged.violations)}"
+        )
     if count_updates:
         report = replace(report, keys_updated=_count_known_keys(plan, staged))
         table.state["report"] = asdict(report)
@@ -109,14 +111,14 @@ def stage_changes(
     plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None = None
 ) -> StagedLoad:
     """Stage the documents that changed after the mark, or within `lookback` before it."""
-    mark = high_water_mark(table)
-    if mark is None:
-        return stage(plan, documents.where(f"{plan.changed_at} IS NOT NULL"), table)
+    changed_at = F.col(plan.changed_at)
+    if high_water_mark(table) is None:
+        return stage(plan, documents.where(changed_at.isNotNull()), table)
     if not lookback:
-        return stage(plan, documents.where(f"{plan.changed_at} > {timestamp(mark)}"), table)
+        return stage(plan, documents.where(changed_at > _typed_mark(plan, table)), table)
 
     # A stored row that outdoes a recent document is recent itself, so older files are skipped.
-    is_recent = f"{plan.changed_at} > {timestamp(mark)} - {interval(lookback)}"
+    is_recent = changed_at > _typed_mark(plan, table) - lookback
     recent_rows = table[ROWS].read_unmerged().where(is_recent)
     return stage(plan, documents.where(is_recent), table, newer_than=recent_rows)
 
@@ -135,41 +137,32 @@ def stage(
     of a key wins whenever it was loaded. The first load settles this for the table. A row is held
     back if `newer_than` has its key in the same or a greater version.
     """
-    entries = sort_out(plan, documents)
+    entries = route_documents(plan, documents)
     _declare(plan, entries.schema, table, in_order)
     before = table[ROWS]
-    is_wanted = "true"
-    if newer_than is not None:
-        entries = _with_stored_version(plan, entries, newer_than)
-        is_wanted = f"_fault IS NOT NULL OR ({_version(plan)} <= _stored_version) IS NOT TRUE"
+    entries = _with_outdated_flag(plan, entries, newer_than)
 
     # Measured in the writing stage, where Spark counts a retried task only once.
     observation = Observation()
-    figures = exprs(
-        "coalesce(sum(_documents), 0) AS docs_read",
-        "coalesce(sum(IF(_fault.outcome = 'skipped', _documents, 0)), 0) AS docs_skipped",
-        "coalesce(sum(IF(_fault.outcome = 'rejected', _documents, 0)), 0) AS docs_rejected",
-        f"count_if(_fault IS NULL AND ({is_wanted})) AS rows_written",
-        _new_mark(plan, table),
-    )
     routed = (
-        entries.observe(observation, *figures)
-        .where(is_wanted)
-        .drop("_documents", "_stored_version")
-        .selectExpr("*", f"{last_run_no(table) + 1} AS {RUN}")
+        entries.observe(observation, *_load_figures(), _new_mark(plan, table))
+        .where(~F.col("_is_outdated"))
+        .drop("_documents", "_is_outdated")
+        .withColumn(RUN, F.lit(last_run_no(table) + 1))
     )
     written = table.append_routed(routed, [ROWS, QUARANTINE])
-    report = _record(plan, table, **observation.get)
-    return StagedLoad(report, before, written[ROWS], written[QUARANTINE])
+    figures = dict(observation.get)
+    violations = {rule for reason in figures.pop("reasons") for rule in reason.split(",")}
+    return StagedLoad(_record(plan, table, **figures), before, written[ROWS], sorted(violations))
 
 
 def stage_rows(plan: TablePlan, rows: DataFrame, table: Store) -> DataFrame:
     """Stage finished rows, one per key, as a load of their own, and return them as stored."""
-    numbered = rows.selectExpr("*", f"{last_run_no(table) + 1} AS {RUN}")
+    numbered = rows.withColumn(RUN, F.lit(last_run_no(table) + 1))
     table.declare(ROWS, numbered.schema, plan.keys)
     observation = Observation()
-    figures = exprs("count(*) AS docs_read", "count(*) AS rows_written", _new_mark(plan, table))
-    stored = table.append(ROWS, numbered.observe(observation, *figures))
+    figures = [F.count("*").alias("docs_read"), F.count("*").alias("rows_written")]
+    stored = table.append(ROWS, numbered.observe(observation, *figures, _new_mark(plan, table)))
     _record(plan, table, **observation.get)
     return stored
 
@@ -178,7 +171,7 @@ def create_table(plan: TablePlan, documents: DataFrame, path: str) -> None:
     """Publish an empty table for documents of this shape, unless the table exists."""
     table = Store(documents.sparkSession, path)
     if ROWS not in table:
-        _declare(plan, sort_out(plan, documents).schema, table, in_order=True)
+        _declare(plan, route_documents(plan, documents).schema, table, in_order=True)
         table.publish()
 
 
@@ -194,45 +187,70 @@ def last_run_no(table: Store) -> int:
 
 def read_rows(spark: SparkSession, plan: TablePlan, path: str) -> DataFrame:
     """The published table."""
-    return Store(spark, path)[ROWS].read().selectExpr(*plan.columns)
+    return Store(spark, path)[ROWS].read().select(*plan.columns)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """What a table's loads set aside: `outcome`, `reason`, the whole `document` and the run."""
-    return Store(spark, path)[QUARANTINE].read().selectExpr("_fault.*", RUN)
+    return Store(spark, path)[QUARANTINE].read().select(f"{FAULT}.*", RUN)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored report of every published load of a table."""
     history = Store(spark, path).state_history(f"report STRUCT<{_REPORT_SCHEMA}>")
-    return history.where("report IS NOT NULL").select("report.*")
+    return history.where(F.isnotnull("report")).select("report.*")
 
 
 def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -> None:
     run = StructField(RUN, IntegerType())
     row = [entry[name] for name in dict.fromkeys([*plan.columns, *plan.version])]
     table.declare(ROWS, StructType([*row, run]), plan.keys, () if in_order else plan.version)
-    table.declare(QUARANTINE, StructType([entry["_fault"], run]))
+    table.declare(QUARANTINE, StructType([entry[FAULT], run]))
+
+
+def _with_outdated_flag(plan: TablePlan, entries: DataFrame, stored: DataFrame | None) -> DataFrame:
+    if stored is None:
+        return entries.withColumn("_is_outdated", F.lit(False))
+    version = F.struct(*plan.version)
+    greatest = stored.groupBy(_match_key(plan, F.lit(None))).agg(F.max(version).alias("_stored"))
+    return (
+        entries.select("*", _match_key(plan, F.col(FAULT)))
+        .join(greatest, "_match_key", "left")
+        .select(*entries.columns, is_true(version <= F.col("_stored")).alias("_is_outdated"))
+    )
+
+
+def _match_key(plan: TablePlan, fault: Column) -> Column:
+    """A row's key. Bad documents have none, so a hash keeps them from piling up in one task."""
+    spread = F.when(fault.isNotNull(), F.xxhash64(fault))
+    return F.struct(*plan.keys, spread.alias("_spread")).alias("_match_key")
 
 
-def _version(plan: TablePlan) -> str:
-    return f"struct({listed(plan.version)})"
+def _load_figures() -> list[Column]:
+    outcome, documents = F.col(f"{FAULT}.outcome"), F.col("_documents")
+    return named(
+        {
+            "docs_read": F.sum(documents),
+            "docs_skipped": F.sum(F.when(outcome == SKIPPED, documents)),
+            "docs_rejected": F.sum(F.when(outcome == REJECTED, documents)),
+            "rows_written": F.count_if(outcome.isNull() & ~F.col("_is_outdated")),
+            # Bounded by the combinations of the plan's constraints.
+            "reasons": F.collect_set(F.when(outcome == REJECTED, F.col(f"{FAULT}.reason"))),
+        }
+    )
 
 
-def _with_stored_version(plan: TablePlan, entries: DataFrame, stored: DataFrame) -> DataFrame:
-    greatest = stored.groupBy(*plan.keys).agg(F.expr(f"max({_version(plan)}) AS _stored_version"))
-    return join_null_safe(entries, greatest, plan.keys, "left")
+def _typed_mark(plan: TablePlan, table: Store) -> Column:
+    return F.lit(high_water_mark(table)).cast(table[ROWS].schema[plan.changed_at].dataType)
 
 
-def _new_mark(plan: TablePlan, table: Store) -> str:
+def _new_mark(plan: TablePlan, table: Store) -> Column:
     """The aggregate that gives the table's mark, as text, once some rows have been added."""
-    mark = high_water_mark(table)
-    mark_type = table[ROWS].schema[plan.changed_at].dataType.simpleString()
-    old_mark = f"CAST({string(mark) if mark else 'NULL'} AS {mark_type})"
-    return f"CAST(greatest(max({plan.changed_at}), {old_mark}) AS STRING) AS mark"
+    return F.greatest(F.max(plan.changed_at), _typed_mark(plan, table)).cast("string").alias("mark")
 
 
-def _record(plan: TablePlan, table: Store, mark: str | None, **counts: int) -> LoadReport:
+def _record(plan: TablePlan, table: Store, mark: str | None, **counts: int | None) -> LoadReport:
+    counts = {name: count or 0 for name, count in counts.items()}
     report = LoadReport(plan.name, last_run_no(table) + 1, **counts)
     table.state.update(high_water_mark=mark, report=asdict(report))
     return report
@@ -241,16 +259,5 @@ def _record(plan: TablePlan, table: Store, mark: str | None, **counts: int) -> L
 def _count_known_keys(plan: TablePlan, staged: StagedLoad) -> int:
     if not staged.before.folders:
         return 0
-    known = staged.before.read_unmerged().selectExpr(*plan.keys)
+    known = staged.before.read_unmerged().select(*plan.keys)
     return join_null_safe(staged.rows.read(), known, plan.keys, "left_semi").count()
-
-
-def _describe_violations(staged: StagedLoad) -> str:
-    broken = (
-        staged.quarantined.read()
-        .where("_fault.outcome = 'rejected'")
-        .selectExpr("explode(split(_fault.reason, ',')) AS rule")
-        .agg(F.expr("array_join(array_sort(collect_set(rule)), ', ')"))
-        .first()[0]
-    )
-    return f"{staged.report.table}: {staged.report.docs_rejected} documents break {broken}"

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import listed, string
 from tidewell.operators.frames import join_null_safe
 from tidewell.operators.versions import newest
 from tidewell.plans.table import TablePlan
 from tidewell.replication.load import StagedLoad, stage, stage_rows
-from tidewell.replication.shaping import QUARANTINE, accepted_rows
+from tidewell.replication.shaping import FAULT, QUARANTINE, accepted_rows
 from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
@@ -22,19 +22,23 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
     Beside the row stand `problem` (missing or stale), the table's change time as
     `table_modified`, and the names of the differing columns as `changed_columns`.
     """
-    values = sorted(set(plan.columns) - set(plan.keys))
     source = newest(accepted_rows(plan, documents), plan.keys, plan.version)
-    stored_row = (f"struct({listed(values)}) AS stored", f"{plan.changed_at} AS table_modified")
-    stored = table[ROWS].read().selectExpr(*plan.keys, *stored_row)
-    differing = listed(f"IF({name} <=> stored.{name}, NULL, {string(name)})" for name in values)
+    values = sorted(set(plan.columns) - set(plan.keys))
+    stored_row = F.struct(*dict.fromkeys([*values, plan.changed_at]))
+    stored = table[ROWS].read().select(*plan.keys, stored_row.alias("stored"))
+
+    is_missing = F.isnull("stored")
+    differing = (F.when(~F.equal_null(name, f"stored.{name}"), name) for name in values)
+    changed_columns = F.concat_ws(",", *differing)
     return (
         join_null_safe(source, stored, plan.keys, "left")
-        .selectExpr(
-            "* EXCEPT (stored)",
-            "IF(stored IS NULL, 'missing', 'stale') AS problem",
-            f"IF(stored IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+        .where(is_missing | (changed_columns != ""))
+        .select(
+            *source.columns,
+            F.when(is_missing, "missing").otherwise("stale").alias("problem"),
+            F.col(f"stored.{plan.changed_at}").alias("table_modified"),
+            F.when(~is_missing, changed_columns).alias("changed_columns"),
         )
-        .where("changed_columns IS DISTINCT FROM ''")
     )
 
 
@@ -45,7 +49,7 @@ def repair(plan: TablePlan, documents: DataFrame, path: str) -> DataFrame:
     """
     table = Store(documents.sparkSession, path)
     findings = stage_rows(plan, compare(plan, documents, table), table)
-    if not compare(plan, documents, table).isEmpty():
+    if compare(plan, documents, table).count():
         raise RuntimeError(f"{plan.name} still differs from its source, which must have changed")
     table.publish()
     log.info("%s now matches its source", plan.name)
@@ -61,9 +65,9 @@ def reload_quarantine(
     the documents that are still bad, once each and as `mend` left them.
     """
     table = Store(spark, path)
-    mended = mend(table[QUARANTINE].read().selectExpr("_fault.document.*"))
-    keys = accepted_rows(plan, mended).selectExpr(*plan.keys)
-    rivals = join_null_safe(table[ROWS].read_unmerged(), keys, plan.keys, "left_semi")
+    mended = mend(table[QUARANTINE].read().select(f"{FAULT}.document.*"))
+    keys = accepted_rows(plan, mended).select(*plan.keys)
+    rivals = join_null_safe(table[ROWS].read_unmerged(), keys.distinct(), plan.keys, "left_semi")
     table.drop(QUARANTINE)
     staged = stage(plan, mended, table, newer_than=rivals)
     table.publish()

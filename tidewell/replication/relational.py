@@ -7,13 +7,13 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tidewell.functions.expressions import listed
-from tidewell.functions.json_values import json_ready
+from tidewell.functions.json_text import to_iso_json
 from tidewell.plans.table import TablePlan
 from tidewell.replication.load import RUN, last_run_no
-from tidewell.sources.schemas import JSON_NAMES
+from tidewell.sources.schemas import NATIVE_NAMES
 from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
@@ -40,14 +40,12 @@ class RelationalTable:
 
 def encode(rows: DataFrame) -> DataFrame:
     """Rows as a relational table takes them: lists and structs as JSON text with ISO times."""
-    columns = []
-    for column in rows.schema:
-        value = f"`{column.name}`"
-        if isinstance(column.dataType, ArrayType | StructType):
-            ready = json_ready(value, column.dataType, JSON_NAMES)
-            value = f"to_json({ready}, map('ignoreNullFields', 'false')) AS {value}"
-        columns.append(value)
-    return rows.selectExpr(*columns)
+    as_json = {
+        column.name: to_iso_json(F.col(column.name), column.dataType, NATIVE_NAMES)
+        for column in rows.schema
+        if isinstance(column.dataType, ArrayType | StructType)
+    }
+    return rows.withColumns(as_json)
 
 
 def mirror(
@@ -59,8 +57,8 @@ def mirror(
     change time could not serve for that, because tasks commit in no particular order.
     """
     table, cursor = Store(spark, path), Store(spark, progress)
-    unsent = table[ROWS].read().where(f"{RUN} > {cursor.state.get('run_no', 0)}")
-    sent = upsert(encode(unsent.selectExpr(*plan.columns)), plan.keys, target)
+    unsent = table[ROWS].read().where(F.col(RUN) > cursor.state.get("run_no", 0))
+    sent = upsert(encode(unsent.select(*plan.columns)), plan.keys, target)
     cursor.state["run_no"] = last_run_no(table)
     cursor.publish()
     log.info("sent %d rows to %s", sent, target.name)
@@ -92,11 +90,11 @@ def upsert_statement(target: RelationalTable, columns: Sequence[str], keys: Sequ
     """The statement that writes one row, with a parameter per column."""
     table = ".".join(map(_quoted, target.name.split(".")))
     others = [_quoted(name) for name in columns if name not in keys]
-    assignments = listed(f"{name} = excluded.{name}" for name in others)
+    assignments = ", ".join(f"{name} = excluded.{name}" for name in others)
     return (
-        f"INSERT INTO {table} ({listed(map(_quoted, columns))})"
-        f" VALUES ({listed([target.placeholder] * len(columns))})"
-        f" ON CONFLICT ({listed(map(_quoted, keys))})"
+        f"INSERT INTO {table} ({', '.join(map(_quoted, columns))})"
+        f" VALUES ({', '.join([target.placeholder] * len(columns))})"
+        f" ON CONFLICT ({', '.join(map(_quoted, keys))})"
         + (f" DO UPDATE SET {assignments}" if others else " DO NOTHING")
     )
 

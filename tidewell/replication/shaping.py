@@ -3,63 +3,67 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
-from tidewell.plans.table import TablePlan, broken_rules
+from tidewell.plans.rules import breaks_any, broken_rules
+from tidewell.plans.table import TablePlan
 from tidewell.storage.store import ROUTE, ROWS
 
 # The dataset beside a table that holds the documents which were set aside.
 QUARANTINE = "quarantine"
 
+# The struct that describes a bad document: `outcome`, `reason` and the whole `document`.
+FAULT = "_fault"
+
+SKIPPED = "skipped"
+REJECTED = "rejected"
+
+
+def row_columns(plan: TablePlan, documents: DataFrame) -> list[Column | str]:
+    """The table's columns, followed by the version columns that are not among them."""
+    computed = plan.transform(documents) if plan.transform else {}
+    names = dict.fromkeys([*plan.columns, *plan.version])
+    return [computed[name].alias(name) if name in computed else name for name in names]
+
 
 def accepted_rows(plan: TablePlan, documents: DataFrame) -> DataFrame:
-    """The row and version columns of every document that passes all rules, old ones included."""
-    rules = dict.fromkeys([*plan.shape_rules, *plan.constraints])
-    passes = " AND ".join(f"({rule.broken_when}) IS NOT TRUE" for rule in rules)
-    return documents.where(passes or "true").select(_row(plan).alias("row")).selectExpr("row.*")
+    """The row of every document that passes all rules, old versions included."""
+    is_bad = breaks_any([*plan.shape_rules, *plan.constraints])
+    return documents.where(~is_bad).select(row_columns(plan, documents))
 
 
-def sort_out(plan: TablePlan, documents: DataFrame) -> DataFrame:
+def route_documents(plan: TablePlan, documents: DataFrame) -> DataFrame:
     """The newest row of each key and every bad document, in one scan and one shuffle.
 
-    `ROUTE` says which of the two an entry is. A bad document has null in the table's columns, and
-    its `outcome`, `reason` and whole `document` in the struct `_fault`. `_documents` counts the
-    documents that an entry stands for.
+    `ROUTE` says which of the two an entry is. A bad document has a `FAULT`, and null in the
+    table's columns. `_documents` counts the documents that an entry stands for.
 
     Aggregation reduces the versions of a hot key before the shuffle. Bad documents are grouped by
     their own identity, so they spread evenly even if none has a key.
     """
-    document = listed(f"`{name}`" for name in documents.columns)
-    fault = f"""IF(_skipped || _rejected = '', NULL, named_struct(
-        'outcome', IF(_skipped = '', 'rejected', 'skipped'),
-        'reason', IF(_skipped = '', _rejected, _skipped),
-        'document', struct({document})))"""
+    is_good, is_skipped = F.isnull(FAULT), F.col("_skipped_for") != ""
+    reason = F.when(is_skipped, F.col("_skipped_for")).otherwise(F.col("_rejected_for"))
+    fault = F.struct(
+        F.when(is_skipped, SKIPPED).otherwise(REJECTED).alias("outcome"),
+        reason.alias("reason"),
+        F.struct(*documents.columns).alias("document"),
+    )
+    checked = (
+        documents.select(
+            "*",
+            broken_rules(plan.shape_rules).alias("_skipped_for"),
+            broken_rules(plan.constraints).alias("_rejected_for"),
+        )
+        .withColumn(FAULT, F.when(reason != "", fault))
+        .withColumn("_row", F.when(is_good, F.struct(row_columns(plan, documents))))
+    )
     # With the route first, the groups come out in the order that the writer needs.
     groups = [
-        f"IF(_fault IS NULL, '{ROWS}', '{QUARANTINE}') AS {ROUTE}",
-        *(f"_row.{key} AS _key_{key}" for key in plan.keys),
-        *(f"IF(_fault IS NULL, NULL, {name}) AS _bad_{name}" for name in plan.version),
+        F.when(is_good, ROWS).otherwise(QUARANTINE).alias(ROUTE),
+        *(F.col(f"_row.{key}").alias(f"_key_{key}") for key in plan.keys),
+        *(F.when(~is_good, F.col(name)).alias(f"_bad_{name}") for name in plan.version),
     ]
-    newest_entry = f"max_by(struct(_row, _fault), struct({listed(plan.version)})) AS entry"
+    newest_entry = F.max_by(F.struct("_row", FAULT), F.struct(*plan.version))
     return (
-        documents.selectExpr(
-            "*",
-            f"{broken_rules(plan.shape_rules)} AS _skipped",
-            f"{broken_rules(plan.constraints)} AS _rejected",
-        )
-        .selectExpr("*", f"{fault} AS _fault")
-        .withColumn("_row", F.when(F.expr("_fault IS NULL"), _row(plan)))
-        .groupBy(*exprs(*groups))
-        .agg(*exprs(newest_entry, "count(*) AS _documents"))
-        .selectExpr("entry._row.*", "entry._fault", "_documents", ROUTE)
-    )
-
-
-def _row(plan: TablePlan) -> Column:
-    """The table's columns and the version columns, as one struct."""
-    columns = {**plan.transform, **{name: name for name in plan.version}}
-    return F.struct(
-        *(
-            F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
-            for name, value in columns.items()
-        )
+        checked.groupBy(groups)
+        .agg(newest_entry.alias("entry"), F.count("*").alias("_documents"))
+        .select("entry._row.*", f"entry.{FAULT}", "_documents", ROUTE)
     )

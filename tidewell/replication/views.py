@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import exprs, listed
-from tidewell.operators.frames import join_null_safe, stack
+from tidewell.functions.columns import any_of, named
+from tidewell.operators.frames import join_null_safe, union_all
 from tidewell.operators.versions import newest
-from tidewell.plans.views import VIEWS, ViewPlan
+from tidewell.plans.views import MEMBERS, VIEWS, ViewPlan
 from tidewell.replication.load import StagedLoad
 from tidewell.replication.shaping import accepted_rows
 from tidewell.storage.store import ROWS, Store
@@ -22,13 +23,13 @@ def from_documents(view: ViewPlan, documents: DataFrame) -> DataFrame:
     What a row adds to its group is computed first, so lists and texts are never shuffled.
     """
     table = view.table
-    rows = accepted_rows(table, documents).selectExpr("*", *view.summands)
-    return _figures(view, _sum(view, newest(rows, table.keys, table.version)))
+    rows = accepted_rows(table, documents).withColumns(view.summands())
+    return _figures(view, _sums(view, newest(rows, table.keys, table.version)))
 
 
 def from_table(view: ViewPlan, table: Store) -> DataFrame:
     """The view over a stored table."""
-    return _figures(view, _sum(view, table[ROWS].read(*view.summands)))
+    return _figures(view, _sums(view, table[ROWS].read(**view.summands())))
 
 
 def refresh(
@@ -49,67 +50,72 @@ def maintain(view: ViewPlan, table: Store, staged: StagedLoad) -> DataFrame:
     """Bring a view that is stored beside its table up to date with a staged load.
 
     Replaced rows are subtracted from their old groups and the new rows added, so only touched
-    groups are written, and they are published together with the load. Returns the view rows that
-    changed, with `change_kind`: insert, update or delete.
-
-    Raises:
-        RuntimeError: The table has had a load that the view did not see.
+    groups are written, and they are published together with the load. A view that has missed a
+    load is rebuilt first. Returns the view rows that this load changed, with `change_kind`:
+    insert, update or delete.
     """
-    seen = f"{view.name}_run_no"
-    if table.state.get(seen, 0) != staged.report.run_no - 1:
-        raise RuntimeError(f"{view.name} has missed a load of {table.path}")
-    table.state[seen] = staged.report.run_no
-
+    last_seen = f"{view.name}_run_no"
     differences = _differences(view, staged)
+    has_missed_a_load = table.state.get(last_seen, 0) != staged.report.run_no - 1
+    if has_missed_a_load:
+        table.drop(view.name)
     table.declare(view.name, differences.schema, keys=view.groups)
-    old_sums = f"struct({listed(view.sums)}) AS old"
-    before = table[view.name].read().selectExpr(*view.groups, old_sums)
-    types = dict(differences.dtypes)
-    changed = join_null_safe(differences, before, view.groups, "left").selectExpr(
-        *view.groups,
-        """CASE WHEN coalesce(old.members, 0) = 0 THEN 'insert'
-                WHEN old.members + members = 0 THEN 'delete'
-                ELSE 'update' END AS change_kind""",
-        *(
-            f"CAST(coalesce(old.{name}, 0) + {name} AS {types[name]}) AS {name}"
-            for name in view.sums
-        ),
+    if has_missed_a_load:
+        table.append(view.name, _sums(view, staged.before.read(**view.summands())))
+    table.state[last_seen] = staged.report.run_no
+
+    types = {name: kind for name, kind in differences.dtypes if name not in view.groups}
+    before = table[view.name].read().select(*view.groups, F.struct(*types).alias("old"))
+    new_sums = {
+        name: (F.zeroifnull(f"old.{name}") + F.col(name)).cast(kind) for name, kind in types.items()
+    }
+    change_kind = (
+        F.when(F.zeroifnull(f"old.{MEMBERS}") == 0, "insert")
+        .when(new_sums[MEMBERS] == 0, "delete")
+        .otherwise("update")
     )
-    return table.append(view.name, changed).selectExpr(*view.groups, "change_kind", *view.figures)
+    changed = join_null_safe(differences, before, view.groups, "left").select(
+        *view.groups, change_kind.alias("change_kind"), *named(new_sums)
+    )
+    return _figures(view, table.append(view.name, changed), "change_kind")
 
 
 def read_maintained(view: ViewPlan, table: Store) -> DataFrame:
     """A view that `maintain` keeps beside its table."""
-    return _figures(view, table[view.name].read().where("members > 0"))
+    return _figures(view, table[view.name].read().where(F.col(MEMBERS) > 0))
 
 
 def _differences(view: ViewPlan, staged: StagedLoad) -> DataFrame:
     """By how much a load changes the sums of each group that it changes at all."""
-    keys = view.table.keys
-    share = f"struct({listed([*view.groups, *view.summands])}) AS share"
-    version = f"struct({listed(view.table.version)})"
-    arrived = staged.rows.read().selectExpr(*keys, share, f"{version} AS version")
-    stored = staged.before.read_unmerged().selectExpr(
-        *keys, share, f"{version} AS version", f"{version} AS stored_version"
-    )
+    keys, summands = view.table.keys, view.summands()
+    columns = [
+        *keys,
+        F.struct(*view.groups, *named(summands)).alias("share"),
+        F.struct(*view.table.version).alias("version"),
+    ]
+    arrived = staged.rows.read().select(columns)
+    stored = staged.before.read_unmerged().select(columns)
+    touched = join_null_safe(stored, arrived.select(*keys), keys, "left_semi")
+    is_retracted = F.col("side") == "old"
+    signed = {name: F.when(is_retracted, -F.col(name)).otherwise(F.col(name)) for name in summands}
     moves = (
-        stack([join_null_safe(stored, arrived.selectExpr(*keys), keys, "left_semi"), arrived])
+        union_all([touched.withColumn("stored_version", F.col("version")), arrived])
         .groupBy(*keys)
-        .agg(*exprs("max_by(share, stored_version) AS old", "max_by(share, version) AS new"))
-        .selectExpr("stack(2, -1, old, 1, new) AS (sign, share)")
-        .where("share IS NOT NULL")
-        .selectExpr(
-            *(f"share.{name}" for name in view.groups),
-            *(f"sign * share.{name} AS {name}" for name in view.sums),
+        .agg(
+            F.max_by("share", "stored_version").alias("old"),
+            F.max_by("share", "version").alias("new"),
         )
+        .unpivot([], ["old", "new"], "side", "share")
+        .where(F.isnotnull("share"))
+        .select("side", "share.*")
+        .withColumns(signed)
     )
-    return _sum(view, moves).where(" OR ".join(f"{name} <> 0" for name in view.sums))
+    return _sums(view, moves).where(any_of(F.col(name) != 0 for name in summands))
 
 
-def _sum(view: ViewPlan, rows: DataFrame) -> DataFrame:
-    sums = (f"sum({name}) AS {name}" for name in view.sums)
-    return rows.groupBy(*view.groups).agg(*exprs(*sums))
+def _sums(view: ViewPlan, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*view.groups).agg(*(F.sum(name).alias(name) for name in view.summands()))
 
 
-def _figures(view: ViewPlan, sums: DataFrame) -> DataFrame:
-    return sums.selectExpr(*view.groups, *view.figures)
+def _figures(view: ViewPlan, sums: DataFrame, *kept: str) -> DataFrame:
+    return sums.select(*view.groups, *kept, *named(view.figures()))

@@ -8,10 +8,13 @@ from pathlib import Path
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.session import prepare
 from tidewell.sources.schemas import ddl
 
+JDBC = "jdbc"
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -24,7 +27,11 @@ class Endpoint:
     def read(self, spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
         """The rows that are there now."""
         reader = prepare(spark).read.format(self.format).options(**self.options)
-        return reader.schema(ddl(schema)).load(self.path)
+        if self.format != JDBC:
+            return reader.schema(ddl(schema)).load(self.path)
+        # A database has a schema of its own and accepts no other.
+        columns = [F.col(name).cast(kind).alias(name) for name, kind in schema.items()]
+        return reader.load().select(columns)
 
     def read_stream(self, spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
         """The rows as they arrive."""
@@ -32,7 +39,7 @@ class Endpoint:
         return reader.schema(ddl(schema)).load(self.path)
 
     def append(self, rows: DataFrame, **defaults: str) -> None:
-        """Add rows; `defaults` are writer options that the endpoint's own take precedence over."""
+        """Add rows. `defaults` are writer options that the endpoint's own take precedence over."""
         writer = rows.write.format(self.format).options(**{**defaults, **self.options})
         writer.mode("append").save(self.path)
 

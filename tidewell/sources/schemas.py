@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 
-from tidewell.functions.expressions import listed
-
 TEXT = "STRING"
 TEXTS = "ARRAY<STRING>"
 TIME = "TIMESTAMP_NTZ"
@@ -80,8 +78,8 @@ COLLECTIONS = {
 # Text fields that hold open-ended JSON.
 JSON_FIELDS = ("details", "filters")
 
-# The fields that go by another name in JSON text.
-JSON_NAMES = {"event_time": "timestamp", "searched_at": "timestamp", "price_date": "date"}
+# The fields that go by another name in the document store, its exports and other JSON text.
+NATIVE_NAMES = {"event_time": "timestamp", "searched_at": "timestamp", "price_date": "date"}
 
 # Versions of a document are ordered by change time; the store's own id breaks ties.
 DOCUMENT_VERSION = ("last_modified", "doc_id")
@@ -140,4 +138,4 @@ def key_of(collection: str) -> str:
 
 def ddl(schema: Mapping[str, str]) -> str:
     """A schema in the form that Spark's readers take."""
-    return listed(f"`{name}` {sql_type}" for name, sql_type in schema.items())
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())

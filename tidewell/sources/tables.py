@@ -1,9 +1,8 @@
 """The raw tables of a data folder, each a Parquet file or folder called `<name>.parquet`."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewell.sources.document_store import Collections, read_sources
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import COLLECTIONS, TABLES
 
@@ -16,24 +15,19 @@ def table_endpoint(data_dir: str, name: str) -> Endpoint:
     return Endpoint(f"{data_dir}/{name}.parquet")
 
 
-def collection_endpoints(data_dir: str) -> dict[str, Endpoint]:
-    """Where each of the seven document collections lies."""
-    return {name: table_endpoint(data_dir, name) for name in COLLECTIONS}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with its declared schema."""
     return table_endpoint(data_dir, name).read(spark, TABLES[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several raw tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_collections(spark: SparkSession, data_dir: str) -> Collections:
     """All seven document collections by name."""
-    return {name: read_table(spark, data_dir, name) for name in COLLECTIONS}
+    return read_sources(spark, {name: table_endpoint(data_dir, name) for name in COLLECTIONS})
 
 
 def stream_endpoint(data_dir: str, name: str) -> Endpoint:

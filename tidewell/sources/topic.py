@@ -1,9 +1,10 @@
 """Message topics: Kafka, or a folder of files that stands in for it."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.expressions import string
 from tidewell.functions.text import decode_utf8
 from tidewell.functions.times import as_wall_time
 from tidewell.session import prepare
@@ -14,40 +15,27 @@ from tidewell.storage.files import Location
 KAFKA = "kafka"
 
 # The low 33 bits of `monotonically_increasing_id` count the rows of a task.
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+_ROW_IN_TASK_MASK = 2**33 - 1
 
 
 def subscribe(spark: SparkSession, topic: Endpoint) -> DataFrame:
     """The topic as a stream in the `MESSAGE` schema, from its earliest offsets."""
     if topic.format != KAFKA:
         return topic.read_stream(spark, MESSAGE)
-    options = {"startingOffsets": "earliest", **topic.options}
-    return from_kafka(prepare(spark).readStream.format(KAFKA).options(**options).load())
+    return _from_kafka(prepare(spark).readStream.load(format=KAFKA, **_consumer_options(topic)))
 
 
 def read_messages(spark: SparkSession, topic: Endpoint) -> DataFrame:
     """Everything that the topic holds now, in the `MESSAGE` schema."""
     if topic.format != KAFKA:
         return topic.read(spark, MESSAGE)
-    return from_kafka(prepare(spark).read.format(KAFKA).options(**topic.options).load())
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka connector in the `MESSAGE` schema."""
-    return records.selectExpr(
-        "`offset` AS msg_offset",
-        "CAST(`partition` AS BIGINT) AS partition_no",
-        "topic",
-        "key AS msg_key",
-        "value AS msg_value",
-        f"{as_wall_time('`timestamp`')} AS sent_at",
-    )
+    return _from_kafka(prepare(spark).read.load(format=KAFKA, **_consumer_options(topic)))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Drop tombstones and give the other messages their text as `value`."""
-    return messages.where("msg_value IS NOT NULL").selectExpr(
-        "partition_no", "msg_offset", "sent_at", f"{decode_utf8('msg_value')} AS value"
+    return messages.where(F.isnotnull("msg_value")).select(
+        "partition_no", "msg_offset", "sent_at", decode_utf8("msg_value").alias("value")
     )
 
 
@@ -60,19 +48,39 @@ def publish(values: DataFrame, topic: Endpoint) -> None:
     if topic.format == KAFKA:
         topic.append(values.select("value"))
         return
-    first_offset = _next_offset(values.sparkSession, topic)
-    messages = values.selectExpr(
-        f"{first_offset} + {_ROW_IN_TASK} AS msg_offset",
-        "CAST(spark_partition_id() AS BIGINT) AS partition_no",
-        f"{string(topic.path.rstrip('/').rpartition('/')[2])} AS topic",
-        "CAST(NULL AS BINARY) AS msg_key",
-        "CAST(value AS BINARY) AS msg_value",
-        f"{as_wall_time('current_timestamp()')} AS sent_at",
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    messages = values.select(
+        (row_in_task + _next_offset(values.sparkSession, topic)).alias("msg_offset"),
+        F.spark_partition_id().cast("bigint").alias("partition_no"),
+        F.lit(PurePosixPath(topic.path).name).alias("topic"),
+        F.lit(None).cast("binary").alias("msg_key"),
+        F.col("value").cast("binary").alias("msg_value"),
+        as_wall_time(F.current_timestamp()).alias("sent_at"),
     )
     topic.append(messages)
 
 
+def _consumer_options(topic: Endpoint) -> dict[str, str]:
+    """The connector wants the topic's name as `topic` to write and as `subscribe` to read."""
+    options = {"startingOffsets": "earliest", **topic.options}
+    if "topic" in options:
+        options.setdefault("subscribe", options.pop("topic"))
+    return options
+
+
+def _from_kafka(records: DataFrame) -> DataFrame:
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("bigint").alias("partition_no"),
+        "topic",
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        as_wall_time("timestamp").alias("sent_at"),
+    )
+
+
 def _next_offset(spark: SparkSession, folder: Endpoint) -> int:
     if not Location(spark, folder.path).exists():
         return 0
-    return folder.read(spark, MESSAGE).agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
+    last = folder.read(spark, MESSAGE).agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1

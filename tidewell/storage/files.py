@@ -1,4 +1,7 @@
-"""The few file operations that DataFrames do not offer, on the session's Hadoop file systems."""
+"""The few file operations that DataFrames do not offer, on the session's Hadoop file systems.
+
+PySpark has no public API for them, so this is the only module that talks to the JVM directly.
+"""
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +29,11 @@ class Location:
 
     def children(self) -> list[str]:
         """The names in this folder; none if it is missing."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        return [entry.getPath().getName() for entry in self._sorted_entries()]
 
     def last_child(self) -> str | None:
         """The name that sorts last in this folder, without fetching the others from the JVM."""
-        entries = self._entries()
+        entries = self._sorted_entries()
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
@@ -52,6 +55,5 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
-    def _entries(self):
-        """A glob, unlike a listing, comes sorted."""
+    def _sorted_entries(self):
         return self._system.globStatus(self._path_class(self._path, "*")) or []

@@ -5,11 +5,11 @@ its own, which can be expired once the application has ended.
 """
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from tidewell.functions.expressions import exprs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
 
@@ -32,18 +32,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """Like `materialize`, and evaluate one aggregate over the rows while they are written."""
+def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and evaluate an aggregate, by default the row count, on the way."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *exprs(f"{measure} AS measure")))
+    measure = F.count("*") if measure is None else measure
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewell-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewell-"))
+    return context.getCheckpointDir()

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewell.operators.frames import empty
-from tidewell.operators.versions import overlay
+from tidewell.operators.versions import apply_upserts
 from tidewell.storage.files import Location
 
 # The name of a table's main dataset.
@@ -48,24 +48,28 @@ class Dataset:
     version: Sequence[str] = ()
     folders: Sequence[str] = ()
 
-    def read(self, *derived: str) -> DataFrame:
+    def read(self, **derived: Column) -> DataFrame:
         """The current rows. `derived` columns are computed before any shuffle."""
         if self.keys and len(self.folders) > 1:
-            parts = [self._scan([folder], derived) for folder in self.folders]
-            return overlay(parts, self.keys, self.version)
-        return self._scan(self.folders, derived)
+            parts = [self._scan([folder], **derived) for folder in self.folders]
+            return apply_upserts(parts, self.keys, self.version)
+        return self._scan(self.folders, **derived)
 
     def read_unmerged(self) -> DataFrame:
         """All stored rows in a plain scan, including some that have been replaced since."""
         return self._scan(self.folders)
 
-    def _scan(self, folders: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
+    def count(self) -> int:
+        """The number of current rows."""
+        return self.read().count() if self.folders else 0
+
+    def _scan(self, folders: Sequence[str], **derived: Column) -> DataFrame:
         if folders:
             paths = (f"{self.root}/{folder}" for folder in folders)
             rows = self.spark.read.schema(self.schema).parquet(*paths)
         else:
             rows = empty(self.spark, self.schema)
-        return rows.selectExpr("*", *derived) if derived else rows
+        return rows.withColumns(derived) if derived else rows
 
 
 class Store:

@@ -1 +1 @@
-"""Structured Streaming jobs. Each call works off what has arrived, then stops and can be resumed."""
+"""Structured Streaming jobs. A call works off what has arrived, then stops and can be resumed."""

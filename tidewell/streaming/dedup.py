@@ -1,0 +1,20 @@
+"""Removing copies from a stream, however many there are of one row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The copies of one row are first thinned out in up to this many tasks.
+SHARDS = 1024
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key. The `identity` columns tell copies apart.
+
+    Streaming deduplication has no map-side step, so a salted pass comes first and keeps a flood of
+    copies away from any single task. With a watermarked column among the keys, the state of both
+    passes expires.
+    """
+    salted = stream.withColumn("_shard", F.pmod(F.xxhash64(*identity), SHARDS))
+    return salted.dropDuplicates([*keys, "_shard"]).dropDuplicates(list(keys)).drop("_shard")

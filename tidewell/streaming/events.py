@@ -1,15 +1,19 @@
 """Live views of the event log. An event that is stored several times counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.analytics.events import with_details
-from tidewell.functions.expressions import exprs
-from tidewell.functions.times import EPOCH, as_instant, as_wall_time, seconds_between
+from tidewell.functions.times import EPOCH, as_instant, as_wall_time, seconds_between, timestamp
+from tidewell.operators.parsing import with_members
+from tidewell.operators.versions import versions_of
 from tidewell.storage.store import ROWS, Store
+from tidewell.streaming.dedup import drop_copies
 from tidewell.streaming.sinks import append_available, run_available, to_files, to_keyed_table
 
-IDLE_MINUTES = 30
+# A longer silence than this ends a visit.
+IDLE_TIME = timedelta(minutes=30)
 
 
 def count_in_windows(events: DataFrame, path: str, tolerance_hours: int = 24) -> None:
@@ -19,99 +23,97 @@ def count_in_windows(events: DataFrame, path: str, tolerance_hours: int = 24) ->
     rest may lie that far ahead or behind, so for batches in `stored_at` order, a watermark of
     twice the tolerance bounds the state without dropping anything.
     """
-    identified = events.dropna(subset=["event_id", "event_time"])
-    is_timely = f"abs(stored_at - event_time) <= INTERVAL {tolerance_hours} HOURS"
-    counts = (
+    identified = versions_of(events, "event_id", "event_time")
+    is_timely = F.abs(seconds_between("event_time", "stored_at")) <= 3600 * tolerance_hours
+    timely = (
         identified.where(is_timely)
-        .selectExpr("lower(event_id) AS event_id", f"{as_instant('event_time')} AS instant", "event_type")
+        .select("doc_id", "event_id", "event_type", as_instant("event_time").alias("instant"))
         .withWatermark("instant", f"{2 * tolerance_hours} hours 1 second")
-        .dropDuplicates()
+    )
+    counts = (
+        drop_copies(timely, ["event_id", "event_type", "instant"], identity=["doc_id"])
         .groupBy(F.window("instant", "1 hour", "15 minutes"), "event_type")
-        .count()
-        .selectExpr(f"{as_wall_time('window.start')} AS window_start", "event_type", "count AS event_count")
+        .agg(F.count("*").alias("event_count"))
+        .select(as_wall_time("window.start").alias("window_start"), "event_type", "event_count")
     )
     run_available(
         events.sparkSession,
         to_keyed_table(counts, path, ["window_start", "event_type"]),
-        to_files(identified.where(f"NOT {is_timely}"), f"{path}/set_aside", f"{path}/set_aside_checkpoint"),
+        to_files(identified.where(~is_timely), f"{path}/set_aside", f"{path}/set_aside_checkpoint"),
     )
 
 
 def track_visits(events: DataFrame, path: str) -> None:
-    """Keep a summary of each address's events per slot of `IDLE_MINUTES`, for `read_visits`.
+    """Keep a summary of each address's events per slot of `IDLE_TIME`, for `read_visits`.
 
     No gap inside a slot is long enough to end a visit. So a late event updates one row, and a busy
     address is spread over its slots, where a session window would send it all to one task.
     """
     slots = (
         _distinct_events(events)
-        .groupBy(*exprs("ip", f"{_slot('event_time', IDLE_MINUTES)} AS slot"))
+        .groupBy("ip", _slot(IDLE_TIME).alias("slot"))
         .agg(
-            *exprs(
-                "min(event_time) AS first_time",
-                "max(event_time) AS last_time",
-                "count(*) AS events",
-                "count_if(event_type = 'purchase') AS purchases",
-            )
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         )
     )
     run_available(events.sparkSession, to_keyed_table(slots, path, ["ip", "slot"]))
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
-    """The visits of each address, open ones included. More than `IDLE_MINUTES` of silence ends one."""
-    by_slot = "OVER (PARTITION BY ip ORDER BY slot)"
-    is_new = f"first_time > lag(last_time) {by_slot} + INTERVAL {IDLE_MINUTES} MINUTES"
+    """The visits of each address, those still open included."""
+    # An address has one row per slot, so the calendar bounds this window.
+    by_slot = Window.partitionBy("ip").orderBy("slot")
+    silence = F.col("first_time") - F.lag("last_time").over(by_slot)
+    slots = Store(spark, path)[ROWS].read()
     return (
-        Store(spark, path)[ROWS]
-        .read()
-        .selectExpr("*", f"{is_new} AS is_new")
-        .selectExpr("*", f"count_if(is_new) {by_slot} AS visit_no")
+        slots.withColumn("is_new", silence > IDLE_TIME)
+        .withColumn("visit_no", F.count_if("is_new").over(by_slot))
         .groupBy("ip", "visit_no")
         .agg(
-            *exprs(
-                "min(first_time) AS visit_start",
-                "max(last_time) AS visit_end",
-                "sum(events) AS event_count",
-                "sum(purchases) AS purchases",
-            )
+            F.min("first_time").alias("visit_start"),
+            F.max("last_time").alias("visit_end"),
+            F.sum("events").alias("event_count"),
+            F.sum("purchases").alias("purchases"),
         )
         .drop("visit_no")
     )
 
 
-def match_purchases(events: DataFrame, path: str, minutes: int = 60) -> DataFrame:
-    """Append each purchase with each login from its address in the `minutes` before; return all.
+def match_purchases(
+    events: DataFrame, path: str, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Append each purchase with each login from its address `within` the time before; return all.
 
     The streams are joined on address and time slot, so a purchase meets the logins of two slots
     only. There is no watermark, because an event may arrive any time later and still match.
     """
-    slot = _slot("event_time", minutes)
-    logins = _distinct_events(events.where("event_type = 'login'")).selectExpr(
+    slot = _slot(within)
+    logins = _distinct_events(events.where(F.col("event_type") == "login")).select(
         "ip",
-        f"explode(array({slot}, {slot} + 1)) AS slot",
-        "event_id AS login_id",
-        "event_time AS login_time",
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.col("event_id").alias("login_id"),
+        F.col("event_time").alias("login_time"),
     )
-    purchases = _distinct_events(events.where("event_type = 'purchase'")).selectExpr(
-        "ip", f"{slot} AS slot", "event_id AS purchase_id", "event_time AS purchase_time"
-    )
-    pairs = (
-        purchases.join(logins, ["ip", "slot"])
-        .where(f"login_time BETWEEN purchase_time - INTERVAL {minutes} MINUTES AND purchase_time")
-        .drop("slot")
+    purchases = _distinct_events(events.where(F.col("event_type") == "purchase")).select(
+        "ip",
+        slot.alias("slot"),
+        F.col("event_id").alias("purchase_id"),
+        F.col("event_time").alias("purchase_time"),
     )
-    return append_available(pairs, path)
+    is_close = F.col("login_time").between(F.col("purchase_time") - within, F.col("purchase_time"))
+    pairs = purchases.join(logins, ["ip", "slot"]).where(is_close)
+    return append_available(pairs.drop("slot"), path)
 
 
 def _distinct_events(events: DataFrame) -> DataFrame:
-    return (
-        with_details(events.dropna(subset=["event_id", "event_time"]), "ip")
-        .where("ip IS NOT NULL")
-        .selectExpr("lower(event_id) AS event_id", "event_time", "event_type", "ip")
-        .dropDuplicates()
-    )
+    keys = ["event_id", "event_time", "event_type", "ip"]
+    located = with_members(versions_of(events, "event_id", "event_time"), "details", ["ip"])
+    copies = located.where(F.isnotnull("ip")).select("doc_id", *keys)
+    return drop_copies(copies, keys, identity=["doc_id"])
 
 
-def _slot(time: str, minutes: int) -> str:
-    return f"CAST(floor({seconds_between(EPOCH, time)} / {60 * minutes}) AS BIGINT)"
+def _slot(length: timedelta) -> Column:
+    return F.floor(seconds_between(timestamp(EPOCH), "event_time") / int(length.total_seconds()))

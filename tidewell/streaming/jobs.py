@@ -1,33 +1,33 @@
 """Streaming jobs over a data folder.
 
-Most stream a table from its own files. Those that depend on when rows arrive replay the table
-through an inbox, and are stopped and restarted between its parts.
+Most stream a table from its own files, and resume when they are given the same `output` again.
+Those that depend on when rows arrive replay the table in parts, with a restart after each.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans.schedule import RUN_TIMES, RunTimes, arrivals
+from tidewell.plans.schedule import RUN_TIMES
 from tidewell.plans.shop import SUPPORT_TICKETS, USER_SESSIONS
 from tidewell.plans.views import SUPPORT_EFFICIENCY
 from tidewell.replication.load import read_rows
 from tidewell.replication.views import read_maintained
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.schemas import TABLES
 from tidewell.sources.tables import read_table, stream_endpoint, stream_table
+from tidewell.sources.topic import subscribe
 from tidewell.storage.scratch import new_folder
 from tidewell.storage.store import ROWS, Store
 from tidewell.streaming import events, messages
+from tidewell.streaming.replay import replay
 from tidewell.streaming.replicas import replicate_stream
 
 
-def topic_to_text_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Drain the topic into text files, and return their lines."""
+def topic_to_text_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, topic: Endpoint | None = None
+) -> DataFrame:
+    """Drain a topic, by default the folder's own, into text files and return their lines."""
     root = output or new_folder(spark, "drained")
-    topic = stream_endpoint(data_dir, "topic_messages")
-    messages.drain_to_text(spark, topic, f"{root}/text", f"{root}/checkpoint")
-    return spark.read.text(f"{root}/text")
+    arriving = subscribe(spark, topic or stream_endpoint(data_dir, "topic_messages"))
+    return messages.drain_to_text(arriving, f"{root}/text", f"{root}/checkpoint")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,46 +40,47 @@ def stream_topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run gets the early messages, the second the rest, and a third finds nothing new.
     """
-    root = new_folder(spark, "landed")
-    parts = _replay(spark, data_dir, "topic_messages", root, (RUN_TIMES[0], None), "sent_at")
-    for run_no, topic in enumerate(parts, start=1):
-        messages.land(spark, topic, root, run_no)
-    return messages.land(spark, topic, root, run_no + 1)
+    path = new_folder(spark, "landed")
+    stored = read_table(spark, data_dir, "topic_messages")
+    for run_no, topic in enumerate(replay(stored, (RUN_TIMES[0], None), "sent_at"), start=1):
+        messages.land(topic, path, run_no)
+    return messages.land(topic, path, run_no + 1)
 
 
 def stream_topic_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the messages that retries and republished files sent more than once."""
-    topic = stream_endpoint(data_dir, "topic_messages")
-    return messages.deduplicate(spark, topic, output or new_folder(spark, "distinct_messages"))
+    topic = stream_table(spark, data_dir, "topic_messages")
+    return messages.deduplicate(topic, output or new_folder(spark, "distinct_messages"))
 
 
-def stream_character_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_character_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a typed table of each character's latest state from the topic, and return it."""
     path = output or new_folder(spark, messages.CHARACTER_STATES.name)
-    messages.track_characters(spark, stream_endpoint(data_dir, "topic_messages"), path)
+    messages.track_characters(stream_table(spark, data_dir, "topic_messages"), path)
     return read_rows(spark, messages.CHARACTER_STATES, path)
 
 
 def stream_team_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the count per team as a running total over the topic, instead of an hourly batch."""
     path = output or new_folder(spark, "team_totals")
-    messages.count_teams(spark, stream_endpoint(data_dir, "topic_messages"), path)
+    messages.count_teams(stream_table(spark, data_dir, "topic_messages"), path)
     return Store(spark, path)[ROWS].read()
 
 
 def stream_replicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate sessions as they arrive, so that late ones load and old versions never win."""
     path = new_folder(spark, USER_SESSIONS.name)
-    for inbox in _replay(spark, data_dir, "session_docs", path):
-        replicate_stream(USER_SESSIONS, inbox.read_stream(spark, TABLES["session_docs"]), path)
+    for sessions in replay(read_table(spark, data_dir, "session_docs")):
+        replicate_stream(USER_SESSIONS, sessions, path)
     return read_rows(spark, USER_SESSIONS, path)
 
 
 def stream_support_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the support view live, moving each ticket out of its old group as versions arrive."""
     path = new_folder(spark, SUPPORT_TICKETS.name)
-    for inbox in _replay(spark, data_dir, "ticket_docs", path):
-        tickets = inbox.read_stream(spark, TABLES["ticket_docs"])
+    for tickets in replay(read_table(spark, data_dir, "ticket_docs")):
         replicate_stream(SUPPORT_TICKETS, tickets, path, SUPPORT_EFFICIENCY)
     return read_maintained(SUPPORT_EFFICIENCY, Store(spark, path))
 
@@ -87,34 +88,23 @@ def stream_support_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per type in sliding one-hour windows, setting very late ones aside."""
     path = new_folder(spark, "event_windows")
-    for inbox in _replay(spark, data_dir, "event_docs", path):
-        events.count_in_windows(inbox.read_stream(spark, TABLES["event_docs"]), path)
+    for arrived in replay(read_table(spark, data_dir, "event_docs")):
+        events.count_in_windows(arrived, path)
     return Store(spark, path)[ROWS].read()
 
 
-def stream_address_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_address_visits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cut the event stream into visits per network address."""
     path = output or new_folder(spark, "address_visits")
     events.track_visits(stream_table(spark, data_dir, "event_docs"), path)
     return events.read_visits(spark, path)
 
 
-def stream_login_purchase_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_login_purchase_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Match purchases to the logins from the same address in the hour before, as both arrive."""
     path = output or new_folder(spark, "login_purchases")
     return events.match_purchases(stream_table(spark, data_dir, "event_docs"), path)
-
-
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    root: str,
-    run_times: RunTimes = RUN_TIMES,
-    arrival: str = "stored_at",
-) -> Iterator[Endpoint]:
-    """Pass a table's rows on to an inbox in order of arrival, yielding the inbox after each part."""
-    inbox = Endpoint(f"{root}/inbox")
-    for part in arrivals(read_table(spark, data_dir, table), run_times, arrival):
-        inbox.append(part)
-        yield inbox

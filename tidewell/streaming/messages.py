@@ -1,125 +1,105 @@
-"""Consumers of the character topic."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tidewell.characters.delivery import TYPED_COLUMNS
-from tidewell.functions import json_values as js
-from tidewell.functions.expressions import evaluated_once, exprs, listed
-from tidewell.operators.ordered import last_before, max_before, scan_in_order
-from tidewell.plans.table import Rule, TablePlan
-from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.schemas import CHARACTER_FIELDS
-from tidewell.sources.topic import decode, subscribe
+"""Consumers of the character topic. They take messages as `sources.topic.subscribe` gives them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewell.characters.fields import typed_columns
+from tidewell.functions.text import parse_integer
+from tidewell.operators.ordered import last_before, max_before, with_running
+from tidewell.operators.parsing import with_members
+from tidewell.plans.rules import Rule, converts, not_null
+from tidewell.plans.table import TablePlan
+from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
+from tidewell.sources.topic import decode
 from tidewell.storage.files import Location
+from tidewell.streaming.dedup import drop_copies
 from tidewell.streaming.replicas import replicate_stream
 from tidewell.streaming.sinks import append_available, run_available, to_files, to_keyed_table
 
-# The copies of one value are first thinned out in this many tasks.
-DEDUP_SHARDS = 64
-
 CHARACTER_STATES = TablePlan(
     name="character_states",
+    columns=[*CHARACTER, "sent_at"],
     keys=["id"],
-    transform={**TYPED_COLUMNS, "sent_at": "sent_at"},
-    shape_rules=[Rule("value", "json_object", "record IS NULL")],
-    constraints=[Rule("id", "number", f"{TYPED_COLUMNS['id']} IS NULL")],
+    transform=typed_columns,
+    shape_rules=[Rule("is_object", "required", lambda is_object: ~is_object)],
+    constraints=[not_null("id"), converts("id", "number", parse_integer)],
     version=["sent_at", "partition_no", "msg_offset"],
 )
 
 
-def drain_to_text(spark: SparkSession, topic: Endpoint, path: str, checkpoint: str) -> None:
-    """Write the text of every message but tombstones to files, one line each.
+def drain_to_text(messages: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Write the text of every message but tombstones to files, and return all their lines.
+
+    With the checkpoint of an earlier call, this continues where that one stopped.
 
-    With the checkpoint of an earlier call, this continues where that one stopped. A new job
-    refuses a folder that holds anything.
+    Raises:
+        FileExistsError: The job is new, but its folder already holds something.
     """
+    spark = messages.sparkSession
     if Location(spark, path).last_child() and not Location(spark, checkpoint).last_child():
         raise FileExistsError(f"{path} holds data that does not belong to {checkpoint}")
-    values = decode(subscribe(spark, topic)).select("value")
-    run_available(spark, to_files(values, path, checkpoint, "text"))
+    run_available(spark, to_files(decode(messages).select("value"), path, checkpoint, "text"))
+    return spark.read.text(path)
 
 
-def land(spark: SparkSession, topic: Endpoint, path: str, run_no: int) -> DataFrame:
+def land(messages: DataFrame, path: str, run_no: int) -> DataFrame:
     """Append the messages that no earlier run has consumed, and return all that have landed."""
-    rows = decode(subscribe(spark, topic)).selectExpr(
-        "partition_no", "msg_offset", "value", f"{run_no} AS run_no"
-    )
+    rows = decode(messages).drop("sent_at").withColumn("run_no", F.lit(run_no))
     return append_available(rows, path)
 
 
-def deduplicate(spark: SparkSession, topic: Endpoint, path: str) -> DataFrame:
+def deduplicate(messages: DataFrame, path: str) -> DataFrame:
     """Append each value when it is first seen, however late a copy comes, and return all so far.
 
-    The state holds SHA-256 digests instead of values. Streaming deduplication has no map-side
-    step, so a salted pass comes first and keeps a flood of one value away from any single task.
+    The state holds SHA-256 digests instead of values.
     """
-    firsts = (
-        decode(subscribe(spark, topic))
-        .selectExpr(
-            "*",
-            "unhex(sha2(value, 256)) AS digest",
-            f"pmod(xxhash64(partition_no, msg_offset), {DEDUP_SHARDS}) AS shard",
-        )
-        .dropDuplicates(["digest", "shard"])
-        .dropDuplicates(["digest"])
-    )
-    return append_available(firsts.select("value", "partition_no", "msg_offset"), path)
+    position = ["partition_no", "msg_offset"]
+    digest = F.unhex(F.sha2("value", 256))
+    copies = decode(messages).select("value", *position, digest.alias("digest"))
+    return append_available(drop_copies(copies, ["digest"], position).drop("digest"), path)
 
 
-def track_characters(spark: SparkSession, topic: Endpoint, path: str) -> None:
+def track_characters(messages: DataFrame, path: str) -> None:
     """Keep each character's latest state in a typed table.
 
     Messages that are no JSON object, or have no usable id, go to the table's quarantine as dead
     letters, with their partition and offset.
     """
-    replicate_stream(CHARACTER_STATES, _with_record(subscribe(spark, topic), CHARACTER_FIELDS), path)
+    records = with_members(decode(messages), "value", CHARACTER_FIELDS)
+    replicate_stream(CHARACTER_STATES, records, path)
 
 
-def count_teams(spark: SparkSession, topic: Endpoint, path: str) -> None:
+def count_teams(messages: DataFrame, path: str) -> None:
     """Keep a running count of the JSON objects per whole `Teams` value."""
     counts = (
-        _with_record(subscribe(spark, topic), ["Teams"])
-        .where("record IS NOT NULL")
-        .groupBy(*exprs("record.Teams AS teams"))
-        .agg(*exprs("count(*) AS count", "max(sent_at) AS last_sent_at"))
+        with_members(decode(messages), "value", ["Teams"])
+        .where("is_object")
+        .groupBy(F.col("Teams").alias("teams"))
+        .agg(F.count("*").alias("count"), F.max("sent_at").alias("last_sent_at"))
     )
-    run_available(spark, to_keyed_table(counts, path, ["teams"]))
+    run_available(messages.sparkSession, to_keyed_table(counts, path, ["teams"]))
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Per partition: its size, tombstones, gaps in its offsets and messages sent out of order."""
-    sizes = messages.selectExpr("partition_no", "msg_offset", "sent_at", "length(msg_value) AS bytes")
-    return (
-        scan_in_order(
-            sizes,
-            ["partition_no"],
-            ["msg_offset"],
-            previous=last_before("msg_offset"),
-            latest=max_before("sent_at"),
-        )
-        .groupBy("partition_no")
-        .agg(
-            *exprs(
-                "count(*) AS message_count",
-                "count_if(bytes IS NULL) AS tombstones",
-                "min(msg_offset) AS first_offset",
-                "max(msg_offset) AS last_offset",
-                "count_if(msg_offset - previous > 1) AS gap_count",
-                "coalesce(sum(msg_offset - previous - 1), 0) AS missing_offsets",
-                "count_if(sent_at < latest) AS out_of_order",
-                "coalesce(sum(bytes), 0) AS value_bytes",
-            )
-        )
+    """Per partition of a batch of messages: size, tombstones, offset gaps and disorder."""
+    sizes = messages.select(
+        "partition_no", "msg_offset", "sent_at", F.length("msg_value").alias("bytes")
     )
-
-
-def _with_record(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Decoded messages with the string members `fields` as `record`, null unless it is an object."""
-    members = listed(f"{js.as_string(js.member('parsed', name))} AS {name}" for name in fields)
-    return (
-        decode(messages)
-        .selectExpr("*", f"{evaluated_once(js.parse_json('value'))} AS parsed")
-        .selectExpr("* EXCEPT (parsed)", f"IF({js.is_object('parsed')}, struct({members}), NULL) AS record")
+    neighbours = with_running(
+        sizes,
+        ["partition_no"],
+        ["msg_offset"],
+        previous=last_before("msg_offset"),
+        latest=max_before("sent_at"),
+    )
+    missing = F.col("msg_offset") - F.col("previous") - 1
+    return neighbours.groupBy("partition_no").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.isnull("bytes")).alias("tombstones"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count_if(missing > 0).alias("gap_count"),
+        F.zeroifnull(F.sum(missing)).alias("missing_offsets"),
+        F.count_if(F.col("sent_at") < F.col("latest")).alias("out_of_order"),
+        F.zeroifnull(F.sum("bytes")).alias("value_bytes"),
     )

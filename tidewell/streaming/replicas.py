@@ -11,7 +11,9 @@ from tidewell.storage.store import ROWS, Store
 from tidewell.streaming.sinks import run_available, to_store
 
 
-def replicate_stream(plan: TablePlan, documents: DataFrame, path: str, view: ViewPlan | None = None) -> None:
+def replicate_stream(
+    plan: TablePlan, documents: DataFrame, path: str, view: ViewPlan | None = None
+) -> None:
     """Upsert a stream of documents into the table at `path`, and keep `view` current beside it.
 
     The greatest version of a key wins, in whatever order and batches the versions come. A batch's
