@@ -1,4 +1,4 @@
-"""The session and the data folders that the tests share."""
+"""The sessions and the data folders that the tests share."""
 
 import os
 from collections.abc import Iterator
@@ -10,19 +10,24 @@ from tests.odd_tables import OddTables
 from tests.support import write_tables
 
 # Short jobs end before an optimising compiler pays off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its time zone has daylight saving, which no result may depend on."""
+    """A local session that retries a failed task once.
+
+    Its time zone has daylight saving, which no result may depend on.
+    """
+    derby_home = f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .appName("tidewell-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JVM} {derby_home}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -36,26 +41,33 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
-    """Folders of raw tables: two sizes of sample data, awkward rows, and no rows at all."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{samples}/sf0.001",
-        "medium": f"{samples}/sf0.01",
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).build()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def wide_spark(spark) -> SparkSession:
+    """A session that plans tiny inputs like large ones: many partitions, no unasked broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """Realistic tables of a few thousand rows."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, ties, hot keys and broken values."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
-def many_tasks(spark) -> Iterator[None]:
-    """Plan tiny inputs as large ones are planned: many partitions and no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def path(tmp_path) -> str:
+    """A place for a test's output that does not exist yet."""
+    return str(tmp_path / "output")

@@ -13,12 +13,14 @@ from tidewell.dumps.documents import EXPORTED_COLLECTIONS
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, NATIVE_NAMES
 
 # Run times, ends of report periods, and an hour that New York's clocks skip.
-MOMENTS = [at(text) for text in ("01-01", "02-22", "03-01", "03-09 02:00", "03-17", "03-20", "04-01")]
+MOMENTS = list(map(at, ["01-01", "02-22", "03-01", "03-09 02:00", "03-17", "03-20", "04-01"]))
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 5, 15, 30, 60, 24 * 60, 7 * 24 * 60)]
-TEXTS = ["", " ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " pad ", "ünï😀", "#\t\0"]
+PLAIN_TEXTS = ["", " ", "a,b", 'say "hi"', "back\\slash\\"]
+TEXTS = [*PLAIN_TEXTS, "two\nlines", "cr\r\nlf\r", " pad ", "ünï😀", "#\t\0"]
 PRICES = [0.0, 1.005, 2.5, 2.5, 10.0, -3.0, 99999999.99, 99999999.995, float("nan"), float("inf")]
-BROKEN_JSON = ["", " ", "null", "[]", '"text"', "{}", '{"ip": "a"', '{"ip": "a"} x', '{"ip": "a"}{}', "1,2"]
-NUMBERS = ["7", "+7", "-0", "007", "1.5", "1e3", " 7", "7 ", "NaN", "1f", "3000000000", "9" * 20, ""]
+INVALID_JSON = ['{"ip": "a"', '{"ip": "a"} x', '{"ip": "a"}{}', "1,2"]
+BROKEN_JSON = ["", " ", "null", "[]", '"text"', "{}", *INVALID_JSON]
+NUMBERS = [*"7|+7|-0|007|1.5|1e3| 7|7 |NaN|1f|3000000000".split("|"), "9" * 20, ""]
 
 
 class OddTables:
@@ -72,7 +74,8 @@ class OddTables:
     def json_text(self, **members):
         kept = [item for item in members.items() if self.random.random() < 0.9]
         self.random.shuffle(kept)
-        text = json.dumps(dict(kept), indent=self.pick(None, 1), ensure_ascii=self.pick(True, False))
+        style = {"indent": self.pick(None, 1), "ensure_ascii": self.pick(True, False)}
+        text = json.dumps(dict(kept), **style)
         return self.pick(*[text] * 6, self.random.choice(BROKEN_JSON))
 
     def document(self, collection: str, number: int) -> dict:
@@ -87,7 +90,8 @@ class OddTables:
     def session(self, moment: datetime) -> dict:
         def page():
             product = f"/product/{self.id(14)}"
-            return self.pick("/", "/Cart", "/checkout", "", "/product/", *[product] * 5, product.upper())
+            others = ("/", "/Cart", "/checkout", "", "/product/")
+            return self.pick(*others, *[product] * 5, product.upper())
 
         actions = ("view", "VIEW", "add_to_cart", "checkout", "Purchase", " view")
         return {
@@ -113,11 +117,13 @@ class OddTables:
         }
 
     def event(self, moment: datetime) -> dict:
+        types = [*["login", "purchase"] * 3, "view", "Login", "x" * 50, "x" * 51]
+        ip, location = self.pick("a", "a", "a", "b", "", 7), self.pick("XÄ", ["X"])
         return {
             "event_id": self.id(100),
             "event_time": self.time(moment),
-            "event_type": self.pick(*["login", "purchase"] * 3, "view", "Login", "x" * 50, "x" * 51),
-            "details": self.json_text(ip=self.pick("a", "a", "a", "b", "", 7), location=self.pick("XÄ", ["X"])),
+            "event_type": self.pick(*types),
+            "details": self.json_text(ip=ip, location=location),
         }
 
     def ticket(self, moment: datetime) -> dict:
@@ -168,8 +174,8 @@ class OddTables:
     def exported(self, value):
         """A value as an export writes it, now and then in a wrong form."""
         if isinstance(value, datetime):
-            wrong = self.random.choice(["2025-02-30T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01", 5])
-            return {"$date": self.random.choice([*[value.isoformat() + "Z"] * 30, wrong])}
+            wrong = ["2025-02-30T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01", 5]
+            return {"$date": self.random.choice([*[value.isoformat() + "Z"] * 120, *wrong])}
         if isinstance(value, float):
             return self.random.choice([*[2.5, 3, 1e22, " 1.5e1 "] * 8, "12,5", "NaN", True])
         if isinstance(value, list):
@@ -180,7 +186,8 @@ class OddTables:
         return self.random.choice([*[value] * 60, 1])
 
     def dump_line(self, number: int) -> dict:
-        name = self.random.choice([*EXPORTED_COLLECTIONS, *["UserSessions", "ProductPriceHistory"] * 3])
+        favoured = ["UserSessions", "ProductPriceHistory"]
+        name = self.random.choice([*EXPORTED_COLLECTIONS, *favoured * 3])
         text = json.dumps(self.exported(self.document(EXPORTED_COLLECTIONS[name], number)))
         return {
             "line_id": number,
@@ -189,8 +196,11 @@ class OddTables:
         }
 
     def character(self, number: int) -> dict:
+        def name(pool: int) -> str:
+            return self.random.choice(["T{}", " T{} ", ""]).format(self.random.randrange(pool))
+
         def names(pool: int):
-            chosen = self.some(lambda: self.random.choice(["T{}", " T{} ", ""]).format(self.random.randrange(pool)), 4)
+            chosen = self.some(lambda: name(pool), 4)
             return None if chosen is None else ",".join(chosen)
 
         return {
@@ -215,22 +225,24 @@ class OddTables:
 
         text = ",".join(map(quoted, self.fields()))
         cut_off = text[: self.random.randrange(len(text))]
+        damaged = [cut_off, cut_off, text + ",", "", "  ", "\t"]
         return {
             "line_id": number,
             "file_name": f"part {number // 8}.csv",
             "line_no": number % 8 + 1,
-            "line_text": self.random.choice([*[text] * 12, cut_off, cut_off, text + ",", "", "  ", "\t"]),
+            "line_text": self.random.choice([*[text] * 12, *damaged]),
         }
 
     def message(self, number: int) -> dict:
-        members = {name: self.pick(*[field] * 20, 1) for name, field in zip(CHARACTER_FIELDS, self.fields())}
-        text = self.json_text(**members)
+        fields = zip(CHARACTER_FIELDS, self.fields(), strict=True)
+        text = self.json_text(**{name: self.pick(*[field] * 20, 1) for name, field in fields})
         damage = self.random.choice(["ü".encode(), b"\xff", b"\xe2\x82", b"\xed\xa0\x80"])
         ending = self.random.choice([b"", b"", b"\r", b"\n"])
+        value = None if text is None else text.encode().replace("ü".encode(), damage) + ending
         return {
             "msg_offset": number + number // 7,
             "partition_no": self.random.choice([0, 0, 0, 0, 1, 5]),
             "topic": "characters",
-            "msg_value": None if text is None else text.encode().replace("ü".encode(), damage) + ending,
+            "msg_value": value,
             "sent_at": self.near(self.random.choice(MOMENTS)),
         }

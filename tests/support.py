@@ -1,18 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewell.definitions import sql_definition
 from tidewell.sources.schemas import TABLES, ddl
 
 
@@ -26,13 +26,21 @@ def uuid(number: int) -> str:
     return f"abcdef00-0000-4000-8000-{number:012d}"
 
 
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows in the schema of a raw table; absent values are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(TABLES[name]))))
+
+
+def raw_table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
+    """Like `arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(ddl(TABLES[name])))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write a data folder with all raw tables; those not given are empty, absent values null."""
+    """Write a data folder with all raw tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, columns in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-        table = pa.Table.from_pylist(list(tables.get(name, [])), schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -45,15 +53,20 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a small frame as sorted tuples."""
-    selected = frame.selectExpr(*columns) if columns else frame
+    """The rows of a small frame as sorted tuples, nulls first."""
+    selected = frame.select(*columns) if columns else frame
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
-def assert_matches_sql(job: Callable, result: DataFrame, data_dir: str) -> None:
-    """Check that a job's result has the columns and rows of its SQL definition."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql_definition(job))
-    assert actual.column_names == expected.column_names
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Check columns and rows, in any order. Floats may differ in their last digits."""
+    assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     got, wanted = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))
     for row, other in zip(got, wanted, strict=True):
