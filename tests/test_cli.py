@@ -39,11 +39,13 @@ def test_csv_files_travel_through_table_snapshot_and_topic(spark, tmp_path):
 
     for _ in range(2):
         assert tidewell("import-csv", files, table) == 0
+        assert tidewell("compact", table) == 0
         assert tidewell("export-snapshot", table, tmp_path / "snapshots", "2025-04-01") == 0
         assert tidewell("count-teams", snapshot, tmp_path / "counts", "--name", "by_team") == 0
     assert tidewell("publish", snapshot, config) == 0
     assert tidewell("drain", config, tmp_path / "text", tmp_path / "checkpoint") == 0
 
+    assert len(Store(spark, str(table))["rows"].folders) == 1
     assert rows_of(spark.table("by_team")) == [(None, 1), ("A,B", 1)]
     assert spark.catalog.getTable("by_team").tableType == "EXTERNAL"
     assert rows_of(spark.read.text(str(tmp_path / "text"))) == [

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, largest_task_share, rows_of
-from tidewell.operators import graphs, ordered, temporal, versions
+from tidewell.operators import chunks, graphs, ordered, temporal, versions
 from tidewell.operators.frames import from_rows
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
@@ -68,26 +68,24 @@ def test_a_single_sequence_is_numbered_by_many_tasks(wide_spark):
     assert largest_task_share(numbered) < 0.25
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_matches_brute_force(wide_spark, rng, forward):
+def test_lookups_back_and_ahead_in_time_match_brute_force(wide_spark, rng):
     probes = [(no, rng.choice(KEYS), some_time(rng)) for no in range(300)]
     facts = {(rng.choice(KEYS), some_time(rng)) for _ in range(80)}
-    result = temporal.join_as_of(
+    inputs = (
         from_rows(wide_spark, probes, "no INT, key STRING, time TIMESTAMP_NTZ"),
         from_rows(wide_spark, facts, "key STRING, time TIMESTAMP_NTZ"),
         ["key"],
         "time",
-        forward=forward,
     )
+    within = timedelta(minutes=4)
 
-    def nearest(key, time):
+    latest, followed = [], []
+    for no, key, time in probes:
         times = [when for owner, when in facts if key and time and when and owner == key]
-        if forward:
-            return min((when for when in times if when >= time), default=None)
-        return max((when for when in times if when <= time), default=None)
-
-    expected = [(no, nearest(key, time)) for no, key, time in probes]
-    assert rows_of(result, "no", "match.time") == expected
+        latest.append((no, max((when for when in times if when <= time), default=None)))
+        followed.append((no, any(time <= when < time + within for when in times)))
+    assert rows_of(temporal.join_as_of(*inputs), "no", "match.time") == latest
+    assert rows_of(temporal.flag_followed(*inputs, within), "no", "is_followed") == followed
 
 
 def test_as_of_join_spreads_probes_with_one_key_and_time(wide_spark):
@@ -130,6 +128,16 @@ def test_upserts_go_by_version_or_else_by_part(spark):
     assert rows_of(by_version, "key", "part") == [(None, "c"), (1, "a"), (2, "a")]
 
 
+def test_thinning_leaves_one_copy_per_chunk_and_loses_no_key(spark, monkeypatch):
+    key = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=2).withColumn("key", key)
+    assert chunks.thin_copies(rows, ["key"]).count() == 30_000 + 2
+
+    # Arrow batches have 10,000 rows.
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 1)
+    assert chunks.thin_copies(rows, ["key"]).count() == 30_000 + 6
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(wide_spark, rng):
     edges = [(no, no + 1) for no in range(500)] + [(1000, no) for no in range(1000, 1300)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import lowered_elements
-from tidewell.operators.frames import from_rows, join_null_safe, union_all
+from tidewell.operators.frames import from_rows, join_null_safe
 from tidewell.operators.graphs import propagate
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize, materialize_measured
@@ -19,8 +19,8 @@ FUNNEL = {
     "purchase": "purchased",
 }
 
-# The extra node in PageRank that holds the total score of the dead ends. No page has this name.
-_POOL = ""
+# The extra node in PageRank that holds the total score of the dead ends. No page has this number.
+_POOL = -1
 
 
 def page_lists(sessions: DataFrame) -> DataFrame:
@@ -72,48 +72,42 @@ def page_rank(sessions: DataFrame, iterations: int = 20, damping: float = 0.85)
     A dead end spreads its score over all pages. That takes no pass of its own here: whatever
     flows into a dead end also flows into a pool node, which has an edge to every page.
     """
-    moves = _move_counts(sessions).toDF("source", "target", "moves")
-    onward = F.sum(F.when(F.isnotnull("target"), F.col("moves")))
-    pages, (page_count, dead_end_count) = materialize_measured(
-        moves.groupBy("source").agg(onward.alias("onward")),
-        F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.isnull("onward"))),
-    )
-    pool = [(_POOL, dead_end_count / page_count)]
+    pages, links = _page_graph(sessions)
+    page_count, dead_ends = pages.agg(F.count("*"), F.count_if(F.isnull("onward"))).first()
+    even_share = 1 / max(page_count, 1)
+    pool = [(_POOL, dead_ends * even_share)]
     nodes = (
-        pages.select(F.col("source").alias("node"), F.lit(1 / page_count).alias("value"))
-        .unionByName(from_rows(sessions.sparkSession, pool, "node STRING, value DOUBLE"))
+        pages.select("node", F.lit(even_share).alias("value"))
+        .unionByName(from_rows(sessions.sparkSession, pool, "node BIGINT, value DOUBLE"))
         .withColumn("base", (1 - damping) * F.col("value"))
     )
-    links = (
-        moves.where(F.isnotnull("target"))
-        .join(pages, "source")
-        .select("source", "target", (damping * F.col("moves") / F.col("onward")).alias("weight"))
+    targets = F.array_compact(F.array("target", F.when(F.col("is_to_dead_end"), _POOL)))
+    along_moves = links.select("source", F.explode(targets), F.col("moves") / F.col("onward"))
+    edges = (
+        along_moves.union(nodes.select(F.lit(_POOL), "node", "value"))
+        .toDF("source", "target", "weight")
+        .withColumn("weight", damping * F.col("weight"))
     )
-    dead_ends = pages.where(F.isnull("onward")).select(F.col("source").alias("target"))
-    into_pool = links.join(dead_ends, "target").withColumn("target", F.lit(_POOL))
-    out_of_pool = nodes.select(F.lit(_POOL), "node", damping * F.col("value")).toDF(*links.columns)
-    scores = propagate(nodes, union_all([links, into_pool, out_of_pool]), iterations)
-    return scores.where(F.col("node") != _POOL).toDF("page", "score")
+    scores = propagate(nodes, edges, iterations)
+    return pages.join(scores, "node").select("page", F.col("value").alias("score"))
 
 
 def reach_probability(sessions: DataFrame, goal: str = "/checkout", steps: int = 10) -> DataFrame:
     """The chance that a visitor on each page gets to `goal` within `steps` moves."""
-    moves = _move_counts(sessions)
-    pages = materialize(moves.groupBy("from_page").agg(F.sum("moves").alias("visits")))
-    is_goal = F.col("from_page") == goal
+    pages, links = _page_graph(sessions)
+    is_goal = F.col("page") == goal
+    certainty = is_goal.cast("double")
+    nodes = pages.select("node", certainty.alias("base"), certainty.alias("value"))
     # The chance flows backwards, from where a move leads to where it starts.
-    links = (
-        moves.where(F.isnotnull("to_page") & ~is_goal)
-        .join(pages, "from_page")
-        .select("to_page", "from_page", F.col("moves") / F.col("visits"))
-        .toDF("source", "target", "weight")
+    edges = links.where(~is_goal).select(
+        F.col("target").alias("source"),
+        F.col("source").alias("target"),
+        (F.col("moves") / F.col("visits")).alias("weight"),
     )
-    certainty = is_goal.cast("double")
-    nodes = pages.select("from_page", certainty, certainty).toDF("node", "base", "value")
-    chances = propagate(nodes, links, steps).toDF("page", "probability")
     # Rounding can lift a sum of shares a hair above 1.
-    at_most_one = F.least("probability", F.lit(1.0))
-    return pages.toDF("page", "visits").join(chances, "page").withColumn("probability", at_most_one)
+    probability = F.least("value", F.lit(1.0))
+    chances = pages.join(propagate(nodes, edges, steps), "node")
+    return chances.select("page", "visits", probability.alias("probability"))
 
 
 def hot_pages(sessions: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
@@ -141,7 +135,23 @@ def _moves(sessions: DataFrame) -> DataFrame:
     return page_lists(sessions).select("session_id", pairs)
 
 
-def _move_counts(sessions: DataFrame) -> DataFrame:
-    """How often each page is followed by each other, or by null where the session ends."""
-    onward = _moves(sessions).where(F.isnotnull("from_page"))
-    return materialize(onward.groupBy("from_page", "to_page").agg(F.count("*").alias("moves")))
+def _page_graph(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages as numbered nodes, which keeps paths out of the iterations, and their links.
+
+    A page has its `visits`, and the `onward` moves among them, which are null for a dead end. A
+    link has `source`, `target`, its `moves`, `is_to_dead_end` and the columns of its source page.
+    """
+    moves = materialize(
+        _moves(sessions)
+        .where(F.isnotnull("from_page"))
+        .groupBy(F.col("from_page").alias("page"), "to_page")
+        .agg(F.count("*").alias("moves"))
+    )
+    onward = F.sum(F.when(F.isnotnull("to_page"), F.col("moves")))
+    visited = moves.groupBy("page").agg(F.sum("moves").alias("visits"), onward.alias("onward"))
+    pages = materialize(visited.withColumn("node", F.monotonically_increasing_id()))
+    targets = pages.select("page", "node", F.isnull("onward"))
+    links = moves.join(pages.withColumnRenamed("node", "source"), "page").join(
+        targets.toDF("to_page", "target", "is_to_dead_end"), "to_page"
+    )
+    return pages, links

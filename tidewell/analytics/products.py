@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.text import lowered_elements
 from tidewell.operators.frames import union_labelled
-from tidewell.operators.temporal import join_as_of
+from tidewell.operators.temporal import flag_followed
 from tidewell.operators.versions import current, newest, versions_of
 
 PRODUCT_PAGE = "/product/"
@@ -68,10 +68,9 @@ def recommendation_uptake(
     views = product_lists(sessions).select(
         "user_id", F.col("start_time").alias("time"), F.explode("products").alias("product")
     )
-    is_taken = F.col("match.time") < F.col("time") + within
     return (
-        join_as_of(offers, views.distinct(), ["user_id", "product"], "time", forward=True)
+        flag_followed(offers, views, ["user_id", "product"], "time", within)
         .groupBy((F.col("position") + 1).alias("list_position"))
-        .agg(F.count("*").alias("offers"), F.count_if(is_taken).alias("taken"))
+        .agg(F.count("*").alias("offers"), F.count_if("is_followed").alias("taken"))
         .withColumn("uptake", F.col("taken") / F.col("offers"))
     )

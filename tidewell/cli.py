@@ -22,6 +22,7 @@ from tidewell.sources.document_store import read_sources
 from tidewell.sources.endpoint import load_endpoints
 from tidewell.sources.text_files import read_lines
 from tidewell.sources.topic import subscribe
+from tidewell.storage.store import ROWS, Store
 from tidewell.streaming.messages import drain_to_text
 
 
@@ -72,6 +73,14 @@ def sql(database: str, query: str, save: str | None) -> None:
     _deliver(spark.sql(query), save)
 
 
+def compact(table: str) -> None:
+    """Merge a table's upserts for faster reading, and list the folders that it no longer uses."""
+    store = Store(_session(), table)
+    store.compact(ROWS)
+    store.publish()
+    print(*store.unused_paths(), sep="\n")
+
+
 def import_csv(files: str, table: str) -> None:
     """Upsert CSV files with a header line into the character table."""
     print(delivery.load(read_lines(_session(), files), table).report)
@@ -133,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lookback-hours", type=float, default=0, help="read behind the marks")
     add(restore, "export", "database")
     add(sql, "database", "query").add_argument("--save", help=save_help)
+    add(compact, "table")
     add(import_csv, "files", "table")
     add(export_snapshot, "table", "root").add_argument("day", type=date.fromisoformat)
     options = add(count_teams, "files", "path")

@@ -33,14 +33,15 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("line_id", collection.alias("collection_name"), "line_text")
 
 
-def parse(lines: DataFrame, collections: Iterable[str] = ()) -> DataFrame:
-    """Add the variant `document`, and a typed column for each field of the collections.
+def parse(lines: DataFrame, collections: Iterable[str]) -> DataFrame:
+    """Add the parsed `document`, and a typed column for each field of the collections.
 
-    The document is null unless the line is exactly one JSON value. A field is null if its member
+    The document is null unless the line is exactly one JSON object. A field is null if its member
     is absent or has another type.
     """
     fields = {name: kind for each in collections for name, kind in COLLECTIONS[each].items()}
-    parsed = lines.withColumn("document", evaluated_once(js.parse_json("line_text")))
+    document_type = js.object_type(NATIVE_NAMES.get(name, name) for name in fields)
+    parsed = lines.withColumn("document", evaluated_once(js.parse_json("line_text", document_type)))
     return parsed.withColumns({name: _typed(name, kind) for name, kind in fields.items()})
 
 
@@ -56,7 +57,7 @@ def lacks_time(collection: str) -> Column:
 
 
 def _member_for(field: str) -> Column:
-    return js.member("document", NATIVE_NAMES.get(field, field))
+    return F.col(f"document.{NATIVE_NAMES.get(field, field)}")
 
 
 def _typed(field: str, sql_type: str) -> Column:
@@ -71,11 +72,12 @@ def _as_integer(value: Column) -> Column:
 def _as_price_list(value: Column) -> Column:
     def as_change(change: Column) -> Column:
         return F.struct(
-            js.as_time(js.member(change, "date")).alias("price_date"),
-            js.as_lenient_number(js.member(change, "price")).alias("price"),
+            js.as_time(change["date"]).alias("price_date"),
+            js.as_lenient_number(change["price"]).alias("price"),
         )
 
-    return F.transform(js.elements(value), as_change)
+    change_type = js.object_type(["date", "price"])
+    return F.transform(value.try_cast(f"array<{change_type}>"), as_change)
 
 
 _CONVERSIONS = {

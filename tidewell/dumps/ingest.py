@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tidewell.dumps import documents
 from tidewell.dumps.documents import EXPORTED_COLLECTIONS
 from tidewell.functions.columns import all_present
-from tidewell.functions.json_values import is_object
 from tidewell.operators.frames import union_all
 from tidewell.operators.versions import lower_ids
 from tidewell.plans.rules import breaks_any
@@ -36,7 +35,7 @@ def stage_collections(lines: DataFrame, store: Store) -> Landed:
     its collection's schema, or else is `staged`. Values of the wrong type land as null, for the
     table's constraints to judge. Lines of unknown collections are kept as text in the quarantine.
     """
-    outcome = F.when(~is_object("document"), MALFORMED)
+    outcome = F.when(F.isnull("document"), MALFORMED)
     for exported_name, collection in EXPORTED_COLLECTIONS.items():
         outcome = outcome.when(
             F.col("collection_name") == exported_name,
@@ -109,7 +108,7 @@ def _load(
     """One collection's loaded and quarantined lines. `fault` is the outcome of a bad object."""
     collection = EXPORTED_COLLECTIONS[exported_name]
     parsed = documents.parse(lines.where(F.col("collection_name") == exported_name), [collection])
-    outcome = F.when(is_object("document"), F.coalesce(fault, F.lit(LOADED))).otherwise(MALFORMED)
+    outcome = F.coalesce(F.when(F.isnull("document"), MALFORMED), fault, F.lit(LOADED))
     shaped = parsed.withColumns({"outcome": outcome, **lower_ids(parsed)})
     landed = _land(shaped, F.col("outcome") == LOADED, [exported_name], store)
     return landed[collection], landed[QUARANTINE]

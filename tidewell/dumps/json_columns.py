@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.dumps import documents
 from tidewell.functions import json_values as js
+from tidewell.functions.columns import evaluated_once
 from tidewell.functions.json_text import equality_key, normal_form, to_iso_json
 from tidewell.functions.text import is_finite
 from tidewell.operators.versions import current
@@ -16,12 +16,13 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     """Which top-level fields each collection's objects have, with which types and how often."""
     is_date = js.member("value", js.DATE_MEMBER).isNotNull()
     json_type = F.when(is_date, "date").otherwise(js.type_name("value"))
-    members = F.posexplode_outer(js.members("document")).alias("position", "field_name", "value")
+    document = evaluated_once(js.parse_json("line_text", "map<string, variant>"))
+    members = F.posexplode_outer("document").alias("position", "field_name", "value")
     # An object is counted at its first member, or at the null row that stands for an empty one.
     objects = F.count_if(F.zeroifnull("position") == 0)
     counts = materialize(
-        documents.parse(lines)
-        .where(js.is_object("document"))
+        lines.withColumn("document", document)
+        .where(F.isnotnull("document"))
         .select("collection_name", members)
         .groupBy("collection_name", "field_name", json_type.alias("json_type"))
         .agg(F.count("*").alias("line_count"), objects.alias("objects"))

@@ -3,10 +3,12 @@
 In a variant an explicit JSON null is a value, while an absent member is SQL null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewell.functions.columns import ColumnOrName, as_column
+from tidewell.functions.columns import ColumnOrName
 from tidewell.functions.text import parse_decimal
 
 # The document store exports a time as {"$date": "2025-01-31T08:15:00.250Z"}.
@@ -14,8 +16,8 @@ DATE_MEMBER = "$date"
 UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
 
-def parse_json(text: ColumnOrName) -> Column:
-    """The variant of a text that is exactly one JSON value, otherwise null.
+def parse_json(text: ColumnOrName, as_type: str = "variant") -> Column:
+    """The value of a text that is exactly one JSON value and fits `as_type`, otherwise null.
 
     Spark's parser stops after the first value and ignores what follows. Only white space can
     follow a value both inside an object and inside a one-element array, so the text is tried in
@@ -23,27 +25,17 @@ def parse_json(text: ColumnOrName) -> Column:
     """
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     framed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(is_single, member(framed, "value"))
-
-
-def member(value: ColumnOrName, name: str) -> Column:
-    """A top-level member as a variant; null if it is absent or `value` is no object."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
-def members(value: ColumnOrName) -> Column:
-    """All top-level members as a map of variants; null if `value` is no object."""
-    return as_column(value).try_cast("map<string, variant>")
+    return F.when(is_single, F.try_variant_get(framed, "$.value", as_type))
 
 
-def elements(value: ColumnOrName) -> Column:
-    """The elements as a list of variants; null if `value` is no array."""
-    return as_column(value).try_cast("array<variant>")
+def object_type(names: Iterable[str]) -> str:
+    """The type that any JSON object fits, and nothing else: the named members as variants."""
+    return f"struct<{', '.join(f'`{name}`: variant' for name in dict.fromkeys(names))}>"
 
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether the variant is a JSON object; false for SQL null."""
-    return as_column(value).try_cast("struct<>").isNotNull()
+def member(value: ColumnOrName, name: str, as_type: str = "variant") -> Column:
+    """A top-level member; null if it is absent or `value` is no object."""
+    return F.try_variant_get(value, f'$["{name}"]', as_type)
 
 
 def type_name(value: ColumnOrName) -> Column:
@@ -83,5 +75,5 @@ def as_lenient_number(value: Column) -> Column:
 
 def as_time(value: Column) -> Column:
     """The UTC time of an exported date object; null unless it names a real instant."""
-    text = member(value, DATE_MEMBER).cast("string")
+    text = member(value, DATE_MEMBER, "string")
     return F.regexp_extract(text, UTC_INSTANT, 1).try_cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Arithmetic on zone-less timestamps. No result depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def micros_since(origin: date, time: ColumnOrName) -> Column:
     return (seconds_between(timestamp(origin), time) * 1_000_000).cast("bigint")
 
 
+def slot_of(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot that a time lies in, when slots of that length start at the epoch."""
+    return F.floor(seconds_between(timestamp(EPOCH), time) / int(length.total_seconds()))
+
+
 def hour_of(time: ColumnOrName) -> Column:
     """The start of the clock hour. `date_trunc` would pass through the session's zone."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -1,22 +1,15 @@
 """Iterative graph algorithms. They write their progress, so a lost executor costs little."""
 
-from functools import partial
 from itertools import count
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators import graph_chunks
+from tidewell.operators.chunks import map_chunks
 from tidewell.operators.frames import union_all
+from tidewell.operators.kernels import find_leaders, shorten_distances
 from tidewell.storage.scratch import materialize, materialize_measured
 
-# Tasks get this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(graph_chunks)
-
-# The most edges or links that a task holds in memory at a time.
-CHUNK_SIZE = 500_000
-
 # The edges that leave one node are joined in shards of about this size.
 SHARD_SIZE = 200_000
 
@@ -24,7 +17,7 @@ SHARD_SIZE = 200_000
 ITERATIONS_PER_WRITE = 5
 
 
-def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `component`: an arbitrary node connected to it.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of
@@ -33,7 +26,7 @@ def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> Data
     """
     merges = []
     for seed in count():
-        leaders = materialize(_leaders(edges, seed, chunk_size))
+        leaders = materialize(_leaders(edges, seed))
         merges.append(leaders)
         edges, remaining = materialize_measured(
             edges.join(leaders.toDF("a", "new_a"), "a")
@@ -51,7 +44,7 @@ def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> Data
     return components.toDF("node", "component")
 
 
-def distances(links: DataFrame, sources: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The `distance` of each reachable `node` from the nodes in `sources`, without a depth limit.
 
     `links` has the columns `link` and `node`. The nodes of a link, which come from one input row,
@@ -59,7 +52,6 @@ def distances(links: DataFrame, sources: DataFrame, chunk_size: int = CHUNK_SIZE
     links as far as they lead, so a long chain need not take an iteration per step.
     """
     known = materialize(sources.select("node", F.lit(0).alias("distance")))
-    shorten = partial(graph_chunks.in_chunks, graph_chunks.shorten_distances, chunk_size)
     for step in count(1):
         # Distances up to `step` are final, so a link that has no others has nothing to add.
         is_open = F.bool_or(F.isnull("distance") | (F.col("distance") > step))
@@ -75,7 +67,7 @@ def distances(links: DataFrame, sources: DataFrame, chunk_size: int = CHUNK_SIZE
         if step % ITERATIONS_PER_WRITE == 0:
             open_links = materialize(open_links)
             links = open_links.select("link", F.explode("members.node").alias("node"))
-        shorter = open_links.select("members").mapInArrow(shorten, known.schema)
+        shorter = map_chunks(open_links.select("members"), shorten_distances, known.schema)
         merged, changes = materialize_measured(
             union_all([known, shorter.withColumn("is_new", F.lit(True))])
             .groupBy("node")
@@ -121,18 +113,13 @@ def propagate(
     return values.toDF("node", "value")
 
 
-def _leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `leader`: the node of lowest rank that some chunk of edges connects it to."""
     node_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(
-            partial(graph_chunks.in_chunks, graph_chunks.find_leaders, chunk_size),
-            f"node {node_type}, leader {node_type}, rank BIGINT",
-        )
-        .groupBy("node")
-        .agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))
-    )
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = map_chunks(ranked, find_leaders, f"node {node_type}, leader {node_type}, rank BIGINT")
+    lowest = F.min_by("leader", F.struct("rank", "leader"))
+    return offers.groupBy("node").agg(lowest.alias("leader"))
 
 
 def _hot_sources(edges: DataFrame, shard_size: int) -> DataFrame | None:

@@ -1,4 +1,4 @@
-"""What a task does with its share of a graph in one iteration, a bounded chunk at a time."""
+"""What a task does with one chunk of its rows, in Arrow and NumPy."""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -9,21 +9,28 @@ _UNREACHED = 2**31 - 1
 
 
 def in_chunks(
-    process: Callable[[pa.Table], pa.RecordBatch], size: int, batches: Iterable[pa.RecordBatch]
+    kernel: Callable[[pa.Table], pa.Table], chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Gather batches into chunks of about `size` rows, and process each chunk on its own."""
-    chunk, rows = [], 0
-    for batch in batches:
+    """Gather batches into chunks, and pass each chunk through `kernel` on its own."""
+    chunk, size = [], 0
+    for batch in filter(len, batches):
         chunk.append(batch)
-        rows += batch.num_rows
-        if rows >= size:
-            yield process(pa.Table.from_batches(chunk))
-            chunk, rows = [], 0
-    if rows:
-        yield process(pa.Table.from_batches(chunk))
+        size += batch.nbytes
+        if size >= chunk_bytes:
+            yield from kernel(pa.Table.from_batches(chunk)).to_batches()
+            chunk, size = [], 0
+    if chunk:
+        yield from kernel(pa.Table.from_batches(chunk)).to_batches()
 
 
-def find_leaders(edges: pa.Table) -> pa.RecordBatch:
+def first_of_each(keys: list[str], rows: pa.Table) -> pa.Table:
+    """The first row of each key. Null is a value like any other."""
+    numbered = rows.select(keys).append_column("_row", pa.array(np.arange(len(rows))))
+    firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+    return rows.take(firsts["_row_min"])
+
+
+def find_leaders(edges: pa.Table) -> pa.Table:
     """For each node of the edges (`a`, `b`), the connected node of lowest rank, and that rank."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     indices = ends.indices.to_numpy()
@@ -39,12 +46,10 @@ def find_leaders(edges: pa.Table) -> pa.RecordBatch:
         np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    return pa.record_batch(
-        {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
-    )
+    return pa.table({"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]})
 
 
-def shorten_distances(links: pa.Table) -> pa.RecordBatch:
+def shorten_distances(links: pa.Table) -> pa.Table:
     """The nodes that these links bring closer than was known, with their new distances.
 
     A link lists its `members`: each a node and its known distance, or null for none.
@@ -64,5 +69,5 @@ def shorten_distances(links: pa.Table) -> pa.RecordBatch:
         if not is_shorter.any():
             break
         np.minimum.at(distance, node[is_shorter], offered[is_shorter])
-    reached = pa.record_batch({"node": names.dictionary, "distance": distance.astype(np.int32)})
+    reached = pa.table({"node": names.dictionary, "distance": distance.astype(np.int32)})
     return reached.filter(distance < before)

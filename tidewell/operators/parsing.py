@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidewell.functions import json_values as js
 from tidewell.functions.columns import evaluated_once
@@ -19,6 +20,8 @@ def with_members(
     A member is null unless the text is exactly one object that has it, with a type that `convert`
     accepts. This works on streams too.
     """
-    members = (convert(js.member("_parsed", name)).alias(name) for name in names)
-    parsed = rows.withColumn("_parsed", evaluated_once(js.parse_json(column)))
-    return parsed.select(*rows.columns, js.is_object("_parsed").alias("is_object"), *members)
+    parsed = evaluated_once(js.parse_json(column, js.object_type(names)))
+    members = (convert(F.col("_object")[name]).alias(name) for name in names)
+    return rows.withColumn("_object", parsed).select(
+        *rows.columns, F.isnotnull("_object").alias("is_object"), *members
+    )

@@ -1,42 +1,59 @@
 """Joins along time whose work grows with the inputs, not with the pairs that share a key."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.columns import named
-from tidewell.functions.times import micros_since
+from tidewell.functions.columns import all_present, is_true, named
+from tidewell.functions.times import micros_since, slot_of
 from tidewell.operators.frames import union_all
-from tidewell.operators.ordered import first_after, last_before, min_before, with_running
+from tidewell.operators.ordered import last_before, min_before, with_running
 from tidewell.storage.scratch import materialize
 
 
-def join_as_of(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
-) -> DataFrame:
+def join_as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each probe the latest fact of its key at or before its time, as the struct `match`.
 
-    With `forward`, it is the earliest fact at or after that time. Both sides have the columns
-    `keys` and `time`, which should identify a fact. Null keys and times match nothing.
+    Both sides have the columns `keys` and `time`, which should identify a fact. Null keys and
+    times match nothing.
     """
     payload = F.struct(*(name for name in facts.columns if name not in keys))
-    known = facts.dropna(subset=[*keys, time]).select(*keys, time, payload.alias("_fact"))
-    # At equal times, a fact must lie on the side of the probe that is searched. `_spread` lets a
-    # flood of probes with one key and time be cut into several slices.
-    is_second = F.isnotnull("_fact") if forward else F.isnull("_fact")
+    known = facts.where(all_present(*keys, time)).select(*keys, time, payload.alias("_fact"))
+    # `_spread` lets a flood of probes with one key and time be cut into several slices. A fact has
+    # none, so it sorts before the probes of its time.
     timeline = union_all([probes.withColumn("_spread", F.xxhash64(*probes.columns)), known])
-    matched = with_running(
-        timeline.withColumn("_is_second", is_second),
-        keys,
-        [time, "_is_second", "_spread"],
-        _nearest=first_after("_fact") if forward else last_before("_fact"),
-    )
+    matched = with_running(timeline, keys, [time, "_spread"], _nearest=last_before("_fact"))
     match = F.when(F.isnotnull(time), F.col("_nearest"))
     return matched.where(F.isnull("_fact")).select(*probes.columns, match.alias("match"))
 
 
+def flag_followed(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, within: timedelta
+) -> DataFrame:
+    """Add `is_followed`: whether a fact of the key comes at the time, or less than `within` later.
+
+    Time is cut into slots of length `within`. Such a fact is then the last of the probe's own slot
+    or the first of the next, so a probe meets one row however many facts its key has.
+    """
+    slot = slot_of(time, within)
+    own = F.struct(slot.alias("_slot"), F.lit(True).alias("_is_own"))
+    before = F.struct((slot - 1).alias("_slot"), F.lit(False).alias("_is_own"))
+    slots = materialize(
+        facts.where(all_present(*keys, time))
+        .select(*keys, time, F.inline(F.array(own, before)))
+        .groupBy(*keys, "_slot")
+        .agg(
+            F.max(F.when(F.col("_is_own"), F.col(time))).alias("_last"),
+            F.min(F.when(~F.col("_is_own"), F.col(time))).alias("_next"),
+        )
+    )
+    is_followed = is_true((F.col("_last") >= F.col(time)) | (F.col("_next") - F.col(time) < within))
+    matched = probes.withColumn("_slot", slot).join(slots, [*keys, "_slot"], "left")
+    return matched.select(*probes.columns, is_followed.alias("is_followed"))
+
+
 def best_covering_interval(
     points: DataFrame, intervals: DataFrame, key: str, point_id: str
 ) -> DataFrame:
@@ -63,7 +80,7 @@ def best_covering_interval(
     probes = (
         points.select(key, point_id, "time", _tick("time").alias("tick"))
         .join(levels, key, "left")
-        .withColumn("level", F.explode_outer("levels"))
+        .select("*", F.posexplode_outer("levels").alias("probe_no", "level"))
         .drop("levels")
     )
     towards_cut = F.when(F.col("block") % 2 == 0, F.col("tick")).otherwise(-F.col("tick"))
@@ -72,10 +89,12 @@ def best_covering_interval(
         .withColumn("block", F.call_function("shiftright", "tick", "level"))
         .withColumn("tick", towards_cut)
     )
+    # A point's first probe is kept even if it finds nothing, so that no point goes missing.
+    is_first_probe = F.zeroifnull("probe_no") == 0
     # An interval's end has no point id, so it sorts before the points at the same tick.
     return (
         with_running(placed, [key, "level", "block"], ["tick", point_id], best=min_before("choice"))
-        .where(F.isnotnull(point_id))
+        .where(F.isnotnull(point_id) & (F.isnotnull("best") | is_first_probe))
         .groupBy(point_id, "time")
         .agg(F.min("best").alias("choice"))
     )

@@ -55,11 +55,11 @@ def route_documents(plan: TablePlan, documents: DataFrame) -> DataFrame:
         .withColumn(FAULT, F.when(reason != "", fault))
         .withColumn("_row", F.when(is_good, F.struct(row_columns(plan, documents))))
     )
-    # With the route first, the groups come out in the order that the writer needs.
+    # The keys come first, because Spark sorts fastest by a first column that tells rows apart.
     groups = [
-        F.when(is_good, ROWS).otherwise(QUARANTINE).alias(ROUTE),
         *(F.col(f"_row.{key}").alias(f"_key_{key}") for key in plan.keys),
         *(F.when(~is_good, F.col(name)).alias(f"_bad_{name}") for name in plan.version),
+        F.when(is_good, ROWS).otherwise(QUARANTINE).alias(ROUTE),
     ]
     newest_entry = F.max_by(F.struct("_row", FAULT), F.struct(*plan.version))
     return (

@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Splitting the join partition of a hot key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task can write to a table and its quarantine side by side, without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
 }
 
 # Threads share a session's settings, so only one at a time may change them temporarily.

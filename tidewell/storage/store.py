@@ -137,6 +137,16 @@ class Store:
         self.drop(name)
         return self.append(name, rows)
 
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Rewrite a dataset's folders, other than the oldest `keep`, as one.
+
+        A keyed dataset with a single folder is read by a plain scan.
+        """
+        kept, merged = self[name].folders[:keep], self[name].folders[keep:]
+        if len(merged) > 1:
+            self.append(name, replace(self[name], folders=merged).read())
+            self._set_folders(name, [*kept, self[name].folders[-1]])
+
     def drop(self, name: str) -> None:
         """Leave a dataset out from now on. Its files stay for those who are reading them."""
         self._datasets.pop(name, None)
@@ -181,13 +191,9 @@ class Store:
 
     def _merge_newest_folders(self, name: str) -> None:
         """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""
-        folders = self[name].folders
-        sizes = [self._at(folder).size() for folder in folders]
+        sizes = [self._at(folder).size() for folder in self[name].folders]
         outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        start = next(outweighed, len(sizes) - 2)
-        merged = replace(self[name], folders=folders[start:]).read()
-        self._set_folders(name, folders[:start])
-        self.append(name, merged)
+        self.compact(name, keep=next(outweighed, len(sizes) - 2))
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         """Refuse files that readers of the dataset would fail on, or take for nulls."""

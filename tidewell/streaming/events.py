@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import EPOCH, as_instant, as_wall_time, seconds_between, timestamp
+from tidewell.functions.times import as_instant, as_wall_time, seconds_between, slot_of
+from tidewell.operators.chunks import thin_copies
 from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import versions_of
 from tidewell.storage.store import ROWS, Store
-from tidewell.streaming.dedup import drop_copies
 from tidewell.streaming.sinks import append_available, run_available, to_files, to_keyed_table
 
 # A longer silence than this ends a visit.
@@ -25,13 +25,12 @@ def count_in_windows(events: DataFrame, path: str, tolerance_hours: int = 24) ->
     """
     identified = versions_of(events, "event_id", "event_time")
     is_timely = F.abs(seconds_between("event_time", "stored_at")) <= 3600 * tolerance_hours
-    timely = (
-        identified.where(is_timely)
-        .select("doc_id", "event_id", "event_type", as_instant("event_time").alias("instant"))
-        .withWatermark("instant", f"{2 * tolerance_hours} hours 1 second")
-    )
+    timely = identified.where(is_timely).select("event_id", "event_type", "event_time")
     counts = (
-        drop_copies(timely, ["event_id", "event_type", "instant"], identity=["doc_id"])
+        thin_copies(timely, timely.columns)
+        .select("event_id", "event_type", as_instant("event_time").alias("instant"))
+        .withWatermark("instant", f"{2 * tolerance_hours} hours 1 second")
+        .dropDuplicates()
         .groupBy(F.window("instant", "1 hour", "15 minutes"), "event_type")
         .agg(F.count("*").alias("event_count"))
         .select(as_wall_time("window.start").alias("window_start"), "event_type", "event_count")
@@ -51,7 +50,7 @@ def track_visits(events: DataFrame, path: str) -> None:
     """
     slots = (
         _distinct_events(events)
-        .groupBy("ip", _slot(IDLE_TIME).alias("slot"))
+        .groupBy("ip", slot_of("event_time", IDLE_TIME).alias("slot"))
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -90,7 +89,7 @@ def match_purchases(
     The streams are joined on address and time slot, so a purchase meets the logins of two slots
     only. There is no watermark, because an event may arrive any time later and still match.
     """
-    slot = _slot(within)
+    slot = slot_of("event_time", within)
     logins = _distinct_events(events.where(F.col("event_type") == "login")).select(
         "ip",
         F.explode(F.array(slot, slot + 1)).alias("slot"),
@@ -111,9 +110,4 @@ def match_purchases(
 def _distinct_events(events: DataFrame) -> DataFrame:
     keys = ["event_id", "event_time", "event_type", "ip"]
     located = with_members(versions_of(events, "event_id", "event_time"), "details", ["ip"])
-    copies = located.where(F.isnotnull("ip")).select("doc_id", *keys)
-    return drop_copies(copies, keys, identity=["doc_id"])
-
-
-def _slot(length: timedelta) -> Column:
-    return F.floor(seconds_between(timestamp(EPOCH), "event_time") / int(length.total_seconds()))
+    return thin_copies(located.where(F.isnotnull("ip")).select(keys), keys).dropDuplicates()

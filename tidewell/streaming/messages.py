@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewell.characters.fields import typed_columns
 from tidewell.functions.text import parse_integer
+from tidewell.operators.chunks import thin_copies
 from tidewell.operators.ordered import last_before, max_before, with_running
 from tidewell.operators.parsing import with_members
 from tidewell.plans.rules import Rule, converts, not_null
@@ -12,7 +13,6 @@ from tidewell.plans.table import TablePlan
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
 from tidewell.sources.topic import decode
 from tidewell.storage.files import Location
-from tidewell.streaming.dedup import drop_copies
 from tidewell.streaming.replicas import replicate_stream
 from tidewell.streaming.sinks import append_available, run_available, to_files, to_keyed_table
 
@@ -53,10 +53,10 @@ def deduplicate(messages: DataFrame, path: str) -> DataFrame:
 
     The state holds SHA-256 digests instead of values.
     """
-    position = ["partition_no", "msg_offset"]
     digest = F.unhex(F.sha2("value", 256))
-    copies = decode(messages).select("value", *position, digest.alias("digest"))
-    return append_available(drop_copies(copies, ["digest"], position).drop("digest"), path)
+    copies = decode(messages).select("value", "partition_no", "msg_offset", digest.alias("digest"))
+    firsts = thin_copies(copies, ["digest"]).dropDuplicates(["digest"])
+    return append_available(firsts.drop("digest"), path)
 
 
 def track_characters(messages: DataFrame, path: str) -> None:

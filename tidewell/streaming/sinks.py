@@ -16,6 +16,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join keeps its state in one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # No result here waits for a watermark, and the next batch with data evicts old state.
