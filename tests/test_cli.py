@@ -42,7 +42,7 @@ def test_csv_files_travel_through_table_snapshot_and_topic(spark, tmp_path):
         assert tidewell("compact", table) == 0
         assert tidewell("export-snapshot", table, tmp_path / "snapshots", "2025-04-01") == 0
         assert tidewell("count-teams", snapshot, tmp_path / "counts", "--name", "by_team") == 0
-    assert tidewell("publish", snapshot, config) == 0
+    assert tidewell("publish", snapshot, config, "--one-per-line") == 0
     assert tidewell("drain", config, tmp_path / "text", tmp_path / "checkpoint") == 0
 
     assert len(Store(spark, str(table))["rows"].folders) == 1

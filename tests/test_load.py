@@ -23,6 +23,7 @@ from tidewell.replication.load import (
     read_rows,
     read_run_log,
     replicate,
+    stage,
 )
 from tidewell.replication.shaping import route_documents
 from tidewell.storage.store import Store
@@ -107,6 +108,13 @@ def test_a_strict_load_passes_over_skips_but_fails_on_violations(load, devices):
     assert list(devices()) == [uuid(1), uuid(3), uuid(4)]
 
 
+def test_a_table_loaded_in_order_refuses_loads_out_of_order(spark, path, load):
+    load(session(1, "01-02"))
+    older = raw_table(spark, "session_docs", session(1, "01-01"))
+    with pytest.raises(ValueError, match="in order"):
+        stage(USER_SESSIONS, older, Store(spark, path), in_order=False)
+
+
 def test_creating_a_table_again_keeps_its_rows(spark, path, load, devices):
     create_table(USER_SESSIONS, raw_table(spark, "session_docs"), path)
     assert devices() == {}
@@ -130,7 +138,7 @@ def test_a_plan_may_have_its_own_version_and_its_transform_sees_no_bad_document(
         name="stock",
         columns=["item", "units"],
         keys=["item"],
-        transform=lambda documents: {"units": documents["text"].cast("int")},
+        transform=lambda: {"units": F.col("text").cast("int")},
         shape_rules=[converts("text", "number", lambda text: text.try_cast("int"))],
         version=["sequence"],
     )

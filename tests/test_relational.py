@@ -60,8 +60,9 @@ def test_price_lists_survive_being_encoded_as_json(spark, sample_dir, path):
     assert {row.product_id: decoded(row.price_changes) for row in encoded} == dict(stored.collect())
 
 
-def test_statements_quote_their_names(target):
-    assert upsert_statement(replace(target, name="shop.t"), ["k", 'a"b'], ["k"]) == (
+def test_statements_use_and_quote_the_databases_names(target):
+    other = replace(target, name="shop.t", renamed={"key": "k"})
+    assert upsert_statement(other, ["key", 'a"b'], ["key"]) == (
         'INSERT INTO "shop"."t" ("k", "a""b") VALUES (?, ?)'
         ' ON CONFLICT ("k") DO UPDATE SET "a""b" = excluded."a""b"'
     )

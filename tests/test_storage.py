@@ -75,7 +75,7 @@ def test_small_upserts_are_merged_without_rewriting_the_bulk(spark, path, monkey
 
 
 def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
-    stored, count = scratch.materialize_measured(spark.range(5))
+    stored, count = scratch.materialize_counted(spark.range(5))
     shared = Path(spark.conf.get(scratch.SETTING)).as_uri()
     assert count == 5
     assert {file.startswith(shared) for file in stored.inputFiles()} == {True}

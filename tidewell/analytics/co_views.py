@@ -22,11 +22,11 @@ def viewed_together(
 
     Ties go to the smaller id. `cosine` relates the shared sessions to those of the two products.
     """
-    baskets, longest = materialize_measured(
+    baskets, (longest,) = materialize_measured(
         product_lists(sessions)
         .groupBy(F.sort_array("products").alias("products"))
         .agg(F.min("session_id").alias("basket"), F.count("*").alias("weight")),
-        F.zeroifnull(F.max(F.size("products"))),
+        longest=F.zeroifnull(F.max(F.size("products"))),
     )
     is_short = F.size("products") <= short_session
     shared = _count_pairs(baskets.where(is_short))

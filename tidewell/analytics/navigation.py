@@ -9,7 +9,7 @@ from tidewell.functions.text import lowered_elements
 from tidewell.operators.frames import from_rows, join_null_safe
 from tidewell.operators.graphs import propagate
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize, materialize_measured
+from tidewell.storage.scratch import materialize, materialize_counted
 
 # The funnel's actions in order, each with the name of the column that counts it.
 FUNNEL = {
@@ -116,7 +116,7 @@ def hot_pages(sessions: DataFrame, min_share: Decimal = Decimal("0.005")) -> Dat
     A Misra-Gries pass keeps `2 / min_share` counters, among which every such page must be. A
     second pass counts just those candidates.
     """
-    views, total = materialize_measured(
+    views, total = materialize_counted(
         page_lists(sessions).select(F.explode("pages").alias("page"))
     )
     candidates = views.freqItems(["page"], float(min_share / 2)).first()[0]

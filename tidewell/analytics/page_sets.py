@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewell.analytics.navigation import page_lists
 from tidewell.operators.frames import union_all
-from tidewell.storage.scratch import materialize, materialize_measured
+from tidewell.storage.scratch import materialize, materialize_counted
 
 
 def frequent_sets(
@@ -23,7 +23,7 @@ def frequent_sets(
     A session extends only the frequent sets that it holds, and only by pages that extended the
     same set a step earlier, so even a very long session costs no more than the frequent sets do.
     """
-    baskets, total = materialize_measured(
+    baskets, total = materialize_counted(
         page_lists(sessions).withColumn("pages", F.array_distinct("pages"))
     )
     is_frequent = F.col("sessions") >= max(2, math.ceil(total * min_support))

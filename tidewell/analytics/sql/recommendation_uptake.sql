@@ -21,7 +21,8 @@ offered AS (
     SELECT place, EXISTS (
         FROM views
         WHERE views.user_id = showings.user_id AND product_id = lower(product)
-          AND start_time >= last_updated AND start_time < last_updated + INTERVAL 168 HOURS) AS viewed
+          AND start_time >= last_updated
+          AND start_time < last_updated + INTERVAL 168 HOURS) AS viewed
     FROM showings, unnest(products) WITH ORDINALITY elements(product, place)
     WHERE product <> ''
 )

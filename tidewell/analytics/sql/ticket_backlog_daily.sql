@@ -4,7 +4,8 @@ WITH states AS (
     JOIN ticket_docs ON last_modified < midnight
     WHERE ticket_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY midnight, lower(ticket_id) ORDER BY last_modified DESC NULLS LAST, doc_id DESC) = 1
+        PARTITION BY midnight, lower(ticket_id)
+        ORDER BY last_modified DESC NULLS LAST, doc_id DESC) = 1
 )
 SELECT midnight::DATE - 1 AS backlog_date, issue_type, count(*) AS tickets,
        avg(epoch_us(midnight) - epoch_us(created_at)) / 3600e6 AS avg_age_hours

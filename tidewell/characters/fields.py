@@ -1,6 +1,6 @@
 """From the eleven text fields of CSV records and messages to the character table's columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from tidewell.functions.columns import as_column
 from tidewell.functions.text import parse_decimal, parse_integer
@@ -9,9 +9,9 @@ from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, DOUBLE, LONG,
 _PARSERS = {LONG: parse_integer, DOUBLE: parse_decimal, TEXT: as_column}
 
 
-def typed_columns(records: DataFrame) -> dict[str, Column]:
-    """Each column of the table from its field in `records`; null where a number does not parse."""
+def typed_columns() -> dict[str, Column]:
+    """Each column of the table from its field; null where a number does not parse."""
     return {
-        column: _PARSERS[kind](records[field])
+        column: _PARSERS[kind](field)
         for (column, kind), field in zip(CHARACTER.items(), CHARACTER_FIELDS, strict=True)
     }

@@ -46,12 +46,15 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS).csv(path, ddl(CHARACTER), mode="FAILFAST")
 
 
-def read_records(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, *, infer_types: bool = False, one_per_line: bool = False
+) -> DataFrame:
     """Headerless CSV with the eleven fields named by position, all as text.
 
     `infer_types` costs a second pass over the files, and fails unless they have eleven columns.
+    `one_per_line` says that no field holds a line break, so many tasks can share a large file.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**(DIALECT if one_per_line else _READ_OPTIONS))
     if infer_types and (inferred := reader.csv(path, inferSchema=True)).columns:
         return inferred.toDF(*CHARACTER_FIELDS)
     return reader.csv(path, RECORD_SCHEMA)

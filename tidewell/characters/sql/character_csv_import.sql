@@ -22,7 +22,9 @@ delivered AS (
            f[11] AS creators
     FROM records
     WHERE regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*)){11}')
-      AND id IS NOT NULL AND (f[2] IS NULL) = (page_id IS NULL) AND (f[10] IS NULL) = (weight IS NULL)
+      AND id IS NOT NULL
+      AND (f[2] IS NULL) = (page_id IS NULL)
+      AND (f[10] IS NULL) = (weight IS NULL)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1
 )
 FROM delivered

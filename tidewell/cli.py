@@ -91,15 +91,16 @@ def export_snapshot(table: str, root: str, day: date) -> None:
     print(snapshot.export(read_rows(_session(), delivery.CHARACTERS, table), root, day))
 
 
-def count_teams(files: str, path: str, name: str, infer_types: bool) -> None:
+def count_teams(files: str, path: str, name: str, **reading: bool) -> None:
     """Count the records of headerless CSV files per team into an external catalog table."""
-    records = snapshot.read_records(_session(), files, infer_types=infer_types)
+    records = snapshot.read_records(_session(), files, **reading)
     snapshot.count_teams(records, path, name).show()
 
 
-def publish(files: str, config: str) -> None:
+def publish(files: str, config: str, **reading: bool) -> None:
     """Send each record of headerless CSV files to the configured topic as a JSON message."""
-    snapshot.publish(snapshot.read_records(_session(), files), load_endpoints(config)["topic"])
+    records = snapshot.read_records(_session(), files, **reading)
+    snapshot.publish(records, load_endpoints(config)["topic"])
 
 
 def drain(config: str, path: str, checkpoint: str) -> None:
@@ -148,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add(count_teams, "files", "path")
     options.add_argument("--name", default="groupteams", help="the table's name in the catalog")
     options.add_argument("--infer-types", action="store_true", help="read the files twice for it")
-    add(publish, "files", "config")
+    for reading in (options, add(publish, "files", "config")):
+        reading.add_argument("--one-per-line", action="store_true", help="split files at line ends")
     add(drain, "config", "path", "checkpoint")
     add(jobs)
     options = add(run, "job", "data_dir")

@@ -1,7 +1,8 @@
 -- The number of exported lines with each outcome.
 WITH parsed AS (
     SELECT line_id, collection_name,
-           CASE WHEN json_valid(line_text) THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
+           CASE WHEN json_valid(line_text)
+                THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
                AS doc
     FROM dump_lines
 ),
@@ -18,7 +19,8 @@ required AS (
         ('UserRecommendations', ['last_updated', 'last_modified'],
          ['user_id', 'recommended_products']),
         ('ModerationQueue', ['submitted_at', 'last_modified'],
-         ['review_id', 'user_id', 'product_id', 'review_text', 'rating', 'moderation_status', 'flags']),
+         ['review_id', 'user_id', 'product_id', 'review_text', 'rating',
+          'moderation_status', 'flags']),
         ('SearchQueries', ['timestamp', 'last_modified'],
          ['query_id', 'user_id', 'query_text', 'filters', 'results_count'])
     ) r(collection_name, times, others)

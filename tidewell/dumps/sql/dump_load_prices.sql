@@ -1,7 +1,8 @@
 -- The price changes of the exported lines that convert as a whole.
 WITH parsed AS (
     SELECT line_id, collection_name,
-           CASE WHEN json_valid(line_text) THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
+           CASE WHEN json_valid(line_text)
+                THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
                AS doc
     FROM dump_lines
     WHERE collection_name = 'ProductPriceHistory'
@@ -14,7 +15,8 @@ typed AS (
            try_cast(regexp_extract(doc ->> 'current_price',
                '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE) AS current_price,
            try_cast(regexp_extract((doc -> 'last_modified') ->> '$."$date"',
-               '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)Z$', 1) AS TIMESTAMP) AS changed,
+               '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)Z$', 1)
+               AS TIMESTAMP) AS changed,
            [try_cast(regexp_extract((change -> 'date') ->> '$."$date"',
                '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)Z$', 1) AS TIMESTAMP)
                FOR change IN json_extract(doc, '$.price_changes[*]')] AS dates,

@@ -1,7 +1,8 @@
 -- Each exported session line with its outcome, and its values if it loads.
 WITH parsed AS (
     SELECT line_id, collection_name,
-           CASE WHEN json_valid(line_text) THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
+           CASE WHEN json_valid(line_text)
+                THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
                AS doc
     FROM dump_lines
     WHERE collection_name = 'UserSessions'

@@ -1,12 +1,15 @@
 -- How often each top-level field has each JSON type.
 WITH parsed AS (
     SELECT line_id, collection_name,
-           CASE WHEN json_valid(line_text) THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
+           CASE WHEN json_valid(line_text)
+                THEN if(json_type(line_text) = 'OBJECT', line_text, NULL) END
                AS doc
     FROM dump_lines
 ),
 objects AS (
-    SELECT *, count(*) OVER (PARTITION BY collection_name) AS total FROM parsed WHERE doc IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY collection_name) AS total
+    FROM parsed
+    WHERE doc IS NOT NULL
 ),
 members AS (
     SELECT collection_name, total, m.key AS field_name, CASE m.type

@@ -27,12 +27,12 @@ def is_true(condition: Column) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether all the conditions hold."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def all_present(*columns: ColumnOrName) -> Column:

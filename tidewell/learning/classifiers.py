@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +13,13 @@ from tidewell.analytics.reviews import has_status, is_decided
 from tidewell.functions.columns import is_true
 from tidewell.functions.text import lowered_elements, words
 from tidewell.functions.times import timestamp
+from tidewell.learning.vocabulary import fit_counter
 from tidewell.operators.ordered import sum_before, with_running
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize
 
 ISSUE_TYPES = ("technical", "billing", "general")
 
-# Tokens are hashed, so the size of a model does not depend on the size of the vocabulary.
-FEATURES = 2**16
-
 
 def score_reviews(reviews: DataFrame, split: datetime, model_path: str) -> DataFrame:
     """Learn from the reviews decided before `split`, and give all others a `risk` of rejection.
@@ -76,7 +73,7 @@ def route_tickets(
 
 
 def train(examples: DataFrame, classes: int, path: str) -> None:
-    """Fit naive Bayes to `tokens` and `label` in one pass over the data, and save it at `path`.
+    """Fit naive Bayes to `tokens` and `label`, which takes no iterations, and save it at `path`.
 
     Each class gets one example without tokens. That smooths the priors, and keeps a class that the
     data lacks in its place.
@@ -84,8 +81,7 @@ def train(examples: DataFrame, classes: int, path: str) -> None:
     priors = examples.sparkSession.range(0, classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("tokens"), F.col("id").alias("label")
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-    pipeline = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)])
+    pipeline = Pipeline(stages=[fit_counter(examples), NaiveBayes()])
     pipeline.fit(examples.unionByName(priors)).save(path)
 
 

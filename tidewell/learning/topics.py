@@ -2,19 +2,18 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import evaluated_once
 from tidewell.functions.text import words
+from tidewell.learning.vocabulary import fit_counter
+from tidewell.operators.frames import from_rows
 from tidewell.operators.versions import current
 from tidewell.storage.scratch import materialize
 
-# The size of the model. Every word of every ticket is counted to choose the vocabulary.
-VOCABULARY_SIZE = 10_000
-
 TERMS_SHOWN = 6
 
 
@@ -23,40 +22,26 @@ def discover(tickets: DataFrame, model_path: str, topics: int = 8, passes: int =
 
     `topic` is the strongest one, with its `topic_share` and its most typical words as
     `topic_terms`. All four are null for a ticket without any word of the model's vocabulary. The
-    model is saved at `model_path`, unless there are no words to learn from.
+    model is saved at `model_path`.
     """
-    text = F.array_join("messages", " ")
-    texts = materialize(
-        current(tickets, "ticket_id").select("ticket_id", "issue_type", words(text).alias("words"))
-    )
-    vocabulary = _vocabulary(texts)
-    if not vocabulary:
-        return _describe(texts, F.lit([0.0]), [[""]])
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    tokens = words(F.array_join("messages", " ")).alias("tokens")
+    texts = materialize(current(tickets, "ticket_id").select("ticket_id", "issue_type", tokens))
+    counter = fit_counter(texts, set(StopWordsRemover.loadDefaultStopWords("english")))
     lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    fitted = lda.fit(counter.transform(texts))
+    # One ticket without words teaches the model nothing, but lets it be fitted to an empty table.
+    silent = from_rows(tickets.sparkSession, [[[]]], "tokens ARRAY<STRING>")
+    training = counter.transform(texts.select("tokens").union(silent))
+    fitted = lda.fit(materialize(training.select("features")))
     model = PipelineModel([counter, fitted])
     model.save(model_path)
-    typical = sorted(fitted.describeTopics(TERMS_SHOWN).head(topics))
-    terms = [[vocabulary[index] for index in topic.termIndices] for topic in typical]
-    return _describe(model.transform(texts), vector_to_array(F.col("topicDistribution")), terms)
 
-
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The words that occur in the most tickets, stop words aside."""
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .head(VOCABULARY_SIZE)
-    )
-    return [row.word for row in commonest if row.word not in stop_words]
+    vocabulary, typical = counter.vocabulary, fitted.describeTopics(TERMS_SHOWN).head(topics)
+    terms = [[vocabulary[index] for index in topic.termIndices] for topic in sorted(typical)]
+    return _describe(model.transform(texts), terms)
 
 
-def _describe(tickets: DataFrame, mix: Column, terms: list[list[str]]) -> DataFrame:
+def _describe(tickets: DataFrame, terms: list[list[str]]) -> DataFrame:
+    mix = vector_to_array(F.col("topicDistribution"))
     share = F.array_max("mix")
     return (
         tickets.withColumn("mix", evaluated_once(mix))

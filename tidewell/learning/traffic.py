@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import all_present
@@ -13,7 +13,7 @@ from tidewell.operators.frames import from_rows
 from tidewell.operators.ordered import with_row_number
 from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize_measured
+from tidewell.storage.scratch import materialize, materialize_measured
 
 EVENT_TYPES = ("login", "view", "purchase", "logout")
 
@@ -64,40 +64,55 @@ def squared_errors(forecast: DataFrame) -> dict[str, float]:
 def rank_anomalies(events: DataFrame) -> DataFrame:
     """Every hour in which an address caused events of a type, from most to least surprising.
 
-    `expected` is the address's rate in all its other hours, shaped by the site's daily rhythm.
-    `score` is the Poisson log-likelihood ratio of the excess, so `exp(-score)` bounds the chance
-    of so many events. `is_anomaly` allows for the number of hours that were looked at.
+    `expected` is learned from the address's other hours. `score` is the Poisson log-likelihood
+    ratio of the excess, so `exp(-score)` bounds the chance of so many events. `is_anomaly` allows
+    for the number of hours that were looked at.
     """
-    cells, (days, total) = materialize_measured(
+    cells, site = materialize_measured(
         current(with_members(events, "details", ["ip"]), "event_id")
         .where(all_present("ip", "event_type", "event_time"))
         .groupBy("ip", "event_type", hour_of("event_time").alias("hour_start"))
         .agg(F.count("*").alias("events")),
-        F.array(F.size(F.collect_set(F.to_date("hour_start"))), F.sum("events")),
+        cells=F.count("*"),
+        events=F.sum("events"),
+        days=F.size(F.collect_set(F.to_date("hour_start"))),
     )
-    habits, habit_count = materialize_measured(
-        cells.groupBy("ip", "event_type").agg(F.sum("events").alias("all_hours"))
-    )
-    hour = F.hour("hour_start").alias("hour")
-    one_row_per_hour = cells.groupBy(hour).agg((F.sum("events") / total).alias("share_of_day"))
-
     seen, expected = F.col("events"), F.col("expected")
-    # One more event than was seen elsewhere gives a new address a small rate instead of none.
-    daily_rate = F.try_divide(F.col("all_hours") - seen + 1, F.lit(days))
     excess = seen * F.ln(seen / expected) - seen + expected
     scored = (
-        cells.select("*", hour)
-        .join(habits, ["ip", "event_type"])
-        .join(F.broadcast(one_row_per_hour), "hour")
-        .select(*cells.columns, (daily_rate * F.col("share_of_day")).alias("expected"))
+        _with_expected(cells, site)
         .withColumn("score", F.when(seen > expected, excess).otherwise(0.0))
         .withColumn("highest_first", -F.col("score"))
     )
-    threshold = math.log(max(24 * days * habit_count, 1) / FALSE_ALARM_RATE)
+    threshold = math.log(max(site.cells, 1) / FALSE_ALARM_RATE)
     ranked = with_row_number(scored, ["highest_first", "ip", "event_type", "hour_start"], "rank_no")
     return ranked.drop("highest_first").withColumn("is_anomaly", F.col("score") > threshold)
 
 
+def _with_expected(cells: DataFrame, site: Row) -> DataFrame:
+    """Add how many events an active hour of the address normally has, the hour itself left out.
+
+    A busy address follows its own daily rate, shaped by the site's rhythm. A quiet one comes in
+    bursts of its usual size, for which the site's mean counts as one more observation.
+    """
+    habits = materialize(
+        cells.groupBy("ip", "event_type").agg(
+            F.sum("events").alias("in_all_hours"), F.count("*").alias("active_hours")
+        )
+    )
+    hour = F.hour("hour_start").alias("hour")
+    one_row_per_hour = cells.groupBy(hour).agg((F.sum("events") / site.events).alias("share"))
+    in_other_hours = F.col("in_all_hours") - F.col("events")
+    by_rate = in_other_hours / site.days * F.col("share")
+    by_burst = (in_other_hours + F.lit(site.events) / site.cells) / F.col("active_hours")
+    return (
+        cells.select("*", hour)
+        .join(habits, ["ip", "event_type"])
+        .join(F.broadcast(one_row_per_hour), "hour")
+        .select(*cells.columns, F.greatest(by_rate, by_burst).alias("expected"))
+    )
+
+
 def _hourly_counts(
     events: DataFrame, types: Sequence[str], first: datetime, last: datetime
 ) -> DataFrame:

@@ -1,0 +1,26 @@
+"""Turning lists of tokens into count vectors of a bounded size."""
+
+from collections.abc import Collection
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewell.storage.scratch import materialize
+
+# The size of a text model. Every token of every row is counted to choose these.
+VOCABULARY_SIZE = 20_000
+
+
+def fit_counter(rows: DataFrame, ignored: Collection[str] = ()) -> CountVectorizerModel:
+    """A model that turns `tokens` into `features`, for the tokens that occur in the most rows."""
+    commonest = materialize(
+        rows.select(F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("token")
+        .count()
+        .orderBy(F.desc("count"), "token")
+        .limit(VOCABULARY_SIZE)
+    )
+    vocabulary = sorted(row.token for row in commonest.collect() if row.token not in ignored)
+    # A model needs at least one feature, and no text has the empty token.
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")

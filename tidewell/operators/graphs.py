@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.operators.chunks import map_chunks
 from tidewell.operators.frames import union_all
 from tidewell.operators.kernels import find_leaders, shorten_distances
-from tidewell.storage.scratch import materialize, materialize_measured
+from tidewell.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # The edges that leave one node are joined in shards of about this size.
 SHARD_SIZE = 200_000
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders = materialize(_leaders(edges, seed))
         merges.append(leaders)
-        edges, remaining = materialize_measured(
+        edges, remaining = materialize_counted(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
@@ -68,11 +68,11 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
             open_links = materialize(open_links)
             links = open_links.select("link", F.explode("members.node").alias("node"))
         shorter = map_chunks(open_links.select("members"), shorten_distances, known.schema)
-        merged, changes = materialize_measured(
+        merged, (changes,) = materialize_measured(
             union_all([known, shorter.withColumn("is_new", F.lit(True))])
             .groupBy("node")
             .agg(F.min("distance").alias("distance"), F.bool_or("is_new").alias("is_new")),
-            F.count("is_new"),
+            changes=F.count("is_new"),
         )
         known = merged.drop("is_new")
         if not changes:
@@ -91,7 +91,7 @@ def propagate(
     """
     # A node's base rides on an edge to itself, so that an iteration is one join and one sum.
     loops = nodes.select("node", "node", "base", "value").toDF("source", "target", "base", "value")
-    terms, size = materialize_measured(union_all([edges, loops]).fillna(0.0, ["weight", "base"]))
+    terms, size = materialize_counted(union_all([edges, loops]).fillna(0.0, ["weight", "base"]))
     values = terms.where(F.isnotnull("value")).select("source", "value")
     terms, keys = terms.drop("value"), ["source"]
 
@@ -125,7 +125,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _hot_sources(edges: DataFrame, shard_size: int) -> DataFrame | None:
     """The sources whose edges need several `shards`, if there are any."""
     shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    hot, found = materialize_measured(shards.where(F.col("shards") > 1))
+    hot, found = materialize_counted(shards.where(F.col("shards") > 1))
     return hot if found else None
 
 

@@ -71,7 +71,7 @@ def with_running(
         .withColumn("_slice", F.spark_partition_id())
     )
     # The slice boundaries are sampled. Storing the slices gives every later reader the same ones.
-    sliced, last_slice = materialize_measured(ranged, F.max("_slice"))
+    sliced, (last_slice,) = materialize_measured(ranged, last_slice=F.max("_slice"))
     piece = ["_slice", *keys]
     if last_slice:
         carried = F.broadcast(_carried_values(sliced, keys, order, results))

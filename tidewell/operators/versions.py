@@ -19,7 +19,7 @@ def top_rows(
     rows of a hot key.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
+    return rows.withColumn("rank_no", rank).where(f"rank_no <= {limit:d}")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

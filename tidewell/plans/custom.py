@@ -4,9 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tidewell.operators.versions import lower_ids
 from tidewell.plans.rules import not_null
-from tidewell.plans.shop import USER_SESSIONS
+from tidewell.plans.shop import SUPPORT_TICKETS, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 
 # Each user's latest review of each product: a key of two columns, and a computed column.
@@ -14,7 +13,12 @@ LATEST_VERDICTS = TablePlan(
     name="latest_verdicts",
     columns=["user_id", "product_id", "review_id", "rating", "flag_count", "last_modified"],
     keys=["user_id", "product_id"],
-    transform=lambda reviews: {**lower_ids(reviews), "flag_count": F.array_size("flags")},
+    transform=lambda: {
+        "user_id": F.lower("user_id"),
+        "product_id": F.lower("product_id"),
+        "review_id": F.lower("review_id"),
+        "flag_count": F.array_size("flags"),
+    },
     shape_rules=[not_null("user_id"), not_null("product_id")],
 )
 
@@ -23,10 +27,13 @@ UNCHECKED_EVENTS = TablePlan(
     name="unchecked_events",
     columns=["event_id", "doc_id", "event_time", "event_type", "last_modified"],
     keys=["event_id"],
-    transform=lower_ids,
+    transform=lambda: {"event_id": F.lower("event_id")},
     shape_rules=[not_null("event_id")],
 )
 
+# Tickets with a mark on the time of arrival, which neither delays nor fast clocks can upset.
+TICKETS_BY_ARRIVAL = replace(SUPPORT_TICKETS, arrival="stored_at")
+
 # Sessions without constraints, so that any difference from the source is due to timing.
 UNCHECKED_SESSIONS = replace(
     USER_SESSIONS,

@@ -34,7 +34,7 @@ def _table(
         name=name,
         columns=list(fields),
         keys=[key_of(collection)],
-        transform=lambda _: {field: to(F.col(field)) for field, to in conversions.items()},
+        transform=lambda: {field: to(F.col(field)) for field, to in conversions.items()},
         shape_rules=[*map(rules.not_null, times), *map(rules.valid_json, nested), *shape_rules],
         constraints=[*map(rules.not_null, required), *map(rules.valid_uuid, ids), *constraints],
     )

@@ -3,15 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from tidewell.plans.rules import Rule
 from tidewell.sources.schemas import DOCUMENT_VERSION
 
-Transform = Callable[[DataFrame], Mapping[str, Column]]
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TablePlan:
     """Everything a load needs to know about one target table.
 
@@ -19,28 +17,42 @@ class TablePlan:
         name: The table's name.
         columns: The table's columns in order.
         keys: The columns that identify a row.
-        transform: Given the documents, the columns that are computed, by name. All others are
-            copied. They are evaluated only for documents that pass all rules.
+        transform: Gives the columns that are computed from a document, by name; all others are
+            copied. They are evaluated only for documents that pass all rules. It is a function
+            because columns cannot be built before a session exists.
         shape_rules: A document that breaks one cannot be made into a row. It is *skipped*.
         constraints: A document that breaks one would make a row that the table does not allow.
             It is *rejected*, which fails a strict load.
         version: The document columns that order the versions of a key. Together they identify a
-            document. The first is the change time, which the high-water mark follows.
+            document. The first is the change time.
+        arrival: The document column that says when it became visible, if the source has one. The
+            high-water mark then follows that instead of the change time, and misses no latecomer.
     """
 
     name: str
     columns: Sequence[str]
     keys: Sequence[str]
-    transform: Transform | None = None
+    transform: Callable[[], Mapping[str, Column]] = dict
     shape_rules: Sequence[Rule] = ()
     constraints: Sequence[Rule] = ()
     version: Sequence[str] = DOCUMENT_VERSION
+    arrival: str | None = None
 
     def __post_init__(self):
         if not self.keys or not set(self.keys) <= set(self.columns):
             raise ValueError(f"The keys of {self.name} must be among its columns")
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """The table's columns, followed by those that only the loads need."""
+        return list(dict.fromkeys([*self.columns, *self.version, self.mark_column]))
+
     @property
     def changed_at(self) -> str:
         """The column that says when a document changed."""
         return self.version[0]
+
+    @property
+    def mark_column(self) -> str:
+        """The column that the high-water mark follows."""
+        return self.arrival or self.changed_at

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.frames import from_rows, union_all
-from tidewell.plans.custom import LATEST_VERDICTS, UNCHECKED_EVENTS, UNCHECKED_SESSIONS
+from tidewell.plans.custom import (
+    LATEST_VERDICTS,
+    TICKETS_BY_ARRIVAL,
+    UNCHECKED_EVENTS,
+    UNCHECKED_SESSIONS,
+)
 from tidewell.plans.schedule import RUN_TIMES, RunTimes, visible_at
 from tidewell.plans.shop import PLANS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.plans.table import TablePlan
@@ -103,6 +108,13 @@ def replicate_with_lookback(
     return Store(spark, path)[ROWS].read().select(*UNCHECKED_EVENTS.columns, RUN)
 
 
+def replicate_by_arrival(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replicate tickets by when they were stored, so that no late version is ever missed."""
+    return _replicated(spark, data_dir, "ticket_docs", output, TICKETS_BY_ARRIVAL)
+
+
 def replication_cycle(
     spark: SparkSession, data_dir: str, output: str | None = None, run_times: RunTimes = RUN_TIMES
 ) -> DataFrame:
@@ -113,14 +125,14 @@ def replication_cycle(
     """
     database = Database(spark, output or new_folder(spark, "database"))
     collections = read_collections(spark, data_dir)
-    outcomes, sizes = [], {}
+    outcomes, targets = [], []
     for run_no, run_time in enumerate(run_times, start=1):
         visible = {name: visible_at(documents, run_time) for name, documents in collections.items()}
         for step in run_cycle(visible, database):
-            if step.outcome == "done" or step.name not in sizes:
-                sizes[step.name] = _target_of(step.name, database).count()
-            outcomes.append((run_no, step.name, step.outcome, sizes[step.name]))
-    return from_rows(spark, outcomes, "run_no INT, step STRING, outcome STRING, target_rows BIGINT")
+            outcomes.append((run_no, step.name, step.outcome))
+            targets.append(_target_of(step.name, database))
+    rows = [(*row, size) for row, size in zip(outcomes, _sizes(spark, targets), strict=True)]
+    return from_rows(spark, rows, "run_no INT, step STRING, outcome STRING, target_rows BIGINT")
 
 
 def replicated_table_counts(
@@ -306,6 +318,13 @@ def _target_of(step: str, database: Database) -> Dataset:
     return Store(database.spark, database.table_path(PLANS[step]))[ROWS]
 
 
+def _sizes(spark: SparkSession, datasets: Sequence[Dataset]) -> list[int]:
+    """The number of rows of each dataset. Those with the same folders are counted once."""
+    distinct = {tuple(dataset.folders): dataset for dataset in datasets}
+    sizes = dict(zip(distinct, in_parallel(spark, Dataset.count, distinct.values()), strict=True))
+    return [sizes[tuple(dataset.folders)] for dataset in datasets]
+
+
 def _stored_view(view: ViewPlan, documents: DataFrame, output: str | None) -> DataFrame:
     path = output or new_folder(documents.sparkSession, view.name)
     return save(views.from_documents(view, documents), path, view.name)

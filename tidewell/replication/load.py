@@ -8,12 +8,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidewell.functions.columns import is_true, named
+from tidewell.functions.columns import named
 from tidewell.operators.frames import join_null_safe
 from tidewell.plans.table import TablePlan
 from tidewell.replication.shaping import FAULT, QUARANTINE, REJECTED, SKIPPED, route_documents
@@ -110,15 +111,15 @@ def replicate(
 def stage_changes(
     plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None = None
 ) -> StagedLoad:
-    """Stage the documents that changed after the mark, or within `lookback` before it."""
-    changed_at = F.col(plan.changed_at)
+    """Stage the documents that lie above the mark, or within `lookback` below it."""
+    marked = F.col(plan.mark_column)
     if high_water_mark(table) is None:
-        return stage(plan, documents.where(changed_at.isNotNull()), table)
+        return stage(plan, documents.where(marked.isNotNull()), table)
     if not lookback:
-        return stage(plan, documents.where(changed_at > _typed_mark(plan, table)), table)
+        return stage(plan, documents.where(marked > _typed_mark(plan, table)), table)
 
     # A stored row that outdoes a recent document is recent itself, so older files are skipped.
-    is_recent = changed_at > _typed_mark(plan, table) - lookback
+    is_recent = marked > _typed_mark(plan, table) - lookback
     recent_rows = table[ROWS].read_unmerged().where(is_recent)
     return stage(plan, documents.where(is_recent), table, newer_than=recent_rows)
 
@@ -133,21 +134,26 @@ def stage(
 ) -> StagedLoad:
     """Write the rows that `documents` make, and set the bad documents aside, without publishing.
 
-    With `in_order`, each load replaces the rows of earlier ones. Without it, the greatest version
-    of a key wins whenever it was loaded. The first load settles this for the table. A row is held
-    back if `newer_than` has its key in the same or a greater version.
+    If loads come `in_order` of change time, each replaces the rows of earlier ones. Otherwise the
+    greatest version of a key wins whenever it was loaded. The first load settles this for the
+    table. A row is held back if `newer_than` has its key in the same or a greater version.
     """
     entries = route_documents(plan, documents)
     _declare(plan, entries.schema, table, in_order)
     before = table[ROWS]
-    entries = _with_outdated_flag(plan, entries, newer_than)
+    if not in_order and not before.version:
+        raise ValueError(f"{table.path} takes loads in order only; old versions would win in it")
+    if newer_than is None:
+        entries = entries.withColumn("_is_new", F.lit(True))
+    else:
+        entries = _compared_with(newer_than, plan, entries)
 
     # Measured in the writing stage, where Spark counts a retried task only once.
     observation = Observation()
     routed = (
         entries.observe(observation, *_load_figures(), _new_mark(plan, table))
-        .where(~F.col("_is_outdated"))
-        .drop("_documents", "_is_outdated")
+        .where("_is_new")
+        .drop("_documents", "_is_new")
         .withColumn(RUN, F.lit(last_run_no(table) + 1))
     )
     written = table.append_routed(routed, [ROWS, QUARANTINE])
@@ -176,7 +182,7 @@ def create_table(plan: TablePlan, documents: DataFrame, path: str) -> None:
 
 
 def high_water_mark(table: Store) -> str | None:
-    """The greatest change time in a table. It is published with the rows, so no scan is needed."""
+    """The greatest value of a table's mark column. It is stored with the rows to save a scan."""
     return table.state.get("high_water_mark")
 
 
@@ -203,20 +209,21 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 
 def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -> None:
     run = StructField(RUN, IntegerType())
-    row = [entry[name] for name in dict.fromkeys([*plan.columns, *plan.version])]
-    table.declare(ROWS, StructType([*row, run]), plan.keys, () if in_order else plan.version)
+    row = [entry[name] for name in plan.stored_columns]
+    later_loads_win = in_order and not plan.arrival
+    table.declare(ROWS, StructType([*row, run]), plan.keys, () if later_loads_win else plan.version)
     table.declare(QUARANTINE, StructType([entry[FAULT], run]))
 
 
-def _with_outdated_flag(plan: TablePlan, entries: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return entries.withColumn("_is_outdated", F.lit(False))
+def _compared_with(stored: DataFrame, plan: TablePlan, entries: DataFrame) -> DataFrame:
+    """Add `_is_new`, which is false where `stored` has the key in the same or a greater version."""
     version = F.struct(*plan.version)
     greatest = stored.groupBy(_match_key(plan, F.lit(None))).agg(F.max(version).alias("_stored"))
+    is_new = F.isnull("_stored") | (version > F.col("_stored"))
     return (
         entries.select("*", _match_key(plan, F.col(FAULT)))
         .join(greatest, "_match_key", "left")
-        .select(*entries.columns, is_true(version <= F.col("_stored")).alias("_is_outdated"))
+        .select(*entries.columns, is_new.alias("_is_new"))
     )
 
 
@@ -226,6 +233,7 @@ def _match_key(plan: TablePlan, fault: Column) -> Column:
     return F.struct(*plan.keys, spread.alias("_spread")).alias("_match_key")
 
 
+@lru_cache
 def _load_figures() -> list[Column]:
     outcome, documents = F.col(f"{FAULT}.outcome"), F.col("_documents")
     return named(
@@ -233,7 +241,7 @@ def _load_figures() -> list[Column]:
             "docs_read": F.sum(documents),
             "docs_skipped": F.sum(F.when(outcome == SKIPPED, documents)),
             "docs_rejected": F.sum(F.when(outcome == REJECTED, documents)),
-            "rows_written": F.count_if(outcome.isNull() & ~F.col("_is_outdated")),
+            "rows_written": F.count_if(outcome.isNull() & F.col("_is_new")),
             # Bounded by the combinations of the plan's constraints.
             "reasons": F.collect_set(F.when(outcome == REJECTED, F.col(f"{FAULT}.reason"))),
         }
@@ -241,12 +249,13 @@ def _load_figures() -> list[Column]:
 
 
 def _typed_mark(plan: TablePlan, table: Store) -> Column:
-    return F.lit(high_water_mark(table)).cast(table[ROWS].schema[plan.changed_at].dataType)
+    return F.lit(high_water_mark(table)).cast(table[ROWS].schema[plan.mark_column].dataType)
 
 
 def _new_mark(plan: TablePlan, table: Store) -> Column:
     """The aggregate that gives the table's mark, as text, once some rows have been added."""
-    return F.greatest(F.max(plan.changed_at), _typed_mark(plan, table)).cast("string").alias("mark")
+    mark = F.greatest(F.max(plan.mark_column), _typed_mark(plan, table))
+    return mark.cast("string").alias("mark")
 
 
 def _record(plan: TablePlan, table: Store, mark: str | None, **counts: int | None) -> LoadReport:

@@ -1,7 +1,7 @@
 """Mirroring a replicated table into a relational database that has JSON columns and upserts."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,6 +26,7 @@ class RelationalTable:
     Attributes:
         name: The table's name, with or without its schema.
         connect: Opens a DB-API connection. It is called on the executors and is never printed.
+        renamed: The columns that go by another name in the database.
         placeholder: How the database module marks a parameter.
         batch_size: The rows per transaction.
         connections: The most connections that the database gets at a time.
@@ -33,6 +34,7 @@ class RelationalTable:
 
     name: str
     connect: Callable[[], Any] = field(repr=False)
+    renamed: Mapping[str, str] = field(default_factory=dict)
     placeholder: str = "%s"
     batch_size: int = 1000
     connections: int = 16
@@ -89,12 +91,13 @@ def upsert(rows: DataFrame, keys: Sequence[str], target: RelationalTable) -> int
 def upsert_statement(target: RelationalTable, columns: Sequence[str], keys: Sequence[str]) -> str:
     """The statement that writes one row, with a parameter per column."""
     table = ".".join(map(_quoted, target.name.split(".")))
-    others = [_quoted(name) for name in columns if name not in keys]
+    names = {column: _quoted(target.renamed.get(column, column)) for column in columns}
+    others = [name for column, name in names.items() if column not in keys]
     assignments = ", ".join(f"{name} = excluded.{name}" for name in others)
     return (
-        f"INSERT INTO {table} ({', '.join(map(_quoted, columns))})"
-        f" VALUES ({', '.join([target.placeholder] * len(columns))})"
-        f" ON CONFLICT ({', '.join(map(_quoted, keys))})"
+        f"INSERT INTO {table} ({', '.join(names.values())})"
+        f" VALUES ({', '.join([target.placeholder] * len(names))})"
+        f" ON CONFLICT ({', '.join(names[key] for key in keys)})"
         + (f" DO UPDATE SET {assignments}" if others else " DO NOTHING")
     )
 

@@ -1,4 +1,10 @@
-"""From documents to rows: applying the rules and the transform of a table plan."""
+"""From documents to rows: applying the rules and the transform of a table plan.
+
+Building a plan's columns takes many calls into the JVM, which a stream would repeat for every
+batch. Columns belong to no DataFrame, so they are built once per plan and cached.
+"""
+
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,53 +23,75 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def row_columns(plan: TablePlan, documents: DataFrame) -> list[Column | str]:
-    """The table's columns, followed by the version columns that are not among them."""
-    computed = plan.transform(documents) if plan.transform else {}
-    names = dict.fromkeys([*plan.columns, *plan.version])
-    return [computed[name].alias(name) if name in computed else name for name in names]
-
-
 def accepted_rows(plan: TablePlan, documents: DataFrame) -> DataFrame:
     """The row of every document that passes all rules, old versions included."""
-    is_bad = breaks_any([*plan.shape_rules, *plan.constraints])
-    return documents.where(~is_bad).select(row_columns(plan, documents))
+    return documents.where(_passes(plan)).select(_row(plan)).select("_row.*")
 
 
 def route_documents(plan: TablePlan, documents: DataFrame) -> DataFrame:
     """The newest row of each key and every bad document, in one scan and one shuffle.
 
     `ROUTE` says which of the two an entry is. A bad document has a `FAULT`, and null in the
-    table's columns. `_documents` counts the documents that an entry stands for.
-
-    Aggregation reduces the versions of a hot key before the shuffle. Bad documents are grouped by
-    their own identity, so they spread evenly even if none has a key.
+    table's columns. `_documents` counts the documents that an entry stands for. Aggregation
+    reduces the versions of a hot key before the shuffle.
     """
-    is_good, is_skipped = F.isnull(FAULT), F.col("_skipped_for") != ""
-    reason = F.when(is_skipped, F.col("_skipped_for")).otherwise(F.col("_rejected_for"))
-    fault = F.struct(
-        F.when(is_skipped, SKIPPED).otherwise(REJECTED).alias("outcome"),
-        reason.alias("reason"),
-        F.struct(*documents.columns).alias("document"),
+    return (
+        documents.withColumns(_findings(plan))
+        .withColumn(FAULT, _fault())
+        .withColumn("_row", F.when(F.isnull(FAULT), _row(plan)))
+        .groupBy(_groups(plan))
+        .agg(*_newest_entry(plan))
+        .selectExpr("entry._row.*", f"entry.{FAULT}", "_documents", ROUTE)
     )
-    checked = (
-        documents.select(
-            "*",
-            broken_rules(plan.shape_rules).alias("_skipped_for"),
-            broken_rules(plan.constraints).alias("_rejected_for"),
-        )
-        .withColumn(FAULT, F.when(reason != "", fault))
-        .withColumn("_row", F.when(is_good, F.struct(row_columns(plan, documents))))
+
+
+@lru_cache
+def _passes(plan: TablePlan) -> Column:
+    return ~breaks_any([*plan.shape_rules, *plan.constraints])
+
+
+@lru_cache
+def _row(plan: TablePlan) -> Column:
+    computed = {name: column.alias(name) for name, column in plan.transform().items()}
+    return F.struct(*(computed.get(name, name) for name in plan.stored_columns)).alias("_row")
+
+
+@lru_cache
+def _findings(plan: TablePlan) -> dict[str, Column]:
+    return {
+        "_document": F.struct("*"),
+        "_skipped_for": broken_rules(plan.shape_rules),
+        "_rejected_for": broken_rules(plan.constraints),
+    }
+
+
+@lru_cache
+def _fault() -> Column:
+    def fault_if(outcome: str, reason: Column) -> Column:
+        document = F.col("_document").alias("document")
+        fault = F.struct(F.lit(outcome).alias("outcome"), reason.alias("reason"), document)
+        return F.when(reason != "", fault)
+
+    return F.coalesce(
+        fault_if(SKIPPED, F.col("_skipped_for")), fault_if(REJECTED, F.col("_rejected_for"))
     )
-    # The keys come first, because Spark sorts fastest by a first column that tells rows apart.
-    groups = [
+
+
+@lru_cache
+def _groups(plan: TablePlan) -> list[Column]:
+    """Rows are grouped by key, and bad documents by their own identity, so that they spread evenly.
+
+    The keys come first, because Spark sorts fastest by a first column that tells rows apart.
+    """
+    is_bad = F.isnotnull(FAULT)
+    return [
         *(F.col(f"_row.{key}").alias(f"_key_{key}") for key in plan.keys),
-        *(F.when(~is_good, F.col(name)).alias(f"_bad_{name}") for name in plan.version),
-        F.when(is_good, ROWS).otherwise(QUARANTINE).alias(ROUTE),
+        *(F.when(is_bad, F.col(name)).alias(f"_bad_{name}") for name in plan.version),
+        F.when(is_bad, QUARANTINE).otherwise(ROWS).alias(ROUTE),
     ]
-    newest_entry = F.max_by(F.struct("_row", FAULT), F.struct(*plan.version))
-    return (
-        checked.groupBy(groups)
-        .agg(newest_entry.alias("entry"), F.count("*").alias("_documents"))
-        .select("entry._row.*", f"entry.{FAULT}", "_documents", ROUTE)
-    )
+
+
+@lru_cache
+def _newest_entry(plan: TablePlan) -> list[Column]:
+    entry = F.max_by(F.struct("_row", FAULT), F.struct(*plan.version))
+    return [entry.alias("entry"), F.count("*").alias("_documents")]

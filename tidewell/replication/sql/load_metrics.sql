@@ -12,7 +12,8 @@ WITH docs AS (
     UNION ALL
     SELECT 'price_docs' AS source_table, lower(product_id) AS key, last_modified, stored_at,
            (current_price IS NOT NULL
-            AND len(list_filter(price_changes, lambda c: c.price_date IS NULL OR c.price IS NULL)) = 0) IS TRUE AS shaped,
+            AND len([c FOR c IN price_changes IF c.price_date IS NULL OR c.price IS NULL]) = 0
+           ) IS TRUE AS shaped,
            (regexp_full_match(product_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
             AND abs(current_price) < 99999999.995::DOUBLE
             AND length(currency) <= 3) IS TRUE AS allowed
@@ -70,7 +71,7 @@ runs AS (
                  (3, TIMESTAMP 'infinity')) r(run_no, cutoff)
 ),
 marks AS (
-    -- A run takes every valid document above the mark, so the next mark is the greatest that it saw.
+    -- A run takes every valid document above the mark, so the next mark is the greatest it saw.
     SELECT run_no, cutoff, source_table, (
         SELECT coalesce(max(last_modified), '-infinity') FROM docs d, runs before
         WHERE before.run_no = runs.run_no - 1 AND d.source_table = sources.source_table

@@ -39,7 +39,8 @@ seen AS (
     FROM attempts JOIN versions USING (view_name)
     WHERE attempt_no = 3 OR stored_at < '2025-03-01'
     QUALIFY row_number() OVER (
-        PARTITION BY attempt_no, view_name, key ORDER BY last_modified DESC NULLS LAST, doc_id DESC) = 1
+        PARTITION BY attempt_no, view_name, key
+        ORDER BY last_modified DESC NULLS LAST, doc_id DESC) = 1
 )
 SELECT attempt_no, view_name, count(DISTINCT grp) AS view_rows, count(key) AS rows_covered
 FROM attempts LEFT JOIN seen USING (attempt_no, view_name)

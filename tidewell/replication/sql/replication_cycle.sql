@@ -14,7 +14,8 @@ WITH RECURSIVE docs AS (
     SELECT 'price_docs' AS source_table, lower(product_id) AS key,
            doc_id, last_modified, stored_at,
            (current_price IS NOT NULL
-            AND len(list_filter(price_changes, lambda c: c.price_date IS NULL OR c.price IS NULL)) = 0) IS TRUE AS shaped,
+            AND len([c FOR c IN price_changes IF c.price_date IS NULL OR c.price IS NULL]) = 0
+           ) IS TRUE AS shaped,
            (regexp_full_match(product_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
             AND abs(current_price) < 99999999.995::DOUBLE
             AND length(currency) <= 3) IS TRUE AS allowed

@@ -1,6 +1,7 @@
 -- The periods in which a ticket kept its status and issue type.
 WITH versions AS (
-    SELECT lower(ticket_id) AS ticket_id, last_modified, arg_max([status, issue_type], doc_id) AS state
+    SELECT lower(ticket_id) AS ticket_id, last_modified,
+           arg_max([status, issue_type], doc_id) AS state
     FROM ticket_docs
     WHERE ticket_id IS NOT NULL AND last_modified IS NOT NULL
     GROUP BY ALL

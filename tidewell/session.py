@@ -26,7 +26,7 @@ _settings_lock = RLock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `DEFAULTS` where the session has made no choice. Every reader calls this."""
+    """Apply `DEFAULTS` where the session has made no choice. Readers and stores call this."""
     _set_where_unset(spark, DEFAULTS)
     return spark
 

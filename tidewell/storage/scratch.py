@@ -5,12 +5,13 @@ its own, which can be expired once the application has ended.
 """
 
 import tempfile
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.columns import named
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -32,12 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and evaluate an aggregate, by default the row count, on the way."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Like `materialize`, and evaluate aggregates over the rows while they are written."""
     observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    stored = materialize(rows.observe(observation, *named(measures)))
+    return stored, Row(**observation.get)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows while they are written."""
+    stored, measured = materialize_measured(rows, size=F.count("*"))
+    return stored, measured.size
 
 
 def _shared_folder(spark: SparkSession) -> str:

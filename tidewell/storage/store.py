@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tidewell.operators.frames import empty
 from tidewell.operators.versions import apply_upserts
+from tidewell.session import prepare
 from tidewell.storage.files import Location
 
 # The name of a table's main dataset.
@@ -81,7 +82,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.path = path.rstrip("/")
         newest = self._at("commits").last_child()
         commit = json.loads(self._at(f"commits/{newest}").read_text()) if newest else {}

@@ -10,7 +10,8 @@ WITH decoded AS (
     WHERE msg_value IS NOT NULL
 ),
 objects AS (
-    SELECT *, CASE WHEN json_valid(value) THEN if(json_type(value) = 'OBJECT', value, NULL) END AS doc
+    SELECT *, CASE WHEN json_valid(value)
+                   THEN if(json_type(value) = 'OBJECT', value, NULL) END AS doc
     FROM decoded
     WHERE doc IS NOT NULL
 ),
