@@ -12,7 +12,7 @@ from tests.builders import session
 from tests.support import assert_same_rows, raw_table, rows_of, run_sql, write_tables
 from tidewell.analytics import co_views
 from tidewell.analytics import jobs as analytics
-from tidewell.characters.jobs import character_snapshot_preview
+from tidewell.characters.jobs import character_snapshot_inferred
 from tidewell.dumps.jobs import canonical_search_filters
 from tidewell.registry import sql_definition
 from tidewell.replication.jobs import approx_storage_lag
@@ -94,12 +94,12 @@ def test_every_distinct_message_is_kept_once_with_one_of_its_positions(spark, od
     assert set(kept) <= sent
 
 
-def test_a_preview_has_the_first_ids_and_inferred_types(spark, sample_dir):
-    preview = character_snapshot_preview(spark, sample_dir)
-    numeric = {name: kind for name, kind in preview.dtypes if kind != "string"}
-    first_ids = column(sample_dir, "SELECT id FROM character_rows ORDER BY id LIMIT 5")
+def test_inferred_types_keep_the_numbers_of_a_snapshot(spark, sample_dir):
+    inferred = character_snapshot_inferred(spark, sample_dir)
+    numeric = {name: kind for name, kind in inferred.dtypes if kind != "string"}
+    numbers = "SELECT id, page_id AS PageID, weight AS Weight FROM character_rows"
     assert numeric == {"id": "int", "PageID": "int", "Weight": "double"}
-    assert [row.id for row in preview.collect()] == first_ids
+    assert_same_rows(inferred.select(*numeric).toArrow(), run_sql(sample_dir, numbers))
 
 
 @pytest.mark.parametrize("short_session", [1, 6])

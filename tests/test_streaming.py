@@ -1,5 +1,6 @@
 """Streams that are stopped and resumed between batches, with late rows and copies."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -141,3 +142,17 @@ def test_a_late_login_is_matched_once(arrive, path):
     others = [event(1, "01-01 12:00", "purchase"), event(7, "01-01 11:30", "login", ip="b")]
     pairs = events.match_purchases(arrive("event_docs", *logins, *others), path)
     assert rows_of(pairs, "purchase_id", "login_id") == [(uuid(1), uuid(4)), (uuid(1), uuid(5))]
+
+
+def test_with_a_limit_on_delay_only_events_beyond_it_are_ignored(spark, arrive, tmp_path):
+    visits, matches = str(tmp_path / "visits"), str(tmp_path / "matches")
+    purchases = [event(1, "01-01 12:00", "purchase"), event(2, "01-09 12:00", "purchase")]
+    logins = [event(3, "01-01 11:50", "login"), event(4, "01-09 11:50", "login")]
+    for batch in (purchases, [event(5, "01-09 12:10", "purchase")], logins):
+        stream = arrive("event_docs", *batch, event(6, "01-09 12:00", "login", ip="b"))
+        events.track_visits(stream, visits, max_delay=timedelta(days=1))
+        pairs = events.match_purchases(stream, matches, max_delay=timedelta(days=1))
+
+    sizes = rows_of(events.read_visits(spark, visits), "ip", "event_count")
+    assert sizes == [("a", 1), ("a", 3), ("b", 1)]
+    assert rows_of(pairs, "purchase_id", "login_id") == [(uuid(2), uuid(4)), (uuid(5), uuid(4))]

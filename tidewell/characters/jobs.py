@@ -49,12 +49,10 @@ def character_snapshot_export(
     return snapshot.read_typed(spark, _export_catalogue(spark, data_dir, output, day))
 
 
-def character_snapshot_preview(
-    spark: SparkSession, data_dir: str, rows: int = snapshot.PREVIEW_ROWS
-) -> DataFrame:
-    """Show a snapshot's first records by id, as a reader who infers the column types sees them."""
+def character_snapshot_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return a snapshot of the catalogue as a reader sees it who has to infer the column types."""
     folder = _export_catalogue(spark, data_dir, None, SNAPSHOT_DAY)
-    return snapshot.read_records(spark, folder, infer_types=True).orderBy("id").limit(rows)
+    return snapshot.read_records(spark, folder, infer_types=True)
 
 
 def team_counts_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Arithmetic on zone-less timestamps. No result depends on the session's time zone."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def micros_since(origin: date, time: ColumnOrName) -> Column:
 
 def slot_of(time: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that a time lies in, when slots of that length start at the epoch."""
-    return F.floor(seconds_between(timestamp(EPOCH), time) / int(length.total_seconds()))
+    slot_seconds = Decimal(f"{length.total_seconds():f}")
+    return F.floor(seconds_between(timestamp(EPOCH), time) / slot_seconds)
 
 
 def hour_of(time: ColumnOrName) -> Column:

@@ -191,6 +191,11 @@ def last_run_no(table: Store) -> int:
     return table.state.get("report", {}).get("run_no", 0)
 
 
+def rank_in(rows: Dataset) -> Column:
+    """Among a key's unmerged rows in a table, this is greatest for the one that readers see."""
+    return F.struct(*rows.version, RUN)
+
+
 def read_rows(spark: SparkSession, plan: TablePlan, path: str) -> DataFrame:
     """The published table."""
     return Store(spark, path)[ROWS].read().select(*plan.columns)

@@ -6,10 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.frames import join_null_safe
-from tidewell.operators.versions import newest
+from tidewell.operators.frames import join_null_safe, union_all
 from tidewell.plans.table import TablePlan
-from tidewell.replication.load import StagedLoad, stage, stage_rows
+from tidewell.replication.load import StagedLoad, rank_in, stage, stage_rows
 from tidewell.replication.shaping import FAULT, QUARANTINE, accepted_rows
 from tidewell.storage.store import ROWS, Store
 
@@ -20,21 +19,30 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
     """The newest source row of each key that the table lacks or holds with other values.
 
     Beside the row stand `problem` (missing or stale), the table's change time as
-    `table_modified`, and the names of the differing columns as `changed_columns`.
+    `table_modified`, and the names of the differing columns as `changed_columns`. The versions of
+    both sides meet in one aggregation, so each is shuffled once at most.
     """
-    source = newest(accepted_rows(plan, documents), plan.keys, plan.version)
-    values = sorted(set(plan.columns) - set(plan.keys))
-    stored_row = F.struct(*dict.fromkeys([*values, plan.changed_at]))
-    stored = table[ROWS].read().select(*plan.keys, stored_row.alias("stored"))
+    row = F.struct(*plan.stored_columns)
+    in_source = accepted_rows(plan, documents).select(
+        *plan.keys, row.alias("source"), F.struct(*plan.version).alias("source_rank")
+    )
+    stored_columns = [*plan.keys, row.alias("stored"), rank_in(table[ROWS]).alias("stored_rank")]
+    in_table = table[ROWS].read_unmerged().select(stored_columns)
 
     is_missing = F.isnull("stored")
-    differing = (F.when(~F.equal_null(name, f"stored.{name}"), name) for name in values)
+    values = sorted(set(plan.columns) - set(plan.keys))
+    differing = (F.when(~F.equal_null(f"source.{name}", f"stored.{name}"), name) for name in values)
     changed_columns = F.concat_ws(",", *differing)
     return (
-        join_null_safe(source, stored, plan.keys, "left")
-        .where(is_missing | (changed_columns != ""))
+        union_all([in_source, in_table])
+        .groupBy(*plan.keys)
+        .agg(
+            F.max_by("source", "source_rank").alias("source"),
+            F.max_by("stored", "stored_rank").alias("stored"),
+        )
+        .where(F.isnotnull("source") & (is_missing | (changed_columns != "")))
         .select(
-            *source.columns,
+            "source.*",
             F.when(is_missing, "missing").otherwise("stale").alias("problem"),
             F.col(f"stored.{plan.changed_at}").alias("table_modified"),
             F.when(~is_missing, changed_columns).alias("changed_columns"),

@@ -10,7 +10,7 @@ from tidewell.functions.columns import any_of, named
 from tidewell.operators.frames import join_null_safe, union_all
 from tidewell.operators.versions import newest
 from tidewell.plans.views import MEMBERS, VIEWS, ViewPlan
-from tidewell.replication.load import StagedLoad
+from tidewell.replication.load import StagedLoad, rank_in
 from tidewell.replication.shaping import accepted_rows
 from tidewell.storage.store import ROWS, Store
 
@@ -91,7 +91,7 @@ def _differences(view: ViewPlan, staged: StagedLoad) -> DataFrame:
     columns = [
         *keys,
         F.struct(*view.groups, *named(summands)).alias("share"),
-        F.struct(*view.table.version).alias("version"),
+        rank_in(staged.before).alias("rank"),
     ]
     arrived = staged.rows.read().select(columns)
     stored = staged.before.read_unmerged().select(columns)
@@ -99,11 +99,11 @@ def _differences(view: ViewPlan, staged: StagedLoad) -> DataFrame:
     is_retracted = F.col("side") == "old"
     signed = {name: F.when(is_retracted, -F.col(name)).otherwise(F.col(name)) for name in summands}
     moves = (
-        union_all([touched.withColumn("stored_version", F.col("version")), arrived])
+        union_all([touched.withColumn("stored_rank", F.col("rank")), arrived])
         .groupBy(*keys)
         .agg(
-            F.max_by("share", "stored_version").alias("old"),
-            F.max_by("share", "version").alias("new"),
+            F.max_by("share", "stored_rank").alias("old"),
+            F.max_by("share", "rank").alias("new"),
         )
         .unpivot([], ["old", "new"], "side", "share")
         .where(F.isnotnull("share"))

@@ -1,11 +1,15 @@
-"""Live views of the event log. An event that is stored several times counts once."""
+"""Live views of the event log. An event that is stored several times counts once.
+
+By default, visits and matches take in an event however late it comes, so their state never
+expires. With `max_delay` it does, and an event that much older than the newest may be ignored.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import as_instant, as_wall_time, seconds_between, slot_of
+from tidewell.functions.times import as_instant, as_wall_time, slot_of
 from tidewell.operators.chunks import thin_copies
 from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import versions_of
@@ -16,21 +20,19 @@ from tidewell.streaming.sinks import append_available, run_available, to_files,
 IDLE_TIME = timedelta(minutes=30)
 
 
-def count_in_windows(events: DataFrame, path: str, tolerance_hours: int = 24) -> None:
+def count_in_windows(
+    events: DataFrame, path: str, tolerance: timedelta = timedelta(hours=24)
+) -> None:
     """Keep counts per type in one-hour windows that start every 15 minutes.
 
-    Rows stored more than `tolerance_hours` away from their event time go to `path/set_aside`. The
-    rest may lie that far ahead or behind, so for batches in `stored_at` order, a watermark of
+    Rows stored more than `tolerance` away from their event time go to `path/set_aside`. The rest
+    may lie that far ahead or behind, so for batches in `stored_at` order, a watermark of just over
     twice the tolerance bounds the state without dropping anything.
     """
     identified = versions_of(events, "event_id", "event_time")
-    is_timely = F.abs(seconds_between("event_time", "stored_at")) <= 3600 * tolerance_hours
-    timely = identified.where(is_timely).select("event_id", "event_type", "event_time")
+    is_timely = F.abs(F.col("stored_at") - F.col("event_time")) <= tolerance
     counts = (
-        thin_copies(timely, timely.columns)
-        .select("event_id", "event_type", as_instant("event_time").alias("instant"))
-        .withWatermark("instant", f"{2 * tolerance_hours} hours 1 second")
-        .dropDuplicates()
+        _distinct(identified.where(is_timely), 2 * tolerance + timedelta(seconds=1))
         .groupBy(F.window("instant", "1 hour", "15 minutes"), "event_type")
         .agg(F.count("*").alias("event_count"))
         .select(as_wall_time("window.start").alias("window_start"), "event_type", "event_count")
@@ -42,21 +44,23 @@ def count_in_windows(events: DataFrame, path: str, tolerance_hours: int = 24) ->
     )
 
 
-def track_visits(events: DataFrame, path: str) -> None:
+def track_visits(events: DataFrame, path: str, max_delay: timedelta | None = None) -> None:
     """Keep a summary of each address's events per slot of `IDLE_TIME`, for `read_visits`.
 
     No gap inside a slot is long enough to end a visit. So a late event updates one row, and a busy
     address is spread over its slots, where a session window would send it all to one task.
     """
     slots = (
-        _distinct_events(events)
-        .groupBy("ip", slot_of("event_time", IDLE_TIME).alias("slot"))
+        _distinct(_located(events), max_delay, "ip")
+        .groupBy("ip", F.window("instant", _duration(IDLE_TIME)))
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("events"),
             F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         )
+        .withColumn("slot", as_wall_time("window.start"))
+        .drop("window")
     )
     run_available(events.sparkSession, to_keyed_table(slots, path, ["ip", "slot"]))
 
@@ -82,32 +86,47 @@ def read_visits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def match_purchases(
-    events: DataFrame, path: str, within: timedelta = timedelta(hours=1)
+    events: DataFrame,
+    path: str,
+    within: timedelta = timedelta(hours=1),
+    max_delay: timedelta | None = None,
 ) -> DataFrame:
     """Append each purchase with each login from its address `within` the time before; return all.
 
     The streams are joined on address and time slot, so a purchase meets the logins of two slots
-    only. There is no watermark, because an event may arrive any time later and still match.
+    only.
     """
-    slot = slot_of("event_time", within)
-    logins = _distinct_events(events.where(F.col("event_type") == "login")).select(
-        "ip",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.col("event_id").alias("login_id"),
-        F.col("event_time").alias("login_time"),
-    )
-    purchases = _distinct_events(events.where(F.col("event_type") == "purchase")).select(
-        "ip",
-        slot.alias("slot"),
-        F.col("event_id").alias("purchase_id"),
-        F.col("event_time").alias("purchase_time"),
-    )
-    is_close = F.col("login_time").between(F.col("purchase_time") - within, F.col("purchase_time"))
-    pairs = purchases.join(logins, ["ip", "slot"]).where(is_close)
-    return append_available(pairs.drop("slot"), path)
+
+    def side(kind: str) -> DataFrame:
+        of_kind = _located(events.where(F.col("event_type") == kind))
+        return _distinct(of_kind, max_delay, "ip").select(
+            "ip",
+            slot_of("event_time", within).alias("slot"),
+            F.col("event_id").alias(f"{kind}_id"),
+            F.col("event_time").alias(f"{kind}_time"),
+            F.col("instant").alias(kind),
+        )
+
+    logins = side("login").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    is_close = F.col("login").between(F.col("purchase") - within, F.col("purchase"))
+    pairs = side("purchase").join(logins, ["ip", "slot"]).where(is_close)
+    return append_available(pairs.drop("slot", "login", "purchase"), path)
+
+
+def _located(events: DataFrame) -> DataFrame:
+    """The rows that have an id, a time and an `ip`."""
+    identified = versions_of(events, "event_id", "event_time")
+    return with_members(identified, "details", ["ip"]).where(F.isnotnull("ip"))
+
+
+def _distinct(events: DataFrame, max_delay: timedelta | None, *also: str) -> DataFrame:
+    """Each event once, with its time also as the `instant` that a watermark can follow."""
+    keys = ["event_id", "event_time", "event_type", *also]
+    thinned = thin_copies(events.select(keys), keys).withColumn("instant", as_instant("event_time"))
+    if max_delay is not None:
+        thinned = thinned.withWatermark("instant", _duration(max_delay))
+    return thinned.dropDuplicates()
 
 
-def _distinct_events(events: DataFrame) -> DataFrame:
-    keys = ["event_id", "event_time", "event_type", "ip"]
-    located = with_members(versions_of(events, "event_id", "event_time"), "details", ["ip"])
-    return thin_copies(located.where(F.isnotnull("ip")).select(keys), keys).dropDuplicates()
+def _duration(length: timedelta) -> str:
+    return f"{length.total_seconds():f} seconds"
