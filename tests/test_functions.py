@@ -143,7 +143,7 @@ def test_json_keys_are_equal_exactly_when_the_values_are(evaluate):
 
 
 def test_csv_records_split_like_the_csv_module(evaluate):
-    lines = ['a,"b,""c""",d\\', " a , b ,", '"",x', 'a,"cut, off', 'a,"cut ""', "a", "a,b,c,d"]
+    lines = ['a,"b,""c""",d\\', " a , b ,", '"",x', 'a,"cut, off', 'a,"cut ""', "a", "a," * 30_000]
     expected = [
         tuple(field or None for field in [*next(csv.reader([line])), "", ""][:3]) for line in lines
     ]

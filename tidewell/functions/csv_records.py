@@ -22,9 +22,12 @@ def split_record(line: ColumnOrName, names: Sequence[str]) -> Column:
     Empty and missing fields are null, extra ones are dropped, and a quote that is never closed
     runs to the end of the line.
     """
-    is_cut_off = matches(line, f"(?:{_LENIENT_FIELD},)*+{_OPEN_QUOTED}")
-    closed = F.concat(line, F.when(is_cut_off, '"').otherwise(""))
-    return F.from_csv(closed, ", ".join(f"`{name}` STRING" for name in names), DIALECT)
+    leading = f"(?:{_LENIENT_FIELD},){{0,{len(names) - 1}}}+"
+    is_cut_off = matches(line, leading + _OPEN_QUOTED)
+    # Extra fields never reach the parser, which would fail the job on a line with thousands.
+    named_fields = F.regexp_extract(line, rf"\A{leading}{_LENIENT_FIELD}", 0)
+    record = F.when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(named_fields)
+    return F.from_csv(record, ", ".join(f"`{name}` STRING" for name in names), DIALECT)
 
 
 def is_well_quoted(line: ColumnOrName) -> Column:
