@@ -28,7 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", f"{QUICK_JVM} {derby_home}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -44,6 +45,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def wide_spark(spark) -> SparkSession:
     """A session that plans tiny inputs like large ones: many partitions, no unasked broadcasts."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -98,11 +98,12 @@ def test_bad_documents_are_quarantined_whole_and_move_no_mark(spark, path, load,
     ]
 
 
-def test_a_strict_load_passes_over_skips_but_fails_on_violations(load, devices):
+def test_a_strict_load_passes_over_skips_but_fails_on_violations(spark, path, load, devices):
     load(session(1), session(2, start_time=None), strict=True)
     with pytest.raises(ConstraintViolationError, match="1 documents break device:not_null"):
         load(session(3, "01-02"), session(4, "01-02", device=None), strict=True)
     assert list(devices()) == [uuid(1)]
+    assert Store(spark, path).unused_paths() == []
 
     load(session(3, "01-02"), session(4, "01-02"), strict=True)
     assert list(devices()) == [uuid(1), uuid(3), uuid(4)]

@@ -41,7 +41,7 @@ def test_a_drain_resumes_and_its_files_can_be_queried(spark, arrive, path, tmp_p
     for batch in ([message(0, b"a\r\nb"), message(1, None)], later, []):
         lines = messages.drain_to_text(arrive("topic_messages", *batch), path, checkpoint)
 
-    assert rows_of(lines) == [("",), ("a",), ("b",), ("�",)]
+    assert rows_of(lines) == [("",), ("a",), ("b",), ("\ufffd",)]
     assert rows_of(spark.sql(f"SELECT value FROM text.`{path}`")) == rows_of(lines)
 
 

@@ -97,6 +97,7 @@ def replicate(
     if report.docs_skipped:
         log.warning("%s: skipped %d documents", plan.name, report.docs_skipped)
     if strict and report.docs_rejected:
+        table.abandon()
         raise ConstraintViolationError(
             f"{plan.name}: {report.docs_rejected} documents break {', '.join(staged.violations)}"
         )

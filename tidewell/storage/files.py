@@ -55,5 +55,9 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
+    def remove(self) -> None:
+        """Delete this folder with all that is in it."""
+        self._system.delete(self._path, True)
+
     def _sorted_entries(self):
         return self._system.globStatus(self._path_class(self._path, "*")) or []

@@ -92,6 +92,7 @@ class Store:
             name: Dataset(spark, self.path, StructType.fromJson(entry.pop("schema")), **entry)
             for name, entry in commit.get("datasets", {}).items()
         }
+        self._unpublished: list[str] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
@@ -111,7 +112,7 @@ class Store:
         """Add rows, which for a keyed dataset is an upsert, and return them as stored."""
         self.declare(name, rows.schema)
         self._check_columns(name, rows)
-        folder = _new_name()
+        folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
         self._set_folders(name, [*self[name].folders, folder])
         return replace(self[name], schema=rows.schema, folders=[folder]).read()
@@ -123,7 +124,7 @@ class Store:
         """
         for name in names:
             self._check_columns(name, rows)
-        parent = _new_name()
+        parent = self._new_folder()
         rows.write.partitionBy(ROUTE).parquet(f"{self.path}/{parent}")
         written = self._at(parent).children()
         received = {}
@@ -173,19 +174,25 @@ class Store:
         commit_no = self.commit_no + 1
         commit = json.dumps({"commit_no": commit_no, "state": self.state, "datasets": datasets})
         target = self._at(f"commits/{commit_no:012d}.json")
+        self._unpublished.clear()
         try:
             target.create_atomically(commit, draft=self._at(_new_name()))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this job ran") from error
         self.commit_no = commit_no
 
+    def abandon(self) -> None:
+        """Delete the folders that this object wrote and never published. Do not use it again."""
+        while self._unpublished:
+            self._at(self._unpublished.pop()).remove()
+
     def state_history(self, schema: str) -> DataFrame:
         """One row per commit with those entries of its state that `schema` names."""
         reader = self.spark.read.schema(f"state STRUCT<{schema}>")
         return reader.json(f"{self.path}/commits").select("state.*")
 
     def unused_paths(self) -> list[str]:
-        """What replaced data and failed jobs left behind. The store itself deletes nothing."""
+        """What replaced data and crashed jobs left behind. Readers may still be using it."""
         folders = (folder for dataset in self._datasets.values() for folder in dataset.folders)
         unused = set(self._at("data").children()) - {folder.split("/")[1] for folder in folders}
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
@@ -203,6 +210,11 @@ class Store:
             if given.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"{name} under {self.path} needs a column {field.simpleString()}")
 
+    def _new_folder(self) -> str:
+        folder = _new_name()
+        self._unpublished.append(folder)
+        return folder
+
     def _set_folders(self, name: str, folders: Sequence[str]) -> None:
         self._datasets[name] = replace(self[name], folders=folders)
 
