@@ -69,6 +69,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The realistic and the odd tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def path(tmp_path) -> str:
     """A place for a test's output that does not exist yet."""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, ticket
-from tests.support import at, raw_table, rows_of
+from tests.support import at, raw_table, rows_of, uuid
 from tidewell.analytics.products import product_lists
 from tidewell.functions.times import timestamp
 from tidewell.learning import classifiers, jobs, segments, topics, traffic
@@ -29,6 +29,45 @@ def test_risk_ranks_rejected_reviews_above_approved_ones(spark, sample_dir, path
     assert Store(spark, path).state["area_under_roc"] == pytest.approx(area)
 
 
+def test_risk_depends_on_text_rating_and_flags_but_not_on_the_decision(spark, path):
+    # The reviews are made up for the test.
+    spam = {"review_text": "BUY pills", "rating": 5, "flags": ["Spam", None]}
+    honest = {"review_text": "Fits well 😀", "rating": 4, "flags": []}
+    reviews = [
+        *[spam | {"moderation_status": "rejected", "submitted_at": at("01-01")}] * 5,
+        *[honest | {"moderation_status": "approved", "submitted_at": at("01-01")}] * 5,
+        spam | {"moderation_status": "approved", "submitted_at": jobs.SPLIT},
+        spam | {"moderation_status": "pending", "submitted_at": at("01-01")},
+        honest | {"moderation_status": "rejected"},
+        {},
+    ]
+    documents = [row | {"doc_id": no, "review_id": uuid(no)} for no, row in enumerate(reviews)]
+
+    table = raw_table(spark, "review_docs", *documents)
+    scored = rows_of(classifiers.score_reviews(table, jobs.SPLIT, path))
+    _, decisions, risks = zip(*scored, strict=True)
+    assert decisions == (False, None, True, None)
+    assert risks[0] == risks[1] > 0.9
+    assert risks[2] < 0.1
+    assert risks[3] == pytest.approx(0.5)
+
+
+def test_tickets_without_known_words_get_the_commonest_class(spark, path):
+    late = {"created_at": jobs.SPLIT, "issue_type": None}
+    tickets = [
+        *(ticket(no) for no in range(3)),
+        ticket(3, issue_type="Technical", messages=["crash"]),
+        ticket(4, created_at=None),
+        ticket(5, messages=None, **late),
+        ticket(6, messages=[None, "hello"], **late),
+        ticket(7, messages=["crash"], **late),
+    ]
+    routed = classifiers.route_tickets(raw_table(spark, "ticket_docs", *tickets), jobs.SPLIT, path)
+    # Each of the three classes gains the example without tokens, and one by Laplace smoothing.
+    smoothed_share = pytest.approx((3 + 2) / (3 + 3 * 2))
+    assert rows_of(routed) == [(uuid(no), None, "billing", smoothed_share) for no in (5, 6, 7)]
+
+
 def test_tickets_are_routed_by_their_text_alone(spark, sample_dir, path, tmp_path):
     routed = jobs.ticket_issue_classifier(spark, sample_dir, path)
     known = [row for row in routed.collect() if row.issue_type in classifiers.ISSUE_TYPES]
@@ -47,13 +86,15 @@ def test_tickets_are_routed_by_their_text_alone(spark, sample_dir, path, tmp_pat
     assert rows_of(again.drop("issue_type")) == rows_of(routed.drop("issue_type"))
 
 
-def test_recommendations_are_new_to_the_user_and_beat_the_most_viewed(spark, sample_dir, path):
+def test_recommendations_are_new_to_the_user_and_beat_the_most_viewed(
+    spark, data_dir, odd_dir, path
+):
     seen, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
-    for visit in product_lists(read_table(spark, sample_dir, "session_docs")).dropna().collect():
+    for visit in product_lists(read_table(spark, data_dir, "session_docs")).dropna().collect():
         (seen if visit.start_time < jobs.SPLIT else later)[visit.user_id].update(visit.products)
     viewers = Counter(product for products in seen.values() for product in products)
     chart = sorted(viewers, key=lambda product: (-viewers[product], product))
-    recommended = rows_of(jobs.product_recommender(spark, sample_dir, path))
+    recommended = rows_of(jobs.product_recommender(spark, data_dir, path))
     for user, _, product, _ in recommended:
         lists[user].append(product)
 
@@ -64,17 +105,20 @@ def test_recommendations_are_new_to_the_user_and_beat_the_most_viewed(spark, sam
         assert len(lists[user]) == len(set(lists[user]) & set(unseen)) == min(10, len(unseen))
         hits += not later[user].isdisjoint(lists[user])
         baseline_hits += not later[user].isdisjoint(unseen[:10])
-    assert hits > baseline_hits
+    # The odd tables are random, so there is nothing in them to learn.
+    assert hits > baseline_hits or data_dir == odd_dir
 
     store = Store(spark, path)
     assert store.state == {"hits": hits, "baseline_hits": baseline_hits}
     stored = store["user_recommendations"].read()
-    assert dict(rows_of(stored, "user_id", "recommended_products")) == lists
+    assert dict(rows_of(stored, "user_id", "recommended_products")) == {
+        user: products for user, products in lists.items() if products
+    }
 
 
-def test_segments_are_tight_and_follow_the_stored_centres(spark, sample_dir, path):
-    assigned = rows_of(jobs.user_segments(spark, sample_dir, path))
-    users = segments.user_features(read_table(spark, sample_dir, "session_docs"))
+def test_segments_are_tight_and_follow_the_stored_centres(spark, data_dir, path):
+    assigned = rows_of(jobs.user_segments(spark, data_dir, path))
+    users = segments.user_features(read_table(spark, data_dir, "session_docs"))
     features = np.array([row[1:] for row in rows_of(users, "user_id", *segments.FEATURES)])
     points = (features - features.mean(axis=0)) / features.std(axis=0)
     distances = np.linalg.norm(points[:, None] - Store(spark, path).state["centres"], axis=2)

@@ -4,14 +4,13 @@ import json
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
-from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
 
 from tests.builders import session
-from tests.support import raw_table, uuid
+from tests.support import raw_table, rows_of, uuid
 from tidewell.plans.shop import PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.replication.jobs import relational_price_rows
 from tidewell.replication.load import read_rows, replicate
@@ -49,15 +48,14 @@ def test_a_mirror_gets_each_load_once_and_makes_up_for_a_failure(spark, path, tm
     ]
 
 
-def test_price_lists_survive_being_encoded_as_json(spark, sample_dir, path):
-    encoded = relational_price_rows(spark, sample_dir, path).collect()
-    stored = read_rows(spark, PRODUCT_PRICE_HISTORY, path).select("product_id", "price_changes")
-
-    def decoded(text):
-        return [(datetime.fromisoformat(item["date"]), item["price"]) for item in json.loads(text)]
+def test_price_lists_survive_being_encoded_as_json(spark, data_dir, path):
+    encoded = rows_of(relational_price_rows(spark, data_dir, path), "product_id", "price_changes")
+    stored = rows_of(read_rows(spark, PRODUCT_PRICE_HISTORY, path), "product_id", "price_changes")
 
     assert encoded
-    assert {row.product_id: decoded(row.price_changes) for row in encoded} == dict(stored.collect())
+    for (_, text), (_, changes) in zip(encoded, stored, strict=True):
+        decoded = [(item["date"], str(float(item["price"]))) for item in json.loads(text)]
+        assert decoded == [(time.isoformat(), str(price)) for time, price in changes]
 
 
 def test_statements_use_and_quote_the_databases_names(target):

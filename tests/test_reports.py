@@ -29,15 +29,15 @@ def viewing(no: int, products) -> dict:
     return session(no, pages_visited=[f"/product/{product:06d}" for product in products])
 
 
-def test_estimated_users_are_close_to_the_true_numbers(spark, sample_dir):
+def test_estimated_users_are_close_to_the_true_numbers(spark, data_dir):
     exact = run_sql(
-        sample_dir,
+        data_dir,
         """SELECT grain, if(grain = 'all', NULL, date_trunc(grain, start_time))::DATE AS start,
                   count(DISTINCT lower(user_id)) AS users, count(*) AS documents
            FROM session_docs, unnest(['day', 'month', 'all']) grains(grain)
            WHERE user_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL""",
     ).to_pylist()
-    estimates = {row[:2]: row for row in analytics.approx_active_users(spark, sample_dir).collect()}
+    estimates = {row[:2]: row for row in analytics.approx_active_users(spark, data_dir).collect()}
 
     assert len(estimates) == len(exact)
     for period in exact:
@@ -46,12 +46,12 @@ def test_estimated_users_are_close_to_the_true_numbers(spark, sample_dir):
         assert estimate.approx_users == pytest.approx(period["users"], rel=0.05, abs=2)
 
 
-def test_estimated_lags_lie_within_their_rank_error(spark, sample_dir):
-    estimates = approx_storage_lag(spark, sample_dir).collect()
+def test_estimated_lags_lie_within_their_rank_error(spark, data_dir):
+    estimates = approx_storage_lag(spark, data_dir).collect()
     assert len(estimates) == 4 * len(COLLECTIONS)
     for name, per_mille, documents, estimate in estimates:
         lags = column(
-            sample_dir,
+            data_dir,
             f"""SELECT (epoch_us(stored_at) - epoch_us(last_modified)) / 1e6 AS lag FROM {name}
                 WHERE lag IS NOT NULL ORDER BY lag""",
         )
@@ -61,13 +61,11 @@ def test_estimated_lags_lie_within_their_rank_error(spark, sample_dir):
         assert lags[first - 1] <= estimate <= lags[last - 1]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_filters_are_grouped_as_their_parsed_values_are(request, spark, tables):
+def test_filters_are_grouped_as_their_parsed_values_are(spark, data_dir):
     def value_of(text: str) -> str:
         value = json.loads(text, parse_float=Decimal, parse_int=Decimal)
         return json.dumps(value, sort_keys=True, default=Decimal.as_integer_ratio)
 
-    data_dir = request.getfixturevalue(tables)
     groups = defaultdict(list)
     for row in run_sql(data_dir, "SELECT doc_id, filters FROM search_docs").to_pylist():
         text = "null" if row["filters"] is None else row["filters"]

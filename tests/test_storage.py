@@ -1,6 +1,7 @@
 """Publishing, upserting and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -79,3 +80,10 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SETTING)).as_uri()
     assert count == 5
     assert {file.startswith(shared) for file in stored.inputFiles()} == {True}
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=scratch.SETTING):
+        scratch.new_folder(cluster, "step")

@@ -16,7 +16,7 @@ from tidewell.replication.views import read_maintained
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import TABLES
 from tidewell.storage.store import ROWS, Store
-from tidewell.streaming import events, messages, sinks
+from tidewell.streaming import events, jobs, messages, sinks
 from tidewell.streaming.replicas import replicate_stream
 
 
@@ -52,6 +52,16 @@ def test_a_new_drain_refuses_a_folder_with_data(arrive, path, tmp_path):
         messages.drain_to_text(arrive("topic_messages"), path, str(tmp_path / "checkpoint"))
 
 
+def test_a_job_resumes_on_a_table_that_has_gained_a_file(spark, tmp_path, path):
+    table = tmp_path / "topic_messages.parquet"
+    table.mkdir()
+    for offset in range(2):
+        arrived = arrow_table("topic_messages", [message(offset, {"Teams": "A"})])
+        pq.write_table(arrived, table / f"part-{offset}.parquet")
+        counts = jobs.stream_team_counts(spark, str(tmp_path), path)
+        assert rows_of(counts, "teams", "count") == [("A", offset + 1)]
+
+
 def test_a_value_is_kept_once_however_late_and_often_it_is_resent(arrive, path):
     flood = [message(offset, b"same") for offset in range(500)]
     messages.deduplicate(arrive("topic_messages", *flood), path)

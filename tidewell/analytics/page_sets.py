@@ -40,7 +40,7 @@ def frequent_sets(
     sets = singles.select(F.array("page").alias("pages"), F.col("page_support").alias("expected"))
     found = []
     for _ in range(2, max_size + 1):
-        holders = _advance(holders)
+        holders = _advance(_restrict(holders, sets) if found else holders)
         sets = materialize(
             holders.select("prefix", "weight", F.explode("later").alias("page"))
             .groupBy("prefix", "page")
@@ -52,7 +52,6 @@ def frequent_sets(
             .withColumn("expected", F.col("expected") * F.col("page_support"))
         )
         found.append(sets)
-        holders = _restrict(holders, sets)
     return union_all(found).select(
         "pages", "sessions", support.alias("support"), (support / F.col("expected")).alias("lift")
     )
@@ -85,6 +84,6 @@ def _advance(holders: DataFrame) -> DataFrame:
 def _restrict(holders: DataFrame, sets: DataFrame) -> DataFrame:
     """Keep only the later pages with which a holder's prefix makes one of the frequent `sets`."""
     extensions = sets.groupBy("prefix").agg(F.collect_list("page").alias("frequent"))
-    return holders.join(extensions, "prefix").select(
+    return holders.join(materialize(extensions), "prefix").select(
         "prefix", F.array_intersect("later", "frequent").alias("later"), "weight"
     )

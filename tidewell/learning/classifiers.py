@@ -75,8 +75,7 @@ def route_tickets(
 def train(examples: DataFrame, classes: int, path: str) -> None:
     """Fit naive Bayes to `tokens` and `label`, which takes no iterations, and save it at `path`.
 
-    Each class gets one example without tokens. That smooths the priors, and keeps a class that the
-    data lacks in its place.
+    Each class gets one example without tokens, which keeps a class that the data lacks in place.
     """
     priors = examples.sparkSession.range(0, classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("tokens"), F.col("id").alias("label")
