@@ -13,9 +13,9 @@ def rollup(events: DataFrame) -> DataFrame:
     `detail_level` is the number of those columns that a row is grouped by.
     """
     groups = ["event_date", "event_type", "location"]
-    located = with_members(events, "details", ["ip", "location"])
+    dated = current(events, "event_id", event_date=F.to_date("event_time"))
     return (
-        current(located, "event_id", event_date=F.to_date("event_time"))
+        with_members(dated, "details", ["ip", "location"])
         .rollup(groups)
         .agg(
             (len(groups) - F.bit_count(F.grouping_id())).alias("detail_level"),

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.columns import all_present, is_true
+from tidewell.functions.columns import is_true
 from tidewell.functions.json_values import as_number
 from tidewell.functions.text import is_finite, search_phrase
 from tidewell.functions.times import EPOCH, micros_since, seconds_between, week_of
@@ -43,7 +43,7 @@ def attribute_to_sessions(searches: DataFrame, sessions: DataFrame) -> DataFrame
 def top_phrases(searches: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent phrases per week and filter category, and how often they found nothing."""
     counts = (
-        _with_phrases(with_members(searches, "filters", ["category"]))
+        with_members(_with_phrases(searches), "filters", ["category"])
         .groupBy(week_of("searched_at").alias("week_start"), "category", "phrase")
         .agg(
             F.count("*").alias("searches"),
@@ -83,7 +83,7 @@ def price_coverage(searches: DataFrame, prices: DataFrame) -> DataFrame:
     """
     bounds = ["price_min", "price_max"]
     filtered = materialize(
-        current(with_members(searches, "filters", bounds, as_number), "query_id")
+        with_members(current(searches, "query_id"), "filters", bounds, as_number)
         .dropna(how="all", subset=bounds)
         .select("query_id", *bounds)
         .withColumn("low", F.coalesce("price_min", F.lit(-math.inf)))
@@ -108,7 +108,7 @@ def price_coverage(searches: DataFrame, prices: DataFrame) -> DataFrame:
 def _with_phrases(searches: DataFrame) -> DataFrame:
     """The searches that have a time and a `phrase`."""
     phrased = current(searches, "query_id", phrase=search_phrase("query_text"))
-    return phrased.where(all_present("searched_at") & (F.col("phrase") != ""))
+    return phrased.where(F.isnotnull("searched_at") & (F.col("phrase") != ""))
 
 
 def _price_axis(prices: DataFrame, probes: DataFrame) -> DataFrame:

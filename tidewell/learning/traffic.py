@@ -69,7 +69,7 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
     for the number of hours that were looked at.
     """
     cells, site = materialize_measured(
-        current(with_members(events, "details", ["ip"]), "event_id")
+        with_members(current(events, "event_id"), "details", ["ip"])
         .where(all_present("ip", "event_type", "event_time"))
         .groupBy("ip", "event_type", hour_of("event_time").alias("hour_start"))
         .agg(F.count("*").alias("events")),
