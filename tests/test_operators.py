@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, largest_task_share, rows_of
 from tidewell.operators import chunks, graphs, ordered, temporal, versions
 from tidewell.operators.frames import from_rows
+from tidewell.operators.intervals import best_covering_interval
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 
@@ -103,7 +104,7 @@ def test_covering_interval_matches_brute_force(wide_spark, rng):
         start = some_time(rng)
         end = start and start + timedelta(minutes=rng.choice([-5, 0, 0, 1, 3, 10, 40]))
         intervals.append((rng.choice(KEYS), start, end, choice))
-    result = temporal.best_covering_interval(
+    result = best_covering_interval(
         from_rows(wide_spark, points, "no INT, key STRING, time TIMESTAMP_NTZ"),
         from_rows(
             wide_spark, intervals, "key STRING, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, choice INT"

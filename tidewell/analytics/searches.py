@@ -11,9 +11,9 @@ from tidewell.functions.json_values import as_number
 from tidewell.functions.text import is_finite, search_phrase
 from tidewell.functions.times import EPOCH, micros_since, seconds_between, week_of
 from tidewell.operators.frames import union_all
+from tidewell.operators.intervals import best_covering_interval
 from tidewell.operators.ordered import first_after, last_before, sum_before, with_running
 from tidewell.operators.parsing import with_members
-from tidewell.operators.temporal import best_covering_interval
 from tidewell.operators.versions import current, top_rows
 from tidewell.storage.scratch import materialize
 

@@ -1,15 +1,15 @@
 """Joins along time whose work grows with the inputs, not with the pairs that share a key."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import all_present, is_true, named
-from tidewell.functions.times import micros_since, slot_of
+from tidewell.functions.times import slot_of
 from tidewell.operators.frames import union_all
-from tidewell.operators.ordered import last_before, min_before, with_running
+from tidewell.operators.ordered import last_before, with_running
 from tidewell.storage.scratch import materialize
 
 
@@ -54,52 +54,6 @@ def flag_followed(
     return matched.select(*probes.columns, is_followed.alias("is_followed"))
 
 
-def best_covering_interval(
-    points: DataFrame, intervals: DataFrame, key: str, point_id: str
-) -> DataFrame:
-    """For each point, the least `choice` among the intervals of its key that contain it.
-
-    `points` has `key`, `point_id` and `time`; `intervals` has `key`, `start` and `end` (both
-    inclusive) and `choice`. The result has `point_id`, `time` and `choice`, which is null for a
-    point that nothing covers.
-
-    This is a centred interval tree laid flat. Halving the time axis again and again, each
-    interval belongs to the level that first parts its two ends. There it covers the tail of one
-    block and the head of the next, so the intervals around a point are found by a running
-    minimum towards the cut, in one block for each level that the key uses.
-    """
-    highest_differing_bit = F.length(F.bin(F.col("start").bitwiseXOR(F.col("end")))) - 1
-    levelled = materialize(
-        intervals.where(F.isnotnull(key) & (F.col("start") <= F.col("end")))
-        .select(key, "choice", _tick("start").alias("start"), _tick("end").alias("end"))
-        .withColumn("level", highest_differing_bit)
-    )
-    # A key has 64 levels at most.
-    levels = materialize(levelled.groupBy(key).agg(F.collect_set("level").alias("levels")))
-    ends = levelled.select(key, "level", "choice", F.explode(F.array("start", "end")).alias("tick"))
-    probes = (
-        points.select(key, point_id, "time", _tick("time").alias("tick"))
-        .join(levels, key, "left")
-        .select("*", F.posexplode_outer("levels").alias("probe_no", "level"))
-        .drop("levels")
-    )
-    towards_cut = F.when(F.col("block") % 2 == 0, F.col("tick")).otherwise(-F.col("tick"))
-    placed = (
-        union_all([ends, probes])
-        .withColumn("block", F.call_function("shiftright", "tick", "level"))
-        .withColumn("tick", towards_cut)
-    )
-    # A point's first probe is kept even if it finds nothing, so that no point goes missing.
-    is_first_probe = F.zeroifnull("probe_no") == 0
-    # An interval's end has no point id, so it sorts before the points at the same tick.
-    return (
-        with_running(placed, [key, "level", "block"], ["tick", point_id], best=min_before("choice"))
-        .where(F.isnotnull(point_id) & (F.isnotnull("best") | is_first_probe))
-        .groupBy(point_id, "time")
-        .agg(F.min("best").alias("choice"))
-    )
-
-
 def spread_over_days(spans: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat the `totals` of spans for each `day` from their `first_day` to their `last_day`.
 
@@ -112,8 +66,3 @@ def spread_over_days(spans: DataFrame, keys: Sequence[str], **totals: Column) ->
         .agg(*named(totals))
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     )
-
-
-def _tick(time: str) -> Column:
-    """A time as an integer that is never negative."""
-    return micros_since(date.min, time)
