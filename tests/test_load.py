@@ -26,7 +26,7 @@ from tidewell.replication.load import (
     stage,
 )
 from tidewell.replication.shaping import route_documents
-from tidewell.storage.store import Store
+from tidewell.storage.store import ROWS, Store
 
 
 @pytest.fixture
@@ -109,6 +109,17 @@ def test_a_strict_load_passes_over_skips_but_fails_on_violations(spark, path, lo
     assert list(devices()) == [uuid(1), uuid(3), uuid(4)]
 
 
+def test_compacting_changes_neither_the_rows_nor_the_run_log(spark, path, load, devices):
+    load(session(1), session(2))
+    load(session(1, "01-02", device="tablet"))
+    table = Store(spark, path)
+    table.compact(ROWS)
+    table.publish()
+
+    assert devices() == {uuid(1): "tablet", uuid(2): "phone"}
+    assert rows_of(read_run_log(spark, path), "run_no", "rows_written") == [(1, 2), (2, 1)]
+
+
 def test_a_table_loaded_in_order_refuses_loads_out_of_order(spark, path, load):
     load(session(1, "01-02"))
     older = raw_table(spark, "session_docs", session(1, "01-01"))

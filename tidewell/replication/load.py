@@ -210,7 +210,8 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored report of every published load of a table."""
     history = Store(spark, path).state_history(f"report STRUCT<{_REPORT_SCHEMA}>")
-    return history.where(F.isnotnull("report")).select("report.*")
+    # A commit that is no load, such as a compaction, carries the last load's report on.
+    return history.where(F.isnotnull("report")).select("report.*").distinct()
 
 
 def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -> None:
