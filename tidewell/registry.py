@@ -35,5 +35,8 @@ def sql_definition(job: Job) -> str | None:
 
     It lies in the `sql` folder of the job's package and is written to be obvious, not to scale.
     """
-    path = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    module = inspect.getmodule(job)
+    if not module.__package__:
+        return None
+    path = files(module.__package__) / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -23,6 +23,10 @@ class Location:
         """Whether this is on the machine's own disk."""
         return self._system.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The full address, which means the same to a library that lacks Hadoop's settings."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes of all files at or below this place."""
         return self._system.getContentSummary(self._path).getLength()
