@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import rows_of
 from tidewell.operators.frames import from_rows
+from tidewell.operators.graphs import connected_components
 from tidewell.storage import scratch, store
 from tidewell.storage.store import ConcurrentWriteError, Store, save
 
@@ -87,3 +88,40 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.SETTING):
         scratch.new_folder(cluster, "step")
+
+
+def test_replaced_rows_are_listed_although_the_quarantine_beside_them_is_in_use(spark, path):
+    table = Store(spark, path)
+    for name in "ab":
+        table.declare(name, StructType.fromDDL(SCHEMA), keys=["key"])
+    for rows in ([(1, "a"), (2, "b")], [(1, "a")]):
+        table.append_routed(pairs(spark, *rows).selectExpr("*", f"value AS {store.ROUTE}"), "ab")
+    replaced = sorted(f"{path}/{folder}" for folder in table["a"].folders)
+    table.compact("a")
+    table.publish()
+
+    unused = table.unused_paths()
+    assert len(unused) == 2 and all(map(str.startswith, replaced, unused))
+    assert Store(spark, path).purge() == unused
+    assert table.purge() == []
+    assert [rows_of(table[name].read()) for name in "ab"] == [[(1, "a")], [(2, "b")]]
+
+
+def test_the_newest_of_many_commits_is_found(spark, path):
+    table = Store(spark, path)
+    for number in range(1, 20):
+        table.publish()
+        assert Store(spark, path).commit_no == number
+
+
+def test_steps_can_be_given_back(spark, path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: path)
+    kept = scratch.materialize(spark.range(3))
+    with scratch.releasing_steps():
+        edges = spark.range(0, 300, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+        assert connected_components(edges).select("component").distinct().count() == 1
+        assert len(list(Path(path).rglob("step-*"))) == 2
+    scratch.release(kept.select("id"))
+    assert kept.count() == 3
+    scratch.release(kept)
+    assert not list(Path(path).rglob("step-*"))

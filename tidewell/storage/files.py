@@ -19,10 +19,18 @@ class Location:
         """Whether anything is there."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file is there."""
+        return self._system.isFile(self._path)
+
     def is_local(self) -> bool:
         """Whether this is on the machine's own disk."""
         return self._system.getUri().getScheme() == "file"
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full address, which means the same to a library that lacks Hadoop's settings."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -48,6 +56,10 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Create an empty file, unless one is there."""
+        self._system.createNewFile(self._path)
+
     def create_atomically(self, text: str, draft: "Location") -> None:
         """Write a small file at `draft`, then move it here: it appears whole or not at all."""
         stream = self._system.create(draft._path, False)

@@ -1,19 +1,27 @@
 """Working space in the shared folder named by `spark.checkpoint.dir`.
 
 Everything written here outlives the executors that wrote it. Each application has a subfolder of
-its own, which can be expired once the application has ended.
+its own, which can be expired once the application has ended. Steps can be given back earlier.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import named
+from tidewell.storage.files import Location
 
 SETTING = "spark.checkpoint.dir"
 
+# The steps that this process has written and not yet deleted, and the frames that read them.
+_steps: dict[str, SparkSession] = {}
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
@@ -30,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _steps[path], _paths[stored] = rows.sparkSession, path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
@@ -46,6 +56,31 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured.size
 
 
+def release(*frames: DataFrame) -> None:
+    """Delete steps that nothing will read again. Frames not made by `materialize` are left."""
+    for frame in frames:
+        _delete(_paths.pop(frame, None))
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Delete, at the end of a block, the steps that any thread of this process wrote within it.
+
+    Results are lazy and read those steps, so store or show them inside the block.
+    """
+    earlier = set(_steps)
+    try:
+        yield
+    finally:
+        for path in set(_steps) - earlier:
+            _delete(path)
+
+
+def _delete(path: str | None) -> None:
+    if spark := _steps.pop(path, None):
+        Location(spark, path).remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()

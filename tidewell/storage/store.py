@@ -8,7 +8,8 @@ An upsert only adds a folder of changed rows: its cost follows the change, not t
 """
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -84,16 +85,19 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
-        newest = self._at("commits").last_child()
-        commit = json.loads(self._at(f"commits/{newest}").read_text()) if newest else {}
-        self.commit_no: int = commit.get("commit_no", 0)
+        self.commit_no = self._newest_commit()
+        commit = json.loads(self._commit(self.commit_no).read_text()) if self.commit_no else {}
         self.state: dict = commit.get("state", {})
         self._datasets = {
             name: Dataset(spark, self.path, StructType.fromJson(entry.pop("schema")), **entry)
             for name, entry in commit.get("datasets", {}).items()
         }
+        self._written: list[str] = []
         self._unpublished: list[str] = []
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._datasets))
+
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
 
@@ -139,6 +143,11 @@ class Store:
         self.drop(name)
         return self.append(name, rows)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Like `overwrite`, but the dataset keeps its columns, keys and version."""
+        self._set_folders(name, [])
+        self.append(name, rows)
+
     def compact(self, name: str, keep: int = 0) -> None:
         """Rewrite a dataset's folders, other than the oldest `keep`, as one.
 
@@ -173,10 +182,9 @@ class Store:
         }
         commit_no = self.commit_no + 1
         commit = json.dumps({"commit_no": commit_no, "state": self.state, "datasets": datasets})
-        target = self._at(f"commits/{commit_no:012d}.json")
         self._unpublished.clear()
         try:
-            target.create_atomically(commit, draft=self._at(_new_name()))
+            self._commit(commit_no).create_atomically(commit, draft=self._at(_new_name()))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this job ran") from error
         self.commit_no = commit_no
@@ -193,9 +201,23 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """What replaced data and crashed jobs left behind. Readers may still be using it."""
-        folders = (folder for dataset in self._datasets.values() for folder in dataset.folders)
-        unused = set(self._at("data").children()) - {folder.split("/")[1] for folder in folders}
-        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+        used = {folder for dataset in self._datasets.values() for folder in dataset.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        found = {f"data/{name}" for name in self._at("data").children()}
+        for parent in found & partly_used:
+            found |= {f"{parent}/{name}" for name in self._at(parent).children() if ROUTE in name}
+        found |= {f"files/{name}" for name in self._at("files").children()}
+        paths = (f"{self.path}/{folder}" for folder in sorted(found - used - partly_used))
+        state = json.dumps(self.state)
+        return [path for path in paths if path.rpartition("/")[2] not in state]
+
+    def purge(self) -> list[str]:
+        """After `publish`, delete the unused folders that this object wrote, and list the others."""
+        own = tuple(f"{self.path}/{folder}" for folder in self._written)
+        for path in self.unused_paths():
+            if path.startswith(own):
+                Location(self.spark, path).remove()
+        return self.unused_paths()
 
     def _merge_newest_folders(self, name: str) -> None:
         """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""
@@ -212,12 +234,24 @@ class Store:
 
     def _new_folder(self) -> str:
         folder = _new_name()
+        self._written.append(folder)
         self._unpublished.append(folder)
         return folder
 
     def _set_folders(self, name: str, folders: Sequence[str]) -> None:
         self._datasets[name] = replace(self[name], folders=folders)
 
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+        missing = 1
+        while self._commit(missing).exists():
+            missing *= 2
+        numbers = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(numbers, True, key=lambda n: not self._commit(n).exists())
+
+    def _commit(self, number: int) -> Location:
+        return self._at(f"commits/{number:012d}.json")
+
     def _at(self, relative: str) -> Location:
         return Location(self.spark, f"{self.path}/{relative}")
 
