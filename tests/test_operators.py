@@ -12,6 +12,8 @@ from tests.support import at, largest_task_share, rows_of
 from tidewell.operators import chunks, graphs, ordered, temporal, versions
 from tidewell.operators.frames import from_rows
 from tidewell.operators.intervals import best_covering_interval
+from tidewell.operators.lookups import lookup
+from tidewell.operators.overlaps import top_overlaps
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 
@@ -198,3 +200,47 @@ def test_propagation_matches_matrix_products(spark, shard_size):
     for _ in range(6):
         value = base + value @ weights
     assert [found for _, found in rows_of(result)] == pytest.approx(value)
+
+
+def test_a_deep_chain_is_searched_by_regions_without_the_unreachable(wide_spark, rng, monkeypatch):
+    order = rng.sample(range(600), 600)
+    groups = [*zip(order, order[1:]), *(rng.sample(range(1000, 3000), 2) for _ in range(5000))]
+    links = [(link, node) for link, group in enumerate(groups) for node in group]
+    searched, regions = [], graphs._reachable_regions
+
+    def watched(*given):
+        members = regions(*given)
+        searched.extend(members.collect())
+        return members
+
+    monkeypatch.setattr(graphs, "_reachable_regions", watched)
+    result = graphs.distances(
+        from_rows(wide_spark, links, "link INT, node INT"),
+        from_rows(wide_spark, [order[:1]], "node INT"),
+        region_size=250,
+    )
+    assert dict(result.collect()) == {node: distance for distance, node in enumerate(order)}
+    assert {row.node for row in searched} == set(order)
+    assert len({row.region for row in searched}) == 3
+
+
+def test_overlaps_found_piece_by_piece_match_comparing_all_pairs(wide_spark, rng):
+    weights = {number: rng.randint(1, 3) for number in range(9)}
+    items = {no: sorted(rng.sample(list(weights.items()), rng.randint(1, 5))) for no in range(150)}
+    items |= dict.fromkeys(range(150, 170), items[0]) | {170: [(99, 1)]}
+    expected = []
+    for no, own in items.items():
+        shared = sorted((-sum(w for _, w in set(own) & set(sets)), to) for to, sets in items.items())
+        expected += [(no, other, -cost) for cost, other in shared[:4] if cost]
+
+    given = from_rows(wide_spark, items.items(), "id INT, sets ARRAY<STRUCT<n INT, w INT>>")
+    assert rows_of(top_overlaps(given, 4, piece_rows=32)) == sorted(expected)
+
+
+def test_a_lookup_spreads_a_hot_key_without_adaptive_splitting(wide_spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(7)
+    rows = wide_spark.range(30_000).withColumn("key", key)
+    table = wide_spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = lookup(rows, table, ["key"], "left")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.18

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import session
@@ -18,6 +19,7 @@ from tidewell.registry import sql_definition
 from tidewell.replication.jobs import approx_storage_lag
 from tidewell.sources.schemas import COLLECTIONS
 from tidewell.sources.tables import read_table
+from tidewell.storage import scratch
 from tidewell.streaming.jobs import stream_topic_dedup
 
 
@@ -122,3 +124,14 @@ def test_a_crawler_session_with_billions_of_pairs_is_handled(spark):
     companions = result[result.product_id == "059999"].sort_values("rank_no")
     assert list(companions.other_product_id) == ["000009", "000000"]
     assert list(companions.shared_sessions) == [2, 1]
+
+
+def test_doubling_overlapping_long_sessions_only_doubles_what_is_stored(spark, tmp_path, monkeypatch):
+    def stored_rows(length: int) -> int:
+        rng, folder = random.Random(7), tmp_path / str(length)
+        monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(folder))
+        sessions = [viewing(no, rng.sample(range(2 * length), length)) for no in range(20)]
+        co_views.viewed_together(raw_table(spark, "session_docs", *sessions)).count()
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    assert stored_rows(1000) < 2.2 * stored_rows(500)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.analytics.products import product_lists
-from tidewell.operators.frames import union_all
+from tidewell.operators.overlaps import top_overlaps
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize, materialize_measured
 
@@ -60,41 +60,23 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
 def _add_long_sessions(shared: DataFrame, baskets: DataFrame, limit: int) -> DataFrame:
     """Add long sessions to the pair counts of the short ones, without pairing their products.
 
-    Products that are in exactly the same long sessions form a family, and sessions are counted
-    between families. That completes the pairs known from short sessions. Any other companion
-    owes its rank to long sessions alone, so it is among the first few members of its family.
+    A pair known from short sessions is completed by intersecting its two lists of long sessions.
+    Any other companion owes its rank to long sessions alone, so it is among a product's best
+    overlaps, where the product itself may take one place.
     """
-    views = baskets.select("basket", "weight", F.explode("products").alias("product_id"))
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"h{seed}") for seed in range(3)]
-    families = materialize(views.groupBy("product_id").agg(F.struct(digest).alias("family")))
-    first_members = materialize(top_rows(families, ["family"], ["product_id"], limit + 1))
-    representatives = first_members.where(F.col("rank_no") == 1)
-    between = materialize(_count_family_pairs(views.join(representatives, "product_id")))
-
-    as_other = {"product_id": "other_product_id", "family": "other_family"}
-    completed = (
-        shared.join(families, "product_id", "left")
-        .join(families.withColumnsRenamed(as_other), "other_product_id", "left")
-        .join(between, ["family", "other_family"], "left")
+    lists = materialize(
+        baskets.select(F.struct(F.xxhash64("basket"), "weight").alias("session"), "products")
+        .withColumn("id", F.explode("products"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("session")).alias("sets"))
     )
-    offers = between.join(first_members.withColumnsRenamed(as_other), "other_family")
-    best = top_rows(offers, ["family"], [F.desc("long_sessions"), "other_product_id"], limit + 1)
-    long_only = families.join(best, "family").where(~F.equal_null(*_PAIR))
-    total = F.zeroifnull("shared_sessions") + F.zeroifnull("long_sessions")
-    candidates = union_all([completed, long_only])
-    return candidates.groupBy(_PAIR).agg(F.max(total).alias("shared_sessions"))
-
-
-def _count_family_pairs(views: DataFrame) -> DataFrame:
-    """A session's list of families is dealt out in pieces before it is expanded."""
-    starts = F.sequence(F.lit(1), F.size("present"), F.lit(SHORT_SESSION))
-    return (
-        views.groupBy("basket", "weight")
-        .agg(F.collect_list("family").alias("present"))
-        .withColumn("start", F.explode(starts))
-        .repartition("basket", "start")
-        .withColumn("family", F.explode(F.slice("present", "start", SHORT_SESSION)))
-        .withColumn("other_family", F.explode("present"))
-        .groupBy("family", "other_family")
-        .agg(F.sum("weight").alias("long_sessions"))
+    common = F.array_intersect("own", "other")["weight"]
+    long_sessions = F.aggregate(common, F.lit(0).cast("long"), lambda total, one: total + one)
+    completed = (
+        shared.join(lists.toDF("product_id", "own"), "product_id", "left")
+        .join(lists.toDF("other_product_id", "other"), "other_product_id", "left")
+        .select(*_PAIR, F.col("shared_sessions") + F.zeroifnull(long_sessions))
     )
+    candidates = completed.union(top_overlaps(lists, limit + 1)).toDF(*_PAIR, "sessions")
+    others = candidates.where(~F.equal_null(*_PAIR))
+    return others.groupBy(_PAIR).agg(F.max("sessions").alias("shared_sessions"))

@@ -1,5 +1,6 @@
 """How visitors move through the shop. Pages are compared in lower case; empty ones are ignored."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from tidewell.functions.text import lowered_elements
 from tidewell.operators.frames import from_rows, join_null_safe
 from tidewell.operators.graphs import propagate
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize, materialize_counted
+from tidewell.storage.scratch import materialize
 
 # The funnel's actions in order, each with the name of the column that counts it.
 FUNNEL = {
@@ -113,18 +114,17 @@ def reach_probability(sessions: DataFrame, goal: str = "/checkout", steps: int =
 def hot_pages(sessions: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
     """The pages with at least `min_share` of all views, in memory that does not grow with the site.
 
-    A Misra-Gries pass keeps `2 / min_share` counters, among which every such page must be. A
-    second pass counts just those candidates.
+    One pass fills a mergeable frequent-items sketch and counts all views. An estimate is never too
+    low, and too high by under a tenth of `min_share`; it is exact while all pages fit the sketch.
     """
-    views, total = materialize_counted(
-        page_lists(sessions).select(F.explode("pages").alias("page"))
-    )
-    candidates = views.freqItems(["page"], float(min_share / 2)).first()[0]
+    listed, tracked = math.ceil(2 / min_share), math.ceil(50 / min_share)
+    top = F.call_function("approx_top_k", F.col("page"), F.lit(listed), F.lit(tracked))
     return (
-        views.where(F.col("page").isin(candidates))
-        .groupBy("page")
-        .agg(F.count("*").alias("approx_views"), F.lit(total).cast("bigint").alias("total_views"))
-        .where(F.col("approx_views") >= min_share * total)
+        page_lists(sessions)
+        .select(F.explode("pages").alias("page"))
+        .agg(top.alias("top"), F.count("*").alias("total_views"))
+        .select(F.inline("top").alias("page", "approx_views"), "total_views")
+        .where(F.col("approx_views") >= F.col("total_views") * min_share)
     )
 
 

@@ -7,6 +7,7 @@ from tidewell.functions.text import lowered_elements
 from tidewell.functions.times import seconds_between
 from tidewell.operators.frames import union_all
 from tidewell.operators.graphs import connected_components
+from tidewell.operators.lookups import lookup
 from tidewell.operators.versions import current, versions_of
 from tidewell.sources.schemas import DOCUMENT_VERSION
 from tidewell.storage.scratch import materialize
@@ -91,7 +92,7 @@ def rings(reviews: DataFrame, min_length: int = 30) -> DataFrame:
         .agg(F.min("user_id").alias("node"), F.count("*").alias("posters"))
         .where(F.col("posters") > 1)
     )
-    links = posts.join(shared_texts, "text").select("node", "user_id")
+    links = lookup(posts, shared_texts, ["text"]).select("node", "user_id")
     members = connected_components(links.toDF("a", "b"))
     texts = shared_texts.join(members, "node").select("component", "text")
     sizes = materialize(
@@ -103,4 +104,5 @@ def rings(reviews: DataFrame, min_length: int = 30) -> DataFrame:
             F.count("text").alias("ring_texts"),
         )
     )
-    return members.join(sizes, "component").drop("component").withColumnRenamed("node", "user_id")
+    ringed = lookup(members, sizes, ["component"])
+    return ringed.drop("component").withColumnRenamed("node", "user_id")

@@ -12,6 +12,7 @@ from tidewell.functions.text import is_finite, search_phrase
 from tidewell.functions.times import EPOCH, micros_since, seconds_between, week_of
 from tidewell.operators.frames import union_all
 from tidewell.operators.intervals import best_covering_interval
+from tidewell.operators.lookups import lookup
 from tidewell.operators.ordered import first_after, last_before, sum_before, with_running
 from tidewell.operators.parsing import with_members
 from tidewell.operators.versions import current, top_rows
@@ -93,15 +94,12 @@ def price_coverage(searches: DataFrame, prices: DataFrame) -> DataFrame:
     at_low = axis.select(F.col("price").alias("low"), "below", "lowest_from_here")
     at_high = axis.select(F.col("price").alias("high"), "up_to_here")
     products = F.col("up_to_here") - F.col("below")
-    return (
-        filtered.join(at_low, "low")
-        .join(at_high, "high")
-        .select(
-            "query_id",
-            *bounds,
-            F.greatest(products, F.lit(0)).alias("products"),
-            F.when(products > 0, F.col("lowest_from_here")).alias("lowest_price"),
-        )
+    with_low = materialize(lookup(filtered, at_low, ["low"]))
+    return lookup(with_low, at_high, ["high"]).select(
+        "query_id",
+        *bounds,
+        F.greatest(products, F.lit(0)).alias("products"),
+        F.when(products > 0, F.col("lowest_from_here")).alias("lowest_price"),
     )
 
 

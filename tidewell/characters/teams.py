@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.text import is_finite, split_names
 from tidewell.operators.frames import union_all
 from tidewell.operators.graphs import connected_components, distances
+from tidewell.operators.lookups import lookup
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize
 
@@ -47,7 +48,7 @@ def networks(characters: DataFrame) -> DataFrame:
     members = everyone.where(F.isnotnull("node"))
     bridges = members.select("node", F.explode("teams")).toDF("a", "b").distinct()
     team_components = connected_components(bridges)
-    placed = materialize(members.join(team_components, "node").select("id", "component"))
+    placed = materialize(lookup(members, team_components, ["node"]).select("id", "component"))
     sizes = materialize(
         union_all([placed, team_components])
         .groupBy("component")
@@ -63,7 +64,7 @@ def networks(characters: DataFrame) -> DataFrame:
         F.lit(1).alias("network_size"),
         F.lit(0).alias("network_teams"),
     )
-    return placed.join(sizes, "component").drop("component").unionByName(loners)
+    return lookup(placed, sizes, ["component"]).drop("component").unionByName(loners)
 
 
 def separation(characters: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def separation(characters: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("link"))
         .select("link", F.explode("teams").alias("node"))
     )
-    reached = materialize(memberships.join(distances(links, home), "node"))
+    reached = materialize(lookup(memberships, distances(links, home), ["node"]))
     # A team's distance is that of its farthest members; any others are one step closer.
     guides = materialize(
         reached.withColumn("own_distance", F.min("distance").over(Window.partitionBy("id")))
@@ -90,7 +91,7 @@ def separation(characters: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("via_id"))
     )
     return (
-        union_all([reached.join(guides, "node", "left"), everyone.select("id")])
+        union_all([lookup(reached, guides, ["node"], "left"), everyone.select("id")])
         .groupBy("id")
         .agg(F.min(F.when(F.isnotnull("node"), F.struct("distance", "via_id"))).alias("route"))
         .select("id", "route.*")

@@ -4,15 +4,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidewell.operators import kernels
 
-# Tasks get the kernels' code with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
-
 # About the most data that a task holds in Python at a time.
 CHUNK_BYTES = 32 * 2**20
 

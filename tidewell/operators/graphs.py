@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewell.operators.chunks import map_chunks
 from tidewell.operators.frames import union_all
 from tidewell.operators.kernels import find_leaders, shorten_distances
-from tidewell.storage.scratch import materialize, materialize_counted, materialize_measured
+from tidewell.operators.ordered import with_row_number
+from tidewell.storage.scratch import materialize, materialize_counted, release
 
 # The edges that leave one node are joined in shards of about this size.
 SHARD_SIZE = 200_000
@@ -24,60 +25,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest random rank that it is seen connected to, and the edges between merged nodes form the
     next, smaller graph. Long chains take a logarithmic number of iterations.
     """
-    merges = []
-    for seed in count():
-        leaders = materialize(_leaders(edges, seed))
-        merges.append(leaders)
-        edges, remaining = materialize_counted(
-            edges.join(leaders.toDF("a", "new_a"), "a")
-            .join(leaders.toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct()
-        )
-        if not remaining:
-            break
-    components = merges.pop()
-    for leaders in reversed(merges):
-        followed = leaders.join(components.toDF("leader", "final"), "leader", "left")
-        components = materialize(followed.select("node", F.coalesce("final", "leader").alias("to")))
-    return components.toDF("node", "component")
+    return _contract(edges).select("node", F.col("leaders")[0].alias("component"))
 
 
-def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
+def distances(links: DataFrame, sources: DataFrame, region_size: int = SHARD_SIZE) -> DataFrame:
     """The `distance` of each reachable `node` from the nodes in `sources`, without a depth limit.
 
     `links` has the columns `link` and `node`. The nodes of a link, which come from one input row,
-    are one step apart, and their pairs are never listed. In an iteration each task follows its
-    links as far as they lead, so a long chain need not take an iteration per step.
+    are one step apart, and their pairs are never listed. The links that can be reached are cut into
+    regions of `region_size` neighbouring ones. A task searches a whole region, and an iteration
+    visits only the regions whose border the one before has brought closer.
     """
-    known = materialize(sources.select("node", F.lit(0).alias("distance")))
-    for step in count(1):
-        # Distances up to `step` are final, so a link that has no others has nothing to add.
-        is_open = F.bool_or(F.isnull("distance") | (F.col("distance") > step))
-        open_links = (
-            links.join(known, "node", "left")
-            .groupBy("link")
-            .agg(
-                F.collect_list(F.struct("node", "distance")).alias("members"),
-                is_open.alias("is_open"),
-            )
-            .where("is_open")
-        )
-        if step % ITERATIONS_PER_WRITE == 0:
-            open_links = materialize(open_links)
-            links = open_links.select("link", F.explode("members.node").alias("node"))
-        shorter = map_chunks(open_links.select("members"), shorten_distances, known.schema)
-        merged, (changes,) = materialize_measured(
-            union_all([known, shorter.withColumn("is_new", F.lit(True))])
-            .groupBy("node")
-            .agg(F.min("distance").alias("distance"), F.bool_or("is_new").alias("is_new")),
-            changes=F.count("is_new"),
+    known = frontier = materialize(sources.select("node", F.lit(0).alias("distance")))
+    members = _reachable_regions(links, known, region_size)
+    stops = materialize(members.select("node", "region").distinct())
+    frontier = frontier.withColumn("found_in", F.lit(-1))
+    while True:
+        crossings = stops.join(frontier, "node").where(F.col("region") != F.col("found_in"))
+        regions, found = materialize_counted(crossings.select("region").distinct())
+        if not found:
+            release(members, stops, regions)
+            return known.select("node", "distance")
+        shorter = (
+            members.join(regions, "region", "left_semi")
+            .join(known.select("node", "distance"), "node", "left")
+            .groupBy("region")
+            .applyInArrow(shorten_distances, frontier.select("node", "distance", "found_in").schema)
         )
-        known = merged.drop("is_new")
-        if not changes:
-            break
-    return known
+        best = F.min(F.struct("distance", "found_in")).alias("best")
+        merged = union_all([known.drop("found_in"), shorter]).groupBy("node").agg(best)
+        superseded, known = known, materialize(merged.select("node", "best.*"))
+        frontier = known.where(F.isnotnull("found_in"))
+        release(superseded, regions)
 
 
 def propagate(
@@ -102,6 +81,7 @@ def propagate(
 
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     new_value = F.sum(F.col("base") + F.col("weight") * F.col("value")).alias("value")
+    written = []
     for done in range(1, iterations + 1):
         if hot_sources is not None:
             values = _sharded(values, hot_sources, every_shard)
@@ -110,9 +90,60 @@ def propagate(
         values = flows.groupBy("target").agg(new_value).toDF("source", "value")
         if done % ITERATIONS_PER_WRITE == 0 and done < iterations:
             values = materialize(values)
+            release(*written)
+            written = [values]
     return values.toDF("node", "value")
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Each `node` with the `leaders` that it merged into, the last one first."""
+    merges, written = [], []
+    for seed in count():
+        leaders = materialize(_leaders(edges, seed))
+        merges.append(leaders)
+        edges, size = materialize_counted(
+            edges.join(leaders.toDF("a", "new_a"), "a")
+            .join(leaders.toDF("b", "new_b"), "b")
+            .where(F.col("new_a") != F.col("new_b"))
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            .distinct()
+        )
+        release(*written)
+        written = [edges]
+        if not size:
+            break
+    release(*written)
+    stored = merges.pop()
+    chains = stored.select("node", F.array("leader").alias("leaders"))
+    for leaders in reversed(merges):
+        followed = leaders.join(chains.toDF("leader", "later"), "leader", "left")
+        chain = F.array_append(F.coalesce("later", F.array()), F.col("leader"))
+        chains = materialize(followed.select("node", chain.alias("leaders")))
+        release(stored, leaders)
+        stored = chains
+    return chains
+
+
+def _reachable_regions(links: DataFrame, sources: DataFrame, region_size: int) -> DataFrame:
+    """The rows of the links in the sources' components, with the `region` of each link.
+
+    Nodes that merged early lie close together, so the order of their leaders keeps neighbours
+    in one region.
+    """
+    anchors, size = materialize_counted(links.groupBy("link").agg(F.min("node").alias("anchor")))
+    edges = materialize(links.join(anchors, "link").select("anchor", "node").toDF("a", "b"))
+    chains = _contract(edges.coalesce(size // region_size + 1))
+    chains = chains.withColumn("component", F.col("leaders")[0])
+    reached = chains.join(sources, "node").select("component").distinct()
+    reachable = chains.join(materialize(reached), "component", "left_semi")
+    placed = anchors.join(reachable.withColumnRenamed("node", "anchor"), "anchor")
+    numbered = with_row_number(placed.select("link", "leaders"), ["leaders", "link"], "place")
+    region = F.floor(F.col("place") / region_size).cast("int").alias("region")
+    members = materialize(links.join(numbered.select("link", region), "link"))
+    release(anchors, edges)
+    return members
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `leader`: the node of lowest rank that some chunk of edges connects it to."""
     node_type = edges.schema["a"].dataType.simpleString()

@@ -1,11 +1,14 @@
 """What a task does with one chunk of its rows, in Arrow and NumPy."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 
 _UNREACHED = 2**31 - 1
+_SETS_PER_PRODUCT = 1024
 
 
 def in_chunks(
@@ -49,25 +52,55 @@ def find_leaders(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]})
 
 
-def shorten_distances(links: pa.Table) -> pa.Table:
-    """The nodes that these links bring closer than was known, with their new distances.
+def shorten_distances(members: pa.Table) -> pa.Table:
+    """The nodes that one `region` brings closer than was known, with their new distances.
 
-    A link lists its `members`: each a node and its known distance, or null for none.
+    A row has a `link`, one of its nodes, and that node's known distance or null.
     """
-    members = links["members"].combine_chunks()
-    names, known = members.flatten().flatten()
-    names = names.dictionary_encode()
-    node, link = names.indices.to_numpy(), members.value_parent_indices().to_numpy()
-    link_starts = np.flatnonzero(np.diff(link, prepend=-1))
-    before = np.empty(len(names.dictionary), np.int64)
-    before[node] = known.fill_null(_UNREACHED)
-
-    distance = before.copy()
-    while True:
-        offered = np.minimum.reduceat(distance[node], link_starts)[link] + 1
-        is_shorter = offered < distance[node]
-        if not is_shorter.any():
-            break
-        np.minimum.at(distance, node[is_shorter], offered[is_shorter])
-    reached = pa.table({"node": names.dictionary, "distance": distance.astype(np.int32)})
-    return reached.filter(distance < before)
+    nodes_of, links_of, known = defaultdict(list), defaultdict(list), {}
+    columns = members.select(["link", "node", "distance"]).to_pydict().values()
+    for link, node, distance in zip(*columns, strict=True):
+        nodes_of[link].append(node)
+        links_of[node].append(link)
+        known[node] = _UNREACHED if distance is None else distance
+
+    shorter = {}
+    waiting = sorted((distance, node) for node, distance in known.items() if distance < _UNREACHED)
+    while waiting:
+        distance, node = heappop(waiting)
+        for link in links_of.pop(node, ()):
+            for other in nodes_of.pop(link, ()):
+                if distance + 1 < known[other]:
+                    known[other] = shorter[other] = distance + 1
+                    heappush(waiting, (distance + 1, other))
+    return pa.table(
+        {
+            "node": pa.array(list(shorter), members["node"].type),
+            "distance": pa.array(shorter.values(), pa.int32()),
+            "found_in": pa.repeat(members["region"][0], len(shorter)),
+        }
+    )
+
+
+def best_overlaps(limit: int, askers: pa.Table, offered: pa.Table) -> pa.Table:
+    """For each asker, the `limit` offered rows with which it shares most weight, smaller ids first.
+
+    Rows have an `id` and their `sets`, a list of (number, weight).
+    """
+    offered = offered.sort_by("id")
+    sides = [rows["sets"].combine_chunks() for rows in (askers, offered)]
+    (own, weights), (other, _) = (map(np.asarray, sets.flatten().flatten()) for sets in sides)
+    own_rows, other_rows = (np.asarray(sets.value_parent_indices()) for sets in sides)
+    shared, common = np.zeros((len(askers), len(offered))), np.intersect1d(own, other)
+    for start in range(0, len(common), _SETS_PER_PRODUCT):
+        numbers = common[start : start + _SETS_PER_PRODUCT]
+        left, right = (np.zeros((size, len(numbers))) for size in shared.shape)
+        here, there = np.isin(own, numbers), np.isin(other, numbers)
+        left[own_rows[here], np.searchsorted(numbers, own[here])] = weights[here]
+        right[other_rows[there], np.searchsorted(numbers, other[there])] = 1
+        shared += left @ right.T
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :limit]
+    rows, columns = np.repeat(np.arange(len(askers)), best.shape[1]), best.ravel()
+    weight = shared[rows, columns].astype(np.int64)
+    found = {"id": askers["id"].take(rows), "other": offered["id"].take(columns), "weight": weight}
+    return pa.table(found).filter(weight > 0)
