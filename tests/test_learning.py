@@ -1,5 +1,6 @@
 """The models: their quality on held-out data, and that the held-out answers never leak in."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -9,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event, ticket
-from tests.support import at, raw_table, rows_of, uuid
+from tests.builders import event, session, ticket
+from tests.support import at, raw_table, rows_of, uuid, write_tables
 from tidewell.analytics.products import product_lists
 from tidewell.functions.times import timestamp
 from tidewell.learning import classifiers, jobs, segments, topics, traffic
@@ -175,3 +176,30 @@ def test_topics_recover_planted_themes(spark, path):
         ("money", sorted(themes["money"].split())),
         ("silent", None),
     ]
+
+
+def test_a_word_that_ranks_below_twenty_thousand_others_decides_the_class(spark, path):
+    # The messages are made up for the test.
+    filler = " ".join(f"common{no}" for no in range(21_000))
+    cases = itertools.product(["01-01", "01-02", "03-02"], classifiers.ISSUE_TYPES)
+    tickets = [
+        ticket(no, issue_type=kind, messages=[f"{filler} about{kind}"], created_at=at(day))
+        for no, (day, kind) in enumerate(cases)
+    ]
+    routed = classifiers.route_tickets(raw_table(spark, "ticket_docs", *tickets), jobs.SPLIT, path)
+    assert [row.predicted_type == row.issue_type for row in routed.collect()] == [True] * 3
+
+
+def test_products_far_apart_in_their_sessions_are_recommended_together(spark, tmp_path):
+    rng = random.Random(7)
+
+    def visit(user: int) -> dict:
+        liked = [f"{user % 4}-{no}" for no in rng.sample(range(30), 12)]
+        spaced = [one for name in liked for one in (name, *(f"{name}-{user}-{n}" for n in range(4)))]
+        return session(user, user_id=uuid(user), pages_visited=[f"/product/{p}" for p in spaced])
+
+    data_dir = write_tables(tmp_path, session_docs=map(visit, range(120)))
+    best = jobs.product_recommender(spark, data_dir).where("rank_no = 1").collect()
+    assert {row.user_id: row.product_id.split("-")[:-1] for row in best} == {
+        uuid(user): [str(user % 4)] for user in range(120)
+    }

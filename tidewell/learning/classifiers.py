@@ -1,11 +1,9 @@
 """Text classifiers that assist moderation and support."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +11,11 @@ from tidewell.analytics.reviews import has_status, is_decided
 from tidewell.functions.columns import is_true
 from tidewell.functions.text import lowered_elements, words
 from tidewell.functions.times import timestamp
-from tidewell.learning.vocabulary import fit_counter
+from tidewell.operators.frames import from_rows
+from tidewell.operators.lookups import lookup
 from tidewell.operators.ordered import sum_before, with_running
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize
+from tidewell.storage.scratch import materialize, materialize_measured, release
 
 ISSUE_TYPES = ("technical", "billing", "general")
 
@@ -43,7 +42,7 @@ def score_reviews(reviews: DataFrame, split: datetime, model_path: str) -> DataF
     )
     label = F.col("rejected").cast("bigint")
     train(examples.where("is_training").select("tokens", label.alias("label")), 2, model_path)
-    scored = predict(examples.where(~F.col("is_training")), model_path)
+    scored = predict(examples.where(~F.col("is_training")), "review_id", model_path)
     return scored.select("review_id", "rejected", F.col("probabilities")[1].alias("risk"))
 
 
@@ -64,7 +63,7 @@ def route_tickets(
     is_early = F.col("created_at") < timestamp(split)
     known = examples.where(is_early & (F.col("label") >= 0))
     train(known.select("tokens", "label"), len(classes), model_path)
-    return predict(examples.where(~is_early), model_path).select(
+    return predict(examples.where(~is_early), "ticket_id", model_path).select(
         "ticket_id",
         "issue_type",
         F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
@@ -73,22 +72,44 @@ def route_tickets(
 
 
 def train(examples: DataFrame, classes: int, path: str) -> None:
-    """Fit naive Bayes to `tokens` and `label`, which takes no iterations, and save it at `path`.
+    """Fit naive Bayes to `tokens` and `label`, and save it at `path`.
 
-    Each class gets one example without tokens, which keeps a class that the data lacks in place.
+    The model is a table with a row for every token, however many there are. Counts are smoothed by
+    one and each class gets two examples more, which keeps a class that the data lacks in place.
     """
-    priors = examples.sparkSession.range(0, classes, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"), F.col("id").alias("label")
+    names = [f"class_{label}" for label in range(classes)]
+    by_class = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(names)]
+    counts, totals = materialize_measured(
+        examples.select(F.explode("tokens").alias("token"), "label").groupBy("token").agg(*by_class),
+        **{name: F.sum(F.col(name) + 1) for name in names},
     )
-    pipeline = Pipeline(stages=[fit_counter(examples), NaiveBayes()])
-    pipeline.fit(examples.unionByName(priors)).save(path)
+    # Decimals add up exactly, so equal texts get equal scores.
+    weights = [F.log((F.col(name) + 1) / totals[name]).cast("decimal(15, 12)") for name in names]
+    counts.select("token", F.array(weights).alias("weights")).write.parquet(f"{path}/tokens")
+    release(counts)
+    priors = [math.log(size + 2) for size in examples.agg(*by_class).first()]
+    model = from_rows(examples.sparkSession, [[priors]], "priors ARRAY<DOUBLE>")
+    model.write.parquet(f"{path}/priors")
 
 
-def predict(rows: DataFrame, path: str) -> DataFrame:
+def predict(rows: DataFrame, key: str, path: str) -> DataFrame:
     """Add the saved model's `prediction` and class `probabilities` to rows with `tokens`."""
-    scored = PipelineModel.load(path).transform(rows)
-    probabilities = vector_to_array(F.col("probability"))
-    return scored.select(*rows.columns, "prediction", probabilities.alias("probabilities"))
+    spark = rows.sparkSession
+    priors = spark.read.parquet(f"{path}/priors").first().priors
+    tokens = rows.select(key, F.explode("tokens").alias("token"))
+    sums = F.array([F.sum(F.col("weights")[label]) for label in range(len(priors))])
+    known = lookup(tokens, spark.read.parquet(f"{path}/tokens"), ["token"])
+    scores = [F.zeroifnull(F.col("sums")[label]) + prior for label, prior in enumerate(priors)]
+    odds = [F.exp(F.col("scores")[label] - F.array_max("scores")) for label in range(len(priors))]
+    return (
+        rows.join(known.groupBy(key).agg(sums.alias("sums")), key, "left")
+        .withColumn("scores", F.array(scores))
+        .select(
+            *rows.columns,
+            (F.array_position("scores", F.array_max("scores")) - 1).alias("prediction"),
+            F.array([own / sum(odds) for own in odds]).alias("probabilities"),
+        )
+    )
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -53,10 +53,9 @@ def product_recommender(
     store = Store(spark, output or new_folder(spark, "recommender"))
     sessions = materialize(product_lists(read_table(spark, data_dir, "session_docs")).dropna())
     is_early = F.col("start_time") < timestamp(split)
-    training = sessions.where(is_early)
-    seen = materialize(recommender.viewed(training))
+    seen = materialize(recommender.viewed(sessions.where(is_early)))
     baseline = materialize(recommender.most_viewed(seen))
-    recommended = store.overwrite("ranked", recommender.recommend(training, seen, baseline))
+    recommended = store.overwrite("ranked", recommender.recommend(seen, baseline))
     store.overwrite("user_recommendations", recommender.as_lists(recommended, split))
     later = recommender.viewed(sessions.where(~is_early))
     _publish(

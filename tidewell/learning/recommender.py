@@ -1,29 +1,25 @@
-"""An item-neighbourhood recommender learned from page views.
+"""A recommender learned from all page views by implicit matrix factorisation.
 
-Products that are viewed shortly after one another become neighbours, and a user is offered the
-neighbours of what they viewed. Unlike a factor model, this never scores every user against every
-product: the work grows with the number of views.
+Users and products get non-negative weights on a few *tastes*. Each taste has a chart of products,
+and a user is offered the leading unseen ones of their strongest tastes. So no view is paired with
+another, and no user is scored against every product: the work grows with the number of views.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import timestamp
 from tidewell.operators.frames import union_all
-from tidewell.operators.ordered import with_row_number
+from tidewell.operators.lookups import lookup
+from tidewell.operators.ordered import sum_before, with_row_number, with_running
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize
 
 LIST_LENGTH = 10
 
-# The model: how many views apart two products still count as close, how many of its closest
-# products describe each one, and how strongly the neighbours of rarely seen products are doubted.
-CONTEXT = 3
-NEIGHBOURS = 20
-SHRINKAGE = 10
-
 _VIEW = ["user_id", "product_id"]
 _PLACES_PER_BLOCK = 1000
 
@@ -34,44 +30,34 @@ def viewed(sessions: DataFrame) -> DataFrame:
 
 
 def most_viewed(seen: DataFrame) -> DataFrame:
-    """For each user, the products with the most viewers among those that the user has not seen.
-
-    Someone who has seen n products finds them among the top n + `LIST_LENGTH`. These places are
-    listed block by block, as they would not fit in one array for a user who has seen very many.
-    """
-    viewers = seen.groupBy("product_id").agg((-F.count("*")).alias("most_first"))
-    chart = materialize(with_row_number(viewers, ["most_first", "product_id"], "place"))
-    block_end = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, "last")
-    places = (
-        seen.groupBy("user_id")
-        .agg((F.count("*") + LIST_LENGTH).alias("last"))
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_BLOCK))))
-        .select("user_id", F.explode(F.sequence("block", block_end)).alias("place"))
-    )
-    unseen = places.join(chart, "place").join(seen, _VIEW, "left_anti")
+    """For each user, the products with the most viewers among those that the user has not seen."""
+    one_chart = F.lit(0).alias("chart")
+    viewers = seen.groupBy("product_id", one_chart).agg(F.count("*").alias("strength"))
+    readers = seen.groupBy("user_id", one_chart).agg(F.count("*").alias("n_seen"))
+    unseen = _unseen_leaders(viewers, readers, seen)
     return top_rows(unseen, ["user_id"], ["place"], LIST_LENGTH).select(*_VIEW, "rank_no")
 
 
-def recommend(sessions: DataFrame, seen: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Each user's best unseen products by `score`, filled up from `fallback` with a score of 0."""
-    offers = seen.withColumnRenamed("product_id", "source").join(_neighbours(sessions), "source")
-    evidence = [
-        offers.drop("source"),
-        fallback.withColumnRenamed("rank_no", "fallback_rank"),
-        seen.withColumn("is_seen", F.lit(True)),
-    ]
-    candidates = (
-        union_all(evidence)
-        .groupBy(_VIEW)
-        .agg(
-            F.zeroifnull(F.sum("affinity")).cast("double").alias("score"),
-            F.min("fallback_rank").alias("fallback_rank"),
-            F.count("is_seen").alias("views"),
-        )
-        .where(F.col("views") == 0)
-    )
-    order = [F.desc("score"), F.asc_nulls_last("fallback_rank"), "product_id"]
-    best = top_rows(candidates, ["user_id"], order, LIST_LENGTH)
+def recommend(
+    seen: DataFrame, fallback: DataFrame, tastes: int = 8, tastes_per_user: int = 3
+) -> DataFrame:
+    """Each user's unseen products with the highest `score`, the product of their taste weights.
+
+    The model learns from every view. The products that it scores for a user are those of `fallback`
+    and the leaders of the user's `tastes_per_user` strongest tastes.
+    """
+    if seen.isEmpty():
+        return fallback.select("user_id", "rank_no", "product_id", F.lit(0.0).alias("score"))
+    users, products = _factorise(seen, tastes)
+    charts = products.select("product_id", F.posexplode("appeal").alias("chart", "strength"))
+    ranked = F.transform("taste", lambda weight, chart: F.struct(-weight, chart.alias("chart")))
+    strongest = F.explode(F.slice(F.sort_array(ranked), 1, tastes_per_user)["chart"])
+    readers = users.select("user_id", "n_seen", strongest.alias("chart"))
+    offers = union_all([_unseen_leaders(charts.where("strength > 0"), readers, seen), fallback])
+    offers = lookup(materialize(offers.select(_VIEW).distinct()), products, ["product_id"])
+    terms = F.zip_with("taste", "appeal", lambda taste, appeal: taste.cast("double") * appeal)
+    scored = offers.join(users, "user_id").withColumn("score", F.aggregate(terms, F.lit(0.0), _add))
+    best = top_rows(scored, ["user_id"], [F.desc("score"), "product_id"], LIST_LENGTH)
     return best.select("user_id", "rank_no", "product_id", "score")
 
 
@@ -90,19 +76,45 @@ def count_hits(recommended: DataFrame, viewed_later: DataFrame) -> int:
     return recommended.join(viewed_later, _VIEW, "left_semi").select("user_id").distinct().count()
 
 
-def _neighbours(sessions: DataFrame) -> DataFrame:
-    """For each `source` product, its closest products and their share of its closeness.
+def _factorise(seen: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
+    """The users with their `taste` and `n_seen`, and the products with their `appeal`."""
+
+    def numbered(column: str, number: str) -> DataFrame:
+        counts = seen.groupBy(column).agg(F.count("*").alias("n_seen"))
+        return materialize(with_row_number(counts, [column], number))
+
+    users, products = numbered("user_id", "user"), numbered("product_id", "item").drop("n_seen")
+    views = materialize(lookup(seen, users, ["user_id"]))
+    # A view says less about someone who looks at everything, such as the guest account.
+    confidence = F.pow("n_seen", -0.5).alias("rating")
+    views = lookup(views, products, ["product_id"]).select("user", "item", confidence)
+    blocks = seen.sparkSession.sparkContext.defaultParallelism
+    als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=10, regParam=0.3, seed=1)
+    model = als.setNumBlocks(blocks).setMaxIter(8).fit(materialize(views))
+    return (
+        materialize(users.join(model.userFactors.toDF("user", "taste"), "user")),
+        materialize(products.join(model.itemFactors.toDF("item", "appeal"), "item")),
+    )
+
+
+def _unseen_leaders(charts: DataFrame, readers: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each reader of a `chart`, at least its first `LIST_LENGTH` unseen products by `strength`.
 
-    Shares are decimals, so that scores, and ties between them, do not depend on row order.
+    Someone who has seen n products finds them among the top n + `LIST_LENGTH`. These places are
+    dealt out in blocks, as one task could not list them for a user who has seen very many.
     """
-    closeness = (
-        sessions.select("products", F.posexplode("products").alias("position", "a"))
-        .select("a", F.explode(F.slice("products", F.col("position") + 2, CONTEXT)).alias("b"))
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "product_id"))
-        .groupBy("source", "product_id")
-        .count()
+    ranked = charts.withColumns({"weakness": -F.col("strength"), "one": F.lit(1)})
+    ranked = with_running(ranked, ["chart"], ["weakness", "product_id"], place=sum_before("one"))
+    last = F.col("n_seen") + LIST_LENGTH - 1
+    block_end = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, last)
+    places = (
+        readers.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_BLOCK))))
+        .repartition(seen.sparkSession.sparkContext.defaultParallelism, "user_id", "block")
+        .select("user_id", "chart", F.explode(F.sequence("block", block_end)).alias("place"))
     )
-    total = F.sum("count").over(Window.partitionBy("source"))
-    affinity = (F.col("count") / (total + SHRINKAGE)).cast("decimal(8, 7)")
-    closest = top_rows(closeness, ["source"], [F.desc("count"), "product_id"], NEIGHBOURS)
-    return materialize(closest.select("source", "product_id", affinity.alias("affinity")))
+    listed = materialize(ranked.select("chart", "place", "product_id"))
+    return lookup(places, listed, ["chart", "place"]).join(seen, _VIEW, "left_anti")
+
+
+def _add(total: Column, term: Column) -> Column:
+    return total + term

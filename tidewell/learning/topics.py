@@ -1,32 +1,40 @@
 """Recurring themes in support tickets."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import evaluated_once
 from tidewell.functions.text import words
-from tidewell.learning.vocabulary import fit_counter
 from tidewell.operators.frames import from_rows
 from tidewell.operators.versions import current
-from tidewell.storage.scratch import materialize
+from tidewell.storage.scratch import materialize, materialize_counted
 
 TERMS_SHOWN = 6
 
+# Every word is hashed to one of the model's features. With more words than this, some share one.
+MAX_FEATURES = 2**20
+
 
 def discover(tickets: DataFrame, model_path: str, topics: int = 8, passes: int = 12) -> DataFrame:
     """Fit latent Dirichlet allocation to all messages, and give each ticket its `mix` of topics.
 
     `topic` is the strongest one, with its `topic_share` and its most typical words as
-    `topic_terms`. All four are null for a ticket without any word of the model's vocabulary. The
+    `topic_terms`. All four are null for a ticket that has nothing but stop words. The
     model is saved at `model_path`.
     """
     tokens = words(F.array_join("messages", " ")).alias("tokens")
     texts = materialize(current(tickets, "ticket_id").select("ticket_id", "issue_type", tokens))
-    counter = fit_counter(texts, set(StopWordsRemover.loadDefaultStopWords("english")))
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", locale="en_US")
+    used = remover.transform(texts).select(F.explode("words").alias("word"))
+    vocabulary, size = materialize_counted(used.groupBy("word").count())
+    # Spare features keep collisions rare.
+    n_features = min(2 ** (size.bit_length() + 6), MAX_FEATURES)
+    hasher = HashingTF(numFeatures=n_features, inputCol="words", outputCol="features")
+    counter = PipelineModel([remover, hasher])
     lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=1)
     # One ticket without words teaches the model nothing, but lets it be fitted to an empty table.
     silent = from_rows(tickets.sparkSession, [[[]]], "tokens ARRAY<STRING>")
@@ -34,10 +42,22 @@ def discover(tickets: DataFrame, model_path: str, topics: int = 8, passes: int =
     fitted = lda.fit(materialize(training.select("features")))
     model = PipelineModel([counter, fitted])
     model.save(model_path)
+    return _describe(model.transform(texts), _typical_words(fitted, hasher, vocabulary))
+
 
-    vocabulary, typical = counter.vocabulary, fitted.describeTopics(TERMS_SHOWN).head(topics)
-    terms = [[vocabulary[index] for index in topic.termIndices] for topic in sorted(typical)]
-    return _describe(model.transform(texts), terms)
+def _typical_words(model: LDAModel, hasher: HashingTF, vocabulary: DataFrame) -> list[list[str]]:
+    """For each topic, the commonest word behind each of its strongest features."""
+    topics = [topic.termIndices for topic in sorted(model.describeTopics(TERMS_SHOWN).collect())]
+    feature = F.unwrap_udt("features")["indices"][0].alias("feature")
+    named = dict(
+        hasher.transform(vocabulary.withColumn("words", F.array("word")))
+        .select(feature, "word", "count")
+        .where(F.col("feature").isin([index for topic in topics for index in topic]))
+        .groupBy("feature")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [[named[index] for index in topic if index in named] for topic in topics]
 
 
 def _describe(tickets: DataFrame, terms: list[list[str]]) -> DataFrame:
@@ -52,7 +72,7 @@ def _describe(tickets: DataFrame, terms: list[list[str]]) -> DataFrame:
             "issue_type",
             "topic",
             share.alias("topic_share"),
-            F.get(F.lit(terms), "topic").alias("topic_terms"),
+            F.get(F.lit(terms).cast("array<array<string>>"), "topic").alias("topic_terms"),
             "mix",
         )
     )

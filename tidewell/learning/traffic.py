@@ -19,27 +19,28 @@ EVENT_TYPES = ("login", "view", "purchase", "logout")
 
 HOURS_PER_WEEK = 168
 
-# The level of a forecast follows this much recent history; its shape comes from all of it.
-LEVEL_PERIOD = timedelta(weeks=4)
-
 # The accepted chance of flagging anything in a log that holds only normal activity.
 FALSE_ALARM_RATE = 0.01
 
 
 def forecast_volume(
-    events: DataFrame, start: datetime, split: datetime, types: Sequence[str] = EVENT_TYPES
+    events: DataFrame,
+    start: datetime,
+    split: datetime,
+    types: Sequence[str] = EVENT_TYPES,
+    level_period: timedelta = timedelta(weeks=4),
 ) -> DataFrame:
     """Events per type for each hour of the week from `split`, learned from `start` up to then.
 
-    A forecast is the type's recent level times factors for the hour of day and the weekday. All
-    types share the factors, which keeps them steady for rare ones. `actual` and the count of
-    the `week_before` are there to compare with.
+    A forecast is the type's level over the last `level_period`, times factors for the hour of day
+    and the weekday. These come from all history and all types, which keeps them steady for rare
+    ones. `actual` and the count of the `week_before` are there to compare with.
     """
     counts = _hourly_counts(events, types, start, split + timedelta(hours=HOURS_PER_WEEK - 1))
     hour, known = F.col("hour_start"), F.col("known")
     # There is one row per type and calendar hour, so these windows do not grow with the log.
     per_type = Window.partitionBy("event_type")
-    recent = F.when(hour >= timestamp(split - LEVEL_PERIOD), known)
+    recent = F.when(hour >= timestamp(split - level_period), known)
     overall = F.avg(F.when(known.isNotNull(), F.col("at_hour"))).over(per_type)
     shape = F.try_divide(F.col("at_hour") * F.col("on_weekday"), overall * overall)
     return (
