@@ -45,7 +45,7 @@ def group_equal_json(rows: DataFrame, column: str) -> DataFrame:
     spellings = rows.groupBy(F.coalesce(column, F.lit("null")).alias("text")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    key_if_valid = F.when(js.parse_json("text").isNotNull(), F.array(equality_key(F.col("text"))))
+    key_if_valid = F.when(js.is_json("text"), F.array(equality_key(F.col("text"))))
     return (
         spellings.withColumn("value", F.explode(key_if_valid))
         .groupBy("value")

@@ -14,6 +14,10 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 # A number that a variant holds only approximately: one with an exponent or very many digits.
 _INEXACT_NUMBER = r"(?:\A|[:,\[])\s*+-?(?:[\d.]++[eE]|[\d.]{38})"
 
+# Within a string: the escapes of a surrogate pair, any other escape, or a run of plain text.
+_STRING_PART = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\u....|\\.|[^\\]++"
+_SURROGATE = r"(?i)\\ud[89a-f]"
+
 
 def to_iso_json(value: Column, data_type: DataType, names: Mapping[str, str]) -> Column:
     """A list or struct as JSON text, with its times as ISO text and fields renamed by `names`."""
@@ -23,9 +27,10 @@ def to_iso_json(value: Column, data_type: DataType, names: Mapping[str, str]) ->
 def normal_form(text: Column) -> Column:
     """Valid JSON text with sorted members, plain escapes and no spacing.
 
-    A text whose numbers would be rounded on the way is left as it is.
+    A text that a variant might not hold exactly, or at all, is left as it is.
     """
-    return F.when(text.rlike(_INEXACT_NUMBER), text).otherwise(F.to_json(F.try_parse_json(text)))
+    is_safe = ~text.rlike(f"{_INEXACT_NUMBER}|{_SURROGATE}")
+    return F.coalesce(F.when(is_safe, F.to_json(F.try_parse_json(text))), text)
 
 
 def equality_key(text: Column) -> Column:
@@ -33,17 +38,31 @@ def equality_key(text: Column) -> Column:
 
     A variant settles member order, spacing and escapes, but tells `500` from `5e2` and rounds
     long numbers. So numbers are first turned into strings of their exact value, and every string
-    is tagged with whether it was one before.
+    is tagged with whether it was one before. A text that is too deep for a variant is compared
+    token by token.
     """
 
     def tagged(token: Column) -> Column:
-        string = F.concat(F.lit('"s'), F.substr(token, F.lit(2)))
+        string = F.concat(F.lit('"s'), _with_surrogates_spelled(F.substr(token, F.lit(2))))
         number = F.concat(F.lit('"n'), _exact_number(token), F.lit('"'))
         is_number = token.rlike(r"\A[-\d]")
-        return F.when(token.startswith('"'), string).when(is_number, number).otherwise(token)
+        other = F.translate(token, " \t\n\r", "")
+        return F.when(token.startswith('"'), string).when(is_number, number).otherwise(other)
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return F.to_json(F.try_parse_json(F.array_join(F.transform(tokens, tagged), "")))
+    exact = F.array_join(F.transform(tokens, tagged), "")
+    return F.coalesce(F.to_json(F.try_parse_json(exact)), exact)
+
+
+def _with_surrogates_spelled(string: Column) -> Column:
+    """UTF-8 has no lone surrogates, so each becomes NUL and its number, as does NUL itself."""
+
+    def spelled(part: Column) -> Column:
+        number = F.concat(F.lit("\\u0000"), F.lower(F.substr(part, F.lit(3))))
+        return F.when(part.rlike(rf"\A(?:\\u0000|{_SURROGATE}..)\z"), number).otherwise(part)
+
+    parts = F.transform(F.regexp_extract_all(string, F.lit(_STRING_PART), 0), spelled)
+    return F.when(string.contains("\\u"), F.array_join(parts, "")).otherwise(string)
 
 
 def _with_iso_times(value: Column, data_type: DataType, names: Mapping[str, str]) -> Column:

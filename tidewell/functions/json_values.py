@@ -3,6 +3,7 @@
 In a variant an explicit JSON null is a value, while an absent member is SQL null.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,46 @@ from tidewell.functions.text import parse_decimal
 DATE_MEMBER = "$date"
 UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
+# A string, a number, a literal, or any single character other than JSON's white space.
+_TOKEN = (
+    r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null|[^ \t\n\r]"
+)
+
+# JSON's grammar: what replaces the top of a stack when a token is read. On the stack, V awaits a
+# value, A and O the first entry of an array and an object, a and o a further one, and K a name.
+_VALUES = {"text": "", "scalar": "", "[": "A", "{": "O"}
+_GRAMMAR = {
+    **{f"V{token}": rest for token, rest in _VALUES.items()},
+    **{f"A{token}": f"{rest}a" for token, rest in _VALUES.items()},
+    **{"A]": "", "a,": "Va", "a]": ""},
+    **{"O}": "", "Otext": ":Vo", "::": "", "o,": "K", "o}": "", "Ktext": ":Vo"},
+}
+
+# No shorter text can exceed the parser's limits on depth, digits and the length of names.
+_WITHIN_LIMITS = 1000
+
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON value, however deep it is and whatever its numbers.
+
+    Long texts that Spark's parser refuses are checked again, against the grammar alone.
+    """
+
+    def read(stack: Column, token: Column) -> Column:
+        kind = (
+            F.when(token.rlike(r'(?s)\A".'), "text")
+            .when(token.rlike(r"\A(?:\d|[-tfn].)"), "scalar")
+            .otherwise(token)
+        )
+        pushed = F.try_element_at(grammar, F.concat(F.substring(stack, 1, 1), kind))
+        return F.concat(pushed, F.substr(stack, F.lit(2)))
+
+    grammar = F.from_json(F.lit(json.dumps(_GRAMMAR)), "map<string, string>")
+    left_open = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lit("V"), read)
+    is_too_large = (F.octet_length(text) > _WITHIN_LIMITS) & left_open.eqNullSafe("")
+    return parse_json(text).isNotNull() | is_too_large
+
 
 def parse_json(text: ColumnOrName, as_type: str = "variant") -> Column:
     """The value of a text that is exactly one JSON value and fits `as_type`, otherwise null.

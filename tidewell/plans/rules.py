@@ -7,17 +7,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import any_of, is_true
-from tidewell.functions.json_values import parse_json
+from tidewell.functions.json_values import is_json
 from tidewell.functions.text import is_uuid
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check of one column. A value passes where `is_broken_by` gives false or null."""
+    """A named check of one column. A value passes where `is_broken_by` gives false or null.
+
+    A relational table enforces the rule by the column's `sql_type`, or by `sql_check`: the rest of
+    a condition that starts with the column's name.
+    """
 
     column: str
     name: str
     is_broken_by: Callable[[Column], Column]
+    sql_type: str | None = None
+    sql_check: str | None = None
 
     def is_broken(self) -> Column:
         """The check as a condition on a document."""
@@ -42,17 +48,19 @@ def not_null(column: str) -> Rule:
 
 def valid_uuid(column: str) -> Rule:
     """The text is a hyphenated UUID in any case."""
-    return Rule(column, "uuid", lambda text: ~is_uuid(text))
+    return Rule(column, "uuid", lambda text: ~is_uuid(text), sql_type="UUID")
 
 
 def max_length(column: str, characters: int) -> Rule:
     """The text is not too long. It is never cut to fit."""
-    return Rule(column, "length", lambda text: F.length(text) > characters)
+    sql_type = f"VARCHAR({characters:d})"
+    return Rule(column, "length", lambda text: F.length(text) > characters, sql_type)
 
 
 def in_range(column: str, lowest: int, highest: int) -> Rule:
     """The number lies within the bounds, both inclusive."""
-    return Rule(column, "range", lambda number: ~number.between(lowest, highest))
+    check = f"BETWEEN {lowest:d} AND {highest:d}"
+    return Rule(column, "range", lambda number: ~number.between(lowest, highest), sql_check=check)
 
 
 def converts(column: str, name: str, convert: Callable[[Column], Column]) -> Rule:
@@ -62,4 +70,4 @@ def converts(column: str, name: str, convert: Callable[[Column], Column]) -> Rul
 
 def valid_json(column: str) -> Rule:
     """The text is exactly one JSON value."""
-    return converts(column, "json", parse_json)
+    return Rule(column, "json", lambda text: text.isNotNull() & ~is_json(text), sql_type="JSONB")
