@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import event, message, ticket
+from tests.builders import event, message, session, ticket
 from tests.support import arrow_table, at, rows_of, uuid
 from tidewell.plans.shop import SUPPORT_TICKETS
 from tidewell.plans.views import SUPPORT_EFFICIENCY
@@ -166,3 +166,46 @@ def test_with_a_limit_on_delay_only_events_beyond_it_are_ignored(spark, arrive,
     sizes = rows_of(events.read_visits(spark, visits), "ip", "event_count")
     assert sizes == [("a", 1), ("a", 3), ("b", 1)]
     assert rows_of(pairs, "purchase_id", "login_id") == [(uuid(2), uuid(4)), (uuid(5), uuid(4))]
+
+
+@pytest.mark.parametrize(
+    "job, table, make_row",
+    [
+        (jobs.stream_replicate_sessions, "session_docs", session),
+        (jobs.stream_support_efficiency, "ticket_docs", lambda no: ticket(no, status=str(no))),
+        (jobs.stream_event_windows, "event_docs", lambda no: event(no, f"01-0{no}")),
+    ],
+)
+def test_a_second_call_reads_only_the_new_files_of_its_source(
+    spark, tmp_path, path, job, table, make_row
+):
+    folder, sizes = tmp_path / f"{table}.parquet", []
+    folder.mkdir()
+    source = Endpoint(str(folder)) if table == "event_docs" else None
+    for no in (1, 2):
+        pq.write_table(arrow_table(table, [make_row(no)]), folder / f"{no}.parquet")
+        sizes.append(job(spark, str(tmp_path), path, source).count())
+        # The damage is made up for the test: reading this file again would fail.
+        (folder / f"{no}.parquet").write_text("damaged")
+    assert sizes[1] == 2 * sizes[0] > 0
+    assert not Path(path, "inbox").exists()
+
+
+def test_one_address_in_one_hour_is_joined_by_several_tasks(arrive, path):
+    purchases = [event(no, "01-01 12:30", "purchase") for no in range(100)]
+    logins = [event(no, "01-01 12:10", "login") for no in range(100, 103)]
+    pairs = events.match_purchases(arrive("event_docs", *purchases, *logins), path)
+    assert pairs.count() == pairs.distinct().count() == 300
+    sizes = [pq.read_metadata(file).num_rows for file in Path(path).glob("rows/*.parquet")]
+    assert max(sizes) < 180
+
+
+def test_drained_messages_are_queried_by_name_as_they_grow(spark, arrive, path, tmp_path):
+    messages.drain_to_table(arrive("topic_messages"), str(tmp_path / "elsewhere"), "inbound")
+    sent = []
+    for batch in ([b"a\nb", None], [b"a\nb", b""], []):
+        messages.drain_to_table(
+            arrive("topic_messages", *(message(0, value) for value in batch)), path, "inbound"
+        )
+        sent += [(value.decode(),) for value in batch if value is not None]
+        assert rows_of(spark.sql("SELECT value FROM inbound")) == sorted(sent)

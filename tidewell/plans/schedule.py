@@ -17,9 +17,3 @@ RUN_TIMES: RunTimes = (datetime(2025, 3, 1), datetime(2025, 3, 20), None)
 def visible_at(rows: DataFrame, run_time: datetime | None, arrival: str = "stored_at") -> DataFrame:
     """The rows that had arrived before a run."""
     return rows if run_time is None else rows.where(F.col(arrival) < timestamp(run_time))
-
-
-def arrivals(rows: DataFrame, run_times: RunTimes, arrival: str = "stored_at") -> list[DataFrame]:
-    """For each run, the rows that arrived since the run before."""
-    waiting = [rows, *(rows.where(F.col(arrival) >= timestamp(time)) for time in run_times[:-1])]
-    return [visible_at(rest, time, arrival) for rest, time in zip(waiting, run_times, strict=True)]

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.schemas import COLLECTIONS, NATIVE_NAMES, PRICE_LIST, TABLES, TEXT
+from tidewell.sources.schemas import COLLECTIONS, NATIVE_NAMES, PRICE_LIST, TABLES, TEXT, TIME
 
 # The documents of several collections, by the names that they have in `COLLECTIONS`.
 Collections = Mapping[str, DataFrame]
@@ -24,8 +24,8 @@ def read_sources(spark: SparkSession, sources: Mapping[str, Endpoint]) -> Collec
 def read_collection(spark: SparkSession, source: Endpoint, name: str) -> DataFrame:
     """A collection with the declared schema of its raw table.
 
-    The store has other names for some fields, identifies a document by `_id`, and does not record
-    when it became visible, so the change time stands in for `stored_at`.
+    The store has other names for some fields, and identifies a document by `_id`. `stored_at` is
+    null unless the source names an `arrival_field`.
     """
     if source.format != MONGODB:
         return source.read(spark, TABLES[name])
@@ -34,6 +34,19 @@ def read_collection(spark: SparkSession, source: Endpoint, name: str) -> DataFra
         native_name = NATIVE_NAMES.get(field, field)
         schema[native_name] = _NATIVE_TYPES.get(kind, kind)
         columns.append(F.col(native_name).cast(kind).alias(field))
-    return source.read(spark, schema).select(
-        F.xxhash64("_id").alias("doc_id"), *columns, F.col("last_modified").alias("stored_at")
-    )
+    stored_at = unrecorded_arrival()
+    if source.arrival_field:
+        schema[source.arrival_field] = TIME
+        stored_at = F.col(source.arrival_field).alias("stored_at")
+    return source.read(spark, schema).select(F.xxhash64("_id").alias("doc_id"), *columns, stored_at)
+
+
+def unrecorded_arrival() -> Column:
+    """The `stored_at` of a source that does not record when a document became visible."""
+    return F.lit(None).cast(TIME).alias("stored_at", metadata={"is_recorded": False})
+
+
+def require_recorded(documents: DataFrame, column: str) -> None:
+    """Refuse to go by a column that the source does not fill."""
+    if not documents.schema[column].metadata.get("is_recorded", True):
+        raise ValueError(f"The source does not record {column}; name its arrival_field.")

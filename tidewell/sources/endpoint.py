@@ -18,11 +18,16 @@ JDBC = "jdbc"
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Any Spark data source. Addresses and credentials go in `options`, which is never printed."""
+    """Any Spark data source. Addresses and credentials go in `options`, which is never printed.
+
+    `arrival_field` names the field, if any, in which a document store records when a version
+    became visible.
+    """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    arrival_field: str | None = None
 
     def read(self, spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
         """The rows that are there now."""

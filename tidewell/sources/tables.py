@@ -30,11 +30,10 @@ def read_collections(spark: SparkSession, data_dir: str) -> Collections:
     return read_sources(spark, {name: table_endpoint(data_dir, name) for name in COLLECTIONS})
 
 
-def stream_endpoint(data_dir: str, name: str) -> Endpoint:
+def stream_endpoint(data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES) -> Endpoint:
     """A raw table as a stream source. The path is a glob, as a plain one must be a folder."""
-    return Endpoint(
-        f"{data_dir}/{{{name}}}.parquet", options={"maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
-    )
+    options = {"maxBytesPerTrigger": str(min(batch_bytes, MAX_BATCH_BYTES))}
+    return Endpoint(f"{data_dir}/{{{name}}}.parquet", options=options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

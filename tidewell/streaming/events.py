@@ -90,11 +90,13 @@ def match_purchases(
     path: str,
     within: timedelta = timedelta(hours=1),
     max_delay: timedelta | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """Append each purchase with each login from its address `within` the time before; return all.
 
     The streams are joined on address and time slot, so a purchase meets the logins of two slots
-    only.
+    only. A live batch may span a single slot, so the purchases are also dealt over `salts` keys,
+    each of which gets a copy of the logins. A checkpoint must keep the same `within` and `salts`.
     """
 
     def side(kind: str) -> DataFrame:
@@ -108,9 +110,12 @@ def match_purchases(
         )
 
     logins = side("login").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    logins = logins.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64("purchase_id", "purchase_time"), F.lit(salts)).cast("int")
+    purchases = side("purchase").withColumn("salt", salt)
     is_close = F.col("login").between(F.col("purchase") - within, F.col("purchase"))
-    pairs = side("purchase").join(logins, ["ip", "slot"]).where(is_close)
-    return append_available(pairs.drop("slot", "login", "purchase"), path)
+    pairs = purchases.join(logins, ["ip", "slot", "salt"]).where(is_close)
+    return append_available(pairs.drop("slot", "salt", "login", "purchase"), path)
 
 
 def _located(events: DataFrame) -> DataFrame:

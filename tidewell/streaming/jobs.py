@@ -1,9 +1,12 @@
 """Streaming jobs over a data folder.
 
-Most stream a table from its own files, and resume when they are given the same `output` again.
-Those that depend on when rows arrive replay the table in parts, with a restart after each.
+They stream a table from its own files, or from the caller's `source`, and resume when they are
+given the same `output` again. Where a table's files cannot give the batches or the order that a job
+needs, its new rows are replayed in parts, with a restart after each.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans.schedule import RUN_TIMES
@@ -12,8 +15,10 @@ from tidewell.plans.views import SUPPORT_EFFICIENCY
 from tidewell.replication.load import read_rows
 from tidewell.replication.views import read_maintained
 from tidewell.sources.endpoint import Endpoint
-from tidewell.sources.tables import read_table, stream_endpoint, stream_table
+from tidewell.sources.schemas import TABLES
+from tidewell.sources.tables import read_table, stream_endpoint, stream_table, table_endpoint
 from tidewell.sources.topic import subscribe
+from tidewell.storage.files import Location
 from tidewell.storage.scratch import new_folder
 from tidewell.storage.store import ROWS, Store
 from tidewell.streaming import events, messages
@@ -30,6 +35,15 @@ def topic_to_text_files(
     return messages.drain_to_text(arriving, f"{root}/text", f"{root}/checkpoint")
 
 
+def received_messages_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, topic: Endpoint | None = None
+) -> DataFrame:
+    """Drain a topic into the catalog table `received_messages`, and query that by its name."""
+    arriving = subscribe(spark, topic or stream_endpoint(data_dir, "topic_messages"))
+    messages.drain_to_table(arriving, output or new_folder(spark, "received"), "received_messages")
+    return spark.sql("SELECT value FROM received_messages")
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for gaps, tombstones and disorder before trusting a drained copy."""
     return messages.audit_offsets(read_table(spark, data_dir, "topic_messages"))
@@ -42,7 +56,8 @@ def stream_topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = new_folder(spark, "landed")
     stored = read_table(spark, data_dir, "topic_messages")
-    for run_no, topic in enumerate(replay(stored, (RUN_TIMES[0], None), "sent_at"), start=1):
+    runs = replay(stored, f"{path}/inbox", (RUN_TIMES[0], None), "sent_at")
+    for run_no, topic in enumerate(runs, start=1):
         messages.land(topic, path, run_no)
     return messages.land(topic, path, run_no + 1)
 
@@ -69,26 +84,35 @@ def stream_team_counts(spark: SparkSession, data_dir: str, output: str | None =
     return Store(spark, path)[ROWS].read()
 
 
-def stream_replicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replicate_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: Endpoint | None = None
+) -> DataFrame:
     """Replicate sessions as they arrive, so that late ones load and old versions never win."""
-    path = new_folder(spark, USER_SESSIONS.name)
-    for sessions in replay(read_table(spark, data_dir, "session_docs")):
+    path = output or new_folder(spark, USER_SESSIONS.name)
+    for sessions in _in_batches(spark, data_dir, "session_docs", source, path):
         replicate_stream(USER_SESSIONS, sessions, path)
     return read_rows(spark, USER_SESSIONS, path)
 
 
-def stream_support_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_support_efficiency(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: Endpoint | None = None
+) -> DataFrame:
     """Keep the support view live, moving each ticket out of its old group as versions arrive."""
-    path = new_folder(spark, SUPPORT_TICKETS.name)
-    for tickets in replay(read_table(spark, data_dir, "ticket_docs")):
+    path = output or new_folder(spark, SUPPORT_TICKETS.name)
+    for tickets in _in_batches(spark, data_dir, "ticket_docs", source, path):
         replicate_stream(SUPPORT_TICKETS, tickets, path, SUPPORT_EFFICIENCY)
     return read_maintained(SUPPORT_EFFICIENCY, Store(spark, path))
 
 
-def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events per type in sliding one-hour windows, setting very late ones aside."""
-    path = new_folder(spark, "event_windows")
-    for arrived in replay(read_table(spark, data_dir, "event_docs")):
+def stream_event_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: Endpoint | None = None
+) -> DataFrame:
+    """Count events per type in sliding one-hour windows, setting very late ones aside.
+
+    A `source` must deliver in `stored_at` order, and is read without a copy.
+    """
+    path = output or new_folder(spark, "event_windows")
+    for arrived in _in_batches(spark, data_dir, "event_docs", source, path, in_order=True):
         events.count_in_windows(arrived, path)
     return Store(spark, path)[ROWS].read()
 
@@ -108,3 +132,20 @@ def stream_login_purchase_join(
     """Match purchases to the logins from the same address in the hour before, as both arrive."""
     path = output or new_folder(spark, "login_purchases")
     return events.match_purchases(stream_table(spark, data_dir, "event_docs"), path)
+
+
+def _in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    source: Endpoint | None,
+    path: str,
+    in_order: bool = False,
+) -> Iterable[DataFrame]:
+    """The streams that a consumer runs in turn to get a table in several batches."""
+    if source is None:
+        table = Location(spark, table_endpoint(data_dir, name).path)
+        if in_order or table.is_file():
+            return replay(read_table(spark, data_dir, name), f"{path}/inbox")
+        source = stream_endpoint(data_dir, name, batch_bytes=table.size() // len(RUN_TIMES) + 1)
+    return [source.read_stream(spark, TABLES[name])]

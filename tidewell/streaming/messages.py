@@ -42,6 +42,21 @@ def drain_to_text(messages: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def drain_to_table(messages: DataFrame, path: str, table: str) -> None:
+    """Store the text of every new message but tombstones, as `value` of an external catalog table.
+
+    The files are Parquet, so a text with line breaks stays one row. If the catalog has the name
+    already, it is pointed at them.
+    """
+    spark = messages.sparkSession
+    schema, files = append_available(decode(messages).select("value"), path).schema, f"{path}/rows"
+    if spark.catalog.tableExists(table):
+        names = {"table": table, "files": Location(spark, files).qualified()}
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :files", names)
+    else:
+        spark.catalog.createTable(table, Location(spark, files).qualified(), "parquet", schema)
+
+
 def land(messages: DataFrame, path: str, run_no: int) -> DataFrame:
     """Append the messages that no earlier run has consumed, and return all that have landed."""
     rows = decode(messages).drop("sent_at").withColumn("run_no", F.lit(run_no))

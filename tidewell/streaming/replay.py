@@ -2,23 +2,31 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tidewell.plans.schedule import RUN_TIMES, RunTimes, arrivals
+from tidewell.plans.schedule import RUN_TIMES, RunTimes, visible_at
 from tidewell.sources.endpoint import Endpoint
-from tidewell.storage.scratch import new_folder
+from tidewell.storage.store import Store
 
 
 def replay(
-    rows: DataFrame, run_times: RunTimes = RUN_TIMES, arrival: str = "stored_at"
+    rows: DataFrame, path: str, run_times: RunTimes = RUN_TIMES, arrival: str = "stored_at"
 ) -> Iterator[DataFrame]:
-    """For each run, add the rows that arrived for it to an inbox, and yield the inbox as a stream.
+    """For each run, copy the rows that arrived for it to an inbox, and yield it as a stream.
 
     A consumer that is run on every yielded stream, with one checkpoint, gets one batch per run
-    and is restarted in between.
+    and is restarted in between. The inbox at `path` remembers its last arrival, so a further call
+    copies only later rows. A crash may make it copy one run's rows again.
     """
     spark = rows.sparkSession
-    inbox = Endpoint(new_folder(spark, "inbox"))
-    for part in arrivals(rows, run_times, arrival):
-        inbox.append(part)
+    inbox, progress = Endpoint(f"{path}/rows"), Store(spark, path)
+    for run_time in run_times:
+        last = F.lit(progress.state.get("last_arrival")).cast("timestamp_ntz")
+        part = visible_at(rows, run_time, arrival).where(last.isNull() | (F.col(arrival) > last))
+        observation = Observation()
+        newest = F.greatest(F.max(arrival), last).cast("string").alias("last_arrival")
+        inbox.append(part.observe(observation, newest))
+        progress.state.update(observation.get)
+        progress.publish()
         yield inbox.read_stream(spark, dict(rows.dtypes))
