@@ -1,5 +1,10 @@
-"""Catalogue jobs over a data folder."""
+"""Catalogue jobs over a data folder.
 
+A job that takes `files` reads those CSV files instead of the folder's `character_lines`.
+"""
+
+import sys
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +15,7 @@ from tidewell.replication.load import read_rows
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS
 from tidewell.sources.tables import read_table
+from tidewell.sources.text_files import read_lines
 from tidewell.sources.topic import decode, read_messages, subscribe
 from tidewell.storage.scratch import new_folder
 from tidewell.streaming.messages import drain_to_text
@@ -18,21 +24,21 @@ SNAPSHOT_DAY = date(2025, 4, 1)
 
 
 def character_csv_import(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Bulk-load a CSV delivery into the typed, keyed character table, and return the table."""
     path = output or new_folder(spark, "characters")
-    delivery.load(read_table(spark, data_dir, "character_lines"), path)
+    delivery.load(_delivered_lines(spark, data_dir, files), path)
     return read_rows(spark, delivery.CHARACTERS, path)
 
 
 def character_delivery_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Merge a CSV delivery into the existing catalogue, and say what happened to each character."""
     path = output or new_folder(spark, "characters")
     delivery.seed_table(read_table(spark, data_dir, "character_rows"), path)
-    return delivery.merge(read_table(spark, data_dir, "character_lines"), path).select(
+    return delivery.merge(_delivered_lines(spark, data_dir, files), path).select(
         "id", "merge_action", "changed_fields", "character_name", "teams", "weight"
     )
 
@@ -55,18 +61,27 @@ def character_snapshot_inferred(spark: SparkSession, data_dir: str) -> DataFrame
     return snapshot.read_records(spark, folder, infer_types=True)
 
 
-def team_counts_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the delivered records per team into the external catalog table `groupteams`."""
-    records = _delivery_as_snapshot(spark, data_dir)
-    return snapshot.count_teams(records, output or new_folder(spark, "groupteams"))
+def team_counts_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: str | None = None,
+    report: Callable[[snapshot.Preview], object] = lambda preview: print(preview, file=sys.stderr),
+) -> DataFrame:
+    """Count the delivered records per team into the external catalog table `groupteams`.
+
+    `report` gets the records' schema and the first five of them.
+    """
+    records = _headerless_records(spark, data_dir, files)
+    return snapshot.count_teams(records, output or new_folder(spark, "groupteams"), report=report)
 
 
 def character_topic_publish(
-    spark: SparkSession, data_dir: str, topic: Endpoint | None = None
+    spark: SparkSession, data_dir: str, topic: Endpoint | None = None, files: str | None = None
 ) -> DataFrame:
     """Publish each delivered record as one JSON message, and return what the topic then holds."""
     topic = topic or Endpoint(f"{new_folder(spark, 'topics')}/characters")
-    snapshot.publish(_delivery_as_snapshot(spark, data_dir), topic)
+    snapshot.publish(_headerless_records(spark, data_dir, files), topic)
     return decode(read_messages(spark, topic)).select("value")
 
 
@@ -114,8 +129,14 @@ def _export_catalogue(spark: SparkSession, data_dir: str, root: str | None, day:
     return snapshot.export(characters, root or new_folder(spark, "snapshots"), day)
 
 
-def _delivery_as_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records by way of a headerless snapshot, which is what the batch jobs read."""
+def _delivered_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_lines(spark, files) if files else read_table(spark, data_dir, "character_lines")
+
+
+def _headerless_records(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    """The records of headerless files: the caller's, or a snapshot of the folder's delivery."""
+    if files:
+        return snapshot.read_records(spark, files)
     records = delivery.records(read_table(spark, data_dir, "character_lines"))
     root = new_folder(spark, "snapshots")
     folder = snapshot.export(records.select(*CHARACTER_FIELDS), root, SNAPSHOT_DAY)

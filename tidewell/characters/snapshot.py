@@ -1,15 +1,20 @@
 """Headerless CSV snapshots of the catalogue, and the jobs that read them."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewell.functions.csv_records import DIALECT
+from tidewell.functions.columns import evaluated_once
+from tidewell.functions.csv_records import DIALECT, split_record
 from tidewell.sources import topic
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import CHARACTER, CHARACTER_FIELDS, TEXT, ddl
+from tidewell.storage.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +23,9 @@ RECORD_SCHEMA = ddl(dict.fromkeys(CHARACTER_FIELDS, TEXT))
 # A quoted field may hold line breaks, so a file is read by one task and must stay small.
 RECORDS_PER_FILE = 1_000_000
 
+# The empty file that marks a folder as a snapshot, whose quotes can be trusted.
+SNAPSHOT_MARKER = "_SNAPSHOT"
+
 PREVIEW_ROWS = 5
 
 _WRITE_OPTIONS = {
@@ -31,6 +39,17 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**DIALECT, "lineSep": "\n", "multiLine": "true"}
 
 
+@dataclass(frozen=True)
+class Preview:
+    """The schema and the first few of the records that a job read."""
+
+    schema: StructType
+    records: list[Row]
+
+    def __str__(self) -> str:
+        return "\n".join([self.schema.treeString(), *map(str, self.records)])
+
+
 def export(rows: DataFrame, root: str, day: date) -> str:
     """Write the snapshot of a day under `root/year/month/day`, in place of an earlier one.
 
@@ -38,6 +57,7 @@ def export(rows: DataFrame, root: str, day: date) -> str:
     """
     folder = f"{root}/{day:%Y/%m/%d}"
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+    Location(rows.sparkSession, f"{folder}/{SNAPSHOT_MARKER}").touch()
     return folder
 
 
@@ -47,24 +67,35 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, *, infer_types: bool = False, one_per_line: bool = False
+    spark: SparkSession, path: str, *, infer_types: bool = False, multi_line: bool = False
 ) -> DataFrame:
     """Headerless CSV with the eleven fields named by position, all as text.
 
-    `infer_types` costs a second pass over the files, and fails unless they have eleven columns.
-    `one_per_line` says that no field holds a line break, so many tasks can share a large file.
+    Each line that is not blank is one record, so a cut-off line cannot swallow the next, and many
+    tasks can share a large file. Quoted fields span lines only in a folder that `export` wrote, or
+    with `multi_line`. `infer_types` costs a second pass, and needs files with eleven columns.
     """
-    reader = spark.read.options(**(DIALECT if one_per_line else _READ_OPTIONS))
+    multi_line = multi_line or Location(spark, f"{path}/{SNAPSHOT_MARKER}").exists()
+    reader = spark.read.options(**(_READ_OPTIONS if multi_line else DIALECT))
     if infer_types and (inferred := reader.csv(path, inferSchema=True)).columns:
         return inferred.toDF(*CHARACTER_FIELDS)
-    return reader.csv(path, RECORD_SCHEMA)
+    if multi_line:
+        return reader.csv(path, RECORD_SCHEMA)
+    record = evaluated_once(split_record("value", CHARACTER_FIELDS)).alias("record")
+    return spark.read.text(path).where(F.trim("value") != "").select(record).select("record.*")
+
 
+def count_teams(
+    records: DataFrame,
+    path: str,
+    table: str = "groupteams",
+    report: Callable[[Preview], object] = log.info,
+) -> DataFrame:
+    """Overwrite an external catalog table with the number of records per whole `Teams` value.
 
-def count_teams(records: DataFrame, path: str, table: str = "groupteams") -> DataFrame:
-    """Overwrite an external catalog table with the number of records per whole `Teams` value."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("schema:\n%s", records.schema.treeString())
-        log.info("first records:\n%s", "\n".join(map(str, records.head(PREVIEW_ROWS))))
+    `report` gets a preview of the records first.
+    """
+    report(Preview(records.schema, records.head(PREVIEW_ROWS)))
     counts = records.groupBy(F.col("Teams").alias("teams")).count()
     counts.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return records.sparkSession.table(table)
