@@ -42,7 +42,7 @@ def test_csv_files_travel_through_table_snapshot_and_topic(spark, tmp_path):
         assert tidewell("compact", table) == 0
         assert tidewell("export-snapshot", table, tmp_path / "snapshots", "2025-04-01") == 0
         assert tidewell("count-teams", snapshot, tmp_path / "counts", "--name", "by_team") == 0
-    assert tidewell("publish", snapshot, config, "--one-per-line") == 0
+    assert tidewell("publish", snapshot, config) == 0
     assert tidewell("drain", config, tmp_path / "text", tmp_path / "checkpoint") == 0
 
     assert len(Store(spark, str(table))["rows"].folders) == 1
@@ -53,11 +53,11 @@ def test_csv_files_travel_through_table_snapshot_and_topic(spark, tmp_path):
         ('{"id":"2","Name":"Ünï \\"Q\\"","Teams":"A,B","Weight":"7.5"}',),
     ]
     rejected = read_quarantine(spark, str(table)).select("document.*", "reason").collect()
-    assert {(Path(row.file_name).name, row.line_no, row.reason) for row in rejected} == {
+    assert sorted((Path(row.file_name).name, row.line_no, row.reason) for row in rejected) == [
         ("1.csv", 4, "line_text:quoting,line_text:field_count"),
         ("2.csv", 4, "id:number"),
         ("2.csv", 5, "line_text:field_count"),
-    }
+    ]
 
 
 def test_an_export_is_restored_and_can_be_queried(spark, tmp_path, path):
@@ -94,6 +94,9 @@ def test_a_stopped_cycle_fails_the_command(tmp_path, path, capsys):
     assert tidewell("cycle", config, path, "--lenient", "--lookback-hours", 72) == 0
     assert "views: done" in capsys.readouterr().out
 
+    assert tidewell("cycle", config, path, "--lenient") == tidewell("compact", f"{path}/views") == 0
+    assert capsys.readouterr().out.count(f"{path}/views/data/") == 2
+
 
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, path, capsys):
     data_dir = write_tables(tmp_path / "data", session_docs=[session(1)])

@@ -7,11 +7,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.builders import price, session
+from tests.builders import event, price, session
 from tests.support import at, largest_task_share, raw_table, rows_of, uuid
 from tidewell.operators.frames import from_rows
 from tidewell.plans.rules import converts
-from tidewell.plans.shop import PRODUCT_PRICE_HISTORY, USER_SESSIONS
+from tidewell.plans.shop import EVENT_LOGS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 from tidewell.replication import reconcile
 from tidewell.replication.load import (
@@ -210,3 +210,22 @@ def test_mended_documents_leave_the_quarantine_without_beating_newer_ones(
 
     assert devices() == {uuid(1): "phone", uuid(2): "unknown"}
     assert rows_of(read_quarantine(spark, path), "document.session_id") == [(uuid(3),)]
+
+
+def test_valid_json_loads_whatever_its_depth_digits_or_names(spark, path):
+    deep = '{"a": [-1.5e3, "\\n", true, {}], "b":' * 1500 + "null" + "}" * 1500
+    valid = [deep, f'{{"n": {"7" * 5000}}}', f'{{"{"é" * 60_000}": []}}']
+    # The broken texts are made up for the test.
+    broken = [deep[:-1], deep + "}", deep.replace("true", "True"), "0" + "7" * 5000]
+    events = [event(no, "01-01", details=text) for no, text in enumerate(valid + broken)]
+    replicate(EVENT_LOGS, raw_table(spark, "event_docs", *events), path)
+    assert {row.details for row in read_rows(spark, EVENT_LOGS, path).collect()} == set(valid)
+
+
+def test_a_bad_document_above_the_mark_is_quarantined_once(spark, path, load):
+    documents = [session(1), session(2, "02-01", device=None)]
+    for _ in range(3):
+        load(*documents)
+    assert rows_of(read_quarantine(spark, path), "reason", "written_in_run") == [
+        ("device:not_null", 1)
+    ]

@@ -10,7 +10,7 @@ import pytest
 from tests.support import rows_of
 from tidewell.characters import snapshot
 from tidewell.functions.csv_records import split_record
-from tidewell.functions.json_values import parse_json
+from tidewell.functions.json_values import is_json, parse_json
 from tidewell.operators.frames import from_rows
 from tidewell.session import prepare
 from tidewell.sources.schemas import CHARACTER, ddl
@@ -61,3 +61,9 @@ def test_json_is_valid_exactly_when_the_json_module_says_so(spark, rng):
     rows = from_rows(prepare(spark), texts, "text STRING")
     for text, parses in rows.select("text", parse_json("text").isNotNull()).collect():
         assert parses == is_valid(text), text
+
+    deep = [["[" * 1001 + text + "]" * 1001] for (text,) in texts[:300] if "]" not in text]
+    padded = [[text + " " * 1001] for (text,) in texts]
+    rows = from_rows(spark, padded + deep, "text STRING")
+    for text, is_accepted in rows.select("text", is_json("text")).collect():
+        assert is_accepted == is_valid(text if text.endswith(" ") else text[1000:-1000]), text

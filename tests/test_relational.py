@@ -1,20 +1,30 @@
 """Mirroring into a relational database. An SQLite file stands in for it."""
 
 import json
+import math
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
+from datetime import datetime
+from decimal import Decimal
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import PythonException
 
 from tests.builders import session
-from tests.support import raw_table, rows_of, uuid
-from tidewell.plans.shop import PRODUCT_PRICE_HISTORY, USER_SESSIONS
+from tests.support import raw_table, rows_of, run_sql, uuid, write_tables
+from tidewell.cli import main
+from tidewell.plans.shop import PLANS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
+from tidewell.registry import sql_definition
+from tidewell.replication import jobs, targets
 from tidewell.replication.jobs import relational_price_rows
 from tidewell.replication.load import read_rows, replicate
 from tidewell.replication.relational import RelationalTable, mirror, upsert_statement
+from tidewell.sources.endpoint import Endpoint
+from tidewell.sources.schemas import JSON_FIELDS, NATIVE_NAMES
 
 VISITS = replace(USER_SESSIONS, columns=["session_id", "device", "pages_visited"])
 
@@ -65,3 +75,66 @@ def test_statements_use_and_quote_the_databases_names(target):
         ' ON CONFLICT ("k") DO UPDATE SET "a""b" = excluded."a""b"'
     )
     assert upsert_statement(target, ["k"], ["k"]).endswith("DO NOTHING")
+
+
+def as_json_value(value):
+    if isinstance(value, dict):
+        return {NATIVE_NAMES.get(name, name): as_json_value(own) for name, own in value.items()}
+    if isinstance(value, list):
+        return list(map(as_json_value, value))
+    if isinstance(value, float | Decimal):
+        return float(value) if math.isfinite(value) else json.dumps(value)
+    return value.isoformat() if isinstance(value, datetime) else value
+
+
+def test_a_folder_and_a_database_get_the_replicated_rows(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(targets, "BATCH_SIZES", dict.fromkeys(PLANS, 7))
+    database = Endpoint(format="sqlite3", options={"database": tmp_path / "db", "timeout": 60})
+    in_folder = rows_of(jobs.relational_mirror(spark, data_dir))
+    assert rows_of(jobs.relational_mirror(spark, data_dir, target=database)) == in_folder
+
+    for collection, plan in PLANS.items():
+        name = plan.name.replace("price_history", "prices")
+        sql = sql_definition(getattr(jobs, f"replicate_{name}"))
+        key, expected, batches = plan.keys[0], [], {}
+        sent = f"SELECT run_no, max(last_modified), {key} FROM taken GROUP BY ALL ORDER BY ALL"
+        sent = run_sql(data_dir, sql[: sql.rindex("\nSELECT")] + sent).to_pylist()
+        for run_no, rows in groupby(sent, itemgetter("run_no")):
+            batches |= {row[key]: (run_no, place // 7 + 1) for place, row in enumerate(rows)}
+        for row in sorted(run_sql(data_dir, sql).to_pylist(), key=itemgetter(key)):
+            nested = {field: json.loads(row[field]) for field in JSON_FIELDS if field in row}
+            values = as_json_value(row) | nested
+            expected.append((row[key], row["last_modified"], *batches[row[key]], values))
+        found = [(*row[1:5], json.loads(row[5])) for row in in_folder if row[0] == collection]
+        assert found == expected
+
+
+def test_missing_tables_are_defined_with_their_constraints(spark):
+    assert targets.TargetTable.of(spark, "review_docs").definition == (
+        'CREATE TABLE IF NOT EXISTS "moderation_queue" ("review_id" UUID NOT NULL,'
+        ' "user_id" UUID NOT NULL, "product_id" UUID NOT NULL, "review_text" TEXT NOT NULL,'
+        ' "rating" INT NOT NULL CHECK ("rating" BETWEEN 1 AND 5),'
+        ' "moderation_status" VARCHAR(20) NOT NULL, "flags" JSONB NOT NULL,'
+        ' "submitted_at" TIMESTAMP NOT NULL, "last_modified" TIMESTAMP NOT NULL,'
+        ' PRIMARY KEY ("review_id"))'
+    )
+
+
+def test_the_command_makes_up_for_an_early_batch_that_failed(spark, tmp_path, path, target):
+    sessions = [session(1, "01-01"), session(2, "01-02")]
+    data_dir = write_tables(tmp_path / "data", session_docs=sessions)
+    config = tmp_path / "endpoints.toml"
+    sources = "".join(f'{name}.path = "{data_dir}/{name}.parquet"\n' for name in PLANS)
+    database = f'[target]\nformat = "sqlite3"\noptions.database = "{tmp_path}/mirror.db"'
+    config.write_text(sources + database)
+
+    def send_only_the_last(self, table, batches, send=targets.DatabaseTarget.send):
+        send(self, table, batches.where("last_modified > '2025-01-01'"))
+        raise RuntimeError("a made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(targets.DatabaseTarget, "send", send_only_the_last)
+        main(["mirror", str(config), path])
+    assert execute(target, "SELECT session_id FROM user_sessions") == [(uuid(2),)]
+    assert main(["mirror", str(config), path]) == 0
+    assert execute(target, "SELECT count(*) FROM user_sessions") == [(2,)]

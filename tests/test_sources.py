@@ -1,6 +1,7 @@
 """Endpoints and connectors. Python data sources stand in for Kafka and the document store."""
 
 import json
+from dataclasses import replace
 from datetime import UTC
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from tests.support import at, rows_of
 from tidewell.operators.frames import from_rows
+from tidewell.plans.shop import PRODUCT_PRICE_HISTORY
+from tidewell.replication.lateness import find_late_documents
+from tidewell.replication.load import replicate
 from tidewell.sources import topic
 from tidewell.sources.document_store import read_collection
 from tidewell.sources.endpoint import Endpoint, load_endpoints
@@ -70,21 +74,27 @@ def test_kafka_records_are_read_from_the_start_of_the_configured_topic(spark, mo
     assert json.loads(message.value) == {"subscribe": "heroes", "startingoffsets": "earliest"}
 
 
-def test_documents_are_read_under_the_stores_own_field_names(spark):
+def test_documents_are_read_under_the_stores_own_field_names(spark, path):
     stored = {
         "_id": "first",
         "product_id": "p",
         "price_changes": [{"date": at("01-01"), "price": 2.5}],
         "timestamp": at("01-02"),
         "last_modified": at("01-03"),
+        "seen": at("01-04"),
     }
     register_connector(spark, "mongodb", lambda _, schema: [tuple(map(stored.get, schema.names))])
     prices = read_collection(spark, Endpoint(format="mongodb"), "price_docs")
-    events = read_collection(spark, Endpoint(format="mongodb"), "event_docs")
+    events = read_collection(spark, Endpoint(format="mongodb", arrival_field="seen"), "event_docs")
 
     assert prices.columns == list(TABLES["price_docs"])
     assert rows_of(prices, "product_id", "price_changes.price_date") == [("p", [at("01-01")])]
-    assert rows_of(events, "event_time", "stored_at") == [(at("01-02"), at("01-03"))]
+    assert rows_of(events, "event_time", "stored_at") == [(at("01-02"), at("01-04"))]
+    assert find_late_documents({"event_docs": events}).isEmpty()
+    with pytest.raises(ValueError, match="arrival_field"):
+        find_late_documents({"price_docs": prices})
+    with pytest.raises(ValueError, match="arrival_field"):
+        replicate(replace(PRODUCT_PRICE_HISTORY, arrival="stored_at"), prices, path)
 
 
 def test_a_database_table_is_read_in_the_declared_types(spark):

@@ -18,12 +18,14 @@ from tidewell.dumps.documents import read_export
 from tidewell.registry import all_jobs
 from tidewell.replication.cycle import Database, run_cycle
 from tidewell.replication.load import read_rows
+from tidewell.replication.targets import mirror_collections, open_target
 from tidewell.sources.document_store import read_sources
 from tidewell.sources.endpoint import load_endpoints
 from tidewell.sources.text_files import read_lines
 from tidewell.sources.topic import subscribe
-from tidewell.storage.store import ROWS, Store
-from tidewell.streaming.messages import drain_to_text
+from tidewell.storage.scratch import releasing_steps
+from tidewell.storage.store import Store
+from tidewell.streaming.messages import drain_to_table, drain_to_text
 
 
 class CommandError(Exception):
@@ -38,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     command = arguments.pop("command")
     try:
-        command(**arguments)
+        with releasing_steps():
+            command(**arguments)
     except CommandError as error:
         log.error("%s", error)
         return 1
@@ -60,6 +63,13 @@ def cycle(config: str, database: str, lenient: bool, lookback_hours: float) -> N
         raise CommandError(errors[0])
 
 
+def mirror(config: str, work: str) -> None:
+    """Create the configured target's missing tables, and send it the seven collections' changes."""
+    spark, endpoints = _session(), load_endpoints(config)
+    target = open_target(spark, endpoints["target"])
+    mirror_collections(read_sources(spark, endpoints), target, work)
+
+
 def restore(export: str, database: str) -> None:
     """Load JSON-lines files, named after their collections, into the tables and views."""
     spark = _session()
@@ -76,7 +86,8 @@ def sql(database: str, query: str, save: str | None) -> None:
 def compact(table: str) -> None:
     """Merge a table's upserts for faster reading, and list the folders that it no longer uses."""
     store = Store(_session(), table)
-    store.compact(ROWS)
+    for name in store:
+        store.compact(name)
     store.publish()
     print(*store.unused_paths(), sep="\n")
 
@@ -94,7 +105,7 @@ def export_snapshot(table: str, root: str, day: date) -> None:
 def count_teams(files: str, path: str, name: str, **reading: bool) -> None:
     """Count the records of headerless CSV files per team into an external catalog table."""
     records = snapshot.read_records(_session(), files, **reading)
-    snapshot.count_teams(records, path, name).show()
+    snapshot.count_teams(records, path, name, report=print).show()
 
 
 def publish(files: str, config: str, **reading: bool) -> None:
@@ -108,6 +119,11 @@ def drain(config: str, path: str, checkpoint: str) -> None:
     drain_to_text(subscribe(_session(), load_endpoints(config)["topic"]), path, checkpoint)
 
 
+def receive(config: str, path: str, name: str) -> None:
+    """Add the configured topic's new messages to a catalog table, then stop."""
+    drain_to_table(subscribe(_session(), load_endpoints(config)["topic"]), path, name)
+
+
 def jobs() -> None:
     """List the jobs that `run` knows."""
     for name, job in all_jobs().items():
@@ -141,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(cycle, "config", "database")
     options.add_argument("--lenient", action="store_true", help="quarantine violations and go on")
     options.add_argument("--lookback-hours", type=float, default=0, help="read behind the marks")
+    add(mirror, "config", "work")
     add(restore, "export", "database")
     add(sql, "database", "query").add_argument("--save", help=save_help)
     add(compact, "table")
@@ -150,8 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--name", default="groupteams", help="the table's name in the catalog")
     options.add_argument("--infer-types", action="store_true", help="read the files twice for it")
     for reading in (options, add(publish, "files", "config")):
-        reading.add_argument("--one-per-line", action="store_true", help="split files at line ends")
+        reading.add_argument("--multi-line", action="store_true", help="let quotes span lines")
     add(drain, "config", "path", "checkpoint")
+    options = add(receive, "config", "path")
+    options.add_argument("--name", default="received_messages", help="the name in the catalog")
     add(jobs)
     options = add(run, "job", "data_dir")
     options.add_argument("--output", help="the folder for the tables that the job keeps")

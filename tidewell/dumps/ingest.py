@@ -15,6 +15,7 @@ from tidewell.plans.rules import breaks_any
 from tidewell.plans.shop import PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.replication.cycle import Database, run_cycle
 from tidewell.replication.shaping import QUARANTINE, REJECTED, SKIPPED
+from tidewell.sources.document_store import unrecorded_arrival
 from tidewell.sources.schemas import COLLECTIONS
 from tidewell.storage.store import ROUTE, Store
 
@@ -27,6 +28,9 @@ Landed = dict[str, DataFrame]
 
 _LINE_COLUMNS = ("line_id", "collection_name", "outcome")
 
+# What tells a line that is landed again from the line at the same place of another export.
+_LINE_KEY = ["line_id", "line_hash"]
+
 
 def stage_collections(lines: DataFrame, store: Store) -> Landed:
     """Sort a mixed export into one typed table per collection.
@@ -62,9 +66,8 @@ def restore(lines: DataFrame, database: Database) -> None:
     Of a key's versions with one change time, the later line wins.
     """
     landed = stage_collections(lines, Store(database.spark, f"{database.path}/staging"))
-    doc_id, stored_at = F.col("line_id").alias("doc_id"), F.col("last_modified").alias("stored_at")
     collections = {
-        name: landed[name].select(doc_id, *fields, stored_at)
+        name: landed[name].select(F.col("line_id").alias("doc_id"), *fields, unrecorded_arrival())
         for name, fields in COLLECTIONS.items()
     }
     run_cycle(collections, database, strict=False)
@@ -116,6 +119,7 @@ def _load(
 
 def _land(parsed: DataFrame, is_good: Column, exported: Iterable[str], store: Store) -> Landed:
     """Publish the good lines of the `exported` collections, and quarantine all other lines."""
+    parsed = parsed.withColumn("line_hash", F.xxhash64("collection_name", "line_text"))
     route = F.when(~is_good, QUARANTINE)
     layouts = {QUARANTINE: ["line_text"]}
     for exported_name in exported:
@@ -123,8 +127,8 @@ def _land(parsed: DataFrame, is_good: Column, exported: Iterable[str], store: St
         route = route.when(F.col("collection_name") == exported_name, collection)
         layouts[collection] = list(COLLECTIONS[collection])
     for name, columns in layouts.items():
-        fields = [parsed.schema[column] for column in (*_LINE_COLUMNS, *columns)]
-        store.declare(name, StructType(fields))
+        fields = [parsed.schema[column] for column in (*_LINE_COLUMNS, *columns, "line_hash")]
+        store.declare(name, StructType(fields), _LINE_KEY)
 
     routed = (
         parsed.drop("document")
@@ -133,4 +137,4 @@ def _land(parsed: DataFrame, is_good: Column, exported: Iterable[str], store: St
     )
     received = store.append_routed(routed, list(layouts))
     store.publish()
-    return {name: dataset.read() for name, dataset in received.items()}
+    return {name: dataset.read().drop("line_hash") for name, dataset in received.items()}

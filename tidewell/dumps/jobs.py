@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.dumps import ingest, json_columns
+from tidewell.dumps.documents import read_export
 from tidewell.replication.cycle import Database
 from tidewell.sources.tables import read_table
 from tidewell.storage.scratch import new_folder
@@ -10,12 +11,15 @@ from tidewell.storage.store import Store
 
 
 def dump_ingest_collections(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Land a mixed export in seven staging tables, and count the lines that were staged or lost."""
+    """Land a mixed export in seven staging tables, and count the lines that were staged or lost.
+
+    The export is the folder's `dump_lines`, unless `files` names JSON-lines files.
+    """
+    lines = read_export(spark, files) if files else read_table(spark, data_dir, "dump_lines")
     store = Store(spark, output or new_folder(spark, "staging"))
-    landed = ingest.stage_collections(read_table(spark, data_dir, "dump_lines"), store)
-    return ingest.count_outcomes(landed)
+    return ingest.count_outcomes(ingest.stage_collections(lines, store))
 
 
 def dump_restore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +54,12 @@ def canonical_search_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_json_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export price histories as JSON for a database's JSON column, and return them as read back."""
-    path = output or new_folder(spark, "price_histories")
-    json_columns.write_price_histories(read_table(spark, data_dir, "price_docs"), path)
-    return json_columns.read_price_histories(spark, path)
+    """Export price histories as JSON for a database's JSON column, and return them as read back.
+
+    The store at `output` names the folder of the newest complete export as `files` in its state.
+    """
+    store = Store(spark, output or new_folder(spark, "price_histories"))
+    store.state["files"] = files = store.new_path()
+    json_columns.write_price_histories(read_table(spark, data_dir, "price_docs"), files)
+    store.publish()
+    return json_columns.read_price_histories(spark, files)

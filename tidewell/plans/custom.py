@@ -1,11 +1,14 @@
 """Tables beside the shop's seven. They also show how to write a plan of one's own."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewell.plans.rules import not_null
-from tidewell.plans.shop import SUPPORT_TICKETS, USER_SESSIONS
+from tidewell.plans.shop import PLANS, SUPPORT_TICKETS, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 
 # Each user's latest review of each product: a key of two columns, and a computed column.
@@ -41,3 +44,20 @@ UNCHECKED_SESSIONS = replace(
     shape_rules=[not_null("session_id"), not_null("last_modified")],
     constraints=[],
 )
+
+
+def _lowered_ids(columns: Sequence[str]) -> dict[str, Column]:
+    return {name: F.lower(name) for name in columns if name.endswith("_id")}
+
+
+# The collections that hold users' data, each as a table of all its documents that have a key.
+USER_DATA = {
+    name: replace(
+        plan,
+        transform=partial(_lowered_ids, plan.columns),
+        shape_rules=[not_null(plan.keys[0])],
+        constraints=[],
+    )
+    for name, plan in PLANS.items()
+    if "user_id" in plan.columns
+}

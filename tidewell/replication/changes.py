@@ -15,17 +15,18 @@ from tidewell.operators.ordered import (
     with_running,
 )
 from tidewell.operators.versions import newest, versions_of
-from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import DOCUMENT_VERSION
+from tidewell.storage.store import save
 
 
 def export_changes(
-    documents: DataFrame, mark: datetime, target: Endpoint, batch_size: int = 1000
+    documents: DataFrame, mark: datetime, path: str, batch_size: int = 1000
 ) -> DataFrame:
     """Write the changes after `mark` for a database that applies them one by one.
 
     `apply_no` counts from 1 in order of change, so the last write of a key wins, and `batch_no`
-    cuts that order into commits. The store's own `doc_id` is returned but not written.
+    cuts that order into commits. The store's own `doc_id` is returned but not written. The store
+    at `path` has one dataset per mark, named by its ISO text, which a further call replaces.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -33,7 +34,7 @@ def export_changes(
     numbered = with_row_number(changes, DOCUMENT_VERSION, "apply_no").select(
         "apply_no", F.ceil(F.col("apply_no") / batch_size).alias("batch_no"), *changes.columns
     )
-    target.append(numbered.drop("doc_id"), batchsize=str(batch_size))
+    save(numbered.drop("doc_id"), path, mark.isoformat())
     return numbered
 
 

@@ -11,20 +11,30 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.frames import from_rows, union_all
+from tidewell.operators.frames import from_rows, union_all, union_labelled
 from tidewell.plans.custom import (
     LATEST_VERDICTS,
     TICKETS_BY_ARRIVAL,
     UNCHECKED_EVENTS,
     UNCHECKED_SESSIONS,
+    USER_DATA,
 )
 from tidewell.plans.schedule import RUN_TIMES, RunTimes, visible_at
 from tidewell.plans.shop import PLANS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.plans.table import TablePlan
 from tidewell.plans.views import SUPPORT_EFFICIENCY, USER_ACTIVITY, ViewPlan
-from tidewell.replication import audits, changes, lateness, reconcile, relational, views
+from tidewell.replication import (
+    audits,
+    changes,
+    erasure,
+    lateness,
+    reconcile,
+    relational,
+    targets,
+    views,
+)
 from tidewell.replication.cycle import VIEWS_STEP, Database, run_cycle
-from tidewell.replication.load import RUN, read_rows, read_run_log, replicate, stage_changes
+from tidewell.replication.load import RUN, read_rows, read_run_log, replicate, stage, stage_changes
 from tidewell.session import in_parallel
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.tables import read_collections, read_table
@@ -197,6 +207,47 @@ def relational_price_rows(
     return relational.encode(read_rows(spark, PRODUCT_PRICE_HISTORY, path))
 
 
+def relational_mirror(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: Endpoint | None = None
+) -> DataFrame:
+    """Carry all seven collections to a relational target, run after run, and return its rows.
+
+    Unless `target` names a database, a folder under `output` stands in for it.
+    """
+    root = output or new_folder(spark, "mirror")
+    destination = targets.open_target(spark, target or Endpoint(f"{root}/target"))
+    collections = read_collections(spark, data_dir)
+    for run_time in RUN_TIMES:
+        visible = {name: visible_at(documents, run_time) for name, documents in collections.items()}
+        targets.mirror_collections(visible, destination, f"{root}/work")
+    return targets.read_mirrored(destination, f"{root}/work")
+
+
+def dormant_user_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = datetime(2025, 3, 1),
+) -> DataFrame:
+    """Store the five tables that hold users' data, erase the long inactive, and list what is left."""
+    database = Database(spark, output or new_folder(spark, "database"))
+    tables = {plan.name: Store(spark, database.table_path(plan)) for plan in USER_DATA.values()}
+
+    def load(name: str) -> None:
+        table = tables[USER_DATA[name].name]
+        stage(USER_DATA[name], read_table(spark, data_dir, name), table, in_order=False)
+        table.publish()
+
+    def rows_left(plan: TablePlan) -> DataFrame:
+        key = F.col(plan.keys[0]).alias("row_key")
+        return database.table(plan).select(key, "user_id", "last_modified")
+
+    in_parallel(spark, load, USER_DATA)
+    erasure.erase_dormant_users(tables, database.views(), cutoff)
+    left = {name: rows_left(plan) for name, plan in USER_DATA.items()}
+    return union_labelled(left, "source_table")
+
+
 def user_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return each user's number of sessions, their mean seconds and the pages viewed."""
     return _stored_view(USER_ACTIVITY, read_table(spark, data_dir, "session_docs"), output)
@@ -232,8 +283,8 @@ def changes_in_apply_order(
 ) -> DataFrame:
     """Export the session changes after a mark, numbered and cut into commit batches."""
     documents = read_table(spark, data_dir, "session_docs")
-    target = Endpoint(output or new_folder(spark, "session_changes"))
-    numbered = changes.export_changes(documents, mark, target, batch_size)
+    path = output or new_folder(spark, "session_changes")
+    numbered = changes.export_changes(documents, mark, path, batch_size)
     return numbered.select("apply_no", "batch_no", "doc_id", "session_id", "last_modified")
 
 
@@ -284,7 +335,7 @@ def lookback_tradeoff(
 
 
 def runaway_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents dated in the future whose mark makes hourly loads miss others."""
+    """List the documents that hourly loads miss only because a fast clock set the mark."""
     return lateness.find_runaway_marks(read_collections(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.times import hour_of, seconds_between, timestamp
 from tidewell.operators.frames import union_labelled
 from tidewell.replication.audits import for_every_collection
-from tidewell.sources.document_store import Collections
+from tidewell.sources.document_store import Collections, require_recorded
 from tidewell.storage.scratch import materialize
 
 
@@ -68,26 +68,15 @@ def count_missed(collections: Collections, lookback_hours: Sequence[int]) -> Dat
 
 
 def find_runaway_marks(collections: Collections) -> DataFrame:
-    """The marks that a fast clock set, with the documents missed while they lay in the future.
+    """The documents that hourly loads miss only because a fast clock set the mark.
 
-    `set_by_doc_id` is the first stored document that has the mark as its change time.
+    They lie above the `sound_mark`, which leaves out documents dated after their own arrival, and
+    not above the real one. `set_by_doc_id` is the first stored document with the mark's time.
     """
-    runaways = materialize(
-        _with_hourly_marks(collections)
-        .where((F.col("behind_seconds") >= 0) & (F.col("high_water_mark") > F.col("stored_at")))
-        .groupBy("source_table", "high_water_mark")
-        .agg(
-            F.count("*").alias("missed"),
-            F.min("stored_at").alias("first_missed_at"),
-            F.max("stored_at").alias("last_missed_at"),
-        )
-    )
-    return (
-        _change_times(collections)
-        .withColumnRenamed("last_modified", "high_water_mark")
-        .join(runaways, ["source_table", "high_water_mark"])
-        .groupBy(runaways.columns)
-        .agg(F.min_by("doc_id", F.struct("stored_at", "doc_id")).alias("set_by_doc_id"))
+    is_above_sound_mark = F.isnull("sound_mark") | (F.col("last_modified") > F.col("sound_mark"))
+    marked = _with_hourly_marks(collections, "sound_mark", "set_by_doc_id")
+    return marked.where((F.col("behind_seconds") >= 0) & is_above_sound_mark).select(
+        "source_table", "doc_id", "last_modified", "sound_mark", "high_water_mark", "set_by_doc_id"
     )
 
 
@@ -113,6 +102,8 @@ def estimate_storage_lag(
 
 
 def _change_times(collections: Collections) -> DataFrame:
+    for documents in collections.values():
+        require_recorded(documents, "stored_at")
     times = {
         name: documents.select("doc_id", "last_modified", "stored_at")
         for name, documents in collections.items()
@@ -120,16 +111,35 @@ def _change_times(collections: Collections) -> DataFrame:
     return union_labelled(times, "source_table").where(F.isnotnull("last_modified"))
 
 
-def _with_hourly_marks(collections: Collections) -> DataFrame:
-    """Each document with the mark that loads at every full hour had reached when it was stored."""
+def _with_hourly_marks(collections: Collections, *details: str) -> DataFrame:
+    """Each document with the mark that loads at every full hour had reached when it was stored.
+
+    `details` may ask for the columns `sound_mark` and `set_by_doc_id` as well.
+    """
     times = _change_times(collections).withColumn("hour", hour_of("stored_at"))
     # The window runs over one row per hour of history, not over documents.
     by_hour = Window.partitionBy("source_table").orderBy("hour")
-    mark = F.max("newest").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    changed_at, stored_at = F.col("last_modified"), F.col("stored_at")
+    # Of documents with one change time, this is greatest for the first stored and smallest id.
+    rank = F.struct(
+        changed_at, seconds_between(stored_at, changed_at), F.bitwise_not("doc_id"), "doc_id"
+    )
     marks = (
         times.groupBy("source_table", "hour")
-        .agg(F.max("last_modified").alias("newest"))
-        .select("source_table", "hour", mark.alias("high_water_mark"))
+        .agg(
+            F.max(changed_at).alias("newest"),
+            F.max(F.when(changed_at <= stored_at, changed_at)).alias("newest_sound"),
+            F.max(rank).alias("setter"),
+        )
+        .select(
+            "source_table",
+            "hour",
+            F.max("newest").over(earlier).alias("high_water_mark"),
+            F.max("newest_sound").over(earlier).alias("sound_mark"),
+            F.max("setter").over(earlier)["doc_id"].alias("set_by_doc_id"),
+        )
+        .select("source_table", "hour", "high_water_mark", *details)
     )
     return times.join(materialize(marks), ["source_table", "hour"]).withColumn(
         "behind_seconds", seconds_between("last_modified", "high_water_mark")

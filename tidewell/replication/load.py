@@ -18,6 +18,8 @@ from tidewell.functions.columns import named
 from tidewell.operators.frames import join_null_safe
 from tidewell.plans.table import TablePlan
 from tidewell.replication.shaping import FAULT, QUARANTINE, REJECTED, SKIPPED, route_documents
+from tidewell.replication.tombstones import without_erased
+from tidewell.sources.document_store import require_recorded
 from tidewell.storage.store import ROWS, Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 # The stored column that says which load wrote a row.
 RUN = "written_in_run"
 
+# Minus the run. A bad document that is read again keeps the entry of the run that first met it.
+_SENIORITY = "_seniority"
+
 _REPORT_SCHEMA = (
     "table STRING, run_no INT, docs_read BIGINT, rows_written BIGINT, docs_skipped BIGINT, "
     "docs_rejected BIGINT, keys_updated BIGINT"
@@ -113,6 +118,7 @@ def stage_changes(
     plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None = None
 ) -> StagedLoad:
     """Stage the documents that lie above the mark, or within `lookback` below it."""
+    require_recorded(documents, plan.mark_column)
     marked = F.col(plan.mark_column)
     if high_water_mark(table) is None:
         return stage(plan, documents.where(marked.isNotNull()), table)
@@ -139,7 +145,7 @@ def stage(
     greatest version of a key wins whenever it was loaded. The first load settles this for the
     table. A row is held back if `newer_than` has its key in the same or a greater version.
     """
-    entries = route_documents(plan, documents)
+    entries = without_erased(route_documents(plan, documents), table)
     _declare(plan, entries.schema, table, in_order)
     before = table[ROWS]
     if not in_order and not before.version:
@@ -155,7 +161,7 @@ def stage(
         entries.observe(observation, *_load_figures(), _new_mark(plan, table))
         .where("_is_new")
         .drop("_documents", "_is_new")
-        .withColumn(RUN, F.lit(last_run_no(table) + 1))
+        .withColumns(run_columns(last_run_no(table) + 1))
     )
     written = table.append_routed(routed, [ROWS, QUARANTINE])
     figures = dict(observation.get)
@@ -182,6 +188,17 @@ def create_table(plan: TablePlan, documents: DataFrame, path: str) -> None:
         table.publish()
 
 
+def declare_quarantine(entry: StructType, table: Store) -> None:
+    """Give a table the quarantine for entries of this schema, which holds a document once."""
+    runs = [StructField(name, IntegerType()) for name in (RUN, _SENIORITY)]
+    table.declare(QUARANTINE, StructType([entry[FAULT], *runs]), [FAULT], [_SENIORITY])
+
+
+def run_columns(run_no: int) -> dict[str, Column]:
+    """The columns that a run adds to the entries that it writes."""
+    return {RUN: F.lit(run_no), _SENIORITY: F.lit(-run_no)}
+
+
 def high_water_mark(table: Store) -> str | None:
     """The greatest value of a table's mark column. It is stored with the rows to save a scan."""
     return table.state.get("high_water_mark")
@@ -219,7 +236,7 @@ def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -
     row = [entry[name] for name in plan.stored_columns]
     later_loads_win = in_order and not plan.arrival
     table.declare(ROWS, StructType([*row, run]), plan.keys, () if later_loads_win else plan.version)
-    table.declare(QUARANTINE, StructType([entry[FAULT], run]))
+    declare_quarantine(entry, table)
 
 
 def _compared_with(stored: DataFrame, plan: TablePlan, entries: DataFrame) -> DataFrame:

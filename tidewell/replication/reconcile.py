@@ -10,6 +10,7 @@ from tidewell.operators.frames import join_null_safe, union_all
 from tidewell.plans.table import TablePlan
 from tidewell.replication.load import StagedLoad, rank_in, stage, stage_rows
 from tidewell.replication.shaping import FAULT, QUARANTINE, accepted_rows
+from tidewell.replication.tombstones import without_erased
 from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
     values = sorted(set(plan.columns) - set(plan.keys))
     differing = (F.when(~F.equal_null(f"source.{name}", f"stored.{name}"), name) for name in values)
     changed_columns = F.concat_ws(",", *differing)
-    return (
+    findings = (
         union_all([in_source, in_table])
         .groupBy(*plan.keys)
         .agg(
@@ -48,6 +49,7 @@ def compare(plan: TablePlan, documents: DataFrame, table: Store) -> DataFrame:
             F.when(~is_missing, changed_columns).alias("changed_columns"),
         )
     )
+    return without_erased(findings, table)
 
 
 def repair(plan: TablePlan, documents: DataFrame, path: str) -> DataFrame:

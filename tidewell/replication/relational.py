@@ -4,11 +4,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StructType, TimestampNTZType
 
 from tidewell.functions.json_text import to_iso_json
 from tidewell.plans.table import TablePlan
@@ -18,6 +21,17 @@ from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
 
+JSON = "JSONB"
+
+# The database's names for those of Spark's types that it calls something else.
+_SQL_TYPES = {
+    "string": "TEXT",
+    "double": "DOUBLE PRECISION",
+    "timestamp_ntz": "TIMESTAMP",
+    "array": JSON,
+    "struct": JSON,
+}
+
 
 @dataclass(frozen=True)
 class RelationalTable:
@@ -66,41 +80,93 @@ def mirror(
     log.info("sent %d rows to %s", sent, target.name)
 
 
-def upsert(rows: DataFrame, keys: Sequence[str], target: RelationalTable) -> int:
+def upsert(
+    rows: DataFrame, keys: Sequence[str], target: RelationalTable, batch_column: str | None = None
+) -> int:
     """Insert rows or replace those with the same `keys`, and return how many were sent.
 
-    `rows` holds each key once, so tasks never wait for each other and a retry changes nothing.
+    `rows` holds each key once, so tasks never wait for each other and a retry changes nothing. A
+    batch is one statement and one transaction. It ends at the target's `batch_size`, and where the
+    value of `batch_column` changes, which is not sent. Times and decimals travel as text.
     """
-    statement = upsert_statement(target, rows.columns, keys)
+    columns = [column for column in rows.schema if column.name != batch_column]
+    names = [column.name for column in columns]
+    head, row_marks, tail = _upsert_parts(target, names, keys)
     connect, batch_size = target.connect, target.batch_size
 
     # A local function is shipped by value, so executors need not have this package installed.
-    def send(batches):
+    def send(arriving):
+        records = (row for part in arriving for row in zip(*part.to_pydict().values(), strict=True))
         with closing(connect()) as connection:
-            for batch in batches:
-                for start in range(0, batch.num_rows, batch_size):
-                    columns = batch.slice(start, batch_size).to_pydict().values()
-                    connection.cursor().executemany(statement, list(zip(*columns, strict=True)))
+            for _, run in groupby(records, itemgetter(0)):
+                while batch := list(islice(run, batch_size)):
+                    statement = head + ", ".join([row_marks] * len(batch)) + tail
+                    values = [value for row in batch for value in row[1:]]
+                    connection.cursor().execute(statement, values)
                     connection.commit()
-                yield batch.select([0])
+                    yield pa.record_batch({"sent": [len(batch)]})
 
-    spread = rows.repartition(target.connections, *keys)
-    return spread.mapInArrow(send, StructType([rows.schema[0]])).count()
+    group = F.col(batch_column) if batch_column else F.pmod(F.hash(*keys), target.connections)
+    textual = TimestampNTZType | DecimalType
+    texts = {c.name: F.col(c.name).cast("string") for c in columns if isinstance(c.dataType, textual)}
+    return (
+        rows.select(group.alias("_batch"), *names)
+        .withColumns(texts)
+        .repartitionById(target.connections, (F.col("_batch") % target.connections).cast("int"))
+        .sortWithinPartitions("_batch")
+        .mapInArrow(send, "sent BIGINT")
+        .agg(F.zeroifnull(F.sum("sent")))
+        .first()[0]
+    )
 
 
 def upsert_statement(target: RelationalTable, columns: Sequence[str], keys: Sequence[str]) -> str:
     """The statement that writes one row, with a parameter per column."""
-    table = ".".join(map(_quoted, target.name.split(".")))
-    names = {column: _quoted(target.renamed.get(column, column)) for column in columns}
+    return "".join(_upsert_parts(target, columns, keys))
+
+
+def column_types(plan: TablePlan, schema: StructType) -> dict[str, str]:
+    """The database's type for each column: the one that a rule asks for, or else the nearest."""
+    rules = [rule for rule in (*plan.shape_rules, *plan.constraints) if rule.sql_type]
+    asked = {rule.column: rule.sql_type for rule in rules}
+    return {
+        column.name: asked.get(column.name)
+        or _SQL_TYPES.get(column.dataType.typeName(), column.dataType.simpleString().upper())
+        for column in schema
+    }
+
+
+def create_statement(plan: TablePlan, schema: StructType, renamed: Mapping[str, str]) -> str:
+    """The statement that defines a plan's table, with its key and constraints, unless it exists.
+
+    A column with any rule may not be null.
+    """
+    names = {column: quoted(renamed.get(column, column)) for column in schema.names}
+    entries = []
+    for column, kind in column_types(plan, schema).items():
+        rules = [rule for rule in (*plan.shape_rules, *plan.constraints) if rule.column == column]
+        checks = (f" CHECK ({names[column]} {rule.sql_check})" for rule in rules if rule.sql_check)
+        entries.append(f"{names[column]} {kind}{' NOT NULL' if rules else ''}{''.join(checks)}")
+    entries.append(f"PRIMARY KEY ({', '.join(names[key] for key in plan.keys)})")
+    return f"CREATE TABLE IF NOT EXISTS {quoted(plan.name)} ({', '.join(entries)})"
+
+
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _upsert_parts(
+    target: RelationalTable, columns: Sequence[str], keys: Sequence[str]
+) -> tuple[str, str, str]:
+    """An upsert's text before its rows, for each row, and after them."""
+    table = ".".join(map(quoted, target.name.split(".")))
+    names = {column: quoted(target.renamed.get(column, column)) for column in columns}
     others = [name for column, name in names.items() if column not in keys]
     assignments = ", ".join(f"{name} = excluded.{name}" for name in others)
+    action = f"UPDATE SET {assignments}" if others else "NOTHING"
     return (
-        f"INSERT INTO {table} ({', '.join(names.values())})"
-        f" VALUES ({', '.join([target.placeholder] * len(names))})"
-        f" ON CONFLICT ({', '.join(names[key] for key in keys)})"
-        + (f" DO UPDATE SET {assignments}" if others else " DO NOTHING")
+        f"INSERT INTO {table} ({', '.join(names.values())}) VALUES ",
+        f"({', '.join([target.placeholder] * len(names))})",
+        f" ON CONFLICT ({', '.join(names[key] for key in keys)}) DO {action}",
     )
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'

@@ -1,4 +1,4 @@
--- Marks that lay in the future when they made a load miss documents.
+-- Documents that lie between the mark without future-dated documents and the real one.
 WITH docs AS (
     SELECT 'session_docs' AS source_table, doc_id, last_modified, stored_at FROM session_docs
     UNION ALL
@@ -15,20 +15,16 @@ WITH docs AS (
     SELECT 'search_docs', doc_id, last_modified, stored_at FROM search_docs
 ),
 marked AS (
-    SELECT *, max(last_modified) OVER (
-        PARTITION BY source_table ORDER BY date_trunc('hour', stored_at)
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS high_water_mark
+    SELECT *, max(last_modified) OVER earlier AS high_water_mark,
+           max(last_modified) FILTER (last_modified <= stored_at) OVER earlier AS sound_mark
     FROM docs
-),
-runaways AS (
-    SELECT source_table, high_water_mark, count(*) AS missed,
-           min(stored_at) AS first_missed_at, max(stored_at) AS last_missed_at
-    FROM marked
-    WHERE last_modified <= high_water_mark AND high_water_mark > stored_at
-    GROUP BY ALL
+    WINDOW earlier AS (
+        PARTITION BY source_table ORDER BY date_trunc('hour', stored_at)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 )
-SELECT *, (
+SELECT source_table, doc_id, last_modified, sound_mark, high_water_mark, (
     SELECT first(doc_id ORDER BY stored_at, doc_id) FROM docs
-    WHERE docs.source_table = runaways.source_table AND last_modified = high_water_mark
+    WHERE docs.source_table = marked.source_table AND docs.last_modified = high_water_mark
 ) AS set_by_doc_id
-FROM runaways
+FROM marked
+WHERE last_modified <= high_water_mark AND (sound_mark IS NULL OR last_modified > sound_mark)

@@ -80,6 +80,12 @@ def maintain(view: ViewPlan, table: Store, staged: StagedLoad) -> DataFrame:
     return _figures(view, table.append(view.name, changed), "change_kind")
 
 
+def rebuild_maintained(view: ViewPlan, table: Store) -> None:
+    """Recompute a view that is kept beside this table, if any, after rows were deleted."""
+    if view.name in table:
+        table.rewrite(view.name, _sums(view, table[ROWS].read(**view.summands())))
+
+
 def read_maintained(view: ViewPlan, table: Store) -> DataFrame:
     """A view that `maintain` keeps beside its table."""
     return _figures(view, table[view.name].read().where(F.col(MEMBERS) > 0))
