@@ -74,8 +74,8 @@ def test_nothing_is_toxic_without_examples_of_both_kinds(spark, marks):
     assert all(0 <= row.score <= 0.5 for row in scored.collect())
 
 
-def test_held_out_documents_are_judged_right(spark, sample_dir):
-    data_dir = sample_dir.removesuffix("0.01") + "0.1"
+def test_held_out_documents_are_judged_right(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
     scored = jobs.toxicity_scores(spark, data_dir).where("held_out")
     judged = scored.join(read_table(spark, data_dir, "labels"), "doc_id")
     counts = {row[:2]: row[2] for row in rows_of(judged.groupBy("toxic", "predicted").count())}

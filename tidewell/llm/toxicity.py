@@ -38,8 +38,8 @@ _PRIOR = 2.0
 # A token tells if its log-odds, and the log-likelihood ratio against its being neutral, reach these.
 _MIN_LOG_ODDS, _MIN_EVIDENCE = 2.0, 8.0
 
-# A passage is significant if a clean text is expected to hold no more than this many as strong.
-_MAX_EXPECTED = 0.1
+# A passage is significant if a clean text is expected to hold at most a tenth of one as strong.
+_MIN_SURPRISE = math.log(10)
 
 # Scores are summed as integers in these parts of a nat, so that no sum depends on the batch.
 _UNITS = 10_000
@@ -83,25 +83,23 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 0.0
 
-    def surprise(self, score: float, n_words: int) -> float:
-        """Minus the log of the expected number of such passages; 0 if that is not significant."""
-        surprise = self.decay * score - self.log_rate - math.log(n_words)
-        return surprise if surprise >= -math.log(_MAX_EXPECTED) else 0.0
+    def surprises(self, scores: Sequence[float], n_words: int) -> list[float]:
+        """For each passage of a text, minus the log of how many as strong are expected."""
+        return [self.decay * score - self.log_rate - math.log(n_words) for score in scores]
 
     def assess(self, texts: pa.Array) -> Iterator[dict]:
         """What `judge` says of each text."""
         words = Words.alphanumeric(texts)
         trailing = np.flatnonzero(words.data & 0xC0 == 0x80)
-        texts = zip(self.lexicon.segments(words), words.counts, words.text_offsets, strict=False)
-        for segments, n_words, origin in texts:
-            total, passages = 0.0, []
-            for first, last, score in segments:
-                if surprise := self.surprise(score, n_words):
+        found = zip(self.lexicon.segments(words), words.counts, words.text_offsets, strict=False)
+        for segments, n_words, origin in found:
+            surprises, passages = self.surprises([score for *_, score in segments], n_words), []
+            for (first, last, score), surprise in zip(segments, surprises, strict=True):
+                if surprise >= _MIN_SURPRISE:
                     places = np.array([origin, words.starts[first], words.ends[last - 1]])
                     zero, start, end = (places - np.searchsorted(trailing, places)).tolist()
                     passages.append((start - zero, end - zero, score, math.exp(-surprise)))
-                    total += surprise
-            logit = self.intercept + self.slope * math.log1p(total)
+            logit = self.intercept + self.slope * _evidence(surprises)
             yield {"score": 1 / (1 + math.exp(-logit)), "passages": passages}
 
 
@@ -141,8 +139,8 @@ def judge(text: ColumnOrName, model: ToxicityModel) -> Column:
     """A struct of the whole text's `score`, from 0 to 1, and its significant `passages`.
 
     A passage has its `start` and `end` in code points, its `log_odds`, and how many as strong are
-    `expected` by chance. A text without one, such as a null or empty text, gets the lowest score,
-    which is 0.5 at most. Equal texts get equal scores.
+    `expected` by chance. A text without a telling word, such as a null or empty one, gets the lowest
+    score, which is 0.5 at most. Equal texts get equal scores.
     """
     kind = to_arrow_type(DataType.fromDDL(_RESULT))
 
@@ -194,6 +192,12 @@ def maximal_segments(steps: Sequence[Sequence[int]]) -> list[tuple[int, int, int
     return [(start, end, high - low) for start, end, low, high, _ in stack]
 
 
+def _evidence(surprises: Sequence[float]) -> float:
+    """A text's summed surprise on a log scale. Its best passage counts even if insignificant."""
+    counted = [one for one in surprises if one >= _MIN_SURPRISE] or sorted(surprises)[-1:]
+    return math.log1p(sum(max(one, 0) + math.log1p(math.exp(-abs(one))) for one in counted))
+
+
 def _tokens(words: Words) -> list[np.ndarray]:
     """Each word's hash in every form. Forms of different lengths never coincide."""
     return [words.hashes(size) + np.uint64(size or 0) for size in _FORMS]
@@ -283,7 +287,7 @@ def _calibrate(lexicon: Lexicon, scored: pa.Table) -> ToxicityModel:
     model = ToxicityModel(lexicon, decay, math.log(n_passages / n_clean) + decay * _MIN_LOG_ODDS)
 
     points = [
-        (math.log1p(sum(model.surprise(score, n_words) for score in scores)), is_toxic, weight)
+        (_evidence(model.surprises(scores, n_words)), is_toxic, weight)
         for is_toxic, weight, n_words, scores in examples
     ]
     intercept, slope = _fit_logistic(*np.array(points).reshape(-1, 3).T)
