@@ -2,8 +2,11 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+import os
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewell.llm.arrays import cut_bytes, cut_lists, flat_bytes, offsets_of
 from tidewell.llm.corpus import text_slices
@@ -18,7 +22,7 @@ from tidewell.llm.corpus import text_slices
 # A task encodes each distinct word once in about this much text.
 CHUNK_BYTES = 24 * 2**20
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -49,15 +53,18 @@ class TokenizerFile:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """The rows in order and in slices, with the ids of their `text` and no added ones."""
-        tokenizer = None
+        # Spark gives a task one core, so the library's own threads would only contend for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode_parts = None
         for chunk in _chunks(batches):
-            tokenizer = tokenizer or self.load()
-            texts = [rows["text"] for rows in chunk]
-            if _is_wordwise(tokenizer):
-                ids = _encode_by_word(tokenizer, texts)
-            else:
-                ids = (_encode_whole(tokenizer, part) for part in texts)
-            yield from zip(chunk, ids, strict=True)
+            encode_parts = encode_parts or self._encoder()
+            yield from zip(chunk, encode_parts([rows["text"] for rows in chunk]), strict=True)
+
+    def _encoder(self) -> Callable[[list[pa.Array]], Iterator[pa.ListArray]]:
+        token_bytes = _token_bytes(json.loads(self.definition))
+        if token_bytes is None:
+            return partial(map, partial(_encode_whole, self.load()))
+        return partial(_encode_by_word, self.load(), token_bytes)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -72,13 +79,23 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield chunk
 
 
-def _is_wordwise(tokenizer: Tokenizer) -> bool:
-    """Whether this is plain byte-level BPE, which encodes a word the same wherever it stands."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return plain.items() <= splitter.items() and not getattr(tokenizer.model, "dropout", None)
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text behind each id, if this is plain byte-level BPE.
+
+    Such a tokenizer loses no byte, and encodes a word the same wherever it stands.
+    """
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    extras = [definition["normalizer"], model.get("dropout"), model.get("end_of_word_suffix")]
+    extras += [model.get("continuing_subword_prefix"), model.get("type") != "BPE"]
+    extras += [token[option] for token in added for option in ("lstrip", "rstrip")]
+    if any(extras) or not splitter.items() <= (definition["pre_tokenizer"] or {}).items():
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -86,27 +103,31 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-def _encode_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
-    """The same ids as `_encode_whole` gives, from one call of the library per distinct word."""
+def _encode_by_word(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, parts: list[pa.Array]
+) -> Iterator[pa.ListArray]:
+    """The same ids as `_encode_whole` gives, with each distinct word encoded only once."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     words, word_offsets = zip(*(_cut_after_words(texts, added) for texts in parts), strict=True)
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    vocabulary = _encode_words(tokenizer, coded.dictionary)
-    done = 0
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    known = coded[-1].dictionary if coded else pa.array([], pa.string())
+    vocabulary = _encode_words(tokenizer, token_bytes, known)
+    codes, done = pa.chunked_array([chunk.indices for chunk in coded], pa.int32()), 0
     for offsets in word_offsets:
-        ids = vocabulary.take(coded.indices[done : done + offsets[-1]])
+        ids = vocabulary.take(codes[done : done + offsets[-1]].combine_chunks())
         done += offsets[-1]
         yield cut_lists(ids.values, ids.offsets.to_numpy()[offsets])
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Each word's ids. Their sizes tell where it ends, so the library need not track offsets."""
+    flat = array("i")
     for start in range(0, len(words), _WORDS_PER_CALL):
-        group = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-    return cut_lists(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+        group = [words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()]
+        encoded = tokenizer.encode_batch_fast(group, is_pretokenized=True, add_special_tokens=False)
+        flat.fromlist(encoded[0].ids)
+    ids = np.array(flat, np.int32)
+    return cut_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(words)[1]))
 
 
 def _cut_after_words(texts: pa.Array, added: list[str]) -> tuple[pa.Array, np.ndarray]:
