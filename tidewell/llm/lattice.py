@@ -8,9 +8,10 @@ Welling, 2019): a hypothesis stands for a set of paths, and its priority is thei
 import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import count, pairwise
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -85,19 +86,21 @@ class Sample:
     log_inclusion: float
 
 
-@dataclass(order=True, slots=True)
-class _Hypothesis:
-    """The paths that start with `prefix`, other than the one that was `drawn` from among them.
+class _Hypothesis(NamedTuple):
+    """The paths that take the first `depth` edges of `path`, and then `edge` if there is one.
 
-    `cost` is minus their perturbed maximum. `to_come` is the log-probability of each tail of
-    `drawn`.
+    Without an edge they are all such paths but `path` itself, and `to_come` holds the
+    log-probability of each of its tails. `cost` is minus their perturbed maximum, and `turn` breaks
+    ties. `reached` is the log-probability of the edges that they share.
     """
 
     cost: float
-    prefix: np.ndarray = field(compare=False)
-    log_probability: float = field(compare=False)
-    drawn: np.ndarray | None = field(default=None, compare=False)
-    to_come: np.ndarray | None = field(default=None, compare=False)
+    turn: int
+    reached: float
+    path: np.ndarray
+    depth: int
+    edge: int | None = None
+    to_come: np.ndarray | None = None
 
 
 class Lattice:
@@ -120,7 +123,7 @@ class Lattice:
         # Nodes are numbered by the bytes left in their word, so edges lead to earlier levels.
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
         places = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), kind="stable")
-        room, node_at = room[places], np.zeros(len(data) + 1, np.int32)
+        room, node_at = room[places], np.zeros(len(data) + 1, np.int64)
         node_at[places] = np.arange(len(data))
         self.word_starts = cuts[:-1]
         self.word_nodes = node_at[offsets][words.indices.to_numpy()]
@@ -155,11 +158,12 @@ class Lattice:
             edges = slice(firsts[0], self.first_edge[end])
             weights[edges] += totals[self.target[edges]]
             totals[start:end] = np.logaddexp.reduceat(weights[edges], firsts - firsts[0])
-        weights -= totals[self.source]
+        degrees = np.diff(self.first_edge)
+        weights -= np.repeat(totals[:-1], degrees)
         self.log_chance = weights
         # Sums of integers do not depend on which other words the batch holds.
         passed = offsets_of((np.exp(weights) * 2**32).astype(np.int64))
-        self.bound = passed[1:] - passed[self.first_edge][self.source]
+        self.bound = passed[1:] - np.repeat(passed[self.first_edge[:-1]], degrees)
         self.bound[self.first_edge[1:] - 1] = 2**32
 
     def _dive(self, seeds: np.ndarray) -> np.ndarray:
@@ -176,59 +180,66 @@ class Lattice:
                 edges[passing] = following = edges[passing] + 1
                 passing = passing[self.bound[following] <= draws[passing]]
             taken[places] = edges
-            going = np.flatnonzero(self.target[edges] != _END)
-            edges = edges[going]
-            places, nodes = places[going] + self.size[edges], self.target[edges]
+            nodes = self.target[edges]
+            going = np.flatnonzero(nodes != _END)
+            places, nodes = places[going] + self.size[edges[going]], nodes[going]
             states = states[going] * _MULTIPLIER + GOLDEN
         return taken
 
     def _search(self, dives: list[np.ndarray], random: Random) -> list[Sample]:
         """Pop hypotheses best first until each dive has given a path, or no path is left."""
-        agenda, found = [_Hypothesis(-_gumbel(random), np.empty(0, np.int64), 0.0)], []
+        turns, found = count(), []
+        agenda = [_Hypothesis(-_gumbel(random), next(turns), 0.0, np.empty(0, np.int64), 0)]
         while agenda and len(found) < len(dives):
             best = heapq.heappop(agenda)
-            if best.drawn is not None:
-                for child in self._split(best, random):
-                    heapq.heappush(agenda, child)
-                continue
+            if best.to_come is not None:
+                best = self._branch(best, agenda, turns, random)
             # The child that inherits a maximum is a plain random choice, so the search would
             # follow one random path to the end. The other paths wait as a single hypothesis.
-            path = self._complete(best.prefix, dives[len(found)], random)
-            to_come = np.cumulative_sum(self.log_chance[path[::-1]], include_initial=True)[::-1]
-            found.append((path, to_come.item(0)))
-            rest = best.log_probability + _log_complement(to_come.item(len(best.prefix)))
+            prefix = best.path[: best.depth].tolist() + ([] if best.edge is None else [best.edge])
+            path = self._complete(prefix.copy(), dives[len(found)], random)
+            to_come = np.zeros(len(path) + 1)
+            self.log_chance.take(path)[::-1].cumsum(out=to_come[-2::-1])
+            found.append((self.piece.take(path), to_come.item(0)))
+            rest = best.reached + _log_complement(to_come.item(len(prefix)))
             if rest > -math.inf:
-                cost = _log_sum(best.cost, -rest - _gumbel(random))
-                others = _Hypothesis(cost, best.prefix, best.log_probability, path, to_come)
-                heapq.heappush(agenda, others)
+                cost = _cost_behind(best.cost, rest, random)
+                others = cost, next(turns), best.reached, path, len(prefix), None, to_come
+                heapq.heappush(agenda, _Hypothesis(*others))
         # A path is drawn if its perturbed score beats that of the best one left over.
         margin = agenda[0].cost if agenda else math.inf
-        return [Sample(self.piece[path], own, _log_exceeds(own + margin)) for path, own in found]
-
-    def _split(self, parent: _Hypothesis, random: Random) -> list[_Hypothesis]:
-        """One child per next edge, perturbed on condition that the best equals the parent."""
-        depth, children = len(parent.prefix), []
-        followed = parent.drawn.item(depth)
-        node = self.source.item(followed)
-        for edge in range(self.first_edge.item(node), self.first_edge.item(node + 1)):
-            mass = reached = parent.log_probability + self.log_chance.item(edge)
-            prefix, excluded = parent.drawn[: depth + 1], ()
-            if edge == followed:
-                mass += _log_complement(parent.to_come.item(depth + 1))
-                excluded = parent.drawn, parent.to_come
-            else:
-                prefix = prefix.copy()
-                prefix[-1] = edge
-            if mass > -math.inf:
-                children.append(_Hypothesis(-mass - _gumbel(random), prefix, reached, *excluded))
-        least = min((child.cost for child in children), default=0)
-        for child in children:
-            child.cost = _log_sum(parent.cost, child.cost + _log_complement(least - child.cost))
-        return children
-
-    def _complete(self, prefix: np.ndarray, dive: np.ndarray, random: Random) -> np.ndarray:
-        """A random path that starts with `prefix`: the rest of its word, and then the dive."""
-        edges = prefix.tolist()
+        return [Sample(ids, own, _log_exceeds(own + margin)) for ids, own in found]
+
+    def _branch(
+        self, parent: _Hypothesis, agenda: list, turns: Iterator[int], random: Random
+    ) -> _Hypothesis:
+        """Expand a hypothesis along its path up to the side edge that inherits its maximum.
+
+        At each node the heir is chosen by its share of the probability. Its siblings join the
+        agenda with Gumbel scores that are truncated at the heir's.
+        """
+        cost, _, reached, path, depth, _, to_come = parent
+        while True:
+            followed = path.item(depth)
+            node = self.source.item(followed)
+            edges = range(self.first_edge.item(node), self.first_edge.item(node + 1))
+            if len(edges) > 1:
+                steps = self.log_chance[edges.start : edges.stop].tolist()
+                shares = [math.exp(step) for step in steps]
+                shares[followed - edges.start] *= -math.expm1(to_come.item(depth + 1))
+                (heir,) = random.choices(edges, shares)
+                for edge, step, share in zip(edges, steps, shares, strict=True):
+                    if edge != heir and share > 0:
+                        rank = _cost_behind(cost, reached + math.log(share), random), next(turns)
+                        place = (depth + 1, None, to_come) if edge == followed else (depth, edge)
+                        heapq.heappush(agenda, _Hypothesis(*rank, reached + step, path, *place))
+                reached += self.log_chance.item(heir)
+                if heir != followed:
+                    return _Hypothesis(cost, next(turns), reached, path, depth, heir)
+            depth += 1
+
+    def _complete(self, edges: list[int], dive: np.ndarray, random: Random) -> np.ndarray:
+        """A random path that starts with `edges`: the rest of their word, and then the dive."""
         while edges and (node := self.target.item(edges[-1])) != _END:
             edge, draw = self.first_edge.item(node), random.getrandbits(32)
             while self.bound.item(edge) <= draw:
@@ -239,11 +250,13 @@ class Lattice:
 
 
 def _gumbel(random: Random) -> float:
-    return -math.log(-math.log((random.getrandbits(52) + 0.5) * 2.0**-52))
+    return -math.log(-math.log(random.random() or 0.5))
 
 
-def _log_sum(one: float, other: float) -> float:
-    return max(one, other) + math.log1p(math.exp(-abs(one - other)))
+def _cost_behind(least: float, log_probability: float, random: Random) -> float:
+    """Minus a Gumbel variable at this location, on condition that the result exceeds `least`."""
+    gap = -log_probability - _gumbel(random) - least
+    return least + (gap if gap > 40 else math.log1p(math.exp(gap)))
 
 
 def _log_complement(log_chance: float) -> float:

@@ -18,6 +18,12 @@ from tidewell.llm.lattice import Lattice, Vocabulary
 # The character with which SentencePiece writes a space.
 _SPACE = "▁"
 
+# How a model file says that its normalisation replaces no characters.
+_NO_RULES = b"\x0a\x08identity\x12\x00"
+
+# Larger slices than usual share the lattices of more words.
+_SLICE_BYTES = 2**21
+
 _SAMPLES = """doc_id BIGINT, rank INT, ids ARRAY<INT>, log_probability DOUBLE,
     log_inclusion DOUBLE, is_lossless BOOLEAN"""
 
@@ -26,7 +32,9 @@ class PieceModel:
     """A SentencePiece model file. It travels with the tasks, so executors need not see the file."""
 
     def __init__(self, path: str):
-        self._library = library = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+        content = Path(path).read_bytes()
+        self._library = library = SentencePieceProcessor(model_proto=content)
+        self._only_adds_space = _NO_RULES in content and library.normalize(" a  ") == "▁▁a▁▁"
         self._ids = range(library.get_piece_size())
         special = library.is_byte, library.is_control, library.is_unknown, library.is_unused
         self._is_plain = [not any(test(piece) for test in special) for piece in self._ids]
@@ -52,6 +60,9 @@ class PieceModel:
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, with plain spaces."""
+        if self._only_adds_space:
+            plain = (text and " " + text.replace(_SPACE, " ") for text in texts.to_pylist())
+            return pa.array(plain, pa.string())
         normal = (self._library.normalize(text).replace(_SPACE, " ") for text in texts.to_pylist())
         return pa.array(normal, pa.string())
 
@@ -83,8 +94,9 @@ class PieceModel:
         text = self._library.id_to_piece(piece)
         if self._library.is_byte(piece):
             return bytes([int(text.strip("<>"), 16)])
-        spelled = text.replace(_SPACE, " ") if self._is_plain[piece] else self._library.decode(piece)
-        return spelled.encode()
+        if self._is_plain[piece]:
+            return text.replace(_SPACE, " ").encode()
+        return self._library.decode(piece).encode()
 
 
 def sample_segmentations(
@@ -127,7 +139,7 @@ def sample_segmentations(
         )
 
     seeded = id_and_text(documents).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))
-    return map_texts(seeded, sample, _SAMPLES)
+    return map_texts(seeded, sample, _SAMPLES, _SLICE_BYTES)
 
 
 def decode(ids: ColumnOrName, model: PieceModel) -> Column:
