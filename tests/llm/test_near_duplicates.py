@@ -45,21 +45,23 @@ def test_groups_equal_comparing_every_pair(wide_spark, percent, block_shingles):
     assert rows_of(groups) == brute_force(texts, percent)
 
 
-def test_a_flood_of_near_copies_takes_few_visits_per_document(wide_spark, monkeypatch):
+@pytest.mark.parametrize("own_words, n_groups", [(1, 1), (15, 3000)], ids=["copies", "template"])
+def test_a_flood_takes_few_visits_per_document(wide_spark, monkeypatch, own_words, n_groups):
     sizes, link = [], near_duplicates._link
     monkeypatch.setattr(
         near_duplicates, "_link", lambda *given: sizes.append(given[0].count()) or link(*given)
     )
-    flood = documents(wide_spark, [(key, [*prose(1, 100), f"x{key}"]) for key in range(3000)])
-    groups = near_duplicates.find_groups(flood, block_shingles=30_000)
-    assert rows_of(groups.select("component_id").distinct()) == [(0,)]
+    flood = [(no, prose(1, 100) + [f"{no}-{n}" for n in range(own_words)]) for no in range(3000)]
+    groups = near_duplicates.find_groups(documents(wide_spark, flood), block_shingles=30_000)
+    assert rows_of(groups.select("component_id").distinct()) == [(no,) for no in range(n_groups)]
     assert sum(sizes) < 2 * 3000
 
 
 def test_odd_rows_and_very_long_texts(spark):
     long = prose(1, 150_000)
     rows = [(1, long), (2, long[:-9]), (3, long[:99] + prose(2, 150_000)), (4, None), (5, None)]
-    rows += [(6, " "), (7, "Ab\tc"), (7, "Ab\tc"), (8, "aB c\n"), (None, "ab c"), (9, "É"), (10, "é")]
+    rows += [(6, " "), (7, "Ab\tc"), (7, "Ab\tc"), (8, "aB c\n"), (None, "ab c")]
+    rows += [(9, "É"), (10, "é")]
     given = documents(spark, rows)
     kept = near_duplicates.drop_near_duplicates(given)
     assert kept.columns == given.columns
@@ -75,6 +77,7 @@ def test_sketches_merge_and_estimate_similarity():
     sets = [elements[:2000], elements[1000:], elements[:1800], elements, elements[:0]]
     one, other, subset, both, nothing = sketches = set_sketch.sketch(sets)
     assert (np.maximum(one, other) == both).all() and (subset <= one).all() and not nothing.any()
-    estimates, is_credible = set_sketch.compare(one, 2000, sketches[1:3], np.array([2000, 1800]), 0.85)
+    sizes = np.array([2000, 1800])
+    estimates, is_credible = set_sketch.compare(one, 2000, sketches[1:3], sizes, 0.85)
     assert estimates == pytest.approx([1 / 3, 0.9], abs=0.08)
     assert is_credible.tolist() == [False, True]

@@ -10,7 +10,8 @@ bucket mates together where they fit, and a block emits only links that join two
 1. Each block links its own documents. One scout of every crowded bucket visits all blocks that the
    bucket was split over, which makes a flood of near copies one component in linear work.
 2. In a bucket that still spans several blocks and components, the documents outside the largest
-   component visit the other blocks. So no candidate pair that could matter is left out.
+   component visit the other blocks, unless too many of their shingles are theirs alone to reach
+   the threshold. So no candidate pair that could matter is left out.
 """
 
 from collections.abc import Iterator
@@ -28,11 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm import set_sketch
-from tidewell.llm.arrays import cut_lists, distinct, offsets_of, ranges, run_offsets
+from tidewell.llm.arrays import cut_lists, distinct, offsets_of, owners_of, ranges, run_offsets
 from tidewell.llm.corpus import id_and_text, map_texts, text_slices, without_ids
 from tidewell.llm.words import Words
 from tidewell.operators.graphs import connected_components
-from tidewell.storage.scratch import materialize, materialize_counted, materialize_measured
+from tidewell.storage.scratch import materialize, materialize_counted, materialize_measured, release
 
 BLOCK_SHINGLES = 500_000
 
@@ -71,17 +72,18 @@ def find_groups(
         .agg(F.min("doc_id").alias("doc_id"))
     )
 
-    members = _bucket_members(sets)
-    placed = _place(members, block_shingles)
-    members = materialize(members.join(placed, "doc_id"))
+    unplaced = _bucket_members(sets)
+    placed = _place(unplaced, block_shingles)
+    members = materialize(unplaced.join(placed, "doc_id"))
     candidates = materialize(texts.join(placed, "doc_id", "left_semi"))
 
     links = _link(_with_scouts(members, placed), candidates, rule)
     components = _components(links)
-    visits = _remaining_visits(members, components)
+    visits = _remaining_visits(members, components, candidates, rule)
     if visits is not None:
         further = _link(visits, candidates, rule)
         components = _components(components.toDF("a", "b").union(further))
+    release(unplaced, placed, members, candidates)
 
     leaders = sets.join(components, "doc_id", "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component")
@@ -141,25 +143,36 @@ def _with_scouts(members: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_visits(members: DataFrame, components: DataFrame) -> DataFrame | None:
+def _remaining_visits(
+    members: DataFrame, components: DataFrame, texts: DataFrame, rule: "_Similarity"
+) -> DataFrame | None:
     """The hosts and visitors that bring together all bucket mates not yet compared or connected."""
     members = materialize(
-        members.join(components, "doc_id", "left").select(
-            "bucket", "doc_id", "block", F.coalesce("component", "doc_id").alias("component")
-        )
+        members.drop("leader", "scout")
+        .join(components, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min("block").alias("first"), F.max("block").alias("last")
+        F.count("*").alias("size"),
+        F.min("block").alias("first"),
+        F.max("block").alias("last"),
+        F.min("n_shingles").alias("smallest"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"),
         ((F.count("*") > 1) & (F.min("first") < F.max("last"))).alias("is_open"),
+        F.min("smallest").alias("smallest"),
     )
     open_buckets, found = materialize_counted(buckets.where("is_open"))
     if not found:
         return None
-    stays = F.col("component") == F.col("largest")
-    hosts = materialize(members.join(open_buckets, "bucket").withColumn("stays", stays))
+    members = materialize(members.join(open_buckets, "bucket"))
+    most_shared = F.col("n_shingles") - F.zeroifnull("n_private")
+    hosts = materialize(
+        members.join(_count_private(texts, members, rule), "doc_id", "left")
+        .where(rule.holds(most_shared, F.col("n_shingles") + F.greatest("smallest", most_shared)))
+        .withColumn("stays", F.col("component") == F.col("largest"))
+    )
     stops = hosts.groupBy("bucket", F.col("block").alias("stop")).agg(F.max("stays").alias("waits"))
     # Of two documents that both travel, the one from the later block makes the visit.
     is_due = (F.col("stop") < F.col("block")) | (F.col("waits") & (F.col("stop") > F.col("block")))
@@ -171,6 +184,20 @@ def _remaining_visits(members: DataFrame, components: DataFrame) -> DataFrame |
     )
 
 
+def _count_private(texts: DataFrame, members: DataFrame, rule: "_Similarity") -> DataFrame:
+    """How many of each member's shingles no other member holds, where its id names one text."""
+    own_texts = texts.join(members.select("doc_id").distinct(), "doc_id")
+    return (
+        map_texts(own_texts, rule.list_shingles, "doc_id BIGINT, shingle BIGINT")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+        .join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
+    )
+
+
 def _link(visits: DataFrame, texts: DataFrame, rule: "_Similarity") -> DataFrame:
     """Confirmed links (`a`, `b`). A task holds one block's hosts, and its visitors stream past."""
 
@@ -224,6 +251,11 @@ class _Similarity:
         least, scale = self.threshold.as_integer_ratio()
         return scale * shared >= least * (both_sizes - shared)
 
+    def list_shingles(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = self.sets(rows["text"])
+        ids = rows["doc_id"].take(owners_of([len(shingles) for shingles in sets]))
+        return pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
     def summarise(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         sets = self.sets(rows["text"])
         buckets = self.buckets(set_sketch.sketch(sets))
