@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import documents, prose
 from tests.support import largest_task_share, rows_of
+from tidewell.llm import parcels
 from tidewell.llm.substrings import remove_repeats
 
 
@@ -19,8 +20,9 @@ def brute_force(texts: dict[int, list[str]], window: int) -> dict[int, set[int]]
     return removed
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_removal_equals_a_scan_of_all_windows(wide_spark, window):
+@pytest.mark.parametrize("window, direct_shards", [(1, 99), (4, 99), (13, 99), (13, 2)])
+def test_removal_equals_a_scan_of_all_windows(wide_spark, monkeypatch, window, direct_shards):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_SHARDS", direct_shards)
     random = Random(window)
     texts = {key: prose(key, random.randrange(60), 2) for key in range(-20, 40)}
     for key in range(40, 200):
@@ -29,7 +31,8 @@ def test_removal_equals_a_scan_of_all_windows(wide_spark, window):
         texts[key * random.choice([1, -1])] = prose(key, key % 9) + borrowed + prose(key + 999, 25)
     expected = brute_force(texts, window)
 
-    result = remove_repeats(documents(wide_spark, texts.items()), window, shard_bytes=3000).collect()
+    given = documents(wide_spark, texts.items())
+    result = remove_repeats(given, window, shard_bytes=3000).collect()
     assert len(result) == len(texts)
     for row in result:
         words, removed = texts[row.doc_id], expected[row.doc_id]

@@ -5,9 +5,9 @@ a whole block. The blocks are the index, and the rolling windows of a block's le
 hits are extended: first to the whole windows around them, then along their source for as far as
 the two texts agree.
 
-The corpus is dealt into shards, and the index into as many buckets. A shard sends each bucket one
-packed row in which a fingerprint stands once. So a passage in a third of all documents costs a
-bucket one entry per shard, and hits are never paired.
+The corpus is dealt into shards, and the index into as many buckets. A shard sends a fingerprint
+once, however often it holds it. So a passage in a third of all documents costs a bucket one entry
+per shard, and hits are never paired.
 """
 
 from dataclasses import dataclass
@@ -18,16 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.arrays import (
-    cut_bytes,
-    cut_lists,
-    flat_bytes,
-    mix,
-    offsets_of,
-    run_offsets,
-    structs,
-)
+from tidewell.llm.arrays import cut_bytes, cut_lists, mix, offsets_of, run_offsets, structs
 from tidewell.llm.corpus import id_and_text, shard_count
+from tidewell.llm.parcels import Parcels
 from tidewell.llm.words import Words
 
 SHARD_BYTES = 6 * 2**20
@@ -58,31 +51,43 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = id_and_text(documents)
-    steps = _Steps(window, shard_count(texts, shard_bytes))
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.n_shards))
+    n_shards = shard_count(texts, shard_bytes)
+    origin = {"key": np.uint64, "doc_id": np.int64, "place": np.int32}
+    steps = _Steps(
+        window,
+        n_shards,
+        anchors=Parcels.between(n_shards, anchor=np.uint32),
+        windows=Parcels.between(n_shards, **origin, has_later=np.bool),
+        sources=Parcels.between(n_shards, **origin),
+    )
     # The three passes over the shards read one shuffle of the texts.
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
     shards = texts.withColumn("shard", shard).groupBy("shard")
 
-    anchors = shards.applyInArrow(
-        lambda rows: steps.list_anchors(rows), "to BIGINT, sender BIGINT, anchor BINARY"
+    anchors = shards.applyInArrow(lambda rows: steps.list_anchors(rows), steps.anchors.schema)
+    hits = steps.anchors.deliver(anchors).applyInArrow(
+        lambda bucket: steps.probe(bucket), steps.anchors.schema
+    )
+    windows = shards.cogroup(steps.anchors.deliver(hits)).applyInArrow(
+        lambda rows, found: steps.extend(rows, found), steps.windows.schema
     )
-    hits = anchors.groupBy("to").applyInArrow(_probe, "to BIGINT, sender BIGINT, anchor BINARY")
-    origins = "to BIGINT, sender BIGINT, key BINARY, doc_id BINARY, place BINARY"
-    extended = shards.cogroup(hits.groupBy("to")).applyInArrow(
-        lambda rows, found: steps.extend(rows, found), f"{origins}, has_later BINARY"
+    sources = steps.windows.deliver(windows).applyInArrow(
+        lambda bucket: steps.find_sources(bucket), steps.sources.schema
     )
-    sources = extended.groupBy("to").applyInArrow(_find_sources, origins)
-    return shards.cogroup(sources.groupBy("to")).applyInArrow(
+    return shards.cogroup(steps.sources.deliver(sources)).applyInArrow(
         lambda rows, found: steps.cut(rows, found), _RESULT
     )
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What is done to one shard of documents."""
+    """What is done in turn to one shard of documents, and to one bucket of the index."""
 
     window: int
     n_shards: int
+    anchors: Parcels
+    windows: Parcels
+    sources: Parcels
 
     @property
     def block(self) -> int:
@@ -90,21 +95,32 @@ class _Steps:
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
         """Send the fingerprint of every rolling probe to its bucket, marking the blocks."""
-        _, words = _read(rows)
+        shard, _, words = _read(rows)
         anchors = self._anchors(words.window_hashes(self.block))
         anchors |= words.places() % self.block == 0
         anchors = np.sort(anchors[words.starts_window(self.block)])
         runs = run_offsets(anchors >> 2)
         anchors = anchors[runs[1:] - 1]
         anchors[np.diff(runs) > 1] |= _IS_REPEATED
-        return _pack(anchors >> 32, rows["shard"][0], anchor=anchors.astype(np.uint32))
+        return self.anchors.pack(shard, anchors >> 32, anchor=anchors)
+
+    def probe(self, bucket: pa.Table) -> pa.Table:
+        """Tell each shard which of its anchors are a block somewhere and occur more than once."""
+        sent = self.anchors.unpack(bucket)
+        entries = np.sort(sent["anchor"].astype(np.uint64) << 32 | sent["sender"])
+        runs = run_offsets(entries >> 34)
+        flags, sizes = np.bitwise_or.reduceat(entries >> 32, runs[:-1]), np.diff(runs)
+        is_hit = (flags & _IS_BLOCK > 0) & ((flags & _IS_REPEATED > 0) | (sizes > 1))
+        hits = entries[np.repeat(is_hit, sizes)]
+        return self.anchors.pack(bucket["to"][0].as_py(), hits & 0xFFFFFFFF, anchor=hits >> 34 << 2)
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> pa.Table:
         """Grow each hit to the windows around it, and send where the shard first holds each."""
-        ids, words = _read(rows)
+        shard, ids, words = _read(rows)
         probes = words.window_hashes(self.block)
-        anchors, buckets = _unpack(hits, "anchor", np.uint32)
-        is_hit = pd.Index(buckets << 32 | anchors).get_indexer(self._anchors(probes)) >= 0
+        sent = self.anchors.unpack(hits)
+        anchors = pd.Index(sent["sender"] << 32 | sent["anchor"])
+        is_hit = anchors.get_indexer(self._anchors(probes)) >= 0
         holds_hit = is_hit.copy()
         for words_before in range(1, self.window - self.block + 1):
             holds_hit[:-words_before] |= is_hit[words_before:]
@@ -114,30 +130,45 @@ class _Steps:
         order = np.argsort(keys, kind="stable")
         runs = run_offsets(keys[order])
         first, last = starts[order[runs[:-1]]], starts[order[runs[1:] - 1]]
+        # In the order of the texts, ids and places compress well.
+        first, last = np.sort(first), last[np.argsort(first)]
         id_at = ids.fill_null(_LAST_ID).to_numpy()[words.owners]
         # A second hash picks the bucket, so keys collide no more often as the corpus grows.
         route = mix(probes[first] ^ mix(probes[first + self.window - self.block]))
-        return _pack(
+        return self.windows.pack(
+            shard,
             route % self.n_shards,
-            rows["shard"][0],
             key=self._window_keys(probes, first),
             doc_id=id_at[first],
-            place=words.places()[first].astype(np.int32),
+            place=words.places()[first],
             has_later=id_at[last] > id_at[first],
         )
 
+    def find_sources(self, bucket: pa.Table) -> pa.Table:
+        """Tell each shard that repeats a window where the corpus first holds it."""
+        sent = self.windows.unpack(bucket)
+        keys, ids, places = sent["key"], sent["doc_id"], sent["place"]
+        order = np.lexsort((places, ids))
+        _, firsts, window = np.unique(keys[order], return_index=True, return_inverse=True)
+        source = order[firsts[window]]
+        is_repeat = sent["has_later"][order] | (ids[source] < ids[order])
+        askers, source = sent["sender"][order[is_repeat]], source[is_repeat]
+        found = {name: sent[name][source] for name in self.sources.columns}
+        return self.sources.pack(bucket["to"][0].as_py(), askers, **found)
+
     def cut(self, rows: pa.Table, sources: pa.Table) -> pa.Table:
         """Chain the windows that follow one source into maximal repeats, and cut them out."""
-        ids, words = _read(rows)
+        _, ids, words = _read(rows)
+        sent = self.sources.unpack(sources)
         starts = np.flatnonzero(words.starts_window(self.window))
         keys = self._window_keys(words.window_hashes(self.block), starts)
-        known, entries = np.unique(_unpack(sources, "key", np.uint64)[0], return_index=True)
+        known, entries = np.unique(sent["key"], return_index=True)
         found = pd.Index(known).get_indexer(keys)
         starts, found = starts[found >= 0], entries[found[found >= 0]]
-        source_id = _unpack(sources, "doc_id", np.int64)[0][found]
+        source_id = sent["doc_id"][found]
         is_later = source_id < ids.fill_null(_LAST_ID).to_numpy()[words.owners[starts]]
         starts, source_id = starts[is_later], source_id[is_later]
-        source_start = _unpack(sources, "place", np.int32)[0][found[is_later]].astype(np.int64)
+        source_start = sent["place"][found[is_later]].astype(np.int64)
 
         owners = words.owners[starts]
         steps = np.arange(len(starts))
@@ -170,57 +201,11 @@ class _Steps:
         return mix(probes[starts]) + probes[starts + self.window - self.block]
 
 
-def _probe(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its anchors are a block somewhere and occur more than once."""
-    anchors, shards = _unpack(bucket, "anchor", np.uint32)
-    entries = np.sort(anchors.astype(np.uint64) << 32 | shards)
-    runs = run_offsets(entries >> 34)
-    flags, sizes = np.bitwise_or.reduceat(entries >> 32, runs[:-1]), np.diff(runs)
-    is_hit = (flags & _IS_BLOCK > 0) & ((flags & _IS_REPEATED > 0) | (sizes > 1))
-    hits = entries[np.repeat(is_hit, sizes)]
-    return _pack(hits & 0xFFFFFFFF, bucket["to"][0], anchor=(hits >> 34 << 2).astype(np.uint32))
-
-
-def _find_sources(bucket: pa.Table) -> pa.Table:
-    """Tell each shard that repeats a window where the corpus first holds it."""
-    keys, shards = _unpack(bucket, "key", np.uint64)
-    ids, _ = _unpack(bucket, "doc_id", np.int64)
-    places, _ = _unpack(bucket, "place", np.int32)
-    has_later, _ = _unpack(bucket, "has_later", np.bool)
-    order = np.lexsort((places, ids, keys))
-    runs = run_offsets(keys[order])
-    source = np.repeat(order[runs[:-1]], np.diff(runs))
-    is_repeat = has_later[order] | (ids[source] < ids[order])
-    asker, source = order[is_repeat], source[is_repeat]
-    # In this order the ids and places of a row compress well.
-    by_source = np.lexsort((places[source], ids[source]))
-    asker, source = asker[by_source], source[by_source]
-    return _pack(
-        shards[asker], bucket["to"][0], key=keys[source], doc_id=ids[source], place=places[source]
-    )
-
-
-def _read(rows: pa.Table) -> tuple[pa.Array, Words]:
-    """A shard's ids and words, in the order of the ids."""
+def _read(rows: pa.Table) -> tuple[int, pa.Array, Words]:
+    """A shard's number, and its ids and words in the order of the ids."""
     ordered = rows.sort_by("doc_id")
-    texts = ordered["text"].combine_chunks()
-    return ordered["doc_id"].combine_chunks(), Words.between_spaces(texts)
-
-
-def _pack(receivers: np.ndarray, sender: pa.Scalar, **columns: np.ndarray) -> pa.Table:
-    """One row per receiver, with its entries of each column as the bytes of an array."""
-    order = np.argsort(receivers, kind="stable")
-    runs = run_offsets(receivers[order])
-    to = receivers[order[runs[:-1]]].astype(np.int64)
-    packed = {name: cut_bytes(values[order], runs) for name, values in columns.items()}
-    return pa.table({"to": to, "sender": pa.repeat(sender, len(to)), **packed})
-
-
-def _unpack(rows: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of a packed column, and who sent each."""
-    data, offsets = flat_bytes(rows[column].combine_chunks())
-    senders = rows["sender"].to_numpy().astype(np.uint64)
-    return data.view(kind), np.repeat(senders, np.diff(offsets) // np.dtype(kind).itemsize)
+    words = Words.between_spaces(ordered["text"].combine_chunks())
+    return rows["shard"][0].as_py(), ordered["doc_id"].combine_chunks(), words
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
