@@ -46,7 +46,8 @@ def test_an_item_is_found_at_any_place_and_clean_texts_are_left(wide_spark, inde
     rows += [(300, sorted(QUESTIONS[9] + ANSWERS[9])), (301, ANSWERS[9]), (302, QUESTIONS[29][:12])]
     given = documents(wide_spark, rows)
     leaks = decontamination.find_leaks(given, items(wide_spark), index_words=index_words)
-    assert rows_of(leaks.drop("passage")) == [(at, key, 1.0, 1.0, 1.0) for at, key in planted.items()]
+    expected = [(at, key, 1.0, 1.0, 1.0) for at, key in planted.items()]
+    assert rows_of(leaks.drop("passage")) == expected
 
 
 def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
@@ -67,7 +68,8 @@ def test_disguised_long_and_odd_rows(spark):
     long, question = prose(7, 2000), QUESTIONS[20]
     benchmark = [(1, question, None), (1, question, None), (2, long, ["yes"]), (3, None, None)]
     benchmark += [(4, ["no"], ["yes"]), (None, prose(40, 12), prose(41, 90))]
-    rows = [(1, "“" + " | ".join(question).upper() + "”"), (2, [*question[:17], "x", *question[18:]])]
+    rows = [(1, "“" + " | ".join(question).upper() + "”")]
+    rows += [(2, [*question[:17], "x", *question[18:]])]
     rows += [(3, prose(50, 150_000) + question), (4, long[700:900]), (5, prose(40, 12))]
     rows += [(6, None), (7, ""), (8, "no yes"), (8, "no yes"), (9, question), (9, question)]
     given, benchmark = documents(spark, rows), items(spark, benchmark)

@@ -101,8 +101,8 @@ def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, sample_
         keys, texts, *_ = run_sql(sample_dir, f"FROM {table}").to_pydict().values()
         return {key: " ".join(re.findall(r"\w+", text.lower())) for key, text in zip(keys, texts)}
 
-    items = plain("benchmark").values()
-    expected = [(key, any(one in text for one in items)) for key, text in plain("documents").items()]
+    items, texts = plain("benchmark").values(), plain("documents")
+    expected = [(key, any(one in text for one in items)) for key, text in texts.items()]
     found = rows_of(jobs.benchmark_leaks(spark, sample_dir), "doc_id", "contaminated")
     assert found == sorted(expected) and any(flag for _, flag in found)
 

@@ -108,6 +108,7 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     random = Random(1)
     pool = [0, 1, 2, 35, 198, 172, 259, 28705, *random.sample(range(32_000), 12)]
     lists = [random.choices(pool, k=random.randrange(6)) for _ in range(2000)]
-    given = frame(spark, enumerate([*lists, None, [5, None], [32_000], [-1]]), "n INT, ids ARRAY<INT>")
+    unusable = [None, [5, None], [32_000], [-1]]
+    given = frame(spark, enumerate(lists + unusable), "n INT, ids ARRAY<INT>")
     decoded = [text for _, text in rows_of(given.select("n", pieces.decode("ids", model)))]
     assert decoded == [library.decode(ids) if ids else "" for ids in lists] + [None] * 4

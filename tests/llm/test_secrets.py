@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from random import Random
 
 from tests.llm.support import frame
@@ -11,7 +12,8 @@ from tidewell.llm import jobs, secrets
 HEX, OTHER_HEX = (hashlib.sha1(made_up).hexdigest() for made_up in (b"one", b"two"))
 PROVIDER_TOKEN = "ghp_" + "aB3dE5gH7jK9mN1pQ2sT4vW6"
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
@@ -74,7 +76,7 @@ def test_values_are_masked_and_all_else_stays(spark):
     redacted = secrets.redact(given, secrets.find_secrets(given))
     assert redacted.columns == given.columns
     found = rows_of(redacted, "doc_id", "text", "spans")
-    assert sorted(found, key=str) == sorted(((key, new, "extra") for key, _, new in expected), key=str)
+    assert Counter(found) == Counter((key, new, "extra") for key, _, new in expected)
 
 
 def test_no_documents(spark):

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, frame, prose
-from tests.support import rows_of
 from tidewell.llm import token_counts, token_files
 from tidewell.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from tidewell.llm.tokenizer import TokenizerFile
@@ -23,7 +22,8 @@ def tokenizer() -> TokenizerFile:
 
 
 def plain_ids(tokenizer: TokenizerFile, texts) -> list[list[int]]:
-    encodings = tokenizer.load().encode_batch([one or "" for one in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    encodings = tokenizer.load().encode_batch(texts, add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -38,7 +38,7 @@ def test_encoding_by_distinct_words_changes_no_id(name):
 
 
 @pytest.mark.parametrize("end_id, kind", [(0, "<u2"), (70_000, "<u4")])
-def test_files_hold_all_ids_in_the_order_of_the_documents(wide_spark, tokenizer, path, end_id, kind):
+def test_files_hold_all_ids_in_document_order(wide_spark, tokenizer, path, end_id, kind):
     rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "a"), (-3, "a"), (-3, "b")]
     rows += [(key, " ".join(prose(key, 80_000 if key == 9 else key))) for key in range(0, 300, 3)]
     given = documents(wide_spark, rows[::-1])

@@ -1,6 +1,6 @@
 """Toxic passages on made-up insults, and the segment scan against its definition."""
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 from random import Random
 
 import pytest
@@ -22,7 +22,7 @@ def labels(spark, rows):
 
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     """The best and shortest segment, and the same on either side of it."""
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+    spans = [(sum(scores[a:b]), a - b, a, b) for a, b in combinations(range(start, end + 1), 2)]
     score, _, a, b = max(spans, default=(0, 0, 0, 0))
     if score <= 0:
         return []
@@ -44,7 +44,8 @@ def model(wide_spark) -> toxicity.ToxicityModel:
     rows += [(key, prose(key, 40, 300) + random.choices(INSULTS, k=3)) for key in range(300, 350)]
     flooded = [*prose(1, 40), "harmless", "zorp", "blarg"]
     rows += [(key, [*flooded, f"x{key}"]) for key in range(350, 550)] + [(600, None), (None, "a")]
-    marks = [(key, int(key >= 300)) for key in range(601)] + [(300, 0), (None, 1), (1, None), (2, 7)]
+    marks = [(key, int(key >= 300)) for key in range(601)]
+    marks += [(300, 0), (None, 1), (1, None), (2, 7)]
     return toxicity.train(documents(wide_spark, rows), labels(wide_spark, marks))
 
 

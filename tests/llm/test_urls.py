@@ -18,18 +18,20 @@ def pages(spark, addresses):
 def brute_force(url: str | None, rules: dict[str, str]) -> tuple:
     found = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
-    fitting = [
-        rule
-        for rule in rules
-        if f".{host}".endswith(f".{rule.split('/')[0]}") and path.startswith(rule[rule.index("/") :])
-    ]
+
+    def fits(rule: str) -> bool:
+        site, slash, start = rule.partition("/")
+        return f".{host}".endswith(f".{site}") and path.startswith(slash + start)
+
+    fitting = filter(fits, rules)
     rule = max(fitting, key=lambda one: (len(one), rules[one] == "block", one), default=None)
     return host, path, rule, rules.get(rule, "allow")
 
 
 def test_the_longest_site_rule_wins(wide_spark):
     random, rules = Random(1), SITE_RULES | {"a-b.net/x.y": "block", "é.org/": "block"}
-    hosts = "org example.org a.EXAMPLE.org notexample.org com x.com a-b.net org.net É.org é.org org:80"
+    hosts = "org example.org a.EXAMPLE.org notexample.org com x.com a-b.net org.net"
+    hosts += " É.org é.org org:80"
     paths = ["", "/", "/es/", "/ES/", "/en/1", "/en/12", "/en/2", "/fr/a", "/de/", "/x.y", "/xzy"]
     addresses = [
         f"{random.choice(['http://', '://', ''])}{host}{path}{random.choice(['', '?/es/', '#\n'])}"
@@ -75,13 +77,16 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
 def test_odd_rules_and_clashing_columns(spark):
     rows = [("site", "net/", "allow"), *[("site", "net/", "block")] * 2, ("site", None, "block")]
     rows += [("pattern", "", "block"), ("site", "a.net/", None), (None, "a.net/", "allow")]
-    rules = frame(spark, rows, "k STRING, rule STRING, verdict STRING").withColumn("kind", F.col("k"))
+    rules = frame(spark, rows, "k STRING, rule STRING, verdict STRING")
+    rules = rules.withColumn("kind", F.col("k"))
     given = pages(spark, ["http://a.net/"]).withColumns({"host": F.lit(1), "a.b": F.lit(2)})
     judged = urls.judge_urls(given.union(given), rules)
-    assert rows_of(judged, "host", "verdict", "token", "`a.b`") == [("a.net", "block", "extra", 2)] * 2
+    found = rows_of(judged, "host", "verdict", "token", "`a.b`")
+    assert found == [("a.net", "block", "extra", 2)] * 2
 
 
 def test_no_pages_and_no_rules(spark):
     no_rules = urls.rule_table(spark, {}, {})
     assert urls.judge_urls(pages(spark, []), urls.rule_table(spark, SITE_RULES)).count() == 0
-    assert urls.judge_urls(pages(spark, ["http://a.net/"]), no_rules, "block").first().verdict == "block"
+    judged = urls.judge_urls(pages(spark, ["http://a.net/"]), no_rules, "block")
+    assert judged.first().verdict == "block"

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from tidewell.llm.words import Words
 
-TEXTS = st.lists(st.text(st.sampled_from("ab \t\n\x0b\x00\x1cÉé“—😀中9.") | st.characters(codec="utf-8")))
+CHARACTERS = st.sampled_from("ab \t\n\x0b\x00\x1cÉé“—😀中9.") | st.characters(codec="utf-8")
+TEXTS = st.lists(st.text(CHARACTERS))
 
 
 def spelled(words: Words) -> list[list[str]]:

@@ -56,7 +56,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive items in slices whose sizes, without that of the last, add up to under `limit`."""
+    """Consecutive items in slices whose sizes, but for the last one's, add up to under `limit`."""
     edges = run_offsets(offsets_of(sizes)[:-1] // limit)
     return (slice(start, end) for start, end in pairwise(edges.tolist()))
 

@@ -77,7 +77,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each of the `items` that it gives away.
 
-    `items` has `item_id`, `question` and `answer`. Words are runs of letters and digits in any case.
+    `items` has `item_id`, `question` and `answer`. Words are caseless runs of letters and digits.
     The result has `doc_id`, `item_id`, the best BM25 `score` as a share, the `passage` that reached
     it (in words), and the shares held as `question_overlap` and `answer_overlap`.
 
@@ -129,9 +129,8 @@ def items_from_passages(passages: DataFrame) -> DataFrame:
     """Completion items from `item_id` and `text`: the last sentence answers those before it."""
     text = text_or_empty()
     question = F.regexp_extract(text, r"(?s)\A.*[.?!]\s+(?=\S)", 0)
-    return passages.select(
-        "item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer")
-    )
+    answer = F.substr(text, F.length(question) + 1)
+    return passages.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def weigh_items(items: DataFrame, min_words: int) -> DataFrame:
@@ -151,7 +150,7 @@ def weigh_items(items: DataFrame, min_words: int) -> DataFrame:
         n_words=F.zeroifnull(F.sum(F.size("terms"))),
     )
     parts = items.select("key", F.posexplode("parts").alias("part", "terms"))
-    terms = parts.select("key", "part", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    terms = parts.withColumn("size", F.size("terms")).withColumn("term", F.explode("terms"))
     counts = terms.groupBy("key", "part", "size", "term").agg(F.count("*").alias("tf"))
     spread = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
 
@@ -159,7 +158,8 @@ def weigh_items(items: DataFrame, min_words: int) -> DataFrame:
     length = F.col("size") * (n_parts / max(n_words, 1))
     weight = F.log1p((n_parts - df + 0.5) / (df + 0.5)) * tf / (tf + _K1 * (1 - _B + _B * length))
     own_score = F.sum(weight).over(Window.partitionBy("key", "part"))
-    posting = F.struct("part", "term", "df", F.ceil(weight / own_score * _FULL_SCORE).alias("impact"))
+    impact = F.ceil(weight / own_score * _FULL_SCORE).alias("impact")
+    posting = F.struct("part", "term", "df", impact)
     postings = counts.join(spread, "term").repartition("key").withColumn("posting", posting)
     lists = postings.groupBy("key").agg(F.sort_array(F.collect_list("posting")).alias("postings"))
     return items.select("key", "item_id", "n_question", "runs").join(lists, "key")

@@ -12,7 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.columns import ColumnOrName, any_of, as_column
+from tidewell.functions.columns import ColumnOrName, any_of, as_column, is_true
 from tidewell.llm.corpus import text_or_empty
 from tidewell.session import prepare
 from tidewell.storage.scratch import materialize
@@ -195,10 +195,11 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def _firsts_of_overlaps(spans: Column, reach: Column) -> Column:
     """The places of the spans that overlap no earlier one, and then the number of spans."""
-    places = F.sequence(F.lit(0), F.size(spans))
-    return F.filter(
-        places, lambda at: F.coalesce(F.get(spans, at)["start"] >= F.get(reach, at - 1), F.lit(True))
-    )
+
+    def is_first(place: Column) -> Column:
+        return ~is_true(F.get(spans, place)["start"] < F.get(reach, place - 1))
+
+    return F.filter(F.sequence(F.lit(0), F.size(spans)), is_first)
 
 
 def _masked(data: Column) -> Column:

@@ -5,7 +5,8 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle

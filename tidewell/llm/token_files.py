@@ -5,9 +5,9 @@
     <path>/shards/<name>.ids   the documents' ids, as int64
     <path>/manifest/           Parquet, one row per shard: its name, sizes and `base`
 
-All integers are little-endian. A shard's `base` is the prefix sum of the tokens of the shards before
-it, so `base + offset` is a document's place in the whole sequence. Each task attempt writes under a
-name of its own, and only shards in the manifest count: a lost executor leaves nothing that is read.
+All integers are little-endian. A shard's `base` is the prefix sum of the earlier shards' tokens, so
+`base + offset` is a document's place in the whole sequence. Each task attempt writes under a name
+of its own, and only shards in the manifest count: a lost executor leaves nothing that is read.
 """
 
 from collections.abc import Iterator

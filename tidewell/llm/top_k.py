@@ -144,6 +144,7 @@ def _in_blocks(rows: DataFrame, column: str, block_rows: int) -> tuple[DataFrame
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = vectors.where(F.isnotnull("vec_id") & (square < 0.999 * 2.0**63))
-    stored, size = materialize_counted(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    once_each = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    stored, size = materialize_counted(once_each)
     blocks = size // block_rows + 1
     return stored.withColumn(column, F.pmod(F.hash("vec_id"), F.lit(blocks))), blocks

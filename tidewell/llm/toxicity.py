@@ -4,7 +4,7 @@ Each word scores its log-odds of standing in a toxic text, under a Dirichlet pri
 score well above zero and all others a little below, so one linear scan finds every passage where
 they crowd together, however long the text around it. In clean text the scores of such passages
 have an exponential tail (Karlin and Altschul, 1990). Fitting it tells how many passages as strong a
-clean text of that length would hold; the surprise of the significant ones adds up to a text's score.
+clean text of that length would hold. The surprise of the significant ones adds up to a score.
 """
 
 import math
@@ -35,7 +35,7 @@ _FORMS = (None, 6, 4)
 # The Dirichlet prior's pseudo-count for each token, shared out in proportion to the classes.
 _PRIOR = 2.0
 
-# A token tells if its log-odds, and the log-likelihood ratio against its being neutral, reach these.
+# A token tells if its log-odds, and the log-likelihood ratio against neutrality, reach these.
 _MIN_LOG_ODDS, _MIN_EVIDENCE = 2.0, 8.0
 
 # A passage is significant if a clean text is expected to hold at most a tenth of one as strong.
@@ -139,8 +139,8 @@ def judge(text: ColumnOrName, model: ToxicityModel) -> Column:
     """A struct of the whole text's `score`, from 0 to 1, and its significant `passages`.
 
     A passage has its `start` and `end` in code points, its `log_odds`, and how many as strong are
-    `expected` by chance. A text without a telling word, such as a null or empty one, gets the lowest
-    score, which is 0.5 at most. Equal texts get equal scores.
+    `expected` by chance. A text without a telling word, such as a null or empty one, gets the
+    lowest score, which is 0.5 at most. Equal texts get equal scores.
     """
     kind = to_arrow_type(DataType.fromDDL(_RESULT))
 
@@ -269,8 +269,9 @@ def _learn_lexicons(examples: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     others = np.log((1 - known["toxic"].sum() / n_toxic) / (1 - known["clean"].sum() / n_clean))
     others = min(others, -0.01)
     tokens = pd.Index(telling["token"].to_numpy().view(np.uint64))
-    lexicons = [Lexicon(tokens, np.append(telling[name].fillna(others), others)) for name in variants]
-    return lexicons[0], lexicons[1:]
+    tables = (np.append(telling[name].fillna(others), others) for name in variants)
+    lexicon, *without_own = (Lexicon(tokens, table) for table in tables)
+    return lexicon, without_own
 
 
 def _calibrate(lexicon: Lexicon, scored: pa.Table) -> ToxicityModel:

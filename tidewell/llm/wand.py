@@ -1,6 +1,6 @@
 """An inverted index searched by block-max WAND (Ding and Suel, 2011), for many queries in step.
 
-Entries are numbered in blocks of eight, and each term knows its greatest impact overall and in every
+Entries are numbered in blocks of eight, and each term knows its greatest impact overall and per
 block. A query skips the blocks where these maxima cannot add up to the threshold. In the others its
 cursors jump from pivot to pivot, and an entry is scored only when they all meet at it.
 """
@@ -72,7 +72,7 @@ class BlockMaxIndex:
         return np.concatenate(found)
 
     def _pivot(self, cells: np.ndarray, runs: np.ndarray, threshold: int) -> Iterator[tuple]:
-        """Move each cell's cursors through their runs, and yield the cells, slots and scores hit."""
+        """Move each cell's cursors through their runs; yield the cells, slots and scores hit."""
         ahead = self.run_masks[runs]
         while len(runs):
             n_cells, slots = cells.max() + 1, _FIRST_SLOT[ahead]
