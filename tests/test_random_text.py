@@ -64,6 +64,7 @@ def test_json_is_valid_exactly_when_the_json_module_says_so(spark, rng):
 
     deep = [["[" * 1001 + text + "]" * 1001] for (text,) in texts[:300] if "]" not in text]
     padded = [[text + " " * 1001] for (text,) in texts]
-    rows = from_rows(spark, padded + deep, "text STRING")
+    members = [[f'{{"a": 1, "b":{text}}}'] for (text,) in texts]
+    rows = from_rows(spark, padded + members + deep, "text STRING")
     for text, is_accepted in rows.select("text", is_json("text")).collect():
-        assert is_accepted == is_valid(text if text.endswith(" ") else text[1000:-1000]), text
+        assert is_accepted == is_valid(text[1000:-1000] if text.endswith("]") else text), text

@@ -10,17 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewell.functions.columns import ColumnOrName
-from tidewell.functions.text import parse_decimal
+from tidewell.functions.text import matches, parse_decimal
 
 # The document store exports a time as {"$date": "2025-01-31T08:15:00.250Z"}.
 DATE_MEMBER = "$date"
 UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z\z"
 
-# A string, a number, a literal, or any single character other than JSON's white space.
-_TOKEN = (
-    r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null|[^ \t\n\r]"
-)
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_TOKEN = rf"{_SCALAR}|[^ \t\n\r]"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_SCALAR}){_SPACE}"
+_FLAT_OBJECT = rf"\{{{_MEMBER}(?:,{_MEMBER})*+\}}"
 
 # JSON's grammar: what replaces the top of a stack when a token is read. On the stack, V awaits a
 # value, A and O the first entry of an array and an object, a and o a further one, and K a name.
@@ -39,7 +40,8 @@ _WITHIN_LIMITS = 1000
 def is_json(text: ColumnOrName) -> Column:
     """Whether a text is exactly one JSON value, however deep it is and whatever its numbers.
 
-    Long texts that Spark's parser refuses are checked again, against the grammar alone.
+    An object without nesting is recognised in one pass, and needs no parser. Long texts that
+    Spark's parser refuses are checked again, against the grammar alone.
     """
 
     def read(stack: Column, token: Column) -> Column:
@@ -54,7 +56,7 @@ def is_json(text: ColumnOrName) -> Column:
     grammar = F.from_json(F.lit(json.dumps(_GRAMMAR)), "map<string, string>")
     left_open = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lit("V"), read)
     is_too_large = (F.octet_length(text) > _WITHIN_LIMITS) & left_open.eqNullSafe("")
-    return parse_json(text).isNotNull() | is_too_large
+    return matches(text, _FLAT_OBJECT) | parse_json(text).isNotNull() | is_too_large
 
 
 def parse_json(text: ColumnOrName, as_type: str = "variant") -> Column:
