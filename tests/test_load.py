@@ -229,3 +229,11 @@ def test_a_bad_document_above_the_mark_is_quarantined_once(spark, path, load):
     assert rows_of(read_quarantine(spark, path), "reason", "written_in_run") == [
         ("device:not_null", 1)
     ]
+
+
+def test_a_stuck_load_fails_again_without_writing_its_backlog(load, monkeypatch):
+    backlog = [session(1), session(2, device=None), session(3, end_time=None)]
+    for _ in range(2):
+        with pytest.raises(ConstraintViolationError, match="1 documents break device:not_null$"):
+            load(*backlog, strict=True)
+        monkeypatch.delattr(Store, "append_routed", raising=False)

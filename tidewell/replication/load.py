@@ -17,9 +17,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tidewell.functions.columns import named
 from tidewell.operators.frames import join_null_safe
 from tidewell.plans.table import TablePlan
-from tidewell.replication.shaping import FAULT, QUARANTINE, REJECTED, SKIPPED, route_documents
+from tidewell.replication.shaping import (
+    FAULT,
+    QUARANTINE,
+    REJECTED,
+    SKIPPED,
+    count_rejected,
+    route_documents,
+    rules_in,
+)
 from tidewell.replication.tombstones import without_erased
 from tidewell.sources.document_store import require_recorded
+from tidewell.storage.files import Location
 from tidewell.storage.store import ROWS, Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -97,15 +106,19 @@ def replicate(
         ConstraintViolationError: The load is strict and a document was rejected.
     """
     table = Store(documents.sparkSession, path)
+    # A load that is stuck fails again in a plain scan, without shuffling or writing its backlog.
+    stuck = Location(table.spark, f"{table.path}/failed/after-commit-{table.commit_no}")
+    if strict and stuck.exists():
+        backlog = documents.where(_is_change(plan, documents, table, lookback))
+        _refuse(plan, *count_rejected(plan, without_erased(backlog, table)))
     staged = stage_changes(plan, documents, table, lookback)
     report = staged.report
     if report.docs_skipped:
         log.warning("%s: skipped %d documents", plan.name, report.docs_skipped)
     if strict and report.docs_rejected:
         table.abandon()
-        raise ConstraintViolationError(
-            f"{plan.name}: {report.docs_rejected} documents break {', '.join(staged.violations)}"
-        )
+        stuck.touch()
+        _refuse(plan, report.docs_rejected, staged.violations)
     if count_updates:
         report = replace(report, keys_updated=_count_known_keys(plan, staged))
         table.state["report"] = asdict(report)
@@ -118,17 +131,13 @@ def stage_changes(
     plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None = None
 ) -> StagedLoad:
     """Stage the documents that lie above the mark, or within `lookback` below it."""
-    require_recorded(documents, plan.mark_column)
-    marked = F.col(plan.mark_column)
-    if high_water_mark(table) is None:
-        return stage(plan, documents.where(marked.isNotNull()), table)
-    if not lookback:
-        return stage(plan, documents.where(marked > _typed_mark(plan, table)), table)
+    is_change = _is_change(plan, documents, table, lookback)
+    if not lookback or high_water_mark(table) is None:
+        return stage(plan, documents.where(is_change), table)
 
     # A stored row that outdoes a recent document is recent itself, so older files are skipped.
-    is_recent = marked > _typed_mark(plan, table) - lookback
-    recent_rows = table[ROWS].read_unmerged().where(is_recent)
-    return stage(plan, documents.where(is_recent), table, newer_than=recent_rows)
+    recent_rows = table[ROWS].read_unmerged().where(is_change)
+    return stage(plan, documents.where(is_change), table, newer_than=recent_rows)
 
 
 def stage(
@@ -165,8 +174,8 @@ def stage(
     )
     written = table.append_routed(routed, [ROWS, QUARANTINE])
     figures = dict(observation.get)
-    violations = {rule for reason in figures.pop("reasons") for rule in reason.split(",")}
-    return StagedLoad(_record(plan, table, **figures), before, written[ROWS], sorted(violations))
+    violations = rules_in(figures.pop("reasons"))
+    return StagedLoad(_record(plan, table, **figures), before, written[ROWS], violations)
 
 
 def stage_rows(plan: TablePlan, rows: DataFrame, table: Store) -> DataFrame:
@@ -231,6 +240,22 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return history.where(F.isnotnull("report")).select("report.*").distinct()
 
 
+def _is_change(
+    plan: TablePlan, documents: DataFrame, table: Store, lookback: timedelta | None
+) -> Column:
+    require_recorded(documents, plan.mark_column)
+    if high_water_mark(table) is None:
+        return F.isnotnull(plan.mark_column)
+    mark = _typed_mark(plan, table)
+    return F.col(plan.mark_column) > (mark - lookback if lookback else mark)
+
+
+def _refuse(plan: TablePlan, rejected: int, violations: Sequence[str]) -> None:
+    if rejected:
+        broken = ", ".join(violations)
+        raise ConstraintViolationError(f"{plan.name}: {rejected} documents break {broken}")
+
+
 def _declare(plan: TablePlan, entry: StructType, table: Store, in_order: bool) -> None:
     run = StructField(RUN, IntegerType())
     row = [entry[name] for name in plan.stored_columns]

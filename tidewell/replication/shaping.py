@@ -4,6 +4,7 @@ Building a plan's columns takes many calls into the JVM, which a stream would re
 batch. Columns belong to no DataFrame, so they are built once per plan and cached.
 """
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,19 @@ def route_documents(plan: TablePlan, documents: DataFrame) -> DataFrame:
     )
 
 
+def count_rejected(plan: TablePlan, documents: DataFrame) -> tuple[int, list[str]]:
+    """How many documents a load would reject, and the constraints that they break."""
+    faults = documents.withColumns(_findings(plan)).select(_fault().alias(FAULT))
+    reason = F.when(F.col(f"{FAULT}.outcome") == REJECTED, F.col(f"{FAULT}.reason"))
+    rejected, reasons = faults.agg(F.count(reason), F.collect_set(reason)).first()
+    return rejected, rules_in(reasons)
+
+
+def rules_in(reasons: Iterable[str]) -> list[str]:
+    """The distinct rules that some faults' reasons name."""
+    return sorted({rule for reason in reasons for rule in reason.split(",")})
+
+
 @lru_cache
 def _passes(plan: TablePlan) -> Column:
     return ~breaks_any([*plan.shape_rules, *plan.constraints])
