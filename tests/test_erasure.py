@@ -19,7 +19,8 @@ DORMANT, ACTIVE, TIMELESS = uuid(101), uuid(102), uuid(103)
 
 def files_naming(user: str, folder: str) -> list[str]:
     files = Path(folder).rglob("part-*.parquet")
-    return [str(one) for one in files if user in str(pq.ParquetFile(one).read().to_pylist()).lower()]
+    contents = {str(file): str(pq.ParquetFile(file).read().to_pylist()) for file in files}
+    return [file for file, content in contents.items() if user in content.lower()]
 
 
 def test_no_file_keeps_a_dormant_user_and_no_load_brings_them_back(spark, tmp_path, path):
@@ -45,7 +46,7 @@ def test_no_file_keeps_a_dormant_user_and_no_load_brings_them_back(spark, tmp_pa
     assert rows_of(views["support_efficiency"].read(), "ticket_count") == [(1,)]
 
 
-def test_a_replicated_database_lists_older_files_and_takes_a_user_who_returns(spark, tmp_path, path):
+def test_a_database_lists_older_files_and_takes_a_user_who_returns(spark, tmp_path, path):
     sessions = [session(1, user_id=DORMANT), session(2, "02-01", user_id=DORMANT, device=None)]
     collections = read_collections(spark, write_tables(tmp_path / "data", session_docs=sessions))
     database = Database(spark, path)

@@ -28,7 +28,9 @@ def test_dirty_headerless_files_lose_no_record(spark, sample_dir, tmp_path, job)
     assert from_files == rows_of(job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [characters.character_csv_import, characters.character_delivery_merge])
+@pytest.mark.parametrize(
+    "job", [characters.character_csv_import, characters.character_delivery_merge]
+)
 def test_a_delivery_is_imported_from_its_files(spark, sample_dir, tmp_path, job):
     name = "printf('%09d.csv', min(line_id) OVER (PARTITION BY file_name))"
     files = write_lines(tmp_path, sample_dir, f"SELECT {name}, line_text FROM character_lines")
@@ -37,7 +39,8 @@ def test_a_delivery_is_imported_from_its_files(spark, sample_dir, tmp_path, job)
 
 def test_an_export_is_ingested_from_its_files(spark, sample_dir, tmp_path):
     lines = "SELECT collection_name || '.json', line_text FROM dump_lines"
-    counts = dump_ingest_collections(spark, "unused", files=write_lines(tmp_path, sample_dir, lines))
+    files = write_lines(tmp_path, sample_dir, lines)
+    counts = dump_ingest_collections(spark, "unused", files=files)
     expected = dump_ingest_collections(spark, sample_dir)
     assert rows_of(counts.drop("first_line_id")) == rows_of(expected.drop("first_line_id"))
 

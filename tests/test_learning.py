@@ -195,7 +195,7 @@ def test_products_far_apart_in_their_sessions_are_recommended_together(spark, tm
 
     def visit(user: int) -> dict:
         liked = [f"{user % 4}-{no}" for no in rng.sample(range(30), 12)]
-        spaced = [one for name in liked for one in (name, *(f"{name}-{user}-{n}" for n in range(4)))]
+        spaced = [f"{name}-{user}-{no}" if no else name for name in liked for no in range(5)]
         return session(user, user_id=uuid(user), pages_visited=[f"/product/{p}" for p in spaced])
 
     data_dir = write_tables(tmp_path, session_docs=map(visit, range(120)))

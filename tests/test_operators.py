@@ -230,8 +230,8 @@ def test_overlaps_found_piece_by_piece_match_comparing_all_pairs(wide_spark, rng
     items |= dict.fromkeys(range(150, 170), items[0]) | {170: [(99, 1)]}
     expected = []
     for no, own in items.items():
-        shared = sorted((-sum(w for _, w in set(own) & set(sets)), to) for to, sets in items.items())
-        expected += [(no, other, -cost) for cost, other in shared[:4] if cost]
+        shared = [(-sum(w for _, w in set(own) & set(sets)), to) for to, sets in items.items()]
+        expected += [(no, other, -cost) for cost, other in sorted(shared)[:4] if cost]
 
     given = from_rows(wide_spark, items.items(), "id INT, sets ARRAY<STRUCT<n INT, w INT>>")
     assert rows_of(top_overlaps(given, 4, piece_rows=32)) == sorted(expected)

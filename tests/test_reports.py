@@ -126,7 +126,7 @@ def test_a_crawler_session_with_billions_of_pairs_is_handled(spark):
     assert list(companions.shared_sessions) == [2, 1]
 
 
-def test_doubling_overlapping_long_sessions_only_doubles_what_is_stored(spark, tmp_path, monkeypatch):
+def test_doubling_long_sessions_only_doubles_what_is_stored(spark, tmp_path, monkeypatch):
     def stored_rows(length: int) -> int:
         rng, folder = random.Random(7), tmp_path / str(length)
         monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(folder))

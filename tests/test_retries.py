@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.registry import all_jobs
-from tidewell.replication.load import RUN
+from tidewell.replication.load import run_columns
+from tidewell.replication.shaping import QUARANTINE
 from tidewell.storage.store import ROWS, Store
 
 JOBS = {
@@ -34,10 +35,14 @@ def multiset(rows: DataFrame) -> Counter:
     return Counter(map(repr, exact.toArrow().to_pylist()))
 
 
-def stored(spark: SparkSession, folder: Path) -> dict[tuple, Counter]:
-    stores = [Store(spark, str(log.parent)) for log in folder.rglob("commits") if any(log.glob("*.json"))]
+def stored(spark: SparkSession, job: str, folder: Path) -> dict[tuple, Counter]:
+    """Run numbers are left out where a run writes again by design: in upserts and in a reload."""
+    rewritten = {ROWS, QUARANTINE} if job == "quarantine_reload" else {ROWS}
+    stamps = dict.fromkeys(rewritten, list(run_columns(0)))
+    paths = {commit.parents[1] for commit in folder.rglob("commits/*.json")}
+    stores = [Store(spark, str(path)) for path in paths]
     return {
-        (store.path, name): multiset(store[name].read().drop(*[RUN] * (name == ROWS)))
+        (store.path, name): multiset(store[name].read().drop(*stamps.get(name, [])))
         for store in stores
         for name in store
     }
@@ -53,8 +58,8 @@ def runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[str, Future
 
     own_tests = (test for test in request.session.items if test.module is request.module)
     names = [test.callspec.params["job"] for test in own_tests]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(run_twice, name, tmp_path_factory.mktemp(name) / "o") for name in names}
+    pool, root = ThreadPoolExecutor(max_workers=6), tmp_path_factory.mktemp("retries")
+    yield {name: pool.submit(run_twice, name, root / name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -37,7 +37,8 @@ def test_the_funnel_needs_its_stages_in_order(report):
 def test_a_cohort_week_ends_on_sunday_night(report):
     visits = [(1, "01-12 23:59:59"), (1, "01-13"), (1, "01-14"), (2, "01-06"), (2, "01-27")]
     sessions = [
-        session(no, user_id=uuid(user), start_time=at(time)) for no, (user, time) in enumerate(visits)
+        session(no, user_id=uuid(user), start_time=at(time))
+        for no, (user, time) in enumerate(visits)
     ]
     assert report("cohort_retention", session_docs=sessions) == [
         (day("01-06"), 0, 2, 2, 1.0),
@@ -61,7 +62,8 @@ def test_a_session_that_ends_as_another_starts_does_not_overlap_it(report):
 
 def test_a_change_at_midnight_belongs_to_the_next_days_backlog(report):
     states = [("03-27 12:00", "open"), ("03-29", "closed"), ("03-31 23:59", "pending")]
-    tickets = [ticket(1, time, status=state, created_at=at("03-27 12:00")) for time, state in states]
+    created = at("03-27 12:00")
+    tickets = [ticket(1, time, status=state, created_at=created) for time, state in states]
     assert report("ticket_backlog_daily", ticket_docs=[*tickets, ticket(2, status="Open")]) == [
         (day("03-27"), "billing", 1, 12.0),
         (day("03-28"), "billing", 1, 36.0),
@@ -70,8 +72,8 @@ def test_a_change_at_midnight_belongs_to_the_next_days_backlog(report):
 
 
 def test_percentiles_interpolate_and_count_an_instant_resolution(report):
-    ends = ["10:00:00", "10:00:10", "10:01:50", "09:59:59"]
-    tickets = [ticket(no, status="closed", updated_at=at(f"01-01 {end}")) for no, end in enumerate(ends)]
+    ends = [at(f"01-01 {time}") for time in ("10:00:00", "10:00:10", "10:01:50", "09:59:59")]
+    tickets = [ticket(no, status="closed", updated_at=end) for no, end in enumerate(ends)]
     (row,) = report("support_resolution_percentiles", ticket_docs=[*tickets, ticket(9)])
     assert row[:3] == (day("01-01"), "billing", 3)
     assert row[3:] == pytest.approx((10, 90, 108, 110))

@@ -79,8 +79,9 @@ def train(examples: DataFrame, classes: int, path: str) -> None:
     """
     names = [f"class_{label}" for label in range(classes)]
     by_class = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(names)]
+    tokens = examples.select(F.explode("tokens").alias("token"), "label")
     counts, totals = materialize_measured(
-        examples.select(F.explode("tokens").alias("token"), "label").groupBy("token").agg(*by_class),
+        tokens.groupBy("token").agg(*by_class),
         **{name: F.sum(F.col(name) + 1) for name in names},
     )
     # Decimals add up exactly, so equal texts get equal scores.

@@ -229,7 +229,7 @@ def dormant_user_erasure(
     output: str | None = None,
     cutoff: datetime = datetime(2025, 3, 1),
 ) -> DataFrame:
-    """Store the five tables that hold users' data, erase the long inactive, and list what is left."""
+    """Store the five tables with users' data, erase the long inactive, and list what is left."""
     database = Database(spark, output or new_folder(spark, "database"))
     tables = {plan.name: Store(spark, database.table_path(plan)) for plan in USER_DATA.values()}
 

@@ -107,8 +107,11 @@ def upsert(
                     yield pa.record_batch({"sent": [len(batch)]})
 
     group = F.col(batch_column) if batch_column else F.pmod(F.hash(*keys), target.connections)
-    textual = TimestampNTZType | DecimalType
-    texts = {c.name: F.col(c.name).cast("string") for c in columns if isinstance(c.dataType, textual)}
+    texts = {
+        column.name: F.col(column.name).cast("string")
+        for column in columns
+        if isinstance(column.dataType, TimestampNTZType | DecimalType)
+    }
     return (
         rows.select(group.alias("_batch"), *names)
         .withColumns(texts)

@@ -212,7 +212,7 @@ class Store:
         return [path for path in paths if path.rpartition("/")[2] not in state]
 
     def purge(self) -> list[str]:
-        """After `publish`, delete the unused folders that this object wrote, and list the others."""
+        """After `publish`, delete the unused folders that this object wrote; list the others."""
         own = tuple(f"{self.path}/{folder}" for folder in self._written)
         for path in self.unused_paths():
             if path.startswith(own):
