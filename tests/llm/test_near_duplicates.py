@@ -31,7 +31,8 @@ def edited(words: list[str], n_edits: int, random: Random) -> list[str]:
 
 
 @pytest.mark.parametrize("percent, block_shingles", [(85, 3000), (80, 10**6)])
-def test_groups_equal_comparing_every_pair(wide_spark, percent, block_shingles):
+def test_groups_equal_comparing_every_pair(wide_spark, monkeypatch, percent, block_shingles):
+    monkeypatch.setattr(near_duplicates, "_VISITORS_PER_WAVE", 10)
     random = Random(percent)
     texts = [edited(prose(1, 150), random.randrange(5), random) for _ in range(150)]
     chain = prose(2, 600)

@@ -38,6 +38,8 @@ from tidewell.storage.scratch import materialize, materialize_counted, materiali
 BLOCK_SHINGLES = 500_000
 
 _CROWDED_BUCKET = 32
+_PARTS_PER_BLOCK = 4
+_VISITORS_PER_WAVE = 4096
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -126,7 +128,9 @@ def _place(members: DataFrame, block_shingles: int) -> DataFrame:
     crowds, (total,) = materialize_measured(crowds, total=F.zeroifnull(F.sum("crowd")))
     cores = members.sparkSession.sparkContext.defaultParallelism
     n_blocks = F.lit(max(total // block_shingles + 1, cores))
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("crowd") / block_shingles))
+    # Parts of several crowds meet in a block by chance, so each fills only a share of one.
+    n_parts = F.ceil(F.col("crowd") * _PARTS_PER_BLOCK / block_shingles)
+    salt = F.pmod(F.xxhash64("doc_id"), n_parts)
     block = F.pmod(F.pmod(F.xxhash64("home"), n_blocks) + salt, n_blocks)
     return materialize(homes.join(crowds, "home").select("doc_id", block.alias("block")))
 
@@ -211,11 +215,25 @@ def _link(visits: DataFrame, texts: DataFrame, rule: "_Similarity") -> DataFrame
                 links = list(block.link_hosts())
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    dealt = visits.join(texts, "doc_id").repartition("block")
+    dealt = _in_waves(materialize(visits)).join(texts, "doc_id").repartition("block")
     ordered = dealt.sortWithinPartitions("block", "is_visitor", "doc_id")
     return ordered.mapInArrow(link_blocks, "a BIGINT, b BIGINT")
 
 
+def _in_waves(visits: DataFrame) -> DataFrame:
+    """Copy a block with very many visitors, and give each copy a bounded share of them."""
+    n_waves = F.floor(F.count_if("is_visitor") / _VISITORS_PER_WAVE) + 1
+    waves = materialize(visits.groupBy("block").agg(n_waves.alias("n_waves")))
+    one = F.array(F.pmod(F.hash("doc_id"), "n_waves"))
+    every = F.sequence(F.lit(0), F.col("n_waves") - 1)
+    return (
+        visits.join(waves, "block")
+        .withColumn("wave", F.explode(F.when(F.col("is_visitor"), one).otherwise(every)))
+        .withColumn("block", F.shiftleft("wave", 40) + F.col("block"))
+        .select(visits.columns)
+    )
+
+
 def _keyed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
         blocks, is_visitor = np.asarray(batch["block"]), np.asarray(batch["is_visitor"])
