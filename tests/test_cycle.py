@@ -10,7 +10,6 @@ from tidewell.replication import views
 from tidewell.replication.changes import export_changes
 from tidewell.replication.cycle import Database, run_cycle
 from tidewell.replication.load import replicate, stage_changes
-from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import COLLECTIONS
 from tidewell.storage.store import Store
 
@@ -72,9 +71,9 @@ def test_a_maintained_view_equals_a_full_refresh_even_after_missing_a_load(spark
 
 def test_changes_are_exported_whole_and_without_the_stores_id(spark, path):
     documents = [session(no, f"01-0{6 - no}") for no in range(1, 6)]
-    export_changes(raw_table(spark, "session_docs", *documents), at("01-02"), Endpoint(path), 2)
+    export_changes(raw_table(spark, "session_docs", *documents), at("01-02"), path, 2)
 
-    exported = spark.read.parquet(path)
+    exported = Store(spark, path)["2025-01-02T00:00:00"].read()
     assert exported.columns == ["apply_no", "batch_no", *COLLECTIONS["session_docs"], "stored_at"]
     expected = [(1, 1, uuid(3)), (2, 1, uuid(2)), (3, 2, uuid(1))]
     assert rows_of(exported, "apply_no", "batch_no", "session_id") == expected
@@ -82,4 +81,4 @@ def test_changes_are_exported_whole_and_without_the_stores_id(spark, path):
 
 def test_commit_batches_cannot_be_empty(spark, path):
     with pytest.raises(ValueError, match="batch_size"):
-        export_changes(raw_table(spark, "session_docs"), at("01-01"), Endpoint(path), 0)
+        export_changes(raw_table(spark, "session_docs"), at("01-01"), path, 0)

@@ -25,9 +25,9 @@ DEFAULTS = {
 _settings_lock = RLock()
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `DEFAULTS` where the session has made no choice. Readers and stores call this."""
-    _set_where_unset(spark, DEFAULTS)
+def prepare(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply `DEFAULTS` and `more` where the session has made no choice. Readers call this."""
+    _set_where_unset(spark, {**DEFAULTS, **(more or {})})
     return spark
 
 
