@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewell.functions.columns import ColumnOrName, as_column
 from tidewell.llm.arrays import slices
@@ -15,6 +16,9 @@ from tidewell.storage.scratch import materialize_counted
 # Texts are worked on in slices of this size, which keeps a task's arrays in the processor's cache.
 SLICE_BYTES = 2**20
 
+# Both the JVM and Python hold a batch of texts outside the heap, and keep that memory afterwards.
+DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 # The most ids, each with a few numbers, that are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -26,14 +30,14 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text_or_empty`, so that no other column is shuffled or can clash."""
-    prepare(documents.sparkSession)
+    prepare(documents.sparkSession, DEFAULTS)
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
 def map_texts(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of rows, by the size of `text`, with what `kernel` makes of it."""
@@ -42,7 +46,9 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield kernel(batch[part])
+            pa.default_memory_pool().release_unused()
 
+    prepare(rows.sparkSession, DEFAULTS)
     return rows.mapInArrow(run, schema)
 
 

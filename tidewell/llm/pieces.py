@@ -21,8 +21,8 @@ _SPACE = "▁"
 # How a model file says that its normalisation replaces no characters.
 _NO_RULES = b"\x0a\x08identity\x12\x00"
 
-# Larger slices than usual share the lattices of more words.
-_SLICE_BYTES = 2**21
+# A lattice takes about a hundred times the memory of its text.
+_SLICE_BYTES = 2**19
 
 _SAMPLES = """doc_id BIGINT, rank INT, ids ARRAY<INT>, log_probability DOUBLE,
     log_inclusion DOUBLE, is_lossless BOOLEAN"""

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewell.llm.corpus import text_or_empty
+from tidewell.llm.corpus import DEFAULTS, text_or_empty
 from tidewell.llm.tokenizer import TokenizerFile
 from tidewell.operators.frames import from_rows
 from tidewell.operators.versions import newest
+from tidewell.session import prepare
 from tidewell.storage.store import Store
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -87,6 +88,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         for rows, ids in tokenizer.encode(batches):
             yield rows.append_column("n_tokens", ids.value_lengths().cast(pa.int64())).select(names)
 
+    prepare(documents.sparkSession, DEFAULTS)
     return documents.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),

@@ -20,7 +20,7 @@ from tidewell.llm.arrays import cut_bytes, cut_lists, flat_bytes, offsets_of
 from tidewell.llm.corpus import text_slices
 
 # A task encodes each distinct word once in about this much text.
-CHUNK_BYTES = 24 * 2**20
+CHUNK_BYTES = 40 * 2**20
 
 _WORDS_PER_CALL = 128
 

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tidewell.functions.columns import ColumnOrName
 from tidewell.llm.arrays import distinct, offsets_of
-from tidewell.llm.corpus import id_and_text, map_texts, text_or_empty, text_slices
+from tidewell.llm.corpus import id_and_text, map_texts, text_or_empty
 from tidewell.llm.words import Words
-from tidewell.storage.scratch import materialize, materialize_measured
+from tidewell.storage.scratch import materialize, materialize_measured, release
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 200_000
@@ -45,7 +44,7 @@ _MIN_SURPRISE = math.log(10)
 _UNITS = 10_000
 
 _SHINGLES_PER_TEXT = 9
-_RESULT = """STRUCT<score DOUBLE,
+_JUDGED = """STRUCT<score DOUBLE,
     passages ARRAY<STRUCT<start BIGINT, end BIGINT, log_odds DOUBLE, expected DOUBLE>>>"""
 
 
@@ -88,7 +87,7 @@ class ToxicityModel:
         return [self.decay * score - self.log_rate - math.log(n_words) for score in scores]
 
     def assess(self, texts: pa.Array) -> Iterator[dict]:
-        """What `judge` says of each text."""
+        """The score and the significant passages of each text."""
         words = Words.alphanumeric(texts)
         trailing = np.flatnonzero(words.data & 0xC0 == 0x80)
         found = zip(self.lexicon.segments(words), words.counts, words.text_offsets, strict=False)
@@ -117,8 +116,8 @@ def train(
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
     votes = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = votes.orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    examples = materialize(id_and_text(documents).join(F.broadcast(chosen), "doc_id"))
-    examples = examples.join(F.broadcast(materialize(_weights(examples))), "doc_id")
+    texts = materialize(id_and_text(documents).join(F.broadcast(chosen), "doc_id"))
+    examples = texts.join(F.broadcast(materialize(_weights(texts))), "doc_id")
     lexicon, without_own = _learn_lexicons(examples)
 
     def score_as_unseen(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,43 +131,44 @@ def train(
         return rows.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
     schema = "toxic INT, weight DOUBLE, n_words BIGINT, scores ARRAY<DOUBLE>"
-    return _calibrate(lexicon, map_texts(examples, score_as_unseen, schema).toArrow())
-
-
-def judge(text: ColumnOrName, model: ToxicityModel) -> Column:
-    """A struct of the whole text's `score`, from 0 to 1, and its significant `passages`.
-
-    A passage has its `start` and `end` in code points, its `log_odds`, and how many as strong are
-    `expected` by chance. A text without a telling word, such as a null or empty one, gets the
-    lowest score, which is 0.5 at most. Equal texts get equal scores.
-    """
-    kind = to_arrow_type(DataType.fromDDL(_RESULT))
-
-    @F.arrow_udf(_RESULT)
-    def judge_batch(texts: pa.Array) -> pa.Array:
-        judged = [one for part in text_slices(texts) for one in model.assess(texts[part])]
-        return pa.array(judged, kind)
-
-    return judge_batch(text_or_empty(text))
+    scored = map_texts(examples, score_as_unseen, schema).toArrow()
+    release(texts)
+    return _calibrate(lexicon, scored)
 
 
 def score_documents(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Each row's `doc_id`, `score`, `predicted` (1 from `threshold` on) and `passages`.
+    """Each row's `doc_id`, `score` from 0 to 1, `predicted` (1 from `threshold` on) and `passages`.
 
-    Only the text enters a score. Null and repeated ids are passed on, and other columns ignored.
+    A significant passage has its `start` and `end` in code points, its `log_odds`, and how many as
+    strong are `expected` by chance. Only the text enters a score, whole and however long, so equal
+    texts tie. One without a telling word, such as a null or empty one, gets the lowest score, which
+    is 0.5 at most. Null and repeated ids are passed on, other columns are ignored, and no rows give
+    no rows.
     """
-    judged = documents.select("doc_id", judge("text", model).alias("judged"))
+    kind = to_arrow_type(DataType.fromDDL(_JUDGED))
+
+    def judge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        judged = pa.array(list(model.assess(rows["text"])), kind)
+        return pa.record_batch({"doc_id": rows["doc_id"], "judged": judged})
+
+    scored = map_texts(id_and_text(documents), judge, f"doc_id BIGINT, judged {_JUDGED}")
     predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")
-    return judged.select("doc_id", "judged.score", predicted, "judged.passages")
+    return scored.select("doc_id", "judged.score", predicted, "judged.passages")
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The documents, with all their columns, that score below `threshold`."""
-    return documents.where(judge("text", model)["score"] < threshold)
+    """The documents, with all their columns, whose own text scores below `threshold`."""
+
+    def keep_clean(rows: pa.RecordBatch) -> pa.RecordBatch:
+        is_clean = [judged["score"] < threshold for judged in model.assess(rows["text"])]
+        return rows.select(["row"]).filter(is_clean)
+
+    rows = documents.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+    return map_texts(rows, keep_clean, rows.select("row").schema).select("row.*")
 
 
 def maximal_segments(steps: Sequence[Sequence[int]]) -> list[tuple[int, int, int]]:
@@ -241,7 +241,7 @@ def _learn_lexicons(examples: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     schema = "token BIGINT, is_word BOOLEAN, clean DOUBLE, toxic DOUBLE"
     sums = {name: F.sum(F.when(F.col("is_word"), F.col(name))) for name in ("clean", "toxic")}
     counts, totals = materialize_measured(
-        map_texts(examples, _count_tokens, schema, slice_bytes=2**22)
+        map_texts(examples, _count_tokens, schema)
         .groupBy("token", "is_word")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
         **sums,
