@@ -54,7 +54,7 @@ def runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[str, Future
 
     def run_twice(name: str, folder: Path) -> list[tuple]:
         results = (multiset(JOBS[name](spark, odd_dir, output=str(folder))) for _ in range(2))
-        return [(result, stored(spark, folder)) for result in results]
+        return [(result, stored(spark, name, folder)) for result in results]
 
     own_tests = (test for test in request.session.items if test.module is request.module)
     names = [test.callspec.params["job"] for test in own_tests]
