@@ -23,7 +23,7 @@ def corpus(spark, rows):
 
 def brute_force(text: str | None) -> tuple:
     spans = sorted(
-        (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
+        (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -45,6 +45,12 @@ def test_base_spans_equal_those_of_a_plain_search(wide_spark, path):
     assert rows_of(found) == [(key, *brute_force(text)) for key, text in enumerate(texts)]
 
 
+def test_a_span_is_the_value_alone_and_ties_go_by_kind(spark, path):
+    rows = [(1, "é api_key: AKIA" + "B2" * 8, None)]
+    corpus(spark, rows).write.parquet(f"{path}/documents.parquet")
+    assert rows_of(jobs.secret_findings(spark, path), "spans") == [("assign:11:31,access:11:31",)]
+
+
 def test_ownership_separates_examples_from_live_credentials(wide_spark):
     rows = [(key, f"{HEX} {PROVIDER_TOKEN}", f"owner{key}") for key in range(3)]
     rows += [(key, f"{OTHER_HEX} {PROVIDER_TOKEN}x", "leaker") for key in range(10, 30)]
