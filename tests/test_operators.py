@@ -244,3 +244,18 @@ def test_a_lookup_spreads_a_hot_key_without_adaptive_splitting(wide_spark):
     joined = lookup(rows, table, ["key"], "left")
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert largest_task_share(joined) < 0.18
+
+
+def test_a_lookup_keeps_equal_rows_as_spread_as_they_came(wide_spark):
+    rows = wide_spark.range(0, 6400, numPartitions=64).selectExpr("7L AS key", "map(1, 2) AS tags")
+    table = wide_spark.range(10).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, ["key"], spread=F.spark_partition_id())
+    assert rows_of(joined, "key", "value") == [(7, -7)] * 6400
+    assert largest_task_share(joined) < 0.25
+    assert lookup(rows.where("key < 0"), table, ["key"], spread=F.lit(0)).isEmpty()
+
+
+def test_a_lookup_finds_a_hot_key_of_a_narrower_type(wide_spark):
+    rows = wide_spark.range(1000).withColumn("key", F.lit(7))
+    table = from_rows(wide_spark, [(7, "small"), (2**40, "large")], "key BIGINT, value STRING")
+    assert rows_of(lookup(rows, table, ["key"]), "value") == [("small",)] * 1000

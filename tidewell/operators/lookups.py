@@ -1,24 +1,56 @@
 """Joining many rows to a table of their keys when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with this share of the rows is certainly salted, and at most one over it keys are.
+# A key is salted from about this share of the rows on, so at most one over it keys are.
 HOT_SHARE = 0.005
 
+# Pieces of hot keys meet in a task by chance, so each is only a part of one task's rows.
+_PIECES_PER_TASK = 16
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread: Column | None = None,
+) -> DataFrame:
     """An inner or left join to a table that has few rows per key, balanced whatever the settings.
 
-    One pass in bounded memory finds the hot keys. Their rows are dealt over all tasks by their
-    other columns, and the table's rows for them are copied to each. `rows` is read twice.
+    One pass in bounded memory finds the hot keys, so `rows` is read twice. A hot key's rows are
+    dealt by their other columns into as many pieces as its share calls for, and the table's rows
+    for it are copied to each. The copies grow with the number of tasks, not with the data.
+
+    An integer `spread` deals the rows instead. `spark_partition_id()` suits rows that are wide or
+    all alike: they stay as spread as they came, and a retried task deals them the same way.
     """
     key = F.xxhash64(*keys)
-    hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key.isin(hot), 4 * tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    pieces = _pieces_of_hot_keys(rows.select(key.alias("key")))
+    if not pieces:
+        return rows.join(table, list(keys), how)
+    entries = (F.lit(number).cast("long") for entry in pieces.items() for number in entry)
+    pieces_of = F.create_map(*entries)
+    # A hash depends on the type, and both sides must agree on which keys are hot.
+    table_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    spread = F.hash(*rows.columns) if spread is None else spread
+    salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(spread, pieces_of[key])))
+    last_salt = F.zeroifnull(pieces_of[table_key] - 1)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _pieces_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """Into how many pieces each frequent `key` is to be cut."""
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = round(1 / HOT_SHARE)
+    frequent, total = hashes.selectExpr(f"approx_top_k(key, {most})", "count(*)").first()
+    return {
+        key: math.ceil(count / total * tasks * _PIECES_PER_TASK)
+        for key, count in frequent
+        if count > max(1, total * HOT_SHARE)
+    }
