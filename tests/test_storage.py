@@ -1,5 +1,6 @@
 """Publishing, upserting and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -125,3 +126,24 @@ def test_steps_can_be_given_back(spark, path, monkeypatch):
     assert kept.count() == 3
     scratch.release(kept)
     assert not list(Path(path).rglob("step-*"))
+
+
+def test_a_stored_result_leaves_no_other_step_of_its_own_job(spark, path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: path)
+    of_others = []
+
+    def doubled(size: int):
+        with ThreadPoolExecutor() as pool:
+            of_others.append(pool.submit(scratch.materialize, spark.range(5)).result())
+        numbers = scratch.materialize_result(lambda: scratch.materialize(spark.range(size)))
+        return numbers.selectExpr("2 * id AS id")
+
+    def failing():
+        scratch.materialize(spark.range(3))
+        raise ValueError("made up for the test")
+
+    result = scratch.materialize_result(doubled, 2)
+    with pytest.raises(ValueError, match="made up"):
+        scratch.materialize_result(failing)
+    assert rows_of(result) == [(0,), (2,)] and of_others[0].count() == 5
+    assert len(list(Path(path).rglob("step-*"))) == 2

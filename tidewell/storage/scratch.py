@@ -5,8 +5,9 @@ its own, which can be expired once the application has ended. Steps can be given
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -22,6 +23,9 @@ SETTING = "spark.checkpoint.dir"
 _steps: dict[str, SparkSession] = {}
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The steps of the job that the innermost `materialize_result` of this thread is running.
+_interim: ContextVar[list[str]] = ContextVar("interim")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
@@ -37,9 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     which it cannot do while the aggregation shares the join's stage.
     """
     path = new_folder(rows.sparkSession, "step")
+    _steps[path] = rows.sparkSession
+    _interim.get([]).append(path)
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _steps[path], _paths[stored] = rows.sparkSession, path
+    _paths[stored] = path
     return stored
 
 
@@ -56,6 +62,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured.size
 
 
+def materialize_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what `job(*arguments)` returns, and delete the steps that it wrote on the way.
+
+    They go even if the job fails. Steps of other threads are left, so jobs can run side by side.
+    """
+    interim, context = [], copy_context()
+    context.run(_interim.set, interim)
+    try:
+        return materialize(context.run(job, *arguments))
+    finally:
+        for path in interim:
+            _delete(path)
+
+
 def release(*frames: DataFrame) -> None:
     """Delete steps that nothing will read again. Frames not made by `materialize` are left."""
     for frame in frames:
