@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.columns import ColumnOrName, any_of, as_column, is_true
 from tidewell.llm.corpus import text_or_empty
+from tidewell.operators.lookups import lookup
 from tidewell.session import prepare
 from tidewell.storage.scratch import materialize
 
@@ -99,10 +100,11 @@ def find_secrets(
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     is_common = (owners >= many_owners) | ((owners > 1) & (repositories >= many_repositories))
     verdict = F.when(is_common, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(PLACEHOLDER)
+    places = candidates.drop("repository", "owner")
+    # A widely copied example is a hot key by its very nature.
     return (
-        candidates.drop("repository", "owner")
+        lookup(places, ownership, ["value_hash"], spread=F.spark_partition_id())
         .distinct()
-        .join(ownership, "value_hash")
         .withColumn("verdict", verdict)
         .withColumn("is_reported", F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == LIVE))
         .drop("looks_live")
