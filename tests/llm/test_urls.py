@@ -6,7 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame
-from tests.support import rows_of
+from tests.support import largest_task_share, rows_of
 from tidewell.llm import urls
 from tidewell.llm.jobs import SITE_RULES
 
@@ -90,3 +90,13 @@ def test_no_pages_and_no_rules(spark):
     assert urls.judge_urls(pages(spark, []), urls.rule_table(spark, SITE_RULES)).count() == 0
     judged = urls.judge_urls(pages(spark, ["http://a.net/"]), no_rules, "block")
     assert judged.first().verdict == "block"
+
+
+def test_a_repeated_url_and_null_urls_are_spread_over_tasks(wide_spark):
+    third = F.col("id") % 3
+    own = F.format_string("http://a.com/de/%d", "id")
+    url = F.when(third == 0, "http://example.org/es/").when(third == 1, own)
+    given = wide_spark.range(0, 9000, numPartitions=64).withColumn("url", url)
+    judged = urls.judge_urls(given, urls.rule_table(wide_spark, SITE_RULES))
+    assert rows_of(judged.groupBy("verdict").count()) == [("allow", 3000), ("block", 6000)]
+    assert largest_task_share(judged) < 0.25

@@ -1,7 +1,8 @@
 """Allowing and blocking URLs by rules that are indexed under their rarest literal token.
 
 A URL's tokens fetch the few rules that could fit it, and only those run their regular expressions.
-The rules are a DataFrame, so a list of millions is joined like any other table.
+The rules are a DataFrame, so a list of millions is joined like any other table. Tokens such as `com`
+and much repeated URLs are salted in those joins.
 """
 
 from collections.abc import Mapping
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.columns import ColumnOrName
 from tidewell.operators.frames import from_rows
+from tidewell.operators.lookups import lookup
 from tidewell.session import prepare
-from tidewell.storage.scratch import materialize
+from tidewell.storage.scratch import materialize, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 SITE, PATTERN = "site", "pattern"
@@ -68,19 +70,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     columns with one of the five names are replaced.
     """
     prepare(pages.sparkSession)
-    urls = pages.select("url").where(F.isnotnull("url")).distinct()
-    tokens = F.array_union(F.split(_lower("url"), "[^a-z0-9]+"), F.array(F.lit(_ANY)))
-    probes = urls.withColumn("token", F.explode(tokens))
-    candidates = probes.join(materialize(index_rules(rules, probes)), "token")
-
-    is_site = F.col("kind") == SITE
-    subject = F.when(is_site, F.concat(host_of("url"), path_of("url"))).otherwise(_lower("url"))
-    rank = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    best = F.struct(*(F.max(F.when(F.col("kind") == k, rank)).alias(k) for k in (SITE, PATTERN)))
-    fitting = candidates.where(F.regexp_like(subject, F.col("regex")))
-    winners = materialize(fitting.groupBy("url").agg(best.alias("best")))
-
-    page = pages.select(F.struct("*").alias("page"), "url").join(winners, "url", "left")
+    winners = materialize_result(_best_rules, pages.select("url"), rules)
+    rows = pages.select(F.struct("*").alias("page"), "url")
+    page = lookup(rows, winners, ["url"], "left", spread=F.spark_partition_id())
     added = {
         "host": host_of("url"),
         "path": path_of("url"),
@@ -98,11 +90,11 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     offered = rules.where(usable).select("kind", "rule", "verdict", F.explode(_literals()))
     offered = offered.withColumnRenamed("col", "token")
     wanted = materialize(offered.select("token").distinct())
-    counts = materialize(url_tokens.join(wanted, "token", "left_semi").groupBy("token").count())
+    counts = materialize(url_tokens.groupBy("token").count().join(wanted, "token", "left_semi"))
     rarest = F.min_by("token", F.struct(F.zeroifnull("count"), "token"))
     regex = F.when(F.col("kind") == SITE, _site_regex()).otherwise(_pattern_regex())
     return (
-        offered.join(counts, "token", "left")
+        lookup(offered, counts, ["token"], "left")
         .groupBy("kind", "rule", "verdict")
         .agg(rarest.alias("token"))
         .withColumn("regex", regex)
@@ -119,6 +111,21 @@ def path_of(url: ColumnOrName) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct `url` that some rule fits, with its `best` rule of either kind."""
+    urls = materialize(urls.where(F.isnotnull("url")).distinct())
+    tokens = F.array_union(F.split(_lower("url"), "[^a-z0-9]+"), F.array(F.lit(_ANY)))
+    probes = urls.withColumn("token", F.explode(tokens))
+    candidates = lookup(probes, materialize(index_rules(rules, probes)), ["token"])
+
+    is_site = F.col("kind") == SITE
+    subject = F.when(is_site, F.concat(host_of("url"), path_of("url"))).otherwise(_lower("url"))
+    rank = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
+    best = F.struct(*(F.max(F.when(F.col("kind") == k, rank)).alias(k) for k in (SITE, PATTERN)))
+    fitting = candidates.where(F.regexp_like(subject, F.col("regex")))
+    return fitting.groupBy("url").agg(best.alias("best"))
+
+
 def _literals() -> Column:
     """The runs of letters and digits in `rule` that a fitting URL must hold as whole tokens."""
     open_start = F.when(F.col("kind") == SITE, "").otherwise("*")
