@@ -12,6 +12,8 @@ bucket mates together where they fit, and a block emits only links that join two
 2. In a bucket that still spans several blocks and components, the documents outside the largest
    component visit the other blocks, unless too many of their shingles are theirs alone to reach
    the threshold. So no candidate pair that could matter is left out.
+
+A set, a bucket or a component may hold any share of the documents, so lookups by them are salted.
 """
 
 from collections.abc import Iterator
@@ -33,7 +35,14 @@ from tidewell.llm.arrays import cut_lists, distinct, offsets_of, owners_of, rang
 from tidewell.llm.corpus import id_and_text, map_texts, text_slices, without_ids
 from tidewell.llm.words import Words
 from tidewell.operators.graphs import connected_components
-from tidewell.storage.scratch import materialize, materialize_counted, materialize_measured, release
+from tidewell.operators.lookups import lookup
+from tidewell.storage.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_result,
+    release,
+)
 
 BLOCK_SHINGLES = 500_000
 
@@ -64,7 +73,20 @@ def find_groups(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0, and not above 1.")
     rule = _Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words)
-    texts = id_and_text(documents)
+    return materialize_result(_group, id_and_text(documents), rule, block_shingles)
+
+
+def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The documents that `find_groups` keeps, with all their columns; a repeated row stays once."""
+    groups = find_groups(documents, threshold)
+    by_id = groups.groupBy("doc_id").agg(F.count_if("kept").alias("n_kept"))
+    by_id, (most_kept,) = materialize_measured(by_id.where("n_kept != 1"), most=F.max("n_kept"))
+    kept = without_ids(documents, by_id.where("n_kept = 0"))
+    release(groups, by_id)
+    return kept.dropDuplicates(["doc_id", "text"]) if most_kept else kept
+
+
+def _group(texts: DataFrame, rule: "_Similarity", block_shingles: int) -> DataFrame:
     schema = "doc_id BIGINT, n_shingles BIGINT, set_hash BINARY, buckets ARRAY<BIGINT>"
     sketched = materialize(map_texts(texts, rule.summarise, schema))
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
@@ -77,6 +99,7 @@ def find_groups(
     unplaced = _bucket_members(sets)
     placed = _place(unplaced, block_shingles)
     members = materialize(unplaced.join(placed, "doc_id"))
+    release(unplaced)
     candidates = materialize(texts.join(placed, "doc_id", "left_semi"))
 
     links = _link(_with_scouts(members, placed), candidates, rule)
@@ -85,13 +108,12 @@ def find_groups(
     if visits is not None:
         further = _link(visits, candidates, rule)
         components = _components(components.toDF("a", "b").union(further))
-    release(unplaced, placed, members, candidates)
 
     leaders = sets.join(components, "doc_id", "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component")
     )
     component = F.when(takes_part, F.col("component")).otherwise(F.col("doc_id"))
-    return sketched.join(leaders, "set_hash", "left").select(
+    return lookup(sketched.drop("buckets"), leaders, ["set_hash"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -99,15 +121,6 @@ def find_groups(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that `find_groups` keeps, with all their columns; a repeated row stays once."""
-    groups = materialize(find_groups(documents, threshold))
-    by_id = groups.groupBy("doc_id").agg(F.count_if("kept").alias("n_kept"))
-    by_id, (most_kept,) = materialize_measured(by_id.where("n_kept != 1"), most=F.max("n_kept"))
-    kept = without_ids(documents, by_id.where("n_kept = 0"))
-    return kept.dropDuplicates(["doc_id", "text"]) if most_kept else kept
-
-
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """Who is in each bucket of two or more, with its `leader` and, if it is crowded, `scout`."""
     banded = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -117,7 +130,8 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         F.min("doc_id").alias("leader"),
         F.when(F.count("*") >= _CROWDED_BUCKET, anyone).alias("scout"),
     )
-    return materialize(banded.join(materialize(buckets.where("size > 1").drop("size")), "bucket"))
+    shared = materialize(buckets.where("size > 1").drop("size"))
+    return materialize(lookup(banded, shared, ["bucket"]))
 
 
 def _place(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -132,7 +146,7 @@ def _place(members: DataFrame, block_shingles: int) -> DataFrame:
     n_parts = F.ceil(F.col("crowd") * _PARTS_PER_BLOCK / block_shingles)
     salt = F.pmod(F.xxhash64("doc_id"), n_parts)
     block = F.pmod(F.pmod(F.xxhash64("home"), n_blocks) + salt, n_blocks)
-    return materialize(homes.join(crowds, "home").select("doc_id", block.alias("block")))
+    return materialize(lookup(homes, crowds, ["home"]).select("doc_id", block.alias("block")))
 
 
 def _with_scouts(members: DataFrame, placed: DataFrame) -> DataFrame:
@@ -170,7 +184,7 @@ def _remaining_visits(
     open_buckets, found = materialize_counted(buckets.where("is_open"))
     if not found:
         return None
-    members = materialize(members.join(open_buckets, "bucket"))
+    members = materialize(lookup(members, open_buckets, ["bucket"]))
     most_shared = F.col("n_shingles") - F.zeroifnull("n_private")
     hosts = materialize(
         members.join(_count_private(texts, members, rule), "doc_id", "left")
@@ -247,7 +261,7 @@ def _components(links: DataFrame) -> DataFrame:
     links, size = materialize_counted(links)
     nodes = connected_components(links.coalesce(size // _LINKS_PER_TASK + 1))
     smallest = materialize(nodes.groupBy("component").agg(F.min("node").alias("smallest")))
-    labelled = nodes.join(smallest, "component").select("node", "smallest")
+    labelled = lookup(nodes, smallest, ["component"]).select("node", "smallest")
     return materialize(labelled.toDF("doc_id", "component"))
 
 
