@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import decontamination, near_duplicates, pieces, secrets, toxicity
 from tidewell.llm.tables import PIECE_MODEL, is_held_out, read_table, tokenizer_file
-from tidewell.storage.scratch import materialize, release
+from tidewell.storage.scratch import materialize_result, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to a folder's documents, storing each result as Parquet for the next."""
+    """Apply `STAGES` to a folder's documents, storing each result as Parquet for the next.
+
+    Once a result is stored, the stage's working files and the result before it are deleted.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(previous)
     return docs

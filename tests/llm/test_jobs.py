@@ -5,6 +5,7 @@ import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -24,6 +25,7 @@ from tidewell.llm.__main__ import JOBS, main
 from tidewell.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, TABLES, read_table, tokenizer_file
 from tidewell.registry import sql_definition
 from tidewell.sources.schemas import ddl
+from tidewell.storage import scratch
 from tidewell.storage.scratch import materialize
 
 DEFINED = [jobs.repeated_passages, jobs.nearest_vectors, jobs.near_duplicate_groups]
@@ -131,3 +133,10 @@ def test_the_first_stage_drops_what_the_model_finds_toxic(spark, sample_dir):
     scores = dict(rows_of(jobs.toxicity_scores(spark, sample_dir), "doc_id", "predicted"))
     assert rows_of(kept, "doc_id") == [(key,) for key, flag in scores.items() if not flag]
     assert any(scores.values())
+
+
+@pytest.mark.parametrize("job", [jobs.near_duplicate_groups, corpus_pipeline.run])
+def test_only_the_result_stays_in_the_shared_folder(spark, odd_corpus, path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: path)
+    assert job(spark, odd_corpus).count() > 0
+    assert len(list(Path(path).rglob("step-*"))) == 1
