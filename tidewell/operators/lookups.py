@@ -36,7 +36,9 @@ def lookup(
     entries = (F.lit(number).cast("long") for entry in pieces.items() for number in entry)
     pieces_of = F.create_map(*entries)
     # A hash depends on the type, and both sides must agree on which keys are hot.
-    table_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    unlike = set(rows.select(*keys).dtypes) - set(table.dtypes)
+    recast = {name: F.col(name).try_cast(kind) for name, kind in unlike}
+    table_key = F.xxhash64(*(recast.get(name, name) for name in keys))
     spread = F.hash(*rows.columns) if spread is None else spread
     salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(spread, pieces_of[key])))
     last_salt = F.zeroifnull(pieces_of[table_key] - 1)
