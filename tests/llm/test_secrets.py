@@ -23,7 +23,7 @@ def corpus(spark, rows):
 
 def brute_force(text: str | None) -> tuple:
     spans = sorted(
-        (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -48,7 +48,15 @@ def test_base_spans_equal_those_of_a_plain_search(wide_spark, path):
 def test_a_span_is_the_value_alone_and_ties_go_by_kind(spark, path):
     rows = [(1, "é api_key: AKIA" + "B2" * 8, None)]
     corpus(spark, rows).write.parquet(f"{path}/documents.parquet")
-    assert rows_of(jobs.secret_findings(spark, path), "spans") == [("assign:11:31,access:11:31",)]
+    assert rows_of(jobs.secret_findings(spark, path), "spans") == [("assign:2:31,access:11:31",)]
+
+
+def test_an_assignment_spans_its_name_and_a_url_only_its_password(spark, path):
+    rows = [(1, f"😀 Token = '{HEX}' db://user:p4ssW0rd9@host secret=short", None)]
+    corpus(spark, rows).write.parquet(f"{path}/documents.parquet")
+    base = "assign:2:51,hex:11:51"
+    found = rows_of(jobs.secret_findings(spark, path), "n_assign", "base_sha256", "spans")
+    assert found == [(1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url:63:72")]
 
 
 def test_ownership_separates_examples_from_live_credentials(wide_spark):

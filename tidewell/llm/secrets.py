@@ -73,11 +73,14 @@ def find_secrets(
 ) -> DataFrame:
     """One row per candidate credential in the whole `text` of each document.
 
-    The columns are `doc_id`, `row_key`, `kind`, the value's `start` and `end` in code points
-    (without the name that it is assigned to), the same in UTF-8 as `value_bytes`, its `value_hash`,
-    the `n_repositories` and `n_owners` that hold it, the `verdict` and `is_reported`. A value is an
-    `example` if `many_owners` hold it, or several do in `many_repositories`. Otherwise it is `live`
-    if it looks random, and a `placeholder` if not. Only values of different kinds may overlap.
+    The columns are `doc_id`, `row_key`, `kind`, the span's `start` and `end` in code points, the
+    value's `value_bytes` (start and end in UTF-8), its `value_hash`, the `n_repositories` and
+    `n_owners` that hold it, the `verdict` and `is_reported`. A value is an `example` if
+    `many_owners` hold it, or several do in `many_repositories`. Otherwise it is `live` if it looks
+    random, and a `placeholder` if not.
+
+    A base kind's span is its whole match, so an assignment's begins with the name. That of any
+    other kind is the value alone. Only spans of different kinds may overlap.
 
     Null and empty texts hold nothing. A null id, repository or owner counts as one value like any
     other, and rows equal in id and text are listed once. Other columns are ignored.
@@ -155,17 +158,18 @@ def _candidates(rows: DataFrame) -> DataFrame:
         return _running(F.zip_with("gaps", "match", lambda a, b: length(a) + length(b)), add)
 
     value = F.col("value")
+    spanned = F.when(F.col("kind").isin(BASE_KINDS), F.col("match")).otherwise(value)
     value_start = (F.col("byte_end") - F.octet_length(value)).alias("start")
     places = ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end")
     return (
         rows.select(*keys, F.inline(F.array(*map(scan, KINDS))))
         .where(F.isnotnull("kind"))
-        .select(*keys, "kind", "min_length", F.inline(F.arrays_zip("value", *places)))
+        .select(*keys, "kind", "min_length", F.inline(F.arrays_zip("match", "value", *places)))
         .where(F.length(value) >= F.col("min_length"))
         .select(
             *keys,
             "kind",
-            (F.col("end") - F.length(value)).alias("start"),
+            (F.col("end") - F.length(spanned)).alias("start"),
             "end",
             F.struct(value_start, F.col("byte_end").alias("end")).alias("value_bytes"),
             F.sha2(value, 256).alias("value_hash"),
