@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.builders import session
+from tests.support import at, raw_table, rows_of, uuid
 from tidewell.analytics import jobs as analytics
 from tidewell.functions.times import timestamp
 from tidewell.operators.ordered import sum_before, with_running
 from tidewell.operators.parsing import with_members
 from tidewell.plans.shop import PLANS
 from tidewell.plans.views import USER_ACTIVITY
-from tidewell.replication import views
+from tidewell.replication import targets, views
+from tidewell.replication.load import read_quarantine
 from tidewell.replication.shaping import route_documents
 from tidewell.sources.tables import read_table
 
@@ -72,3 +75,35 @@ def test_json_is_parsed_once_for_members_and_filters(spark, sample_dir, plan_of)
 def test_running_values_need_no_single_partition(wide_spark, plan_of):
     totals = with_running(wide_spark.range(1000), [], ["id"], total=sum_before("id"))
     assert "SinglePartition" not in plan_of(totals)
+
+
+def test_a_mirror_shuffles_rows_twice_to_send_and_once_to_read(
+    wide_spark, path, plan_of, monkeypatch
+):
+    target, work, written = targets.FolderTarget(wide_spark, f"{path}/target"), f"{path}/work", []
+
+    def record(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def mirror(*documents):
+        collections = {"session_docs": raw_table(wide_spark, "session_docs", *documents)}
+        targets.mirror_collections(collections, target, work)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(targets, "PLANS", {"session_docs": PLANS["session_docs"]})
+    monkeypatch.setattr(targets, "BATCH_SIZES", {"session_docs": 7})
+    bad = [session(no, "01-03", device=None) for no in range(30)]
+    mirror(*bad, *map(session, range(50)))
+    assert sum(len(shuffled_columns(plan_of(rows))) for rows in written) == 2
+    assert sum("device" in rows.columns for rows in written) == 3
+
+    mirror(*bad, session(49, "01-02"))
+    mirrored = targets.read_mirrored(target, work)
+    shuffles = shuffled_columns(plan_of(mirrored))
+    assert sorted("device" in columns for columns in shuffles) == [False, True]
+    expected = [*((uuid(no), 1, no // 7 + 1) for no in range(49)), (uuid(49), 2, 1)]
+    assert rows_of(mirrored, "row_key", "run_no", "batch_no") == expected
+    assert rows_of(read_quarantine(wide_spark, f"{work}/user_sessions"), "reason", targets.RUN) == [
+        ("device:not_null", 1)
+    ] * len(bad)

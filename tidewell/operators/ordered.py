@@ -7,12 +7,16 @@ from one summary row per slice.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewell.operators.frames import join_null_safe
-from tidewell.storage.scratch import materialize_measured
+from tidewell.storage.scratch import DENSE, materialize, materialize_measured
+
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -87,10 +91,28 @@ def with_running(
     return sliced.select(*rows.columns, *columns)
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 along ascending `order`, without gathering them in one task."""
-    counted = with_running(rows.withColumn("_one", F.lit(1)), [], order, _above=sum_before("_one"))
-    return counted.select((F.col("_above") + 1).alias(name), *rows.columns)
+def with_row_number(
+    rows: DataFrame, order: Sequence[str], name: str, task_per_slice: bool = True
+) -> DataFrame:
+    """Number all rows from 1 along ascending `order`, without gathering them in one task.
+
+    A number is the row's place in its slice plus the sizes of the slices before it. Giving the
+    result a `task_per_slice` takes a second shuffle, which is wasted on rows that are only stored.
+    """
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    placed = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": place})
+    )
+    sliced = materialize(placed, DENSE)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    last_slice = max(sizes, default=0)
+    firsts = list(accumulate((sizes.get(no, 0) for no in range(last_slice)), initial=1))
+    if task_per_slice and last_slice:
+        sliced = sliced.repartitionById(last_slice + 1, "_slice").sortWithinPartitions("_place")
+    number = F.lit(firsts)[F.col("_slice")] + F.col("_place")
+    return sliced.select(number.alias(name), *rows.columns)
 
 
 def _before(column: str, aggregate: Callable, combine: Callable) -> Running:

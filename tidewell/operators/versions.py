@@ -51,14 +51,21 @@ def current(documents: DataFrame, key: str, **derived: Column) -> DataFrame:
 
 
 def apply_upserts(
-    parts: Sequence[DataFrame], keys: Sequence[str], version: Sequence[str] = ()
+    parts: Sequence[DataFrame],
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    by_key: bool = False,
 ) -> DataFrame:
     """Apply one or more batches of upserts to the first part. No part holds a key twice.
 
     The greatest `version` wins, then the later part. Only rows whose key was touched are ranked;
-    the bulk of the first part just passes an anti join.
+    the bulk of the first part just passes an anti join. With `by_key`, all rows are ranked in one
+    shuffle instead, and stay partitioned for a join on the keys.
     """
     base, *changes = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts))
+    if by_key:
+        rows = union_all([base, *changes]).repartition(*keys)
+        return newest(rows, keys, [*version, "_part"]).drop("_part")
     touched = union_all(changes).select(*keys)
     if version:
         changes.append(join_null_safe(base, touched, keys, "left_semi"))

@@ -31,7 +31,7 @@ def export_changes(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     changes = documents.where(F.col("last_modified") > timestamp(mark))
-    numbered = with_row_number(changes, DOCUMENT_VERSION, "apply_no").select(
+    numbered = with_row_number(changes, DOCUMENT_VERSION, "apply_no", task_per_slice=False).select(
         "apply_no", F.ceil(F.col("apply_no") / batch_size).alias("batch_no"), *changes.columns
     )
     save(numbered.drop("doc_id"), path, mark.isoformat())

@@ -54,12 +54,15 @@ class RelationalTable:
     connections: int = 16
 
 
-def encode(rows: DataFrame) -> DataFrame:
-    """Rows as a relational table takes them: lists and structs as JSON text with ISO times."""
+def encode(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Rows as a relational table takes them: lists and structs as JSON text with ISO times.
+
+    The `kept` columns stay as they are.
+    """
     as_json = {
         column.name: to_iso_json(F.col(column.name), column.dataType, NATIVE_NAMES)
         for column in rows.schema
-        if isinstance(column.dataType, ArrayType | StructType)
+        if isinstance(column.dataType, ArrayType | StructType) and column.name not in kept
     }
     return rows.withColumns(as_json)
 

@@ -28,7 +28,7 @@ from tidewell.session import in_parallel
 from tidewell.sources.document_store import Collections
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import NATIVE_NAMES, TABLES, TEXT, ddl
-from tidewell.storage.scratch import materialize, release
+from tidewell.storage.scratch import DENSE
 from tidewell.storage.store import ROWS, Store
 
 log = logging.getLogger(__name__)
@@ -91,10 +91,10 @@ class FolderTarget:
 
     def read(self, table: TargetTable) -> DataFrame:
         """The table's rows."""
-        return self._store(table)[ROWS].read()
+        return self._store(table)[ROWS].read_by_key()
 
     def _store(self, table: TargetTable) -> Store:
-        return Store(self.spark, f"{self.path}/{table.name}")
+        return Store(self.spark, f"{self.path}/{table.name}", DENSE)
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,7 @@ def mirror_collections(collections: Collections, target: Target, work: str) -> N
 
     def carry(name: str) -> None:
         plan, table = PLANS[name], TargetTable.of(target.spark, name)
-        outbox = Store(target.spark, f"{work}/{table.name}")
+        outbox = Store(target.spark, f"{work}/{table.name}", DENSE)
         target.create(table)
         _deliver(outbox, target, table)
         documents = collections[name]
@@ -197,7 +197,7 @@ def read_mirrored(target: Target, work: str) -> DataFrame:
             if kind != relational.JSON:
                 value = F.regexp_extract(F.to_json(F.array(value)), r"(?s)\[(.*)\]", 1)
             members.append(F.concat(F.lit(f'"{column}":'), value))
-        sent = Store(target.spark, f"{work}/{table.name}")[_SENT].read()
+        sent = Store(target.spark, f"{work}/{table.name}")[_SENT].read_by_key()
         rows = target.read(table).join(sent.select(table.key, RUN, "batch_no"), table.key, "left")
         return rows.select(
             F.col(table.key).alias("row_key"),
@@ -213,19 +213,20 @@ def read_mirrored(target: Target, work: str) -> DataFrame:
 def _stage(plan: TablePlan, documents: DataFrame, outbox: Store, batch_size: int) -> None:
     """Publish a run's batches and its bad documents in the work folder."""
     run_no = outbox.state.get("run_no", 0) + 1
-    entries = materialize(route_documents(plan, documents).withColumns(run_columns(run_no)))
-    declare_quarantine(entries.schema, outbox)
-    bad = entries.where(F.isnotnull(FAULT)).select(outbox[QUARANTINE].schema.names)
-    outbox.append(QUARANTINE, bad)
-    rows = _encoded(plan, entries.where(F.isnull(FAULT)))
-    numbered = with_row_number(rows, [plan.changed_at, *plan.keys], "place")
-    batch = {RUN: F.lit(run_no), "batch_no": F.ceil(F.col("place") / batch_size)}
-    batches = numbered.withColumns(batch).drop("place")
+    # Bad documents have no change time or key here, so they come first, spread by their hash.
+    spread = F.when(F.isnotnull(FAULT), F.xxhash64(FAULT))
+    routed = _encoded(plan, route_documents(plan, documents), FAULT).withColumn("spread", spread)
+    order = [plan.changed_at, *plan.keys, "spread"]
+    numbered = with_row_number(routed, order, "place", task_per_slice=False)
+    bad = numbered.where(F.isnotnull("spread")).withColumns(run_columns(run_no))
+    declare_quarantine(bad.schema, outbox)
+    set_aside = outbox.append(QUARANTINE, bad.select(outbox[QUARANTINE].schema.names)).count()
+    batch = {RUN: F.lit(run_no), "batch_no": F.ceil((F.col("place") - set_aside) / batch_size)}
+    batches = numbered.where(F.isnull("spread")).withColumns(batch).drop("place", "spread", FAULT)
     outbox.declare(_SENT, batches.schema, plan.keys)
     outbox.append(_SENT, batches)
     outbox.state.update(run_no=run_no, is_delivered=False)
     outbox.publish()
-    release(entries)
 
 
 def _deliver(outbox: Store, target: Target, table: TargetTable) -> None:
@@ -238,5 +239,6 @@ def _deliver(outbox: Store, target: Target, table: TargetTable) -> None:
         log.info("%s: run %d has arrived", table.name, run_no)
 
 
-def _encoded(plan: TablePlan, rows: DataFrame) -> DataFrame:
-    return relational.encode(rows.select(*plan.columns)).withColumnsRenamed(NATIVE_NAMES)
+def _encoded(plan: TablePlan, rows: DataFrame, *kept: str) -> DataFrame:
+    encoded = relational.encode(rows.select(*plan.columns, *kept), kept)
+    return encoded.withColumnsRenamed(NATIVE_NAMES)

@@ -19,6 +19,9 @@ from tidewell.storage.files import Location
 
 SETTING = "spark.checkpoint.dir"
 
+# The compression for whole copies of a table. Spark's default hardly shrinks text such as UUIDs.
+DENSE = "zstd"
+
 # The steps that this process has written and not yet deleted, and the frames that read them.
 _steps: dict[str, SparkSession] = {}
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -33,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/tidewell/{application}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows out and read them back, so that their lineage is cut and their size is known.
 
     This is also how a per-key aggregate is made safe to join back onto skewed rows. Spark
@@ -43,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "step")
     _steps[path] = rows.sparkSession
     _interim.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _paths[stored] = path
     return stored

@@ -57,6 +57,13 @@ class Dataset:
             return apply_upserts(parts, self.keys, self.version)
         return self._scan(self.folders, **derived)
 
+    def read_by_key(self) -> DataFrame:
+        """The current rows, for a join on the keys: merging and joining share one shuffle."""
+        if self.keys and len(self.folders) > 1:
+            parts = [self._scan([folder]) for folder in self.folders]
+            return apply_upserts(parts, self.keys, self.version, by_key=True)
+        return self.read()
+
     def read_unmerged(self) -> DataFrame:
         """All stored rows in a plain scan, including some that have been replaced since."""
         return self._scan(self.folders)
@@ -79,12 +86,13 @@ class Store:
 
     Writes are visible through this object at once, and to others after `publish`. `state` is a
     small dictionary, such as a high-water mark, that is published along with the data. A path is
-    meant to have one writer at a time.
+    meant to have one writer at a time. New files get `compression`, or else the session's.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
+        self.compression = compression
         self.commit_no = self._newest_commit()
         commit = json.loads(self._commit(self.commit_no).read_text()) if self.commit_no else {}
         self.state: dict = commit.get("state", {})
@@ -117,7 +125,7 @@ class Store:
         self.declare(name, rows.schema)
         self._check_columns(name, rows)
         folder = self._new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", compression=self.compression)
         self._set_folders(name, [*self[name].folders, folder])
         return replace(self[name], schema=rows.schema, folders=[folder]).read()
 
@@ -129,7 +137,7 @@ class Store:
         for name in names:
             self._check_columns(name, rows)
         parent = self._new_folder()
-        rows.write.partitionBy(ROUTE).parquet(f"{self.path}/{parent}")
+        rows.write.partitionBy(ROUTE).parquet(f"{self.path}/{parent}", compression=self.compression)
         written = self._at(parent).children()
         received = {}
         for name in names:
