@@ -71,6 +71,15 @@ def test_a_single_sequence_is_numbered_by_many_tasks(wide_spark):
     assert largest_task_share(numbered) < 0.25
 
 
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_nulls_and_repeats_are_numbered_without_gaps(any_spark, rng, size):
+    values = [rng.choice([None, 7, 7, rng.randrange(500)]) for _ in range(size)]
+    rows = from_rows(any_spark, [(value,) for value in values], "value INT")
+    numbered = ordered.with_row_number(rows, [F.asc_nulls_last("value")], "no")
+    in_order = sorted(values, key=lambda value: (value is None, value))
+    assert rows_of(numbered) == list(enumerate(in_order, start=1))
+
+
 def test_lookups_back_and_ahead_in_time_match_brute_force(wide_spark, rng):
     probes = [(no, rng.choice(KEYS), some_time(rng)) for no in range(300)]
     facts = {(rng.choice(KEYS), some_time(rng)) for _ in range(80)}

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import session
@@ -31,6 +31,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def evaluated(spark, monkeypatch) -> list[DataFrame]:
+    """The frames that are written, collected or counted during a test."""
+    frames, frame_type = [], type(spark.range(0))
+
+    def record(owner: type, action: str) -> None:
+        def recording(self, *arguments, run=getattr(owner, action), **options):
+            frames.append(self._df if owner is DataFrameWriter else self)
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    record(DataFrameWriter, "parquet")
+    record(frame_type, "collect")
+    record(frame_type, "count")
+    return frames
+
+
 def shuffled_columns(plan: str) -> list[str]:
     """The input of each shuffle, from the bottom of the plan up."""
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
@@ -107,3 +125,17 @@ def test_a_mirror_shuffles_rows_twice_to_send_and_once_to_read(
     assert rows_of(read_quarantine(wide_spark, f"{work}/user_sessions"), "reason", targets.RUN) == [
         ("device:not_null", 1)
     ] * len(bad)
+
+
+def test_a_mirror_scans_what_it_stores_only_once(spark, path, plan_of, evaluated, monkeypatch):
+    target, work = targets.FolderTarget(spark, f"{path}/target"), f"{path}/work"
+    monkeypatch.setattr(targets, "PLANS", {"session_docs": PLANS["session_docs"]})
+    for day in ("01-01", "01-02", "01-03"):
+        evaluated.clear()
+        documents = raw_table(spark, "session_docs", session(1, day), session(2, day, device=None))
+        targets.mirror_collections({"session_docs": documents}, target, work)
+        assert sum(plan_of(rows).count("ReadSchema") for rows in evaluated) == 2
+
+    plan = plan_of(targets.read_mirrored(target, work))
+    assert plan.count("ReadSchema") == 2
+    assert "Broadcast" not in plan

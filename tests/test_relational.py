@@ -15,16 +15,17 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.builders import session
-from tests.support import raw_table, rows_of, run_sql, uuid, write_tables
+from tests.support import at, raw_table, rows_of, run_sql, uuid, write_tables
 from tidewell.cli import main
 from tidewell.plans.shop import PLANS, PRODUCT_PRICE_HISTORY, USER_SESSIONS
 from tidewell.registry import sql_definition
 from tidewell.replication import jobs, targets
 from tidewell.replication.jobs import relational_price_rows
-from tidewell.replication.load import read_rows, replicate
+from tidewell.replication.load import RUN, read_quarantine, read_rows, replicate
 from tidewell.replication.relational import RelationalTable, mirror, upsert_statement
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import JSON_FIELDS, NATIVE_NAMES
+from tidewell.storage import store
 
 VISITS = replace(USER_SESSIONS, columns=["session_id", "device", "pages_visited"])
 
@@ -35,6 +36,25 @@ def target(tmp_path) -> RelationalTable:
     return RelationalTable("visits", connect, placeholder="?", batch_size=2, connections=2)
 
 
+@pytest.fixture
+def folder(spark, tmp_path) -> targets.FolderTarget:
+    return targets.FolderTarget(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def carry(spark, folder, path, monkeypatch):
+    """Mirror some sessions to the folder in batches of two, and give each key's run and batch."""
+    monkeypatch.setattr(targets, "PLANS", {"session_docs": USER_SESSIONS})
+    monkeypatch.setattr(targets, "BATCH_SIZES", {"session_docs": 2})
+
+    def run(*documents) -> list[tuple]:
+        collections = {"session_docs": raw_table(spark, "session_docs", *documents)}
+        targets.mirror_collections(collections, folder, path)
+        return rows_of(targets.read_mirrored(folder, path), "row_key", "run_no", "batch_no")
+
+    return run
+
+
 def execute(target: RelationalTable, statement: str) -> list[tuple]:
     with closing(target.connect()) as connection, connection:
         return connection.execute(statement).fetchall()
@@ -138,3 +158,40 @@ def test_the_command_makes_up_for_an_early_batch_that_failed(spark, tmp_path, pa
     assert execute(target, "SELECT session_id FROM user_sessions") == [(uuid(2),)]
     assert main(["mirror", str(config), path]) == 0
     assert execute(target, "SELECT count(*) FROM user_sessions") == [(2,)]
+
+
+def test_bad_and_repeated_documents_take_no_place_in_a_batch(spark, path, carry):
+    keyless, timeless = session(8, session_id=None), session(9, last_modified=None)
+    assert carry() == []
+    assert carry(keyless) == []
+
+    documents = [keyless, timeless, session(3), session(2), session(1, "01-02")] * 2
+    expected = [(uuid(1), 3, 2), (uuid(2), 3, 1), (uuid(3), 3, 1)]
+    assert carry(*documents) == expected
+    assert carry(*documents) == expected
+    assert rows_of(read_quarantine(spark, f"{path}/user_sessions"), "reason", RUN) == [
+        ("last_modified:not_null", 3),
+        ("session_id:not_null", 2),
+    ]
+
+
+def test_a_folders_mark_follows_its_rows_whoever_changes_them(spark, folder, carry):
+    table = targets.TargetTable.of(spark, "session_docs")
+    documents = [session(1, "01-01"), session(2, "03-09 02:30:00.25")]
+    carry(*documents)
+    older = folder.read(table).where(f"session_id = '{uuid(1)}'")
+    folder.send(table, older.selectExpr("*", "1 AS batch_no"))
+    assert folder.high_water_mark(table) == at("03-09 02:30:00.25")
+
+    stored = store.Store(spark, f"{folder.path}/{table.name}")
+    stored.rewrite(store.ROWS, older)
+    stored.publish()
+    assert folder.high_water_mark(table) == at("01-01")
+    assert carry(*documents) == [(uuid(1), 1, 1), (uuid(2), 2, 1)]
+
+
+def test_runs_arrive_in_full_when_their_folders_are_merged(carry, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    documents = [session(no, f"01-0{no}") for no in range(1, 5)]
+    for last in range(1, 5):
+        assert carry(*documents[:last]) == [(uuid(no), no, 1) for no in range(1, last + 1)]

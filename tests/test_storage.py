@@ -42,6 +42,18 @@ def test_a_reader_keeps_its_version_while_another_is_published(spark, path):
     assert Store(spark, path).unused_paths() == [f"{path}/{early.folders[0]}"]
 
 
+@pytest.mark.parametrize(("version", "winner"), [((), "a"), (["value"], "b")])
+def test_reading_by_key_applies_upserts_like_any_read(spark, path, version, winner):
+    table = Store(spark, path)
+    table.declare("one", StructType.fromDDL(SCHEMA), ["key"], version)
+    table.append("one", pairs(spark, (None, "b"), (1, "b"), (2, None)))
+    table.append("one", pairs(spark, (None, "a"), (1, "a")))
+    table.append("one", pairs(spark))
+
+    expected = [(None, winner), (1, winner), (2, None)]
+    assert rows_of(table["one"].read_by_key()) == rows_of(table["one"].read()) == expected
+
+
 def test_the_slower_of_two_writers_fails(spark, path):
     fast, slow = Store(spark, path), Store(spark, path)
     fast.state["by"], slow.state["by"] = "fast", "slow"

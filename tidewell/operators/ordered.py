@@ -9,15 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewell.functions.columns import ColumnOrName
 from tidewell.operators.frames import join_null_safe
 from tidewell.storage.scratch import DENSE, materialize, materialize_measured
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+_MAX_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Running:
@@ -92,7 +95,7 @@ def with_running(
 
 
 def with_row_number(
-    rows: DataFrame, order: Sequence[str], name: str, task_per_slice: bool = True
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, task_per_slice: bool = True
 ) -> DataFrame:
     """Number all rows from 1 along ascending `order`, without gathering them in one task.
 
@@ -105,8 +108,11 @@ def with_row_number(
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": place})
     )
-    sliced = materialize(placed, DENSE)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    # A histogram merges values only once it runs out of bins, so these counts are exact.
+    histogram = F.histogram_numeric("_slice", F.lit(_MAX_PARTITIONS)).alias("sizes")
+    observation = Observation()
+    sliced = materialize(placed.observe(observation, histogram), DENSE)
+    sizes = {int(no): int(size) for no, size in observation.get["sizes"] or []}
     last_slice = max(sizes, default=0)
     firsts = list(accumulate((sizes.get(no, 0) for no in range(last_slice)), initial=1))
     if task_per_slice and last_slice:

@@ -60,7 +60,8 @@ def apply_upserts(
 
     The greatest `version` wins, then the later part. Only rows whose key was touched are ranked;
     the bulk of the first part just passes an anti join. With `by_key`, all rows are ranked in one
-    shuffle instead, and stay partitioned for a join on the keys.
+    shuffle instead, and stay partitioned for a join on the keys. A single part may then hold all
+    versions.
     """
     base, *changes = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts))
     if by_key:

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
 from importlib import import_module
 from itertools import pairwise
@@ -11,7 +12,7 @@ from typing import Any
 from uuid import UUID
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +30,7 @@ from tidewell.sources.document_store import Collections
 from tidewell.sources.endpoint import Endpoint
 from tidewell.sources.schemas import NATIVE_NAMES, TABLES, TEXT, ddl
 from tidewell.storage.scratch import DENSE
-from tidewell.storage.store import ROWS, Store
+from tidewell.storage.store import ROUTE, ROWS, Store
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +82,16 @@ class FolderTarget:
 
     def high_water_mark(self, table: TargetTable) -> object:
         """The table's greatest change time, if it has rows."""
-        return self._store(table)[ROWS].read_unmerged().agg(F.max("last_modified")).first()[0]
+        mark = _greatest_change(self._store(table))
+        return datetime.fromisoformat(mark) if mark else None
 
     def send(self, table: TargetTable, batches: DataFrame) -> None:
-        """Upsert rows that have a `batch_no`."""
-        store = self._store(table)
-        store.append(ROWS, batches.drop("batch_no"))
+        """Upsert rows that have a `batch_no`, and publish the table's new mark with them."""
+        store, observation = self._store(table), Observation()
+        so_far = F.lit(_greatest_change(store)).cast("timestamp_ntz")
+        mark = F.greatest(F.max("last_modified"), so_far).cast("string").alias("high_water_mark")
+        store.append(ROWS, batches.drop("batch_no").observe(observation, mark))
+        store.state.update(observation.get, marked_folders=store[ROWS].folders)
         store.publish()
 
     def read(self, table: TargetTable) -> DataFrame:
@@ -198,7 +203,9 @@ def read_mirrored(target: Target, work: str) -> DataFrame:
                 value = F.regexp_extract(F.to_json(F.array(value)), r"(?s)\[(.*)\]", 1)
             members.append(F.concat(F.lit(f'"{column}":'), value))
         sent = Store(target.spark, f"{work}/{table.name}")[_SENT].read_by_key()
-        rows = target.read(table).join(sent.select(table.key, RUN, "batch_no"), table.key, "left")
+        # Merging upserts sorts a table by its key, so a broadcast would only add a job.
+        batches = sent.select(table.key, RUN, "batch_no").hint("merge")
+        rows = target.read(table).join(batches, table.key, "left")
         return rows.select(
             F.col(table.key).alias("row_key"),
             "last_modified",
@@ -211,34 +218,45 @@ def read_mirrored(target: Target, work: str) -> DataFrame:
 
 
 def _stage(plan: TablePlan, documents: DataFrame, outbox: Store, batch_size: int) -> None:
-    """Publish a run's batches and its bad documents in the work folder."""
+    """Publish a run's batches and its bad documents in the work folder, written in one pass."""
     run_no = outbox.state.get("run_no", 0) + 1
-    # Bad documents have no change time or key here, so they come first, spread by their hash.
-    spread = F.when(F.isnotnull(FAULT), F.xxhash64(FAULT))
-    routed = _encoded(plan, route_documents(plan, documents), FAULT).withColumn("spread", spread)
-    order = [plan.changed_at, *plan.keys, "spread"]
-    numbered = with_row_number(routed, order, "place", task_per_slice=False)
-    bad = numbered.where(F.isnotnull("spread")).withColumns(run_columns(run_no))
-    declare_quarantine(bad.schema, outbox)
-    set_aside = outbox.append(QUARANTINE, bad.select(outbox[QUARANTINE].schema.names)).count()
-    batch = {RUN: F.lit(run_no), "batch_no": F.ceil((F.col("place") - set_aside) / batch_size)}
-    batches = numbered.where(F.isnull("spread")).withColumns(batch).drop("place", "spread", FAULT)
+    routed = _encoded(plan, route_documents(plan, documents), FAULT)
+    # Bad documents have no change time or key here. They come last, spread by their hash, and so
+    # take no place in a batch.
+    spread = F.when(F.isnotnull(FAULT), F.xxhash64(FAULT)).alias("spread")
+    order = [F.asc_nulls_last(plan.changed_at), *plan.keys, "spread"]
+    numbered = with_row_number(routed.select("*", spread), order, "place", task_per_slice=False)
+    entries = numbered.select(
+        *routed.columns,
+        F.ceil(F.col("place") / batch_size).alias("batch_no"),
+        F.when(F.isnull(FAULT), _SENT).otherwise(QUARANTINE).alias(ROUTE),
+    ).withColumns(run_columns(run_no))
+    declare_quarantine(entries.schema, outbox)
+    batches = entries.select(*routed.columns, RUN, "batch_no").drop(FAULT)
     outbox.declare(_SENT, batches.schema, plan.keys)
-    outbox.append(_SENT, batches)
-    outbox.state.update(run_no=run_no, is_delivered=False)
+    written = outbox.append_routed(entries, [_SENT, QUARANTINE])
+    outbox.state.update(run_no=run_no, is_delivered=not written[_SENT].folders)
     outbox.publish()
 
 
 def _deliver(outbox: Store, target: Target, table: TargetTable) -> None:
-    """Send the last run's batches, unless they have all arrived."""
+    """Send the last run's batches, which lie in the newest folder, unless they have all arrived."""
     if not outbox.state.get("is_delivered", True):
         run_no = outbox.state["run_no"]
-        target.send(table, outbox[_SENT].read_unmerged().where(F.col(RUN) == run_no).drop(RUN))
+        newest = replace(outbox[_SENT], folders=outbox[_SENT].folders[-1:])
+        target.send(table, newest.read_unmerged().where(F.col(RUN) == run_no).drop(RUN))
         outbox.state["is_delivered"] = True
         outbox.publish()
         log.info("%s: run %d has arrived", table.name, run_no)
 
 
+def _greatest_change(table: Store) -> str | None:
+    """A target folder's mark as text. Its rows are scanned if they changed since the last send."""
+    if table[ROWS].folders == table.state.get("marked_folders", []):
+        return table.state.get("high_water_mark")
+    return table[ROWS].read_unmerged().agg(F.max("last_modified").cast("string")).first()[0]
+
+
 def _encoded(plan: TablePlan, rows: DataFrame, *kept: str) -> DataFrame:
     encoded = relational.encode(rows.select(*plan.columns, *kept), kept)
     return encoded.withColumnsRenamed(NATIVE_NAMES)

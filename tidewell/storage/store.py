@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewell.operators.frames import empty
@@ -58,10 +59,11 @@ class Dataset:
         return self._scan(self.folders, **derived)
 
     def read_by_key(self) -> DataFrame:
-        """The current rows, for a join on the keys: merging and joining share one shuffle."""
+        """The current rows, for a join on the keys: one scan, and one shuffle to merge and join."""
         if self.keys and len(self.folders) > 1:
-            parts = [self._scan([folder]) for folder in self.folders]
-            return apply_upserts(parts, self.keys, self.version, by_key=True)
+            rows = self._scan(self.folders, _folder=self._folder_no())
+            merged = apply_upserts([rows], self.keys, [*self.version, "_folder"], by_key=True)
+            return merged.drop("_folder")
         return self.read()
 
     def read_unmerged(self) -> DataFrame:
@@ -72,6 +74,11 @@ class Dataset:
         """The number of current rows."""
         return self.read().count() if self.folders else 0
 
+    def _folder_no(self) -> Column:
+        """The position of a scanned row's folder, known by the random name in its file's path."""
+        path, names = F.col("_metadata.file_path"), (name.split("/")[1] for name in self.folders)
+        return F.coalesce(*(F.when(path.contains(name), no) for no, name in enumerate(names)))
+
     def _scan(self, folders: Sequence[str], **derived: Column) -> DataFrame:
         if folders:
             paths = (f"{self.root}/{folder}" for folder in folders)
