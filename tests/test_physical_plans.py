@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import session
 from tests.support import at, raw_table, rows_of, uuid
+from tidewell.analytics import co_views
 from tidewell.analytics import jobs as analytics
 from tidewell.functions.times import timestamp
 from tidewell.operators.ordered import sum_before, with_running
@@ -95,6 +96,21 @@ def test_running_values_need_no_single_partition(wide_spark, plan_of):
     assert "SinglePartition" not in plan_of(totals)
 
 
+@pytest.mark.parametrize(("short_session", "tasks"), [(4, 2), (5, 4)])
+def test_product_pairs_are_shuffled_as_numbers_in_tasks_that_follow_their_count(
+    wide_spark, plan_of, monkeypatch, short_session, tasks
+):
+    monkeypatch.setattr(co_views, "PAIRS_PER_TASK", 5)
+    pages = [f"/product/{no}" for no in range(5)]
+    visits = [session(1, pages_visited=pages[:4]), session(2, pages_visited=pages)]
+    sessions = raw_table(wide_spark, "session_docs", *visits)
+    plan = plan_of(co_views.viewed_together(sessions, short_session=short_session))
+
+    of_pairs = [names for names in shuffled_columns(plan) if re.search("sum|max|shared", names)]
+    assert ["rank_no" in names for names in of_pairs if "product_id" in names] == [True]
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(tasks)] * 2
+
+
 def test_a_mirror_shuffles_rows_twice_to_send_and_once_to_read(
     wide_spark, path, plan_of, monkeypatch
 ):

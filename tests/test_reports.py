@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import session
-from tests.support import assert_same_rows, raw_table, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, raw_table, rows_of, run_sql, uuid, write_tables
 from tidewell.analytics import co_views
 from tidewell.analytics import jobs as analytics
 from tidewell.characters.jobs import character_snapshot_inferred
@@ -116,6 +116,32 @@ def test_long_sessions_count_exactly_like_short_ones(spark, tmp_path, short_sess
     assert_same_rows(result.toArrow(), expected)
 
 
+@pytest.mark.parametrize("short_session", [3, 256])
+def test_odd_sessions_and_ties_give_the_same_companions_as_sql(
+    wide_spark, tmp_path, monkeypatch, short_session
+):
+    # The odd product ids are made up for the test.
+    tied = [f"/product/{name}" for name in ("😀", "\uffee", "é", "B", "a", "10", "9", " ")]
+    sessions = [
+        *[session(1, pages_visited=tied)] * 2,
+        session(2, pages_visited=tied),
+        session(3, pages_visited=[None, "/product/", "/PRODUCT/A", "/product/a", *tied[:2]]),
+        session(4, pages_visited=tied[2:], session_id=None),
+        session(5, pages_visited=tied[3:], last_modified=None),
+        session(5, pages_visited=None, session_id=uuid(5).upper()),
+        session(6, pages_visited=[]),
+        session(7, pages_visited=["/product/a"]),
+        session(8, pages_visited=["/product/alone"]),
+    ]
+    data_dir = write_tables(tmp_path, session_docs=sessions)
+    monkeypatch.setattr(co_views, "PAIRS_PER_TASK", 2)
+
+    documents = read_table(wide_spark, data_dir, "session_docs")
+    result = co_views.viewed_together(documents, short_session=short_session)
+    expected = run_sql(data_dir, sql_definition(analytics.products_viewed_together))
+    assert_same_rows(result.toArrow(), expected)
+
+
 def test_a_crawler_session_with_billions_of_pairs_is_handled(spark):
     sessions = raw_table(spark, "session_docs", viewing(1, range(60_000)), viewing(2, [9, 59_999]))
     result = co_views.viewed_together(sessions, limit=2).toArrow().to_pandas()

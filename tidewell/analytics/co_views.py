products_viewed_together: shuffle product pairs as numbers

Symptom: 31 MB of sessions caused 290 MB of shuffle written and 291 MB read.
Evidence: Pairs carried two text ids through three shuffles: 54 MB to count them, 122 MB to merge all of them with the long sessions' few candidates, and 41 MB to rank them.
Fix: Products are numbered in id order and get their ids back after ranking. Long sessions are added once per pair, and only each product's best are merged. The number of tasks follows the number of pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 539 s, shuffle 4.33 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.80 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 573 -> 169 MB; at 6 GB of input CPU 2019 -> 1947 s, shuffle 31.97 -> 9.32 GB, spill 3.47 -> 0.00 GB, read 4.18 -> 4.93 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1107 -> 958 MB; with hot keys, at 1 GB of input CPU 639 -> 606 s, shuffle 4.33 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 573 -> 169 MB.

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.analytics.products import product_lists
+from tidewell.operators.lookups import lookup
+from tidewell.operators.ordered import with_row_number
 from tidewell.operators.overlaps import top_overlaps
 from tidewell.operators.versions import top_rows
 from tidewell.storage.scratch import materialize, materialize_measured
@@ -12,7 +14,10 @@ from tidewell.storage.scratch import materialize, materialize_measured
 # one view can cause. Longer sessions count just the same, by way of `_add_long_sessions`.
 SHORT_SESSION = 256
 
-_PAIR = ["product_id", "other_product_id"]
+# Spark sizes tasks by compressed bytes, which would crowd too many pairs of numbers into each.
+PAIRS_PER_TASK = 250_000
+
+_PAIR = ["product", "other"]
 
 
 def viewed_together(
@@ -21,62 +26,93 @@ def viewed_together(
     """For each product, the `limit` others that share the most sessions with it, exactly.
 
     Ties go to the smaller id. `cosine` relates the shared sessions to those of the two products.
+    Pairs far outnumber products, so they travel as numbers that are in the order of the ids.
     """
-    baskets, (longest,) = materialize_measured(
-        product_lists(sessions)
-        .groupBy(F.sort_array("products").alias("products"))
-        .agg(F.min("session_id").alias("basket"), F.count("*").alias("weight")),
-        longest=F.zeroifnull(F.max(F.size("products"))),
+    session = F.monotonically_increasing_id().alias("session")
+    visits = materialize(product_lists(sessions).select(session, "products"))
+    totals = _views(visits).groupBy("id").agg(F.count("*").cast("double").alias("total"))
+    catalogue = with_row_number(totals, ["id"], "product", task_per_slice=False)
+
+    size = F.size("products")
+    is_short = size <= short_session
+    baskets, (longest, n_pairs) = materialize_measured(
+        _baskets(visits, catalogue),
+        longest=F.zeroifnull(F.max(size)),
+        n_pairs=F.zeroifnull(F.sum(F.when(is_short, size / 2 * (size - 1)))),
     )
-    is_short = F.size("products") <= short_session
-    shared = _count_pairs(baskets.where(is_short))
+    tasks = int(n_pairs // PAIRS_PER_TASK) + 1
+    pairs = _count_pairs(baskets.where(is_short).repartition(tasks, "products"))
     if longest > short_session:
-        shared = _add_long_sessions(shared, baskets.where(~is_short), limit)
+        shared = _add_long_sessions(pairs, baskets.where(~is_short), limit, tasks)
+    else:
+        shared = _both_ways(pairs, tasks)
 
-    views = baskets.select("weight", F.explode("products").alias("product"))
-    totals = materialize(views.groupBy("product").agg(F.sum("weight").cast("double").alias("n")))
-    cosine = F.col("shared_sessions") / F.sqrt(F.col("own") * F.col("other"))
+    cosine = F.col("shared_sessions") / F.sqrt(F.col("total") * F.col("other_total"))
     return (
-        top_rows(shared, ["product_id"], [F.desc("shared_sessions"), "other_product_id"], limit)
-        .join(totals.toDF("product_id", "own"), "product_id")
-        .join(totals.toDF("other_product_id", "other"), "other_product_id")
+        _best(shared, limit)
+        .join(catalogue.toDF("product", "product_id", "total"), "product")
+        .join(catalogue.toDF("other", "other_product_id", "other_total"), "other")
         .withColumn("cosine", cosine)
         .select("product_id", "rank_no", "other_product_id", "shared_sessions", "cosine")
     )
 
 
+def _views(visits: DataFrame) -> DataFrame:
+    return visits.select("session", F.explode("products").alias("id"))
+
+
+def _baskets(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each distinct set of several products, as sorted numbers. `weight` counts its sessions."""
+    return (
+        lookup(_views(visits.where(F.size("products") > 1)), catalogue, ["id"])
+        .groupBy("session")
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .groupBy("products")
+        .agg(F.min("session").alias("basket"), F.count("*").alias("weight"))
+    )
+
+
 def _count_pairs(baskets: DataFrame) -> DataFrame:
-    """Each pair is counted once and then listed in both directions."""
+    """Each pair once, with the smaller number first."""
     later = F.slice("products", F.col("position") + 2, F.size("products"))
     return (
-        baskets.select("*", F.posexplode("products").alias("position", "a"))
-        .select("weight", "a", F.explode(later).alias("b"))
-        .groupBy("a", "b")
+        baskets.select("*", F.posexplode("products").alias("position", "product"))
+        .select("weight", "product", F.explode(later).alias("other"))
+        .groupBy(_PAIR)
         .agg(F.sum("weight").alias("shared_sessions"))
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias(*_PAIR), "shared_sessions")
     )
 
 
-def _add_long_sessions(shared: DataFrame, baskets: DataFrame, limit: int) -> DataFrame:
-    """Add long sessions to the pair counts of the short ones, without pairing their products.
+def _both_ways(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Each pair in both directions, spread evenly over the tasks that will sort and thin them."""
+    directions = F.stack(F.lit(2), "product", "other", "other", "product").alias(*_PAIR)
+    return pairs.repartition(tasks, "other", "product").select(directions, "shared_sessions")
+
+
+def _best(shared: DataFrame, limit: int) -> DataFrame:
+    return top_rows(shared, ["product"], [F.desc("shared_sessions"), "other"], limit)
+
+
+def _add_long_sessions(pairs: DataFrame, baskets: DataFrame, limit: int, tasks: int) -> DataFrame:
+    """Each product's possible best companions, counting long sessions without pairing in them.
 
-    A pair known from short sessions is completed by intersecting its two lists of long sessions.
-    Any other companion owes its rank to long sessions alone, so it is among a product's best
-    overlaps, where the product itself may take one place.
+    A pair known from short sessions is completed by intersecting its two lists of long sessions,
+    after which only each product's best matter. Any other companion owes its rank to long sessions
+    alone, so it is among a product's best overlaps, where the product itself may take one place.
     """
     lists = materialize(
-        baskets.select(F.struct(F.xxhash64("basket"), "weight").alias("session"), "products")
+        baskets.select(F.struct("basket", "weight").alias("session"), "products")
         .withColumn("id", F.explode("products"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("session")).alias("sets"))
     )
-    common = F.array_intersect("own", "other")["weight"]
+    common = F.array_intersect("sets", "other_sets")["weight"]
     long_sessions = F.aggregate(common, F.lit(0).cast("long"), lambda total, one: total + one)
     completed = (
-        shared.join(lists.toDF("product_id", "own"), "product_id", "left")
-        .join(lists.toDF("other_product_id", "other"), "other_product_id", "left")
-        .select(*_PAIR, F.col("shared_sessions") + F.zeroifnull(long_sessions))
+        pairs.join(lists.toDF("product", "sets"), "product", "left")
+        .join(lists.toDF("other", "other_sets"), "other", "left")
+        .withColumn("shared_sessions", F.col("shared_sessions") + F.zeroifnull(long_sessions))
     )
-    candidates = completed.union(top_overlaps(lists, limit + 1)).toDF(*_PAIR, "sessions")
-    others = candidates.where(~F.equal_null(*_PAIR))
-    return others.groupBy(_PAIR).agg(F.max("sessions").alias("shared_sessions"))
+    known = _best(_both_ways(completed, tasks), limit).drop("rank_no")
+    others = known.union(top_overlaps(lists, limit + 1)).where(~F.equal_null(*_PAIR))
+    return others.groupBy(_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
